@@ -1,0 +1,129 @@
+"""The two next-order networks. Both read the encoded products and scaled totals of a history.
+
+A network's output has one logit per product and then the three ``ESTIMATES``.
+"""
+
+import functools
+from collections.abc import Callable
+from dataclasses import dataclass
+
+import numpy as np
+
+from basketcast.columns import ESTIMATES, PAD_NO
+from basketcast.models.layers import ATTENTION_HEADS, Layout, Pass, Traced, count_weights, relu, softmax, split_weights
+
+HEADS = ("products", "skus", "qty", "days")
+
+
+@dataclass(frozen=True)
+class Architecture:
+    """How a network is laid out and run. With ``floor``, predicted estimates are raised to at least that."""
+
+    layout: Callable[[int, int, tuple[int, int]], Layout]
+    run: Callable[[Pass, np.ndarray, np.ndarray], Traced]
+    floor: float = -np.inf
+
+    def predict(self, net: Pass, products: np.ndarray, totals: np.ndarray) -> np.ndarray:
+        """The output with the floor applied. Training leaves it off, as nothing is learned below it."""
+        output = self.run(net, products, totals)[0]
+        estimates = output[:, -len(ESTIMATES) :]
+        np.maximum(estimates, self.floor, out=estimates)
+        return output
+
+
+def initial_weights(layout: Layout, seed: int) -> np.ndarray:
+    """Random weights scaled by each layer's inputs; norms start as the identity."""
+    rng = np.random.default_rng(seed)
+    flat = np.zeros(count_weights(layout), np.float32)
+    for name, (matrix, _) in split_weights(flat, layout).items():
+        if name == "embedding":
+            matrix[:] = rng.standard_normal(matrix.shape)
+            matrix[PAD_NO] = 0
+        elif name.endswith(".norm"):
+            matrix[:] = 1
+        elif name != "recall":
+            matrix[:] = rng.uniform(-1, 1, matrix.shape) / np.sqrt(matrix.shape[1])
+    return flat
+
+
+def _attention_layout(n_products: int, width: int, _history_shape: tuple[int, int]) -> Layout:
+    if width % ATTENTION_HEADS:
+        raise ValueError(f"the width must be a multiple of {ATTENTION_HEADS}")
+    layout = {"embedding": (n_products, width), "encoder": (width, 1), "mix": (2, 2 * width)}
+    layout |= {f"lstm.{name}": (4 * width, width) for name in ("input", "state")}
+    layout |= {f"attention.{name}": (width, width) for name in ("query", "key", "value", "out")}
+    for name, inputs, inner in (("basket", 1, 1), ("amount", 1, 1), ("enrich", 1, 2), ("fuse", 2, 2)):
+        layout |= {f"{name}.fc1": (inner * width, inputs * width), f"{name}.fc2": (width, inner * width)}
+        layout |= {f"{name}.gate": (width, width), f"{name}.norm": (width, 1)}
+    layout["fuse.skip"] = (width, 2 * width)
+    for name in HEADS:
+        inner, outputs = (width // 2, n_products) if name == "products" else (width // 4, 1)
+        layout |= {f"{name}.hidden": (inner, width), f"{name}.out": (outputs, inner)}
+    return layout
+
+
+def _select_inputs(net: Pass, products: np.ndarray, totals: np.ndarray) -> Traced:
+    """One vector per step: its basket and its amount, mixed in learned proportions."""
+    basket, back_basket = net.chain(products, net.pool, functools.partial(net.block, "basket"))
+    amount, back_amount = net.chain(totals[..., None], "encoder", functools.partial(net.block, "amount"))
+    share, back_share = net.chain(np.concatenate([basket, amount], -1), net.drop, "mix", softmax)
+
+    def back(grad: np.ndarray) -> None:
+        to_share = np.stack([(grad * basket).sum(-1), (grad * amount).sum(-1)], -1)
+        to_basket, to_amount = np.split(back_share(to_share), 2, -1)
+        back_basket(to_basket + grad * share[..., :1])
+        back_amount(to_amount + grad * share[..., 1:])
+
+    return basket * share[..., :1] + amount * share[..., 1:], back
+
+
+def _run_attention(net: Pass, products: np.ndarray, totals: np.ndarray) -> Traced:
+    """Gated input selection, an LSTM and self-attention, after Lim et al. (2021), with four heads."""
+    steps, back_steps = _select_inputs(net, products.swapaxes(0, 1), totals.T)
+    states, back_states = net.chain(steps, net.lstm, net.drop)
+    context, back_context = net.chain(states, net.attend, functools.partial(net.block, "enrich"))
+    summary, back_summary = net.block("fuse", np.concatenate([states[-1], context], -1))
+    heads = [net.chain(summary, f"{name}.hidden", relu, net.drop, f"{name}.out") for name in HEADS]
+
+    def back(grad: np.ndarray) -> None:
+        to_heads = np.split(grad, range(-len(ESTIMATES), 0), -1)
+        to_summary = sum(back_head(part) for (_, back_head), part in zip(heads, to_heads))
+        to_last, to_context = np.split(back_summary(to_summary), 2, -1)
+        to_states = back_context(to_context)
+        to_states[-1] += to_last
+        back_steps(back_states(to_states))
+
+    return np.concatenate([output for output, _ in heads], -1), back
+
+
+def _habit_layout(n_products: int, width: int, history_shape: tuple[int, int]) -> Layout:
+    return {
+        "embedding": (n_products, width),
+        "recall": history_shape,
+        "hidden": (2 * width, 2 * width + 2 * history_shape[0]),
+        "out": (n_products + len(ESTIMATES), 2 * width),
+    }
+
+
+def _run_habit(net: Pass, products: np.ndarray, totals: np.ndarray) -> Traced:
+    """One hidden layer over opening products, last basket and sizes, plus a bonus for reordering."""
+    openers, back_openers = net.pool(products[:, :, 0])
+    last, back_last = net.pool(products[:, -1])
+    filled = (products != PAD_NO).mean(-1, dtype=totals.dtype)
+    features = np.concatenate([openers, last, np.arcsinh(totals), filled], -1)
+    output, back_output = net.chain(features, "hidden", relu, net.drop, "out")
+    recalled, back_recalled = net.recall(products, output.shape[1])
+
+    def back(grad: np.ndarray) -> None:
+        back_recalled(grad)
+        to_openers, to_last, _ = np.split(back_output(grad), [last.shape[1], 2 * last.shape[1]], -1)
+        back_openers(to_openers)
+        back_last(to_last)
+
+    return output + recalled, back
+
+
+ARCHITECTURES = {
+    "attention": Architecture(_attention_layout, _run_attention, floor=0.0),
+    "habit": Architecture(_habit_layout, _run_habit),
+}

@@ -1,0 +1,115 @@
+"""Training samples stored in the form in which every epoch reads them.
+
+Samples are encoded, dealt out by hash and packed into binary blocks once, so an epoch is a plain
+scan without a shuffle. The train split is divided into portions. All tasks work through their
+shards of one portion and are then brought back in step, so they never drift far apart.
+"""
+
+import io
+import math
+from collections.abc import Iterator
+from typing import Any
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from basketcast.columns import ESTIMATES, TRAIN, VAL
+from basketcast.models.network import with_network_inputs
+from basketcast.models.partial_sums import Batches, PartialSums, as_matrix
+from basketcast.operators.batching import SAMPLE_SORT
+from basketcast.operators.samples import SLOTS, with_label
+from basketcast.operators.vocabulary import Vocabulary
+from basketcast.sources.tables import Table
+
+# A shard is what one task learns from on its own: enough to make progress, too little to drift.
+MIN_SHARD_SAMPLES = 1_024
+MAX_SHARD_SAMPLES = 32_768
+
+_SCHEMA = "split string, portion int, n_samples bigint, history_len int, slots int, block binary"
+
+
+class Feed:
+    """The stored blocks of the train and val samples."""
+
+    def __init__(self, blocks: DataFrame):
+        self.spark = blocks.sparkSession
+        summary = blocks.groupBy("split", "portion", "history_len", "slots").sum("n_samples").collect()
+        shapes = {(row.history_len, row.slots) for row in summary}
+        if len(shapes) > 1:
+            raise ValueError("histories of unequal length")
+        self.history_shape = shapes.pop() if shapes else None
+        self.n_train, self.n_val = (sum(row[-1] for row in summary if row.split == split) for split in (TRAIN, VAL))
+        train = blocks.where(F.col("split") == TRAIN)
+        portions = sorted(row.portion for row in summary if row.split == TRAIN)
+        self.train_portions = [PartialSums(train.where(F.col("portion") == no).select("block")) for no in portions]
+        self.val = PartialSums(blocks.where(F.col("split") == VAL).select("block"))
+
+    @classmethod
+    def store(
+        cls,
+        sequences: DataFrame,
+        vocabulary: Vocabulary,
+        path: str,
+        slots: int = SLOTS,
+        basis: dict[str, Any] | None = None,
+        reuse: bool = False,
+    ) -> "Feed":
+        """Pack the sequences at ``path``; with ``reuse``, a feed made from the same ``basis`` is kept."""
+        table = Table(sequences.sparkSession, path, partition_by=["split", "portion"])
+        return cls(table.ensure(lambda: _pack(sequences, vocabulary, slots), basis or {}, reuse))
+
+
+def read_blocks(batches: Batches) -> Iterator[np.ndarray]:
+    """A partition's blocks as record arrays of ``products``, ``totals``, ``label`` and ``targets``."""
+    return (np.load(io.BytesIO(cell.as_py())) for batch in batches for cell in batch["block"])
+
+
+def _pack(sequences: DataFrame, vocabulary: Vocabulary, slots: int) -> DataFrame:
+    counts = dict(sequences.where(F.col("split").isin(TRAIN, VAL)).groupBy("split").count().collect())
+    cores = sequences.sparkSession.sparkContext.defaultParallelism
+    draw = F.xxhash64(*SAMPLE_SORT)
+
+    def pack_split(split: str) -> DataFrame:
+        n_samples = max(counts.get(split, 0), 1)
+        n_tasks = min(cores, math.ceil(n_samples / MIN_SHARD_SAMPLES))
+        n_shards = n_tasks * math.ceil(n_samples / (n_tasks * MAX_SHARD_SAMPLES))
+        shard_no = F.pmod(draw, n_shards).cast("int")
+        dealt = sequences.where(F.col("split") == split).repartitionById(n_shards, shard_no).sortWithinPartitions(draw)
+        samples = with_label(with_network_inputs(dealt, vocabulary, slots), vocabulary).select(
+            F.floor(shard_no / n_tasks).cast("int").alias("portion"),
+            "product_slots",
+            "step_totals",
+            "label_no",
+            F.array(*ESTIMATES.values()).alias("targets"),
+        )
+        return samples.mapInArrow(lambda batches: (_as_block(split, batch) for batch in batches), _SCHEMA)
+
+    return pack_split(TRAIN).union(pack_split(VAL))
+
+
+def _as_block(split: str, batch: pa.RecordBatch) -> pa.RecordBatch:
+    totals = as_matrix(batch["step_totals"])
+    fields = {
+        "products": as_matrix(batch["product_slots"]).reshape(*totals.shape, -1),
+        "totals": totals,
+        "label": batch["label_no"].to_numpy().astype(np.int32),
+        "targets": as_matrix(batch["targets"]).astype(np.float32),
+    }
+    samples = np.empty(len(totals), [(name, values.dtype, values.shape[1:]) for name, values in fields.items()])
+    for name, values in fields.items():
+        samples[name] = values
+    packed = io.BytesIO()
+    np.save(packed, samples)
+    history_len, slots = np.array(fields["products"].shape[1:], np.int32)
+    return pa.record_batch(
+        {
+            "split": [split],
+            "portion": batch["portion"][:1],
+            "n_samples": [len(samples)],
+            "history_len": [history_len],
+            "slots": [slots],
+            "block": [packed.getvalue()],
+        }
+    )

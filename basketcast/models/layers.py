@@ -1,0 +1,232 @@
+"""The layers of the networks, as they run on one batch inside a task.
+
+Each layer returns its output and a function that takes the gradient of that output, adds the
+gradients of the layer's weights to the pass, and returns the gradient of the layer's input.
+"""
+
+import functools
+from collections.abc import Callable
+
+import numpy as np
+
+from basketcast.columns import PAD_NO
+
+ATTENTION_HEADS = 4
+NORM_EPSILON = 1e-5
+
+# The number of outputs and inputs of each named layer.
+Layout = dict[str, tuple[int, int]]
+Traced = tuple[np.ndarray, Callable[[np.ndarray], np.ndarray | None]]
+
+
+def count_weights(layout: Layout) -> int:
+    """The length of the flat vector that holds all matrices and biases."""
+    return sum(outputs * (inputs + 1) for outputs, inputs in layout.values())
+
+
+def split_weights(flat: np.ndarray, layout: Layout) -> dict[str, tuple[np.ndarray, np.ndarray]]:
+    """Each layer's matrix and bias, as views into the flat vector."""
+    views, start = {}, 0
+    for name, (outputs, inputs) in layout.items():
+        middle = start + outputs * inputs
+        views[name] = flat[start:middle].reshape(outputs, inputs), flat[middle : middle + outputs]
+        start = middle + outputs
+    return views
+
+
+def logistic(x: np.ndarray) -> np.ndarray:
+    """1 / (1 + exp(-x)), in a form that cannot overflow."""
+    return 0.5 * np.tanh(0.5 * x) + 0.5
+
+
+def sigmoid(x: np.ndarray) -> Traced:
+    """The logistic function as a layer."""
+    y = logistic(x)
+    return y, lambda grad: grad * y * (1 - y)
+
+
+def relu(x: np.ndarray) -> Traced:
+    """Negative entries become 0."""
+    return np.maximum(x, 0), lambda grad: grad * (x > 0)
+
+
+def elu(x: np.ndarray) -> Traced:
+    """Negative entries become exp(x) - 1."""
+    slope = np.exp(np.minimum(x, 0))
+    return np.maximum(x, slope - 1), lambda grad: grad * slope
+
+
+def softmax(x: np.ndarray) -> Traced:
+    """Shares that sum to 1 along the last axis."""
+    y = np.exp(x - x.max(-1, keepdims=True))
+    y /= y.sum(-1, keepdims=True)
+    return y, lambda grad: y * (grad - (grad * y).sum(-1, keepdims=True))
+
+
+class Pass:
+    """The layers with weights, for one batch. Dropout is on when there is a random generator."""
+
+    def __init__(self, flat: np.ndarray, layout: Layout, dropout: float = 0.0, rng: np.random.Generator | None = None):
+        self.weights = split_weights(flat, layout)
+        self.gradient = np.zeros(flat.shape, flat.dtype)
+        self._gradients = split_weights(self.gradient, layout)
+        self._dropout = dropout if rng else 0.0
+        self._rng = rng
+
+    def chain(self, x: np.ndarray, *layers: str | Callable[[np.ndarray], Traced]) -> Traced:
+        """Layers in a row; a name stands for the linear layer of that name."""
+        backs = []
+        for layer in layers:
+            x, back = self.linear(layer, x) if isinstance(layer, str) else layer(x)
+            backs.append(back)
+        return x, lambda grad: functools.reduce(lambda so_far, back: back(so_far), reversed(backs), grad)
+
+    def linear(self, name: str, x: np.ndarray) -> Traced:
+        """Weights times input plus bias, along the last axis."""
+        matrix, bias = self.weights[name]
+        rows = x.reshape(-1, x.shape[-1])
+
+        def back(grad: np.ndarray) -> np.ndarray:
+            grad = grad.reshape(len(rows), -1)
+            self._accumulate(name, grad.T @ rows, grad.sum(0))
+            return (grad @ matrix).reshape(x.shape)
+
+        y = rows @ matrix.T
+        y += bias
+        return y.reshape(*x.shape[:-1], -1), back
+
+    def drop(self, x: np.ndarray) -> Traced:
+        """Dropout."""
+        if not self._dropout:
+            return x, lambda grad: grad
+        mask = (self._rng.random(x.shape, np.float32) >= self._dropout) / x.dtype.type(1 - self._dropout)
+        return x * mask, lambda grad: grad * mask
+
+    def norm(self, name: str, x: np.ndarray) -> Traced:
+        """Layer normalisation."""
+        scale, shift = self.weights[name]
+        centred = x - x.mean(-1, keepdims=True)
+        spread = np.sqrt(np.square(centred).mean(-1, keepdims=True) + NORM_EPSILON)
+        unit = centred / spread
+
+        def back(grad: np.ndarray) -> np.ndarray:
+            batch_axes = tuple(range(x.ndim - 1))
+            self._accumulate(name, (grad * unit).sum(batch_axes)[:, None], grad.sum(batch_axes))
+            grad = grad * scale[:, 0]
+            return (grad - grad.mean(-1, keepdims=True) - unit * (grad * unit).mean(-1, keepdims=True)) / spread
+
+        return unit * scale[:, 0] + shift, back
+
+    def block(self, name: str, x: np.ndarray) -> Traced:
+        """A gated residual block: norm(o * sigmoid(gate(o)) + skip(x)) with o = fc2(elu(fc1(x)))."""
+        out, back_out = self.chain(x, f"{name}.fc1", elu, self.drop, f"{name}.fc2", self.drop)
+        gate, back_gate = self.chain(out, f"{name}.gate", sigmoid)
+        skipped, back_skip = self.chain(x, *self.weights.keys() & {f"{name}.skip"})
+        y, back_norm = self.norm(f"{name}.norm", out * gate + skipped)
+
+        def back(grad: np.ndarray) -> np.ndarray:
+            grad = back_norm(grad)
+            return back_out(grad * gate + back_gate(grad * out)) + back_skip(grad)
+
+        return y, back
+
+    def pool(self, products: np.ndarray) -> Traced:
+        """The mean embedding of the slots along the last axis. Padding is a zero vector and stays one."""
+        table, slots = self.weights["embedding"][0], products.shape[-1]
+        baskets = products.reshape(-1, slots)
+        basket_no, slot_no = np.nonzero(baskets != PAD_NO)
+        product_no = baskets[basket_no, slot_no]
+        vectors, back_drop = self.drop(table[product_no])
+
+        def back(grad: np.ndarray) -> None:
+            per_slot = back_drop(grad.reshape(len(baskets), -1)[basket_no]) / slots
+            self._accumulate("embedding", _sum_by(product_no, per_slot, len(table)), 0)
+
+        return (_sum_by(basket_no, vectors, len(baskets)) / slots).reshape(*products.shape[:-1], -1), back
+
+    def recall(self, products: np.ndarray, n_products: int) -> Traced:
+        """A score per product: the sum of one weight for each step and slot in which it was ordered."""
+        by_place = self.weights["recall"][0]
+        sample_no, step_no, slot_no = np.nonzero(products != PAD_NO)
+        cell = sample_no * n_products + products[sample_no, step_no, slot_no]
+        place = step_no * by_place.shape[1] + slot_no
+
+        def back(grad: np.ndarray) -> None:
+            self._accumulate("recall", np.bincount(place, grad.ravel()[cell], by_place.size).reshape(by_place.shape), 0)
+
+        scores = np.bincount(cell, by_place.ravel()[place], len(products) * n_products)
+        return scores.reshape(-1, n_products).astype(by_place.dtype), back
+
+    def lstm(self, x: np.ndarray) -> Traced:
+        """The hidden states of an LSTM that starts from zeros. Steps run along the first axis."""
+        fed, back_fed = self.linear("lstm.input", x)
+        hidden = cell = np.zeros_like(x[0])
+        states, trail = [], []
+        for step in fed:
+            recurrent, back_recurrent = self.linear("lstm.state", hidden)
+            enter, keep, fresh, show = np.split(step + recurrent, 4, axis=-1)
+            enter, keep, fresh, show = logistic(enter), logistic(keep), np.tanh(fresh), logistic(show)
+            kept = keep * cell
+            cell = kept + enter * fresh
+            squashed = np.tanh(cell)
+            hidden = show * squashed
+            states.append(hidden)
+            trail.append((enter, keep, fresh, show, kept, squashed, back_recurrent))
+
+        def back(grad: np.ndarray) -> np.ndarray:
+            to_fed, to_hidden, to_cell = np.empty_like(fed), 0, 0
+            for at in reversed(range(len(fed))):
+                enter, keep, fresh, show, kept, squashed, back_recurrent = trail[at]
+                to_hidden = to_hidden + grad[at]
+                to_cell = to_cell + to_hidden * show * (1 - squashed**2)
+                to_gates = (
+                    to_cell * fresh * enter * (1 - enter),
+                    to_cell * kept * (1 - keep),
+                    to_cell * enter * (1 - fresh**2),
+                    to_hidden * squashed * show * (1 - show),
+                )
+                np.concatenate(to_gates, axis=-1, out=to_fed[at])
+                to_hidden, to_cell = back_recurrent(to_fed[at]), to_cell * keep
+            return back_fed(to_fed)
+
+        return np.stack(states), back
+
+    def attend(self, states: np.ndarray) -> Traced:
+        """What the last step gathers from all steps by multi-head attention; no other step is read later."""
+        n_steps, n_samples, width = states.shape
+
+        def by_head(x: np.ndarray) -> np.ndarray:
+            return x.reshape(-1, n_samples, ATTENTION_HEADS, width // ATTENTION_HEADS).transpose(1, 2, 0, 3)
+
+        def by_step(x: np.ndarray) -> np.ndarray:
+            return x.transpose(2, 0, 1, 3).reshape(-1, n_samples, width)
+
+        def project(name: str, x: np.ndarray) -> Traced:
+            return self.chain(x, f"attention.{name}", lambda y: (by_head(y), by_step))
+
+        query, back_query = project("query", states[-1:])
+        key, back_key = project("key", states)
+        value, back_value = project("value", states)
+        scale = (width // ATTENTION_HEADS) ** -0.5
+        share, back_share = self.chain(query @ key.mT * scale, softmax, self.drop)
+        y, back_out = self.linear("attention.out", by_step(share @ value)[0])
+
+        def back(grad: np.ndarray) -> np.ndarray:
+            to_mixed = by_head(back_out(grad))
+            to_scores = back_share(to_mixed @ value.mT) * scale
+            to_states = back_key(to_scores.mT * query) + back_value(share.mT * to_mixed)
+            to_states[n_steps - 1 :] += back_query(to_scores @ key)
+            return to_states
+
+        return y, back
+
+    def _accumulate(self, name: str, to_matrix: np.ndarray, to_bias: np.ndarray | int) -> None:
+        matrix, bias = self._gradients[name]
+        matrix += to_matrix
+        bias += to_bias
+
+
+def _sum_by(group: np.ndarray, rows: np.ndarray, n_groups: int) -> np.ndarray:
+    width = rows.shape[1]
+    cell = (group[:, None].astype(np.int64) * width + np.arange(width)).ravel()
+    return np.bincount(cell, rows.ravel(), n_groups * width).reshape(n_groups, width).astype(rows.dtype, copy=False)
