@@ -1,10 +1,12 @@
 """Expressions over baskets, the aligned per-line arrays of an order."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType
 
-from basketcast.functions.constants import let
+from basketcast.functions.constants import doubles, let
 
 
 def as_basket(value: Column, data_type: DataType) -> Column:
@@ -33,6 +35,16 @@ def array_mean(values: Column | str) -> Column:
     return array_sum(values) / F.greatest(F.size(values), F.lit(1))
 
 
+def dot(values: Column, weights: Sequence[float]) -> Column:
+    """The sum of the entries times constant weights."""
+    return array_sum(F.zip_with(values, doubles(weights), lambda value, weight: value * weight))
+
+
+def count_of(values: Column | str, value: Column | int) -> Column:
+    """How many entries equal ``value``."""
+    return F.size(values) - F.size(F.array_remove(values, value))
+
+
 def basket_measures(products: Column, quantities: Column) -> dict[str, Column]:
     """``num_skus``, which counts lines and not distinct products, and ``total_qty`` over all units."""
     return {"num_skus": F.size(products).cast("bigint"), "total_qty": array_sum(quantities)}

@@ -1,6 +1,7 @@
 """Constants and named intermediate values inside expressions."""
 
-from collections.abc import Callable
+import json
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,6 +13,11 @@ def json_constant(text: str, data_type: DataType | str) -> Column:
     return F.from_json(F.lit(text), data_type, {"mode": "FAILFAST"})
 
 
+def doubles(values: Sequence[float]) -> Column:
+    """A constant array of finite numbers."""
+    return json_constant(json.dumps(list(values)), "array<double>")
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """Evaluate ``value`` once per row and hand it to ``body``.
 

@@ -1,9 +1,11 @@
-"""What the linear models read of a history: product tokens and a few numbers."""
+"""What the linear models read of a history."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketcast.functions.baskets import array_mean, first_lines, tally
+from basketcast.functions.baskets import array_mean, count_of, first_lines
 from basketcast.operators.samples import SLOTS, visible_history
 from basketcast.operators.vocabulary import Vocabulary
 
@@ -11,48 +13,79 @@ from basketcast.operators.vocabulary import Vocabulary
 INPUT_SETS = ("basic", "full")
 
 
-def with_features(histories: DataFrame, vocabulary: Vocabulary, input_set: str, slots: int = SLOTS) -> DataFrame:
-    """Add ``product_tokens``, an array of strings, and ``size_features``, an array of numbers."""
-    if input_set not in INPUT_SETS:
-        raise ValueError(f"input_set must be one of {', '.join(INPUT_SETS)}")
-    encoded = vocabulary.encode(histories, baskets=visible_history(histories, slots))
-    counted = encoded.withColumns(
+def with_features(
+    histories: DataFrame, vocabulary: Vocabulary, input_sets: Sequence[str], slots: int = SLOTS
+) -> DataFrame:
+    """Add ``seen``, a history's distinct products, and two feature columns for each input set.
+
+    ``<input_set>_habits`` has an array of numbers for each product in ``seen``, and
+    ``<input_set>_sizes`` has one for the history as a whole.
+    """
+    visible_quantities = F.transform("hist_quantities", lambda basket: first_lines(basket, slots))
+    flat = vocabulary.encode(histories, baskets=visible_history(histories, slots)).withColumns(
         {
-            "ordered": tally(F.flatten("baskets")),
-            "opened": tally(F.transform("baskets", lambda basket: F.get(basket, 0))),
+            "lines": F.reverse(F.flatten("baskets")),
+            "line_quantities": F.reverse(F.flatten(visible_quantities)),
+            "openers": F.reverse(F.transform("baskets", lambda basket: F.get(basket, 0))),
         }
     )
-    numbers = _basic_numbers() + (_other_numbers(slots) if input_set == "full" else [])
-    tokens = F.concat(_tokens("opened"), _tokens("ordered"))
-    return counted.select(*histories.columns, tokens.alias("product_tokens"), F.concat(*numbers).alias("size_features"))
+    counted = flat.withColumns({"seen": F.array_distinct("lines"), "n_openers": F.size(F.array_distinct("openers"))})
+    basic = counted.withColumns({"basic_habits": _habits(), "basic_sizes": _sizes()})
+    full = basic.withColumns({"full_habits": _habits_with_other_inputs(), "full_sizes": _sizes_with_other_inputs()})
+    features = [f"{input_set}_{kind}" for input_set in input_sets for kind in ("habits", "sizes")]
+    return full.select(*histories.columns, F.col("seen").cast("array<int>"), *features)
+
 
+def _habits() -> Column:
+    """How often and how lately a product was ordered and opened an order; lines run newest first."""
 
-def _tokens(counts: str) -> Column:
-    """One token per product, repeated by the root of its count: the first reorders say the most."""
+    def counts(product: Column) -> Column:
+        return F.struct(
+            count_of("lines", product).alias("ordered"),
+            F.log1p(count_of("openers", product)).alias("opened"),
+            F.array_position("lines", product).alias("lines_since"),
+            (F.get("openers", 0) == product).alias("opened_last"),
+        )
 
-    def repeated(entry: Column) -> Column:
-        return F.array_repeat(F.concat(F.lit(f"{counts}:"), entry["value"]), F.ceil(F.sqrt(entry["count"])).cast("int"))
+    def features(count: Column) -> Column:
+        opened = count["opened"]
+        return F.array(
+            F.lit(1.0),
+            F.log(count["ordered"]),
+            F.log(count["lines_since"]),
+            opened,
+            F.signum(opened),
+            # Repeats say less about an account that many buyers share, whose openers vary widely.
+            opened * F.col("n_openers") / F.size("openers"),
+            count["opened_last"].cast("double"),
+        )
 
-    return F.flatten(F.transform(counts, repeated))
+    return F.transform(F.transform("seen", counts), features)
 
 
-def _basic_numbers() -> list[Column]:
+def _sizes() -> Column:
     """Each order's total, their level without bulk orders, and how large and how varied baskets are."""
-    n_orders, n_lines = F.size("baskets"), F.size(F.flatten("baskets"))
-    level = array_mean(F.transform("hist_total_qty", lambda total: F.asinh(total)))
-    median = F.get(F.sort_array("hist_total_qty"), F.shiftright(n_orders, 1))
+    n_orders, n_lines = F.size("openers"), F.size("lines")
     summary = F.array(
-        level,
-        median,
+        array_mean(F.transform("hist_total_qty", lambda total: F.asinh(total))),
+        F.get(F.sort_array("hist_total_qty"), F.shiftright(n_orders, 1)),
         n_lines / n_orders,
-        F.size("ordered") / n_orders,
-        F.size("ordered") / F.greatest(n_lines, F.lit(1)),
-        F.size("opened") / n_orders,
+        F.size("seen") / n_orders,
+        F.size("seen") / F.greatest(n_lines, F.lit(1)),
+        F.col("n_openers") / n_orders,
     )
     with_curves = F.flatten(F.transform(summary, lambda value: F.array(value, F.log1p(value * value))))
-    return [F.col("hist_total_qty").cast("array<double>"), with_curves]
+    return F.concat("hist_total_qty", with_curves)
+
+
+def _habits_with_other_inputs() -> Column:
+    def with_last_quantity(habit: Column, product: Column) -> Column:
+        quantity = F.element_at("line_quantities", F.array_position("lines", product).cast("int"))
+        return F.concat(habit, F.array(F.log1p(quantity)))
+
+    return F.zip_with("basic_habits", "seen", with_last_quantity)
 
 
-def _other_numbers(slots: int) -> list[Column]:
-    line_quantities = F.flatten(F.transform("hist_quantities", lambda basket: first_lines(basket, slots)))
-    return [F.col("hist_num_skus"), F.col("hist_days_between"), F.array(F.log1p(array_mean(line_quantities)))]
+def _sizes_with_other_inputs() -> Column:
+    mean_quantity = F.array(F.log1p(array_mean("line_quantities")))
+    return F.concat("basic_sizes", "hist_num_skus", "hist_days_between", mean_quantity)

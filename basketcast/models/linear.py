@@ -1,126 +1,128 @@
-"""Linear next-order models: an MLlib classifier for the first product and a line for each estimate."""
+"""Linear next-order models: a choice model for the first product and a line for each estimate.
+
+They are fitted in a few scans and applied by column expressions alone.
+"""
 
 import dataclasses
 import json
 import math
-from dataclasses import dataclass
-
-import numpy as np
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer, VectorAssembler
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+from dataclasses import dataclass, field
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketcast.columns import ESTIMATES, TRAIN
+from basketcast.models.choice import Chooser, choice_problem, label_log_shares
 from basketcast.models.features import with_features
 from basketcast.models.network import check_model_size
-from basketcast.models.regression import Line, fit_lines
+from basketcast.models.newton import minimize
+from basketcast.models.regression import Line, huber_problem
 from basketcast.operators.samples import SLOTS, with_label
 from basketcast.operators.vocabulary import Vocabulary
-from basketcast.session import limit, materialize
+from basketcast.session import materialize
 from basketcast.settings import TRAIN_DEFAULTS
 from basketcast.sources.files import Files
 
-SOLVER_ITERATIONS = 15
-# Where each target's loss turns linear: quantity is judged by Huber loss, the others by squared error.
-TARGET_THRESHOLDS = {"target_num_skus": math.inf, "target_total_qty": 1.0, "days_until_next": math.inf}
-# The logit of a class that every train sample has, which MLlib would make infinite.
-CERTAIN_LOGIT = 50.0
+# Where each estimate's loss turns linear: quantity is judged by Huber loss, the others by squared error.
+THRESHOLDS = {"pred_num_skus": math.inf, "pred_total_qty": 1.0, "pred_days": math.inf}
+LINE_TOLERANCE = 1e-4
 
 _SAMPLE_KEYS = ("sample_id", "split", "customer_id", "seq_no")
 
 
 @dataclass(frozen=True)
-class LinearModel:
-    """A first-product classifier, lines for the three estimates, or both."""
+class Recipe:
+    """What a linear model reads, how strongly its weights are penalised, and which parts it has."""
 
     input_set: str = "basic"
-    classifier: PipelineModel | None = None
-    lines: dict[str, Line] | None = None
+    weight_decay: float = TRAIN_DEFAULTS.weight_decay
+    products: bool = True
+    estimates: bool = True
+
+    @property
+    def habits(self) -> str:
+        """The column of features per product."""
+        return f"{self.input_set}_habits"
+
+    @property
+    def sizes(self) -> str:
+        """The column of features per history."""
+        return f"{self.input_set}_sizes"
+
+    @property
+    def features(self) -> list[str]:
+        """The feature columns that the model's parts read."""
+        return (["seen", self.habits] if self.products else []) + ([self.sizes] if self.estimates else [])
+
+
+@dataclass(frozen=True)
+class LinearModel:
+    """A fitted ``Recipe``."""
+
+    recipe: Recipe
+    chooser: Chooser | None = None
+    lines: dict[str, Line] = field(default_factory=dict)
 
     kind = "linear"
 
+    def outputs(self) -> dict[str, Column]:
+        """``logits`` and the estimates, as far as the model has them, for rows that have its features."""
+        logits = {"logits": self.chooser.logits(F.col("seen"), F.col(self.recipe.habits))} if self.chooser else {}
+        return logits | {name: line.estimate(F.col(self.recipe.sizes)) for name, line in self.lines.items()}
+
     def predict(self, histories: DataFrame, vocabulary: Vocabulary, slots: int = SLOTS) -> DataFrame:
-        """Add ``logits`` and the estimates, as far as the model has them."""
-        return self.apply(with_features(histories, vocabulary, self.input_set, slots))
-
-    def apply(self, examples: DataFrame) -> DataFrame:
-        """``predict`` for rows that have their features already."""
-        outputs = []
-        kept = examples.drop("product_tokens", "size_features").columns
-        if self.classifier:
-            examples = self.classifier.transform(_with_size_vector(examples, self._n_size_features()))
-            logits = vector_to_array(F.col("rawPrediction"))
-            if not np.isfinite(self.classifier.stages[-1].interceptVector.toArray()).all():
-                logits = F.transform(logits, lambda logit: F.least(logit, F.lit(CERTAIN_LOGIT)))
-            outputs.append(logits.alias("logits"))
-        if self.lines:
-            outputs += [self.lines[target].estimate("size_features").alias(name) for name, target in ESTIMATES.items()]
-        return examples.select(*kept, *outputs)
+        """Add the model's ``outputs`` to sequences or latest histories."""
+        examples, outputs = with_features(histories, vocabulary, [self.recipe.input_set], slots), self.outputs()
+        return examples.withColumns(outputs).select(*histories.columns, *outputs)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "LinearModel":
         """Read what ``save`` wrote."""
-        files = Files(spark, path)
-        stored = json.loads(files.read(f"{path}/lines.json"))
-        classifier = PipelineModel.load(f"{path}/classifier") if files.exists(f"{path}/classifier") else None
-        return cls(stored["input_set"], classifier, {name: Line(**line) for name, line in stored["lines"].items()})
+        stored = json.loads(Files(spark, path).read(f"{path}/weights.json"))
+        lines = {name: Line(**line) for name, line in stored["lines"].items()}
+        return cls(Recipe(**stored["recipe"]), stored["chooser"] and Chooser(**stored["chooser"]), lines)
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the model to a new folder."""
-        if self.classifier:
-            self.classifier.save(f"{path}/classifier")
-        lines = {name: dataclasses.asdict(line) for name, line in (self.lines or {}).items()}
-        content = json.dumps({"input_set": self.input_set, "lines": lines})
-        Files(spark, path).create(f"{path}/lines.json", content.encode())
-
-    def _n_size_features(self) -> int:
-        tokens, _, regression = self.classifier.stages
-        return regression.numFeatures - len(tokens.vocabulary)
+        Files(spark, path).create(f"{path}/weights.json", json.dumps(dataclasses.asdict(self)).encode())
 
 
-def store_examples(sequences: DataFrame, vocabulary: Vocabulary, input_set: str, slots: int = SLOTS) -> DataFrame:
-    """The keys, label, targets and features of all sequences, computed once for the many passes of a fit."""
+def store_examples(
+    sequences: DataFrame, vocabulary: Vocabulary, recipes: Sequence[Recipe], slots: int = SLOTS
+) -> DataFrame:
+    """The keys, label, targets and features of all sequences, computed once for the passes of a fit."""
     keys = [name for name in _SAMPLE_KEYS if name in sequences.columns]
-    examples = with_features(with_label(sequences, vocabulary), vocabulary, input_set, slots)
-    columns = [*keys, "label_no", *ESTIMATES.values(), "product_tokens", "size_features"]
-    return materialize(examples.select(*columns), "examples")
-
-
-def fit_classifiers(examples: DataFrame, n_products: int, weight_decays: list[float]) -> list[PipelineModel]:
-    """One multinomial logistic regression on the train examples per penalty strength.
-
-    It has a weight per product and token, so a large catalogue keeps only its commonest tokens.
-    """
-    spark, train = examples.sparkSession, _train(examples)
-    n_sizes = train.select(F.size("size_features")).first()[0]
-    n_tokens = max(1, min(2 * n_products, limit(spark, "maxModelWeights") // n_products - n_sizes - 1))
-    check_model_size(spark, n_products * (n_tokens + n_sizes + 1))
-
-    tokens = CountVectorizer(inputCol="product_tokens", outputCol="token_vector", vocabSize=n_tokens).fit(train)
-    assembler = VectorAssembler(inputCols=["token_vector", "size_vector"], outputCol="features")
-    # Declaring the classes gives every product a logit, also one that no train sample has as its label.
-    label = F.col("label_no").cast("double").alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": n_products}})
-    instances = assembler.transform(tokens.transform(_with_size_vector(train, n_sizes))).select("features", label)
-    regressions = [
-        LogisticRegression(family="multinomial", regParam=decay, maxIter=SOLVER_ITERATIONS).fit(instances)
-        for decay in weight_decays
+    input_sets = sorted({recipe.input_set for recipe in recipes})
+    features = sorted({name for recipe in recipes for name in recipe.features})
+    examples = with_features(with_label(sequences, vocabulary), vocabulary, input_sets, slots)
+    return materialize(examples.select(*keys, "label_no", *ESTIMATES.values(), *features), "examples")
+
+
+def fit_linear_models(examples: DataFrame, n_products: int, recipes: Sequence[Recipe]) -> list[LinearModel]:
+    """One model per recipe, all fitted in the same scans of the train examples."""
+    train = examples.where(F.col("split") == TRAIN)
+    first = train.first()
+    if first is None:
+        raise ValueError("there are no train sequences to fit a model on")
+    if any(recipe.products for recipe in recipes):
+        check_model_size(examples.sparkSession, n_products)
+        log_shares = label_log_shares(train, n_products)
+
+    problems = {}
+    for recipe in recipes:
+        habits, sizes, decay = recipe.habits, recipe.sizes, recipe.weight_decay
+        if recipe.products:
+            problems[recipe, "logits"] = choice_problem("seen", habits, len(first[habits][0]), log_shares, decay)
+        for name, target in ESTIMATES.items() if recipe.estimates else ():
+            n_sizes = len(first[sizes])
+            problems[recipe, name] = huber_problem(sizes, n_sizes, target, THRESHOLDS[name], decay, LINE_TOLERANCE)
+    weights = dict(zip(problems, minimize(train, list(problems.values()))))
+    return [
+        LinearModel(
+            recipe,
+            Chooser.from_weights(log_shares, weights[recipe, "logits"]) if recipe.products else None,
+            {name: Line.from_weights(weights[recipe, name]) for name in ESTIMATES if recipe.estimates},
+        )
+        for recipe in recipes
     ]
-    return [PipelineModel([tokens, assembler, regression]) for regression in regressions]
-
-
-def fit_estimates(examples: DataFrame, weight_decay: float = TRAIN_DEFAULTS.weight_decay) -> dict[str, Line]:
-    """Lines for the next order's line count, total quantity and waiting time, from the train examples."""
-    return fit_lines(_train(examples), "size_features", TARGET_THRESHOLDS, ridge=weight_decay, tolerance=1e-3)
-
-
-def _train(examples: DataFrame) -> DataFrame:
-    return examples.where(F.col("split") == TRAIN)
-
-
-def _with_size_vector(examples: DataFrame, length: int) -> DataFrame:
-    # With the length declared, the assembler does not run a job of its own to find it.
-    vector = array_to_vector(F.col("size_features")).alias("size_vector", metadata={"ml_attr": {"num_attrs": length}})
-    return examples.select("*", vector)

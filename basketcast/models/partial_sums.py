@@ -1,5 +1,6 @@
-"""The step that all model fitting shares: one vector per partition, added up across the cluster."""
+"""The step that all model fitting shares: a few arrays per partition, added up across the cluster."""
 
+import io
 import math
 from collections.abc import Callable, Iterable, Iterator
 
@@ -7,27 +8,40 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-# No task, and not the application either, receives many more partial vectors than this.
+# No task, and not the application either, receives many more partial sums than this.
 FAN_IN = 32
 
 Batches = Iterator[pa.RecordBatch]
+Terms = list[np.ndarray]
 
 
 class PartialSums:
-    """Repeated passes over the same stored or cached rows."""
+    """Repeated passes over the same stored rows."""
 
     def __init__(self, rows: DataFrame):
         self._rows = rows
         self._n_partitions = rows.rdd.getNumPartitions()
 
-    def total(self, terms: Callable[[Batches], Iterable[np.ndarray]]) -> np.ndarray | None:
-        """The sum of the vectors that ``terms`` gives for each partition; None if it gives none."""
-        sums = self._rows.mapInArrow(lambda batches: _packed_sum(terms(batches)), "vector binary")
+    def total(self, terms: Callable[[Batches], Iterable[Terms]]) -> Terms | None:
+        """The sums, array by array, of all that ``terms`` gives for each partition; None if it gives nothing."""
+        sums = self._rows.mapInArrow(lambda batches: _packed_sum(terms(batches)), "terms binary")
         n_sums = self._n_partitions
         while n_sums > FAN_IN:
             n_sums = math.ceil(n_sums / FAN_IN)
-            sums = sums.repartition(n_sums).mapInArrow(lambda batches: _packed_sum(_unpacked(batches)), "vector binary")
-        return _add(np.frombuffer(row.vector) for row in sums.collect())
+            sums = sums.repartition(n_sums).mapInArrow(_merge, "terms binary")
+        return _add(unpack(row.terms) for row in sums.collect())
+
+
+def pack(arrays: Iterable[np.ndarray]) -> bytes:
+    """Arrays as the bytes of an ``.npz`` file."""
+    packed = io.BytesIO()
+    np.savez(packed, *arrays)
+    return packed.getvalue()
+
+
+def unpack(packed: bytes) -> list[np.ndarray]:
+    """The inverse of ``pack``."""
+    return list(np.load(io.BytesIO(packed)).values())
 
 
 def as_matrix(lists: pa.Array) -> np.ndarray:
@@ -38,18 +52,18 @@ def as_matrix(lists: pa.Array) -> np.ndarray:
     return lists.flatten().to_numpy().reshape(len(lists), lengths[0])
 
 
-def _add(vectors: Iterable[np.ndarray]) -> np.ndarray | None:
+def _add(all_terms: Iterable[Terms]) -> Terms | None:
     total = None
-    for vector in vectors:
-        total = vector.astype(np.float64) if total is None else total + vector
+    for terms in all_terms:
+        total = terms if total is None else [left + right for left, right in zip(total, terms, strict=True)]
     return total
 
 
-def _packed_sum(vectors: Iterable[np.ndarray]) -> Batches:
-    total = _add(vectors)
+def _packed_sum(all_terms: Iterable[Terms]) -> Batches:
+    total = _add(all_terms)
     if total is not None:
-        yield pa.record_batch({"vector": [total.tobytes()]})
+        yield pa.record_batch({"terms": [pack(total)]})
 
 
-def _unpacked(batches: Batches) -> Iterator[np.ndarray]:
-    return (np.frombuffer(cell.as_buffer()) for batch in batches for cell in batch["vector"])
+def _merge(batches: Batches) -> Batches:
+    return _packed_sum(unpack(cell.as_py()) for batch in batches for cell in batch["terms"])

@@ -1,24 +1,18 @@
-"""Linear regression under Huber loss with a fixed threshold, for several targets in the same passes.
+"""Linear regression under Huber loss with a fixed threshold; an infinite one gives least squares.
 
-MLlib's Huber regression rescales errors by a fitted scale and so minimises another loss. Here each
-pass sums the loss and its first two derivatives over the cluster, and the next point is solved
-from those few numbers. An infinite threshold gives least squares.
+MLlib's Huber regression divides the errors by a fitted scale, and so minimises another loss.
 """
 
-import logging
-from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketcast.functions.baskets import array_sum
-from basketcast.models.partial_sums import Batches, PartialSums, as_matrix
-
-log = logging.getLogger(__name__)
-
-MAX_PASSES = 500
+from basketcast.functions.baskets import dot
+from basketcast.models.newton import Problem, minimize
+from basketcast.models.partial_sums import as_matrix
 
 
 @dataclass(frozen=True)
@@ -28,60 +22,36 @@ class Line:
     intercept: float
     coefficients: list[float]
 
-    def estimate(self, features: Column | str) -> Column:
+    @classmethod
+    def from_weights(cls, weights: np.ndarray) -> "Line":
+        """The line that solves a ``huber_problem``."""
+        return cls(float(weights[0]), weights[1:].tolist())
+
+    def estimate(self, features: Column) -> Column:
         """The function's value for an array of features."""
-        return self.intercept + array_sum(F.zip_with(features, F.lit(self.coefficients), lambda x, by: x * by))
+        return self.intercept + dot(features, self.coefficients)
 
 
-def fit_lines(
-    rows: DataFrame, features: str, thresholds: Mapping[str, float], ridge: float = 0.0, tolerance: float = 1e-7
-) -> dict[str, Line] | None:
-    """One line per target column in ``thresholds``, or None without rows, which should be stored or cached.
+def huber_problem(
+    features: str, n_features: int, target: str, threshold: float, ridge: float = 0.0, tolerance: float = 1e-7
+) -> Problem:
+    """The fit of a line from the array column ``features`` to ``target``. The intercept is not penalised."""
 
-    Every pass tries two steps: a reweighted least-squares step, which never raises the loss, and a
-    Newton step, which converges much faster near the minimum. A target is finished when neither
-    lowers its loss by more than the share ``tolerance``.
-    """
-    first = rows.select(F.size(features)).first()
-    if first is None:
-        return None
-    n_weights = first[0] + 1
-    penalty = np.diag([0.0] + [ridge] * first[0])
-    sums = PartialSums(rows.select(features, *thresholds))
-    best = {target: (np.inf, np.zeros(n_weights)) for target in thresholds}
-    trials = [(target, point) for target, (_, point) in best.items()]
+    def terms(batch: pa.RecordBatch, weights: np.ndarray) -> tuple[float, np.ndarray, list[np.ndarray]]:
+        x = np.column_stack([np.ones(len(batch)), as_matrix(batch[features])])
+        error = x @ weights - batch[target].to_numpy()
+        excess = np.abs(error) / threshold
+        damping = 1 / np.maximum(excess, 1)
+        slope = damping * error
+        # The reweighted curvature gives a step that never raises the loss; the true one converges faster.
+        return slope @ (error - slope / 2), slope @ x, [(x.T * by) @ x for by in (damping, excess <= 1)]
 
-    for _ in range(MAX_PASSES):
-        totals = sums.total(lambda batches: _terms(batches, features, thresholds, trials))
-        loss_before = {target: loss for target, (loss, _) in best.items()}
-        steps = {}
-        for (target, point), terms in zip(trials, (totals[1:] / totals[0]).reshape(len(trials), -1)):
-            loss, gradient = terms[0] + point @ penalty @ point / 2, terms[1 : 1 + n_weights] + penalty @ point
-            if loss < best[target][0]:
-                best[target] = loss, point
-                curvatures = terms[1 + n_weights :].reshape(2, n_weights, n_weights) + penalty
-                steps[target] = [point - np.linalg.lstsq(curvature, gradient)[0] for curvature in curvatures]
-        unfinished = [target for target in steps if best[target][0] < loss_before[target] * (1 - tolerance) - 1e-15]
-        trials = [(target, point) for target in unfinished for point in steps[target]]
-        if not trials:
-            break
-    else:
-        log.warning("the regression has not converged after %d passes", MAX_PASSES)
-    return {target: Line(float(point[0]), point[1:].tolist()) for target, (_, point) in best.items()}
+    return Problem((features, target), terms, np.array([0.0] + [ridge] * n_features), tolerance)
 
 
-def _terms(
-    batches: Batches, features: str, thresholds: Mapping[str, float], trials: list[tuple[str, np.ndarray]]
-) -> Iterator[np.ndarray]:
-    """Per batch: its size and, for each trial, the loss, its gradient and the curvatures of both steps."""
-    for batch in batches:
-        x = np.column_stack([np.ones(len(batch)), as_matrix(batch[features])])
-        terms = [[len(batch)]]
-        for target, point in trials:
-            error = x @ point - batch[target].to_numpy()
-            excess = np.abs(error) / thresholds[target]
-            weight = 1 / np.maximum(excess, 1)
-            slope = weight * error
-            terms += [[slope @ (error - slope / 2)], slope @ x]
-            terms += [((x.T * by) @ x).ravel() for by in (weight, excess <= 1)]
-        yield np.concatenate(terms)
+def fit_huber_line(rows: DataFrame, features: str, target: str, threshold: float = 1.0) -> Line | None:
+    """The line with the least mean Huber loss over ``rows``, or None if there are none."""
+    first = rows.select(F.size(features)).first()
+    if first is None:
+        return None
+    return Line.from_weights(minimize(rows, [huber_problem(features, first[0], target, threshold)])[0])

@@ -6,7 +6,6 @@ files and the shipped weights, so a lost executor costs no more than its tasks.
 """
 
 import dataclasses
-import io
 import logging
 import math
 from collections.abc import Iterator
@@ -21,7 +20,7 @@ from basketcast.models.architectures import ARCHITECTURES, initial_weights
 from basketcast.models.feed import Feed, read_blocks
 from basketcast.models.layers import Pass, count_weights
 from basketcast.models.network import Network, check_model_size
-from basketcast.models.partial_sums import Batches
+from basketcast.models.partial_sums import Batches, Terms, pack, unpack
 from basketcast.settings import TrainSettings
 from basketcast.sources.tables import Versions
 
@@ -99,7 +98,7 @@ class Trainer:
         """Go on from the latest checkpoint, if it comes from the same inputs and settings."""
         manifest = self._checkpoints.latest()
         if manifest and manifest["basis"] == self._basis:
-            self._state = np.load(io.BytesIO(self._checkpoints.files.read(self._state_path(manifest["version"]))))
+            (self._state,) = unpack(self._checkpoints.files.read(self._state_path(manifest["version"])))
             self._kept, self.progress = self._state[0], Progress(**manifest["progress"])
             log.info("resuming after epoch %d", len(self.progress.history))
 
@@ -124,7 +123,7 @@ class Trainer:
         steps_before, learning_rate = self.progress.steps, self.progress.learning_rate
         shipped = self._feed.spark.sparkContext.broadcast(self._state)
 
-        def learn(batches: Batches) -> Iterator[np.ndarray]:
+        def learn(batches: Batches) -> Iterator[Terms]:
             state, steps, tally = shipped.value.copy(), steps_before, np.zeros(_TALLY_LEN)
             for block in read_blocks(batches):
                 rng = np.random.default_rng((*seed, int(block["label"].sum())))
@@ -136,39 +135,37 @@ class Trainer:
                     tally, steps = tally + batch_tally, steps + 1
                     _adamw_step(state, net.gradient, steps, learning_rate, settings)
             if tally[0]:
-                yield np.concatenate([tally, [tally[0] * steps], tally[0] * state.ravel()])
+                yield [tally, tally[0] * steps, np.float32(tally[0]) * state]
 
-        total = self._feed.train_portions[portion_no].total(learn)
+        tally, steps, state = self._feed.train_portions[portion_no].total(learn)
         shipped.destroy()
-        if not np.isfinite(total).all():
+        if not np.isfinite(state).all():
             raise FloatingPointError("training diverged; check the samples or lower the learning rate")
-        tally, means = total[:_TALLY_LEN], total[_TALLY_LEN:] / total[0]
-        self.progress.steps, self._state = float(means[0]), means[1:].astype(np.float32).reshape(self._state.shape)
+        self.progress.steps, self._state = float(steps / tally[0]), state / np.float32(tally[0])
         return tally
 
     def _validate(self) -> np.ndarray | None:
         architecture, layout, batch_size = self._architecture, self._layout, self._settings.batch_size
         shipped = self._feed.spark.sparkContext.broadcast(self._state[0])
 
-        def judge(batches: Batches) -> Iterator[np.ndarray]:
+        def judge(batches: Batches) -> Iterator[Terms]:
             net = Pass(shipped.value, layout)
             for block in read_blocks(batches):
                 for batch in _in_batches(block, batch_size):
                     output = architecture.predict(net, batch["products"], batch["totals"])
-                    yield objective(output, batch["label"], batch["targets"])[0]
+                    yield [objective(output, batch["label"], batch["targets"])[0]]
 
-        tally = self._feed.val.total(judge)
+        total = self._feed.val.total(judge)
         shipped.destroy()
-        return tally
+        return total[0] if total else None
 
     def _save_checkpoint(self) -> None:
-        version, packed = self._checkpoints.unused(), io.BytesIO()
-        np.save(packed, self._state)
-        self._checkpoints.files.create(self._state_path(version), packed.getvalue())
+        version = self._checkpoints.unused()
+        self._checkpoints.files.create(self._state_path(version), pack([self._state]))
         self._checkpoints.finish(version, {"basis": self._basis, "progress": dataclasses.asdict(self.progress)})
 
     def _state_path(self, version: str) -> str:
-        return f"{self._checkpoints.path}/{version}/state.npy"
+        return f"{self._checkpoints.path}/{version}/state.npz"
 
 
 def objective(output: np.ndarray, labels: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

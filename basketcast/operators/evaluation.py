@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketcast.columns import ESTIMATES
-from basketcast.functions.baskets import array_mean, array_sum, tally
+from basketcast.functions.baskets import array_mean, array_sum, count_of, tally
 from basketcast.functions.constants import let
 from basketcast.functions.scores import LOSS_WEIGHTS, cross_entropy, hit_rate, huber, label_rank, squared, top_k
 from basketcast.operators.batching import BATCH_SIZE, SAMPLE_SORT, assign_batches
@@ -182,7 +182,7 @@ def judge_history_baseline(sequences: DataFrame, vocabulary: Vocabulary, slots:
     """
     encoded = vocabulary.encode(with_label(sequences, vocabulary), seen=F.flatten(visible_history(sequences, slots)))
     label, own, seen = F.col("label_no"), F.col("own"), F.col("seen")
-    counted = encoded.withColumns({"own": F.size(seen) - F.size(F.array_remove(seen, label)), "seen": tally(seen)})
+    counted = encoded.withColumns({"own": count_of(seen, label), "seen": tally(seen)})
 
     def is_ahead(entry: Column) -> Column:
         return (entry["count"] > own) | ((entry["count"] == own) & (entry["value"] < label))

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketcast.columns import HISTORY_INPUTS, PAD_NO, TARGETS, UNLISTED_NO, require_columns
-from basketcast.functions.baskets import as_basket, first_lines, pad_to, tally
+from basketcast.functions.baskets import as_basket, count_of, first_lines, pad_to, tally
 from basketcast.operators.lookup import Lookup
 from basketcast.operators.vocabulary import Vocabulary
 from basketcast.settings import DATA_DEFAULTS
@@ -87,9 +87,8 @@ def label_distribution(sequences: DataFrame, vocabulary: Vocabulary) -> DataFram
 def translate_baskets(orders: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add whole baskets as numbers, those numbers as codes again, and how many are unlisted."""
     encoded = vocabulary.encode(orders, product_nos=F.col("products"))
-    n_unlisted = F.size("product_nos") - F.size(F.array_remove("product_nos", UNLISTED_NO))
     decoded = vocabulary.decode(encoded, decoded_products=F.col("product_nos"))
-    return decoded.withColumn("n_unknown", n_unlisted.cast("bigint"))
+    return decoded.withColumn("n_unknown", count_of("product_nos", UNLISTED_NO).cast("bigint"))
 
 
 def history_product_weights(sequences: DataFrame, vocabulary: Vocabulary, slots: int = SLOTS) -> DataFrame:

@@ -1,5 +1,6 @@
 """Jobs that fit, tune and compare the linear models. All of them need train sequences."""
 
+import dataclasses
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Row
@@ -9,12 +10,12 @@ from basketcast.columns import TEST, TRAIN, VAL
 from basketcast.functions.scores import label_rank
 from basketcast.models.bundle import Bundle
 from basketcast.models.features import INPUT_SETS
-from basketcast.models.linear import LinearModel, fit_classifiers, fit_estimates, store_examples
+from basketcast.models.linear import LinearModel, Recipe, fit_linear_models, store_examples
 from basketcast.operators.evaluation import LOSSES, hit_rates, judge, summarize
 from basketcast.operators.scaling import Scaler
 from basketcast.operators.vocabulary import Vocabulary
 from basketcast.session import small_table
-from basketcast.settings import DATA_DEFAULTS, TRAIN_DEFAULTS, DataSettings
+from basketcast.settings import DATA_DEFAULTS, DataSettings
 
 WEIGHT_DECAYS = (1e-5, 1e-4, 1e-3, 1e-2)
 
@@ -33,21 +34,14 @@ def fit_bundle(
     vocabulary: Vocabulary,
     scaler: Scaler | None,
     bundle_path: str,
+    recipe: Recipe,
     settings: DataSettings = DATA_DEFAULTS,
-    weight_decay: float = TRAIN_DEFAULTS.weight_decay,
-    *,
-    products: bool = True,
-    estimates: bool = True,
 ) -> DataFrame:
-    """Fit the classifier, the estimates or both, store them as a bundle, and predict every sequence."""
-    examples = store_examples(sequences, vocabulary, "basic", settings.slots)
-    model = LinearModel(
-        classifier=fit_classifiers(examples, vocabulary.size, [weight_decay])[0] if products else None,
-        lines=fit_estimates(examples, weight_decay) if estimates else None,
-    )
-    bundle = Bundle(model, vocabulary, scaler, settings, {"weight_decay": weight_decay})
-    bundle.save(sequences.sparkSession, bundle_path)
-    return model.apply(examples)
+    """Fit a model and store it as a bundle. The result, computed only if it is used, predicts every sequence."""
+    examples = store_examples(sequences, vocabulary, [recipe], settings.slots)
+    (model,) = fit_linear_models(examples, vocabulary.size, [recipe])
+    Bundle(model, vocabulary, scaler, settings, dataclasses.asdict(recipe)).save(sequences.sparkSession, bundle_path)
+    return examples.withColumns(model.outputs()).drop(*recipe.features)
 
 
 def tune_weight_decay(
@@ -57,62 +51,66 @@ def tune_weight_decay(
     weight_decays: Sequence[float] = WEIGHT_DECAYS,
     settings: DataSettings = DATA_DEFAULTS,
 ) -> DataFrame:
-    """Fit the classifier at each penalty, keep the first with the best val top-5, and test only that one."""
-    spark = sequences.sparkSession
-    examples = store_examples(sequences, vocabulary, "basic", settings.slots)
-    models = [LinearModel(classifier=fitted) for fitted in fit_classifiers(examples, vocabulary.size, weight_decays)]
-    candidates = []
-    for candidate_no, (model, weight_decay) in enumerate(zip(models, weight_decays), start=1):
-        rates = _hit_rates(model, examples, [TRAIN, VAL])
-        if VAL not in rates:
-            raise ValueError("tuning needs val sequences")
-        candidates.append(
-            {
-                "candidate_no": candidate_no,
-                "weight_decay": weight_decay,
-                "n_train": rates[TRAIN].n_samples,
-                "n_val": rates[VAL].n_samples,
-                "train_top5": rates[TRAIN].hit_rate_5,
-                "val_top5": rates[VAL].hit_rate_5,
-                "val_top10": rates[VAL].hit_rate_10,
-                "chosen": False,
-            }
-        )
-    winner, model = max(zip(candidates, models), key=lambda pair: pair[0]["val_top5"])
-    tested = _hit_rates(model, examples, [TEST])
-    winner.update(chosen=True, test_top5=tested[TEST].hit_rate_5 if tested else None)
-    fit_settings = {"weight_decay": winner["weight_decay"]}
-    Bundle(model, vocabulary, None, settings, fit_settings, candidates).save(spark, bundle_path)
-    return small_table(spark, candidates, TUNING_SCHEMA)
+    """Fit the classifier at each penalty, store the first with the best val top-5, and test only that one."""
+    recipes = [Recipe(weight_decay=decay, estimates=False) for decay in weight_decays]
+    examples = store_examples(sequences, vocabulary, recipes, settings.slots)
+    models = fit_linear_models(examples, vocabulary.size, recipes)
+    rates = _hit_rates(examples.where(F.col("split").isin(TRAIN, VAL)), models)
+    if (0, VAL) not in rates:
+        raise ValueError("there are no val sequences to choose a model by")
+
+    chosen = max(range(len(models)), key=lambda no: rates[no, VAL].hit_rate_5)
+    tested = _hit_rates(examples.where(F.col("split") == TEST), [models[chosen]]).get((0, TEST))
+    candidates = [
+        {
+            "candidate_no": no + 1,
+            "weight_decay": decay,
+            "n_train": rates[no, TRAIN].n_samples,
+            "n_val": rates[no, VAL].n_samples,
+            "train_top5": rates[no, TRAIN].hit_rate_5,
+            "val_top5": rates[no, VAL].hit_rate_5,
+            "val_top10": rates[no, VAL].hit_rate_10,
+            "chosen": no == chosen,
+            "test_top5": tested.hit_rate_5 if tested and no == chosen else None,
+        }
+        for no, decay in enumerate(weight_decays)
+    ]
+    bundle = Bundle(models[chosen], vocabulary, None, settings, dataclasses.asdict(recipes[chosen]), candidates)
+    bundle.save(sequences.sparkSession, bundle_path)
+    return small_table(sequences.sparkSession, candidates, TUNING_SCHEMA)
 
 
 def compare_input_sets(
-    sequences: DataFrame,
-    vocabulary: Vocabulary,
-    settings: DataSettings = DATA_DEFAULTS,
-    weight_decay: float = TRAIN_DEFAULTS.weight_decay,
+    sequences: DataFrame, vocabulary: Vocabulary, settings: DataSettings = DATA_DEFAULTS
 ) -> DataFrame:
     """The val losses and hit rate of the same models with and without the inputs that networks ignore."""
-    n_train = sequences.where(F.col("split") == TRAIN).count()
-
-    def evaluate(input_set: str) -> DataFrame:
-        examples = store_examples(sequences.where(F.col("split") != TEST), vocabulary, input_set, settings.slots)
-        classifier = fit_classifiers(examples, vocabulary.size, [weight_decay])[0]
-        model = LinearModel(input_set, classifier, fit_estimates(examples, weight_decay))
-        return summarize(judge(model.apply(examples.where(F.col("split") == VAL)))).select(
-            F.lit(input_set).alias("input_set"),
-            F.lit(n_train).cast("bigint").alias("n_train"),
-            F.col("n_samples").alias("n_val"),
-            *LOSSES,
-            "hit_rate_5",
-        )
-
-    basic, full = map(evaluate, INPUT_SETS)
-    return basic.union(full)
-
-
-def _hit_rates(model: LinearModel, examples: DataFrame, splits: list[str]) -> dict[str, Row]:
-    predicted = model.apply(examples.where(F.col("split").isin(splits)))
-    ranked = predicted.withColumn("label_rank", label_rank(F.col("logits"), F.col("label_no")))
-    rates = ranked.groupBy("split").agg(F.count("*").alias("n_samples"), *hit_rates())
-    return {row.split: row for row in rates.collect()}
+    recipes = [Recipe(input_set) for input_set in INPUT_SETS]
+    examples = store_examples(sequences.where(F.col("split").isin(TRAIN, VAL)), vocabulary, recipes, settings.slots)
+    models = fit_linear_models(examples, vocabulary.size, recipes)
+    judged = judge(_predict_with_each(examples.where(F.col("split") == VAL), models))
+    return summarize(judged, ["model_no"]).select(
+        F.get(F.lit(list(INPUT_SETS)), "model_no").alias("input_set"),
+        examples.where(F.col("split") == TRAIN).agg(F.count("*")).scalar().alias("n_train"),
+        F.col("n_samples").alias("n_val"),
+        *LOSSES,
+        "hit_rate_5",
+    )
+
+
+def _predict_with_each(examples: DataFrame, models: Sequence[LinearModel]) -> DataFrame:
+    """One row per example and ``model_no`` with that model's outputs, from a single scan."""
+    predictions = [
+        F.struct(F.lit(no).alias("model_no"), *(output.alias(name) for name, output in model.outputs().items()))
+        for no, model in enumerate(models)
+    ]
+    return examples.select("*", F.inline(F.array(*predictions)))
+
+
+def _hit_rates(examples: DataFrame, models: Sequence[LinearModel]) -> dict[tuple[int, str], Row]:
+    rates = (
+        _predict_with_each(examples, models)
+        .withColumn("label_rank", label_rank(F.col("logits"), F.col("label_no")))
+        .groupBy("model_no", "split")
+        .agg(F.count("*").alias("n_samples"), *hit_rates())
+    )
+    return {(row.model_no, row.split): row for row in rates.collect()}

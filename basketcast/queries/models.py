@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from basketcast.columns import ESTIMATES, TRAIN, VAL
 from basketcast.functions.scores import huber, probabilities_of, top_k
 from basketcast.models.bundle import Bundle
-from basketcast.models.regression import fit_lines
+from basketcast.models.linear import Recipe
+from basketcast.models.regression import fit_huber_line
 from basketcast.operators.predictions import FORECAST_SCHEMA, route_demand
 from basketcast.operators.samples import with_label
 from basketcast.plans import fitting, forecasting, training
@@ -52,7 +53,7 @@ def fit_first_product_classifier(spark: SparkSession, data_dir: str) -> DataFram
         schema = "sample_id bigint, split string, label_no bigint, top_products array<bigint>"
         return small_table(spark, [], f"{schema}, top_probabilities array<double>")
     vocabulary, output = stored_vocabulary(spark, data_dir), new_work_folder(spark, "classifier")
-    predicted = fitting.fit_bundle(sequences, vocabulary, None, output, estimates=False)
+    predicted = fitting.fit_bundle(sequences, vocabulary, None, output, Recipe(estimates=False))
     ranked = predicted.withColumn("top_products", top_k(F.col("logits"), 10))
     probabilities = probabilities_of(F.col("logits"), F.col("top_products"))
     return ranked.select("sample_id", "split", "label_no", "top_products", probabilities.alias("top_probabilities"))
@@ -64,7 +65,7 @@ def fit_size_and_wait_regressors(spark: SparkSession, data_dir: str) -> DataFram
     if _lacks(sequences, TRAIN):
         return small_table(spark, [], f"sample_id bigint, split string, {_TARGETS_AND_ESTIMATES}")
     vocabulary, output = stored_vocabulary(spark, data_dir), new_work_folder(spark, "regressors")
-    predicted = fitting.fit_bundle(sequences, vocabulary, None, output, products=False)
+    predicted = fitting.fit_bundle(sequences, vocabulary, None, output, Recipe(products=False))
     return predicted.select("sample_id", "split", *ESTIMATES.values(), *ESTIMATES)
 
 
@@ -72,12 +73,11 @@ def fit_quantity_autoregression(spark: SparkSession, data_dir: str) -> DataFrame
     """The linear forecast of the next total quantity from the last 15 that has the least Huber loss."""
     sequences = load(spark, data_dir, "stored_sequences")
     is_train, is_val = (F.col("split") == split for split in (TRAIN, VAL))
-    fitted = fit_lines(sequences.where(is_train), "hist_total_qty", {"target_total_qty": 1.0})
-    if fitted is None:
+    line = fit_huber_line(sequences.where(is_train), "hist_total_qty", "target_total_qty")
+    if line is None:
         schema = "n_train bigint, intercept double, coefficients array<double>, train_loss double, val_loss double"
         return small_table(spark, [], schema)
-    line = fitted["target_total_qty"]
-    losses = sequences.withColumn("error", line.estimate("hist_total_qty") - F.col("target_total_qty"))
+    losses = sequences.withColumn("error", line.estimate(F.col("hist_total_qty")) - F.col("target_total_qty"))
     return losses.agg(
         F.count_if(is_train).alias("n_train"),
         F.lit(line.intercept).alias("intercept"),
@@ -110,7 +110,8 @@ def forecast_with_fitted_bundle(spark: SparkSession, data_dir: str) -> DataFrame
         return small_table(spark, [], FORECAST_SCHEMA)
     output = new_work_folder(spark, "forecast")
     bundle_path = f"{output}/bundle"
-    fitting.fit_bundle(sequences, stored_vocabulary(spark, data_dir), stored_scaler(spark, data_dir), bundle_path)
+    vocabulary, scaler = stored_vocabulary(spark, data_dir), stored_scaler(spark, data_dir)
+    fitting.fit_bundle(sequences, vocabulary, scaler, bundle_path, Recipe())
     return forecasting.forecast_from_bundle(spark, bundle_path, table_path(data_dir, "stored_orders"), output)
 
 
@@ -148,7 +149,7 @@ def train_next_order_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def _sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load(spark, data_dir, "stored_sequences")
+    return spread(load(spark, data_dir, "stored_sequences"), "sample_id")
 
 
 def _lacks(sequences: DataFrame, *splits: str) -> bool:

@@ -105,7 +105,7 @@ class Table:
             return self._scan(manifest, parts)
         # Only the added rows are ranked; the first part, usually by far the largest, is just filtered.
         added_keys = self._scan(manifest, parts[1:]).select(*key)
-        untouched = self._scan(manifest, parts[:1]).join(added_keys, key, "left_anti")
+        untouched = _filter_by(self._scan(manifest, parts[:1]), added_keys, "left_anti")
         return _newest_per_key(self._tagged(manifest, parts[1:]), key).unionByName(untouched)
 
     def look_up(self, keys: DataFrame, where: Column | None = None) -> DataFrame:
@@ -115,8 +115,7 @@ class Table:
         """
         manifest = self._versions.require_latest()
         rows = self._tagged(manifest, manifest["parts"])
-        found = (rows if where is None else rows.where(where)).join(keys, keys.columns, "left_semi")
-        found = found.select(*rows.columns)
+        found = _filter_by(rows if where is None else rows.where(where), keys, "left_semi")
         if manifest["key"] and len(manifest["parts"]) > 1:
             return _newest_per_key(found, manifest["key"])
         return found.drop("_part")
@@ -207,6 +206,12 @@ def edition_of(spark: SparkSession, path: str) -> str:
     return f"{versions.path}@{manifest['version'] if manifest else versions.files.modified_at(path)}"
 
 
+def _filter_by(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    """A semi or anti join in which null is a key like any other."""
+    wanted = keys.toDF(*(f"_key_{name}" for name in keys.columns))
+    return rows.join(wanted, [F.equal_null(name, f"_key_{name}") for name in keys.columns], how)
+
+
 def _newest_per_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     age = F.row_number().over(Window.partitionBy(*key).orderBy(F.desc("_part")))
     return rows.withColumn("_age", age).where(F.col("_age") == 1).drop("_age", "_part")
