@@ -74,6 +74,11 @@ def parse_date(field: Column) -> Column:
     return F.regexp_replace(field, _DAY_MONTH_YEAR_OR_OTHER, "$3-$2-$1").try_cast("date")
 
 
+def date_spellings(day: datetime.date) -> set[str]:
+    """All texts that ``parse_date`` reads as this day."""
+    return {f"{day.day:0{first}}/{day.month:0{second}}/{day.year:04}" for first in (1, 2) for second in (1, 2)}
+
+
 def null_if_out_of_range(day: Column) -> Column:
     """The day, or null when it lies outside the valid range."""
     return F.when(day.between(FIRST_VALID_DATE.isoformat(), LAST_VALID_DATE.isoformat()), day)

@@ -23,16 +23,26 @@ def all_finite(values: Column) -> Column:
     return ~(F.array_contains(values, nan) | F.array_contains(values, high) | F.array_contains(values, low))
 
 
-def top_k(logits: Column, k: int) -> Column:
-    """The product numbers of the ``k`` highest logits, best first, ties to the lower number."""
-    negated_numbers = F.sequence(F.lit(0), -F.size(logits), F.lit(-1))
-    pairs = F.arrays_zip(logits, F.slice(negated_numbers, 1, F.size(logits)))
-    best = F.slice(F.sort_array(pairs, asc=False), 1, k).cast("array<struct<logit:double,negated:bigint>>")
-    return F.transform(best, lambda pair: -pair["negated"])
+def highest(logits: Column, k: int) -> Column:
+    """The ``k`` highest logits, falling."""
+    return F.slice(F.reverse(F.sort_array(logits)), 1, k)
+
+
+def numbers_of(best: Column, logits: Column) -> Column:
+    """The product numbers of the ``highest`` logits, which must be a column; ties go to the lower number."""
+
+    def add_next(found: Column, logit: Column) -> Column:
+        last = F.size(found) - 1
+        start = (F.get(found, last) + 1).cast("int")
+        after_last = start + F.array_position(F.slice(logits, start + 1, F.size(logits)), logit)
+        position = F.when(logit == F.get(best, last), after_last).otherwise(F.array_position(logits, logit))
+        return F.array_append(found, position - 1)
+
+    return F.aggregate(best, F.array().cast("array<bigint>"), add_next)
 
 
 def label_rank(logits: Column, label: Column) -> Column:
-    """The label's place, from 1, in the order of ``top_k``."""
+    """The label's place, from 1, by falling logit; ties go to the lower number."""
 
     def ahead_of(own: Column) -> Column:
         return F.size(F.filter(logits, lambda logit, no: (logit >= own) & ((logit > own) | (no < label))))
@@ -50,17 +60,11 @@ def cross_entropy(logits: Column, label: Column) -> Column:
     return let(F.array_max(logits).cast("double"), shifted_by)
 
 
-def probabilities_of(logits: Column, ranked: Column) -> Column:
-    """The softmax probabilities of the product numbers in ``ranked``, which starts with the best."""
-
-    def logit_of(no: Column) -> Column:
-        return F.get(logits, no.cast("int")).cast("double")
-
-    best = F.get(ranked, 0)
-    return let(
-        cross_entropy(logits, best),
-        lambda best_loss: F.transform(ranked, lambda no: F.exp(logit_of(no) - logit_of(best) - best_loss)),
-    )
+def probabilities_of(best: Column, logits: Column) -> Column:
+    """The softmax probabilities of the ``highest`` logits, which must be a column."""
+    top = F.get(best, 0).cast("double")
+    mass = F.aggregate(logits, F.lit(0.0), lambda total, logit: total + F.exp(logit - top))
+    return let(mass, lambda mass: F.transform(best, lambda logit: F.exp(logit - top) / mass))
 
 
 def huber(error: Column) -> Column:

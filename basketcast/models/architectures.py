@@ -35,14 +35,15 @@ def initial_weights(layout: Layout, seed: int) -> np.ndarray:
     """Random weights scaled by each layer's inputs; norms start as the identity."""
     rng = np.random.default_rng(seed)
     flat = np.zeros(count_weights(layout), np.float32)
-    for name, (matrix, _) in split_weights(flat, layout).items():
+    for name, (matrix, bias) in split_weights(flat, layout).items():
         if name == "embedding":
             matrix[:] = rng.standard_normal(matrix.shape)
             matrix[PAD_NO] = 0
         elif name.endswith(".norm"):
             matrix[:] = 1
         elif name != "recall":
-            matrix[:] = rng.uniform(-1, 1, matrix.shape) / np.sqrt(matrix.shape[1])
+            bound = matrix.shape[1] ** -0.5
+            matrix[:], bias[:] = rng.uniform(-bound, bound, matrix.shape), rng.uniform(-bound, bound, bias.shape)
     return flat
 
 
@@ -77,9 +78,19 @@ def _select_inputs(net: Pass, products: np.ndarray, totals: np.ndarray) -> Trace
     return basket * share[..., :1] + amount * share[..., 1:], back
 
 
+def _select_distinct_inputs(net: Pass, products: np.ndarray, totals: np.ndarray) -> tuple[np.ndarray, None]:
+    """``_select_inputs`` for scoring. Overlapping histories share most orders, and each is worked out once."""
+    steps = np.column_stack([products.reshape(totals.size, -1), totals.ravel()]).astype(np.float64, order="C")
+    distinct, step_of = np.unique(steps.view(f"V{steps.strides[0]}"), return_inverse=True)
+    distinct = distinct.view(np.float64).reshape(-1, steps.shape[1])
+    selected, _ = _select_inputs(net, distinct[:, :-1].astype(products.dtype), distinct[:, -1].astype(totals.dtype))
+    return selected[step_of.reshape(totals.shape)], None
+
+
 def _run_attention(net: Pass, products: np.ndarray, totals: np.ndarray) -> Traced:
     """Gated input selection, an LSTM and self-attention, after Lim et al. (2021), with four heads."""
-    steps, back_steps = _select_inputs(net, products.swapaxes(0, 1), totals.T)
+    select = _select_inputs if net.is_training else _select_distinct_inputs
+    steps, back_steps = select(net, products.swapaxes(0, 1), totals.T)
     states, back_states = net.chain(steps, net.lstm, net.drop)
     context, back_context = net.chain(states, net.attend, functools.partial(net.block, "enrich"))
     summary, back_summary = net.block("fuse", np.concatenate([states[-1], context], -1))

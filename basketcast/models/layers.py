@@ -64,14 +64,13 @@ def softmax(x: np.ndarray) -> Traced:
 
 
 class Pass:
-    """The layers with weights, for one batch. Dropout is on when there is a random generator."""
+    """The layers with weights, for one batch. With a random generator it is a training pass."""
 
     def __init__(self, flat: np.ndarray, layout: Layout, dropout: float = 0.0, rng: np.random.Generator | None = None):
         self.weights = split_weights(flat, layout)
         self.gradient = np.zeros(flat.shape, flat.dtype)
         self._gradients = split_weights(self.gradient, layout)
-        self._dropout = dropout if rng else 0.0
-        self._rng = rng
+        self.is_training, self._dropout, self._rng = rng is not None, dropout, rng
 
     def chain(self, x: np.ndarray, *layers: str | Callable[[np.ndarray], Traced]) -> Traced:
         """Layers in a row; a name stands for the linear layer of that name."""

@@ -13,6 +13,7 @@ from basketcast.functions.baskets import pad_to
 from basketcast.models.architectures import ARCHITECTURES
 from basketcast.models.layers import Layout, Pass, count_weights, split_weights
 from basketcast.models.partial_sums import as_matrix
+from basketcast.operators.batching import SAMPLE_SORT
 from basketcast.operators.samples import SLOTS, visible_history
 from basketcast.operators.vocabulary import Vocabulary
 from basketcast.session import limit
@@ -96,6 +97,9 @@ class Network:
             return pa.StructArray.from_arrays(columns, ["logits", *ESTIMATES])
 
         inputs = with_network_inputs(histories, vocabulary, slots)
+        if set(SAMPLE_SORT) <= set(histories.columns):
+            # Overlapping windows are much cheaper to score when they meet in one batch.
+            inputs = inputs.sortWithinPartitions(*SAMPLE_SORT)
         return inputs.withColumn("scored", score("product_slots", "step_totals")).select(*histories.columns, "scored.*")
 
 

@@ -1,9 +1,12 @@
 """From raw order lines, all text, to typed and usable lines, with an account of what is lost."""
 
+import functools
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketcast.columns import LINE_FIELDS, TEXT_FIELDS, UNKNOWN, require_columns
+from basketcast.functions.constants import once
 from basketcast.functions.parsing import (
     clean_text,
     null_if_missing,
@@ -39,6 +42,14 @@ def lost_lines(raw: DataFrame) -> DataFrame:
     return judged.where(F.col("reason").isNotNull()).drop("_day", "_amount")
 
 
+def count_by_day(raw: DataFrame) -> DataFrame:
+    """``n_loaded`` and ``n_kept`` per order day. Each spelling of a date and quantity is parsed only once."""
+    spellings = _with_day_and_amount(select_required(raw).groupBy("order_date", "quantity").count())
+    return spellings.groupBy(F.col("_day").alias("order_date")).agg(
+        F.sum("count").alias("n_loaded"), _lines_where(_is_usable()).alias("n_kept")
+    )
+
+
 def daily_audit(raw: DataFrame) -> DataFrame:
     """Counts and control sums per order day; lines without a valid date count under a null day.
 
@@ -98,12 +109,9 @@ def _lines_where(condition: Column) -> Column:
 
 def _with_day_and_amount(raw: DataFrame) -> DataFrame:
     """Add the parsed date as ``_day`` and the parsed quantity as ``_amount``."""
-    parsed = F.struct(
-        parse_date(F.col("order_date")).alias("_day"), parse_number(F.col("quantity")).alias("_amount")
-    )
-    # Behind a one-row generator, filters reuse the parsed values. Behind a plain projection the
-    # optimizer would copy the regular expressions into every condition that mentions them.
-    return raw.select("*", F.inline(F.array(parsed))).withColumn("_day", null_if_out_of_range(F.col("_day")))
+    dated = raw.withColumn("_day", once(parse_date(F.col("order_date"))))
+    parsed = dated.withColumn("_amount", once(parse_number(F.col("quantity"))))
+    return parsed.withColumn("_day", null_if_out_of_range(F.col("_day")))
 
 
 def _is_usable() -> Column:
@@ -114,6 +122,7 @@ def _usable(raw: DataFrame) -> DataFrame:
     return _with_day_and_amount(select_required(raw)).where(_is_usable())
 
 
+@functools.cache
 def _cleaned_fields() -> dict[str, Column]:
     typed = {
         "order_date": F.col("_day"),

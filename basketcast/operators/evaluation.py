@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from basketcast.columns import ESTIMATES
 from basketcast.functions.baskets import array_mean, array_sum, count_of, tally
 from basketcast.functions.constants import let
-from basketcast.functions.scores import LOSS_WEIGHTS, cross_entropy, hit_rate, huber, label_rank, squared, top_k
+from basketcast.functions.scores import LOSS_WEIGHTS, cross_entropy, hit_rate, huber, label_rank, squared
 from basketcast.operators.batching import BATCH_SIZE, SAMPLE_SORT, assign_batches
-from basketcast.operators.predictions import SCORE_KEY, drop_failed, with_real_units
+from basketcast.operators.predictions import SCORE_KEY, drop_failed, with_real_units, with_top_k
 from basketcast.operators.samples import SLOTS, visible_history, with_label
 from basketcast.operators.scaling import Scaler
 from basketcast.operators.vocabulary import Vocabulary
@@ -85,11 +85,11 @@ def batch_report(judged: DataFrame, batch_size: int = BATCH_SIZE) -> DataFrame:
 
 def product_report(judged: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Recall and precision of the top five per model and product."""
-    samples = once_per_prediction(judged, "label_no", top_k(F.col("logits"), 5).alias("named"))
+    samples = once_per_prediction(with_top_k(judged, 5), "label_no", "top_products")
     is_label = F.col("product_no") == F.col("label_no")
-    is_named = F.array_contains("named", F.col("product_no"))
+    is_named = F.array_contains("top_products", F.col("product_no"))
     counts = (
-        samples.withColumn("product_no", F.explode(F.array_union("named", F.array("label_no"))))
+        samples.withColumn("product_no", F.explode(F.array_union("top_products", F.array("label_no"))))
         .groupBy("model_name", "product_no")
         .agg(
             F.count_if(is_label).alias("n_labels"),

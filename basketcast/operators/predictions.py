@@ -11,8 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketcast.columns import ESTIMATES
+from basketcast.functions.constants import once
 from basketcast.functions.days import unlog_days, week_start
-from basketcast.functions.scores import all_finite, is_finite, top_k
+from basketcast.functions.scores import all_finite, highest, is_finite, numbers_of
 from basketcast.operators.scaling import Scaler
 from basketcast.operators.vocabulary import Vocabulary
 
@@ -31,21 +32,24 @@ def drop_failed(scores: DataFrame) -> DataFrame:
     return scores.where(functools.reduce(operator.and_, checks))
 
 
+def with_top_k(predictions: DataFrame, k: int) -> DataFrame:
+    """Add ``top_logits`` and ``top_products``, the ``k`` best product numbers, best first."""
+    # Sorting bare numbers and then locating a few is many times faster than sorting numbered pairs.
+    ranked = predictions.withColumn("top_logits", once(highest(F.col("logits"), k)))
+    return ranked.withColumn("top_products", numbers_of(F.col("top_logits"), F.col("logits")))
+
+
 def top_products(scores: DataFrame, vocabulary: Vocabulary, k: int = 10) -> DataFrame:
     """One row for each of the ``k`` best products of every distinct, successful prediction."""
-    best = F.transform(
-        top_k(F.col("logits"), k),
-        lambda no: F.struct(no.alias("no"), F.get("logits", no.cast("int")).cast("double").alias("logit")),
-    )
     # Copies are dropped after ranking, so the shuffle carries k entries and not all logits.
-    ranked = drop_failed(scores).select(*SCORE_KEY, best.alias("best")).dropDuplicates(list(SCORE_KEY))
-    entries = ranked.select(*SCORE_KEY, F.posexplode("best").alias("place", "entry"))
-    return vocabulary.decode(entries, product_code=F.col("entry.no")).select(
+    ranked = with_top_k(drop_failed(scores), k).select(*SCORE_KEY, "top_products", "top_logits").distinct()
+    entries = ranked.select("*", F.posexplode(F.arrays_zip("top_products", "top_logits")).alias("place", "entry"))
+    return vocabulary.decode(entries, product_code=F.col("entry.top_products")).select(
         *SCORE_KEY,
         (F.col("place") + 1).alias("rank_no"),
-        F.col("entry.no").alias("product_no"),
+        F.col("entry.top_products").alias("product_no"),
         "product_code",
-        "entry.logit",
+        F.col("entry.top_logits").cast("double").alias("logit"),
     )
 
 
@@ -59,14 +63,15 @@ def with_real_units(predictions: DataFrame, scaler: Scaler) -> DataFrame:
     return predictions.withColumns({name: F.greatest(value, F.lit(0.0)) for name, value in real.items()})
 
 
-def as_forecasts(predictions: DataFrame, vocabulary: Vocabulary, scaler: Scaler, carry: Sequence[str] = ()) -> DataFrame:
+def as_forecasts(
+    predictions: DataFrame, vocabulary: Vocabulary, scaler: Scaler, carry: Sequence[str] = ()
+) -> DataFrame:
     """Per customer: the likeliest first products, the size and the expected day of the next order."""
-    real = with_real_units(predictions, scaler)
-    forecasts = real.select(
+    forecasts = with_real_units(with_top_k(predictions, FORECAST_PRODUCTS), scaler).select(
         "customer_id",
         *carry,
         "last_hist_date",
-        top_k(F.col("logits"), FORECAST_PRODUCTS).alias("top_products"),
+        "top_products",
         "num_skus",
         "total_qty",
         "wait_days",

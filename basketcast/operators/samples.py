@@ -4,10 +4,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketcast.columns import HISTORY_INPUTS, PAD_NO, TARGETS, UNLISTED_NO, require_columns
-from basketcast.functions.baskets import as_basket, count_of, first_lines, pad_to, tally
+from basketcast.functions.baskets import as_basket, count_of, first_lines, pad_to
 from basketcast.operators.lookup import Lookup
+from basketcast.operators.orders import with_basket_measures
+from basketcast.operators.scaling import Scaler
+from basketcast.operators.sequences import cut_windows, select_series_columns
 from basketcast.operators.vocabulary import Vocabulary
-from basketcast.settings import DATA_DEFAULTS
+from basketcast.settings import DATA_DEFAULTS, DataSettings
 
 SLOTS = DATA_DEFAULTS.slots
 
@@ -26,32 +29,31 @@ def check_history_length(sequences: DataFrame) -> DataFrame:
     return sequences.where(F.assert_true(as_expected, problem).isNull())
 
 
-def encode_histories(histories: DataFrame, vocabulary: Vocabulary, slots: int = SLOTS) -> DataFrame:
-    """The five history inputs with products as numbers, ``slots`` entries per basket and 32-bit floats."""
-    require_columns(histories, HISTORY_INPUTS, "histories")
-    quantity_type = histories.schema["hist_quantities"].dataType.elementType
-    encoded = vocabulary.encode(histories, hist_products=visible_history(histories, slots))
-    return encoded.withColumns(
+def to_fixed_shape(sequences: DataFrame, vocabulary: Vocabulary, slots: int = SLOTS) -> DataFrame:
+    """Sequences with products as numbers, ``slots`` entries per basket, 32-bit floats and ``label_no``.
+
+    The label is the target's first product. Only the lists are cut; totals still describe whole orders.
+    """
+    require_columns(sequences, [*HISTORY_INPUTS, *TARGETS], "sequences")
+    quantity_type = sequences.schema["hist_quantities"].dataType.elementType
+    padded = vocabulary.encode(sequences, hist_products=visible_history(sequences, slots)).withColumns(
         {
             "hist_products": F.transform("hist_products", lambda basket: pad_to(basket, slots, "bigint")),
             "hist_quantities": F.transform(
                 "hist_quantities", lambda basket: pad_to(as_basket(basket, quantity_type), slots, "float")
             ),
-            **{name: F.col(name).cast("array<float>") for name in HISTORY_INPUTS[2:]},
         }
     )
+    return _as_samples(encode_basket(padded, vocabulary, "target_products", "target_quantities", slots))
 
 
-def to_fixed_shape(sequences: DataFrame, vocabulary: Vocabulary, slots: int = SLOTS) -> DataFrame:
-    """Encode histories and targets alike and add ``label_no``, the number of the target's first line.
-
-    Only the lists are cut to ``slots``; the totals still describe whole orders.
-    """
-    require_columns(sequences, TARGETS, "sequences")
-    samples = encode_histories(sequences, vocabulary, slots)
-    samples = encode_basket(samples, vocabulary, "target_products", "target_quantities", slots)
-    floats = {name: F.col(name).cast("float") for name in TARGETS[2:]}
-    return samples.withColumns({**floats, "label_no": F.get("target_products", 0)})
+def samples_from_orders(
+    orders: DataFrame, scaler: Scaler, vocabulary: Vocabulary, settings: DataSettings = DATA_DEFAULTS
+) -> DataFrame:
+    """``to_fixed_shape(build_sequences(orders))``, encoding each basket once and not in every window."""
+    measured = with_basket_measures(select_series_columns(orders))
+    encoded = encode_basket(measured, vocabulary, "products", "quantities", settings.slots)
+    return _as_samples(cut_windows(encoded, scaler, settings.history_len))
 
 
 def encode_basket(
@@ -100,18 +102,17 @@ def history_product_weights(sequences: DataFrame, vocabulary: Vocabulary, slots:
     steps = encoded.select(
         "sample_id", F.posexplode(F.arrays_zip("hist_products", "hist_total_qty")).alias("step_no", "step")
     )
-    return steps.withColumn("tally", tally(F.array_remove("step.hist_products", PAD_NO))).select(
+    filled = steps.withColumn("filled", F.array_remove("step.hist_products", PAD_NO))
+    return filled.withColumn("product_nos", F.sort_array(F.array_distinct("filled"))).select(
         "sample_id",
         "step_no",
-        F.col("tally.value").alias("product_nos"),
-        F.transform("tally", lambda entry: entry["count"] / slots).alias("product_weights"),
+        "product_nos",
+        F.transform("product_nos", lambda no: count_of("filled", no) / slots).alias("product_weights"),
         F.col("step.hist_total_qty").alias("total_qty_scaled"),
     )
 
 
-def pool_embeddings(
-    orders: DataFrame, vocabulary: Vocabulary, embeddings: DataFrame, slots: int = SLOTS
-) -> DataFrame:
+def pool_embeddings(orders: DataFrame, vocabulary: Vocabulary, embeddings: DataFrame, slots: int = SLOTS) -> DataFrame:
     """Add ``basket_vector``, the mean embedding of an order's slots; empty slots count as zeros.
 
     ``embeddings`` has the vector ``weights`` of each product number ``row_no``.
@@ -121,7 +122,15 @@ def pool_embeddings(
         return F.zip_with(total, vector, lambda left, right: left + right)
 
     no_vector = F.raise_error(F.lit("the vocabulary lists a product that has no embedding"))
+    in_double = embeddings.withColumn("weights", F.col("weights").cast("array<double>"))
+    vectors = Lookup(in_double, "row_no", "weights", no_vector)
     encoded = vocabulary.encode(orders, vectors=first_lines(F.col("products"), slots))
-    embedded = Lookup(embeddings, "row_no", "weights", no_vector).apply(encoded, vectors=F.col("vectors"))
-    total = F.aggregate(F.slice("vectors", 2, slots), F.get("vectors", 0).cast("array<double>"), add)
-    return embedded.withColumn("basket_vector", F.transform(total, lambda entry: entry / slots)).drop("vectors")
+    total = F.aggregate(F.slice("vectors", 2, slots), F.get("vectors", 0), add)
+    mean = F.transform(total, lambda entry: entry / float(slots))
+    return vectors.apply(encoded, vectors=F.col("vectors")).withColumn("basket_vector", mean).drop("vectors")
+
+
+def _as_samples(padded: DataFrame) -> DataFrame:
+    floats = {name: F.col(name).cast("array<float>") for name in HISTORY_INPUTS[2:]}
+    floats |= {name: F.col(name).cast("float") for name in TARGETS[2:]}
+    return padded.withColumns({**floats, "label_no": F.get("target_products", 0)})

@@ -3,14 +3,13 @@
 A series is one customer's orders, within one split where the orders are split.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from basketcast.columns import ORDER_KEY, ORDER_SORT, require_columns, within_split
+from basketcast.columns import MEASURES, ORDER_KEY, ORDER_SORT, require_columns, within_split
 from basketcast.functions.baskets import basket_measures
 from basketcast.functions.days import log_days
+from basketcast.operators.orders import with_basket_measures
 from basketcast.operators.scaling import Scaler
 from basketcast.operators.windows import sliced_window
 from basketcast.session import materialize
@@ -18,6 +17,8 @@ from basketcast.settings import DATA_DEFAULTS
 
 HISTORY_LEN = DATA_DEFAULTS.history_len
 
+_STEP = ("employee_id", "route_id", "order_date", "products", "quantities", *MEASURES)
+
 
 def select_series_columns(orders: DataFrame) -> DataFrame:
     """The columns that sequences are cut from; fails if one is missing."""
@@ -31,13 +32,18 @@ def build_sequences(orders: DataFrame, scaler: Scaler, history_len: int = HISTOR
 
     A series of n orders gives max(n - history_len, 0) rows, numbered by ``seq_no`` from 0.
     """
+    return cut_windows(with_basket_measures(select_series_columns(orders)), scaler, history_len)
+
+
+def cut_windows(orders: DataFrame, scaler: Scaler, history_len: int = HISTORY_LEN) -> DataFrame:
+    """``build_sequences`` for orders that are measured already, so that their lists may be encoded or cut."""
 
     def with_history(rows: DataFrame, window: WindowSpec) -> DataFrame:
         return rows.withColumn("history", F.collect_list("step").over(window.rowsBetween(-history_len, -1)))
 
     series = within_split(orders, "customer_id")
     # An order is scaled here once, and not again in every window that it enters.
-    steps = select_series_columns(orders).select(*series, *ORDER_SORT, _step(F.col, scaler).alias("step"))
+    steps = orders.select(*series, *ORDER_SORT, _step({name: F.col(name) for name in _STEP}, scaler).alias("step"))
     windowed = sliced_window(steps, series, ORDER_SORT, "order_no", with_history, before=history_len)
     last_date = _last_date(history_len)
     return windowed.where(F.col("order_no") >= history_len).select(
@@ -95,10 +101,13 @@ def merge_recent_orders(parts: DataFrame, history_len: int = HISTORY_LEN) -> Dat
 
 def histories_from_recent(customers: DataFrame, scaler: Scaler, history_len: int = HISTORY_LEN) -> DataFrame:
     """Replace ``recent`` by the model inputs, for the customers who have a full history."""
-    history = F.transform("recent", lambda order: _step(order.getField, scaler))
+
+    def as_step(order: Column) -> Column:
+        return _step({name: order[name] for name in _STEP} | basket_measures(order.products, order.quantities), scaler)
+
     return (
         customers.where(F.size("recent") == history_len)
-        .withColumn("history", history)
+        .withColumn("history", F.transform("recent", as_step))
         .select(*customers.drop("recent").columns, *_history_columns(), _last_date(history_len).alias("last_hist_date"))
     )
 
@@ -146,11 +155,10 @@ def _newest(orders: DataFrame, series: list[str], count: int) -> DataFrame:
     return orders.withColumn("_age", F.row_number().over(newest_first)).where(F.col("_age") <= count).drop("_age")
 
 
-def _step(field: Callable[[str], Column], scaler: Scaler) -> Column:
+def _step(order: dict[str, Column], scaler: Scaler) -> Column:
     """An order as one step of a history, with its measures scaled."""
-    copied = [field(name).alias(name) for name in ("employee_id", "route_id", "order_date", "products", "quantities")]
-    measures = basket_measures(field("products"), field("quantities"))
-    return F.struct(*copied, *(scaler.scale(name, value).alias(name) for name, value in measures.items()))
+    scaled = order | {name: scaler.scale(name, order[name]) for name in MEASURES}
+    return F.struct(*(value.alias(name) for name, value in scaled.items()))
 
 
 def _last_date(history_len: int) -> Column:

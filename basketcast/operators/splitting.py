@@ -1,7 +1,13 @@
-"""The exact chronological train/val/test split of order lines."""
+"""The exact chronological train/val/test split of order lines, by ``order_date`` and then ``line_seq``.
+
+The lines are never sorted as a whole. Counts per day, at most one row for each day of the calendar,
+tell on which two days the cuts fall. Only the keys of those days are ranked, and every line then
+compares itself with the two keys found, so the split itself needs no shuffle.
+"""
 
 import datetime
 import functools
+import logging
 import math
 import operator
 from collections.abc import Mapping
@@ -11,52 +17,65 @@ from pyspark.sql import functions as F
 
 from basketcast.columns import TEST, TRAIN, VAL, require_columns
 from basketcast.functions.constants import json_constant
+from basketcast.functions.parsing import date_spellings
+from basketcast.operators.cleaning import clean_lines, count_by_day
 from basketcast.operators.windows import number_rows
 from basketcast.settings import DATA_DEFAULTS, DataSettings
 
+log = logging.getLogger(__name__)
+
 # A place in the sorted lines: a day and a position, from 0, among that day's lines.
 Cut = tuple[datetime.date, int]
 
 
-def split_by_time(
-    lines: DataFrame,
-    settings: DataSettings = DATA_DEFAULTS,
-    lines_per_day: Mapping[datetime.date, int] | None = None,
-) -> DataFrame:
-    """Add ``split`` by each line's place in the order of ``order_date``, then ``line_seq``.
-
-    The lines are never sorted as a whole. Counts per day tell on which two days the cuts fall,
-    only the keys of those days are ranked, and every line then compares itself with the two keys
-    found. ``line_seq`` may be any unique, orderable value. Pass ``lines_per_day`` if it is known.
-    """
+def split_by_time(lines: DataFrame, settings: DataSettings = DATA_DEFAULTS) -> DataFrame:
+    """Add ``split`` to clean lines. ``line_seq`` may be any unique, orderable value."""
     require_columns(lines, ["order_date", "line_seq"], "order lines")
-    if lines_per_day is None:
-        # One row per calendar day, however many lines there are.
-        lines_per_day = dict(lines.groupBy("order_date").count().collect())
-    n_lines = sum(lines_per_day.values())
-    cuts = [_locate(math.floor(share * n_lines), lines_per_day) for share in settings.split_ends]
-    keys = _keys_at(lines, {cut for cut in cuts if cut}, lines_per_day)
+    lines_per_day = dict(lines.groupBy("order_date").count().collect())
+    return lines.withColumn("split", _split(_find_cuts(lines_per_day, settings), lines, lines_per_day))
 
-    def lies_before(cut: Cut | None) -> Column:
-        if cut is None:
-            return F.lit(True)
-        day = F.col("order_date")
-        return (day < _date(cut[0])) | ((day == _date(cut[0])) & (F.col("line_seq") < keys[cut]))
 
-    split = F.when(lies_before(cuts[0]), TRAIN).when(lies_before(cuts[1]), VAL).otherwise(TEST)
-    return lines.withColumn("split", split)
+def clean_and_split(raw: DataFrame, settings: DataSettings = DATA_DEFAULTS) -> DataFrame:
+    """``split_by_time(clean_lines(raw))``, finding the cuts without cleaning all lines twice more."""
+    require_columns(raw, ["line_seq"], "order lines")
+    days = count_by_day(raw).collect()
+    lines_per_day = {day.order_date: day.n_kept for day in days if day.n_kept}
+    log.info("%d lines loaded, %d kept", sum(day.n_loaded for day in days), sum(lines_per_day.values()))
+    cuts = _find_cuts(lines_per_day, settings)
+    # A condition on the raw text reaches the scan, which then skips most of the table.
+    on_cut_days = F.col("order_date").isin([text for cut in cuts if cut for text in date_spellings(cut[0])])
+    return clean_lines(raw).withColumn("split", _split(cuts, clean_lines(raw.where(on_cut_days)), lines_per_day))
 
 
-def split_profile(lines: DataFrame) -> DataFrame:
+def split_profile(lines: DataFrame, lines_per_row: Column | None = None) -> DataFrame:
     """Per split: its first and last day, its lines and its distinct customers."""
     return lines.groupBy("split").agg(
         F.min("order_date").alias("first_date"),
         F.max("order_date").alias("last_date"),
-        F.count("*").alias("n_lines"),
+        (F.count("*") if lines_per_row is None else F.sum(lines_per_row)).alias("n_lines"),
         F.count_distinct("customer_id").alias("n_customers"),
     )
 
 
+def _find_cuts(lines_per_day: Mapping[datetime.date, int], settings: DataSettings) -> list[Cut | None]:
+    """Where val and test begin."""
+    n_lines = sum(lines_per_day.values())
+    return [_locate(math.floor(share * n_lines), lines_per_day) for share in settings.split_ends]
+
+
+def _split(cuts: list[Cut | None], lines: DataFrame, lines_per_day: Mapping[datetime.date, int]) -> Column:
+    """A line's split. ``lines`` has to hold at least the days of the cuts."""
+    keys = _keys_at(lines, {cut for cut in cuts if cut}, lines_per_day)
+
+    def lies_before(cut: Cut | None) -> Column:
+        if cut is None:
+            return F.lit(True)
+        day, cut_day = F.col("order_date"), _date(cut[0])
+        return (day < cut_day) | ((day == cut_day) & (F.col("line_seq") < keys[cut]))
+
+    return F.when(lies_before(cuts[0]), TRAIN).when(lies_before(cuts[1]), VAL).otherwise(TEST)
+
+
 def _date(day: datetime.date) -> Column:
     return F.lit(day.isoformat()).cast("date")
 
@@ -76,7 +95,7 @@ def _keys_at(lines: DataFrame, cuts: set[Cut], lines_per_day: Mapping[datetime.d
         return {}
     days = {day for day, _ in cuts}
     keys = lines.where(F.col("order_date").isin(*map(_date, days))).select("order_date", "line_seq")
-    ranked = number_rows(keys, ["order_date"], ["line_seq"], "position", sum(lines_per_day[day] for day in days))
+    ranked = number_rows(keys, ["order_date"], ["line_seq"], "position", max(lines_per_day[day] for day in days))
     at_cuts = [(F.col("order_date") == _date(day)) & (F.col("position") == position) for day, position in cuts]
     found = ranked.where(functools.reduce(operator.or_, at_cuts))
     key_type = keys.select("line_seq").schema

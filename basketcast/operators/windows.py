@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from basketcast.functions.constants import json_constant
+from basketcast.functions.constants import json_constant, once
 from basketcast.session import limit
 
 # Slices grow with the table so that their number, and with it all that is broadcast, stays bounded.
@@ -47,15 +47,14 @@ def sliced_window(
 
     ``step`` gets the rows and their window, and may look ``before`` rows back and ``after`` rows
     ahead. ``order`` must be unique within a group. ``rows`` is read more than once, so it should
-    be stored or cheap; ``n_rows``, an upper bound on its size, saves the pass that counts it.
+    be stored or cheap. ``n_rows``, if about known, saves the pass that counts it.
     """
     starts = _slice_starts(rows, group, order, max(before, after), n_rows)
     if not starts:
         window = Window.partitionBy(*group).orderBy(*order)
         return step(rows, window).withColumn(position, F.row_number().over(window).cast("bigint") - 1)
 
-    key = [*group, *order]
-    own = rows.withColumns({"_slice": _slice_no(rows, key, starts), "_own": F.lit(1)})
+    own = _with_slice_no(rows, [*group, *order], starts).withColumn("_own", F.lit(1))
     slice_no = F.col("_slice")
     continued = own.where(_in_group_of_start(rows, group, starts, slice_no))
     continuing = own.where(_in_group_of_start(rows, group, starts, slice_no - 1))
@@ -69,18 +68,20 @@ def sliced_window(
     if after:
         padded = padded.unionByName(_lend(continuing, window, after, slice_no - 1))
 
+    # One row per slice start, so about MAX_SLICES at most.
     rows_so_far = F.sum("count").over(Window.partitionBy(*group).orderBy("_slice"))
     offsets = (
         continued.groupBy(*group, "_slice")
         .count()
-        .select(*group, rows_so_far.alias("_offset"), (slice_no + 1).alias("_slice"))
+        .select(F.struct(*group, (slice_no + 1).alias("_slice")).alias("_part"), rows_so_far.alias("_offset"))
     )
     own_so_far = F.sum("_own").over(window.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     windowed = step(padded, window).withColumn(position, own_so_far - 1).where(F.col("_own") == 1)
     return (
-        windowed.join(F.broadcast(offsets), [*group, "_slice"], "left")
+        windowed.withColumn("_part", F.struct(*group, "_slice"))
+        .join(F.broadcast(offsets), "_part", "left")
         .withColumn(position, F.col(position) + F.coalesce("_offset", F.lit(0)))
-        .select(*windowed.drop("_slice", "_own").columns)
+        .drop("_part", "_offset", "_slice", "_own")
     )
 
 
@@ -110,16 +111,14 @@ def _as_constant(rows: DataFrame, names: Sequence[str], starts: list[dict]) -> C
     return json_constant(json.dumps(values), ArrayType(rows.select(*names).schema))
 
 
-def _slice_no(rows: DataFrame, key: Sequence[str], starts: list[dict]) -> Column:
-    """How many slice starts lie at or before the row's key, found by binary search."""
-    sorted_starts = _as_constant(rows, key, starts)
-    jumps = F.lit([1 << bit for bit in reversed(range(len(starts).bit_length()))])
-
-    def advance(passed: Column, jump: Column) -> Column:
-        reached = F.get(sorted_starts, passed + jump - 1) <= F.struct(*key)
-        return F.when(reached, passed + jump).otherwise(passed)
-
-    return F.aggregate(jumps, F.lit(0), advance)
+def _with_slice_no(rows: DataFrame, key: Sequence[str], starts: list[dict]) -> DataFrame:
+    """Add ``_slice``: how many starts lie at or before the row's key, by a binary search in generated code."""
+    searched = rows.withColumns({"_key": F.struct(*key), "_node": F.lit(0)})
+    for bit in reversed(range(len(starts).bit_length())):
+        pivots = _as_constant(rows, key, starts[(1 << bit) - 1 :: 2 << bit])
+        passed = F.when(F.get(pivots, "_node") <= F.col("_key"), 1).otherwise(0)
+        searched = searched.withColumn("_node", 2 * F.col("_node") + passed)
+    return searched.withColumn("_slice", once(F.col("_node"))).drop("_key", "_node")
 
 
 def _in_group_of_start(rows: DataFrame, group: Sequence[str], starts: list[dict], start_no: Column) -> Column:

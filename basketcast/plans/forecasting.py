@@ -1,11 +1,14 @@
 """Jobs that apply a stored model. They fit nothing."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from basketcast.columns import ESTIMATES, within_split
 from basketcast.models.bundle import Bundle
 from basketcast.models.network import Network
+from basketcast.operators.evaluation import judge, summarize
 from basketcast.operators.predictions import as_forecasts
+from basketcast.operators.samples import with_label
 from basketcast.operators.scaling import Scaler
 from basketcast.operators.vocabulary import Vocabulary
 from basketcast.session import spread
@@ -27,10 +30,16 @@ def score_sequences(spark: SparkSession, bundle: Bundle, sequences_path: str, ou
     """Store the logits and scaled estimates of every sequence as ``predictions``."""
     sequences = read_table(spark, sequences_path)
     key = ["sample_id"] if "sample_id" in sequences.columns else within_split(sequences, "customer_id", "seq_no")
-    predictions = bundle.predict(spread(sequences, *key)).select(*key, "logits", *ESTIMATES)
+    predictions = bundle.predict(_spread_in_runs(sequences)).select(*key, "logits", *ESTIMATES)
     return Table(spark, f"{output}/predictions").replace(predictions)
 
 
+def evaluate_bundle(spark: SparkSession, bundle: Bundle, sequences_path: str) -> DataFrame:
+    """A model's losses and hit rates on every split, without storing its predictions."""
+    sequences = with_label(_spread_in_runs(read_table(spark, sequences_path)), bundle.vocabulary)
+    return summarize(judge(bundle.predict(sequences)), within_split(sequences))
+
+
 def forecast_orders(spark: SparkSession, bundle: Bundle, orders_path: str, output: str) -> DataFrame:
     """Store every current customer's expected next order, in real units, as ``forecasts``."""
     predictions = bundle.predict_next(read_table(spark, orders_path))
@@ -40,3 +49,8 @@ def forecast_orders(spark: SparkSession, bundle: Bundle, orders_path: str, outpu
 def forecast_from_bundle(spark: SparkSession, bundle_path: str, orders_path: str, output: str) -> DataFrame:
     """``forecast_orders`` as a job of its own, which needs only a stored bundle and the orders."""
     return forecast_orders(spark, Bundle.load(spark, bundle_path), orders_path, output)
+
+
+def _spread_in_runs(sequences: DataFrame) -> DataFrame:
+    """Spread sequences so that runs of 64 overlapping windows stay together."""
+    return spread(sequences, "customer_id", F.shiftright("seq_no", 6))

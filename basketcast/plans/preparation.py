@@ -7,20 +7,20 @@ it was made from. With ``resume`` a stage whose note still holds is kept instead
 import dataclasses
 import logging
 import math
-from collections.abc import Callable, Sequence
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketcast.columns import UNLISTED_NO, require_columns
-from basketcast.operators.cleaning import clean_lines, daily_audit
 from basketcast.operators.orders import order_profile, roll_up, with_basket_measures
-from basketcast.operators.samples import check_history_length, to_fixed_shape
+from basketcast.operators.samples import check_history_length, samples_from_orders, to_fixed_shape
 from basketcast.operators.scaling import Scaler, fit_scaler
 from basketcast.operators.sequences import build_sequences, select_series_columns
-from basketcast.operators.splitting import split_by_time, split_profile
+from basketcast.operators.splitting import clean_and_split, split_profile
 from basketcast.operators.vocabulary import Vocabulary, codes_in_orders, fit_vocabulary
 from basketcast.plans.loading import load_exports, read_raw_lines
+from basketcast.session import spread
 from basketcast.settings import DATA_DEFAULTS, DataSettings
 from basketcast.sources.tables import Table, edition_of, read_table
 
@@ -62,17 +62,17 @@ def prepare_orders(
     spark: SparkSession, lines_path: str, output: str, settings: DataSettings = DATA_DEFAULTS, resume: bool = False
 ) -> DataFrame:
     """Clean raw lines, split them by time, roll them up and store them as ``orders``."""
-
-    def build() -> DataFrame:
-        raw = read_raw_lines(spark, lines_path)
-        days = daily_audit(raw).select("order_date", "n_loaded", "n_kept").collect()
-        log.info("%d lines loaded, %d kept", sum(day.n_loaded for day in days), sum(day.n_kept for day in days))
-        lines = split_by_time(clean_lines(raw), settings, {day.order_date: day.n_kept for day in days if day.n_kept})
-        for split in split_profile(lines).collect():
-            log.info("%s: %s to %s, %d lines, %d customers", *split)
-        return roll_up(lines)
-
-    orders = _stage(Prepared(spark, output).orders, build, [lines_path], settings, resume)
+    table, basis = Prepared(spark, output).orders, _basis(spark, settings, lines_path)
+    if resume and table.is_made_from(basis):
+        return table.read()
+    lines = clean_and_split(read_raw_lines(spark, lines_path), settings)
+    orders = table.replace(roll_up(lines), basis=basis)
+
+    # Together with the few lines that have no order id, the orders stand for all lines.
+    without_order = lines.where(F.col("order_id").isNull()).withColumn("num_skus", F.lit(1))
+    counted = orders.unionByName(without_order, allowMissingColumns=True)
+    for split in split_profile(counted, lines_per_row=F.col("num_skus")).collect():
+        log.info("%s: %s to %s, %d lines, %d customers", *split)
     report_orders(orders)
     return orders
 
@@ -103,34 +103,20 @@ def prepare_sequences(
     tables = Prepared(spark, output)
     orders = select_series_columns(read_table(spark, orders_path))
     require_columns(orders, ["split"], "orders")
-
-    def stage(table: Table, build: Callable[[], DataFrame]) -> DataFrame:
-        return _stage(table, build, [orders_path], settings, resume)
-
-    scaler = Scaler.from_table(stage(tables.scaler, lambda: fit_scaler(with_basket_measures(orders))))
-    sequences = stage(tables.sequences, lambda: build_sequences(orders, scaler, settings.history_len))
-    stage(tables.vocabulary, lambda: fit_vocabulary(codes_in_orders(orders, settings.history_len)))
+    basis = _basis(spark, settings, orders_path)
+    scaler = Scaler.from_table(tables.scaler.ensure(lambda: fit_scaler(with_basket_measures(orders)), basis, resume))
+    sequences = tables.sequences.ensure(lambda: build_sequences(orders, scaler, settings.history_len), basis, resume)
+    tables.vocabulary.ensure(lambda: fit_vocabulary(codes_in_orders(orders, settings.history_len)), basis, resume)
     return sequences
 
 
 def prepare_samples(
-    spark: SparkSession,
-    sequences_path: str,
-    vocabulary_path: str,
-    output: str,
-    settings: DataSettings = DATA_DEFAULTS,
-    resume: bool = False,
+    spark: SparkSession, sequences_path: str, vocabulary_path: str, output: str, settings: DataSettings = DATA_DEFAULTS
 ) -> DataFrame:
     """Encode and pad sequences and store them as ``samples``; fails on histories of unequal length."""
-
-    def build() -> DataFrame:
-        sequences = check_history_length(read_table(spark, sequences_path))
-        return to_fixed_shape(sequences, Vocabulary(read_table(spark, vocabulary_path)), settings.slots)
-
-    samples = _stage(Prepared(spark, output).samples, build, [sequences_path, vocabulary_path], settings, resume)
-    for split, count in samples.groupBy("split").count().collect():
-        log.info("%s: %d samples in %d batches", split, count, math.ceil(count / settings.batch_size))
-    return samples
+    sequences = check_history_length(read_table(spark, sequences_path))
+    samples = to_fixed_shape(spread(sequences), Vocabulary(read_table(spark, vocabulary_path)), settings.slots)
+    return _report_samples(Prepared(spark, output).samples.replace(samples), settings)
 
 
 def prepare_training_data(
@@ -138,13 +124,22 @@ def prepare_training_data(
 ) -> DataFrame:
     """All stages in one run, from raw lines to stored samples."""
     tables = Prepared(spark, output)
-    prepare_orders(spark, lines_path, output, settings, resume)
+    orders = prepare_orders(spark, lines_path, output, settings, resume)
     prepare_sequences(spark, tables.orders.path, output, settings, resume)
-    return prepare_samples(spark, tables.sequences.path, tables.vocabulary.path, output, settings, resume)
 
+    def build() -> DataFrame:
+        scaler, vocabulary = Scaler.from_table(tables.scaler.read()), Vocabulary(tables.vocabulary.read())
+        return samples_from_orders(orders, scaler, vocabulary, settings)
 
-def _stage(
-    table: Table, build: Callable[[], DataFrame], inputs: Sequence[str], settings: DataSettings, resume: bool
-) -> DataFrame:
-    basis = {"inputs": [edition_of(table.spark, path) for path in inputs], **dataclasses.asdict(settings)}
-    return table.ensure(build, basis, reuse=resume)
+    basis = _basis(spark, settings, tables.orders.path, tables.scaler.path, tables.vocabulary.path)
+    return _report_samples(tables.samples.ensure(build, basis, resume), settings)
+
+
+def _report_samples(samples: DataFrame, settings: DataSettings) -> DataFrame:
+    for split, count in samples.groupBy("split").count().collect():
+        log.info("%s: %d samples in %d batches", split, count, math.ceil(count / settings.batch_size))
+    return samples
+
+
+def _basis(spark: SparkSession, settings: DataSettings, *inputs: str) -> dict[str, Any]:
+    return {"inputs": [edition_of(spark, path) for path in inputs], **dataclasses.asdict(settings)}

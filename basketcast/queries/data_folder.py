@@ -2,8 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from basketcast.models.bundle import Bundle
 from basketcast.operators.scaling import Scaler
+from basketcast.operators.splitting import clean_and_split
 from basketcast.operators.vocabulary import Vocabulary
+from basketcast.plans.forecasting import bundle_from_tables
 from basketcast.session import new_work_folder
 from basketcast.sources.exports import unpack_exports
 
@@ -28,6 +31,17 @@ def stored_scaler(spark: SparkSession, data_dir: str) -> Scaler:
     return Scaler.from_table(load(spark, data_dir, "scaler_state"))
 
 
+def stored_bundle(spark: SparkSession, data_dir: str) -> Bundle:
+    """The network in ``network_weights`` with its vocabulary and scaler."""
+    paths = [table_path(data_dir, name) for name in ("network_weights", "product_vocab", "scaler_state")]
+    return bundle_from_tables(spark, *paths)
+
+
+def split_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean ``order_lines`` with their ``split``."""
+    return clean_and_split(load(spark, data_dir, "order_lines"))
+
+
 def export_folder(spark: SparkSession, data_dir: str) -> str:
     """A new folder with the archived ``order_exports`` as CSV files."""
     folder = new_work_folder(spark, "exports")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from basketcast.operators import cleaning, sketches, splitting
 from basketcast.plans.loading import quarantine_lines
-from basketcast.queries.data_folder import load, table_path
+from basketcast.queries.data_folder import load, split_lines, table_path
 from basketcast.session import new_work_folder
 
 
@@ -29,11 +29,6 @@ def unknown_value_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.unknown_value_profile(load(spark, data_dir, "order_lines"))
 
 
-def split_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clean lines with all their columns and their ``split``."""
-    return splitting.split_by_time(clean_order_lines(spark, data_dir))
-
-
 def split_lines_by_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each clean line's split under the exact chronological 60/20/20 cut."""
     return split_lines(spark, data_dir).select("line_seq", "order_date", "split")

@@ -6,27 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketcast.columns import ESTIMATES, TRAIN, VAL
-from basketcast.functions.scores import huber, probabilities_of, top_k
-from basketcast.models.bundle import Bundle
+from basketcast.functions.scores import huber, probabilities_of
 from basketcast.models.linear import Recipe
 from basketcast.models.regression import fit_huber_line
-from basketcast.operators.predictions import FORECAST_SCHEMA, route_demand
+from basketcast.operators.predictions import FORECAST_SCHEMA, route_demand, with_top_k
 from basketcast.operators.samples import with_label
 from basketcast.plans import fitting, forecasting, training
 from basketcast.plans.preparation import Prepared
-from basketcast.queries.data_folder import load, stored_scaler, stored_vocabulary, table_path
+from basketcast.queries.data_folder import load, stored_bundle, stored_scaler, stored_vocabulary, table_path
 from basketcast.session import new_work_folder, small_table, spread
 from basketcast.settings import HABIT_SETTINGS, SHORT_ATTENTION_SETTINGS
 
 _TARGETS_AND_ESTIMATES = ", ".join(f"{name} double" for name in (*ESTIMATES.values(), *ESTIMATES))
 
 
-def stored_bundle(spark: SparkSession, data_dir: str) -> Bundle:
-    """The network in ``network_weights`` with its vocabulary and scaler."""
-    paths = [table_path(data_dir, name) for name in ("network_weights", "product_vocab", "scaler_state")]
-    return forecasting.bundle_from_tables(spark, *paths)
-
-
 def score_with_stored_network(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the stored network's product scores and three estimates for every stored sequence."""
     paths = [table_path(data_dir, name) for name in ("network_weights", "product_vocab")]
@@ -34,6 +27,11 @@ def score_with_stored_network(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecasting.score_sequences(spark, bundle, table_path(data_dir, "stored_sequences"), output)
 
 
+def evaluate_stored_network(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored network's losses and hit rates on every split, the test split included."""
+    return forecasting.evaluate_bundle(spark, stored_bundle(spark, data_dir), table_path(data_dir, "stored_sequences"))
+
+
 def forecast_next_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the stored network's forecast of each customer's coming order: products, size and date."""
     orders_path, output = table_path(data_dir, "stored_orders"), new_work_folder(spark, "forecast")
@@ -54,9 +52,8 @@ def fit_first_product_classifier(spark: SparkSession, data_dir: str) -> DataFram
         return small_table(spark, [], f"{schema}, top_probabilities array<double>")
     vocabulary, output = stored_vocabulary(spark, data_dir), new_work_folder(spark, "classifier")
     predicted = fitting.fit_bundle(sequences, vocabulary, None, output, Recipe(estimates=False))
-    ranked = predicted.withColumn("top_products", top_k(F.col("logits"), 10))
-    probabilities = probabilities_of(F.col("logits"), F.col("top_products"))
-    return ranked.select("sample_id", "split", "label_no", "top_products", probabilities.alias("top_probabilities"))
+    probabilities = probabilities_of(F.col("top_logits"), F.col("logits")).alias("top_probabilities")
+    return with_top_k(predicted, 10).select("sample_id", "split", "label_no", "top_products", probabilities)
 
 
 def fit_size_and_wait_regressors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,8 +141,8 @@ def train_next_order_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame
         predicted = bundle.predict(with_label(sequences, bundle.vocabulary))
     # Samples hold their targets as 32-bit floats, and those are the values that the network learned.
     targets = [F.col(name).cast("float").cast("double") for name in ESTIMATES.values()]
-    best = top_k(F.col("logits"), 10).alias("top_products")
-    return predicted.select("split", "customer_id", "seq_no", "label_no", *targets, best, *ESTIMATES)
+    ranked = with_top_k(predicted, 10)
+    return ranked.select("split", "customer_id", "seq_no", "label_no", *targets, "top_products", *ESTIMATES)
 
 
 def _sequences(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from basketcast.columns import MEASURES, ORDER_KEY
 from basketcast.operators import orders, scaling, sizing, sketches
 from basketcast.plans import preparation
-from basketcast.queries.data_folder import load, stored_scaler, table_path
-from basketcast.queries.lines import clean_order_lines, split_lines
+from basketcast.queries.data_folder import load, split_lines, stored_scaler, table_path
+from basketcast.queries.lines import clean_order_lines
 from basketcast.session import materialize, new_work_folder
 
 

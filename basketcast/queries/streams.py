@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from basketcast.operators.cleaning import select_required
 from basketcast.operators.sequences import select_series_columns
-from basketcast.queries.data_folder import load, stored_scaler, stored_vocabulary
-from basketcast.queries.models import stored_bundle
+from basketcast.queries.data_folder import load, stored_bundle, stored_scaler, stored_vocabulary
 from basketcast.session import new_work_folder
 from basketcast.sources.exports import unpack_exports
 from basketcast.sources.tables import read_table

@@ -9,7 +9,7 @@ import uuid
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -79,7 +79,7 @@ def small_table(spark: SparkSession, rows: list[dict[str, Any]], schema: str) ->
     return spark.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(StructType.fromDDL(schema))))
 
 
-def spread(scan: DataFrame, *key: str) -> DataFrame:
+def spread(scan: DataFrame, *key: Column | str) -> DataFrame:
     """Give every core a share of a scan that has too few splits for the heavy work ahead.
 
     Large inputs already have more splits than there are cores and are not shuffled.

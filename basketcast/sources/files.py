@@ -24,6 +24,8 @@ class Files:
 
     def modified_at(self, path: str) -> int:
         """The time of the last change in milliseconds since 1970."""
+        if not self.exists(path):
+            raise FileNotFoundError(path)
         return self._system.getFileStatus(self._path(path)).getModificationTime()
 
     def names(self, folder: str) -> list[str]:

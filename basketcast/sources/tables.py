@@ -8,7 +8,6 @@ and nothing is ever deleted; folders that the newest manifest does not name can
 
 import functools
 import json
-import logging
 import re
 from collections.abc import Callable, Sequence
 from typing import Any
@@ -19,8 +18,6 @@ from pyspark.sql.types import StructType
 
 from basketcast.sources.files import Files
 
-log = logging.getLogger(__name__)
-
 MANIFEST = "manifest.json"
 # A keyed table is rewritten as one part when it would otherwise grow beyond this many.
 MAX_PARTS = 16
@@ -35,7 +32,7 @@ class Versions:
 
     def latest(self) -> dict[str, Any] | None:
         """The manifest of the newest finished version, with that folder's name as ``version``."""
-        for version in reversed(self._started()):
+        for version in reversed(self.started()):
             manifest = f"{self.path}/{version}/{MANIFEST}"
             if self.files.exists(manifest):
                 return json.loads(self.files.read(manifest)) | {"version": version}
@@ -50,7 +47,7 @@ class Versions:
 
     def unused(self) -> str:
         """The name for the next version, past any that were left unfinished."""
-        started = self._started()
+        started = self.started()
         return f"v{int(started[-1][1:]) + 1 if started else 1:06d}"
 
     def finish(self, version: str, manifest: dict[str, Any]) -> None:
@@ -58,7 +55,8 @@ class Versions:
         text = json.dumps(manifest, indent=2, ensure_ascii=False, default=str)
         self.files.create(f"{self.path}/{version}/{MANIFEST}", text.encode())
 
-    def _started(self) -> list[str]:
+    def started(self) -> list[str]:
+        """All versions, finished or not, oldest first."""
         names = (name for name in self.files.names(self.path) if re.fullmatch(r"v\d{6,}", name))
         return sorted(names, key=lambda name: int(name[1:]))
 
@@ -93,6 +91,10 @@ class Table:
         """What the writers recorded together with the rows."""
         return (self._versions.latest() or {}).get("notes", {})
 
+    def is_made_from(self, basis: dict[str, Any]) -> bool:
+        """Whether the stored rows are noted to come from these inputs and settings."""
+        return self.notes().get("basis") == basis
+
     def folders(self) -> list[str]:
         """The folders that hold the current rows, oldest first."""
         return [f"{self.path}/{part}/rows" for part in self._versions.require_latest()["parts"]]
@@ -150,10 +152,7 @@ class Table:
 
     def ensure(self, build: Callable[[], DataFrame], basis: dict[str, Any], reuse: bool) -> DataFrame:
         """The rows that ``build`` makes from ``basis``: the stored ones if ``reuse`` allows and they match."""
-        if reuse and self.notes().get("basis") == basis:
-            log.info("%s is up to date", self.path)
-            return self.read()
-        return self.replace(build(), basis=basis)
+        return self.read() if reuse and self.is_made_from(basis) else self.replace(build(), basis=basis)
 
     def add(self, rows: DataFrame, receipts: DataFrame | None = None, **notes: Any) -> None:
         """Append rows, or upsert them if the table has a key, leaving the stored files as they are.
@@ -195,8 +194,7 @@ class Table:
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     """The rows at ``path``, be it a job's versioned table or plain Parquet."""
-    table = Table(spark, path)
-    return table.read() if table.exists() else spark.read.parquet(path)
+    return Table(spark, path).read() if Versions(spark, path).started() else spark.read.parquet(path)
 
 
 def edition_of(spark: SparkSession, path: str) -> str:

@@ -26,20 +26,26 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture
-def set_limits(spark):
-    """Lower the library's size limits for one test, so that small inputs take the large-input paths."""
-    keys = []
+def set_options(spark):
+    """Set session options, which must be unset otherwise, for one test."""
+    changed = {}
 
-    def apply(**limits):
-        for name, value in limits.items():
-            keys.append(f"spark.basketcast.{name}")
-            spark.conf.set(keys[-1], value)
+    def apply(options):
+        changed.update(options)
+        for key, value in options.items():
+            spark.conf.set(key, value)
 
     yield apply
-    for key in keys:
+    for key in changed:
         spark.conf.unset(key)
 
 
+@pytest.fixture
+def set_limits(set_options):
+    """Lower the library's size limits for one test, so that small inputs take the large-input paths."""
+    return lambda **limits: set_options({f"spark.basketcast.{name}": value for name, value in limits.items()})
+
+
 @pytest.fixture(scope="session")
 def tiny_data():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")

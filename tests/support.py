@@ -7,6 +7,7 @@ import io
 import math
 import pathlib
 import random
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
@@ -14,6 +15,7 @@ import pyarrow as pa
 from basketcast.columns import LINE_FIELDS, REQUIRED_HEADERS
 from basketcast.operators.vocabulary import Vocabulary
 from basketcast.session import small_table
+from basketcast.sources.tables import Versions
 
 RAW_SCHEMA = "line_seq bigint, " + ", ".join(f"{name} string" for name in LINE_FIELDS)
 ORDER_SCHEMA = (
@@ -89,6 +91,29 @@ def stored(rows, path):
     return str(path)
 
 
+def files_below(folder):
+    """Every file below a folder with the time of its last change."""
+    return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
+
+
+def stop_before_finishing(path):
+    """A context in which a job is interrupted after writing the files of the table at ``path``."""
+    finish = Versions.finish
+
+    def finish_or_stop(versions, *arguments):
+        if versions.path == path:
+            raise InterruptedError("made-up stop")
+        finish(versions, *arguments)
+
+    return mock.patch.object(Versions, "finish", finish_or_stop)
+
+
+def hit_rate_of_commonest(samples, split):
+    """How often a label of the split is among the five commonest train labels."""
+    commonest = samples.label_no[samples.split == "train"].value_counts().index[:5]
+    return samples.label_no[samples.split == split].isin(commonest).mean()
+
+
 def records(rows):
     """A DataFrame's rows as dicts."""
     return rows.toArrow().to_pylist()
