@@ -14,7 +14,7 @@ from basketcast.models.linear import Recipe
 from basketcast.operators.scaling import Scaler
 from basketcast.operators.vocabulary import Vocabulary
 from basketcast.plans import fitting, forecasting, incremental, loading, preparation, training
-from basketcast.session import build_session
+from basketcast.session import build_session, temporary_tables
 from basketcast.settings import DataSettings, TrainSettings
 from basketcast.streaming.lines import ingest_exports
 
@@ -26,7 +26,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("basketcast").setLevel(logging.INFO)
-    arguments.run(SparkSession.getActiveSession() or build_session(f"basketcast {arguments.job}"), arguments)
+    with temporary_tables():
+        arguments.run(SparkSession.getActiveSession() or build_session(f"basketcast {arguments.job}"), arguments)
 
 
 def _parser() -> argparse.ArgumentParser:

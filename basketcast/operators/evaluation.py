@@ -10,7 +10,7 @@ from basketcast.functions.baskets import array_mean, array_sum, count_of, tally
 from basketcast.functions.constants import let
 from basketcast.functions.scores import LOSS_WEIGHTS, cross_entropy, hit_rate, huber, label_rank, squared
 from basketcast.operators.batching import BATCH_SIZE, SAMPLE_SORT, assign_batches
-from basketcast.operators.predictions import SCORE_KEY, drop_failed, with_real_units, with_top_k
+from basketcast.operators.predictions import drop_failed, with_real_units, with_top_k
 from basketcast.operators.samples import SLOTS, visible_history, with_label
 from basketcast.operators.scaling import Scaler
 from basketcast.operators.vocabulary import Vocabulary
@@ -27,13 +27,15 @@ def judge(predictions: DataFrame) -> DataFrame:
 
 
 def judge_logged(scores: DataFrame, sequences: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Judge the successful logged predictions that have a sequence. Copies are still there."""
-    return judge(drop_failed(scores).join(with_label(sequences, vocabulary), "sample_id"))
+    """Judge every distinct, successful logged prediction that has a sequence.
 
-
-def once_per_prediction(judged: DataFrame, *columns: Column | str) -> DataFrame:
-    """Narrow logged predictions to ``columns`` and only then drop copies, so logits are not shuffled again."""
-    return judged.select(*SCORE_KEY, *columns).distinct()
+    Gathering each sample's distinct predictions, one per model, drops copies before the shuffle and
+    leaves the rows partitioned for the join, so logits cross the network once.
+    """
+    prediction = F.struct("model_name", "logits", *ESTIMATES)
+    by_sample = drop_failed(scores).groupBy("sample_id").agg(F.collect_set(prediction).alias("predictions"))
+    matched = by_sample.join(with_label(sequences, vocabulary), "sample_id")
+    return judge(matched.select("*", F.inline("predictions")).drop("predictions"))
 
 
 def mean_losses() -> list[Column]:
@@ -53,26 +55,22 @@ def summarize(judged: DataFrame, group: Sequence[str] = ("split",)) -> DataFrame
 
 def loss_report(judged: DataFrame) -> DataFrame:
     """The training objective and its parts per model and split."""
-    samples = once_per_prediction(judged, "split", *LOSSES)
-    return samples.groupBy("model_name", "split").agg(_n_samples(), *mean_losses())
+    return judged.groupBy("model_name", "split").agg(_n_samples(), *mean_losses())
 
 
 def hit_report(judged: DataFrame) -> DataFrame:
     """Hits and hit rates at 5 and 10 per model and split."""
-    hits = [F.count_if(F.col("label_rank") <= k).alias(f"hits_{k}") for k in (5, 10)]
-    samples = once_per_prediction(judged, "split", "label_rank")
-    return samples.groupBy("model_name", "split").agg(_n_samples(), *hits, *hit_rates())
+    return judged.groupBy("model_name", "split").agg(_n_samples(), *_hits(), *hit_rates())
 
 
 def batch_report(judged: DataFrame, batch_size: int = BATCH_SIZE) -> DataFrame:
     """Per model and split: the mean of the batches' mean loss, as a validation loop logs it, and hit rates."""
     group = ["model_name", "split"]
-    samples = materialize(once_per_prediction(judged, "split", *SAMPLE_SORT, "label_rank", "total_loss"), "judged")
-    hits = [F.count_if(F.col("label_rank") <= k).alias(f"hits_{k}") for k in (5, 10)]
+    samples = materialize(judged.select(*group, *SAMPLE_SORT, "label_rank", "total_loss"), "judged")
     return (
         assign_batches(samples, group, batch_size)
         .groupBy(*group, "batch_no")
-        .agg(F.count("*").alias("size"), F.avg("total_loss").alias("loss"), *hits)
+        .agg(F.count("*").alias("size"), F.avg("total_loss").alias("loss"), *_hits())
         .groupBy(*group)
         .agg(
             F.sum("size").alias("n_samples"),
@@ -85,11 +83,11 @@ def batch_report(judged: DataFrame, batch_size: int = BATCH_SIZE) -> DataFrame:
 
 def product_report(judged: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Recall and precision of the top five per model and product."""
-    samples = once_per_prediction(with_top_k(judged, 5), "label_no", "top_products")
     is_label = F.col("product_no") == F.col("label_no")
     is_named = F.array_contains("top_products", F.col("product_no"))
     counts = (
-        samples.withColumn("product_no", F.explode(F.array_union("top_products", F.array("label_no"))))
+        with_top_k(judged, 5)
+        .withColumn("product_no", F.explode(F.array_union("top_products", F.array("label_no"))))
         .groupBy("model_name", "product_no")
         .agg(
             F.count_if(is_label).alias("n_labels"),
@@ -116,22 +114,15 @@ def route_report(judged: DataFrame, scaler: Scaler) -> DataFrame:
         "mae_total_qty": F.col("total_qty") - array_sum("target_quantities"),
         "mae_days": F.col("wait_days") - F.datediff("target_date", "last_hist_date"),
     }
-    misses = [F.abs(error).alias(name) for name, error in errors.items()]
-    return (
-        once_per_prediction(with_real_units(judged, scaler), "route_id", "label_rank", *misses)
-        .groupBy("model_name", "route_id")
-        .agg(_n_samples(), *(F.avg(name).alias(name) for name in errors), hit_rate("label_rank", 5).alias("hit_rate_5"))
-    )
+    misses = [F.avg(F.abs(error)).alias(name) for name, error in errors.items()]
+    by_route = with_real_units(judged, scaler).groupBy("model_name", "route_id")
+    return by_route.agg(_n_samples(), *misses, hit_rate("label_rank", 5).alias("hit_rate_5"))
 
 
 def missed_by_all(judged: DataFrame, k: int = 10) -> DataFrame:
     """The samples whose label no model ranks among its best ``k``, with ``n_models`` and ``best_rank``."""
-    return (
-        once_per_prediction(judged, "label_rank")
-        .groupBy("sample_id")
-        .agg(F.count("*").alias("n_models"), F.min("label_rank").alias("best_rank"))
-        .where(F.col("best_rank") > k)
-    )
+    ranks = judged.groupBy("sample_id").agg(F.count("*").alias("n_models"), F.min("label_rank").alias("best_rank"))
+    return ranks.where(F.col("best_rank") > k)
 
 
 def compare_models(judged: DataFrame) -> DataFrame:
@@ -140,7 +131,7 @@ def compare_models(judged: DataFrame) -> DataFrame:
     Samples are first added up by their outcome, that is, by which models scored them and which of
     those hit. Models are paired only in that small summary, never sample by sample.
     """
-    samples = once_per_prediction(judged, "split", (F.col("label_rank") <= 5).alias("hit"), "total_loss")
+    samples = judged.withColumn("hit", F.col("label_rank") <= 5)
     verdicts = F.sort_array(F.collect_list(F.struct("model_name", "hit", "total_loss")))
     outcome = F.transform("verdicts", lambda verdict: verdict.dropFields("total_loss"))
     by_outcome = (
@@ -209,6 +200,10 @@ def _n_samples() -> Column:
     return F.count("*").alias("n_samples")
 
 
+def _hits() -> list[Column]:
+    return [F.count_if(F.col("label_rank") <= k).alias(f"hits_{k}") for k in (5, 10)]
+
+
 def _with_other_losses(predictions: DataFrame) -> DataFrame:
     error = {name: F.col(name).cast("double") - F.col(target) for name, target in ESTIMATES.items()}
     parts = predictions.withColumns(

@@ -97,24 +97,17 @@ def mismatched_orders(orders: DataFrame) -> DataFrame:
 
 
 def fragmented_ids(orders: DataFrame) -> DataFrame:
-    """The order ids that fell into several orders, and in how many values of each key column.
-
-    ``orders`` is read twice: the costly distinct counts are taken only for the ids that recur.
-    """
-    recurring = orders.groupBy("order_id").count().where(F.col("count") > 1)
-    return (
-        orders.join(recurring, "order_id", "left_semi")
-        .groupBy("order_id")
-        .agg(
-            F.count("*").alias("n_orders"),
-            F.sum("num_skus").alias("n_lines"),
-            F.count_distinct("split").alias("n_splits"),
-            F.count_distinct("customer_id").alias("n_customers"),
-            F.count_distinct("employee_id").alias("n_employees"),
-            F.count_distinct("route_id").alias("n_routes"),
-            F.count_distinct("order_date").alias("n_dates"),
-        )
+    """The order ids that fell into several orders, and over how many values of each key column."""
+    pieces = orders.groupBy("order_id").agg(
+        F.count("*").alias("n_orders"),
+        F.sum("num_skus").alias("n_lines"),
+        F.count_distinct("split").alias("n_splits"),
+        F.count_distinct("customer_id").alias("n_customers"),
+        F.count_distinct("employee_id").alias("n_employees"),
+        F.count_distinct("route_id").alias("n_routes"),
+        F.count_distinct("order_date").alias("n_dates"),
     )
+    return pieces.where(F.col("n_orders") > 1)
 
 
 def _by_order(lines: DataFrame) -> GroupedData:

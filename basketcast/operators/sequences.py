@@ -3,12 +3,15 @@
 A series is one customer's orders, within one split where the orders are split.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from basketcast.columns import MEASURES, ORDER_KEY, ORDER_SORT, require_columns, within_split
 from basketcast.functions.baskets import basket_measures
 from basketcast.functions.days import log_days
+from basketcast.operators.joins import join_group_summary
 from basketcast.operators.orders import with_basket_measures
 from basketcast.operators.scaling import Scaler
 from basketcast.operators.windows import sliced_window
@@ -35,15 +38,19 @@ def build_sequences(orders: DataFrame, scaler: Scaler, history_len: int = HISTOR
     return cut_windows(with_basket_measures(select_series_columns(orders)), scaler, history_len)
 
 
-def cut_windows(orders: DataFrame, scaler: Scaler, history_len: int = HISTORY_LEN) -> DataFrame:
-    """``build_sequences`` for orders that are measured already, so that their lists may be encoded or cut."""
+def cut_windows(orders: DataFrame, scaler: Scaler, history_len: int, carry: Sequence[str] = ()) -> DataFrame:
+    """``build_sequences`` for orders that are measured already, so that their lists may be encoded or cut.
+
+    The columns in ``carry`` are copied from each sequence's target order.
+    """
 
     def with_history(rows: DataFrame, window: WindowSpec) -> DataFrame:
         return rows.withColumn("history", F.collect_list("step").over(window.rowsBetween(-history_len, -1)))
 
     series = within_split(orders, "customer_id")
     # An order is scaled here once, and not again in every window that it enters.
-    steps = orders.select(*series, *ORDER_SORT, _step({name: F.col(name) for name in _STEP}, scaler).alias("step"))
+    step = _step({name: F.col(name) for name in _STEP}, scaler)
+    steps = orders.select(*series, *ORDER_SORT, *carry, step.alias("step"))
     windowed = sliced_window(steps, series, ORDER_SORT, "order_no", with_history, before=history_len)
     last_date = _last_date(history_len)
     return windowed.where(F.col("order_no") >= history_len).select(
@@ -57,6 +64,7 @@ def cut_windows(orders: DataFrame, scaler: Scaler, history_len: int = HISTORY_LE
         log_days(F.datediff("order_date", last_date)).alias("days_until_next"),
         last_date.alias("last_hist_date"),
         F.col("order_date").alias("target_date"),
+        *carry,
     )
 
 
@@ -65,22 +73,32 @@ def rebuild_sequences(
 ) -> DataFrame:
     """The rows of ``build_sequences(orders)`` that the ``changed`` orders among them enter or shift.
 
-    Sequences that end before a series' first changed day stay as they are. So of the older
-    orders only the newest ``history_len`` are windowed again, and the others are merely counted.
+    Sequences that end before a series' first changed day stay as they are. So of its older orders
+    only the last days, enough for one history, are windowed again, and the others are merely counted.
     """
     series = within_split(orders, "customer_id")
     since = changed.groupBy(*series).agg(F.min("order_date").alias("since"))
-    touched = select_series_columns(orders).join(since, series)
-    is_older = F.col("order_date") < F.col("since")
-    older = touched.where(is_older)
-    recent = _newest(older, series, history_len).unionByName(touched.where(~is_older))
-    skipped = older.groupBy(*series).agg((F.count("*") - history_len).alias("skipped"))
-
-    sequences = build_sequences(materialize(recent, "recent-orders"), scaler, history_len)
+    older = F.when(F.col("order_date") < F.col("since"), F.col("count")).otherwise(0)
+    later_days = Window.partitionBy(*series).orderBy(F.desc("order_date")).rowsBetween(Window.unboundedPreceding, -1)
+    restarts = (
+        orders.groupBy(*series, "order_date")
+        .count()
+        .join(since, series)
+        .withColumn("needed", F.coalesce(F.sum(older).over(later_days), F.lit(0)) < history_len)
+        .groupBy(*series, "since")
+        .agg(
+            F.min(F.when(F.col("needed"), F.col("order_date"))).alias("first_needed"),
+            F.sum(F.when(F.col("needed"), 0).otherwise(F.col("count"))).alias("skipped"),
+            F.sum("count").alias("n_orders"),
+        )
+    )
+    touched = join_group_summary(select_series_columns(orders), materialize(restarts, "restarts"), series, "n_orders")
+    needed = materialize(touched.where(F.col("order_date") >= F.col("first_needed")), "needed-orders")
     return (
-        sequences.join(skipped.where(F.col("skipped") > 0), series, "left")
-        .withColumn("seq_no", F.col("seq_no") + F.coalesce("skipped", F.lit(0)))
-        .select(*sequences.columns)
+        cut_windows(with_basket_measures(needed), scaler, history_len, carry=["since", "skipped"])
+        .where(F.col("target_date") >= F.col("since"))
+        .withColumn("seq_no", F.col("seq_no") + F.col("skipped"))
+        .drop("since", "skipped")
     )
 
 

@@ -5,9 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketcast.columns import MEASURES, TRAIN, UNKNOWN, VAL
+from basketcast.columns import MEASURES, UNKNOWN
 from basketcast.functions.days import month_start
-from basketcast.settings import DATA_DEFAULTS, DataSettings
 
 # A quantile's rank is off by at most one part in this many values.
 QUANTILE_ACCURACY = 5_000
@@ -17,19 +16,6 @@ DISTINCT_REGISTER_BITS = 14
 TRACKED_PRODUCTS = 10_000
 
 
-def approx_split_dates(lines: DataFrame, settings: DataSettings = DATA_DEFAULTS) -> DataFrame:
-    """The days on which train and val end, give or take a tiny share of the lines."""
-    shares = [float(share) for share in settings.split_ends]
-    ends = lines.agg(
-        F.lit([TRAIN, VAL]).alias("split"),
-        F.lit(shares).alias("line_share"),
-        F.count("*").alias("n_lines"),
-        F.percentile_approx("order_date", shares, QUANTILE_ACCURACY).alias("last_date"),
-    )
-    rows = ends.select("n_lines", F.inline(F.arrays_zip("split", "line_share", "last_date")))
-    return rows.select("split", "line_share", "n_lines", "last_date")
-
-
 def approx_active_customers(lines: DataFrame) -> DataFrame:
     """Distinct customers and order ids per month and, from the merged monthly sketches, over 'all'."""
     monthly = lines.groupBy(month_start("order_date").alias("month")).agg(

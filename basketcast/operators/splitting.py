@@ -20,6 +20,7 @@ from basketcast.functions.constants import json_constant
 from basketcast.functions.parsing import date_spellings
 from basketcast.operators.cleaning import clean_lines, count_by_day
 from basketcast.operators.windows import number_rows
+from basketcast.session import small_table
 from basketcast.settings import DATA_DEFAULTS, DataSettings
 
 log = logging.getLogger(__name__)
@@ -38,15 +39,25 @@ def split_by_time(lines: DataFrame, settings: DataSettings = DATA_DEFAULTS) -> D
 def clean_and_split(raw: DataFrame, settings: DataSettings = DATA_DEFAULTS) -> DataFrame:
     """``split_by_time(clean_lines(raw))``, finding the cuts without cleaning all lines twice more."""
     require_columns(raw, ["line_seq"], "order lines")
-    days = count_by_day(raw).collect()
-    lines_per_day = {day.order_date: day.n_kept for day in days if day.n_kept}
-    log.info("%d lines loaded, %d kept", sum(day.n_loaded for day in days), sum(lines_per_day.values()))
+    lines_per_day = _usable_lines_per_day(raw)
     cuts = _find_cuts(lines_per_day, settings)
     # A condition on the raw text reaches the scan, which then skips most of the table.
     on_cut_days = F.col("order_date").isin([text for cut in cuts if cut for text in date_spellings(cut[0])])
     return clean_lines(raw).withColumn("split", _split(cuts, clean_lines(raw.where(on_cut_days)), lines_per_day))
 
 
+def split_end_dates(raw: DataFrame, settings: DataSettings = DATA_DEFAULTS) -> DataFrame:
+    """The days on which the shares of train and val are reached, from one narrow scan of raw lines."""
+    lines_per_day = _usable_lines_per_day(raw)
+    n_lines = sum(lines_per_day.values())
+    ends = [
+        {"split": split, "line_share": float(share), "n_lines": n_lines, "last_date": last[0]}
+        for split, share in zip((TRAIN, VAL), settings.split_ends)
+        if (last := _locate(math.ceil(share * n_lines) - 1, lines_per_day))
+    ]
+    return small_table(raw.sparkSession, ends, "split string, line_share double, n_lines bigint, last_date date")
+
+
 def split_profile(lines: DataFrame, lines_per_row: Column | None = None) -> DataFrame:
     """Per split: its first and last day, its lines and its distinct customers."""
     return lines.groupBy("split").agg(
@@ -57,6 +68,12 @@ def split_profile(lines: DataFrame, lines_per_row: Column | None = None) -> Data
     )
 
 
+def _usable_lines_per_day(raw: DataFrame) -> dict[datetime.date, int]:
+    days = count_by_day(raw).collect()
+    log.info("%d lines loaded, %d kept", sum(day.n_loaded for day in days), sum(day.n_kept for day in days))
+    return {day.order_date: day.n_kept for day in days if day.n_kept}
+
+
 def _find_cuts(lines_per_day: Mapping[datetime.date, int], settings: DataSettings) -> list[Cut | None]:
     """Where val and test begin."""
     n_lines = sum(lines_per_day.values())

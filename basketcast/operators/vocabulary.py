@@ -2,13 +2,13 @@
 
 import functools
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from basketcast.columns import PAD_CODE, TRAIN, UNKNOWN, UNLISTED_CODE, UNLISTED_NO, require_columns
 from basketcast.functions.days import month_start
 from basketcast.operators.lookup import Lookup
-from basketcast.operators.sequences import HISTORY_LEN, eligible_customers
+from basketcast.operators.sequences import HISTORY_LEN
 from basketcast.operators.windows import number_rows
 from basketcast.session import materialize
 
@@ -50,9 +50,13 @@ def codes_in_sequences(sequences: DataFrame) -> DataFrame:
 
 def codes_in_orders(orders: DataFrame, history_len: int = HISTORY_LEN) -> DataFrame:
     """The same codes from the orders, where each basket occurs once and not in every window."""
-    train = orders.where(F.col("split") == TRAIN)
-    in_a_sequence = train.join(eligible_customers(train, history_len), "customer_id", "left_semi")
-    return in_a_sequence.select(F.explode("products").alias("product_code")).distinct()
+    lines = orders.where(F.col("split") == TRAIN).select("customer_id", F.posexplode("products"))
+    # Every order has one first line, and a customer has no more rows here than there are products.
+    bought = lines.groupBy("customer_id", F.col("col").alias("product_code")).agg(
+        F.count_if(F.col("pos") == 0).alias("n_opened")
+    )
+    counted = bought.withColumn("n_orders", F.sum("n_opened").over(Window.partitionBy("customer_id")))
+    return counted.where(F.col("n_orders") > history_len).select("product_code").distinct()
 
 
 def real_codes(codes: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ from basketcast.operators.sequences import build_sequences, select_series_column
 from basketcast.operators.splitting import clean_and_split, split_profile
 from basketcast.operators.vocabulary import Vocabulary, codes_in_orders, fit_vocabulary
 from basketcast.plans.loading import load_exports, read_raw_lines
-from basketcast.session import spread
+from basketcast.session import spread, temporary_tables
 from basketcast.settings import DATA_DEFAULTS, DataSettings
 from basketcast.sources.tables import Table, edition_of, read_table
 
@@ -96,6 +96,7 @@ def report_orders(orders: DataFrame) -> DataFrame:
     return orders.sparkSession.createDataFrame(splits, profile.schema)
 
 
+@temporary_tables()
 def prepare_sequences(
     spark: SparkSession, orders_path: str, output: str, settings: DataSettings = DATA_DEFAULTS, resume: bool = False
 ) -> DataFrame:
@@ -110,6 +111,7 @@ def prepare_sequences(
     return sequences
 
 
+@temporary_tables()
 def prepare_samples(
     spark: SparkSession, sequences_path: str, vocabulary_path: str, output: str, settings: DataSettings = DATA_DEFAULTS
 ) -> DataFrame:
@@ -119,6 +121,7 @@ def prepare_samples(
     return _report_samples(Prepared(spark, output).samples.replace(samples), settings)
 
 
+@temporary_tables()
 def prepare_training_data(
     spark: SparkSession, lines_path: str, output: str, settings: DataSettings = DATA_DEFAULTS, resume: bool = False
 ) -> DataFrame:

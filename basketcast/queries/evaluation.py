@@ -14,20 +14,21 @@ from basketcast.sources.tables import Table
 
 def top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best products of every prediction, ranked and decoded."""
-    return predictions.top_products(_scores(spark, data_dir), stored_vocabulary(spark, data_dir))
+    scores = spread(load(spark, data_dir, "model_scores"))
+    return predictions.top_products(scores, stored_vocabulary(spark, data_dir))
 
 
 def predictions_in_real_units(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every prediction's estimates as lines, quantity and days."""
     successful = predictions.drop_failed(load(spark, data_dir, "model_scores"))
     real = predictions.with_real_units(successful, stored_scaler(spark, data_dir))
-    return evaluation.once_per_prediction(real, "num_skus", "total_qty", "wait_days")
+    return real.select(*predictions.SCORE_KEY, "num_skus", "total_qty", "wait_days").distinct()
 
 
 def sample_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every prediction against the real next order: the true product's rank and the losses."""
     judged = _judged(spark, data_dir)
-    return evaluation.once_per_prediction(judged, "split", "label_no", "label_rank", *evaluation.LOSSES)
+    return judged.select(*predictions.SCORE_KEY, "split", "label_no", "label_rank", *evaluation.LOSSES)
 
 
 def multi_task_loss(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,13 +86,9 @@ def export_training_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.replace(run_history.as_parallel_lists(load(spark, data_dir, "run_history")))
 
 
-def _scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(load(spark, data_dir, "model_scores"))
-
-
 def _judged(spark: SparkSession, data_dir: str) -> DataFrame:
-    sequences = load(spark, data_dir, "stored_sequences")
-    return evaluation.judge_logged(_scores(spark, data_dir), sequences, stored_vocabulary(spark, data_dir))
+    scores, sequences = load(spark, data_dir, "model_scores"), load(spark, data_dir, "stored_sequences")
+    return evaluation.judge_logged(scores, sequences, stored_vocabulary(spark, data_dir))
 
 
 def _judged_held_out(spark: SparkSession, data_dir: str) -> DataFrame:

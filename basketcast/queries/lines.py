@@ -41,7 +41,7 @@ def split_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_split_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """A one-pass estimate of the days on which train and val end."""
-    return sketches.approx_split_dates(clean_order_lines(spark, data_dir))
+    return splitting.split_end_dates(load(spark, data_dir, "order_lines"))
 
 
 def approx_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from basketcast.operators import orders, scaling, sizing, sketches
 from basketcast.plans import preparation
 from basketcast.queries.data_folder import load, split_lines, stored_scaler, table_path
 from basketcast.queries.lines import clean_order_lines
-from basketcast.session import materialize, new_work_folder
+from basketcast.session import new_work_folder
 
 
 def prepare_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,8 +27,7 @@ def sku_mismatch_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fragmented_order_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order ids that a split boundary or conflicting fields break into several orders."""
-    totals = _split_order_totals(spark, data_dir).select("split", *ORDER_KEY, "num_skus")
-    return orders.fragmented_ids(materialize(totals, "order-totals"))
+    return orders.fragmented_ids(_split_order_totals(spark, data_dir))
 
 
 def history_length_sweep(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,6 @@
 """Runs of the streaming jobs. Their input arrives in parts and out of order, with a restart after each."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from basketcast.operators.cleaning import select_required
 from basketcast.operators.sequences import select_series_columns
@@ -19,8 +18,8 @@ def stream_ingest_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean lines that accumulate while the exports arrive in a watched folder."""
     archive = load(spark, data_dir, "order_exports")
     inbox, output = new_work_folder(spark, "inbox"), new_work_folder(spark, "ingested")
-    for delivery in range(DELIVERIES):
-        unpack_exports(archive.where(F.pmod(F.xxhash64("file_id"), DELIVERIES) == delivery), inbox)
+    for delivery in archive.randomSplit([1.0] * DELIVERIES, seed=0):
+        unpack_exports(delivery, inbox)
         ingest_exports(spark, inbox, output).awaitTermination()
     return read_table(spark, f"{output}/clean_lines")
 

@@ -1,11 +1,14 @@
 """The Spark session, its tuning limits and the shared folder for intermediate tables."""
 
 import atexit
+import contextlib
 import functools
 import re
 import shutil
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextvars import ContextVar
 from typing import Any
 
 import pyarrow as pa
@@ -25,14 +28,12 @@ LIMITS = {
     "maxModelWeights": 20_000_000,
 }
 
-_ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_cleanup: ContextVar[contextlib.ExitStack | None] = ContextVar("cleanup", default=None)
 
 
-def build_session(app_name: str = "basketcast", master: str | None = None) -> SparkSession:
+def build_session(app_name: str) -> SparkSession:
     """A session for the command line; sizing is left to ``spark-submit`` and the cluster."""
-    builder = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
-    builder = builder.config("spark.sql.streaming.stateStore.providerClass", _ROCKSDB_STATE_STORE)
-    return (builder.master(master) if master else builder).getOrCreate()
+    return SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false").getOrCreate()
 
 
 def limit(spark: SparkSession, name: str) -> int:
@@ -71,9 +72,24 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     spark = rows.sparkSession
     path = new_work_folder(spark, purpose)
     rows.write.parquet(path)
+    if cleanup := _cleanup.get():
+        cleanup.callback(_drop_intermediate, spark, path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextlib.contextmanager
+def temporary_tables() -> Iterator[None]:
+    """Remove what ``materialize`` wrote inside this block, or this decorated job, when it ends."""
+    with contextlib.ExitStack() as cleanup:
+        cleanup.callback(_cleanup.reset, _cleanup.set(cleanup))
+        yield
+
+
+def _drop_intermediate(spark: SparkSession, own_path: str) -> None:
+    folder = spark._jvm.org.apache.hadoop.fs.Path(own_path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def small_table(spark: SparkSession, rows: list[dict[str, Any]], schema: str) -> DataFrame:
     """A few rows of results, such as metrics, as a DataFrame that needs no Python worker to be read."""
     return spark.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(StructType.fromDDL(schema))))

@@ -204,6 +204,12 @@ def edition_of(spark: SparkSession, path: str) -> str:
     return f"{versions.path}@{manifest['version'] if manifest else versions.files.modified_at(path)}"
 
 
+def on_days_of(rows: DataFrame, column: str) -> Column:
+    """The condition that the date ``column`` has one of its values in ``rows``, for a scan to skip data by."""
+    days = [f"DATE'{day}'" for (day,) in rows.select(column).dropna().distinct().collect()]
+    return F.expr(f"{column} IN ({', '.join(days)})") if days else F.lit(False)
+
+
 def _filter_by(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     """A semi or anti join in which null is a key like any other."""
     wanted = keys.toDF(*(f"_key_{name}" for name in keys.columns))

@@ -8,8 +8,12 @@ from basketcast.functions.days import week_start
 from basketcast.operators.evaluation import hit_rates, judge_logged
 from basketcast.operators.predictions import SCORE_KEY
 from basketcast.operators.vocabulary import Vocabulary
-from basketcast.sources.tables import Table
-from basketcast.streaming.running import Interval, start
+from basketcast.session import materialize
+from basketcast.sources.tables import Table, on_days_of
+from basketcast.streaming.running import Interval, add_once, start
+
+WEEK_KEY = ("model_name", "week_start")
+MEANS = ("total_loss", "hit_rate_5", "hit_rate_10")
 
 
 def monitor_models(
@@ -17,16 +21,35 @@ def monitor_models(
 ) -> StreamingQuery:
     """Keep ``weekly_metrics`` current: each model's loss and hit rates by the week of the predicted order.
 
-    A retry can repeat a prediction at any later time, so the keys seen are kept as state for good.
-    Run it with the RocksDB state store, as ``build_session`` does, to keep them off the heap.
+    A retry can repeat a prediction at any later time, so ``judged`` keeps all that were counted.
+    Spark's streaming de-duplication would hold them on the executors for good, and would send all
+    copies of a prediction to one task.
     """
-    table = Table(scores.sparkSession, f"{output}/weekly_metrics", key=["model_name", "week_start"])
-    weekly = (
-        judge_logged(scores, sequences, vocabulary)
-        .select(*SCORE_KEY, week_start("target_date").alias("week_start"), "label_rank", "total_loss")
-        .dropDuplicates(list(SCORE_KEY))
-        .groupBy("model_name", "week_start")
-        .agg(F.count("*").alias("n_samples"), F.avg("total_loss").alias("total_loss"), *hit_rates())
-    )
-    # Each batch carries the weeks' running totals, so writing one twice changes nothing.
-    return start(weekly, output, lambda weeks, _: table.add(weeks), interval, mode="update")
+    spark = scores.sparkSession
+    counted = Table(spark, f"{output}/judged", sort_by=["week_start"])
+    weekly = Table(spark, f"{output}/weekly_metrics", key=WEEK_KEY)
+
+    def uncounted(batch: DataFrame) -> DataFrame:
+        week = week_start("target_date").alias("week_start")
+        judged = judge_logged(batch, sequences, vocabulary).select(*SCORE_KEY, week, "label_rank", "total_loss")
+        if not counted.exists():
+            return judged
+        judged = materialize(judged, "judged")
+        return judged.join(counted.read().where(on_days_of(judged, "week_start")), list(SCORE_KEY), "left_anti")
+
+    def changed_weeks() -> DataFrame:
+        metrics = F.count("*").alias("n_samples"), F.avg("total_loss").alias("total_loss"), *hit_rates()
+        added = counted.last_written().groupBy(*WEEK_KEY).agg(*metrics)
+        return _pooled(added.unionByName(weekly.look_up(added.select(*WEEK_KEY)))) if weekly.exists() else added
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        add_once(counted, batch_id, lambda: uncounted(batch))
+        add_once(weekly, batch_id, changed_weeks)
+
+    return start(scores, output, update, interval)
+
+
+def _pooled(weeks: DataFrame) -> DataFrame:
+    n_samples = F.sum("n_samples")
+    means = [(F.sum(F.col(name) * F.col("n_samples")) / n_samples).alias(name) for name in MEANS]
+    return weeks.groupBy(*WEEK_KEY).agg(n_samples.alias("n_samples"), *means)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from basketcast.session import new_work_folder
+from basketcast.session import new_work_folder, temporary_tables
 from basketcast.sources.files import Files
 from basketcast.sources.tables import Table
 
@@ -31,10 +31,14 @@ def start(
     mode: str = "append",
 ) -> StreamingQuery:
     """Start a job or restart it where it stopped. Its checkpoint lives beside the tables it belongs to."""
-    writer = stream.writeStream.outputMode(mode).option("checkpointLocation", f"{output}/checkpoint")
-    if interval is None:
-        return writer.foreachBatch(apply_batch).trigger(availableNow=True).start()
-    return writer.foreachBatch(apply_batch).trigger(processingTime=f"{interval.total_seconds()} seconds").start()
+    trigger = {"availableNow": True} if interval is None else {"processingTime": f"{interval.total_seconds()} seconds"}
+    return (
+        stream.writeStream.outputMode(mode)
+        .option("checkpointLocation", f"{output}/checkpoint")
+        .foreachBatch(temporary_tables()(apply_batch))
+        .trigger(**trigger)
+        .start()
+    )
 
 
 def has_batch(table: Table, batch_id: int) -> bool:

@@ -60,7 +60,9 @@ def test_sequences_are_all_runs_of_consecutive_orders(orders, set_limits, length
     assert_same_rows(build_sequences(orders, SCALER, length), list(expected_sequences(length)))
 
 
-def test_rebuild_gives_just_the_sequences_from_the_first_changed_day(orders):
+@pytest.mark.parametrize("slice_rows", [5, 1_000])
+def test_rebuild_gives_just_the_sequences_from_the_first_changed_day(orders, set_limits, slice_rows):
+    set_limits(minSliceRows=slice_rows)
     changed = orders.where((F.col("customer_id") == "WALK-IN") & (F.col("order_date") >= day(30)))
     own = [row for row in expected_sequences(4) if row["customer_id"] == "WALK-IN"]
     touched = [row for row in own if row["target_date"] >= day(30)]

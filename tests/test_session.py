@@ -5,7 +5,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from basketcast.session import materialize, shared_folder, spread
+from basketcast.session import materialize, shared_folder, spread, temporary_tables
 
 
 def session_without_folder(master):
@@ -17,6 +17,16 @@ def test_intermediate_tables_go_to_the_configured_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in file
 
 
+def test_a_job_removes_its_own_intermediate_tables_and_no_others(spark):
+    shared = spark.conf.get("spark.checkpoint.dir")
+    materialize(spark.range(3), "outside")
+    before = set(os.listdir(shared))
+    with temporary_tables():
+        materialize(spark.range(3), "inside")
+        assert set(os.listdir(shared)) > before
+    assert set(os.listdir(shared)) == before
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_never_gets_a_machine_local_folder(master):
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

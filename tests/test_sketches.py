@@ -4,6 +4,7 @@ import pytest
 
 from basketcast.operators import sketches
 from basketcast.operators.cleaning import clean_lines
+from basketcast.operators.splitting import split_end_dates
 from basketcast.queries import lines, orders
 from basketcast.queries.lines_sql import CLEAN_ORDER_LINES
 from basketcast.queries.orders_sql import MEASURED_ORDERS
@@ -66,11 +67,11 @@ def test_order_size_quantiles(spark, data):
         assert_is_quantile(row.approx_value, values, row.percent_no / 100)
 
 
-@pytest.mark.parametrize(
-    "estimate", [sketches.approx_split_dates, sketches.approx_active_customers, sketches.approx_frequent_products]
-)
-def test_no_lines_give_no_estimates(spark, estimate):
-    assert estimate(clean_lines(raw_lines(spark, [{"quantity": "0"}]))).collect() == []
+def test_no_usable_lines_give_no_estimates(spark):
+    raw = raw_lines(spark, [{"quantity": "0"}])
+    assert split_end_dates(raw).collect() == []
+    assert sketches.approx_active_customers(clean_lines(raw)).collect() == []
+    assert sketches.approx_frequent_products(clean_lines(raw)).collect() == []
 
 
 def test_a_month_without_order_ids_has_none(spark):
