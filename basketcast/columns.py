@@ -38,6 +38,9 @@ ESTIMATES = {
     "pred_days": "days_until_next",
 }
 
+# How many product numbers a model lists in ``top_products``.
+TOP_PRODUCTS = 10
+
 TRAIN, VAL, TEST = "train", "val", "test"
 
 UNKNOWN = "UNKNOWN"

@@ -60,13 +60,6 @@ def cross_entropy(logits: Column, label: Column) -> Column:
     return let(F.array_max(logits).cast("double"), shifted_by)
 
 
-def probabilities_of(best: Column, logits: Column) -> Column:
-    """The softmax probabilities of the ``highest`` logits, which must be a column."""
-    top = F.get(best, 0).cast("double")
-    mass = F.aggregate(logits, F.lit(0.0), lambda total, logit: total + F.exp(logit - top))
-    return let(mass, lambda mass: F.transform(best, lambda logit: F.exp(logit - top) / mass))
-
-
 def huber(error: Column) -> Column:
     """Half the squared error up to 1 and linear beyond, so that bulk orders do not dominate."""
     return F.when(F.abs(error) <= 1, error * error / 2).otherwise(F.abs(error) - 0.5)

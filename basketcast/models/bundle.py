@@ -29,7 +29,7 @@ class Bundle:
     history: list[dict[str, Any]] = field(default_factory=list)
 
     def predict(self, histories: DataFrame) -> DataFrame:
-        """Add the model's logits and scaled estimates to sequences or latest histories."""
+        """Add the model's ``logits``, ``top_products`` and scaled estimates to sequences or latest histories."""
         return self.model.predict(histories, self.vocabulary, self.settings.slots)
 
     def predict_next(self, orders: DataFrame) -> DataFrame:

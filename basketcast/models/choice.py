@@ -7,6 +7,7 @@ a history enter the likelihood exactly, through their total share, so fitting co
 whatever the size of the catalogue.
 """
 
+import json
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,8 +15,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketcast.functions.baskets import dot
-from basketcast.functions.constants import doubles, let
+from basketcast.functions.baskets import array_sum, dot
+from basketcast.functions.constants import doubles, json_constant, let
 from basketcast.models.newton import Problem
 from basketcast.models.partial_sums import as_matrix
 
@@ -37,15 +38,51 @@ class Chooser:
 
     def logits(self, seen: Column, habits: Column) -> Column:
         """One logit per product, from the products ``seen`` in a history and their ``habits``."""
-        bonuses = F.map_from_arrays(seen, F.transform(habits, lambda habit: dot(habit, self.habit_weights)))
 
-        def with_bonuses(bonus_of: Column) -> Column:
-            return F.transform(
-                doubles(self.log_shares),
-                lambda share, no: F.coalesce(F.try_element_at(bonus_of, no) + share * (1 + self.share_weight), share),
+        def for_all(logit_of: Column) -> Column:
+            return F.transform(self._shares(), lambda share, no: F.coalesce(F.try_element_at(logit_of, no), share))
+
+        return let(F.map_from_arrays(seen, self._seen_logits(seen, habits)), for_all)
+
+    def best(self, seen: Column, habits: Column, k: int) -> Column:
+        """The ``k`` likeliest products as an array of ``(product_no, probability)``, ties to the lower number.
+
+        Products outside the history keep the order of their shares, so only the first ``k`` of them can place.
+        """
+        commonest_first = np.argsort(np.negative(self.log_shares), stable=True)
+        by_share = json_constant(json.dumps(commonest_first.tolist()), "array<int>")
+        others = F.slice(F.array_except(F.slice(by_share, 1, F.size(seen) + k), seen), 1, k)
+
+        def shares_of(products: Column) -> Column:
+            return F.transform(products, lambda no: F.get(self._shares(), no))
+
+        def mass_of(logits: Column) -> Column:
+            return array_sum(F.transform(logits, lambda logit: F.exp(logit)))
+
+        def ranked(seen_logits: Column) -> Column:
+            entries = F.zip_with(
+                F.concat(seen_logits, shares_of(others)),
+                F.concat(seen, others),
+                lambda logit, no: F.struct((-logit).alias("cost"), no.cast("bigint").alias("product_no")),
+            )
+            return let(
+                F.greatest(1 - mass_of(shares_of(seen)), F.lit(0.0)) + mass_of(seen_logits),
+                lambda mass: F.transform(
+                    F.slice(F.sort_array(entries), 1, k),
+                    lambda entry: entry.withField("probability", F.exp(-entry["cost"]) / mass).dropFields("cost"),
+                ),
             )
 
-        return let(bonuses, with_bonuses)
+        return let(self._seen_logits(seen, habits), ranked)
+
+    def _shares(self) -> Column:
+        return doubles(self.log_shares)
+
+    def _seen_logits(self, seen: Column, habits: Column) -> Column:
+        def logit(no: Column, habit: Column) -> Column:
+            return F.get(self._shares(), no) * (1 + self.share_weight) + dot(habit, self.habit_weights)
+
+        return F.zip_with(seen, habits, logit)
 
 
 def label_log_shares(examples: DataFrame, n_products: int) -> np.ndarray:

@@ -12,7 +12,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketcast.columns import ESTIMATES, TRAIN
+from basketcast.columns import ESTIMATES, TOP_PRODUCTS, TRAIN
 from basketcast.models.choice import Chooser, choice_problem, label_log_shares
 from basketcast.models.features import with_features
 from basketcast.models.network import check_model_size
@@ -67,9 +67,14 @@ class LinearModel:
     kind = "linear"
 
     def outputs(self) -> dict[str, Column]:
-        """``logits`` and the estimates, as far as the model has them, for rows that have its features."""
-        logits = {"logits": self.chooser.logits(F.col("seen"), F.col(self.recipe.habits))} if self.chooser else {}
-        return logits | {name: line.estimate(F.col(self.recipe.sizes)) for name, line in self.lines.items()}
+        """``logits``, the best products and the estimates, as far as the model has them, from its features."""
+        outputs = {}
+        if self.chooser:
+            seen, habits = F.col("seen"), F.col(self.recipe.habits)
+            best = self.chooser.best(seen, habits, TOP_PRODUCTS)
+            outputs["logits"] = self.chooser.logits(seen, habits)
+            outputs |= {"top_products": best["product_no"], "top_probabilities": best["probability"]}
+        return outputs | {name: line.estimate(F.col(self.recipe.sizes)) for name, line in self.lines.items()}
 
     def predict(self, histories: DataFrame, vocabulary: Vocabulary, slots: int = SLOTS) -> DataFrame:
         """Add the model's ``outputs`` to sequences or latest histories."""

@@ -8,7 +8,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketcast.columns import ESTIMATES
+from basketcast.columns import ESTIMATES, TOP_PRODUCTS
 from basketcast.functions.baskets import pad_to
 from basketcast.models.architectures import ARCHITECTURES
 from basketcast.models.layers import Layout, Pass, count_weights, split_weights
@@ -21,6 +21,8 @@ from basketcast.session import limit
 # Samples per forward pass, few enough for its intermediate arrays to stay in the processor's cache.
 SCORING_BATCH = 64
 
+OUTPUT_TYPES = {"logits": "array<double>", "top_products": "array<bigint>", **dict.fromkeys(ESTIMATES, "double")}
+
 
 @dataclass(frozen=True)
 class Network:
@@ -79,22 +81,23 @@ class Network:
         self.to_table(spark).write.parquet(path)
 
     def predict(self, histories: DataFrame, vocabulary: Vocabulary, slots: int = SLOTS) -> DataFrame:
-        """Add ``logits`` and the three estimates, computed in double precision."""
+        """Add ``logits``, ``top_products`` and the three estimates, computed in double precision."""
         n_products = self.layout["embedding"][0]
         if n_products != vocabulary.size:
             raise ValueError(f"the network knows {n_products} products but the vocabulary lists {vocabulary.size}")
         architecture, layout = ARCHITECTURES[self.architecture], self.layout
         shipped = histories.sparkSession.sparkContext.broadcast(self.weights)
 
-        @F.arrow_udf(f"logits array<double>, {', '.join(f'{name} double' for name in ESTIMATES)}")
+        @F.arrow_udf(", ".join(f"{name} {kind}" for name, kind in OUTPUT_TYPES.items()))
         def score(product_slots: pa.Array, step_totals: pa.Array) -> pa.Array:
             net = Pass(shipped.value.astype(np.float64), layout)
             totals = as_matrix(step_totals).astype(np.float64)
             products = as_matrix(product_slots).reshape(*totals.shape, -1)
             chunks = [slice(start, start + SCORING_BATCH) for start in range(0, len(totals), SCORING_BATCH)]
             output = np.concatenate([architecture.predict(net, products[chunk], totals[chunk]) for chunk in chunks])
-            columns = [_as_lists(output[:, :n_products]), *output[:, n_products:].T]
-            return pa.StructArray.from_arrays(columns, ["logits", *ESTIMATES])
+            logits, estimates = np.split(output, [n_products], axis=1)
+            best = np.argsort(-logits, stable=True)[:, :TOP_PRODUCTS]
+            return pa.StructArray.from_arrays([_as_lists(logits), _as_lists(best), *estimates.T], list(OUTPUT_TYPES))
 
         inputs = with_network_inputs(histories, vocabulary, slots)
         if set(SAMPLE_SORT) <= set(histories.columns):

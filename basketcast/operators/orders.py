@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from basketcast.columns import ORDER_KEY, within_split
 from basketcast.functions.baskets import basket_measures
+from basketcast.operators.joins import join_group_summary
+from basketcast.session import materialize
 
 # Counted and declared lines per order may differ by this much on average before a load is suspect.
 SKU_TOLERANCE = 0.1
@@ -98,7 +100,11 @@ def mismatched_orders(orders: DataFrame) -> DataFrame:
 
 def fragmented_ids(orders: DataFrame) -> DataFrame:
     """The order ids that fell into several orders, and over how many values of each key column."""
-    pieces = orders.groupBy("order_id").agg(
+    pieces = materialize(orders.select("split", *ORDER_KEY, "num_skus"), "order-keys")
+    # Distinct counts multiply the rows, so they are taken only for the few ids that recur.
+    recurring = materialize(pieces.groupBy("order_id").count().where(F.col("count") > 1), "recurring-ids")
+    fragments = join_group_summary(pieces, recurring, ["order_id"], "count")
+    return fragments.groupBy("order_id").agg(
         F.count("*").alias("n_orders"),
         F.sum("num_skus").alias("n_lines"),
         F.count_distinct("split").alias("n_splits"),
@@ -107,7 +113,6 @@ def fragmented_ids(orders: DataFrame) -> DataFrame:
         F.count_distinct("route_id").alias("n_routes"),
         F.count_distinct("order_date").alias("n_dates"),
     )
-    return pieces.where(F.col("n_orders") > 1)
 
 
 def _by_order(lines: DataFrame) -> GroupedData:

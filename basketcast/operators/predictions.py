@@ -1,6 +1,7 @@
 """From a model's raw output to ranked products and forecasts in real units.
 
-A prediction has ``logits``, one per product number, and the three scaled ``ESTIMATES``.
+A prediction has ``logits``, one per product number, and the three scaled ``ESTIMATES``. The
+library's own models also list their ``top_products``; ``with_top_k`` adds those for any other.
 """
 
 import functools
@@ -67,7 +68,7 @@ def as_forecasts(
     predictions: DataFrame, vocabulary: Vocabulary, scaler: Scaler, carry: Sequence[str] = ()
 ) -> DataFrame:
     """Per customer: the likeliest first products, the size and the expected day of the next order."""
-    forecasts = with_real_units(with_top_k(predictions, FORECAST_PRODUCTS), scaler).select(
+    forecasts = with_real_units(predictions, scaler).select(
         "customer_id",
         *carry,
         "last_hist_date",
@@ -77,7 +78,7 @@ def as_forecasts(
         "wait_days",
         _expected_date().alias("expected_date"),
     )
-    return vocabulary.decode(forecasts, top_products=F.col("top_products"))
+    return vocabulary.decode(forecasts, top_products=F.slice("top_products", 1, FORECAST_PRODUCTS))
 
 
 def route_demand(predictions: DataFrame, scaler: Scaler) -> DataFrame:

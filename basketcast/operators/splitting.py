@@ -43,7 +43,8 @@ def clean_and_split(raw: DataFrame, settings: DataSettings = DATA_DEFAULTS) -> D
     cuts = _find_cuts(lines_per_day, settings)
     # A condition on the raw text reaches the scan, which then skips most of the table.
     on_cut_days = F.col("order_date").isin([text for cut in cuts if cut for text in date_spellings(cut[0])])
-    return clean_lines(raw).withColumn("split", _split(cuts, clean_lines(raw.where(on_cut_days)), lines_per_day))
+    split = _split(cuts, clean_lines(raw.where(on_cut_days)), lines_per_day)
+    return clean_lines(raw).withColumn("split", split)
 
 
 def split_end_dates(raw: DataFrame, settings: DataSettings = DATA_DEFAULTS) -> DataFrame:

@@ -3,11 +3,10 @@
 import dataclasses
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from basketcast.columns import TEST, TRAIN, VAL
-from basketcast.functions.scores import label_rank
+from basketcast.columns import ESTIMATES, TEST, TOP_PRODUCTS, TRAIN, VAL
 from basketcast.models.bundle import Bundle
 from basketcast.models.features import INPUT_SETS
 from basketcast.models.linear import LinearModel, Recipe, fit_linear_models, store_examples
@@ -87,7 +86,7 @@ def compare_input_sets(
     recipes = [Recipe(input_set) for input_set in INPUT_SETS]
     examples = store_examples(sequences.where(F.col("split").isin(TRAIN, VAL)), vocabulary, recipes, settings.slots)
     models = fit_linear_models(examples, vocabulary.size, recipes)
-    judged = judge(_predict_with_each(examples.where(F.col("split") == VAL), models))
+    judged = judge(_predict_with_each(examples.where(F.col("split") == VAL), models, ["logits", *ESTIMATES]))
     return summarize(judged, ["model_no"]).select(
         F.get(F.lit(list(INPUT_SETS)), "model_no").alias("input_set"),
         examples.where(F.col("split") == TRAIN).agg(F.count("*")).scalar().alias("n_train"),
@@ -97,19 +96,21 @@ def compare_input_sets(
     )
 
 
-def _predict_with_each(examples: DataFrame, models: Sequence[LinearModel]) -> DataFrame:
-    """One row per example and ``model_no`` with that model's outputs, from a single scan."""
-    predictions = [
-        F.struct(F.lit(no).alias("model_no"), *(output.alias(name) for name, output in model.outputs().items()))
-        for no, model in enumerate(models)
-    ]
+def _predict_with_each(examples: DataFrame, models: Sequence[LinearModel], outputs: Sequence[str]) -> DataFrame:
+    """One row per example and ``model_no`` with the named outputs of that model, from a single scan."""
+
+    def prediction(no: int, available: dict[str, Column]) -> Column:
+        return F.struct(F.lit(no).alias("model_no"), *(available[name].alias(name) for name in outputs))
+
+    predictions = [prediction(no, model.outputs()) for no, model in enumerate(models)]
     return examples.select("*", F.inline(F.array(*predictions)))
 
 
 def _hit_rates(examples: DataFrame, models: Sequence[LinearModel]) -> dict[tuple[int, str], Row]:
+    place = F.array_position("top_products", F.col("label_no"))
     rates = (
-        _predict_with_each(examples, models)
-        .withColumn("label_rank", label_rank(F.col("logits"), F.col("label_no")))
+        _predict_with_each(examples, models, ["top_products"])
+        .withColumn("label_rank", F.when(place > 0, place).otherwise(TOP_PRODUCTS + 1))
         .groupBy("model_no", "split")
         .agg(F.count("*").alias("n_samples"), *hit_rates())
     )

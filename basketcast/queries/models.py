@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketcast.columns import ESTIMATES, TRAIN, VAL
-from basketcast.functions.scores import huber, probabilities_of
+from basketcast.functions.scores import huber
 from basketcast.models.linear import Recipe
+from basketcast.models.network import OUTPUT_TYPES
 from basketcast.models.regression import fit_huber_line
-from basketcast.operators.predictions import FORECAST_SCHEMA, route_demand, with_top_k
+from basketcast.operators.predictions import FORECAST_SCHEMA, route_demand
 from basketcast.operators.samples import with_label
 from basketcast.plans import fitting, forecasting, training
 from basketcast.plans.preparation import Prepared
@@ -52,8 +53,7 @@ def fit_first_product_classifier(spark: SparkSession, data_dir: str) -> DataFram
         return small_table(spark, [], f"{schema}, top_probabilities array<double>")
     vocabulary, output = stored_vocabulary(spark, data_dir), new_work_folder(spark, "classifier")
     predicted = fitting.fit_bundle(sequences, vocabulary, None, output, Recipe(estimates=False))
-    probabilities = probabilities_of(F.col("top_logits"), F.col("logits")).alias("top_probabilities")
-    return with_top_k(predicted, 10).select("sample_id", "split", "label_no", "top_products", probabilities)
+    return predicted.select("sample_id", "split", "label_no", "top_products", "top_probabilities")
 
 
 def fit_size_and_wait_regressors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,14 +135,13 @@ def train_next_order_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame
     bundle = training.train_from_lines(spark, table_path(data_dir, "order_lines"), output, settings).bundle
     sequences = Prepared(spark, output).sequences.read()
     if bundle is None:
-        nothing = {"label_no": "bigint", "logits": "array<double>", **dict.fromkeys(ESTIMATES, "double")}
+        nothing = {"label_no": "bigint", **OUTPUT_TYPES}
         predicted = sequences.limit(0).withColumns({name: F.lit(None).cast(kind) for name, kind in nothing.items()})
     else:
         predicted = bundle.predict(with_label(sequences, bundle.vocabulary))
     # Samples hold their targets as 32-bit floats, and those are the values that the network learned.
     targets = [F.col(name).cast("float").cast("double") for name in ESTIMATES.values()]
-    ranked = with_top_k(predicted, 10)
-    return ranked.select("split", "customer_id", "seq_no", "label_no", *targets, "top_products", *ESTIMATES)
+    return predicted.select("split", "customer_id", "seq_no", "label_no", *targets, "top_products", *ESTIMATES)
 
 
 def _sequences(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from basketcast.columns import ESTIMATES
 from basketcast.models.training import objective
@@ -48,8 +49,11 @@ def test_losses_and_ranks(spark):
 
 
 def test_a_short_last_batch_weighs_as_much_as_a_full_one(spark):
-    judged = evaluation.judge(prediction_table(spark, CASES))
-    report = evaluation.batch_report(judged.union(judged), batch_size=2).first()
+    table = prediction_table(spark, CASES)
+    scores = table.select("sample_id", "model_name", "logits", *ESTIMATES)
+    sequences = table.drop(*scores.columns[1:]).withColumn("target_products", F.array(F.col("label_no").cast("string")))
+    judged = evaluation.judge_logged(scores.union(scores), sequences, vocabulary_of(spark, "2", "3"))
+    report = evaluation.batch_report(judged, batch_size=2).first()
     assert (report.n_samples, report.n_batches, report.batch_mean_loss) == (3, 2, pytest.approx(2506.937776))
 
 

@@ -68,15 +68,18 @@ def test_huber_regression_copes_with_few_rows_twin_features_and_wild_targets(spa
     assert huber(line.intercept + x @ line.coefficients - y) <= least_huber_loss(x, y) * 1.0001 + 1e-9
 
 
-def test_the_sparse_likelihood_equals_the_loss_over_all_products(spark, tiny_data):
+def test_shortcuts_for_products_outside_the_history_are_exact(spark, tiny_data):
     vocabulary, recipe = stored_vocabulary(spark, tiny_data), Recipe(estimates=False)
     examples = store_examples(load(spark, tiny_data, "stored_sequences"), vocabulary, [recipe])
     (model,) = fit_linear_models(examples, vocabulary.size, [recipe])
     weights = np.array([model.chooser.share_weight, *model.chooser.habit_weights])
     problem = choice_problem("seen", recipe.habits, len(weights) - 1, np.array(model.chooser.log_shares), 0.0)
     sparse = sum(problem.terms(batch, weights)[0] for batch in examples.toArrow().to_batches())
-    dense = examples.withColumns(model.outputs()).agg(F.sum(cross_entropy(F.col("logits"), F.col("label_no"))))
-    assert sparse == pytest.approx(dense.first()[0])
+    predicted = examples.withColumns(model.outputs())
+    assert sparse == pytest.approx(predicted.agg(F.sum(cross_entropy(F.col("logits"), F.col("label_no")))).first()[0])
+    for row in predicted.collect():
+        assert row.top_products == np.argsort(np.negative(row.logits), stable=True)[:10].tolist()
+        assert row.top_probabilities == pytest.approx(np.exp(row.logits)[row.top_products] / np.exp(row.logits).sum())
 
 
 def test_a_stored_bundle_predicts_what_a_fit_on_train_alone_predicts(spark, tiny_data, tmp_path):
