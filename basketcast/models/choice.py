@@ -21,6 +21,8 @@ from basketcast.models.newton import Problem
 from basketcast.models.partial_sums import as_matrix
 
 TOLERANCE = 1e-3
+# The shares travel with the query plan, which bounds how many there can be.
+MAX_PRODUCTS = 250_000
 
 
 @dataclass(frozen=True)
@@ -87,6 +89,8 @@ class Chooser:
 
 def label_log_shares(examples: DataFrame, n_products: int) -> np.ndarray:
     """The log of each product's share among the labels, with one label added so that none is impossible."""
+    if n_products > MAX_PRODUCTS:
+        raise ValueError(f"{n_products} products are more than {MAX_PRODUCTS}; use a vocabulary of the frequent ones")
     found = examples.groupBy("label_no").count().toArrow()
     counts = 1 + np.bincount(found["label_no"].to_numpy(), found["count"].to_numpy(), n_products)
     return np.log(counts / counts.sum())

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from basketcast.columns import ESTIMATES, TOP_PRODUCTS, TRAIN
 from basketcast.models.choice import Chooser, choice_problem, label_log_shares
 from basketcast.models.features import with_features
-from basketcast.models.network import check_model_size
 from basketcast.models.newton import minimize
 from basketcast.models.regression import Line, huber_problem
 from basketcast.operators.samples import SLOTS, with_label
@@ -67,19 +66,25 @@ class LinearModel:
     kind = "linear"
 
     def outputs(self) -> dict[str, Column]:
-        """``logits``, the best products and the estimates, as far as the model has them, from its features."""
-        outputs = {}
+        """``logits`` and the estimates, as far as the model has them, computed from its features."""
+        logits = {"logits": self.chooser.logits(F.col("seen"), F.col(self.recipe.habits))} if self.chooser else {}
+        return logits | {name: line.estimate(F.col(self.recipe.sizes)) for name, line in self.lines.items()}
+
+    def best(self) -> Column:
+        """The likeliest products with their probabilities, computed from its features."""
+        return self.chooser.best(F.col("seen"), F.col(self.recipe.habits), TOP_PRODUCTS)
+
+    def apply(self, examples: DataFrame) -> DataFrame:
+        """Replace the features by the ``outputs`` and, given a chooser, ``top_products`` and their probabilities."""
+        predicted = examples.withColumns(self.outputs())
         if self.chooser:
-            seen, habits = F.col("seen"), F.col(self.recipe.habits)
-            best = self.chooser.best(seen, habits, TOP_PRODUCTS)
-            outputs["logits"] = self.chooser.logits(seen, habits)
-            outputs |= {"top_products": best["product_no"], "top_probabilities": best["probability"]}
-        return outputs | {name: line.estimate(F.col(self.recipe.sizes)) for name, line in self.lines.items()}
+            ranked = {"top_products": F.col("best.product_no"), "top_probabilities": F.col("best.probability")}
+            predicted = predicted.withColumn("best", self.best()).withColumns(ranked)
+        return predicted.drop("best", "seen", self.recipe.habits, self.recipe.sizes)
 
     def predict(self, histories: DataFrame, vocabulary: Vocabulary, slots: int = SLOTS) -> DataFrame:
-        """Add the model's ``outputs`` to sequences or latest histories."""
-        examples, outputs = with_features(histories, vocabulary, [self.recipe.input_set], slots), self.outputs()
-        return examples.withColumns(outputs).select(*histories.columns, *outputs)
+        """``apply`` for sequences or latest histories."""
+        return self.apply(with_features(histories, vocabulary, [self.recipe.input_set], slots))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "LinearModel":
@@ -111,7 +116,6 @@ def fit_linear_models(examples: DataFrame, n_products: int, recipes: Sequence[Re
     if first is None:
         raise ValueError("there are no train sequences to fit a model on")
     if any(recipe.products for recipe in recipes):
-        check_model_size(examples.sparkSession, n_products)
         log_shares = label_log_shares(train, n_products)
 
     problems = {}

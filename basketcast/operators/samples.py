@@ -56,6 +56,11 @@ def samples_from_orders(
     return _as_samples(cut_windows(encoded, scaler, settings.history_len))
 
 
+def select_samples(sequences: DataFrame, wanted: DataFrame, vocabulary: Vocabulary, slots: int = SLOTS) -> DataFrame:
+    """The fixed-shape samples for the ``sample_id`` values in ``wanted``, beside that table's columns."""
+    return to_fixed_shape(sequences.join(wanted, "sample_id"), vocabulary, slots)
+
+
 def encode_basket(
     rows: DataFrame, vocabulary: Vocabulary, products: str, quantities: str, slots: int = SLOTS
 ) -> DataFrame:

@@ -6,14 +6,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from basketcast.columns import ESTIMATES, TEST, TOP_PRODUCTS, TRAIN, VAL
+from basketcast.columns import TEST, TOP_PRODUCTS, TRAIN, VAL
 from basketcast.models.bundle import Bundle
 from basketcast.models.features import INPUT_SETS
 from basketcast.models.linear import LinearModel, Recipe, fit_linear_models, store_examples
 from basketcast.operators.evaluation import LOSSES, hit_rates, judge, summarize
 from basketcast.operators.scaling import Scaler
 from basketcast.operators.vocabulary import Vocabulary
-from basketcast.session import small_table
+from basketcast.session import small_table, temporary_tables
 from basketcast.settings import DATA_DEFAULTS, DataSettings
 
 WEIGHT_DECAYS = (1e-5, 1e-4, 1e-3, 1e-2)
@@ -40,9 +40,10 @@ def fit_bundle(
     examples = store_examples(sequences, vocabulary, [recipe], settings.slots)
     (model,) = fit_linear_models(examples, vocabulary.size, [recipe])
     Bundle(model, vocabulary, scaler, settings, dataclasses.asdict(recipe)).save(sequences.sparkSession, bundle_path)
-    return examples.withColumns(model.outputs()).drop(*recipe.features)
+    return model.apply(examples)
 
 
+@temporary_tables()
 def tune_weight_decay(
     sequences: DataFrame,
     vocabulary: Vocabulary,
@@ -86,7 +87,7 @@ def compare_input_sets(
     recipes = [Recipe(input_set) for input_set in INPUT_SETS]
     examples = store_examples(sequences.where(F.col("split").isin(TRAIN, VAL)), vocabulary, recipes, settings.slots)
     models = fit_linear_models(examples, vocabulary.size, recipes)
-    judged = judge(_predict_with_each(examples.where(F.col("split") == VAL), models, ["logits", *ESTIMATES]))
+    judged = judge(_with_each(examples.where(F.col("split") == VAL), [model.outputs() for model in models]))
     return summarize(judged, ["model_no"]).select(
         F.get(F.lit(list(INPUT_SETS)), "model_no").alias("input_set"),
         examples.where(F.col("split") == TRAIN).agg(F.count("*")).scalar().alias("n_train"),
@@ -96,20 +97,19 @@ def compare_input_sets(
     )
 
 
-def _predict_with_each(examples: DataFrame, models: Sequence[LinearModel], outputs: Sequence[str]) -> DataFrame:
-    """One row per example and ``model_no`` with the named outputs of that model, from a single scan."""
-
-    def prediction(no: int, available: dict[str, Column]) -> Column:
-        return F.struct(F.lit(no).alias("model_no"), *(available[name].alias(name) for name in outputs))
-
-    predictions = [prediction(no, model.outputs()) for no, model in enumerate(models)]
+def _with_each(examples: DataFrame, outputs: Sequence[dict[str, Column]]) -> DataFrame:
+    """One row per example and ``model_no`` with that model's outputs, from a single scan."""
+    predictions = [
+        F.struct(F.lit(no).alias("model_no"), *(column.alias(name) for name, column in columns.items()))
+        for no, columns in enumerate(outputs)
+    ]
     return examples.select("*", F.inline(F.array(*predictions)))
 
 
 def _hit_rates(examples: DataFrame, models: Sequence[LinearModel]) -> dict[tuple[int, str], Row]:
-    place = F.array_position("top_products", F.col("label_no"))
+    place = F.array_position("best.product_no", F.col("label_no"))
     rates = (
-        _predict_with_each(examples, models, ["top_products"])
+        _with_each(examples, [{"best": model.best()} for model in models])
         .withColumn("label_rank", F.when(place > 0, place).otherwise(TOP_PRODUCTS + 1))
         .groupBy("model_no", "split")
         .agg(F.count("*").alias("n_samples"), *hit_rates())

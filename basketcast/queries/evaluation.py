@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from basketcast.columns import TRAIN
 from basketcast.operators import evaluation, predictions, run_history
-from basketcast.operators.samples import to_fixed_shape
+from basketcast.operators.samples import select_samples
 from basketcast.queries.data_folder import load, stored_scaler, stored_vocabulary
 from basketcast.queries.samples import SAMPLE_VALUES
 from basketcast.session import new_work_folder, spread
@@ -64,8 +64,7 @@ def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
 def lookup_missed_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inputs and targets of the samples whose product no model ranked in its top ten."""
     missed = evaluation.missed_by_all(_judged(spark, data_dir))
-    sequences = load(spark, data_dir, "stored_sequences").join(missed, "sample_id")
-    samples = to_fixed_shape(sequences, stored_vocabulary(spark, data_dir))
+    samples = select_samples(load(spark, data_dir, "stored_sequences"), missed, stored_vocabulary(spark, data_dir))
     return samples.select("sample_id", "split", "customer_id", "n_models", "best_rank", *SAMPLE_VALUES)
 
 

@@ -2,6 +2,7 @@
 
 import functools
 import uuid
+import zlib
 
 from pyspark.sql import SparkSession
 
@@ -22,11 +23,20 @@ class Files:
         """Whether there is a file at ``path``."""
         return self._system.isFile(self._path(path))
 
-    def modified_at(self, path: str) -> int:
-        """The time of the last change in milliseconds since 1970."""
+    def mounted_path(self, path: str) -> str | None:
+        """The absolute path for ``open``, or None when the storage is not a mounted file system."""
+        uri = self._system.makeQualified(self._path(path)).toUri()
+        return uri.getPath() if uri.getScheme() == "file" else None
+
+    def fingerprint(self, path: str) -> str:
+        """A text that changes when a file, or the content of a folder, is written again."""
         if not self.exists(path):
             raise FileNotFoundError(path)
-        return self._system.getFileStatus(self._path(path)).getModificationTime()
+        size = self._system.getContentSummary(self._path(path)).getLength()
+        if self.is_file(path):
+            return f"{size}-{self._system.getFileStatus(self._path(path)).getModificationTime()}"
+        # Object stores keep no times for folders, but Spark gives the files of every write new names.
+        return f"{size}-{zlib.crc32('/'.join(self.names(path)).encode()):08x}"
 
     def names(self, folder: str) -> list[str]:
         """The sorted names in a folder, without those that Spark hides; none if it is no folder."""

@@ -201,7 +201,7 @@ def edition_of(spark: SparkSession, path: str) -> str:
     """A text that changes when the table at ``path`` is written again."""
     versions = Versions(spark, path)
     manifest = versions.latest()
-    return f"{versions.path}@{manifest['version'] if manifest else versions.files.modified_at(path)}"
+    return f"{versions.path}@{manifest['version'] if manifest else versions.files.fingerprint(path)}"
 
 
 def on_days_of(rows: DataFrame, column: str) -> Column:

@@ -44,9 +44,9 @@ def ingest_exports(spark: SparkSession, folder: str, output: str, interval: Inte
         report_refusals(verdicts)
         table.add(clean_lines(exports.lines), verdicts, batch_id=batch_id)
 
-    reader = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
+    reader = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA).option("recursiveFileLookup", True)
     files = reader.option("maxFilesPerTrigger", MAX_FILES_PER_BATCH).load(folder)
-    arrivals = files.select(file_id_of(F.substring_index("path", "/", -1)).alias("file_id"))
+    arrivals = files.select(file_id_of(F.col("path")).alias("file_id"))
     return start(arrivals, output, append, interval)
 
 

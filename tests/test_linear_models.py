@@ -75,7 +75,7 @@ def test_shortcuts_for_products_outside_the_history_are_exact(spark, tiny_data):
     weights = np.array([model.chooser.share_weight, *model.chooser.habit_weights])
     problem = choice_problem("seen", recipe.habits, len(weights) - 1, np.array(model.chooser.log_shares), 0.0)
     sparse = sum(problem.terms(batch, weights)[0] for batch in examples.toArrow().to_batches())
-    predicted = examples.withColumns(model.outputs())
+    predicted = model.apply(examples)
     assert sparse == pytest.approx(predicted.agg(F.sum(cross_entropy(F.col("logits"), F.col("label_no")))).first()[0])
     for row in predicted.collect():
         assert row.top_products == np.argsort(np.negative(row.logits), stable=True)[:10].tolist()
