@@ -32,21 +32,32 @@ class Architecture:
 
 
 def initial_weights(layout: Layout, seed: int) -> np.ndarray:
-    """Random weights scaled by each layer's inputs; norms start as the identity."""
+    """Random weights that keep a signal's variance from layer to layer, so the heads see the history at once."""
     rng = np.random.default_rng(seed)
     flat = np.zeros(count_weights(layout), np.float32)
     for name, (matrix, bias) in split_weights(flat, layout).items():
         if name == "embedding":
             matrix[:] = rng.standard_normal(matrix.shape)
             matrix[PAD_NO] = 0
+        elif name == "encoder":
+            # Without a bias, the norm that follows would leave only the sign of a total.
+            matrix[:], bias[:] = rng.standard_normal(matrix.shape), rng.standard_normal(bias.shape)
         elif name.endswith(".norm"):
             matrix[:] = 1
-        elif name != "recall":
-            bound = matrix.shape[1] ** -0.5
-            matrix[:], bias[:] = rng.uniform(-bound, bound, matrix.shape), rng.uniform(-bound, bound, bias.shape)
+        elif name not in ("mix", "recall"):
+            matrix[:] = rng.standard_normal(matrix.shape) / np.sqrt(matrix.shape[1])
     return flat
 
 
+def predict_constant(flat: np.ndarray, layout: Layout, output: np.ndarray) -> None:
+    """Set the output layers so that the network gives ``output`` for every history."""
+    start = 0
+    for name, (matrix, bias) in split_weights(flat, layout).items():
+        if name.removesuffix(".out") in (*HEADS, "out"):
+            matrix[:], bias[:] = 0, output[start : start + len(bias)]
+            start += len(bias)
+
+
 def _attention_layout(n_products: int, width: int, _history_shape: tuple[int, int]) -> Layout:
     if width % ATTENTION_HEADS:
         raise ValueError(f"the width must be a multiple of {ATTENTION_HEADS}")

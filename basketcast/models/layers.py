@@ -98,7 +98,9 @@ class Pass:
         """Dropout."""
         if not self._dropout:
             return x, lambda grad: grad
-        mask = (self._rng.random(x.shape, np.float32) >= self._dropout) / x.dtype.type(1 - self._dropout)
+        draws = self._rng.bit_generator.random_raw(x.size // 4 + 1).view(np.uint16)[: x.size].reshape(x.shape)
+        mask = (draws >= int(self._dropout * 2**16)).astype(x.dtype)
+        mask /= 1 - self._dropout
         return x * mask, lambda grad: grad * mask
 
     def norm(self, name: str, x: np.ndarray) -> Traced:

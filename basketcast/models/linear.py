@@ -57,18 +57,22 @@ class Recipe:
 
 @dataclass(frozen=True)
 class LinearModel:
-    """A fitted ``Recipe``."""
+    """A fitted ``Recipe``. Estimates stay within the ``ranges`` of the train targets, even after a huge order."""
 
     recipe: Recipe
     chooser: Chooser | None = None
     lines: dict[str, Line] = field(default_factory=dict)
+    ranges: dict[str, list[float]] = field(default_factory=dict)
 
     kind = "linear"
 
     def outputs(self) -> dict[str, Column]:
         """``logits`` and the estimates, as far as the model has them, computed from its features."""
-        logits = {"logits": self.chooser.logits(F.col("seen"), F.col(self.recipe.habits))} if self.chooser else {}
-        return logits | {name: line.estimate(F.col(self.recipe.sizes)) for name, line in self.lines.items()}
+        outputs = {"logits": self.chooser.logits(F.col("seen"), F.col(self.recipe.habits))} if self.chooser else {}
+        for name, line in self.lines.items():
+            low, high = map(F.lit, self.ranges[name])
+            outputs[name] = F.least(F.greatest(line.estimate(F.col(self.recipe.sizes)), low), high)
+        return outputs
 
     def best(self) -> Column:
         """The likeliest products with their probabilities, computed from its features."""
@@ -91,7 +95,8 @@ class LinearModel:
         """Read what ``save`` wrote."""
         stored = json.loads(Files(spark, path).read(f"{path}/weights.json"))
         lines = {name: Line(**line) for name, line in stored["lines"].items()}
-        return cls(Recipe(**stored["recipe"]), stored["chooser"] and Chooser(**stored["chooser"]), lines)
+        chooser = Chooser(**stored["chooser"]) if stored["chooser"] else None
+        return cls(Recipe(**stored["recipe"]), chooser, lines, stored["ranges"])
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the model to a new folder."""
@@ -115,8 +120,8 @@ def fit_linear_models(examples: DataFrame, n_products: int, recipes: Sequence[Re
     first = train.first()
     if first is None:
         raise ValueError("there are no train sequences to fit a model on")
-    if any(recipe.products for recipe in recipes):
-        log_shares = label_log_shares(train, n_products)
+    log_shares = label_log_shares(train, n_products) if any(recipe.products for recipe in recipes) else None
+    ranges = _target_ranges(train) if any(recipe.estimates for recipe in recipes) else {}
 
     problems = {}
     for recipe in recipes:
@@ -132,6 +137,12 @@ def fit_linear_models(examples: DataFrame, n_products: int, recipes: Sequence[Re
             recipe,
             Chooser.from_weights(log_shares, weights[recipe, "logits"]) if recipe.products else None,
             {name: Line.from_weights(weights[recipe, name]) for name in ESTIMATES if recipe.estimates},
+            ranges,
         )
         for recipe in recipes
     ]
+
+
+def _target_ranges(train: DataFrame) -> dict[str, list[float]]:
+    ends = [F.array(F.min(target), F.max(target)).alias(name) for name, target in ESTIMATES.items()]
+    return train.agg(*ends).first().asDict()

@@ -53,7 +53,7 @@ class _Search:
             if loss < self.loss:
                 self.loss, self.point, self.gradient = loss, point, terms[1 : 1 + size] + penalty * point
                 curvatures = terms[1 + size :].reshape(-1, size, size) + np.diag(penalty)
-                self.steps = [np.linalg.lstsq(curvature, self.gradient)[0] for curvature in curvatures]
+                self.steps = [_solve(curvature, self.gradient) for curvature in curvatures]
         if np.isinf(self.loss):
             raise FloatingPointError(f"the loss is not finite; check {', '.join(self.problem.columns)}")
         if max(self.gradient @ step for step in self.steps) <= self.problem.tolerance * self.loss + 1e-15:
@@ -76,6 +76,12 @@ def minimize(rows: DataFrame, problems: Sequence[Problem]) -> list[np.ndarray]:
     return [search.point for search in searches]
 
 
+def _solve(curvature: np.ndarray, gradient: np.ndarray) -> np.ndarray:
+    """The Newton step, also when features repeat each other or differ vastly in size."""
+    scale = np.sqrt(np.where(np.diag(curvature) > 0, np.diag(curvature), 1))
+    return np.linalg.lstsq(curvature / np.outer(scale, scale), gradient / scale)[0] / scale
+
+
 def _mean_terms(sums: PartialSums, trials: list[tuple[Problem, np.ndarray]]) -> Iterator[np.ndarray]:
     """One pass over the rows; gives the terms of each trial as a flat vector of means."""
 

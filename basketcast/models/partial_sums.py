@@ -28,8 +28,8 @@ class PartialSums:
         n_sums = self._n_partitions
         while n_sums > FAN_IN:
             n_sums = math.ceil(n_sums / FAN_IN)
-            sums = sums.repartition(n_sums).mapInArrow(_merge, "terms binary")
-        return _add(unpack(row.terms) for row in sums.collect())
+            sums = sums.repartition(n_sums).mapInArrow(lambda batches: _packed_sum(_unpacked(batches)), "terms binary")
+        return _add(_unpacked(sums.toArrow().to_batches()))
 
 
 def pack(arrays: Iterable[np.ndarray]) -> bytes:
@@ -65,5 +65,5 @@ def _packed_sum(all_terms: Iterable[Terms]) -> Batches:
         yield pa.record_batch({"terms": [pack(total)]})
 
 
-def _merge(batches: Batches) -> Batches:
-    return _packed_sum(unpack(cell.as_py()) for batch in batches for cell in batch["terms"])
+def _unpacked(batches: Iterable[pa.RecordBatch]) -> Iterator[Terms]:
+    return (unpack(cell.as_py()) for batch in batches for cell in batch["terms"])

@@ -16,7 +16,7 @@ import numpy as np
 
 from basketcast.columns import ESTIMATES
 from basketcast.functions.scores import LOSS_WEIGHTS
-from basketcast.models.architectures import ARCHITECTURES, initial_weights
+from basketcast.models.architectures import ARCHITECTURES, initial_weights, predict_constant
 from basketcast.models.feed import Feed, read_blocks
 from basketcast.models.layers import Pass, count_weights
 from basketcast.models.network import Network, check_model_size
@@ -85,6 +85,8 @@ class Trainer:
         self._checkpoints = Versions(feed.spark, checkpoint_path)
         self._basis = basis | dataclasses.asdict(settings)
         self._kept = initial_weights(self._layout, settings.seed)
+        # A network that first has to learn the averages tends to do so by ignoring its input for good.
+        predict_constant(self._kept, self._layout, _average_output(feed, n_products))
         # The weights, and the running means of their gradients and squared gradients.
         self._state = np.stack([self._kept, np.zeros_like(self._kept), np.zeros_like(self._kept)])
         self.progress = Progress(settings.learning_rate)
@@ -191,6 +193,17 @@ def objective(output: np.ndarray, labels: np.ndarray, targets: np.ndarray) -> tu
     return np.array([len(labels), loss, (ahead < 5).sum(), (ahead < 10).sum()]), gradient / len(labels)
 
 
+def _average_output(feed: Feed, n_products: int) -> np.ndarray:
+    """The labels' log shares and the targets' means in the first portion, as a starting point."""
+
+    def count(batches: Batches) -> Iterator[Terms]:
+        for block in read_blocks(batches):
+            yield [np.bincount(block["label"], minlength=n_products), block["targets"].sum(0, dtype=np.float64)]
+
+    labels, targets = feed.train_portions[0].total(count)
+    return np.concatenate([np.log((labels + 1) / (labels + 1).mean()), targets / labels.sum()])
+
+
 def _adamw_step(
     state: np.ndarray, gradient: np.ndarray, steps: float, learning_rate: float, settings: TrainSettings
 ) -> None:

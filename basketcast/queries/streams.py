@@ -1,6 +1,7 @@
 """Runs of the streaming jobs. Their input arrives in parts and out of order, with a restart after each."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from basketcast.operators.cleaning import select_required
 from basketcast.operators.sequences import select_series_columns
@@ -18,8 +19,10 @@ def stream_ingest_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean lines that accumulate while the exports arrive in a watched folder."""
     archive = load(spark, data_dir, "order_exports")
     inbox, output = new_work_folder(spark, "inbox"), new_work_folder(spark, "ingested")
-    for delivery in archive.randomSplit([1.0] * DELIVERIES, seed=0):
-        unpack_exports(delivery, inbox)
+    # Drawn from the id alone, a file's delivery is the same however each scan happens to be divided.
+    delivery = F.width_bucket(F.hash("file_id"), F.lit(-(2**31)), F.lit(2**31), DELIVERIES)
+    for delivery_no in range(1, DELIVERIES + 1):
+        unpack_exports(archive.where(delivery == delivery_no), inbox)
         ingest_exports(spark, inbox, output).awaitTermination()
     return read_table(spark, f"{output}/clean_lines")
 

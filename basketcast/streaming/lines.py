@@ -1,14 +1,13 @@
 """Streaming jobs on raw order lines. None has a watermark: lines are keyed in months late and still count."""
 
-import json
+import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from basketcast.columns import LINE_FIELDS
-from basketcast.functions.constants import json_constant
 from basketcast.operators.cleaning import clean_lines, daily_audit
 from basketcast.operators.orders import select_order_lines
 from basketcast.plans.incremental import changed_orders, order_table
@@ -18,6 +17,8 @@ from basketcast.sources.exports import file_id_of, read_exports
 from basketcast.sources.tables import Table
 from basketcast.streaming.running import Interval, add_once, has_batch, start
 
+log = logging.getLogger(__name__)
+
 MAX_FILES_PER_BATCH = 10_000
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
@@ -37,16 +38,14 @@ def ingest_exports(spark: SparkSession, folder: str, output: str, interval: Inte
         if has_batch(table, batch_id):
             return
         # The stream only says which files are new. The batch reader can then split the large ones.
-        file_ids = json.dumps([row.file_id for row in arrivals.collect()])
-        is_new = F.array_contains(json_constant(file_ids, "array<bigint>"), F.col("file_id"))
-        exports = read_exports(spark, folder, wanted=is_new)
+        exports = read_exports(spark, folder, wanted=_is_among(arrivals))
         verdicts = materialize(exports.files, "verdicts")
         report_refusals(verdicts)
         table.add(clean_lines(exports.lines), verdicts, batch_id=batch_id)
 
     reader = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA).option("recursiveFileLookup", True)
     files = reader.option("maxFilesPerTrigger", MAX_FILES_PER_BATCH).load(folder)
-    arrivals = files.select(file_id_of(F.col("path")).alias("file_id"))
+    arrivals = files.select("path", file_id_of(F.col("path")).alias("file_id"))
     return start(arrivals, output, append, interval)
 
 
@@ -68,3 +67,14 @@ def roll_up_orders(raw_lines: DataFrame, output: str, interval: Interval = None)
         add_once(table, batch_id, lambda: changed_orders(table, lines))
 
     return start(select_order_lines(clean_lines(raw_lines)), output, upsert, interval)
+
+
+def _is_among(arrivals: DataFrame) -> Column:
+    """The condition that ``file_id`` is one of a micro-batch's files."""
+    file_ids = []
+    for path, file_id in arrivals.collect():
+        if file_id is None:
+            log.warning("%s is left out: its name does not start with a file number", path)
+        else:
+            file_ids.append(f"{file_id}L")
+    return F.expr(f"file_id IN ({', '.join(file_ids)})") if file_ids else F.lit(False)

@@ -98,6 +98,7 @@ def test_ingestion_takes_each_file_once_and_goes_on_past_refused_ones(spark, tmp
     watching.processAllAvailable()
     watching.stop()
 
+    (inbox / "readme.txt").write_text("not an export")
     (inbox / "2.csv").write_text("no,such,header\n")
     (inbox / "3.csv").write_text(export_text([{}]))
     with_crashes(ingest_exports)(spark, str(inbox), str(tmp_path)).awaitTermination()

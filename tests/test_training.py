@@ -92,6 +92,11 @@ def test_training_stops_where_the_logged_history_says(spark, data):
     assert best.val_top5 >= hit_rate_of_commonest(run_sql(data, LABELLED_SEQUENCES).to_pandas(), "val") + 0.1
 
 
+def test_the_attention_network_beats_naming_the_commonest_products(spark, data):
+    (best,) = models.train_attention_network(spark, data).where("is_best").collect()
+    assert best.val_top5 >= hit_rate_of_commonest(run_sql(data, LABELLED_SEQUENCES).to_pandas(), "val") + 0.1
+
+
 def test_the_whole_way_from_raw_lines(spark, data):
     predicted = models.train_next_order_end_to_end(spark, data).toArrow()
     true_values = predicted.column_names[:7]
