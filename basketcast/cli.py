@@ -55,8 +55,7 @@ def _parser() -> argparse.ArgumentParser:
         job.add_argument("--resume", action="store_true", help="keep what an earlier run has finished")
     add(_prepare_sequences, "orders", "output", settings=[DataSettings])
     add(_prepare_samples, "sequences", "vocabulary", "output", settings=[DataSettings])
-    fit = add(_fit, "prepared", "bundle", settings=[DataSettings])
-    fit.add_argument("--inputs", choices=INPUT_SETS, default="full")
+    add(_fit, "prepared", "bundle").add_argument("--inputs", choices=INPUT_SETS, default="full")
     add(_evaluate, "bundle", "sequences")
     add(_score, "bundle", "sequences", "output")
     add(_forecast, "bundle", "orders", "output")
@@ -115,7 +114,7 @@ def _fit(spark: SparkSession, arguments: Arguments) -> None:
     """Fit the linear models on the sequences of a prepared folder."""
     tables = preparation.Prepared(spark, arguments.prepared)
     vocabulary, scaler = Vocabulary(tables.vocabulary.read()), Scaler.from_table(tables.scaler.read())
-    recipe, settings = Recipe(arguments.inputs), _settings(DataSettings, arguments)
+    recipe, settings = Recipe(arguments.inputs), tables.settings()
     fitting.fit_bundle(tables.sequences.read(), vocabulary, scaler, arguments.bundle, recipe, settings)
 
 

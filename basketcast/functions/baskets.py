@@ -16,13 +16,13 @@ def as_basket(value: Column, data_type: DataType) -> Column:
 
 def first_lines(basket: Column, slots: int) -> Column:
     """The lines of a basket that fit into ``slots``."""
-    return F.slice(basket, 1, slots)
+    return F.when(F.size(basket) > slots, F.slice(basket, 1, slots)).otherwise(basket)
 
 
 def pad_to(basket: Column, slots: int, element_type: str) -> Column:
     """Exactly ``slots`` entries: the first lines of the basket, then zeros."""
-    zeros = F.array_repeat(F.lit(0).cast(element_type), slots)
-    return first_lines(F.concat(basket.cast(f"array<{element_type}>"), zeros), slots)
+    zero = F.lit(0)
+    return F.array(*(F.coalesce(F.get(basket, slot), zero) for slot in range(slots))).cast(f"array<{element_type}>")
 
 
 def array_sum(values: Column | str) -> Column:

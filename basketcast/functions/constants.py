@@ -18,15 +18,6 @@ def doubles(values: Sequence[float]) -> Column:
     return json_constant(json.dumps(list(values)), "array<double>")
 
 
-def once(value: Column) -> Column:
-    """The value as a column of its own, which later filters read instead of computing it again.
-
-    The optimizer copies a plain column's expression into every condition that mentions it, but it
-    leaves a generator alone, here one that yields a single row.
-    """
-    return F.explode(F.array(value))
-
-
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """Evaluate ``value`` once per row and hand it to ``body``.
 

@@ -23,22 +23,19 @@ def all_finite(values: Column) -> Column:
     return ~(F.array_contains(values, nan) | F.array_contains(values, high) | F.array_contains(values, low))
 
 
-def highest(logits: Column, k: int) -> Column:
-    """The ``k`` highest logits, falling."""
-    return F.slice(F.reverse(F.sort_array(logits)), 1, k)
+def kth_highest(logits: Column, k: int) -> Column:
+    """The lowest of the ``k`` highest logits. An array that is known to hold no nulls is sorted without boxing."""
+    return F.array_min(F.slice(F.reverse(F.sort_array(F.array_compact(logits))), 1, k))
 
 
-def numbers_of(best: Column, logits: Column) -> Column:
-    """The product numbers of the ``highest`` logits, which must be a column; ties go to the lower number."""
+def ranked_down_to(logits: Column, bar: Column) -> Column:
+    """The product numbers whose logits reach ``bar``, best first; ties go to the lower number."""
 
-    def add_next(found: Column, logit: Column) -> Column:
-        last = F.size(found) - 1
-        start = (F.get(found, last) + 1).cast("int")
-        after_last = start + F.array_position(F.slice(logits, start + 1, F.size(logits)), logit)
-        position = F.when(logit == F.get(best, last), after_last).otherwise(F.array_position(logits, logit))
-        return F.array_append(found, position - 1)
+    def sortable(no: Column) -> Column:
+        return F.struct((-F.get(logits, no)).alias("cost"), no.cast("bigint").alias("product_no"))
 
-    return F.aggregate(best, F.array().cast("array<bigint>"), add_next)
+    contenders = F.filter(F.sequence(F.lit(0), F.size(logits)), lambda no: F.get(logits, no) >= bar)
+    return F.sort_array(F.transform(contenders, sortable))["product_no"]
 
 
 def label_rank(logits: Column, label: Column) -> Column:

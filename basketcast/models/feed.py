@@ -5,7 +5,6 @@ scan without a shuffle. The train split is divided into portions. All tasks work
 shards of one portion and are then brought back in step, so they never drift far apart.
 """
 
-import io
 import math
 from collections.abc import Iterator
 from typing import Any
@@ -17,7 +16,7 @@ from pyspark.sql import functions as F
 
 from basketcast.columns import ESTIMATES, TRAIN, VAL
 from basketcast.models.network import with_network_inputs
-from basketcast.models.partial_sums import Batches, PartialSums, as_matrix
+from basketcast.models.partial_sums import Batches, PartialSums, as_matrix, pack, unpack
 from basketcast.operators.batching import SAMPLE_SORT
 from basketcast.operators.samples import SLOTS, with_label
 from basketcast.operators.vocabulary import Vocabulary
@@ -63,7 +62,7 @@ class Feed:
 
 def read_blocks(batches: Batches) -> Iterator[np.ndarray]:
     """A partition's blocks as record arrays of ``products``, ``totals``, ``label`` and ``targets``."""
-    return (np.load(io.BytesIO(cell.as_py())) for batch in batches for cell in batch["block"])
+    return (unpack(cell.as_py())[0] for batch in batches for cell in batch["block"])
 
 
 def _pack(sequences: DataFrame, vocabulary: Vocabulary, slots: int) -> DataFrame:
@@ -100,8 +99,6 @@ def _as_block(split: str, batch: pa.RecordBatch) -> pa.RecordBatch:
     samples = np.empty(len(totals), [(name, values.dtype, values.shape[1:]) for name, values in fields.items()])
     for name, values in fields.items():
         samples[name] = values
-    packed = io.BytesIO()
-    np.save(packed, samples)
     history_len, slots = np.array(fields["products"].shape[1:], np.int32)
     return pa.record_batch(
         {
@@ -110,6 +107,6 @@ def _as_block(split: str, batch: pa.RecordBatch) -> pa.RecordBatch:
             "n_samples": [len(samples)],
             "history_len": [history_len],
             "slots": [slots],
-            "block": [packed.getvalue()],
+            "block": [pack([samples])],
         }
     )

@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketcast.columns import LINE_FIELDS, TEXT_FIELDS, UNKNOWN, require_columns
-from basketcast.functions.constants import once
 from basketcast.functions.parsing import (
     clean_text,
     null_if_missing,
@@ -14,6 +13,7 @@ from basketcast.functions.parsing import (
     parse_date,
     parse_number,
 )
+from basketcast.operators.projection import with_column_once
 
 # The columns that say where a line came from. They pass through cleaning when present.
 PROVENANCE = ("line_seq", "file_id", "record_no")
@@ -109,8 +109,8 @@ def _lines_where(condition: Column) -> Column:
 
 def _with_day_and_amount(raw: DataFrame) -> DataFrame:
     """Add the parsed date as ``_day`` and the parsed quantity as ``_amount``."""
-    dated = raw.withColumn("_day", once(parse_date(F.col("order_date"))))
-    parsed = dated.withColumn("_amount", once(parse_number(F.col("quantity"))))
+    dated = with_column_once(raw, "_day", parse_date(F.col("order_date")))
+    parsed = with_column_once(dated, "_amount", parse_number(F.col("quantity")))
     return parsed.withColumn("_day", null_if_out_of_range(F.col("_day")))
 
 

@@ -12,9 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketcast.columns import ESTIMATES
-from basketcast.functions.constants import once
 from basketcast.functions.days import unlog_days, week_start
-from basketcast.functions.scores import all_finite, highest, is_finite, numbers_of
+from basketcast.functions.scores import all_finite, is_finite, kth_highest, ranked_down_to
+from basketcast.operators.projection import with_column_once
 from basketcast.operators.scaling import Scaler
 from basketcast.operators.vocabulary import Vocabulary
 
@@ -34,23 +34,25 @@ def drop_failed(scores: DataFrame) -> DataFrame:
 
 
 def with_top_k(predictions: DataFrame, k: int) -> DataFrame:
-    """Add ``top_logits`` and ``top_products``, the ``k`` best product numbers, best first."""
-    # Sorting bare numbers and then locating a few is many times faster than sorting numbered pairs.
-    ranked = predictions.withColumn("top_logits", once(highest(F.col("logits"), k)))
-    return ranked.withColumn("top_products", numbers_of(F.col("top_logits"), F.col("logits")))
+    """Add ``top_products``, the ``k`` best product numbers, best first; ties go to the lower number."""
+    # Sorting bare numbers to find the few contenders is many times faster than sorting numbered pairs.
+    logits = F.col("logits")
+    barred = with_column_once(predictions, "_bar", kth_highest(logits, k))
+    return barred.withColumn("top_products", F.slice(ranked_down_to(logits, F.col("_bar")), 1, k)).drop("_bar")
 
 
 def top_products(scores: DataFrame, vocabulary: Vocabulary, k: int = 10) -> DataFrame:
     """One row for each of the ``k`` best products of every distinct, successful prediction."""
+
+    def with_logit(no: Column) -> Column:
+        return F.struct(no.alias("product_no"), F.get("logits", no.cast("int")).cast("double").alias("logit"))
+
+    best = F.transform("top_products", with_logit).alias("best")
+    ranked = with_top_k(drop_failed(scores), k).select(*SCORE_KEY, best)
     # Copies are dropped after ranking, so the shuffle carries k entries and not all logits.
-    ranked = with_top_k(drop_failed(scores), k).select(*SCORE_KEY, "top_products", "top_logits").distinct()
-    entries = ranked.select("*", F.posexplode(F.arrays_zip("top_products", "top_logits")).alias("place", "entry"))
-    return vocabulary.decode(entries, product_code=F.col("entry.top_products")).select(
-        *SCORE_KEY,
-        (F.col("place") + 1).alias("rank_no"),
-        F.col("entry.top_products").alias("product_no"),
-        "product_code",
-        F.col("entry.top_logits").cast("double").alias("logit"),
+    entries = ranked.dropDuplicates(list(SCORE_KEY)).select(*SCORE_KEY, F.posexplode("best").alias("place", "entry"))
+    return vocabulary.decode(entries, product_code=F.col("entry.product_no")).select(
+        *SCORE_KEY, (F.col("place") + 1).alias("rank_no"), "entry.product_no", "product_code", "entry.logit"
     )
 
 

@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from basketcast.functions.constants import json_constant, once
+from basketcast.functions.constants import json_constant
+from basketcast.operators.projection import with_column_once
 from basketcast.session import limit
 
 # Slices grow with the table so that their number, and with it all that is broadcast, stays bounded.
@@ -118,7 +119,7 @@ def _with_slice_no(rows: DataFrame, key: Sequence[str], starts: list[dict]) -> D
         pivots = _as_constant(rows, key, starts[(1 << bit) - 1 :: 2 << bit])
         passed = F.when(F.get(pivots, "_node") <= F.col("_key"), 1).otherwise(0)
         searched = searched.withColumn("_node", 2 * F.col("_node") + passed)
-    return searched.withColumn("_slice", once(F.col("_node"))).drop("_key", "_node")
+    return with_column_once(searched, "_slice", F.col("_node")).drop("_key", "_node")
 
 
 def _in_group_of_start(rows: DataFrame, group: Sequence[str], starts: list[dict], start_no: Column) -> Column:

@@ -37,6 +37,10 @@ class Prepared:
         self.vocabulary = Table(spark, f"{folder}/vocabulary")
         self.samples = Table(spark, f"{folder}/samples", partition_by=["split"])
 
+    def settings(self) -> DataSettings:
+        """The settings that the stored sequences were made with."""
+        return DataSettings(**self.sequences.notes()["basis"]["settings"])
+
     def account(self) -> DataFrame:
         """Per split: what the stored stages hold."""
         orders = self.orders.read().select("split", "num_skus", "total_qty")
@@ -145,4 +149,4 @@ def _report_samples(samples: DataFrame, settings: DataSettings) -> DataFrame:
 
 
 def _basis(spark: SparkSession, settings: DataSettings, *inputs: str) -> dict[str, Any]:
-    return {"inputs": [edition_of(spark, path) for path in inputs], **dataclasses.asdict(settings)}
+    return {"inputs": [edition_of(spark, path) for path in inputs], "settings": dataclasses.asdict(settings)}

@@ -55,5 +55,7 @@ DATA_DEFAULTS = DataSettings()
 TRAIN_DEFAULTS = TrainSettings()
 # The attention network on a small budget: few epochs with large steps.
 SHORT_ATTENTION_SETTINGS = TrainSettings(max_epochs=6, patience=2, learning_rate=2e-3, dropout=0.1)
-# The shallow network, whose epochs cost about a fiftieth as much.
-HABIT_SETTINGS = TrainSettings(architecture="habit", width=16, learning_rate=5e-2, dropout=0.0)
+# The shallow network, whose epochs cost about a fiftieth as much: large steps that shrink quickly.
+HABIT_SETTINGS = TrainSettings(
+    architecture="habit", width=16, learning_rate=5e-2, dropout=0.0, plateau_patience=0, plateau_factor=0.2
+)

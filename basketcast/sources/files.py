@@ -28,11 +28,15 @@ class Files:
         uri = self._system.makeQualified(self._path(path)).toUri()
         return uri.getPath() if uri.getScheme() == "file" else None
 
+    def size(self, path: str) -> int:
+        """The bytes in a file, or in all files below a folder."""
+        return self._system.getContentSummary(self._path(path)).getLength()
+
     def fingerprint(self, path: str) -> str:
         """A text that changes when a file, or the content of a folder, is written again."""
         if not self.exists(path):
             raise FileNotFoundError(path)
-        size = self._system.getContentSummary(self._path(path)).getLength()
+        size = self.size(path)
         if self.is_file(path):
             return f"{size}-{self._system.getFileStatus(self._path(path)).getModificationTime()}"
         # Object stores keep no times for folders, but Spark gives the files of every write new names.

@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 from basketcast.sources.files import Files
 
 MANIFEST = "manifest.json"
-# A keyed table is rewritten as one part when it would otherwise grow beyond this many.
+# The parts of a keyed table are folded together when there would otherwise be more than this.
 MAX_PARTS = 16
 
 
@@ -165,8 +165,7 @@ class Table:
         if parts and StructType.fromJson(before["schema"]).simpleString() != rows.schema.simpleString():
             raise ValueError(f"rows of type {rows.schema.simpleString()} do not fit the table at {self.path}")
         if key and len(parts) >= MAX_PARTS:
-            stored = self._tagged(before, parts)
-            rows, parts = _newest_per_key(rows.withColumn("_part", F.lit(len(parts))).unionByName(stored), key), []
+            rows, parts = self._fold(before, rows)
         version = self.stage(rows)
         with_receipts = before["receipts"]
         if receipts is not None:
@@ -174,6 +173,14 @@ class Table:
             with_receipts = [*with_receipts, version]
         self._finish(version, rows.schema, [*parts, version], with_receipts, before["notes"] | notes)
 
+    def _fold(self, manifest: dict, rows: DataFrame) -> tuple[DataFrame, list[str]]:
+        """``rows`` merged with the stored parts, and the parts that stay: the first, while it outweighs the rest."""
+        parts = manifest["parts"]
+        first, *others = (self._versions.files.size(f"{self.path}/{part}") for part in parts)
+        n_kept = int(first > sum(others))
+        merged = rows.withColumn("_part", F.lit(len(parts))).unionByName(self._tagged(manifest, parts[n_kept:]))
+        return _newest_per_key(merged, manifest["key"]), parts[:n_kept]
+
     def _finish(self, version: str, schema: StructType, parts: list[str], receipts: list[str], notes: dict) -> None:
         content = {"parts": parts, "receipts": receipts, "notes": notes, "schema": schema.jsonValue()}
         self._versions.finish(version, self._layout | content)

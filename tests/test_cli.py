@@ -2,7 +2,9 @@
 
 import pytest
 
+from basketcast import DataSettings
 from basketcast.cli import main
+from basketcast.models.bundle import Bundle
 from basketcast.sources.tables import read_table
 from tests.support import export_text, random_lines
 
@@ -17,6 +19,11 @@ def test_from_a_csv_file_to_forecasts(spark, tmp_path, capsys):
     customers = {row.customer_id for row in read_table(spark, f"{output}/forecasts").collect()}
     assert customers == {"WALK-IN", "C0", "C1", "C2", "C3"}
 
+    main(f"fit {output} {output}/linear".split())
+    main(f"score {output}/linear {output}/sequences {output}".split())
+    assert read_table(spark, f"{output}/predictions").count() == read_table(spark, f"{output}/sequences").count()
+    assert Bundle.load(spark, f"{output}/linear").settings == DataSettings(history_len=2, slots=3)
+
 
 @pytest.mark.usefixtures("spark")
 def test_an_unusable_file_ends_the_job_with_a_message(tmp_path):

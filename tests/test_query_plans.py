@@ -58,5 +58,6 @@ def test_old_orders_are_dropped_before_the_shuffle_of_latest_histories(spark, ti
     assert count_shuffles(histories) == 1
 
 
-def test_logits_are_sorted_once(spark, tiny_data):
-    assert plan_of(evaluation.top_products(spark, tiny_data)).count("sort_array(") == 1
+def test_logits_and_their_few_contenders_are_each_sorted_once(spark, tiny_data):
+    plan = plan_of(evaluation.top_products(spark, tiny_data))
+    assert (plan.count("reverse(sort_array("), plan.count("sort_array(transform(")) == (1, 1)

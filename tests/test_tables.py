@@ -57,6 +57,18 @@ def test_added_rows_supersede_those_of_the_same_key(spark, tmp_path, monkeypatch
         assert len(table.folders()) <= 3
 
 
+def test_small_upserts_never_rewrite_a_large_first_part(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_PARTS", 2)
+    table = Table(spark, str(tmp_path), key=["key"])
+    table.replace(pairs(spark, *((str(number), 0) for number in range(5_000))))
+    (first,) = table.folders()
+    for value in (1, 2, 3):
+        table.add(pairs(spark, ("0", value), (str(value), value)))
+    assert table.folders()[:-1] == [first]
+    assert table.read().count() == 5_000
+    assert dict(table.read().where("value > 0").collect()) == {"0": 3, "1": 1, "2": 2, "3": 3}
+
+
 def test_receipts_accumulate_until_the_table_is_replaced(spark, tmp_path):
     table = Table(spark, str(tmp_path))
     table.create(pairs(spark).schema)
