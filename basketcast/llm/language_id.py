@@ -84,7 +84,8 @@ def fit_language_model(docs: DataFrame) -> LanguageModel:
     if labelled.select("lang").distinct().count() > MAX_LANGUAGES:
         raise ValueError(f"a model holds at most {MAX_LANGUAGES} languages")
     tables = docs.sparkSession.sparkContext.broadcast((script_table(), letter_table()))
-    partial = labelled.mapInArrow(lambda batches: _count(batches, *tables.value), "lang string, cell long, count double")
+    schema = "lang string, cell long, count double"
+    partial = labelled.mapInArrow(lambda batches: _count(batches, *tables.value), schema)
     sums = partial.groupBy("lang", "cell").agg(F.sum("count").alias("count")).toArrow()
 
     names = pc.unique(sums["lang"]).sort()
