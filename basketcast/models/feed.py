@@ -1,8 +1,9 @@
 """Training samples stored in the form in which every epoch reads them.
 
 Samples are encoded, dealt out by hash and packed into binary blocks once, so an epoch is a plain
-scan without a shuffle. The train split is divided into portions. All tasks work through their
-shards of one portion and are then brought back in step, so they never drift far apart.
+scan without a shuffle. Each block is one shard, and the shards of one portion are learned from side
+by side before their weights are averaged. Which sample lands where depends on the samples and the
+settings alone, never on the cluster.
 """
 
 import math
@@ -20,11 +21,11 @@ from basketcast.models.partial_sums import Batches, PartialSums, as_matrix, pack
 from basketcast.operators.batching import SAMPLE_SORT
 from basketcast.operators.samples import SLOTS, with_label
 from basketcast.operators.vocabulary import Vocabulary
+from basketcast.settings import TrainSettings
 from basketcast.sources.tables import Table
 
-# A shard is what one task learns from on its own: enough to make progress, too little to drift.
+# Small tables get fewer shards than the settings allow, so that each has enough samples to make progress.
 MIN_SHARD_SAMPLES = 1_024
-MAX_SHARD_SAMPLES = 32_768
 
 _SCHEMA = "split string, portion int, n_samples bigint, history_len int, slots int, block binary"
 
@@ -43,6 +44,7 @@ class Feed:
         train = blocks.where(F.col("split") == TRAIN)
         portions = sorted(row.portion for row in summary if row.split == TRAIN)
         self.train_portions = [PartialSums(train.where(F.col("portion") == no).select("block")) for no in portions]
+        self.train = PartialSums(train.select("block"))
         self.val = PartialSums(blocks.where(F.col("split") == VAL).select("block"))
 
     @classmethod
@@ -51,13 +53,15 @@ class Feed:
         sequences: DataFrame,
         vocabulary: Vocabulary,
         path: str,
+        settings: TrainSettings,
         slots: int = SLOTS,
         basis: dict[str, Any] | None = None,
         reuse: bool = False,
     ) -> "Feed":
         """Pack the sequences at ``path``; with ``reuse``, a feed made from the same ``basis`` is kept."""
         table = Table(sequences.sparkSession, path, partition_by=["split", "portion"])
-        return cls(table.ensure(lambda: _pack(sequences, vocabulary, slots), basis or {}, reuse))
+        basis = (basis or {}) | {"shards": [settings.shards, settings.steps_per_round * settings.batch_size]}
+        return cls(table.ensure(lambda: _pack(sequences, vocabulary, slots, *basis["shards"]), basis, reuse))
 
 
 def read_blocks(batches: Batches) -> Iterator[np.ndarray]:
@@ -65,15 +69,14 @@ def read_blocks(batches: Batches) -> Iterator[np.ndarray]:
     return (unpack(cell.as_py())[0] for batch in batches for cell in batch["block"])
 
 
-def _pack(sequences: DataFrame, vocabulary: Vocabulary, slots: int) -> DataFrame:
+def _pack(sequences: DataFrame, vocabulary: Vocabulary, slots: int, shards: int, shard_samples: int) -> DataFrame:
     counts = dict(sequences.where(F.col("split").isin(TRAIN, VAL)).groupBy("split").count().collect())
-    cores = sequences.sparkSession.sparkContext.defaultParallelism
     draw = F.xxhash64(*SAMPLE_SORT)
 
     def pack_split(split: str) -> DataFrame:
         n_samples = max(counts.get(split, 0), 1)
-        n_tasks = min(cores, math.ceil(n_samples / MIN_SHARD_SAMPLES))
-        n_shards = n_tasks * math.ceil(n_samples / (n_tasks * MAX_SHARD_SAMPLES))
+        n_tasks = min(shards, math.ceil(n_samples / MIN_SHARD_SAMPLES))
+        n_shards = n_tasks * math.ceil(n_samples / (n_tasks * shard_samples))
         shard_no = F.pmod(draw, n_shards).cast("int")
         dealt = sequences.where(F.col("split") == split).repartitionById(n_shards, shard_no).sortWithinPartitions(draw)
         samples = with_label(with_network_inputs(dealt, vocabulary, slots), vocabulary).select(
@@ -83,11 +86,16 @@ def _pack(sequences: DataFrame, vocabulary: Vocabulary, slots: int) -> DataFrame
             "label_no",
             F.array(*ESTIMATES.values()).alias("targets"),
         )
-        return samples.mapInArrow(lambda batches: (_as_block(split, batch) for batch in batches), _SCHEMA)
+        return samples.mapInArrow(lambda batches: _shard_block(split, list(batches)), _SCHEMA)
 
     return pack_split(TRAIN).union(pack_split(VAL))
 
 
+def _shard_block(split: str, batches: list[pa.RecordBatch]) -> Batches:
+    if batches:
+        yield _as_block(split, pa.concat_batches(batches))
+
+
 def _as_block(split: str, batch: pa.RecordBatch) -> pa.RecordBatch:
     totals = as_matrix(batch["step_totals"])
     fields = {

@@ -68,9 +68,10 @@ class Pass:
 
     def __init__(self, flat: np.ndarray, layout: Layout, dropout: float = 0.0, rng: np.random.Generator | None = None):
         self.weights = split_weights(flat, layout)
-        self.gradient = np.zeros(flat.shape, flat.dtype)
-        self._gradients = split_weights(self.gradient, layout)
         self.is_training, self._dropout, self._rng = rng is not None, dropout, rng
+        if self.is_training:
+            self.gradient = np.zeros(flat.shape, flat.dtype)
+            self._gradients = split_weights(self.gradient, layout)
 
     def chain(self, x: np.ndarray, *layers: str | Callable[[np.ndarray], Traced]) -> Traced:
         """Layers in a row; a name stands for the linear layer of that name."""

@@ -1,18 +1,21 @@
 """A network with its weights: stored as a table, and applied to histories in parallel."""
 
+import functools
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketcast.columns import ESTIMATES, TOP_PRODUCTS
 from basketcast.functions.baskets import pad_to
-from basketcast.models.architectures import ARCHITECTURES
+from basketcast.models.architectures import ARCHITECTURES, Architecture
 from basketcast.models.layers import Layout, Pass, count_weights, split_weights
-from basketcast.models.partial_sums import as_matrix
+from basketcast.models.partial_sums import as_lists, as_matrix
 from basketcast.operators.batching import SAMPLE_SORT
 from basketcast.operators.samples import SLOTS, visible_history
 from basketcast.operators.vocabulary import Vocabulary
@@ -63,7 +66,7 @@ class Network:
                 {
                     "layer_name": [name] * len(bias),
                     "row_no": np.arange(len(bias), dtype=np.int32),
-                    "weights": _as_lists(matrix),
+                    "weights": as_lists(matrix),
                     "bias": bias,
                 }
             )
@@ -85,19 +88,12 @@ class Network:
         n_products = self.layout["embedding"][0]
         if n_products != vocabulary.size:
             raise ValueError(f"the network knows {n_products} products but the vocabulary lists {vocabulary.size}")
-        architecture, layout = ARCHITECTURES[self.architecture], self.layout
-        shipped = histories.sparkSession.sparkContext.broadcast(self.weights)
+        architecture, layout, shipped = ARCHITECTURES[self.architecture], self.layout, self._shipped_weights
 
         @F.arrow_udf(", ".join(f"{name} {kind}" for name, kind in OUTPUT_TYPES.items()))
-        def score(product_slots: pa.Array, step_totals: pa.Array) -> pa.Array:
+        def score(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
             net = Pass(shipped.value.astype(np.float64), layout)
-            totals = as_matrix(step_totals).astype(np.float64)
-            products = as_matrix(product_slots).reshape(*totals.shape, -1)
-            chunks = [slice(start, start + SCORING_BATCH) for start in range(0, len(totals), SCORING_BATCH)]
-            output = np.concatenate([architecture.predict(net, products[chunk], totals[chunk]) for chunk in chunks])
-            logits, estimates = np.split(output, [n_products], axis=1)
-            best = np.argsort(-logits, stable=True)[:, :TOP_PRODUCTS]
-            return pa.StructArray.from_arrays([_as_lists(logits), _as_lists(best), *estimates.T], list(OUTPUT_TYPES))
+            return (_scores(architecture, net, *batch) for batch in batches)
 
         inputs = with_network_inputs(histories, vocabulary, slots)
         if set(SAMPLE_SORT) <= set(histories.columns):
@@ -105,6 +101,10 @@ class Network:
             inputs = inputs.sortWithinPartitions(*SAMPLE_SORT)
         return inputs.withColumn("scored", score("product_slots", "step_totals")).select(*histories.columns, "scored.*")
 
+    @functools.cached_property
+    def _shipped_weights(self) -> Broadcast:
+        return SparkSession.active().sparkContext.broadcast(self.weights)
+
 
 def with_network_inputs(histories: DataFrame, vocabulary: Vocabulary, slots: int = SLOTS) -> DataFrame:
     """Add the two fixed-shape inputs that networks read, flat: ``product_slots`` and ``step_totals``."""
@@ -127,6 +127,11 @@ def check_model_size(spark: SparkSession, n_weights: int) -> None:
         )
 
 
-def _as_lists(matrix: np.ndarray) -> pa.Array:
-    offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
-    return pa.ListArray.from_arrays(offsets, matrix.ravel())
+def _scores(architecture: Architecture, net: Pass, product_slots: pa.Array, step_totals: pa.Array) -> pa.Array:
+    totals = as_matrix(step_totals).astype(np.float64)
+    products = as_matrix(product_slots).reshape(*totals.shape, -1)
+    chunks = [slice(start, start + SCORING_BATCH) for start in range(0, len(totals), SCORING_BATCH)]
+    output = np.concatenate([architecture.predict(net, products[chunk], totals[chunk]) for chunk in chunks])
+    logits, estimates = np.split(output, [-len(ESTIMATES)], axis=1)
+    best = np.argsort(-logits, stable=True)[:, :TOP_PRODUCTS]
+    return pa.StructArray.from_arrays([as_lists(logits), as_lists(best), *estimates.T], list(OUTPUT_TYPES))

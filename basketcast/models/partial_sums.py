@@ -22,11 +22,14 @@ class PartialSums:
         self._rows = rows
         self._n_partitions = rows.rdd.getNumPartitions()
 
-    def total(self, terms: Callable[[Batches], Iterable[Terms]]) -> Terms | None:
-        """The sums, array by array, of all that ``terms`` gives for each partition; None if it gives nothing."""
+    def total(self, terms: Callable[[Batches], Iterable[Terms]], large: bool = False) -> Terms | None:
+        """The sums, array by array, of all that ``terms`` gives for each partition; None if it gives nothing.
+
+        The executors add ``large`` terms up completely, so that a single copy reaches the application.
+        """
         sums = self._rows.mapInArrow(lambda batches: _packed_sum(terms(batches)), "terms binary")
         n_sums = self._n_partitions
-        while n_sums > FAN_IN:
+        while n_sums > (1 if large else FAN_IN):
             n_sums = math.ceil(n_sums / FAN_IN)
             sums = sums.repartition(n_sums).mapInArrow(lambda batches: _packed_sum(_unpacked(batches)), "terms binary")
         return _add(_unpacked(sums.toArrow().to_batches()))
@@ -52,10 +55,17 @@ def as_matrix(lists: pa.Array) -> np.ndarray:
     return lists.flatten().to_numpy().reshape(len(lists), lengths[0])
 
 
+def as_lists(matrix: np.ndarray) -> pa.Array:
+    """The inverse of ``as_matrix``."""
+    offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
+    return pa.ListArray.from_arrays(offsets, matrix.ravel())
+
+
 def _add(all_terms: Iterable[Terms]) -> Terms | None:
     total = None
     for terms in all_terms:
-        total = terms if total is None else [left + right for left, right in zip(total, terms, strict=True)]
+        # In double precision, the order in which partitions arrive leaves no trace in single-precision weights.
+        total = terms if total is None else [np.add(*pair, dtype=np.float64) for pair in zip(total, terms, strict=True)]
     return total
 
 

@@ -1,6 +1,6 @@
 """Data-parallel training of a network, with validation, checkpoints and early stopping.
 
-Every task takes AdamW steps on its own shard, starting from the same weights, and the results are
+AdamW steps are taken on every shard separately, starting from the same weights, and the results are
 averaged after each portion of the feed (local SGD; Stich, 2019). A pass depends only on stored
 files and the shipped weights, so a lost executor costs no more than its tasks.
 """
@@ -67,10 +67,15 @@ class Progress:
             self.best_epoch, self.best_val_top5, self.best_val_loss = epoch_no, val_top5, val_loss
         return self.best_epoch == epoch_no
 
+    def stop_reason(self, settings: TrainSettings) -> str | None:
+        """Why the run is over, or None while it goes on."""
+        if len(self.history) - (self.best_epoch or 0) >= settings.patience:
+            return f"{settings.patience} epochs without a gain"
+        return f"all {settings.max_epochs} epochs" if len(self.history) >= settings.max_epochs else None
+
     def is_finished(self, settings: TrainSettings) -> bool:
         """Whether the epochs are used up or the last gain lies ``patience`` epochs back."""
-        n_epochs = len(self.history)
-        return n_epochs >= settings.max_epochs or n_epochs - (self.best_epoch or 0) >= settings.patience
+        return self.stop_reason(settings) is not None
 
 
 class Trainer:
@@ -126,8 +131,8 @@ class Trainer:
         shipped = self._feed.spark.sparkContext.broadcast(self._state)
 
         def learn(batches: Batches) -> Iterator[Terms]:
-            state, steps, tally = shipped.value.copy(), steps_before, np.zeros(_TALLY_LEN)
             for block in read_blocks(batches):
+                state, steps, tally = shipped.value.copy(), steps_before, np.zeros(_TALLY_LEN)
                 rng = np.random.default_rng((*seed, int(block["label"].sum())))
                 for batch in _in_batches(block[rng.permutation(len(block))], settings.batch_size):
                     net = Pass(state[0], layout, settings.dropout, rng)
@@ -136,10 +141,9 @@ class Trainer:
                     back(to_output)
                     tally, steps = tally + batch_tally, steps + 1
                     _adamw_step(state, net.gradient, steps, learning_rate, settings)
-            if tally[0]:
                 yield [tally, tally[0] * steps, np.float32(tally[0]) * state]
 
-        tally, steps, state = self._feed.train_portions[portion_no].total(learn)
+        tally, steps, state = self._feed.train_portions[portion_no].total(learn, large=True)
         shipped.destroy()
         if not np.isfinite(state).all():
             raise FloatingPointError("training diverged; check the samples or lower the learning rate")
@@ -194,13 +198,13 @@ def objective(output: np.ndarray, labels: np.ndarray, targets: np.ndarray) -> tu
 
 
 def _average_output(feed: Feed, n_products: int) -> np.ndarray:
-    """The labels' log shares and the targets' means in the first portion, as a starting point."""
+    """The labels' log shares and the targets' means over all train samples, as a starting point."""
 
     def count(batches: Batches) -> Iterator[Terms]:
         for block in read_blocks(batches):
             yield [np.bincount(block["label"], minlength=n_products), block["targets"].sum(0, dtype=np.float64)]
 
-    labels, targets = feed.train_portions[0].total(count)
+    labels, targets = feed.train.total(count)
     return np.concatenate([np.log((labels + 1) / (labels + 1).mean()), targets / labels.sum()])
 
 

@@ -50,7 +50,7 @@ def train_network(
     scaler = Scaler.from_table(read_table(spark, scaler_path)) if scaler_path else None
     slots = data_settings.slots
     basis = {"inputs": [edition_of(spark, path) for path in (sequences_path, vocabulary_path)], "slots": slots}
-    feed = Feed.store(read_table(spark, sequences_path), vocabulary, f"{output}/feed", slots, basis, resume)
+    feed = Feed.store(read_table(spark, sequences_path), vocabulary, f"{output}/feed", settings, slots, basis, resume)
     if not feed.n_train:
         log.warning("there are no train sequences at %s, so nothing was trained", sequences_path)
         return TrainingRun(_epoch_table(feed, Progress(settings.learning_rate)), None)
@@ -64,6 +64,7 @@ def train_network(
     if not trainer.progress.is_finished(settings):
         return TrainingRun(epochs, None)
 
+    log.info("training ended after %s", trainer.progress.stop_reason(settings))
     history = as_parallel_lists(epochs.withColumn("run_id", F.lit(1))).drop("run_id")
     Table(spark, f"{output}/history", file_format="json").replace(history)
     data_settings = dataclasses.replace(data_settings, history_len=feed.history_shape[0])

@@ -1,7 +1,5 @@
 """Runs of the model jobs: scoring and forecasting with the stored network, and fitting new models."""
 
-import dataclasses
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,9 +12,16 @@ from basketcast.operators.predictions import FORECAST_SCHEMA, route_demand
 from basketcast.operators.samples import with_label
 from basketcast.plans import fitting, forecasting, training
 from basketcast.plans.preparation import Prepared
-from basketcast.queries.data_folder import load, stored_bundle, stored_scaler, stored_vocabulary, table_path
+from basketcast.queries.data_folder import (
+    export_folder,
+    load,
+    stored_bundle,
+    stored_scaler,
+    stored_vocabulary,
+    table_path,
+)
 from basketcast.session import new_work_folder, small_table, spread
-from basketcast.settings import HABIT_SETTINGS, SHORT_ATTENTION_SETTINGS
+from basketcast.settings import ATTENTION_SETTINGS, HABIT_SETTINGS
 
 _TARGETS_AND_ESTIMATES = ", ".join(f"{name} double" for name in (*ESTIMATES.values(), *ESTIMATES))
 
@@ -45,6 +50,13 @@ def route_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return route_demand(bundle.predict_next(load(spark, data_dir, "stored_orders")), bundle.scaler)
 
 
+def check_forecasts_against_new_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast from the merged raw lines, then set each forecast beside the order that the exports bring, if any."""
+    bundle, output = stored_bundle(spark, data_dir), new_work_folder(spark, "checked")
+    lines_path, exports_path = table_path(data_dir, "order_lines"), export_folder(spark, data_dir)
+    return forecasting.check_forecasts(spark, bundle, lines_path, exports_path, output)
+
+
 def fit_first_product_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and store a classifier of the next order's first product; rank ten products for every sample."""
     sequences = _sequences(spark, data_dir)
@@ -125,14 +137,13 @@ def train_attention_network(spark: SparkSession, data_dir: str) -> DataFrame:
     """The epochs of the recurrent attention network's training; its best weights are stored in a bundle."""
     paths = [table_path(data_dir, name) for name in ("stored_sequences", "product_vocab")]
     output = new_work_folder(spark, "training")
-    return training.train_network(spark, *paths, None, output, SHORT_ATTENTION_SETTINGS).epochs
+    return training.train_network(spark, *paths, None, output, ATTENTION_SETTINGS).epochs
 
 
 def train_next_order_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """From the merged raw lines to a stored habit network, and its predictions for every sample."""
     output = new_work_folder(spark, "training")
-    settings = dataclasses.replace(HABIT_SETTINGS, patience=3)
-    bundle = training.train_from_lines(spark, table_path(data_dir, "order_lines"), output, settings).bundle
+    bundle = training.train_from_lines(spark, table_path(data_dir, "order_lines"), output, HABIT_SETTINGS).bundle
     sequences = Prepared(spark, output).sequences.read()
     if bundle is None:
         nothing = {"label_no": "bigint", **OUTPUT_TYPES}

@@ -29,7 +29,11 @@ class DataSettings:
 
 @dataclass(frozen=True)
 class TrainSettings:
-    """Which network is trained, how it is optimised and when its training ends."""
+    """Which network is trained, how it is optimised and when its training ends.
+
+    Up to ``shards`` tasks learn side by side, and their weights are averaged after about ``steps_per_round`` batches
+    each. Both shape the model, so they are settings; the size of the cluster only decides how long it takes.
+    """
 
     architecture: str = "attention"
     width: int = 128
@@ -42,20 +46,20 @@ class TrainSettings:
     dropout: float = 0.3
     plateau_patience: int = 5
     plateau_factor: float = 0.5
+    shards: int = 8
+    steps_per_round: int = 64
     seed: int = 2026
 
     def __post_init__(self):
-        if min(self.max_epochs, self.patience, self.batch_size, self.width) < 1:
-            raise ValueError("max_epochs, patience, batch_size and width must be at least 1")
+        if min(self.max_epochs, self.patience, self.batch_size, self.width, self.shards, self.steps_per_round) < 1:
+            raise ValueError("max_epochs, patience, batch_size, width, shards and steps_per_round must be at least 1")
         if not 0 <= self.dropout < 1:
             raise ValueError("dropout must lie in [0, 1)")
 
 
 DATA_DEFAULTS = DataSettings()
 TRAIN_DEFAULTS = TrainSettings()
-# The attention network on a small budget: few epochs with large steps.
-SHORT_ATTENTION_SETTINGS = TrainSettings(max_epochs=6, patience=2, learning_rate=2e-3, dropout=0.1)
-# The shallow network, whose epochs cost about a fiftieth as much: large steps that shrink quickly.
-HABIT_SETTINGS = TrainSettings(
-    architecture="habit", width=16, learning_rate=5e-2, dropout=0.0, plateau_patience=0, plateau_factor=0.2
-)
+# Averaged shards take fewer steps in a row than a single learner and are less noisy, so their steps can be larger.
+ATTENTION_SETTINGS = TrainSettings(learning_rate=3e-3, dropout=0.1)
+# The shallow network, whose epochs cost about a fiftieth as much.
+HABIT_SETTINGS = TrainSettings(architecture="habit", width=16, learning_rate=3e-2, dropout=0.0)

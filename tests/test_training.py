@@ -1,6 +1,8 @@
 """Training a network across tasks: it learns, stops by the rule, and resumes without a trace."""
 
 import dataclasses
+import logging
+import re
 
 import numpy as np
 import pytest
@@ -8,7 +10,8 @@ from pyspark.sql import functions as F
 
 from basketcast import DataSettings, TrainSettings
 from basketcast.models import feed
-from basketcast.models.training import Progress
+from basketcast.models.layers import split_weights
+from basketcast.models.training import Progress, Trainer
 from basketcast.operators.run_history import select_best_epochs
 from basketcast.operators.scaling import Scaler
 from basketcast.operators.sequences import build_sequences
@@ -17,6 +20,7 @@ from basketcast.plans.training import train_network
 from basketcast.queries import models
 from basketcast.queries.samples_sql import LABELLED_SEQUENCES, PREPARE_TRAINING_SAMPLES
 from basketcast.session import small_table
+from basketcast.settings import ATTENTION_SETTINGS, HABIT_SETTINGS
 from basketcast.sources.tables import read_table
 from tests.support import ORDER_SCHEMA, assert_same_rows, day, hit_rate_of_commonest, run_sql, stored, vocabulary_of
 
@@ -48,8 +52,7 @@ def planted(spark, tmp_path_factory):
 @pytest.mark.parametrize("architecture", ["attention", "habit"])
 def test_a_planted_pattern_is_learned_across_portions(spark, planted, tmp_path, monkeypatch, architecture):
     monkeypatch.setattr(feed, "MIN_SHARD_SAMPLES", 100)
-    monkeypatch.setattr(feed, "MAX_SHARD_SAMPLES", 200)
-    settings = dataclasses.replace(QUICK, architecture=architecture, batch_size=8)
+    settings = dataclasses.replace(QUICK, architecture=architecture, batch_size=8, shards=4, steps_per_round=25)
     run = train_network(spark, *planted, None, str(tmp_path), settings, SHAPE)
     assert read_table(spark, f"{tmp_path}/feed").select("portion").distinct().count() == 2
 
@@ -61,6 +64,25 @@ def test_a_planted_pattern_is_learned_across_portions(spark, planted, tmp_path,
     assert best.val_top5 == pytest.approx(report["val"].hit_rate_5)
 
 
+def test_the_model_does_not_depend_on_the_number_of_tasks(spark, planted, tmp_path, monkeypatch, set_options):
+    monkeypatch.setattr(feed, "MIN_SHARD_SAMPLES", 100)
+    settings, runs, n_tasks = dataclasses.replace(QUICK, max_epochs=2, shards=4, steps_per_round=5), [], []
+    for parallelism in (1, 16):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", parallelism)
+        set_options({"spark.sql.files.minPartitionNum": parallelism})
+        set_options({"spark.sql.execution.arrow.maxRecordsPerBatch": 50 * parallelism})
+        runs.append(train_network(spark, *planted, None, f"{tmp_path}/{parallelism}", settings, SHAPE))
+        blocks = read_table(spark, f"{tmp_path}/{parallelism}/feed")
+        n_tasks.append(blocks.where("split = 'train' AND portion = 0").rdd.getNumPartitions())
+    assert n_tasks == [1, 4]
+    assert_same_rows(runs[0].epochs, runs[1].epochs)
+    assert np.allclose(runs[0].bundle.model.weights, runs[1].bundle.model.weights, atol=1e-6)
+
+    # Over both portions together, and in neither alone, all 30 products are equally frequent.
+    start = Trainer(feed.Feed(blocks), 32, settings, f"{tmp_path}/start", {}).network
+    assert len(set(split_weights(start.weights, start.layout)["products.out"][1][2:])) == 1
+
+
 def test_a_resumed_run_equals_an_uninterrupted_one(spark, planted, tmp_path):
     def train(name, **options):
         return train_network(spark, *planted, None, f"{tmp_path}/{name}", QUICK, SHAPE, **options)
@@ -76,13 +98,24 @@ def test_a_resumed_run_equals_an_uninterrupted_one(spark, planted, tmp_path):
     assert resumed.bundle.fit_settings == dataclasses.asdict(QUICK)
 
 
-def test_the_learning_rate_halves_on_a_plateau_and_a_zero_rate_is_no_gain():
-    settings, progress = TrainSettings(), Progress(learning_rate=1.0)
+@pytest.mark.parametrize("settings", [TrainSettings(), ATTENTION_SETTINGS, HABIT_SETTINGS])
+def test_the_learning_rate_halves_on_a_plateau_and_a_zero_rate_is_no_gain(settings):
+    progress = Progress(learning_rate=1.0)
     while not progress.is_finished(settings):
         assert not progress.record({"val_loss": 2.0, "val_top5": 0.0}, settings)
     assert [epoch["learning_rate"] for epoch in progress.history] == [1.0] * 6 + [0.5] * 6 + [0.25] * 3
 
 
+@pytest.fixture
+def runs_to_the_end(caplog):
+    """Require that the test's training ended only at epoch 100 or after 15 epochs without a gain."""
+    caplog.set_level(logging.INFO, "basketcast")
+    yield
+    messages = "\n".join(record.getMessage() for record in caplog.get_records("call"))
+    assert re.search("training ended after (15 epochs without a gain|all 100 epochs)", messages)
+
+
+@pytest.mark.usefixtures("runs_to_the_end")
 def test_training_stops_where_the_logged_history_says(spark, data):
     epochs = models.train_with_early_stopping(spark, data)
     (best,), n_epochs = epochs.where("is_best").collect(), epochs.count()
@@ -92,11 +125,13 @@ def test_training_stops_where_the_logged_history_says(spark, data):
     assert best.val_top5 >= hit_rate_of_commonest(run_sql(data, LABELLED_SEQUENCES).to_pandas(), "val") + 0.1
 
 
+@pytest.mark.usefixtures("runs_to_the_end")
 def test_the_attention_network_beats_naming_the_commonest_products(spark, data):
     (best,) = models.train_attention_network(spark, data).where("is_best").collect()
     assert best.val_top5 >= hit_rate_of_commonest(run_sql(data, LABELLED_SEQUENCES).to_pandas(), "val") + 0.1
 
 
+@pytest.mark.usefixtures("runs_to_the_end")
 def test_the_whole_way_from_raw_lines(spark, data):
     predicted = models.train_next_order_end_to_end(spark, data).toArrow()
     true_values = predicted.column_names[:7]
