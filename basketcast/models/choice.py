@@ -7,22 +7,20 @@ a history enter the likelihood exactly, through their total share, so fitting co
 whatever the size of the catalogue.
 """
 
-import json
+import functools
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketcast.functions.baskets import array_sum, dot
-from basketcast.functions.constants import doubles, json_constant, let
+from basketcast.models.network import check_model_size
 from basketcast.models.newton import Problem
-from basketcast.models.partial_sums import as_matrix
+from basketcast.models.partial_sums import as_lists, as_matrix
 
 TOLERANCE = 1e-3
-# The shares travel with the query plan, which bounds how many there can be.
-MAX_PRODUCTS = 250_000
 
 
 @dataclass(frozen=True)
@@ -40,57 +38,68 @@ class Chooser:
 
     def logits(self, seen: Column, habits: Column) -> Column:
         """One logit per product, from the products ``seen`` in a history and their ``habits``."""
+        catalogue, weights = self._catalogue, (self.share_weight, self.habit_weights)
 
-        def for_all(logit_of: Column) -> Column:
-            return F.transform(self._shares(), lambda share, no: F.coalesce(F.try_element_at(logit_of, no), share))
+        @F.arrow_udf("array<double>")
+        def all_logits(seen: pa.Array, habits: pa.Array) -> pa.Array:
+            logits = np.tile(catalogue.value[0], (len(seen), 1))
+            rows, products, raised = _seen_logits(seen, habits, catalogue.value[0], *weights)
+            logits[rows, products] = raised
+            return as_lists(logits)
 
-        return let(F.map_from_arrays(seen, self._seen_logits(seen, habits)), for_all)
+        return all_logits(seen, habits)
 
     def best(self, seen: Column, habits: Column, k: int) -> Column:
         """The ``k`` likeliest products as an array of ``(product_no, probability)``, ties to the lower number.
 
         Products outside the history keep the order of their shares, so only the first ``k`` of them can place.
         """
-        commonest_first = np.argsort(np.negative(self.log_shares), stable=True)
-        by_share = json_constant(json.dumps(commonest_first.tolist()), "array<int>")
-        others = F.slice(F.array_except(F.slice(by_share, 1, F.size(seen) + k), seen), 1, k)
-
-        def shares_of(products: Column) -> Column:
-            return F.transform(products, lambda no: F.get(self._shares(), no))
-
-        def mass_of(logits: Column) -> Column:
-            return array_sum(F.transform(logits, lambda logit: F.exp(logit)))
-
-        def ranked(seen_logits: Column) -> Column:
-            entries = F.zip_with(
-                F.concat(seen_logits, shares_of(others)),
-                F.concat(seen, others),
-                lambda logit, no: F.struct((-logit).alias("cost"), no.cast("bigint").alias("product_no")),
-            )
-            return let(
-                F.greatest(1 - mass_of(shares_of(seen)), F.lit(0.0)) + mass_of(seen_logits),
-                lambda mass: F.transform(
-                    F.slice(F.sort_array(entries), 1, k),
-                    lambda entry: entry.withField("probability", F.exp(-entry["cost"]) / mass).dropFields("cost"),
-                ),
-            )
-
-        return let(self._seen_logits(seen, habits), ranked)
-
-    def _shares(self) -> Column:
-        return doubles(self.log_shares)
-
-    def _seen_logits(self, seen: Column, habits: Column) -> Column:
-        def logit(no: Column, habit: Column) -> Column:
-            return F.get(self._shares(), no) * (1 + self.share_weight) + dot(habit, self.habit_weights)
-
-        return F.zip_with(seen, habits, logit)
+        catalogue, weights = self._catalogue, (self.share_weight, self.habit_weights)
+
+        @F.arrow_udf("array<struct<product_no: bigint, probability: double>>")
+        def likeliest(seen: pa.Array, habits: pa.Array) -> pa.Array:
+            log_shares, commonest_first, rank_of = catalogue.value
+            rows, products, raised = _seen_logits(seen, habits, log_shares, *weights)
+            unseen_share = np.maximum(1 - np.bincount(rows, np.exp(log_shares[products]), len(seen)), 0)
+            mass = unseen_share + np.bincount(rows, np.exp(raised), len(seen))
+
+            # A row's candidates are the commonest products, and after them the rarer ones of its history.
+            most_seen = np.bincount(rows, minlength=1).max()
+            common = commonest_first[: most_seen + k]
+            candidates = np.tile(np.pad(common, (0, most_seen)), (len(seen), 1))
+            logits = np.tile(np.pad(log_shares[common], (0, most_seen), constant_values=-np.inf), (len(seen), 1))
+            spare = len(common) + np.arange(len(rows)) - np.searchsorted(rows, rows)
+            places = rows, np.where(rank_of[products] < len(common), rank_of[products], spare)
+            candidates[places], logits[places] = products, raised
+
+            top = np.arange(len(seen))[:, None], np.lexsort((candidates, -logits))[:, : min(k, len(common))]
+            fields = {"product_no": candidates[top], "probability": np.exp(logits[top]) / mass[:, None]}
+            entries = pa.StructArray.from_arrays([values.ravel() for values in fields.values()], list(fields))
+            return pa.ListArray.from_arrays(as_lists(top[1]).offsets, entries)
+
+        return likeliest(seen, habits)
+
+    @functools.cached_property
+    def _catalogue(self) -> Broadcast:
+        """The log shares, the products from commonest to rarest, and each product's place in that order."""
+        log_shares = np.array(self.log_shares)
+        commonest_first = np.argsort(-log_shares, stable=True)
+        return SparkSession.active().sparkContext.broadcast((log_shares, commonest_first, np.argsort(commonest_first)))
+
+
+def _seen_logits(
+    seen: pa.Array, habits: pa.Array, log_shares: np.ndarray, share_weight: float, habit_weights: list[float]
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The row, number and logit of every product in a batch of histories."""
+    products = seen.flatten().to_numpy()
+    features = habits.flatten().flatten().to_numpy().reshape(-1, len(habit_weights))
+    logits = log_shares[products] * (1 + share_weight) + (features * habit_weights).sum(1)
+    return seen.value_parent_indices().to_numpy(), products, logits
 
 
 def label_log_shares(examples: DataFrame, n_products: int) -> np.ndarray:
     """The log of each product's share among the labels, with one label added so that none is impossible."""
-    if n_products > MAX_PRODUCTS:
-        raise ValueError(f"{n_products} products are more than {MAX_PRODUCTS}; use a vocabulary of the frequent ones")
+    check_model_size(examples.sparkSession, n_products)
     found = examples.groupBy("label_no").count().toArrow()
     counts = 1 + np.bincount(found["label_no"].to_numpy(), found["count"].to_numpy(), n_products)
     return np.log(counts / counts.sum())

@@ -1,6 +1,6 @@
 """Linear next-order models: a choice model for the first product and a line for each estimate.
 
-They are fitted in a few scans and applied by column expressions alone.
+They are fitted in a few scans and applied without a shuffle.
 """
 
 import dataclasses

@@ -4,7 +4,6 @@ Each pass sums a loss and its first two derivatives over the cluster, and the ne
 from those few numbers. That takes a handful of scans, and all models of a job share them.
 """
 
-import logging
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
@@ -14,8 +13,6 @@ from pyspark.sql import DataFrame
 
 from basketcast.models.partial_sums import Batches, PartialSums
 
-log = logging.getLogger(__name__)
-
 MAX_PASSES = 500
 
 
@@ -61,19 +58,17 @@ class _Search:
 
 
 def minimize(rows: DataFrame, problems: Sequence[Problem]) -> list[np.ndarray]:
-    """The best weights of each problem. ``rows`` must not be empty and should be stored."""
+    """The best weights of each problem, or an error. ``rows`` must not be empty and should be stored."""
     sums = PartialSums(rows.select(*dict.fromkeys(name for problem in problems for name in problem.columns)))
     searches = [_Search(problem) for problem in problems]
     for _ in range(MAX_PASSES):
         unfinished = [search for search in searches if search.steps]
-        if not unfinished:
-            break
         results = _mean_terms(sums, [(search.problem, point) for search in unfinished for point in search.trials()])
         for search in unfinished:
             search.advance([next(results) for _ in search.steps])
-    else:
-        log.warning("a fit has not converged after %d passes", MAX_PASSES)
-    return [search.point for search in searches]
+        if not any(search.steps for search in searches):
+            return [search.point for search in searches]
+    raise ArithmeticError(f"a fit has not converged after {MAX_PASSES} passes")
 
 
 def _solve(curvature: np.ndarray, gradient: np.ndarray) -> np.ndarray:

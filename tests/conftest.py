@@ -54,3 +54,8 @@ def tiny_data():
 @pytest.fixture(scope="session")
 def data():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_data():
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")

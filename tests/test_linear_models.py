@@ -6,13 +6,15 @@ from pyspark.sql import functions as F
 
 from basketcast.columns import ESTIMATES
 from basketcast.functions.scores import cross_entropy
+from basketcast.models import newton
 from basketcast.models.bundle import Bundle
-from basketcast.models.choice import choice_problem
+from basketcast.models.choice import Chooser, choice_problem, label_log_shares
 from basketcast.models.linear import Recipe, fit_linear_models, store_examples
 from basketcast.models.regression import fit_huber_line
 from basketcast.plans.fitting import fit_bundle
 from basketcast.queries import models
 from basketcast.queries.data_folder import load, stored_scaler, stored_vocabulary
+from basketcast.queries.samples_sql import LABELLED_SEQUENCES
 from basketcast.queries.sequences_sql import LATEST_CUSTOMER_HISTORIES
 from basketcast.session import small_table
 from tests.support import assert_same_rows, hit_rate_of_commonest, run_sql
@@ -41,12 +43,14 @@ def test_the_classifier_beats_naming_the_commonest_products(spark, data):
         assert hits[ranked.split == split].mean() >= hit_rate_of_commonest(ranked, split) + 0.1
 
 
-def test_the_regressors_beat_the_train_mean(spark, data):
-    predicted = models.fit_size_and_wait_regressors(spark, data).toPandas()
+def test_the_regressors_beat_the_train_mean(spark, large_data):
+    predicted = models.fit_size_and_wait_regressors(spark, large_data).toPandas()
     train, val = (predicted[predicted.split == split] for split in ("train", "val"))
+    assert len(train) >= 10_000
     for estimate, target in ESTIMATES.items():
+        share = 1 if estimate == "pred_num_skus" else 0.9
         loss = huber if estimate == "pred_total_qty" else lambda error: np.square(error).mean()
-        assert loss(val[estimate] - val[target]) < loss(train[target].mean() - val[target]), estimate
+        assert loss(val[estimate] - val[target]) < share * loss(train[target].mean() - val[target]), estimate
 
 
 def test_the_autoregression_has_the_least_huber_loss(spark, data):
@@ -100,9 +104,26 @@ def test_tuning_tests_only_the_first_best_candidate(spark, data):
     assert (candidates.val_top10 >= candidates.val_top5).all() and (candidates.val_top5 > 0.5).all()
 
 
-def test_past_gaps_improve_the_estimate_of_the_wait(spark, data):
-    found = {row.input_set: row for row in models.compare_input_sets(spark, data).collect()}
+def test_past_gaps_improve_the_estimate_of_the_wait(spark, large_data):
+    found = {row.input_set: row for row in models.compare_input_sets(spark, large_data).collect()}
     assert found["full"].days_loss < found["basic"].days_loss
+    labels = run_sql(large_data, f"SELECT split, label_no FROM ({LABELLED_SEQUENCES})").to_pandas()
+    for row in found.values():
+        assert row.n_train >= 10_000 and row.hit_rate_5 >= hit_rate_of_commonest(labels, "val") + 0.1
+
+
+def test_a_fit_that_does_not_converge_fails(spark, tiny_data, monkeypatch):
+    monkeypatch.setattr(newton, "MAX_PASSES", 1)
+    with pytest.raises(ArithmeticError, match="not converged"):
+        models.fit_quantity_autoregression(spark, tiny_data)
+
+
+def test_a_million_products_can_be_ranked(spark):
+    labels = spark.range(3).select(F.lit(999_999).alias("label_no"))
+    chooser = Chooser.from_weights(label_log_shares(labels, 1_000_000), np.array([0.0, 1.0]))
+    best = chooser.best(F.col("seen"), F.col("habits"), 4)
+    history = spark.sql("SELECT array(500000, 0) AS seen, array(array(9d), array(-1d)) AS habits")
+    assert history.select(best["product_no"]).first()[0] == [500_000, 999_999, 1, 2]
 
 
 def test_a_fitted_bundle_forecasts_every_customer_with_a_full_history(spark, tiny_data):
