@@ -1,8 +1,9 @@
 """From raw order lines, all text, to typed and usable lines, with an account of what is lost."""
 
 import functools
+import logging
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from basketcast.columns import LINE_FIELDS, TEXT_FIELDS, UNKNOWN, require_columns
@@ -15,6 +16,8 @@ from basketcast.functions.parsing import (
 )
 from basketcast.operators.projection import with_column_once
 
+log = logging.getLogger(__name__)
+
 # The columns that say where a line came from. They pass through cleaning when present.
 PROVENANCE = ("line_seq", "file_id", "record_no")
 
@@ -43,13 +46,28 @@ def lost_lines(raw: DataFrame) -> DataFrame:
 
 
 def count_by_day(raw: DataFrame) -> DataFrame:
-    """``n_loaded`` and ``n_kept`` per order day. Each spelling of a date and quantity is parsed only once."""
-    spellings = _with_day_and_amount(select_required(raw).groupBy("order_date", "quantity").count())
-    return spellings.groupBy(F.col("_day").alias("order_date")).agg(
-        F.sum("count").alias("n_loaded"), _lines_where(_is_usable()).alias("n_kept")
+    """``n_loaded``, ``n_kept`` and both control sums per order day.
+
+    Each spelling of a date and quantity is parsed only once.
+    """
+    declared = F.sum(parse_number(F.col("declared_skus"))).alias("declared")
+    spellings = select_required(raw).groupBy("order_date", "quantity").agg(F.count("*").alias("count"), declared)
+    return _with_day_and_amount(spellings).groupBy(F.col("_day").alias("order_date")).agg(
+        F.sum("count").alias("n_loaded"),
+        _lines_where(_is_usable()).alias("n_kept"),
+        F.sum(F.col("_amount") * F.col("count")).alias("quantity_sum"),
+        F.sum("declared").alias("declared_skus_sum"),
     )
 
 
+def report_load(raw: DataFrame) -> list[Row]:
+    """Log the lines loaded and kept and both control sums, and return ``count_by_day``, which the calendar bounds."""
+    days = count_by_day(raw).collect()
+    totals = (sum(day[name] for day in days) for name in ("n_loaded", "n_kept", "quantity_sum", "declared_skus_sum"))
+    log.info("%d lines loaded, %d kept; quantities add up to %.2f and declared line counts to %.2f", *totals)
+    return days
+
+
 def daily_audit(raw: DataFrame) -> DataFrame:
     """Counts and control sums per order day; lines without a valid date count under a null day.
 

@@ -7,6 +7,7 @@ compares itself with the two keys found, so the split itself needs no shuffle.
 
 import datetime
 import functools
+import itertools
 import logging
 import math
 import operator
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from basketcast.columns import TEST, TRAIN, VAL, require_columns
 from basketcast.functions.constants import json_constant
 from basketcast.functions.parsing import date_spellings
-from basketcast.operators.cleaning import clean_lines, count_by_day
+from basketcast.operators.cleaning import clean_lines, report_load
 from basketcast.operators.windows import number_rows
 from basketcast.session import small_table
 from basketcast.settings import DATA_DEFAULTS, DataSettings
@@ -41,6 +42,7 @@ def clean_and_split(raw: DataFrame, settings: DataSettings = DATA_DEFAULTS) -> D
     require_columns(raw, ["line_seq"], "order lines")
     lines_per_day = _usable_lines_per_day(raw)
     cuts = _find_cuts(lines_per_day, settings)
+    _report_splits(lines_per_day, settings)
     # A condition on the raw text reaches the scan, which then skips most of the table.
     on_cut_days = F.col("order_date").isin([text for cut in cuts if cut for text in date_spellings(cut[0])])
     split = _split(cuts, clean_lines(raw.where(on_cut_days)), lines_per_day)
@@ -59,20 +61,27 @@ def split_end_dates(raw: DataFrame, settings: DataSettings = DATA_DEFAULTS) -> D
     return small_table(raw.sparkSession, ends, "split string, line_share double, n_lines bigint, last_date date")
 
 
-def split_profile(lines: DataFrame, lines_per_row: Column | None = None) -> DataFrame:
+def split_profile(lines: DataFrame) -> DataFrame:
     """Per split: its first and last day, its lines and its distinct customers."""
     return lines.groupBy("split").agg(
         F.min("order_date").alias("first_date"),
         F.max("order_date").alias("last_date"),
-        (F.count("*") if lines_per_row is None else F.sum(lines_per_row)).alias("n_lines"),
+        F.count("*").alias("n_lines"),
         F.count_distinct("customer_id").alias("n_customers"),
     )
 
 
 def _usable_lines_per_day(raw: DataFrame) -> dict[datetime.date, int]:
-    days = count_by_day(raw).collect()
-    log.info("%d lines loaded, %d kept", sum(day.n_loaded for day in days), sum(day.n_kept for day in days))
-    return {day.order_date: day.n_kept for day in days if day.n_kept}
+    return {day.order_date: day.n_kept for day in report_load(raw) if day.n_kept}
+
+
+def _report_splits(lines_per_day: Mapping[datetime.date, int], settings: DataSettings) -> None:
+    n_lines = sum(lines_per_day.values())
+    ends = itertools.pairwise(math.floor(share * n_lines) for share in (0, *settings.split_ends, 1))
+    for split, (start, end) in zip((TRAIN, VAL, TEST), ends):
+        if start < end:
+            first_day, last_day = (_locate(position, lines_per_day)[0] for position in (start, end - 1))
+            log.info("%s: %s to %s, %d lines", split, first_day, last_day, end - start)
 
 
 def _find_cuts(lines_per_day: Mapping[datetime.date, int], settings: DataSettings) -> list[Cut | None]:

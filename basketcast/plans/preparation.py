@@ -17,7 +17,7 @@ from basketcast.operators.orders import order_profile, roll_up, with_basket_meas
 from basketcast.operators.samples import check_history_length, samples_from_orders, to_fixed_shape
 from basketcast.operators.scaling import Scaler, fit_scaler
 from basketcast.operators.sequences import build_sequences, select_series_columns
-from basketcast.operators.splitting import clean_and_split, split_profile
+from basketcast.operators.splitting import clean_and_split
 from basketcast.operators.vocabulary import Vocabulary, codes_in_orders, fit_vocabulary
 from basketcast.plans.loading import load_exports, read_raw_lines
 from basketcast.session import spread, temporary_tables
@@ -71,12 +71,8 @@ def prepare_orders(
         return table.read()
     lines = clean_and_split(read_raw_lines(spark, lines_path), settings)
     orders = table.replace(roll_up(lines), basis=basis)
-
-    # Together with the few lines that have no order id, the orders stand for all lines.
-    without_order = lines.where(F.col("order_id").isNull()).withColumn("num_skus", F.lit(1))
-    counted = orders.unionByName(without_order, allowMissingColumns=True)
-    for split in split_profile(counted, lines_per_row=F.col("num_skus")).collect():
-        log.info("%s: %s to %s, %d lines, %d customers", *split)
+    for split, n_customers in orders.groupBy("split").agg(F.count_distinct("customer_id")).collect():
+        log.info("%s: %d customers with orders", split, n_customers)
     report_orders(orders)
     return orders
 
