@@ -4,8 +4,10 @@ import functools
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from basketcast.columns import PAD_CODE, TRAIN, UNKNOWN, UNLISTED_CODE, UNLISTED_NO, require_columns
+from basketcast.functions.baskets import as_basket
 from basketcast.functions.days import month_start
 from basketcast.operators.lookup import Lookup
 from basketcast.operators.sequences import HISTORY_LEN
@@ -43,8 +45,10 @@ class Vocabulary:
 
 
 def codes_in_sequences(sequences: DataFrame) -> DataFrame:
-    """The distinct codes in any history or target basket of the train sequences."""
-    codes = F.array_union(F.flatten("hist_products"), "target_products")
+    """The distinct codes in any history or target basket of the train sequences; a bare code is a basket of one."""
+    step_type, target_type = sequences.select(F.get("hist_products", 0), "target_products").schema
+    history = F.flatten("hist_products") if isinstance(step_type.dataType, ArrayType) else F.col("hist_products")
+    codes = F.array_union(history, as_basket(F.col("target_products"), target_type.dataType))
     return sequences.where(F.col("split") == TRAIN).select(F.explode(codes).alias("product_code")).distinct()
 
 

@@ -10,7 +10,7 @@ from basketcast.operators.batching import shuffle_batches
 from basketcast.operators.samples import check_history_length, to_fixed_shape
 from basketcast.operators.scaling import Scaler
 from basketcast.operators.sequences import build_sequences
-from basketcast.operators.vocabulary import extend_vocabulary, fit_vocabulary
+from basketcast.operators.vocabulary import codes_in_sequences, extend_vocabulary, fit_vocabulary
 from basketcast.queries.samples import shuffle_train_batches
 from basketcast.session import small_table
 from tests.support import ORDER_SCHEMA, assert_same_rows, random_orders, run_sql, vocabulary_of
@@ -89,3 +89,10 @@ def test_the_shuffle_depends_on_the_seed_and_not_on_the_layout(spark, set_limits
     assert first != sorted(shuffle_batches(samples, [1, 2], seed=1).collect())
     set_limits(minSliceRows=40)
     assert first == sorted(shuffle_batches(samples.repartition(7), [1, 2]).collect())
+
+
+@pytest.mark.parametrize("target", ["'C'", "array('C')"])
+@pytest.mark.parametrize("history", ["array('b', 'UNKNOWN')", "array(array('b'), array('UNKNOWN'))"])
+def test_a_bare_code_enters_the_vocabulary_like_a_basket_of_one(spark, history, target):
+    sequences = spark.sql(f"SELECT 'train' AS split, {history} AS hist_products, {target} AS target_products")
+    assert dict(fit_vocabulary(codes_in_sequences(sequences)).collect()) == {"<PAD>": 0, "<UNK>": 1, "C": 2, "b": 3}
