@@ -1,7 +1,7 @@
 """Constants and named intermediate values inside expressions."""
 
 import json
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,6 +18,14 @@ def doubles(values: Sequence[float]) -> Column:
     return json_constant(json.dumps(list(values)), "array<double>")
 
 
+def is_among(column: str, values: Collection[int | str | None]) -> Column:
+    """Like ``isin``, and as able to reach a scan, but built in one call however long the list; None matches null."""
+    known = (value for value in values if value is not None)
+    literals = [f"{value}L" if isinstance(value, int) else f"string(X'{value.encode().hex()}')" for value in known]
+    listed = F.expr(f"`{column}` IN ({', '.join(literals)})") if literals else F.lit(False)
+    return listed | F.col(column).isNull() if None in values else listed
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """Evaluate ``value`` once per row and hand it to ``body``.
 

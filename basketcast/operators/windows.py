@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from basketcast.functions.constants import json_constant
+from basketcast.functions.constants import is_among, json_constant
 from basketcast.operators.projection import with_column_once
 from basketcast.session import limit
 
@@ -57,8 +57,9 @@ def sliced_window(
 
     own = _with_slice_no(rows, [*group, *order], starts).withColumn("_own", F.lit(1))
     slice_no = F.col("_slice")
-    continued = own.where(_in_group_of_start(rows, group, starts, slice_no))
-    continuing = own.where(_in_group_of_start(rows, group, starts, slice_no - 1))
+    sliced = own.where(_in_sliced_group(rows, group, starts))
+    continued = sliced.where(_in_group_of_start(rows, group, starts, slice_no))
+    continuing = sliced.where(_in_group_of_start(rows, group, starts, slice_no - 1))
 
     in_slice = Window.partitionBy(*group, "_slice")
     window = in_slice.orderBy(*order)
@@ -122,6 +123,15 @@ def _with_slice_no(rows: DataFrame, key: Sequence[str], starts: list[dict]) -> D
     return with_column_once(searched, "_slice", F.col("_node")).drop("_key", "_node")
 
 
+def _in_sliced_group(rows: DataFrame, group: Sequence[str], starts: list[dict]) -> Column:
+    """A plain condition that all rows of sliced groups meet, so that the extra scans can skip other groups."""
+    condition = F.lit(True)
+    for name, kind in rows.select(*group).dtypes:
+        if kind in ("string", "int", "bigint"):
+            condition &= is_among(name, {start.get(name) for start in starts})
+    return condition
+
+
 def _in_group_of_start(rows: DataFrame, group: Sequence[str], starts: list[dict], start_no: Column) -> Column:
     if not group:
         return start_no.between(0, len(starts) - 1)

@@ -52,6 +52,15 @@ def test_sequences_need_one_shuffle_and_their_encoding_none(spark, tiny_data):
     assert count_shuffles(to_fixed_shape(built, stored_vocabulary(spark, tiny_data))) == 1
 
 
+def test_a_busy_customer_is_windowed_in_slices_and_only_its_rows_are_read_again(spark, data, set_limits, set_options):
+    set_limits(minSliceRows=100)
+    set_options({"spark.sql.maxMetadataStringLength": 1_000})
+    plan = plan_of(build_sequences(load(spark, data, "stored_orders"), Scaler.unfitted()))
+    assert re.search(r"hashpartitioning\(split#\d+, customer_id#\d+, _slice#", plan)
+    assert re.search(r"WindowGroupLimit .*, 15, Partial", plan)
+    assert len(re.findall(r"PushedFilters: .*(?:In|EqualTo)\(customer_id", plan)) == plan.count("FileScan") - 1 == 2
+
+
 def test_old_orders_are_dropped_before_the_shuffle_of_latest_histories(spark, tiny_data):
     histories = sequences.latest_customer_histories(spark, tiny_data)
     assert re.search(r"WindowGroupLimit .*, 15, Partial", plan_of(histories))
