@@ -24,6 +24,8 @@ LIMITS = {
     "maxInlineEntries": 20_000,
     # CSV files with more bytes are read in parallel blocks instead of by one task.
     "maxWholeFileBytes": 16 << 20,
+    # New tables that are looked up by customer or sample get this many buckets; allow one for every few GB.
+    "tableBuckets": 8,
     # Models with more weights are refused, because every task needs its own copy.
     "maxModelWeights": 20_000_000,
 }

@@ -7,6 +7,7 @@ and nothing is ever deleted; folders that the newest manifest does not name can
 """
 
 import functools
+import itertools
 import json
 import re
 from collections.abc import Callable, Sequence
@@ -16,11 +17,15 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from basketcast.functions.constants import is_among
+from basketcast.session import limit
 from basketcast.sources.files import Files
 
 MANIFEST = "manifest.json"
-# The parts of a keyed table are folded together when there would otherwise be more than this.
+# The parts of a table, and its receipts, are folded together when there would otherwise be more than this.
 MAX_PARTS = 16
+# A look-up of up to this many values hands them to the scan. A larger one only names their buckets.
+MAX_PUSHED_VALUES = 1_000
 
 
 class Versions:
@@ -29,10 +34,11 @@ class Versions:
     def __init__(self, spark: SparkSession, path: str):
         self.path = path.rstrip("/")
         self.files = Files(spark, path)
+        self._last_finished: int | None = None
 
     def latest(self) -> dict[str, Any] | None:
         """The manifest of the newest finished version, with that folder's name as ``version``."""
-        for version in reversed(self.started()):
+        for version in reversed(self._recent()):
             manifest = f"{self.path}/{version}/{MANIFEST}"
             if self.files.exists(manifest):
                 return json.loads(self.files.read(manifest)) | {"version": version}
@@ -47,23 +53,32 @@ class Versions:
 
     def unused(self) -> str:
         """The name for the next version, past any that were left unfinished."""
-        started = self.started()
-        return f"v{int(started[-1][1:]) + 1 if started else 1:06d}"
+        recent = self._recent()
+        return _version_name(int(recent[-1][1:]) + 1 if recent else 1)
 
     def finish(self, version: str, manifest: dict[str, Any]) -> None:
         """Put a fully written version in force."""
         text = json.dumps(manifest, indent=2, ensure_ascii=False, default=str)
         self.files.create(f"{self.path}/{version}/{MANIFEST}", text.encode())
+        self._last_finished = int(version[1:])
 
     def started(self) -> list[str]:
         """All versions, finished or not, oldest first."""
         names = (name for name in self.files.names(self.path) if re.fullmatch(r"v\d{6,}", name))
         return sorted(names, key=lambda name: int(name[1:]))
 
+    def _recent(self) -> list[str]:
+        """``started``, except that a writer looks only from its own last version on, so a stream lists nothing."""
+        names = map(_version_name, itertools.count(self._last_finished) if self._last_finished else ())
+        return list(itertools.takewhile(lambda name: self.files.exists(f"{self.path}/{name}"), names)) or self.started()
+
 
 class Table:
     """A versioned table. With a ``key``, added rows supersede the stored rows of the same key.
 
+    With ``bucket_by``, a text or integer column that is part of any key, rows are stored in folders by
+    a hash of that column, and a look-up opens only the folders of the values that it asks for.
+
     The layout arguments matter only for writing; a reader needs nothing but the path.
     """
 
@@ -74,6 +89,7 @@ class Table:
         *,
         key: Sequence[str] = (),
         partition_by: Sequence[str] = (),
+        bucket_by: str | None = None,
         sort_by: Sequence[str] = (),
         file_format: str = "parquet",
     ):
@@ -81,12 +97,17 @@ class Table:
         self._versions = Versions(spark, path)
         self.path = self._versions.path
         self._layout = {"key": list(key), "partition_by": list(partition_by), "format": file_format}
+        self._buckets = bucket_by and [bucket_by, limit(spark, "tableBuckets")]
         self._sort_by = sort_by
 
     def exists(self) -> bool:
         """Whether any write has finished."""
         return self._versions.latest() is not None
 
+    def version(self) -> str:
+        """The name of the version in force."""
+        return self._versions.require_latest()["version"]
+
     def notes(self) -> dict[str, Any]:
         """What the writers recorded together with the rows."""
         return (self._versions.latest() or {}).get("notes", {})
@@ -99,16 +120,16 @@ class Table:
         """The folders that hold the current rows, oldest first."""
         return [f"{self.path}/{part}/rows" for part in self._versions.require_latest()["parts"]]
 
-    def read(self) -> DataFrame:
-        """The current rows."""
+    def read(self, near: DataFrame | None = None) -> DataFrame:
+        """The current rows; given ``near``, at least those that share a value of ``bucket_by`` with its rows."""
         manifest = self._versions.require_latest()
-        key, parts = manifest["key"], manifest["parts"]
+        key, parts, wanted = manifest["key"], manifest["parts"], _near(manifest, near)
         if not key or len(parts) < 2:
-            return self._scan(manifest, parts)
+            return self._scan(manifest, parts, wanted)
         # Only the added rows are ranked; the first part, usually by far the largest, is just filtered.
-        added_keys = self._scan(manifest, parts[1:]).select(*key)
-        untouched = _filter_by(self._scan(manifest, parts[:1]), added_keys, "left_anti")
-        return _newest_per_key(self._tagged(manifest, parts[1:]), key).unionByName(untouched)
+        added_keys = self._scan(manifest, parts[1:], wanted).select(*key)
+        untouched = _filter_by(self._scan(manifest, parts[:1], wanted), added_keys, "left_anti")
+        return _newest_per_key(self._tagged(manifest, parts[1:], wanted), key).unionByName(untouched)
 
     def look_up(self, keys: DataFrame, where: Column | None = None) -> DataFrame:
         """The current rows that match ``keys``, which holds some or all key columns.
@@ -116,21 +137,26 @@ class Table:
         ``where`` is a condition on key columns that all those rows meet; it lets the scan skip data.
         """
         manifest = self._versions.require_latest()
-        rows = self._tagged(manifest, manifest["parts"])
+        rows = self._tagged(manifest, manifest["parts"], _near(manifest, keys))
         found = _filter_by(rows if where is None else rows.where(where), keys, "left_semi")
         if manifest["key"] and len(manifest["parts"]) > 1:
             return _newest_per_key(found, manifest["key"])
         return found.drop("_part")
 
     def last_written(self) -> DataFrame:
-        """The rows of the latest write, which include all that it changed."""
+        """The rows of the latest ``add`` or ``replace``."""
         manifest = self._versions.require_latest()
         return self._scan(manifest, manifest["parts"][-1:])
 
+    def written_after(self, version: str) -> DataFrame:
+        """The rows of all parts newer than ``version``: what changed since, and what was folded together with it."""
+        manifest = self._versions.require_latest()
+        return self._scan(manifest, [part for part in manifest["parts"] if int(part[1:]) > int(version[1:])])
+
     def receipts(self) -> DataFrame | None:
         """All receipts given to ``add`` since the table was last replaced, or None without any."""
         versions = (self._versions.latest() or {}).get("receipts")
-        return self.spark.read.parquet(*(f"{self.path}/{name}/receipts" for name in versions)) if versions else None
+        return self._receipts_in(versions) if versions else None
 
     def create(self, schema: StructType) -> None:
         """Make an empty table unless there is one."""
@@ -139,9 +165,13 @@ class Table:
 
     def stage(self, rows: DataFrame) -> str:
         """Write rows into a new version folder without putting them in force; returns its name."""
-        version = self._versions.unused()
-        writer = (rows.sortWithinPartitions(*self._sort_by) if self._sort_by else rows).write
-        writer.partitionBy(*self._layout["partition_by"]).save(f"{self.path}/{version}/rows", self._layout["format"])
+        version, folders = self._versions.unused(), self._layout["partition_by"]
+        if self._buckets:
+            # Rebalancing gives a crowded bucket several tasks, and several small buckets one.
+            rows = rows.withColumn("_bucket", _bucket(*self._buckets)).hint("rebalance", "_bucket")
+            folders = [*folders, "_bucket"]
+        writer = (rows.sortWithinPartitions(*folders, *self._sort_by) if self._sort_by else rows).write
+        writer.partitionBy(*folders).save(f"{self.path}/{version}/rows", self._layout["format"])
         return version
 
     def replace(self, rows: DataFrame, **notes: Any) -> DataFrame:
@@ -161,41 +191,52 @@ class Table:
         with the rows, so a job that consults them applies no input twice.
         """
         before = self._versions.latest() or {"parts": [], "receipts": [], "notes": {}}
-        parts, key = before["parts"], self._layout["key"]
-        if parts and StructType.fromJson(before["schema"]).simpleString() != rows.schema.simpleString():
-            raise ValueError(f"rows of type {rows.schema.simpleString()} do not fit the table at {self.path}")
-        if key and len(parts) >= MAX_PARTS:
-            rows, parts = self._fold(before, rows)
+        parts, with_receipts = before["parts"], before["receipts"]
+        if parts:
+            if StructType.fromJson(before["schema"]).simpleString() != rows.schema.simpleString():
+                raise ValueError(f"rows of type {rows.schema.simpleString()} do not fit the table at {self.path}")
+            self._buckets = before.get("buckets")
+        if len(parts) >= MAX_PARTS:
+            parts, small = self._split_off_small(parts, "rows")
+            folded = self._tagged(before, small)
+            folded = _newest_per_key(folded, before["key"]) if before["key"] else folded.drop("_part").hint("rebalance")
+            parts = [*parts, self.stage(folded)]
         version = self.stage(rows)
-        with_receipts = before["receipts"]
         if receipts is not None:
+            if len(with_receipts) >= MAX_PARTS:
+                with_receipts, small = self._split_off_small(with_receipts, "receipts")
+                receipts = receipts.unionByName(self._receipts_in(small)).hint("rebalance")
             receipts.write.parquet(f"{self.path}/{version}/receipts")
             with_receipts = [*with_receipts, version]
         self._finish(version, rows.schema, [*parts, version], with_receipts, before["notes"] | notes)
 
-    def _fold(self, manifest: dict, rows: DataFrame) -> tuple[DataFrame, list[str]]:
-        """``rows`` merged with the stored parts, and the parts that stay: the first, while it outweighs the rest."""
-        parts = manifest["parts"]
-        first, *others = (self._versions.files.size(f"{self.path}/{part}") for part in parts)
-        n_kept = int(first > sum(others))
-        merged = rows.withColumn("_part", F.lit(len(parts))).unionByName(self._tagged(manifest, parts[n_kept:]))
-        return _newest_per_key(merged, manifest["key"]), parts[:n_kept]
+    def _split_off_small(self, versions: list[str], content: str) -> tuple[list[str], list[str]]:
+        """The old versions that stay because each outweighs all later ones, and at least two to fold together."""
+        sizes = [self._versions.files.size(f"{self.path}/{version}/{content}") for version in versions]
+        n_kept = 0
+        while n_kept < len(sizes) - 2 and sizes[n_kept] > sum(sizes[n_kept + 1 :]):
+            n_kept += 1
+        return versions[:n_kept], versions[n_kept:]
+
+    def _receipts_in(self, versions: list[str]) -> DataFrame:
+        return self.spark.read.parquet(*(f"{self.path}/{version}/receipts" for version in versions))
 
     def _finish(self, version: str, schema: StructType, parts: list[str], receipts: list[str], notes: dict) -> None:
         content = {"parts": parts, "receipts": receipts, "notes": notes, "schema": schema.jsonValue()}
-        self._versions.finish(version, self._layout | content)
+        self._versions.finish(version, self._layout | {"buckets": self._buckets} | content)
 
-    def _scan(self, manifest: dict, parts: list[str]) -> DataFrame:
-        if manifest["partition_by"] and len(parts) > 1:
-            return functools.reduce(DataFrame.union, (self._scan(manifest, [part]) for part in parts))
+    def _scan(self, manifest: dict, parts: list[str], wanted: Column | None = None) -> DataFrame:
+        if (manifest["partition_by"] or manifest.get("buckets")) and len(parts) > 1:
+            return functools.reduce(DataFrame.union, (self._scan(manifest, [part], wanted) for part in parts))
         schema = StructType.fromJson(manifest["schema"])
         if not parts:
             return self.spark.createDataFrame([], schema).limit(0)
-        folders = [f"{self.path}/{part}/rows" for part in parts]
-        return self.spark.read.load(folders, manifest["format"], schema).select(*schema.names)
+        stored = StructType([*schema]).add("_bucket", "integer") if manifest.get("buckets") else schema
+        rows = self.spark.read.load([f"{self.path}/{part}/rows" for part in parts], manifest["format"], stored)
+        return (rows if wanted is None else rows.where(wanted)).select(*schema.names)
 
-    def _tagged(self, manifest: dict, parts: list[str]) -> DataFrame:
-        scans = [self._scan(manifest, [part]) for part in parts] or [self._scan(manifest, [])]
+    def _tagged(self, manifest: dict, parts: list[str], wanted: Column | None = None) -> DataFrame:
+        scans = [self._scan(manifest, [part], wanted) for part in parts] or [self._scan(manifest, [])]
         return functools.reduce(DataFrame.union, (scan.withColumn("_part", F.lit(no)) for no, scan in enumerate(scans)))
 
 
@@ -217,6 +258,26 @@ def on_days_of(rows: DataFrame, column: str) -> Column:
     return F.expr(f"{column} IN ({', '.join(days)})") if days else F.lit(False)
 
 
+def _version_name(number: int) -> str:
+    return f"v{number:06d}"
+
+
+def _bucket(column: str, n_buckets: int) -> Column:
+    return F.pmod(F.xxhash64(F.col(column).cast("string")), F.lit(n_buckets)).cast("int")
+
+
+def _near(manifest: dict, rows: DataFrame | None) -> Column | None:
+    """A condition that skips the buckets, and for a few values also the rows, that ``rows`` cannot match."""
+    column, n_buckets = manifest.get("buckets") or (None, 0)
+    if rows is None or column not in rows.columns:
+        return None
+    placed = rows.select(column, _bucket(column, n_buckets).alias("_bucket"))
+    few = dict(placed.distinct().take(MAX_PUSHED_VALUES + 1))
+    if len(few) <= MAX_PUSHED_VALUES:
+        return is_among("_bucket", set(few.values())) & is_among(column, few.keys())
+    return is_among("_bucket", [bucket for (bucket,) in placed.select("_bucket").distinct().collect()])
+
+
 def _filter_by(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     """A semi or anti join in which null is a key like any other."""
     wanted = keys.toDF(*(f"_key_{name}" for name in keys.columns))

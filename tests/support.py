@@ -1,5 +1,6 @@
 """Builders of small made-up tables, and comparisons that ignore row order and rounding."""
 
+import contextlib
 import csv
 import datetime
 import functools
@@ -11,6 +12,7 @@ from unittest import mock
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 
 from basketcast.columns import LINE_FIELDS, REQUIRED_HEADERS
 from basketcast.operators.vocabulary import Vocabulary
@@ -108,6 +110,20 @@ def stop_before_finishing(path):
     return mock.patch.object(Versions, "finish", finish_or_stop)
 
 
+@contextlib.contextmanager
+def other_buckets_unreadable(table_folder, column, value):
+    """Deliberately corrupt, for a while, the files of all buckets but that of one value, so that opening one fails."""
+    files = list(table_folder.glob("*/rows/_bucket=*/*.parquet"))
+    (own,) = {file.parent.name for file in files if value in pq.ParquetFile(file).read()[column].to_pylist()}
+    contents = {file: file.read_bytes() for file in files if file.parent.name != own}
+    assert contents
+    for file, content in contents.items():
+        file.write_bytes(bytes(len(content)))
+    yield
+    for file, content in contents.items():
+        file.write_bytes(content)
+
+
 def hit_rate_of_commonest(samples, split):
     """How often a label of the split is among the five commonest train labels."""
     commonest = samples.label_no[samples.split == "train"].value_counts().index[:5]

@@ -1,5 +1,7 @@
 """Versioned tables change atomically and never touch what is stored."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -58,13 +60,13 @@ def test_added_rows_supersede_those_of_the_same_key(spark, tmp_path, monkeypatch
 
 
 def test_small_upserts_never_rewrite_a_large_first_part(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_PARTS", 2)
+    monkeypatch.setattr(tables, "MAX_PARTS", 3)
     table = Table(spark, str(tmp_path), key=["key"])
     table.replace(pairs(spark, *((str(number), 0) for number in range(5_000))))
     (first,) = table.folders()
     for value in (1, 2, 3):
         table.add(pairs(spark, ("0", value), (str(value), value)))
-    assert table.folders()[:-1] == [first]
+    assert table.folders()[:-2] == [first]
     assert table.read().count() == 5_000
     assert dict(table.read().where("value > 0").collect()) == {"0": 3, "1": 1, "2": 2, "3": 3}
 
@@ -80,6 +82,30 @@ def test_receipts_accumulate_until_the_table_is_replaced(spark, tmp_path):
     assert table.receipts() is None
 
 
+def test_parts_and_receipts_stay_few_and_a_writer_stops_listing(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_PARTS", 3)
+    table = Table(spark, str(tmp_path), bucket_by="key")
+    for number in range(8):
+        table.add(pairs(spark, (str(number % 2), number)), receipts=spark.range(number, number + 1, numPartitions=1))
+        monkeypatch.setattr(tables.Versions, "started", None)
+        assert table.last_written().collect() == [(str(number % 2), number)]
+        assert len(table.folders()) <= 3 and len(table.receipts().inputFiles()) <= 3
+    assert sorted(table.read().select("value").collect()) == sorted(table.receipts().collect()) == [*zip(range(8))]
+
+
+@pytest.mark.parametrize("n_pushed", [0, 10])
+def test_a_look_up_names_its_buckets_to_the_scan(spark, tmp_path, monkeypatch, set_limits, capsys, n_pushed):
+    monkeypatch.setattr(tables, "MAX_PUSHED_VALUES", n_pushed)
+    Table(spark, str(tmp_path), key=["key"], bucket_by="key").add(pairs(spark, *((f"k'{no}", 0) for no in range(99))))
+    set_limits(tableBuckets=3)
+    table = Table(spark, str(tmp_path), key=["key"], bucket_by="key")
+    table.add(pairs(spark, ("k'7", 1)))
+    found = table.look_up(pairs(spark, ("k'7", 0)).select("key"))
+    found.explain()
+    assert len(re.findall(r"PartitionFilters: \[[^]]*_bucket", capsys.readouterr().out)) == 2
+    assert found.collect() == [("k'7", 1)]
+
+
 def test_rows_of_another_shape_are_refused(spark, tmp_path):
     table = Table(spark, str(tmp_path))
     table.add(pairs(spark, ("a", 1)))
