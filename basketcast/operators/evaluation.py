@@ -27,14 +27,19 @@ def judge(predictions: DataFrame) -> DataFrame:
 
 
 def judge_logged(scores: DataFrame, sequences: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Judge every distinct, successful logged prediction that has a sequence.
+    """Judge every distinct, successful logged prediction that has a sequence."""
+    return judge_labelled(scores, with_label(sequences, vocabulary))
+
+
+def judge_labelled(scores: DataFrame, samples: DataFrame) -> DataFrame:
+    """``judge_logged`` against ``samples`` that have their ``label_no`` and targets already.
 
     Gathering each sample's distinct predictions, one per model, drops copies before the shuffle and
     leaves the rows partitioned for the join, so logits cross the network once.
     """
     prediction = F.struct("model_name", "logits", *ESTIMATES)
     by_sample = drop_failed(scores).groupBy("sample_id").agg(F.collect_set(prediction).alias("predictions"))
-    matched = by_sample.join(with_label(sequences, vocabulary), "sample_id")
+    matched = by_sample.join(samples, "sample_id")
     return judge(matched.select("*", F.inline("predictions")).drop("predictions"))
 
 

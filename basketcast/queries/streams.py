@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from basketcast.operators.cleaning import select_required
 from basketcast.operators.sequences import select_series_columns
-from basketcast.queries.data_folder import load, stored_bundle, stored_scaler, stored_vocabulary
+from basketcast.queries.data_folder import load, stored_bundle, stored_scaler, table_path
 from basketcast.session import new_work_folder
 from basketcast.sources.exports import unpack_exports
 from basketcast.sources.tables import read_table
@@ -57,9 +57,9 @@ def stream_next_order_forecasts(spark: SparkSession, data_dir: str) -> DataFrame
 
 def stream_model_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's weekly loss and hit rates after all its predictions have streamed in."""
-    sequences, vocabulary = load(spark, data_dir, "stored_sequences"), stored_vocabulary(spark, data_dir)
+    paths = [table_path(data_dir, name) for name in ("stored_sequences", "product_vocab")]
     output = new_work_folder(spark, "monitor")
-    replay(load(spark, data_dir, "model_scores"), lambda scores: monitor_models(scores, sequences, vocabulary, output))
+    replay(load(spark, data_dir, "model_scores"), lambda scores: monitor_models(scores, *paths, output))
     return read_table(spark, f"{output}/weekly_metrics")
 
 

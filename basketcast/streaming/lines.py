@@ -1,9 +1,6 @@
 """Streaming jobs on raw order lines. None has a watermark: lines are keyed in months late and still count."""
 
-import logging
-
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -11,16 +8,13 @@ from basketcast.columns import LINE_FIELDS
 from basketcast.operators.cleaning import clean_lines, daily_audit
 from basketcast.operators.orders import select_order_lines
 from basketcast.plans.incremental import changed_orders, order_table
-from basketcast.plans.loading import report_refusals
-from basketcast.session import materialize
-from basketcast.sources.exports import file_id_of, read_exports
+from basketcast.plans.loading import MAX_FILES_PER_ROUND, unseen_exports
+from basketcast.sources.exports import numbered
 from basketcast.sources.tables import Table
-from basketcast.streaming.running import Interval, add_once, has_batch, start
-
-log = logging.getLogger(__name__)
-
-MAX_FILES_PER_BATCH = 10_000
+from basketcast.streaming.running import Interval, MicroBatch, start
 
+# By default a file stream passes over a file that is moved in with a time more than a week behind the newest.
+_ANY_AGE = "36500d"
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _FIELD_TYPES = {"order_date": "date", "quantity": "double", "declared_skus": "double"}
 _CLEAN_FIELDS = ", ".join(f"{name} {_FIELD_TYPES.get(name, 'string')}" for name in LINE_FIELDS)
@@ -30,30 +24,30 @@ def ingest_exports(spark: SparkSession, folder: str, output: str, interval: Inte
     """Append the clean lines of every export that arrives in ``folder`` to ``clean_lines``, exactly once.
 
     A refused file is reported and stops nothing; the table's receipts hold every file's verdict.
+    They also decide what is new, so not even a lost checkpoint makes a file count twice or not at all.
     """
     table = Table(spark, f"{output}/clean_lines")
     table.create(StructType.fromDDL(f"file_id bigint, record_no bigint, {_CLEAN_FIELDS}"))
 
-    def append(arrivals: DataFrame, batch_id: int) -> None:
-        if has_batch(table, batch_id):
-            return
+    def append(_: DataFrame, batch: MicroBatch) -> None:
         # The stream only says which files are new. The batch reader can then split the large ones.
-        exports = read_exports(spark, folder, wanted=_is_among(arrivals))
-        verdicts = materialize(exports.files, "verdicts")
-        report_refusals(verdicts)
-        table.add(clean_lines(exports.lines), verdicts, batch_id=batch_id)
+        for exports in unseen_exports(numbered(batch.paths()), table):
+            table.add(clean_lines(exports.lines), exports.files)
 
     reader = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA).option("recursiveFileLookup", True)
-    files = reader.option("maxFilesPerTrigger", MAX_FILES_PER_BATCH).load(folder)
-    arrivals = files.select("path", file_id_of(F.col("path")).alias("file_id"))
-    return start(arrivals, output, append, interval)
+    files = reader.option("maxFilesPerTrigger", MAX_FILES_PER_ROUND).option("maxFileAge", _ANY_AGE).load(folder)
+    return start(files.select("path"), output, append, interval)
 
 
 def audit_days(raw_lines: DataFrame, output: str, interval: Interval = None) -> StreamingQuery:
     """Keep ``daily_audit`` current: loaded and kept lines per order day. The state is one row per day."""
     table = Table(raw_lines.sparkSession, f"{output}/daily_audit", key=["order_date"])
-    # Each batch carries the days' running totals, so writing one twice changes nothing.
-    return start(daily_audit(raw_lines), output, lambda days, _: table.add(days), interval, mode="update")
+
+    def upsert(days: DataFrame, batch: MicroBatch) -> None:
+        # Each batch carries the days' running totals, so writing one twice changes nothing.
+        table.add(days, **batch.stamp_for(table))
+
+    return start(daily_audit(raw_lines), output, upsert, interval, mode="update")
 
 
 def roll_up_orders(raw_lines: DataFrame, output: str, interval: Interval = None) -> StreamingQuery:
@@ -63,18 +57,7 @@ def roll_up_orders(raw_lines: DataFrame, output: str, interval: Interval = None)
     """
     table = order_table(raw_lines.sparkSession, output)
 
-    def upsert(lines: DataFrame, batch_id: int) -> None:
-        add_once(table, batch_id, lambda: changed_orders(table, lines))
+    def upsert(lines: DataFrame, batch: MicroBatch) -> None:
+        batch.add_once(table, lambda: changed_orders(table, lines))
 
     return start(select_order_lines(clean_lines(raw_lines)), output, upsert, interval)
-
-
-def _is_among(arrivals: DataFrame) -> Column:
-    """The condition that ``file_id`` is one of a micro-batch's files."""
-    file_ids = []
-    for path, file_id in arrivals.collect():
-        if file_id is None:
-            log.warning("%s is left out: its name does not start with a file number", path)
-        else:
-            file_ids.append(f"{file_id}L")
-    return F.expr(f"file_id IN ({', '.join(file_ids)})") if file_ids else F.lit(False)

@@ -4,47 +4,61 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from basketcast.columns import ESTIMATES
 from basketcast.functions.days import week_start
-from basketcast.operators.evaluation import hit_rates, judge_logged
+from basketcast.operators.evaluation import hit_rates, judge_labelled
 from basketcast.operators.predictions import SCORE_KEY
+from basketcast.operators.samples import with_label
 from basketcast.operators.vocabulary import Vocabulary
 from basketcast.session import materialize
-from basketcast.sources.tables import Table, on_days_of
-from basketcast.streaming.running import Interval, add_once, start
+from basketcast.sources.tables import Table, edition_of, read_table
+from basketcast.streaming.running import Interval, MicroBatch, start
 
 WEEK_KEY = ("model_name", "week_start")
 MEANS = ("total_loss", "hit_rate_5", "hit_rate_10")
 
 
 def monitor_models(
-    scores: DataFrame, sequences: DataFrame, vocabulary: Vocabulary, output: str, interval: Interval = None
+    scores: DataFrame, sequences_path: str, vocabulary_path: str, output: str, interval: Interval = None
 ) -> StreamingQuery:
     """Keep ``weekly_metrics`` current: each model's loss and hit rates by the week of the predicted order.
 
+    The true values of the sequences are encoded once into ``labels``, and again only if the job starts with
+    other sequences or another vocabulary. A batch reads just the buckets of its own samples.
+
     A retry can repeat a prediction at any later time, so ``judged`` keeps all that were counted.
     Spark's streaming de-duplication would hold them on the executors for good, and would send all
     copies of a prediction to one task.
     """
     spark = scores.sparkSession
-    counted = Table(spark, f"{output}/judged", sort_by=["week_start"])
+    labels = Table(spark, f"{output}/labels", bucket_by="sample_id", sort_by=["sample_id"])
+    counted = Table(spark, f"{output}/judged", bucket_by="sample_id", sort_by=["sample_id"])
     weekly = Table(spark, f"{output}/weekly_metrics", key=WEEK_KEY)
 
-    def uncounted(batch: DataFrame) -> DataFrame:
+    def true_values() -> DataFrame:
+        labelled = with_label(read_table(spark, sequences_path), Vocabulary(read_table(spark, vocabulary_path)))
         week = week_start("target_date").alias("week_start")
-        judged = judge_logged(batch, sequences, vocabulary).select(*SCORE_KEY, week, "label_rank", "total_loss")
+        return labelled.select("sample_id", "label_no", *ESTIMATES.values(), week)
+
+    inputs = [edition_of(spark, path) for path in (sequences_path, vocabulary_path)]
+    labels.ensure(true_values, {"inputs": inputs}, reuse=True)
+
+    def uncounted(rows: DataFrame) -> DataFrame:
+        judged = judge_labelled(rows, labels.read(near=rows))
+        judged = judged.select(*SCORE_KEY, "week_start", "label_rank", "total_loss")
         if not counted.exists():
             return judged
         judged = materialize(judged, "judged")
-        return judged.join(counted.read().where(on_days_of(judged, "week_start")), list(SCORE_KEY), "left_anti")
+        return judged.join(counted.read(near=judged), list(SCORE_KEY), "left_anti")
 
     def changed_weeks() -> DataFrame:
         metrics = F.count("*").alias("n_samples"), F.avg("total_loss").alias("total_loss"), *hit_rates()
         added = counted.last_written().groupBy(*WEEK_KEY).agg(*metrics)
         return _pooled(added.unionByName(weekly.look_up(added.select(*WEEK_KEY)))) if weekly.exists() else added
 
-    def update(batch: DataFrame, batch_id: int) -> None:
-        add_once(counted, batch_id, lambda: uncounted(batch))
-        add_once(weekly, batch_id, changed_weeks)
+    def update(rows: DataFrame, batch: MicroBatch) -> None:
+        batch.add_once(counted, lambda: uncounted(rows))
+        batch.add_once(weekly, changed_weeks)
 
     return start(scores, output, update, interval)
 

@@ -18,7 +18,7 @@ from basketcast.operators.sequences import (
     select_series_columns,
 )
 from basketcast.sources.tables import Table
-from basketcast.streaming.running import Interval, add_once, start
+from basketcast.streaming.running import Interval, MicroBatch, start
 
 
 def maintain_sequences(
@@ -29,17 +29,18 @@ def maintain_sequences(
     Series only grow, so every outdated row is superseded by a row of the same key.
     """
     spark = orders.sparkSession
-    seen = Table(spark, f"{output}/orders")
+    seen = Table(spark, f"{output}/orders", bucket_by="customer_id", sort_by=["customer_id"])
     sequences = Table(spark, f"{output}/sequences", key=within_split(orders, "customer_id", "seq_no"))
 
     def touched_sequences() -> DataFrame:
         if not sequences.exists():
             return build_sequences(seen.read(), scaler, history_len)
-        return rebuild_sequences(seen.read(), seen.last_written(), scaler, history_len)
+        arrived = seen.last_written()
+        return rebuild_sequences(seen.read(near=arrived), arrived, scaler, history_len)
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        add_once(seen, batch_id, lambda: batch)
-        add_once(sequences, batch_id, touched_sequences)
+    def upsert(rows: DataFrame, batch: MicroBatch) -> None:
+        batch.add_once(seen, lambda: rows)
+        batch.add_once(sequences, touched_sequences)
 
     return start(select_series_columns(orders), output, upsert, interval)
 
@@ -51,8 +52,9 @@ def maintain_forecasts(orders: DataFrame, bundle: Bundle, output: str, interval:
     A batch is cut down to that size before it meets this state, so a busy account is no hot spot.
     """
     spark, history_len = orders.sparkSession, bundle.settings.history_len
-    remembered = Table(spark, f"{output}/recent_orders", key=["customer_id"])
-    forecasts = Table(spark, f"{output}/forecasts", key=["customer_id"])
+    key = ["customer_id"]
+    remembered = Table(spark, f"{output}/recent_orders", key=key, bucket_by="customer_id", sort_by=key)
+    forecasts = Table(spark, f"{output}/forecasts", key=key)
 
     def touched_customers(batch: DataFrame) -> DataFrame:
         counts = batch.groupBy("customer_id").agg(F.count("*").alias("n_orders"))
@@ -65,8 +67,8 @@ def maintain_forecasts(orders: DataFrame, bundle: Bundle, output: str, interval:
         histories = histories_from_recent(remembered.last_written(), bundle.scaler, history_len)
         return as_forecasts(bundle.predict(histories), bundle.vocabulary, bundle.scaler, carry=["n_orders"])
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        add_once(remembered, batch_id, lambda: touched_customers(batch))
-        add_once(forecasts, batch_id, renewed_forecasts)
+    def upsert(rows: DataFrame, batch: MicroBatch) -> None:
+        batch.add_once(remembered, lambda: touched_customers(rows))
+        batch.add_once(forecasts, renewed_forecasts)
 
     return start(select_series_columns(orders), output, upsert, interval)

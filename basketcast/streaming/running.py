@@ -1,7 +1,9 @@
 """Starting streaming jobs, applying each micro-batch exactly once, and replaying data at rest."""
 
 import datetime
+import json
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +20,46 @@ DELIVERIES = 3
 Interval = datetime.timedelta | None
 
 
+@dataclass(frozen=True)
+class MicroBatch:
+    """One micro-batch of the stream whose checkpoint is in the folder ``checkpoint``."""
+
+    spark: SparkSession
+    checkpoint: str
+    batch_id: int
+
+    def stamp_for(self, table: Table) -> dict[str, int | str]:
+        """The notes that tie an addition to this batch; fails if the table was filled from another checkpoint.
+
+        Batch ids start again in a new checkpoint, so there they would say nothing about what the table holds.
+        """
+        stream_id = json.loads(self._read("metadata"))["id"]
+        if table.notes().get("stream_id", stream_id) != stream_id:
+            raise RuntimeError(f"{table.path} was filled from another checkpoint; restore that or use a new output")
+        return {"stream_id": stream_id, "batch_id": self.batch_id}
+
+    def add_once(self, table: Table, rows: Callable[[], DataFrame]) -> None:
+        """Add rows unless the table has this batch already, as it may when Spark repeats one after a failure."""
+        stamp = self.stamp_for(table)
+        if table.notes().get("batch_id", -1) < self.batch_id:
+            table.add(rows(), **stamp)
+
+    def paths(self) -> DataFrame:
+        """The ``path`` of each file that a file stream logged for this batch. Empty files show up nowhere else."""
+        first, last = self._log_offset(self.batch_id - 1) + 1, self._log_offset(self.batch_id)
+        entries = [f"{self.checkpoint}/sources/0/{offset}" for offset in range(first, last + 1)]
+        files = Files(self.spark, self.checkpoint)
+        entries = [entry if files.exists(entry) else f"{entry}.compact" for entry in entries]
+        logged = self.spark.read.schema("path string, batchId bigint").json(entries)
+        return logged.where(F.col("batchId") >= first).select("path").distinct()
+
+    def _log_offset(self, batch_id: int) -> int:
+        return json.loads(self._read(f"offsets/{batch_id}").splitlines()[-1])["logOffset"] if batch_id >= 0 else -1
+
+    def _read(self, name: str) -> bytes:
+        return Files(self.spark, self.checkpoint).read(f"{self.checkpoint}/{name}")
+
+
 def watch_parquet(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
     """The rows of the Parquet files that arrive anywhere below ``folder``."""
     return spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(folder)
@@ -26,32 +68,27 @@ def watch_parquet(spark: SparkSession, folder: str, schema: StructType | str) ->
 def start(
     stream: DataFrame,
     output: str,
-    apply_batch: Callable[[DataFrame, int], None],
+    apply_batch: Callable[[DataFrame, MicroBatch], None],
     interval: Interval,
     mode: str = "append",
 ) -> StreamingQuery:
     """Start a job or restart it where it stopped. Its checkpoint lives beside the tables it belongs to."""
     trigger = {"availableNow": True} if interval is None else {"processingTime": f"{interval.total_seconds()} seconds"}
+    checkpoint = f"{output}/checkpoint"
+
+    @temporary_tables()
+    def apply(rows: DataFrame, batch_id: int) -> None:
+        apply_batch(rows, MicroBatch(stream.sparkSession, checkpoint, batch_id))
+
     return (
         stream.writeStream.outputMode(mode)
-        .option("checkpointLocation", f"{output}/checkpoint")
-        .foreachBatch(temporary_tables()(apply_batch))
+        .option("checkpointLocation", checkpoint)
+        .foreachBatch(apply)
         .trigger(**trigger)
         .start()
     )
 
 
-def has_batch(table: Table, batch_id: int) -> bool:
-    """Whether the table holds this micro-batch already, as it may when Spark repeats one after a failure."""
-    return table.notes().get("batch_id", -1) >= batch_id
-
-
-def add_once(table: Table, batch_id: int, rows: Callable[[], DataFrame]) -> None:
-    """Add a micro-batch's rows unless the table has them; the batch id is committed with the rows."""
-    if not has_batch(table, batch_id):
-        table.add(rows(), batch_id=batch_id)
-
-
 def replay(rows: DataFrame, start_job: Callable[[DataFrame], StreamingQuery], deliveries: int = DELIVERIES) -> None:
     """Backfill a streaming job from a table at rest.
 

@@ -11,22 +11,25 @@ from basketcast.operators.orders import roll_up
 from basketcast.operators.predictions import as_forecasts
 from basketcast.operators.scaling import Scaler
 from basketcast.operators.sequences import build_sequences
-from basketcast.queries.data_folder import load, stored_bundle, stored_vocabulary
+from basketcast.queries.data_folder import load, stored_bundle, table_path
 from basketcast.queries.streams_sql import STREAM_MODEL_MONITOR
 from basketcast.session import small_table
 from basketcast.sources.tables import Table, Versions, read_table
 from basketcast.streaming.lines import audit_days, ingest_exports, roll_up_orders
 from basketcast.streaming.monitoring import monitor_models
 from basketcast.streaming.orders import maintain_forecasts, maintain_sequences
-from basketcast.streaming.running import replay
+from basketcast.streaming.running import replay, watch_parquet
 from tests.support import (
     ORDER_SCHEMA,
     assert_matches_sql,
     assert_same_rows,
     export_text,
+    files_below,
+    other_buckets_unreadable,
     random_lines,
     random_orders,
     raw_lines,
+    stored,
 )
 
 
@@ -41,7 +44,8 @@ def with_crashes(monkeypatch):
 
     def wrap(start_job):
         def start_twice(*arguments):
-            with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up crash"):
+            crash = StreamingQueryException, InterruptedError
+            with monkeypatch.context() as patch, pytest.raises(crash, match="made-up crash"):
                 patch.setattr(Versions, "finish", finish_and_crash)
                 start_job(*arguments).awaitTermination()
             return start_job(*arguments)
@@ -51,6 +55,10 @@ def with_crashes(monkeypatch):
     return wrap
 
 
+def verdicts_of(table):
+    return sorted((row.path.rpartition("/")[2], row.accepted) for row in table.receipts().collect())
+
+
 def test_order_roll_up(spark, tmp_path, with_crashes):
     raw = raw_lines(spark, random_lines(120, seed=4))
     replay(raw, with_crashes(lambda lines: roll_up_orders(lines, str(tmp_path))), deliveries=2)
@@ -80,9 +88,9 @@ def test_forecasts(spark, tiny_data, tmp_path, with_crashes):
 
 
 def test_model_monitor(spark, tiny_data, tmp_path, with_crashes):
-    scores, sequences = (load(spark, tiny_data, name) for name in ("model_scores", "stored_sequences"))
-    vocabulary = stored_vocabulary(spark, tiny_data)
-    job = with_crashes(lambda stream: monitor_models(stream, sequences, vocabulary, str(tmp_path)))
+    scores = load(spark, tiny_data, "model_scores")
+    paths = [table_path(tiny_data, name) for name in ("stored_sequences", "product_vocab")]
+    job = with_crashes(lambda stream: monitor_models(stream, *paths, str(tmp_path)))
     replay(scores.union(scores), job, deliveries=2)
     assert_matches_sql(read_table(spark, f"{tmp_path}/weekly_metrics"), tiny_data, STREAM_MODEL_MONITOR)
 
@@ -103,7 +111,59 @@ def test_ingestion_takes_each_file_once_and_goes_on_past_refused_ones(spark, tmp
     (inbox / "3.csv").write_text(export_text([{}]))
     with_crashes(ingest_exports)(spark, str(inbox), str(tmp_path)).awaitTermination()
     assert sorted(table.read().select("file_id", "record_no").collect()) == [(3, 1), (7, 1), (7, 3)]
-    assert sorted(table.receipts().select("file_id", "accepted").collect()) == [(2, False), (3, True), (7, True)]
+    assert verdicts_of(table) == [("2.csv", False), ("3.csv", True), ("7.csv", True), ("readme.txt", False)]
+
+
+def test_ingestion_reports_empty_files_and_taken_numbers_and_survives_a_new_checkpoint(spark, tmp_path, caplog):
+    inbox, table = tmp_path / "inbox", Table(spark, f"{tmp_path}/clean_lines")
+    inbox.mkdir()
+
+    def deliver(n_lines_by_name):
+        for name, n_lines in n_lines_by_name.items():
+            (inbox / name).write_text(export_text([{}] * n_lines) if n_lines else "")
+        ingest_exports(spark, str(inbox), str(tmp_path)).awaitTermination()
+
+    deliver({"7.csv": 1, "7_twin.csv": 2})
+    deliver({"8.csv": 0})
+    assert "export 8 refused: it lacks customer_id" in caplog.text
+    assert "export 7 refused: its number is taken" in caplog.text
+    (tmp_path / "checkpoint").rename(tmp_path / "former-checkpoint")
+    deliver({"7_again.csv": 2, "8_mended.csv": 1, "9.csv": 1})
+
+    assert sorted(table.read().select("file_id", "record_no").collect()) == [(7, 1), (8, 1), (9, 1)]
+    assert [name for name, accepted in verdicts_of(table) if not accepted] == ["7_again.csv", "7_twin.csv", "8.csv"]
+
+
+def test_a_table_refuses_the_batches_of_another_checkpoint(spark, tmp_path):
+    replay(raw_lines(spark, [{}]), lambda lines: roll_up_orders(lines, str(tmp_path)), deliveries=1)
+    (tmp_path / "checkpoint").rename(tmp_path / "former-checkpoint")
+    with pytest.raises(StreamingQueryException, match="filled from another checkpoint"):
+        replay(raw_lines(spark, [{"order_id": "O2"}]), lambda lines: roll_up_orders(lines, str(tmp_path)), deliveries=1)
+
+
+@pytest.mark.parametrize("state", ["orders", "recent_orders", "labels", "judged"])
+def test_a_batch_of_one_key_opens_one_bucket_of_the_state(spark, tiny_data, tmp_path, state):
+    source, key = ("stored_orders", "customer_id") if "orders" in state else ("model_scores", "sample_id")
+    rows, output = load(spark, tiny_data, source), tmp_path / "output"
+
+    def run(batch, name):
+        stored(batch, tmp_path / "inbox" / name)
+        stream = watch_parquet(spark, f"{tmp_path}/inbox", rows.schema)
+        if state == "orders":
+            return maintain_sequences(stream, Scaler.unfitted(), str(output))
+        if state == "recent_orders":
+            return maintain_forecasts(stream, stored_bundle(spark, tiny_data), str(output))
+        paths = [table_path(tiny_data, name) for name in ("stored_sequences", "product_vocab")]
+        return monitor_models(stream, *paths, str(output))
+
+    run(rows, "first").awaitTermination()
+    grown = Table(spark, str(output / state.replace("labels", "judged")))
+    value, labels = grown.read().first()[key], files_below(output / "labels")
+    renamed = rows.withColumn("order_id" if "orders" in state else "model_name", F.lit("new"))
+    with other_buckets_unreadable(output / state, key, value):
+        run(renamed.where(F.col(key) == value).limit(1), "second").awaitTermination()
+    assert grown.last_written().select(key).collect() == [(value,)]
+    assert files_below(output / "labels") == labels
 
 
 @pytest.mark.parametrize("n_lines", [0, 9])
