@@ -59,6 +59,8 @@ def _parser() -> argparse.ArgumentParser:
     add(_evaluate, "bundle", "sequences")
     add(_score, "bundle", "sequences", "output")
     add(_forecast, "bundle", "orders", "output")
+    add(_check_forecasts, "bundle", "lines", "exports", "output")
+    add(_load, "file", "output")
     add(_quarantine, "lines", "output")
     for job in (add(_append, "exports", "output"), add(_merge, "exports", "output")):
         job.add_argument("--start-from", metavar="LINES", help="first replace the table by one made from these lines")
@@ -133,6 +135,17 @@ def _forecast(spark: SparkSession, arguments: Arguments) -> None:
     forecasting.forecast_from_bundle(spark, arguments.bundle, arguments.orders, arguments.output)
 
 
+def _check_forecasts(spark: SparkSession, arguments: Arguments) -> None:
+    """Forecast from raw lines and set each forecast beside the order that later exports bring."""
+    bundle = Bundle.load(spark, arguments.bundle)
+    forecasting.check_forecasts(spark, bundle, arguments.lines, arguments.exports, arguments.output)
+
+
+def _load(spark: SparkSession, arguments: Arguments) -> None:
+    """Store one merged CSV file as a raw line table and report its control sums."""
+    loading.load_merged_file(spark, arguments.file, arguments.output)
+
+
 def _quarantine(spark: SparkSession, arguments: Arguments) -> None:
     """Store the raw lines that reach no order, with the reason."""
     loading.quarantine_lines(spark, arguments.lines, arguments.output)

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketcast.columns import ESTIMATES
+from basketcast.columns import ESTIMATES, ORDER_SORT
 from basketcast.functions.days import unlog_days, week_start
 from basketcast.functions.scores import all_finite, is_finite, kth_highest, ranked_down_to
 from basketcast.operators.projection import with_column_once
@@ -83,6 +83,30 @@ def as_forecasts(
     return vocabulary.decode(forecasts, top_products=F.slice("top_products", 1, FORECAST_PRODUCTS))
 
 
+def with_outcomes(forecasts: DataFrame, new_orders: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Add each customer's first new order from ``last_hist_date`` on, and how well it was forecast; else nulls.
+
+    ``is_hit`` says whether its first product was named, an unlisted one as '<UNK>'. ``days_late`` is negative
+    for an order that came early.
+    """
+    order = F.struct(*ORDER_SORT, "num_skus", "total_qty", F.get("products", 0).alias("opener"))
+    # Only a day's first order can be an outcome, so no customer brings more rows to the join than there are days.
+    firsts = new_orders.groupBy("customer_id", "order_date").agg(F.min(order).alias("actual"))
+    since = forecasts.select("customer_id", "last_hist_date")
+    later = firsts.join(since, "customer_id").where("order_date >= last_hist_date")
+    outcomes = later.groupBy("customer_id").agg(F.min("actual").alias("actual"))
+    outcomes = vocabulary.decode(vocabulary.encode(outcomes, opener=F.col("actual.opener")), opener=F.col("opener"))
+    return forecasts.join(outcomes, "customer_id", "left").select(
+        *forecasts.columns,
+        F.col("actual.order_id").alias("actual_order_id"),
+        F.col("actual.order_date").alias("actual_date"),
+        F.col("actual.num_skus").alias("actual_num_skus"),
+        F.col("actual.total_qty").alias("actual_total_qty"),
+        F.array_contains("top_products", F.col("opener")).alias("is_hit"),
+        F.datediff("actual.order_date", "expected_date").alias("days_late"),
+    )
+
+
 def route_demand(predictions: DataFrame, scaler: Scaler) -> DataFrame:
     """The expected orders, lines and quantity per sales route and week."""
     return (

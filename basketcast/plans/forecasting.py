@@ -7,10 +7,11 @@ from basketcast.columns import ESTIMATES, within_split
 from basketcast.models.bundle import Bundle
 from basketcast.models.network import Network
 from basketcast.operators.evaluation import judge, summarize
-from basketcast.operators.predictions import as_forecasts
+from basketcast.operators.predictions import as_forecasts, with_outcomes
 from basketcast.operators.samples import with_label
 from basketcast.operators.scaling import Scaler
 from basketcast.operators.vocabulary import Vocabulary
+from basketcast.plans.incremental import merge_exports, order_table, start_order_table
 from basketcast.session import spread
 from basketcast.sources.tables import Table, read_table
 
@@ -51,6 +52,14 @@ def forecast_from_bundle(spark: SparkSession, bundle_path: str, orders_path: str
     return forecast_orders(spark, Bundle.load(spark, bundle_path), orders_path, output)
 
 
+def check_forecasts(spark: SparkSession, bundle: Bundle, lines_path: str, exports_path: str, output: str) -> DataFrame:
+    """Store ``forecasts`` from the raw lines alone, then merge the exports and store their ``forecast_outcomes``."""
+    start_order_table(spark, lines_path, output)
+    forecasts = forecast_orders(spark, bundle, order_table(spark, output).path, output)
+    new_orders = merge_exports(spark, exports_path, output).where(F.col("change_kind") == "inserted")
+    return Table(spark, f"{output}/forecast_outcomes").replace(with_outcomes(forecasts, new_orders, bundle.vocabulary))
+
+
 def _spread_in_runs(sequences: DataFrame) -> DataFrame:
     """Spread sequences so that runs of 64 overlapping windows stay together."""
     return spread(sequences, "customer_id", F.shiftright("seq_no", 6))

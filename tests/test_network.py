@@ -3,6 +3,7 @@
 import collections
 import datetime
 import math
+from unittest import mock
 
 import numpy as np
 import pytest
@@ -15,6 +16,7 @@ from basketcast.models.partial_sums import FAN_IN, PartialSums
 from basketcast.models.training import objective
 from basketcast.queries import models
 from basketcast.queries.data_folder import load
+from basketcast.queries.exports_sql import MERGE_EXPORTS_INTO_ORDERS
 from basketcast.queries.samples_sql import ENCODE_FIXED_SHAPE_SAMPLES
 from basketcast.queries.sequences_sql import LATEST_CUSTOMER_HISTORIES
 from tests.support import assert_same_rows, run_sql, vocabulary_of
@@ -82,11 +84,22 @@ def test_scores_and_their_evaluation(spark, tiny_data, by_hand):
     expected = [dict(zip(scored.columns, (sample["sample_id"], *output))) for sample, output in zip(samples, outputs)]
     assert_same_rows(scored, expected)
 
-    losses = collections.defaultdict(list)
-    for sample, (logits, *_) in zip(samples, outputs):
-        losses[sample["split"]].append(-math.log(softmax(logits)[sample["label_no"]]))
-    found = dict(models.evaluate_stored_network(spark, tiny_data).select("split", "product_loss").collect())
-    assert found == pytest.approx({split: np.mean(values) for split, values in losses.items()})
+    judged = collections.defaultdict(list)
+    for sample, (logits, skus, qty, days) in zip(samples, outputs):
+        miss = abs(qty - sample["target_total_qty"])
+        losses = [
+            -math.log(softmax(logits)[sample["label_no"]]),
+            miss**2 / 2 if miss <= 1 else miss - 0.5,
+            (skus - sample["target_num_skus"]) ** 2,
+            (days - sample["days_until_next"]) ** 2,
+        ]
+        ahead = np.argsort(np.negative(logits), stable=True).tolist().index(sample["label_no"])
+        judged[sample["split"]].append([*losses, np.dot(losses, [5, 2, 1, 0.5]), ahead < 5, ahead < 10])
+    names = "n_samples product_loss quantity_loss skus_loss days_loss total_loss hit_rate_5 hit_rate_10".split()
+    report = models.evaluate_stored_network(spark, tiny_data)
+    assert report.columns == ["split", *names]
+    found = {split: values for split, *values in report.collect()}
+    assert found == {split: pytest.approx([len(rows), *np.mean(rows, 0)]) for split, rows in judged.items()}
 
 
 def test_forecasts_and_their_sums_per_route(spark, tiny_data, by_hand):
@@ -160,3 +173,30 @@ def test_partial_sums_of_many_partitions_are_merged_on_the_executors(spark):
     count, parities = PartialSums(spark.range(25, numPartitions=FAN_IN + 3)).total(terms)
     assert (count, parities.tolist()) == (25, [13, 12])
     assert PartialSums(spark.range(0)).total(terms) is None
+
+
+def test_large_sums_reach_the_application_as_one_row(spark):
+    rows = spark.range(4, numPartitions=4)
+    with mock.patch.object(type(rows), "toArrow", autospec=True, side_effect=type(rows).toArrow) as collect:
+        (total,) = PartialSums(rows).total(lambda batches: ([np.ones(3)] for _ in batches), large=True)
+    assert (total.tolist(), collect.call_args.args[0].count()) == ([4, 4, 4], 1)
+
+
+def test_forecasts_beside_the_orders_that_came(spark, data):
+    checked = {row.customer_id: row for row in models.check_forecasts_against_new_orders(spark, data).collect()}
+    listed = set(run_sql(data, "FROM product_vocab")["product_code"].to_pylist())
+    old, new = collections.defaultdict(list), collections.defaultdict(list)
+    in_order = f"FROM ({MERGE_EXPORTS_INTO_ORDERS}) ORDER BY order_date, order_id, employee_id, route_id"
+    for order in run_sql(data, in_order).to_pylist():
+        (new if order["change_kind"] == "inserted" else old)[order["customer_id"]].append(order)
+
+    assert checked.keys() == {customer for customer, orders in old.items() if len(orders) >= 15}
+    assert {row.is_hit for row in checked.values()} == {True, False, None}
+    for customer, row in checked.items():
+        assert row.last_hist_date == old[customer][-1]["order_date"]
+        expected = [None] * 6
+        if came := next((order for order in new[customer] if order["order_date"] >= row.last_hist_date), None):
+            opener = came["products"][0] if came["products"][0] in listed else "<UNK>"
+            expected = [came[name] for name in ("order_id", "order_date", "num_skus", "total_qty")]
+            expected += [opener in row.top_products, (came["order_date"] - row.expected_date).days]
+        assert list(row[7:]) == [pytest.approx(value) if isinstance(value, float) else value for value in expected]
