@@ -45,6 +45,7 @@ SECRET_LABEL = r"""(?i:passw(?:or)?d|pwd|secret|token|(?:api|access|secret)[_-]?
 KEY_PREFIX = r"A[KS]IA(?=[A-Z0-9]{16})|gh[opsu]_|[rs]k_(?:live|test)_|xox[abp]-"
 
 _NUMBER_START, _NUMBER_END = r"(?<![0-9][.-])", r"(?![.-]?[0-9])"
+_NAME_PART = r"[\p{IsLatin}0-9.%+_-]"
 _MONTH, _YEAR = f"(?:{'|'.join(MONTHS)})", "(?:19|20)[0-9]{2}"
 
 
@@ -221,7 +222,7 @@ def _iban_layout(length: int, countries: str) -> str:
 
 # Where several formats match at one place, the first of them counts.
 FORMATS = (
-    Format("email", r"(?<![.%+_-])[\p{L}0-9.%+_-]++@(?:[\p{L}0-9-]{1,63}\.){1,8}\p{L}{2,63}", _email),
+    Format("email", f"(?<!{_NAME_PART}){_NAME_PART}++@" + r"(?:[\p{L}0-9-]{1,63}\.){1,8}[A-Za-z]{2,63}", _email),
     Format("secret", rf"{SECRET_LABEL}(?=[A-Za-z_+/-]*+[0-9])[\w+/-]{{8,}}+|(?:{KEY_PREFIX})[\w-]{{16,}}+", _secret),
     Format("iban", f"(?=[A-Z]{{2}}[0-9]){_number(*(_iban_layout(*row) for row in IBAN_COUNTRIES.items()))}", _iban),
     Format(
