@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketcast.llm.batches import Batches, chunks, readable
-from basketcast.llm.groups import salt, salted_lookup
+from basketcast.llm.groups import salted_lookup
 from basketcast.llm.html_tokens import parse_page
 from basketcast.llm.main_text import main_text
 from basketcast.llm.wrappers import Term
@@ -19,7 +19,7 @@ WRAPPERS = "host string, n_pages long, wrapper binary"
 # A task holds the wrappers of at most this many hosts, and prunes one after this many alignments.
 HOSTS_PER_TASK = 256
 PRUNE_EVERY = 64
-# The partial wrappers of a host are first merged by this many tasks.
+# The partial wrappers of a host are first merged by this many tasks. A repeated task sends its own to the same one.
 MERGE_SALTS = 16
 # Wrappers are broadcast up to this total size, which spares the pages a shuffle. Beyond it they are joined.
 MAX_BROADCAST_BYTES = 16 << 20
@@ -40,7 +40,7 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
         return _aligned((row["host"], Term.unpack(row["wrapper"])) for batch in batches for row in batch.to_pylist())
 
     wrappers = _with_hosts(pages).where("host != ''").select("host", "html").mapInArrow(from_pages, WRAPPERS)
-    for keys in (["host", salt("wrapper", MERGE_SALTS)], ["host"]):
+    for keys in (["host", F.spark_partition_id() % MERGE_SALTS], ["host"]):
         gathered = wrappers.repartition(*keys).sortWithinPartitions("host", "wrapper")
         wrappers = gathered.mapInArrow(from_wrappers, WRAPPERS)
     return materialize(wrappers.where("n_pages > 1"), "wrappers")

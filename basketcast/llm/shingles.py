@@ -53,13 +53,13 @@ def shingle_sets(docs: DataFrame, width: int) -> DataFrame:
     spark = docs.sparkSession
     texts = docs.select(F.col("doc_id").cast("long"), readable("text"))
     results = "n_shingles long, echoes array<long>"
-    survey = map_column(texts, F.col("text"), lambda: lambda some: _survey(some, width), results, ["doc_id"])
-    survey = materialize(survey, "shingle-counts")
+    sizes = map_column(texts, F.col("text"), lambda: lambda some: _size_up(some, width), results, ["doc_id"])
+    sizes = materialize(sizes, "shingle-counts")
 
-    echoes = survey.select(F.explode("echoes").alias("code")).groupBy("code").count()
+    echoes = sizes.select(F.explode("echoes").alias("code")).groupBy("code").count()
     top = echoes.where(F.col("count") >= COMMON_FROM).orderBy(F.desc("count"), "code").limit(MAX_COMMON).toArrow()
     common = spark.sparkContext.broadcast(pd.Series(top["count"].to_numpy(), top["code"].to_numpy()))
-    n_shingles = survey.agg(F.sum("n_shingles")).first()[0] or 0
+    n_shingles = sizes.agg(F.sum("n_shingles")).first()[0] or 0
     n_buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), math.ceil(n_shingles / SHINGLES_PER_BUCKET))
 
     def post(batches: Batches) -> Batches:
@@ -78,7 +78,7 @@ def shingle_sets(docs: DataFrame, width: int) -> DataFrame:
         .groupBy("doc_id")
         .agg(F.sort_array(F.collect_list(F.struct("frequency", "token", "weight"))).alias("shared"))
     )
-    return survey.join(shared, "doc_id", "left").select(
+    return sizes.join(shared, "doc_id", "left").select(
         "doc_id",
         "n_shingles",
         F.coalesce("shared.token", F.array()).alias("tokens"),
@@ -110,7 +110,7 @@ def _codes(hashes: np.ndarray) -> np.ndarray:
     return (hashes & CODE_MASK).astype("<i8")
 
 
-def _survey(texts: pa.Array, width: int) -> dict:
+def _size_up(texts: pa.Array, width: int) -> dict:
     """Each text's set size, and its echoes: the shingles that an earlier text of this chunk holds as well."""
     owners, hashes = distinct_shingles(texts, width)
     seen = pd.Index(hashes).duplicated()
