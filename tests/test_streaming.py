@@ -114,7 +114,8 @@ def test_ingestion_takes_each_file_once_and_goes_on_past_refused_ones(spark, tmp
     assert verdicts_of(table) == [("2.csv", False), ("3.csv", True), ("7.csv", True), ("readme.txt", False)]
 
 
-def test_ingestion_reports_empty_files_and_taken_numbers_and_survives_a_new_checkpoint(spark, tmp_path, caplog):
+def test_ingestion_with_empty_files_taken_numbers_and_a_new_checkpoint(spark, tmp_path, caplog, set_options):
+    set_options({"spark.sql.streaming.fileSource.log.compactInterval": 2})
     inbox, table = tmp_path / "inbox", Table(spark, f"{tmp_path}/clean_lines")
     inbox.mkdir()
 
