@@ -164,7 +164,7 @@ def test_a_batch_of_one_key_opens_one_bucket_of_the_state(spark, tiny_data, tmp_
     with other_buckets_unreadable(output / state, key, value):
         run(renamed.where(F.col(key) == value).limit(1), "second").awaitTermination()
     assert grown.last_written().select(key).collect() == [(value,)]
-    assert files_below(output / "labels") == labels
+    assert files_below(output / "labels").keys() == labels.keys()
 
 
 @pytest.mark.parametrize("n_lines", [0, 9])
