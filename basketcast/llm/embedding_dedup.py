@@ -15,7 +15,7 @@ from basketcast.llm.blocks import link_members
 from basketcast.llm.groups import one_row_per_id, with_group_values
 from basketcast.session import materialize
 
-TILE_VECTORS = 512
+TILE_VECTORS = 320
 # The nodes of one level of a tree draw their direction from this many, so a tree needs no storage.
 DIRECTIONS_PER_LEVEL = 16
 # However alike the vectors are, a level is expected to part at least a fifth of the pairs.
