@@ -32,8 +32,7 @@ def pseudonymize(docs: DataFrame, key: str, kinds: Collection[str] = KINDS) -> D
 def restore(docs: DataFrame, key: str, kinds: Collection[str] = KINDS) -> DataFrame:
     """Undo ``pseudonymize`` with the same key.
 
-    Numeric dates return with two-digit days and months. Those that put the month first may not return at all,
-    because their pseudonym can be a valid date with the day first.
+    Every value returns as it was written, except that a short month name whose pseudonym is May returns in full.
     """
     return with_fields(docs, _rewritten(F.col("text").cast("string"), Feistel(key, inverse=True), kinds))
 

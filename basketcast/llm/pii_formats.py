@@ -1,6 +1,6 @@
 """The kinds of personal data: how each is written, when it is valid, and how it is permuted within its format."""
 
-import datetime
+import operator
 import string
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
@@ -12,10 +12,13 @@ from basketcast.llm.expressions import let, total
 from basketcast.llm.feistel import Feistel
 
 MONTHS = "January February March April May June July August September October November December".split()
+SHORT_MONTHS = [month[:3] for month in MONTHS]
 
-# The 73,049 days of the years 1900 to 2099, as two digits.
-FIRST_DAY = datetime.date(1900, 1, 1)
-DAY_RADICES = [17, 4297]
+# A date's year, month and day each stay between two of these bounds. So they keep their widths, and a day that cannot
+# be taken for a month never becomes one that can.
+DATE_BOUNDS = [[1900, 2100], [1, 10, 13], [1, 10, 13, 32]]
+# One permutation in 29 at most lands on a day that does not exist, so this many in a row practically never do.
+MAX_DATE_STEPS = 32
 
 # The countries that use each length of international bank account number.
 IBAN_COUNTRIES = {
@@ -46,7 +49,8 @@ KEY_PREFIX = r"A[KS]IA(?=[A-Z0-9]{16})|gh[opsu]_|[rs]k_(?:live|test)_|xox[abp]-"
 
 _NUMBER_START, _NUMBER_END = r"(?<![0-9][.-])", r"(?![.-]?[0-9])"
 _NAME_PART = r"[\p{IsLatin}0-9.%+_-]"
-_MONTH, _YEAR = f"(?:{'|'.join(MONTHS)})", "(?:19|20)[0-9]{2}"
+_MONTH, _YEAR = f"(?:{'|'.join(MONTHS + SHORT_MONTHS)})", "(?:19|20)[0-9]{2}"
+_FIELD = "[0-9A-Za-z]+"
 
 
 class Format(NamedTuple):
@@ -69,10 +73,10 @@ def _numbers(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit("[0-9]+"), 0).cast("array<long>")
 
 
-def _laid_out(digits: Column, layout: Column) -> Column:
-    """``layout`` with its digits replaced by as many others."""
-    between = F.split(layout, "[0-9]")
-    return F.array_join(F.zip_with(between, digits, lambda gap, digit: F.concat_ws("", gap, digit)), "")
+def _laid_out(parts: Column, layout: Column, part_pattern: str = "[0-9]") -> Column:
+    """``layout`` with its parts, by default its digits, replaced by as many others."""
+    between = F.split(layout, part_pattern)
+    return F.array_join(F.zip_with(between, parts, lambda gap, part: F.concat_ws("", gap, part)), "")
 
 
 def _permuted_digits(digits: Column, n_kept: Column | int, cipher: Feistel, tweak: str) -> Column:
@@ -185,31 +189,53 @@ def _phone(value: Column, cipher: Feistel) -> Column:
     return _laid_out(_permuted_digits(digits, n_kept, cipher, "phone"), value)
 
 
+def _is_date(date: Column) -> Column:
+    return F.array_join(date.cast("array<string>"), "-").try_cast("date").isNotNull()
+
+
+def _permuted_date(date: Column, cipher: Feistel) -> Column:
+    """Another real year, month and day within the same ``DATE_BOUNDS``; unreal ones are permuted again."""
+
+    def span(number: Column, bounds: Column) -> Column:
+        lowest = F.array_max(F.filter(bounds, lambda bound: bound <= number))
+        beyond = F.array_min(F.filter(bounds, lambda bound: bound > number))
+        return F.struct(lowest.alias("lowest"), (beyond - lowest).alias("radix"))
+
+    def walk(spans: Column) -> Column:
+        def step(reached: Column, n_steps: Column) -> Column:
+            moved = cipher.permute(F.zip_with(reached, spans["lowest"], operator.sub), spans["radix"], "date")
+            arrived = (n_steps > 0) & _is_date(reached)
+            return F.when(arrived, reached).otherwise(F.zip_with(moved, spans["lowest"], operator.add))
+
+        return F.aggregate(F.sequence(F.lit(0), F.lit(MAX_DATE_STEPS - 1)), date, step)
+
+    return let(F.zip_with(date, F.lit(DATE_BOUNDS), span), walk)
+
+
 def _date(value: Column, cipher: Feistel) -> Column:
     """Numeric dates that end in the year are read day first, or month first if only that gives a date."""
-    first, second, third = (F.get(_numbers(value), part) for part in range(3))
-    named_month = F.array_position(F.lit(MONTHS), F.regexp_extract(value, "[A-Za-z]+", 0))
-    year_first, separator = value.rlike("^[0-9]{4}"), F.regexp_extract(value, "[./-]", 0)
-    readings = (
-        (value.rlike("^[A-Z]"), (second, named_month, first), "MMMM d, yyyy"),
-        (named_month > 0, (second, named_month, first), "d MMMM yyyy"),
-        (year_first, (first, second, third), "yyyy-MM-dd"),
-        (~year_first & third.isNotNull(), (third, second, first), "dd-MM-yyyy"),
-        (~year_first & third.isNotNull(), (third, first, second), "MM-dd-yyyy"),
-    )
-
-    def read(applies: Column, parts: Sequence[Column], layout: str) -> Column:
-        day = F.datediff(F.concat_ws("-", *parts).try_cast("date"), F.lit(FIRST_DAY.isoformat()))
-        return F.when(applies & day.isNotNull(), F.struct(day.alias("day"), F.lit(layout).alias("layout")))
-
-    def replace(reading: Column) -> Column:
-        radix = DAY_RADICES[1]
-        digits = F.array(F.floor(reading["day"] / radix), reading["day"] % radix)
-        moved = cipher.permute(digits, F.lit(DAY_RADICES), "date")
-        day = F.date_add(F.lit(FIRST_DAY.isoformat()), let(moved, lambda new: new[0] * radix + new[1]).cast("int"))
-        return F.replace(F.call_function("date_format", day, reading["layout"]), F.lit("-"), separator)
-
-    return let(F.coalesce(*(read(*reading) for reading in readings)), replace)
+
+    def read(field: Column) -> Column:
+        return F.coalesce(field.try_cast("long"), F.array_position(F.lit(SHORT_MONTHS), F.left(field, F.lit(3))))
+
+    def spell(field: Column, number: Column) -> Column:
+        return (
+            F.when(field.isin(MONTHS), F.lit(MONTHS)[number - 1])
+            .when(field.isin(SHORT_MONTHS), F.lit(SHORT_MONTHS)[number - 1])
+            .otherwise(F.lpad(number.cast("string"), F.length(field), "0"))
+        )
+
+    def replace(written: Column) -> Column:
+        month_first = value.rlike("^[A-Z]") | (written[1] > 12)
+        # Where the year, the month and the day stand.
+        places = F.when(written[0] >= 100, F.lit([0, 1, 2])).when(month_first, F.lit([2, 0, 1]))
+        places = places.otherwise(F.lit([2, 1, 0]))
+        date = F.transform(places, lambda place: written[place])
+        moved = F.sort_array(F.arrays_zip(places.alias("place"), _permuted_date(date, cipher).alias("number")))
+        return F.when(_is_date(date), _laid_out(F.zip_with(fields, moved["number"], spell), value, _FIELD))
+
+    fields = F.regexp_extract_all(value, F.lit(_FIELD), 0)
+    return let(F.transform(fields, read), replace)
 
 
 def _number(*layouts: str) -> str:
@@ -238,7 +264,7 @@ FORMATS = (
             rf"{_YEAR}(?:-\d\d-|/\d\d/)\d\d",
             rf"\d\d?(?:\.\d\d?\.|/\d\d?/|-\d\d-){_YEAR}",
             rf"{_MONTH} \d\d?, {_YEAR}",
-            rf"\d\d? {_MONTH} {_YEAR}",
+            rf"\d\d?(?: {_MONTH} |-{_MONTH}-){_YEAR}",
         ),
         _date,
     ),
