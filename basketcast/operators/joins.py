@@ -1,13 +1,27 @@
-"""A join on a key of which a few values may hold a large share of the rows."""
+"""Joins on a key of which a few values may hold a large share of the rows."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketcast.session import limit
 
 MAX_HOT_GROUPS = 20_000
+# The rows of one key are dealt to at most this many tasks.
+SALTS = 1024
+
+
+def salt(spread_by: str, n_salts: Column | int = SALTS) -> Column:
+    """A repeatable number below ``n_salts`` that differs between the rows of a key."""
+    return F.pmod(F.xxhash64(spread_by), F.lit(n_salts)).cast("int")
+
+
+def salted_lookup(rows: DataFrame, table: DataFrame, key: str, spread_by: str) -> DataFrame:
+    """Left-join a ``table`` of any size with one row per ``key``, which is copied only to the salts that use it."""
+    salted = rows.withColumn("_salt", salt(spread_by))
+    copies = salted.select(key, "_salt").distinct().join(table, key)
+    return salted.join(copies, [key, "_salt"], "left").drop("_salt")
 
 
 def join_group_summary(rows: DataFrame, summary: DataFrame, group: Sequence[str], size: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StringType
 
 from basketcast.functions.constants import json_constant
+from basketcast.operators.joins import salted_lookup
 from basketcast.session import limit, materialize
 
 MAX_INLINE_BYTES = 8 << 20
@@ -17,7 +18,7 @@ class Lookup:
     """A table of unique keys and their values, with a default for all other keys.
 
     A table that is checked to be small travels with the plan as a constant, so arrays are
-    translated in place without a shuffle. A larger one is joined, with the same result.
+    translated in place without a shuffle. A larger one is joined on salted keys, with the same result.
     """
 
     def __init__(self, table: DataFrame, key: str, value: str, default: Column):
@@ -38,10 +39,7 @@ class Lookup:
             return rows.withColumns(
                 {name: _each(keys, depths[name], self._from_constant) for name, keys in targets.items()}
             )
-        keyed = rows.withColumns(targets)
-        if any(depths.values()):
-            return self._join_arrays(keyed, depths)
-        return functools.reduce(self._join_single, depths, keyed)
+        return self._join(rows.withColumns(targets), depths)
 
     def _collect_if_small(self) -> list[tuple[int, str]] | None:
         """Each entry's hash and its JSON text, or None when the table is too large to ship."""
@@ -65,17 +63,13 @@ class Lookup:
     def _find(self, entries: Column, key: Column) -> Column:
         return F.coalesce(F.try_element_at(entries, key.cast("string")), self._default)
 
-    def _join_single(self, rows: DataFrame, name: str) -> DataFrame:
-        joined = rows.join(self._entries, F.col(name).cast("string") == F.col("_key"), "left")
-        return joined.withColumn(name, F.coalesce("_value", self._default)).drop("_key", "_value")
-
-    def _join_arrays(self, rows: DataFrame, depths: dict[str, int]) -> DataFrame:
-        """Fetch each row's own entries by a join, whose hot keys adaptive execution splits."""
+    def _join(self, rows: DataFrame, depths: dict[str, int]) -> DataFrame:
+        """Fetch each row's own entries by a join that deals the rows of a frequent key to many tasks."""
         stored = materialize(rows.withColumn("_row", F.monotonically_increasing_id()), "lookup")
         keys = F.concat(*(_flat(F.col(name), depth) for name, depth in depths.items()))
+        wanted = stored.select("_row", F.explode(F.array_distinct(F.array_compact(keys))).alias("_key"))
         found = (
-            stored.select("_row", F.explode(F.array_distinct(keys)).alias("_key"))
-            .join(self._entries, "_key")
+            salted_lookup(wanted, self._entries, "_key", "_row")
             .groupBy("_row")
             .agg(F.map_from_entries(F.collect_list(F.struct("_key", "_value"))).alias("_found"))
         )
