@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from basketcast.llm.arrays import flat_values, owners_of, run_offsets
 from basketcast.llm.components import connected_components, smallest_reachable
-from basketcast.llm.groups import SALTS, salt, with_group_values
+from basketcast.llm.groups import with_group_values
+from basketcast.operators.joins import SALTS, salt
 from basketcast.session import materialize
 
 # Blocks that fill less than this share of a tile are packed together with others.

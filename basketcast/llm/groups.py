@@ -6,16 +6,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketcast.llm.expressions import columns_except
+from basketcast.operators.joins import salt
 from basketcast.session import materialize
 
-# The rows of one key are dealt to at most this many tasks.
-SALTS = 1024
-
-
-def salt(spread_by: str, n_salts: Column | int = SALTS) -> Column:
-    """A repeatable number below ``n_salts`` that differs between the rows of a key."""
-    return F.pmod(F.xxhash64(spread_by), F.lit(n_salts)).cast("int")
-
 
 def one_row_per_id(rows: DataFrame, key: str, *prefer: str) -> DataFrame:
     """The rows with a ``key``; of those that share one, the row that is greatest by the ``prefer`` columns.
@@ -40,13 +33,6 @@ def with_group_values(rows: DataFrame, keys: Sequence[str], spread_by: str, **va
     return salted.join(groups.withColumn("_salt", F.explode("_salt")), [*keys, "_salt"]).drop("_salt")
 
 
-def salted_lookup(rows: DataFrame, table: DataFrame, key: str, spread_by: str) -> DataFrame:
-    """Left-join a ``table`` of any size with one row per ``key``, which is copied only to the salts that use it."""
-    salted = rows.withColumn("_salt", salt(spread_by))
-    copies = salted.select(key, "_salt").distinct().join(table, key)
-    return salted.join(copies, [key, "_salt"], "left").drop("_salt")
-
-
 def with_running_total(rows: DataFrame, name: str, value: Column, order: Sequence[str], *keys: str) -> DataFrame:
     """Add the sum of ``value`` up to and including each row, by a unique ``order`` within non-null ``keys``.
 
