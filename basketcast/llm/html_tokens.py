@@ -77,7 +77,8 @@ def _describe(tag: str, attributes: str) -> tuple[str, bool]:
     if not _TELLING_ATTRIBUTE.search(attributes):
         return tag, tag in FURNITURE_TAGS
     values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
-    names = f"{values.get('class', '')} {values.get('id', '')}".split()
+    # The id of a heading is usually made from its title, as in "related-work", and says nothing of its part.
+    names = f"{values.get('class', '')} {'' if tag in HEADINGS else values.get('id', '')}".split()
     words = [[word.lower() for word in _NAME_WORD.findall(name)] for name in names]
     furniture = (
         tag in FURNITURE_TAGS
@@ -110,7 +111,7 @@ class _PageBuilder:
         elif tag in INLINE_TAGS or tag in CONTROL_TAGS:
             self._in_link |= tag == "a" and "href" in attributes.lower()
             if tag not in VOID_TAGS and not attributes.endswith("/"):
-                if tag in CONTROL_TAGS or tag in self._muted or _describe(tag, attributes)[1]:
+                if tag in CONTROL_TAGS or tag in self._muted or self._is_inline_furniture(tag, attributes):
                     self._muted.append(tag)
         elif tag not in ("html", "head", "body") and not self._within_control(tag):
             self._end_block()
@@ -137,6 +138,10 @@ class _PageBuilder:
             self._end_element()
         return self._open[0]
 
+    def _is_inline_furniture(self, tag: str, attributes: str) -> bool:
+        """In preformatted text, names such as "comment" only colour source code."""
+        return self._open[-1].tag != "pre" and _describe(tag, attributes)[1]
+
     def _within_control(self, tag: str) -> bool:
         """Whether a tag belongs to an open control. A paragraph or heading shows that the control was left unclosed."""
         return bool(self._muted) and self._muted[-1] in CONTROL_TAGS and tag != "p" and tag not in HEADINGS

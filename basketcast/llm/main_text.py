@@ -11,6 +11,8 @@ LANDMARKS = ("article", "main", "h1")
 # Wording belongs to the template once it was the same this often. Prose can agree by chance and needs more evidence.
 CONSTANT_FROM = 2
 CONSTANT_PROSE_FROM = 5
+# Within the article it must also be on more than this share of the pages, which the copies of one page are not.
+TEMPLATE_SHARE = 0.5
 # The share of its length with which constant wording, and a list of records such as comments, counts as article.
 CONSTANT_WEIGHT = 0.02
 RECORD_WEIGHT = 0.1
@@ -18,13 +20,20 @@ RECORD_WEIGHT = 0.1
 DOMINANT_SHARE = 0.6
 # If more of an article than this never varies, the host's pages are copies of one another rather than one template.
 COPIES_SHARE = 0.5
+# Text outside any landmark is no article if it has less than this share of the length of one found in furniture.
+STRAY_SHARE = 0.25
 
 
 def main_text(page: Node, wrapper: Term | None) -> str:
     """The blocks of the article in page order, with a blank line between them."""
     match = Match(page, wrapper or Term.of(page))
+    strict = _Selection(match, strict=True)
+    text = "\n\n".join(strict.blocks(page))
+    if text and strict.found_landmark():
+        return text
     # A name such as "has-sidebar", or a form around the whole page, can make the article look like furniture.
-    return "\n\n".join(_Selection(match, strict=True).blocks(page) or _Selection(match, strict=False).blocks(page))
+    lenient = "\n\n".join(_Selection(match, strict=False).blocks(page))
+    return lenient if len(text) < STRAY_SHARE * len(lenient) else text
 
 
 class _Selection:
@@ -38,10 +47,14 @@ class _Selection:
 
     def blocks(self, page: Node) -> list[str]:
         self._weigh(page)
-        found = [pair for container in self._containers(page) for pair in self._blocks_in(container)]
-        constant = sum(len(block.text) for _, block in found if self._is_constant(block))
-        copies = constant > COPIES_SHARE * sum(len(block.text) for _, block in found)
-        return [block.text for parent, block in found if copies or not self._is_template(parent, block)]
+        found = [(container, *pair) for container in self._containers(page) for pair in self._blocks_in(container)]
+        constant = sum(len(block.text) for *_, block in found if self._is_constant(block))
+        copies = constant > COPIES_SHARE * sum(len(block.text) for *_, block in found)
+        return [block.text for *around, block in found if copies or not self._is_template(*around, block)]
+
+    def found_landmark(self) -> bool:
+        """Whether ``blocks`` met an element that marks an article."""
+        return any(element.tag in LANDMARKS for element in self._weights)
 
     def _slot(self, block: Node) -> Term:
         return self._match.terms.get(block) or Term.of(block)
@@ -93,10 +106,12 @@ class _Selection:
     def _varies(self, element: Node) -> bool:
         return any(child.tag == TEXT and not self._is_constant(child) for child in element.children)
 
-    def _is_template(self, parent: Node, block: Node) -> bool:
+    def _is_template(self, container: Node, parent: Node, block: Node) -> bool:
         """Whether a block within the article is the template's. Headings always belong to the article."""
         evidence = CONSTANT_PROSE_FROM if parent.tag in PROSE_TAGS else CONSTANT_FROM
-        return parent.tag not in HEADINGS and self._is_constant(block, evidence)
+        if parent.tag in HEADINGS or not self._is_constant(block, evidence):
+            return False
+        return self._slot(block).count > TEMPLATE_SHARE * self._slot(container).count
 
     def _blocks_in(self, element: Node) -> Iterator[tuple[Node, Node]]:
         """Each weighed block after its parent."""

@@ -62,10 +62,14 @@ def test_mismatches_become_slots_options_and_repeated_groups():
         ("<article><p><a href=x>a link</a><p>same<p>same<p hidden>h</article>", "a link\n\nsame\n\nsame"),
         ("<nav>menu</nav><div class=ad>buy</div><article></article><footer>end", ""),
         ("</div></p><p>cut off <a href='", "cut off"),
+        ("<div class=has-sidebar><main><p>the whole story</main><div class=sidebar>s</div></div>end", "the whole story"),
+        ("<div class=header><h1>Site</h1></div><div><p>the story<p>goes on</div>", "the story\n\ngoes on"),
+        ("<article><p>a<h2 id=related-work>Related work</h2><p>b</article>", "a\n\nRelated work\n\nb"),
+        ("<article><pre>x = 1 <span class=comment># one</span></pre></article>", "x = 1 # one"),
         ("<div>" * 5_000 + "deep", "deep"),
         ("<article>" + "<p>many" * 30_000, "\n\n".join(["many"] * 30_000)),
     ],
-    ids=range(10),
+    ids=range(14),
 )
 def test_single_pages_and_copies_of_them(markup, expected):
     assert main_text(parse_page(markup), None) == expected
@@ -81,6 +85,15 @@ def test_free_form_articles_lose_no_block():
     assert [main_text(parse_page(page), wrapper) for page in pages] == ["\n\n".join(blocks) for blocks in articles]
 
 
+def test_blocks_that_only_the_copies_of_one_page_have_are_not_template_wording():
+    def page(seed, extra=""):
+        return f"<article><h1>{prose(4, seed)}</h1><div>Tell your friends.</div><p>{prose(60, -seed)}</p>{extra}"
+
+    copied = page(1, "<ul><li>flour</ul><blockquote>so they say</blockquote>")
+    wrapper = wrapper_of(*map(page, range(2, 22)), *[copied] * 10)
+    assert main_text(parse_page(copied), wrapper).split("\n\n") == [prose(4, 1), prose(60, -1), "flour", "so they say"]
+
+
 @pytest.mark.parametrize("max_broadcast_bytes", [1 << 20, 0])
 def test_wrappers_find_articles_that_no_markup_names(spark, monkeypatch, max_broadcast_bytes):
     monkeypatch.setattr(html_extraction, "MAX_BROADCAST_BYTES", max_broadcast_bytes)
