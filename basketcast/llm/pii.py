@@ -9,7 +9,8 @@ from basketcast.llm.expressions import let, with_fields
 from basketcast.llm.feistel import Feistel
 from basketcast.llm.pii_formats import FORMATS, Format, may_hold_any
 
-KINDS = tuple(known.name for known in FORMATS)
+ALL_KINDS = tuple(known.name for known in FORMATS)
+KINDS = tuple(kind for kind in ALL_KINDS if kind != "card_like")
 
 
 def pseudonymize(docs: DataFrame, key: str, kinds: Collection[str] = KINDS) -> DataFrame:
@@ -21,6 +22,9 @@ def pseudonymize(docs: DataFrame, key: str, kinds: Collection[str] = KINDS) -> D
     ``key``: equal values get equal pseudonyms in all documents, whatever their separators, and different values
     get different ones. It takes one scan and no shuffle.
 
+    ``ALL_KINDS`` adds ``card_like``: sixteen digits, unbroken or hyphenated, that are no valid card. A mistyped card
+    still gives away most of the real one, but order numbers of that length are replaced too.
+
     Whoever knows the key, or can read the query plan, can undo the pseudonyms.
 
     Invalid values and all other text stay as they are, and a null text stays null. Every row gives one row, with
@@ -32,7 +36,8 @@ def pseudonymize(docs: DataFrame, key: str, kinds: Collection[str] = KINDS) -> D
 def restore(docs: DataFrame, key: str, kinds: Collection[str] = KINDS) -> DataFrame:
     """Undo ``pseudonymize`` with the same key.
 
-    Every value returns as it was written, except that a short month name whose pseudonym is May returns in full.
+    Values return as they were written, with two exceptions: a short month name whose pseudonym is May returns in
+    full, and a card in groups of four that directly follows a fifth group can be misread.
     """
     return with_fields(docs, _rewritten(F.col("text").cast("string"), Feistel(key, inverse=True), kinds))
 
@@ -40,8 +45,8 @@ def restore(docs: DataFrame, key: str, kinds: Collection[str] = KINDS) -> DataFr
 def _rewritten(text: Column, cipher: Feistel, kinds: Collection[str]) -> Column:
     if not cipher.key:
         raise ValueError("the key must not be empty")
-    if not kinds or set(kinds) - set(KINDS):
-        raise ValueError(f"kinds must be some of {', '.join(KINDS)}")
+    if not kinds or set(kinds) - set(ALL_KINDS):
+        raise ValueError(f"kinds must be some of {', '.join(ALL_KINDS)}")
     formats = [known for known in FORMATS if known.name in kinds]
     pattern = f"(?<![A-Za-z0-9])(?:{'|'.join(known.pattern for known in formats)})"
 

@@ -154,6 +154,18 @@ def _card(value: Column, cipher: Feistel) -> Column:
     return let(F.get(valid, 0), replace)
 
 
+def _card_like(value: Column, cipher: Feistel) -> Column:
+    """Permuted like a card number. The check digit stays wrong by as much as it was, so no valid card results."""
+
+    def replace(digits: Column) -> Column:
+        payload = F.slice(digits, 1, 15)
+        error = digits[15] - _with_luhn_digit(payload)[15]
+        moved = _with_luhn_digit(_permuted_digits(payload, 1, cipher, "card"))
+        return F.transform(moved, lambda digit, place: F.when(place < 15, digit).otherwise(F.pmod(digit + error, 10)))
+
+    return _laid_out(let(_digits(value), replace), value)
+
+
 def _social_security_number(value: Column, cipher: Feistel) -> Column:
     """Areas run from 1 to 899 without 666, groups from 1 to 99 and serials from 1 to 9999."""
 
@@ -256,6 +268,7 @@ FORMATS = (
         _number(r"\d{13,19}", r"\d{4}(?:[ -]\d{4}){3}(?: \d{4}(?![ -]\d{4}|/))?", r"\d{4}[ -]\d{6}[ -]\d{4,5}"),
         _card,
     ),
+    Format("card_like", _number(r"\d{16}", r"\d{4}(?:-\d{4}){3}"), _card_like),
     Format("ssn", _number(r"\d{3}-\d{2}-\d{4}"), _social_security_number),
     Format("ip", r"(?<![0-9]\.)\d{1,3}(?:\.\d{1,3}){3}(?!\.?[0-9])", _ip_address),
     Format(

@@ -13,7 +13,7 @@ from basketcast.llm.html_extraction import extract_main_text
 from basketcast.llm.jaccard_join import jaccard_join
 from basketcast.llm.language_id import fit_language_model
 from basketcast.llm.mixing import cyclic_weights, plan_mix
-from basketcast.llm.pii import pseudonymize
+from basketcast.llm.pii import ALL_KINDS, pseudonymize
 from basketcast.llm.quality_classifier import fit_quality_model
 from basketcast.llm.quality_rules import apply_quality_rules
 from basketcast.llm.warc import read_records, write_warc
@@ -45,7 +45,7 @@ def multilingual_ranks(folder: str | None = None) -> dict[bytes, int]:
 
 def pii_pseudonyms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's text with pseudonyms in place of personal data, and what was replaced."""
-    return pseudonymize(load(spark, data_dir, "documents").select("doc_id", "text"), pseudonym_key(spark))
+    return pseudonymize(load(spark, data_dir, "documents").select("doc_id", "text"), pseudonym_key(spark), ALL_KINDS)
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
