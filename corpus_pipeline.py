@@ -12,7 +12,7 @@ from basketcast.llm.expressions import columns_except
 from basketcast.llm.jaccard_join import drop_near_duplicates
 from basketcast.llm.language_id import fit_language_model, keep_identified
 from basketcast.llm.mixing import cyclic_weights, mix_sources
-from basketcast.llm.pii import pseudonymize
+from basketcast.llm.pii import ALL_KINDS, pseudonymize
 from basketcast.llm.queries import SOURCE_WEIGHTS, multilingual_ranks, pseudonym_key
 from basketcast.queries.data_folder import load
 from basketcast.session import materialize
@@ -33,7 +33,7 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     rows = docs.select(F.struct(*columns_except(docs.columns, ())).alias("row"), "text")
     n_chars = F.when(F.col("n_replaced") > 0, F.length("text")).otherwise(F.col("row.n_chars"))
     changed = F.col("row").withField("text", F.col("text")).withField("n_chars", n_chars)
-    return pseudonymize(rows, pseudonym_key(spark)).select(changed.alias("row")).select("row.*")
+    return pseudonymize(rows, pseudonym_key(spark), ALL_KINDS).select(changed.alias("row")).select("row.*")
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
