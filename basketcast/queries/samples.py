@@ -5,9 +5,7 @@ from pyspark.sql import functions as F
 
 from basketcast.columns import HISTORY_INPUTS, ORDER_KEY, TARGETS, TRAIN
 from basketcast.operators import batching, samples, vocabulary
-from basketcast.operators.scaling import Scaler, fit_scaler
-from basketcast.operators.sequences import build_sequences
-from basketcast.plans.preparation import Prepared, prepare_orders, prepare_samples, prepare_training_data
+from basketcast.plans.preparation import Prepared, prepare_samples, prepare_training_data
 from basketcast.queries.data_folder import load, stored_vocabulary, table_path
 from basketcast.queries.lines import clean_order_lines
 from basketcast.session import new_work_folder, spread
@@ -66,18 +64,6 @@ def prepare_training_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def resume_stopped_preparation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A recovery drill: stop preparation amid the sequences, resume it twice, and account for the result."""
-    lines_path, output = table_path(data_dir, "order_lines"), new_work_folder(spark, "prepared")
-    tables = Prepared(spark, output)
-    orders = prepare_orders(spark, lines_path, output)
-    # This is what a stop during that write leaves behind: the files of one split, and no manifest.
-    tables.sequences.stage(build_sequences(orders.where(_is_train()), Scaler.from_table(fit_scaler(orders))))
-    prepare_training_data(spark, lines_path, output, resume=True)
-    prepare_training_data(spark, lines_path, output, resume=True)
-    return tables.account()
-
-
 def sample_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
     """An index from a position in a split back to the sample's customer and dates."""
     return batching.sample_index(load(spark, data_dir, "stored_sequences"))

@@ -83,7 +83,7 @@ prepared_samples AS (
 
 PREPARE_TRAINING_SAMPLES = f"{_PREPARED} SELECT * FROM prepared_samples"
 
-RESUME_STOPPED_PREPARATION = f"""{_PREPARED}
+PREPARATION_ACCOUNT = f"""{_PREPARED}
 SELECT split, count(*) AS n_orders, sum(num_skus)::BIGINT AS n_lines, sum(total_qty) AS total_qty,
        (SELECT count(*) FROM prepared_sequences WHERE split = o.split) AS n_sequences,
        (SELECT count(*) FROM prepared_samples WHERE split = o.split) AS n_samples,
