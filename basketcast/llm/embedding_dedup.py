@@ -9,10 +9,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketcast.llm.arrays import as_lists, flat_values, offsets_of, scramble
+from basketcast.llm.arrays import as_lists, byte_slices, flat_values, offsets_of, scramble
 from basketcast.llm.batches import map_column
 from basketcast.llm.blocks import link_members
 from basketcast.llm.groups import one_row_per_id, with_group_values
+from basketcast.llm.leaf_screening import SKETCH_BYTES, promising_leaves, sign_sketches
 from basketcast.session import materialize
 
 TILE_VECTORS = 320
@@ -64,7 +65,8 @@ def embedding_duplicates(
     Returns ``vec_id``, ``n_links`` (the other vectors linked directly), ``component_id`` (the smallest id that
     links lead to) and ``kept`` (whether that is the row's own id). Every vector enters every tree. The trees are
     deep enough for leaves of about ``leaf_size``, and so many that a pair right at the threshold shares a leaf with
-    probability ``recall``; closer pairs are missed far less often. Crowded leaves are compared in full, tile by
+    probability ``recall``; closer pairs are missed far less often. Leaves are first compared on 32-byte sketches, and
+    a whole vector is shuffled only to those where it may have a partner. Crowded leaves are compared in full, tile by
     tile, and equal vectors are merged beforehand.
 
     Vectors that are null, empty or zero, or hold a null or non-finite component, link with nothing. Vectors of
@@ -84,10 +86,10 @@ def embedding_duplicates(
     firsts = members.where(F.col("embedding").isNotNull()).select("class_id", "copies", "embedding")
     depth = _depth_for(firsts, leaf_size, spill)
     forest = Forest(trees_for(recall, threshold, depth, spill), depth, spill, seed)
-    classes = map_column(
-        firsts, F.col("embedding"), lambda: lambda some: _leaf_lists(forest, some), "blocks array<long>", firsts.columns
-    )
-    classes = materialize(classes.withColumn("load", F.lit(1 / TILE_VECTORS)), "vector-leaves")
+    results = "leaves array<long>, sketch binary"
+    planted = map_column(firsts, F.col("embedding"), lambda: lambda some: _planted(forest, some), results, ["class_id"])
+    classes = firsts.join(promising_leaves(materialize(planted, "vector-leaves"), threshold), "class_id")
+    classes = materialize(classes.withColumn("load", F.lit(1 / TILE_VECTORS)), "vector-candidates")
 
     def compare(tile: pa.Table, left: slice, right: slice) -> np.ndarray:
         units = unit_rows(tile["embedding"])
@@ -132,14 +134,19 @@ def _depth_for(vectors: DataFrame, leaf_size: int, spill: float) -> int:
     return math.ceil(math.log(leaf_size / n_vectors) / math.log(min(together, MAX_SHARE_TOGETHER)))
 
 
-def _leaf_lists(forest: Forest, vectors: pa.Array) -> dict:
-    """The leaves of each vector; vectors of each length have trees of their own."""
+def _planted(forest: Forest, vectors: pa.Array) -> dict:
+    """The leaves and the sketch of each vector; vectors of each length have trees of their own."""
     lengths = vectors.value_lengths().to_numpy()
-    owners, leaves = [], []
+    owners, leaves, sketches = [], [], np.empty((len(vectors), SKETCH_BYTES), np.uint8)
     for length in np.unique(lengths):
         chosen = np.flatnonzero(lengths == length)
-        rows, reached = forest.leaves(unit_rows(vectors.take(chosen)))
+        units = unit_rows(vectors.take(chosen))
+        rows, reached = forest.leaves(units)
         owners.append(chosen[rows])
         leaves.append(reached)
+        sketches[chosen] = sign_sketches(units, forest.seed)
     owners, leaves = np.concatenate(owners), np.concatenate(leaves)
-    return {"blocks": as_lists(leaves[np.argsort(owners, kind="stable")], offsets_of(np.bincount(owners)))}
+    return {
+        "leaves": as_lists(leaves[np.argsort(owners, kind="stable")], offsets_of(np.bincount(owners))),
+        "sketch": byte_slices(sketches.ravel(), SKETCH_BYTES * np.arange(len(vectors) + 1)),
+    }

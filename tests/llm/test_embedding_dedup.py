@@ -3,10 +3,12 @@
 import math
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
-from basketcast.llm import embedding_dedup
+from basketcast.llm import embedding_dedup, leaf_screening
 from basketcast.llm.embedding_dedup import Forest, embedding_duplicates, trees_for
+from basketcast.llm.leaf_screening import promising_leaves, sign_sketches
 from basketcast.session import small_table
 from tests.llm.support import by_id, components_of
 
@@ -26,7 +28,9 @@ def at_cosine(units, cosine, random):
     return cosine * units + math.sqrt(1 - cosine**2) * across
 
 
-def test_recall_against_brute_force_with_a_crowd_that_spans_tiles(spark, monkeypatch):
+@pytest.mark.parametrize("max_screened", [200, 2_000], ids=["crowd passed on", "crowd screened"])
+def test_recall_against_brute_force_with_a_crowd_that_spans_tiles(spark, monkeypatch, max_screened):
+    monkeypatch.setattr(leaf_screening, "MAX_SCREENED", max_screened)
     monkeypatch.setattr(embedding_dedup, "TILE_VECTORS", 128)
     random = np.random.default_rng(1)
     base = unit(random.standard_normal((900, 32)))
@@ -56,6 +60,17 @@ def test_deep_forests_reach_the_recall_that_they_are_sized_for():
     assert len({row for row, _ in first & second}) >= 0.93 * len(units)
 
 
+def test_screening_passes_all_pairs_at_the_threshold_and_no_unrelated_vector(spark):
+    random = np.random.default_rng(3)
+    units = unit(random.standard_normal((1_000, 128)))
+    sketches = sign_sketches(np.concatenate([units, at_cosine(units[:500], 0.95, random)]), seed=0)
+    rows = [{"class_id": row, "leaves": [-1, row], "sketch": sketch.tobytes()} for row, sketch in enumerate(sketches)]
+
+    found = promising_leaves(small_table(spark, rows, "class_id long, leaves array<long>, sketch binary"), 0.95)
+
+    assert dict(found.collect()) == {row: [-1] for row in [*range(500), *range(1_000, 1_500)]}
+
+
 def test_odd_vectors_and_rows(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [1.0, -math.inf]] * 2
     rows = embeddings(spark, [[1.0, 0.0], [1.0, -0.0], [3e38, 1e30], [1e-40, 0.0], [1.0, 0.0, 0.0], *unusable])
