@@ -16,7 +16,7 @@ KINDS = tuple(kind for kind in ALL_KINDS if kind != "card_like")
 def pseudonymize(docs: DataFrame, key: str, kinds: Collection[str] = KINDS) -> DataFrame:
     """Replace the personal data in ``text``, and add ``n_replaced`` and the ``replaced_kinds`` in text order.
 
-    Card numbers that pass the Luhn test, bank accounts that pass the mod-97 test, social security numbers, IPv4
+    Card numbers that pass the Luhn test, bank accounts that pass the mod-97 test, social security numbers, IP
     addresses, phone numbers and real dates from 1900 to 2099 become other valid values in the same layout. So do
     the names of email addresses and labelled or prefixed secrets. Each kind is permuted by a Feistel network under
     ``key``: equal values get equal pseudonyms in all documents, whatever their separators, and different values

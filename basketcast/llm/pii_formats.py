@@ -42,6 +42,7 @@ IBAN_COUNTRIES = {
 # A character is replaced by one of the same alphabet and case. Secrets keep a-f apart so that hex stays hex.
 NAME_ALPHABETS = (string.digits, string.ascii_lowercase, "àáâãäåæçèéêëìíîïðñòóôõöøùúûüýþ")
 SECRET_ALPHABETS = (string.digits, string.ascii_lowercase[:6], string.ascii_lowercase[6:])
+IPV6_ALPHABETS = (string.digits[1:], string.ascii_lowercase[:6])
 
 # What announces a secret: a name that it is assigned to, or the prefix of a well-known kind of access key.
 SECRET_LABEL = r"""(?i:passw(?:or)?d|pwd|secret|token|(?:api|access|secret)[_-]?key)["']? ?[:=] ?["']?"""
@@ -51,6 +52,9 @@ _NUMBER_START, _NUMBER_END = r"(?<![0-9][.-])", r"(?![.-]?[0-9])"
 _NAME_PART = r"[\p{IsLatin}0-9.%+_-]"
 _MONTH, _YEAR = f"(?:{'|'.join(MONTHS + SHORT_MONTHS)})", "(?:19|20)[0-9]{2}"
 _FIELD = "[0-9A-Za-z]+"
+# Global and link-local IPv6 addresses, with all eight groups or with a double colon.
+_HEX_GROUP = r"(?::\p{XDigit}{1,4})"
+_IPV6 = rf"(?:[23]\p{{XDigit}}{{3}}|(?i:fe80))(?:{_HEX_GROUP}{{7}}|{_HEX_GROUP}{{0,5}}:{_HEX_GROUP}{{1,6}})"
 
 
 class Format(NamedTuple):
@@ -194,6 +198,14 @@ def _ip_address(value: Column, cipher: Feistel) -> Column:
     return F.when(F.array_max(octets) < 256, F.array_join(F.zip_with(F.split(value, r"\."), moved, spell), "."))
 
 
+def _ipv6_address(value: Column, cipher: Feistel) -> Column:
+    """The first group and all zeros stay, so the short and the full spelling of an address remain linked."""
+    rest = F.substr(value, F.lit(5))
+    moved = _permuted_text(F.translate(rest, "0:", ""), IPV6_ALPHABETS, cipher, "ipv6")
+    valid = F.regexp_count(value, F.lit(":")) <= 7
+    return F.when(valid, F.concat(F.left(value, F.lit(4)), _laid_out(_characters(moved), rest, "[^0:]")))
+
+
 def _phone(value: Column, cipher: Feistel) -> Column:
     """The last ten digits move, but never a country code that is set apart, nor the digit after a plus."""
     digits = _digits(value)
@@ -271,19 +283,20 @@ FORMATS = (
     Format("card_like", _number(r"\d{16}", r"\d{4}(?:-\d{4}){3}"), _card_like),
     Format("ssn", _number(r"\d{3}-\d{2}-\d{4}"), _social_security_number),
     Format("ip", r"(?<![0-9]\.)\d{1,3}(?:\.\d{1,3}){3}(?!\.?[0-9])", _ip_address),
+    Format("ipv6", rf"{_IPV6}(?![0-9A-Za-z]|\.[0-9])", _ipv6_address),
     Format(
         "date",
         _number(
             rf"{_YEAR}(?:-\d\d-|/\d\d/)\d\d",
             rf"\d\d?(?:\.\d\d?\.|/\d\d?/|-\d\d-){_YEAR}",
             rf"{_MONTH} \d\d?, {_YEAR}",
-            rf"\d\d?(?: {_MONTH} |-{_MONTH}-){_YEAR}",
+            rf"\d\d?(?: {_MONTH} |-{_MONTH}-|/{_MONTH}/){_YEAR}",
         ),
         _date,
     ),
     Format(
         "phone",
-        _number(r"(?:\+1[ .-]?|1-)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}", r"\+[1-9](?:\)?[ .-]?\(?\d){7,14}"),
+        _number(r"(?:\+1[ .-]?|1-)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}", r"\+[1-9](?:\)?[ .-]?\(?\d){7,14}"),
         _phone,
     ),
 )
