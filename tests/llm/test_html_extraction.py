@@ -62,7 +62,7 @@ def test_mismatches_become_slots_options_and_repeated_groups():
         ("<article><p><a href=x>a link</a><p>same<p>same<p hidden>h</article>", "a link\n\nsame\n\nsame"),
         ("<nav>menu</nav><div class=ad>buy</div><article></article><footer>end", ""),
         ("</div></p><p>cut off <a href='", "cut off"),
-        ("<div class=has-sidebar><main><p>the whole story</main><div class=sidebar>s</div></div>end", "the whole story"),
+        ("<div class=has-sidebar><main><p>a whole story</main><div class=sidebar>s</div></div>end", "a whole story"),
         ("<div class=header><h1>Site</h1></div><div><p>the story<p>goes on</div>", "the story\n\ngoes on"),
         ("<article><p>a<h2 id=related-work>Related work</h2><p>b</article>", "a\n\nRelated work\n\nb"),
         ("<article><pre>x = 1 <span class=comment># one</span></pre></article>", "x = 1 # one"),
