@@ -23,7 +23,7 @@ from pyspark.sql.types import StructType
 
 from basketcast.llm.batches import Batches, chunks, readable
 from basketcast.llm.groups import one_row_per_id, with_group_values
-from basketcast.llm.warc_records import pack_record, record_of, unpack_record
+from basketcast.llm.warc_records import pack_record, record_of, scan_archive, unpack_record
 from basketcast.operators.joins import salted_lookup
 from basketcast.session import materialize
 from basketcast.sources.files import Files
@@ -40,6 +40,7 @@ MAX_ARCHIVE_RECORDS = 200_000
 MAX_GAP_BYTES = 256 << 10
 MAX_RANGE_BYTES = 4 << 20
 BYTES_PER_TASK = 32 << 20
+ENTRIES_PER_BATCH = 10_000
 
 
 class Place(NamedTuple):
@@ -95,6 +96,35 @@ def write_warc(
     return read_index(spark, folder)
 
 
+def index_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """Write and return the index of a collection that has only its ``archives``, such as those of a crawler.
+
+    Tasks stream whole archives side by side, without a shuffle. HTTP responses and revisits are listed, and records
+    of other kinds are passed over. A record that names no page gets a 64-bit hash of its record id as ``page_id``, and
+    what a revisit does not state is null. Payloads count as stored: HTTP chunking and compression are not undone.
+
+    A record that is stored twice is listed twice, and no archives give an empty index. An archive that is damaged or
+    not compressed record by record fails the job. A folder that already has an index is refused.
+    """
+    files = spark.read.load(f"{folder}/archives", "binaryFile", pathGlobFilter="*.warc.gz")
+    archives, schema = _arrow_uri(spark, f"{folder}/archives"), to_arrow_schema(StructType.fromDDL(INDEX))
+
+    def scan(batches: Batches) -> Batches:
+        storage, path = pyarrow.fs.FileSystem.from_uri(archives)
+        for name in (name for batch in batches for name in batch["archive"].to_pylist()):
+            with storage.open_input_stream(f"{path}/{name}", compression=None, buffer_size=MAX_RANGE_BYTES) as archive:
+                entries = (
+                    record._replace(payload=None)._asdict() | {"offset": offset, "length": length}
+                    for record, offset, length in scan_archive(archive)
+                )
+                for some in itertools.batched(entries, ENTRIES_PER_BATCH):
+                    yield pa.RecordBatch.from_pylist(some, schema).append_column("archive", pa.repeat(name, len(some)))
+
+    names = files.select(F.substring_index("path", "/", -1).alias("archive"))
+    names.mapInArrow(scan, f"{INDEX}, archive string").write.parquet(f"{folder}/index")
+    return read_index(spark, folder)
+
+
 def read_index(spark: SparkSession, folder: str) -> DataFrame:
     """The index of a collection. Filter or join it to select records."""
     return spark.read.schema(f"{INDEX}, archive string").parquet(f"{folder}/index")
@@ -128,10 +158,15 @@ def read_records(selection: DataFrame, folder: str) -> DataFrame:
 
 
 def read_pages(selection: DataFrame, folder: str) -> DataFrame:
-    """``page_id``, ``url`` and ``html`` for rows of an index. A revisit gets its response's payload, read once."""
+    """``page_id``, ``url`` and ``html`` for rows of an index. A revisit gets its response's payload, read once.
+
+    The html is null if that response is not in the collection.
+    """
     wanted = selection.select("page_id", "url", F.coalesce("refers_to", "page_id").alias("response"))
     index = read_index(selection.sparkSession, folder).withColumnRenamed("page_id", "response")
-    responses = read_records(index.join(wanted.select("response").distinct(), "response"), folder)
+    stored = index.join(wanted.select("response").distinct(), "response")
+    places = stored.groupBy("response").agg(F.min(F.struct(*Place._fields)).alias("place")).select("place.*")
+    responses = read_records(places, folder)
     responses = responses.select(F.col("page_id").alias("response"), F.col("payload").cast("string").alias("html"))
     return salted_lookup(wanted, responses, "response", "page_id").drop("response")
 

@@ -1,28 +1,31 @@
 """Single WARC 1.1 records (ISO 28500), each compressed as a gzip member of its own."""
 
 import base64
+import contextlib
 import hashlib
 import urllib.parse
 import uuid
 import zlib
-from typing import NamedTuple
+from collections.abc import Iterator
+from typing import BinaryIO, NamedTuple
 
 RESPONSE, REVISIT = "response", "revisit"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 _GZIP = 16 + zlib.MAX_WBITS
 _BREAK = b"\r\n\r\n"
+_SCAN_BYTES = 32 << 10
 
 
 class Record(NamedTuple):
-    """What a record says about its page. A revisit has no payload, but states the size and digest of the full one."""
+    """What a record says about its page. A revisit has no payload, but may state the full one's size and digest."""
 
     page_id: int
     url: str | None
     record_type: str
     refers_to: int | None
-    payload_bytes: int
-    payload_digest: str
+    payload_bytes: int | None
+    payload_digest: str | None
     payload: bytes | None
 
 
@@ -58,23 +61,82 @@ def pack_record(record: Record, date: str, level: int, refers_to_url: str | None
 
 def unpack_record(member: bytes | memoryview) -> Record:
     """The inverse of ``pack_record``. It raises ``ValueError`` if the record is damaged."""
+    with _reporting_damage():
+        return _parse(*_split_record(zlib.decompress(member, _GZIP)))
+
+
+def scan_archive(archive: BinaryIO) -> Iterator[tuple[Record, int, int]]:
+    """Every HTTP response and every revisit of an archive with its offset and length, one record at a time."""
+    with _reporting_damage():
+        for message, offset, length in _gzip_members(archive):
+            fields, block = _split_record(message)
+            is_http = fields.get("content-type", "").startswith("application/http")
+            if fields["warc-type"] == REVISIT or (fields["warc-type"] == RESPONSE and is_http):
+                yield _parse(fields, block), offset, length
+
+
+@contextlib.contextmanager
+def _reporting_damage() -> Iterator[None]:
     try:
-        fields, rest = _split_header(zlib.decompress(member, _GZIP))
-        http, payload = _split_header(rest[: int(fields["Content-Length"])])
-        page_id, url, kind = int(fields["WARC-Page-ID"]), fields["WARC-Target-URI"], fields["WARC-Type"]
-        digest = base64.b32decode(fields["WARC-Payload-Digest"].removeprefix("sha1:")).hex()
-    except (zlib.error, KeyError) as error:
+        yield
+    except (zlib.error, KeyError, EOFError) as error:
         raise ValueError(f"damaged WARC record: {error}") from error
+
+
+def _gzip_members(archive: BinaryIO) -> Iterator[tuple[bytes, int, int]]:
+    offset, pending = 0, b""
+    while pending := pending or archive.read(_SCAN_BYTES):
+        member, parts, length = zlib.decompressobj(_GZIP), [], 0
+        while not member.eof:
+            if not (pending := pending or archive.read(_SCAN_BYTES)):
+                raise EOFError("the archive ends within it")
+            parts.append(member.decompress(pending))
+            length += len(pending) - len(member.unused_data)
+            pending = member.unused_data
+        yield b"".join(parts), offset, length
+        offset += length
+
+
+def _split_record(message: bytes) -> tuple[dict[str, str], bytes]:
+    fields, rest = _split_header(message)
+    size = int(fields["content-length"])
+    if len(rest) < size or rest[size:].strip():
+        raise ValueError("each gzip member of an archive must hold exactly one whole record")
+    return fields, rest[:size]
+
+
+def _parse(fields: dict[str, str], block: bytes) -> Record:
+    http, payload = _split_header(block)
+    page_id, digest = _page_id(fields, "warc-page-id", "warc-record-id"), _stated_digest(fields)
+    url = fields["warc-target-uri"].strip("<>")
     url = None if url == _target(page_id, None) else url
-    if kind == REVISIT:
-        refers_to = int(fields["WARC-Refers-To-Page-ID"])
-        return Record(page_id, url, kind, refers_to, int(http["Content-Length"]), digest, None)
+    if fields["warc-type"] == REVISIT:
+        refers_to, size = _page_id(fields, "warc-refers-to-page-id", "warc-refers-to"), http.get("content-length", "")
+        return Record(page_id, url, REVISIT, refers_to, int(size) if size.isdecimal() else None, digest, None)
     record = record_of(page_id, url, payload)
-    if record.payload_digest != digest:
+    # Crawlers disagree on whether the digest of a chunked payload covers the chunk marks.
+    if digest not in (None, record.payload_digest) and "transfer-encoding" not in http:
         raise ValueError(f"the payload of page {page_id} does not match its digest")
     return record
 
 
+def _page_id(fields: dict[str, str], stated: str, record_id: str) -> int | None:
+    """The number in the field ``stated``, or else a 64-bit hash of the field ``record_id``."""
+    if stated in fields:
+        return int(fields[stated])
+    if record_id in fields:
+        return int.from_bytes(hashlib.sha1(fields[record_id].encode()).digest()[:8], signed=True)
+    return None
+
+
+def _stated_digest(fields: dict[str, str]) -> str | None:
+    """The payload's SHA-1 in hex, if the record gives it in base 32 or in hex."""
+    algorithm, _, value = fields.get("warc-payload-digest", "").lower().partition(":")
+    if algorithm != "sha1":
+        return None
+    return base64.b32decode(value, casefold=True).hex() if len(value) == 32 else value
+
+
 def _record_id(page_id: int, digest: str, date: str) -> str:
     return f"<{uuid.uuid5(uuid.NAMESPACE_URL, f'{page_id}/{digest}/{date}').urn}>"
 
@@ -88,5 +150,7 @@ def _header(first_line: str, fields: dict) -> bytes:
 
 
 def _split_header(message: bytes) -> tuple[dict[str, str], bytes]:
+    """The fields by lower-case name, and what follows them."""
     header, _, rest = message.partition(_BREAK)
-    return dict(line.split(": ", 1) for line in header.decode().split("\r\n")[1:]), rest
+    lines = (line.partition(":") for line in header.decode(errors="replace").split("\r\n")[1:])
+    return {name.lower(): value.strip() for name, _, value in lines}, rest
