@@ -7,7 +7,7 @@ from collections.abc import Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketcast.llm.arrays import as_lists, run_offsets
@@ -64,6 +64,22 @@ class LanguageModel:
         chunk_size = 8 * CHUNK_BYTES // max(8, len(self.languages))
         return map_column(docs, readable("text"), start_task, RESULTS, keep, chunk_size)
 
+    def to_table(self, spark: SparkSession) -> DataFrame:
+        """``lang``, ``cell`` and ``count`` wherever that is not 0, for storing the model."""
+        rows, cells = np.nonzero(self.counts)
+        names = pa.array(self.languages, pa.string()).take(rows)
+        return spark.createDataFrame(pa.table({"lang": names, "cell": cells, "count": self.counts[rows, cells]}))
+
+    @classmethod
+    def from_table(cls, table: DataFrame) -> "LanguageModel":
+        """The inverse of ``to_table``. The union of several models' tables gives the model of all their texts."""
+        sums = table.groupBy("lang", "cell").agg(F.sum("count").alias("count")).toArrow()
+        names = pc.unique(sums["lang"]).sort()
+        counts = np.zeros((len(names), N_COUNTS))
+        counts[pc.index_in(sums["lang"], names).to_numpy(), sums["cell"].to_numpy()] = sums["count"].to_numpy()
+        order = np.argsort(-counts[:, N_GRAMS:].sum(axis=1), kind="stable")
+        return cls(tuple(names.take(order).to_pylist()), counts[order])
+
     def _tables(self) -> tuple[pa.Array, np.ndarray, np.ndarray]:
         """The names, the score of each language for each n-gram, and the scripts that each one writes."""
         grams, letters = np.split(self.counts if self.languages else np.zeros((1, N_COUNTS)), [N_GRAMS], axis=1)
@@ -85,14 +101,7 @@ def fit_language_model(docs: DataFrame) -> LanguageModel:
         raise ValueError(f"a model holds at most {MAX_LANGUAGES} languages")
     tables = docs.sparkSession.sparkContext.broadcast((script_table(), letter_table()))
     schema = "lang string, cell long, count double"
-    partial = labelled.mapInArrow(lambda batches: _count(batches, *tables.value), schema)
-    sums = partial.groupBy("lang", "cell").agg(F.sum("count").alias("count")).toArrow()
-
-    names = pc.unique(sums["lang"]).sort()
-    counts = np.zeros((len(names), N_COUNTS))
-    counts[pc.index_in(sums["lang"], names).to_numpy(), sums["cell"].to_numpy()] = sums["count"].to_numpy()
-    order = np.argsort(-counts[:, N_GRAMS:].sum(axis=1), kind="stable")
-    return LanguageModel(tuple(names.take(order).to_pylist()), counts[order])
+    return LanguageModel.from_table(labelled.mapInArrow(lambda batches: _count(batches, *tables.value), schema))
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:

@@ -5,7 +5,7 @@ import itertools
 import numpy as np
 import pytest
 
-from basketcast.llm.language_id import fit_language_model, keep_identified
+from basketcast.llm.language_id import LanguageModel, fit_language_model, keep_identified
 from basketcast.llm.viterbi import best_labels
 from tests.llm.support import by_id, documents, prose
 
@@ -66,3 +66,15 @@ def test_the_filter_keeps_rows_whole(spark, model):
     docs = documents(spark, texts, score=list("abcde"), row=[None] * 5, lang=[None] * 5, **{"a.b": list("vwxyz")})
     assert keep_identified(docs.union(docs), model).collect() == docs.where("doc_id = 1").collect() * 2
     assert sorted(row.doc_id for row in keep_identified(docs, fit_language_model(docs)).collect()) == [1, 2, 5]
+
+
+def test_stored_models_add_up_to_the_model_of_all_their_texts(spark, tmp_path):
+    langs = ["aa", "bb", "bb", "dd"]
+    docs = documents(spark, [say(lang, 50, seed) for seed, lang in enumerate(langs)], lang=langs)
+    for part in ("doc_id <= 2", "doc_id > 2", "false"):
+        fit_language_model(docs.where(part)).to_table(spark).write.parquet(str(tmp_path), mode="append")
+
+    stored, whole = LanguageModel.from_table(spark.read.parquet(str(tmp_path))), fit_language_model(docs)
+
+    assert stored.languages == whole.languages and stored.languages[0] == "bb"
+    assert np.array_equal(stored.counts, whole.counts)
