@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from basketcast.llm.batches import Batches, chunks, readable
 from basketcast.llm.html_tokens import parse_page
-from basketcast.llm.main_text import main_text
+from basketcast.llm.main_text import content_digest, main_text
 from basketcast.llm.wrappers import Term
 from basketcast.operators.joins import salted_lookup
 from basketcast.session import materialize
@@ -26,20 +26,17 @@ MAX_BROADCAST_BYTES = 16 << 20
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
-    """``host``, ``n_pages`` and a packed ``wrapper`` for every host with two pages or more, from all of its pages.
+    """``host``, ``n_pages`` and a packed ``wrapper`` for every host with two distinct pages or more, from all of them.
 
-    Each task aligns the pages that it reads, so only partial wrappers are shuffled. Those are aligned with one
-    another in the same way, in two steps, so that no task gets all that a large host has.
+    Copies of a page count once, since they are no evidence of a template. Each task aligns its share of the pages, and
+    the partial wrappers are aligned with one another in two steps, so that no task gets all that a large host has.
     """
 
-    def from_pages(batches: Batches) -> Batches:
-        rows = (row for chunk in chunks(batches, "html") for row in chunk.to_pylist())
-        return _aligned((row["host"], Term.of(parse_page(row["html"]))) for row in rows)
-
     def from_wrappers(batches: Batches) -> Batches:
         return _aligned((row["host"], Term.unpack(row["wrapper"])) for batch in batches for row in batch.to_pylist())
 
-    wrappers = _with_hosts(pages).where("host != ''").select("host", "html").mapInArrow(from_pages, WRAPPERS)
+    distinct = _distinct_pages(_with_hosts(pages).where("host != ''"))
+    wrappers = distinct.sortWithinPartitions("host", "digest").mapInArrow(from_wrappers, WRAPPERS)
     for keys in (["host", F.spark_partition_id() % MERGE_SALTS], ["host"]):
         gathered = wrappers.repartition(*keys).sortWithinPartitions("host", "wrapper")
         wrappers = gathered.mapInArrow(from_wrappers, WRAPPERS)
@@ -81,6 +78,19 @@ def _with_hosts(pages: DataFrame) -> DataFrame:
     return pages.select(F.col("page_id").cast("long"), url, host.alias("host"), readable("html"))
 
 
+def _distinct_pages(pages: DataFrame) -> DataFrame:
+    """The own ``wrapper`` of one page per ``host`` and content ``digest``. It holds checksums in place of the text."""
+
+    def outline(batches: Batches) -> Batches:
+        for chunk in chunks(batches, "html"):
+            parsed = map(parse_page, chunk["html"].to_pylist())
+            rows = [{"digest": content_digest(page), "wrapper": Term.of(page).pack()} for page in parsed]
+            yield pa.RecordBatch.from_pylist(rows).add_column(0, "host", chunk["host"])
+
+    outlines = pages.select("host", "html").mapInArrow(outline, "host string, digest binary, wrapper binary")
+    return outlines.groupBy("host", "digest").agg(F.min("wrapper").alias("wrapper"))
+
+
 def _aligned(terms: Iterable[tuple[str, Term]]) -> Batches:
     """Merge the terms of each host. Terms that come sorted by host give one row per host."""
     wrappers: dict[str, Term] = {}

@@ -1,5 +1,6 @@
 """Choosing the article among a page's text blocks, from what its wrapper knows about their slots."""
 
+import hashlib
 from collections.abc import Iterator
 
 from basketcast.llm.html_tokens import HEADINGS, TEXT, Node
@@ -11,7 +12,7 @@ LANDMARKS = ("article", "main", "h1")
 # Wording belongs to the template once it was the same this often. Prose can agree by chance and needs more evidence.
 CONSTANT_FROM = 2
 CONSTANT_PROSE_FROM = 5
-# Within the article it must also be on more than this share of the pages, which the copies of one page are not.
+# Within the article it must also be on more than this share of the pages, among which copies count once.
 TEMPLATE_SHARE = 0.5
 # The share of its length with which constant wording, and a list of records such as comments, counts as article.
 CONSTANT_WEIGHT = 0.02
@@ -36,6 +37,11 @@ def main_text(page: Node, wrapper: Term | None) -> str:
     return lenient if len(text) < STRAY_SHARE * len(lenient) else text
 
 
+def content_digest(page: Node) -> bytes:
+    """A digest of all blocks that could be article. Copies share it, whatever menus and adverts they came with."""
+    return hashlib.blake2b("\n".join(_content(page)).encode(), digest_size=16).digest()
+
+
 class _Selection:
     """Weighs each block by the mean length of its slot on the host, and descends to the element that holds most."""
 
@@ -120,6 +126,15 @@ class _Selection:
                 yield from [(element, child)] if child.tag == TEXT else self._blocks_in(child)
 
 
+def _content(element: Node) -> Iterator[str]:
+    for child in element.children:
+        if child.tag == TEXT:
+            if 2 * child.link_chars <= len(child.text) or element.tag in PROSE_TAGS:
+                yield child.text
+        elif not child.furniture or _holds_landmark(child):
+            yield from _content(child)
+
+
 def _holds_landmark(element: Node) -> bool:
     if element.tag in ("aside", "footer", "header", "nav"):
         return False

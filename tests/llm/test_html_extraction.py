@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from basketcast.llm import html_extraction
-from basketcast.llm.html_extraction import extract_main_text
+from basketcast.llm.html_extraction import extract_main_text, infer_wrappers
 from basketcast.llm.html_tokens import parse_page
 from basketcast.llm.main_text import main_text
 from basketcast.llm.wrappers import Term
@@ -40,6 +40,15 @@ def unmarked_page(seed):
     return markup, "\n\n".join(blocks)
 
 
+def host_of(spark, markups):
+    rows = [{"page_id": no, "url": f"//example.org/{no}", "html": markup} for no, markup in enumerate(markups)]
+    return small_table(spark, rows, "page_id long, url string, html string").repartition(4)
+
+
+def texts_of(pages, wrappers=None):
+    return [row.text for row in sorted(extract_main_text(pages, wrappers).collect())]
+
+
 def test_mismatches_become_slots_options_and_repeated_groups():
     wrapper = wrapper_of(
         "<h1>Shop</h1><dl><dt>a<dd>1</dl><p>x</p>",
@@ -94,6 +103,21 @@ def test_blocks_that_only_the_copies_of_one_page_have_are_not_template_wording()
     assert main_text(parse_page(copied), wrapper).split("\n\n") == [prose(4, 1), prose(60, -1), "flour", "so they say"]
 
 
+@pytest.mark.parametrize("around", ["", "<!-- {0} --><div class=ad>offer {0}</div><ul><li><a href=x>see {0}</a></ul>"])
+def test_copies_that_outnumber_the_other_pages_keep_their_blocks(spark, around):
+    def page(seed, extra=""):
+        return f"<article><h1>{prose(4, seed)}</h1><div>Tell your friends.</div><p>{prose(60, -seed)}</p>{extra}"
+
+    markups = [*map(page, range(2, 22)), *[page(1, "<ul><li>flour</ul><blockquote>so they say</blockquote>")] * 21]
+    pages = host_of(spark, [around.format(no) + markup for no, markup in enumerate(markups)])
+    copied, *others = (f"{prose(4, seed)}\n\n{prose(60, -seed)}" for seed in range(1, 22))
+
+    wrappers = infer_wrappers(pages)
+
+    assert texts_of(pages, wrappers) == others + [f"{copied}\n\nflour\n\nso they say"] * 21
+    assert [row.n_pages for row in wrappers.collect()] == [21]
+
+
 @pytest.mark.parametrize("max_broadcast_bytes", [1 << 20, 0])
 def test_wrappers_find_articles_that_no_markup_names(spark, monkeypatch, max_broadcast_bytes):
     monkeypatch.setattr(html_extraction, "MAX_BROADCAST_BYTES", max_broadcast_bytes)
