@@ -1,52 +1,68 @@
 """Main-text extraction with wrappers that are inferred from all pages of each host."""
 
-import functools
-from collections.abc import Iterable
+import itertools
+import operator
+from collections.abc import Callable, Iterable
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketcast.llm.batches import Batches, chunks, readable
+from basketcast.llm.batches import Batches, chunks, map_column, readable
 from basketcast.llm.html_tokens import parse_page
 from basketcast.llm.main_text import content_digest, main_text
-from basketcast.llm.wrappers import Term
+from basketcast.llm.wrappers import Term, layout_key
 from basketcast.operators.joins import salted_lookup
+from basketcast.operators.windows import number_rows
 from basketcast.session import materialize
 
-WRAPPERS = "host string, n_pages long, wrapper binary"
-
-# A task holds the wrappers of at most this many hosts, and prunes one after this many alignments.
-HOSTS_PER_TASK = 256
-PRUNE_EVERY = 64
+OUTLINES = "host string, digest binary, layout binary, page_terms long, wrapper binary"
+WRAPPERS = "host string, part long, n_pages long, page_terms long, wrapper binary"
+
+# A host is divided into parts once its wrapper has this many terms more than the largest page in it.
+MAX_TERMS = 2_000
+# A part serves this many pages. It also learns from the next few on both sides, so no page is cut off from its like.
+PART_PAGES = 64
+PART_MARGIN = 16
+# A task keeps unpacked wrappers with about this many terms in all, and measures one after this many alignments.
+CACHED_TERMS = 256 * MAX_TERMS
+MEASURE_EVERY = 64
 # The partial wrappers of a host are first merged by this many tasks. A repeated task sends its own to the same one.
 MERGE_SALTS = 16
 # Wrappers are broadcast up to this total size, which spares the pages a shuffle. Beyond it they are joined.
 MAX_BROADCAST_BYTES = 16 << 20
 
+# Stands in place of the wrapper of a host that has to be divided.
+_OUTGROWN = b""
+
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
-    """``host``, ``n_pages`` and a packed ``wrapper`` for every host with two distinct pages or more, from all of them.
+    """``host``, ``part``, ``n_pages`` and a packed ``wrapper`` for hosts with two distinct pages or more, from all.
 
     Copies of a page count once, since they are no evidence of a template. Each task aligns its share of the pages, and
     the partial wrappers are aligned with one another in two steps, so that no task gets all that a large host has.
-    """
-
-    def from_wrappers(batches: Batches) -> Batches:
-        return _aligned((row["host"], Term.unpack(row["wrapper"])) for batch in batches for row in batch.to_pylist())
 
-    distinct = _distinct_pages(_with_hosts(pages).where("host != ''"))
-    wrappers = distinct.sortWithinPartitions("host", "digest").mapInArrow(from_wrappers, WRAPPERS)
+    Most hosts have only part 0. One whose pages differ too much for one wrapper is divided by layout, and each of its
+    further parts lists the content ``digests`` of the pages that it serves. No term is ever dropped.
+    """
+    pages = _with_hosts(pages).where("host != ''")
+    wrappers = _aligned(_distinct_pages(pages).withColumn("part", F.lit(0)), "digest")
     for keys in (["host", F.spark_partition_id() % MERGE_SALTS], ["host"]):
-        gathered = wrappers.repartition(*keys).sortWithinPartitions("host", "wrapper")
-        wrappers = gathered.mapInArrow(from_wrappers, WRAPPERS)
-    return materialize(wrappers.where("n_pages > 1"), "wrappers")
+        wrappers = _aligned(wrappers.repartition(*keys), "wrapper")
+    wrappers = wrappers.drop("page_terms").withColumn("digests", F.lit(None).cast("array<binary>"))
+    wrappers = materialize(wrappers.where("n_pages > 1"), "wrappers")
+
+    outgrown = wrappers.where(F.col("wrapper") == _OUTGROWN).select("host")
+    if outgrown.isEmpty():
+        return wrappers
+    parts = _wrappers_by_layout(pages.join(materialize(outgrown, "divided-hosts"), "host", "left_semi"))
+    return wrappers.where(F.col("wrapper") != _OUTGROWN).unionByName(parts)
 
 
 def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> DataFrame:
     """``page_id``, ``url`` and the ``text`` of the article in each page's whole ``html``.
 
-    Each page is matched against its host's wrapper, by default from ``infer_wrappers(pages)``. Template wording,
+    Each page is matched against its part's wrapper, by default from ``infer_wrappers(pages)``. Template wording,
     slots of links, lists of records outside the article, and elements marked as menus, headers, footers, sidebars,
     notices, adverts, forms or comments are left out, as are scripts, styles and markup. References are decoded,
     white space within a block becomes one space, and blocks are joined by a blank line.
@@ -55,15 +71,17 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
     textless html gives an empty text, and broken markup is read as far as it goes. Every row gives one row, other
     columns are ignored, and an empty table gives no rows.
     """
-    wrappers = (infer_wrappers(pages) if wrappers is None else wrappers).select("host", "wrapper")
-    size = wrappers.agg(F.sum(F.length("host") + F.length("wrapper"))).first()[0] or 0
-    if size <= MAX_BROADCAST_BYTES:
-        wrapped = _with_hosts(pages).join(F.broadcast(wrappers), "host", "left")
+    wrappers = infer_wrappers(pages) if wrappers is None else wrappers
+    size, last_part = wrappers.agg(F.sum(F.length("host") + F.length("wrapper")), F.max("part")).first()
+    pages = _with_parts(_with_hosts(pages), wrappers) if last_part else _with_hosts(pages).withColumn("part", F.lit(0))
+    pages, wrappers = pages.withColumn("key", _key("part")), wrappers.select(_key("part").alias("key"), "wrapper")
+    if (size or 0) <= MAX_BROADCAST_BYTES:
+        wrapped = pages.join(F.broadcast(wrappers), "key", "left")
     else:
-        wrapped = salted_lookup(_with_hosts(pages), wrappers, "host", "page_id")
+        wrapped = salted_lookup(pages, wrappers, "key", "page_id")
 
     def extract(batches: Batches) -> Batches:
-        unpack = functools.lru_cache(HOSTS_PER_TASK)(Term.unpack)
+        unpack = _cached_unpack()
         for chunk in chunks(batches, "html"):
             rows = zip(chunk["html"].to_pylist(), chunk["wrapper"].to_pylist(), strict=True)
             texts = [main_text(parse_page(markup), packed and unpack(packed)) for markup, packed in rows]
@@ -78,37 +96,102 @@ def _with_hosts(pages: DataFrame) -> DataFrame:
     return pages.select(F.col("page_id").cast("long"), url, host.alias("host"), readable("html"))
 
 
+def _key(within_host: Column | str) -> Column:
+    return F.concat_ws("/", "host", within_host)
+
+
 def _distinct_pages(pages: DataFrame) -> DataFrame:
     """The own ``wrapper`` of one page per ``host`` and content ``digest``. It holds checksums in place of the text."""
 
-    def outline(batches: Batches) -> Batches:
+    def outline(markup: str) -> dict:
+        page = parse_page(markup)
+        term, keys = Term.of(page), {"digest": content_digest(page), "layout": layout_key(page)}
+        return keys | {"page_terms": term.size(), "wrapper": term.pack()}
+
+    def outline_all(batches: Batches) -> Batches:
         for chunk in chunks(batches, "html"):
-            parsed = map(parse_page, chunk["html"].to_pylist())
-            rows = [{"digest": content_digest(page), "wrapper": Term.of(page).pack()} for page in parsed]
+            rows = [outline(markup) for markup in chunk["html"].to_pylist()]
             yield pa.RecordBatch.from_pylist(rows).add_column(0, "host", chunk["host"])
 
-    outlines = pages.select("host", "html").mapInArrow(outline, "host string, digest binary, wrapper binary")
-    return outlines.groupBy("host", "digest").agg(F.min("wrapper").alias("wrapper"))
-
-
-def _aligned(terms: Iterable[tuple[str, Term]]) -> Batches:
-    """Merge the terms of each host. Terms that come sorted by host give one row per host."""
-    wrappers: dict[str, Term] = {}
-    for host, term in terms:
-        if host in wrappers:
-            wrappers[host].absorb(term)
-            if term.count > 1 or wrappers[host].count % PRUNE_EVERY == 0:
-                wrappers[host].prune()
-            continue
-        if len(wrappers) == HOSTS_PER_TASK:
-            yield _packed(wrappers)
-            wrappers = {}
-        term.prune()
-        wrappers[host] = term
-    if wrappers:
-        yield _packed(wrappers)
-
-
-def _packed(wrappers: dict[str, Term]) -> pa.RecordBatch:
-    rows = [{"host": host, "n_pages": term.count, "wrapper": term.pack()} for host, term in wrappers.items()]
-    return pa.RecordBatch.from_pylist(rows)
+    outlines = pages.select("host", "html").mapInArrow(outline_all, OUTLINES)
+    chosen = outlines.groupBy("host", "digest").agg(F.min(F.struct("wrapper", "layout", "page_terms")).alias("page"))
+    return chosen.select("host", "digest", "page.*", F.lit(1).alias("n_pages"))
+
+
+def _wrappers_by_layout(pages: DataFrame) -> DataFrame:
+    """A wrapper for every ``PART_PAGES`` distinct pages of a host, taken in the order of their layouts."""
+    outlines = materialize(_distinct_pages(pages), "outlines")
+    numbered = number_rows(outlines, ["host"], ["layout", "digest"], "position")
+
+    def part_at(shift: int) -> Column:
+        return F.floor(F.greatest(F.col("position") + shift, F.lit(0)) / PART_PAGES)
+
+    served = numbered.groupBy("host", part_at(0).alias("part")).agg(F.collect_list("digest").alias("digests"))
+    evidence = numbered.withColumn("part", F.explode(F.sequence(part_at(-PART_MARGIN), part_at(PART_MARGIN))))
+    wrappers = _aligned(evidence.repartition("host", "part"), "position", may_outgrow=False).drop("page_terms")
+    return materialize(wrappers.join(served, ["host", "part"]), "wrappers-by-layout")
+
+
+def _with_parts(pages: DataFrame, wrappers: DataFrame) -> DataFrame:
+    """Add the ``part`` that lists each page's digest, or else 0. Only the pages of divided hosts are looked up."""
+
+    def digests(markups: pa.Array) -> dict[str, pa.Array]:
+        return {"digest": pa.array([content_digest(parse_page(markup)) for markup in markups.to_pylist()])}
+
+    further = wrappers.where("part > 0")
+    hosts = materialize(further.select("host").distinct(), "divided-hosts")
+    listed = further.withColumn("digest", F.explode("digests")).select(_key(F.hex("digest")).alias("key"), "part")
+    divided = pages.join(hosts, "host", "left_semi")
+    divided = map_column(divided, F.col("html"), lambda: digests, "digest binary", pages.columns)
+    divided = salted_lookup(divided.withColumn("key", _key(F.hex("digest"))), listed, "key", "page_id")
+    undivided = pages.join(hosts, "host", "left_anti").withColumn("part", F.lit(0))
+    return divided.select(*pages.columns, F.coalesce("part", F.lit(0)).alias("part")).unionByName(undivided)
+
+
+def _aligned(wrappers: DataFrame, order: str, may_outgrow: bool = True) -> DataFrame:
+    """Merge the wrappers of each host and part that are in the same task, which holds one of them at a time."""
+
+    def merge(batches: Batches) -> Batches:
+        rows = (row for chunk in chunks(batches, "wrapper") for row in chunk.to_pylist())
+        parts = itertools.groupby(rows, operator.itemgetter("host", "part"))
+        merged = ({"host": host, "part": part, **_merged(some, may_outgrow)} for (host, part), some in parts)
+        return (pa.RecordBatch.from_pylist(list(some)) for some in itertools.batched(merged, 256))
+
+    return wrappers.sortWithinPartitions("host", "part", order).mapInArrow(merge, WRAPPERS)
+
+
+def _merged(rows: Iterable[dict], may_outgrow: bool) -> dict:
+    """One wrapper for all the rows or, if it grows too large, the sign that their host has to be divided."""
+    wrapper, n_pages, page_terms, outgrown = None, 0, 0, False
+
+    def is_too_large() -> bool:
+        return may_outgrow and wrapper.size() > page_terms + MAX_TERMS
+
+    for row in rows:
+        n_pages, page_terms = n_pages + row["n_pages"], max(page_terms, row["page_terms"])
+        if outgrown or row["wrapper"] == _OUTGROWN:
+            outgrown = True
+        elif wrapper is None:
+            wrapper = Term.unpack(row["wrapper"])
+        else:
+            wrapper.absorb(Term.unpack(row["wrapper"]))
+            outgrown = (row["n_pages"] > 1 or n_pages % MEASURE_EVERY == 0) and is_too_large()
+    packed = _OUTGROWN if outgrown or is_too_large() else wrapper.pack()
+    return {"n_pages": n_pages, "page_terms": page_terms, "wrapper": packed}
+
+
+def _cached_unpack() -> Callable[[bytes], Term]:
+    """``Term.unpack`` with a cache that is bounded by terms, as wrappers differ widely in size."""
+    cache: dict[bytes, Term] = {}
+    n_terms = 0
+
+    def unpack(packed: bytes) -> Term:
+        nonlocal n_terms
+        if packed not in cache:
+            while n_terms > CACHED_TERMS:
+                n_terms -= cache.pop(next(iter(cache))).size()
+            cache[packed] = Term.unpack(packed)
+            n_terms += cache[packed].size()
+        return cache[packed]
+
+    return unpack

@@ -17,6 +17,8 @@ TEMPLATE_SHARE = 0.5
 # The share of its length with which constant wording, and a list of records such as comments, counts as article.
 CONSTANT_WEIGHT = 0.02
 RECORD_WEIGHT = 0.1
+# A fixed menu or table weighs as much as this many of its entries, so that length alone does not make it the article.
+FIXED_ENTRIES = 20
 # An element that holds more than this share of its parent's weight is taken to hold the whole article.
 DOMINANT_SHARE = 0.6
 # If more of an article than this never varies, the host's pages are copies of one another rather than one template.
@@ -85,6 +87,10 @@ class _Selection:
                     self._parents[child] = element
             self._weights[child] = weight
             total += weight
+        if len(element.children) > FIXED_ENTRIES:
+            entries = (child for child in element.children if child in self._weights and child.tag not in PROSE_TAGS)
+            fixed = sorted(self._weights[entry] for entry in entries if self._is_fixed(entry))
+            total -= sum(fixed[:-FIXED_ENTRIES])
         return total
 
     def _containers(self, page: Node) -> list[Node]:
@@ -109,6 +115,9 @@ class _Selection:
         slot = self._slot(block)
         return slot.constant is not None and slot.count >= evidence
 
+    def _is_fixed(self, element: Node) -> bool:
+        return element.tag != TEXT and all(self._is_constant(block) for _, block in self._blocks_in(element))
+
     def _varies(self, element: Node) -> bool:
         return any(child.tag == TEXT and not self._is_constant(child) for child in element.children)
 

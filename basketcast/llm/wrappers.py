@@ -4,16 +4,16 @@ A page is the most specific wrapper of itself. Aligning two wrappers gives one t
 that differs becomes a slot, and tags that differ become a repeated group if they continue a run, or else optional.
 """
 
+import bisect
 import json
+import math
 import zlib
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 
 from basketcast.llm.html_tokens import TEXT, Node
 
 # The longest run of siblings that is tried as the body of a repeated group.
 MAX_PERIOD = 4
-# A wrapper keeps about this many terms, those that the most pages had. What matches none is judged by its own page.
-MAX_TERMS = 2_000
 
 Unit = tuple[str, ...]
 Pairs = list[tuple[int | None, int | None]]
@@ -66,14 +66,9 @@ class Term:
             pairs, unit = align(self.children, theirs)
         self.children = [_joined(self.children, mine, theirs, their) for mine, their in pairs]
 
-    def prune(self) -> None:
-        """Forget the rarest parts while there are more than ``MAX_TERMS``."""
-        counts = sorted((term.count for term in self._walk()), reverse=True)
-        if len(counts) > MAX_TERMS:
-            for term in self._walk():
-                term.children = [child for child in term.children if child.count > counts[MAX_TERMS]]
-                labels = " ".join(child.label for child in term.children)
-                term.units = [unit for unit in term.units if group_label(unit) in labels]
+    def size(self) -> int:
+        """The number of terms, this one included."""
+        return 1 + sum(child.size() for child in self.children)
 
     def expression(self) -> str:
         """The wrapper in readable form, such as ``<ul> (<li> #slot </li>)+ </ul>``."""
@@ -88,8 +83,7 @@ class Term:
         return f"({inner})?" if self.optional else inner
 
     def pack(self) -> bytes:
-        """The pruned wrapper as compressed JSON."""
-        self.prune()
+        """The wrapper as compressed JSON."""
         return zlib.compress(json.dumps(self, default=vars).encode())
 
     @classmethod
@@ -108,11 +102,6 @@ class Term:
         if unit not in self.units:
             self.units.append(unit)
 
-    def _walk(self) -> Iterator["Term"]:
-        yield self
-        for child in self.children:
-            yield from child._walk()
-
 
 class Match:
     """How a page fits a wrapper: the ``terms`` that its nodes match, and the nodes that are ``repeated``."""
@@ -137,6 +126,14 @@ class Match:
                     self._bind(children[theirs], term.children[mine])
 
 
+def layout_key(page: Node) -> bytes:
+    """A sort key that brings pages of like structure together: checksums of their distinct labels, level by level."""
+    nodes = [page]
+    for node in nodes:
+        nodes += node.children
+    return b"".join(zlib.crc32(label.encode()).to_bytes(4) for label in dict.fromkeys(node.label for node in nodes))
+
+
 def group_label(unit: Unit) -> str:
     """The label of the group in which a unit repeats."""
     return f"({' '.join(unit)})+"
@@ -161,6 +158,7 @@ def align(first: Sequence, second: Sequence, find_repeats: bool = True) -> tuple
     ahead in the list that meets the other again sooner.
     """
     left, right = tuple(item.label for item in first), tuple(item.label for item in second)
+    ahead_left, ahead_right = _distances(left), _distances(right)
     pairs, i, j = [], 0, 0
     while i < len(left) or j < len(right):
         if left[i : i + 1] == right[j : j + 1]:
@@ -168,7 +166,7 @@ def align(first: Sequence, second: Sequence, find_repeats: bool = True) -> tuple
             i, j = i + 1, j + 1
         elif find_repeats and (unit := _repetition(left, i) or _repetition(right, j)):
             return pairs, unit
-        elif j == len(right) or (i < len(left) and _distance(left, i, right[j]) <= _distance(right, j, left[i])):
+        elif j == len(right) or (i < len(left) and ahead_left(i, right[j]) <= ahead_right(j, left[i])):
             pairs.append((i, None))
             i += 1
         else:
@@ -186,12 +184,19 @@ def _repetition(labels: Unit, place: int) -> Unit | None:
     return None
 
 
-def _distance(labels: Unit, place: int, wanted: str) -> int:
-    """How far ahead the wanted label is; no wrapper has a stretch of ``MAX_TERMS`` to skip."""
-    try:
-        return labels.index(wanted, place, place + MAX_TERMS) - place
-    except ValueError:
-        return MAX_TERMS
+def _distances(labels: Unit) -> Callable[[int, str], float]:
+    """A function that tells how far ahead of a place a label is. It indexes the labels when it is first asked."""
+    places: dict[str, list[int]] = {}
+
+    def distance(place: int, wanted: str) -> float:
+        if not places:
+            for at, label in enumerate(labels):
+                places.setdefault(label, []).append(at)
+        found = places.get(wanted, ())
+        rank = bisect.bisect_left(found, place)
+        return found[rank] - place if rank < len(found) else math.inf
+
+    return distance
 
 
 def _joined(mine: list[Term], my_place: int | None, theirs: list[Term], their_place: int | None) -> Term:

@@ -130,3 +130,43 @@ def test_wrappers_find_articles_that_no_markup_names(spark, monkeypatch, max_bro
 
     assert_same_rows(found, [{"page_id": page_id, "url": url, "text": text} for page_id, url, _, text in cases])
     assert main_text(parse_page(cases[1][2]), None) != cases[1][3]
+
+
+@pytest.mark.parametrize("entry", ["<li><a href=x>entry {}</a>", "<li>entry {}", "<li><div>{}</div><div>pieces</div>"])
+def test_a_large_fixed_menu_leaves_the_article_as_it_is(entry):
+    menu = f"<ul class=m>{''.join(map(entry.format, range(1_500)))}</ul>"
+    cases = [(menu + markup, text) for markup, text in map(unmarked_page, range(12))]
+    wrapper = wrapper_of(*(markup for markup, _ in cases))
+    assert [main_text(parse_page(markup), wrapper) for markup, _ in cases] == [text for _, text in cases]
+
+
+def test_large_pages_of_one_layout_share_one_whole_wrapper(spark):
+    menu = f"<ul class=m>{''.join(f'<li><a href=x>entry {no}</a>' for no in range(1_500))}</ul>"
+    markups, texts = zip(*map(unmarked_page, range(20)), strict=True)
+    pages = host_of(spark, [menu + markup for markup in markups])
+    wrappers = infer_wrappers(pages)
+    assert texts_of(pages, wrappers) == list(texts)
+    assert [row.n_pages for row in wrappers.collect()] == [20]
+
+
+def test_alignment_skips_a_stretch_of_any_length():
+    stretch = "".join(f"<x{no}>a</x{no}>" for no in range(2_500))
+    assert wrapper_of("<p>end", f"{stretch}<p>end").expression().endswith(")? <p> #constant </p>")
+
+
+@pytest.mark.parametrize("max_broadcast_bytes", [1 << 20, 0])
+def test_a_host_of_many_layouts_is_divided_and_loses_none(spark, monkeypatch, set_limits, max_broadcast_bytes):
+    monkeypatch.setattr(html_extraction, "MAX_BROADCAST_BYTES", max_broadcast_bytes)
+    set_limits(minSliceRows=100)
+    cases = []
+    for seed in [*range(9 * 25), *[3] * 30]:
+        markup, text = unmarked_page(seed)
+        menu = "".join(f"<li><a href=x>entry {no}</a>" for no in range(100))
+        cases.append((f"<x{seed % 25}><ul class=m>{menu}</ul>{markup}", text))
+    pages = host_of(spark, [markup for markup, _ in cases])
+    pages = pages.union(spark.sql("SELECT 999L, NULL, '<p>no url'"))
+
+    wrappers = infer_wrappers(pages)
+
+    assert texts_of(pages, wrappers) == [*(text for _, text in cases), "no url"]
+    assert sorted(row.part for row in wrappers.collect()) == [0, 1, 2, 3]
