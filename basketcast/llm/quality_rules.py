@@ -3,6 +3,7 @@
 import dataclasses
 import functools
 import operator
+import re
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ REPEAT_WINDOW = 5
 
 # Marks that end a sentence in Latin, Arabic, Indic and East Asian writing, and what may close after them.
 SENTENCE_END = r"""[.!?…؟।]["'”’»)\]]{0,3}(?!\S)|[。！？]|[:;]\s*+\z"""
+SENTENCE = rf"(?s)\S.*?(?:{SENTENCE_END}|\z)"
 # What stands between the entries of a menu or of a breadcrumb trail.
 MENU_SEPARATOR = "[|¦·•›>]"
 # Phrases of legal notices, consent banners and calls to action.
@@ -55,6 +57,9 @@ class QualityRules:
     min_words: int = 10
     max_repeat_percent: int = 20
     max_lost_share: float = 0.5
+    # A line beyond ``max_boilerplate_chars`` is boilerplate if such sentences make up this share of its length. They
+    # hold a phrase for every ``max_boilerplate_chars`` characters, which long prose that mentions one does not.
+    min_boilerplate_share: float = 0.5
 
 
 def apply_quality_rules(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
@@ -104,10 +109,21 @@ def _is_navigation(line: Column, rules: QualityRules) -> Column:
 
 
 def _is_boilerplate(line: Column, rules: QualityRules) -> Column:
-    def holds_phrase(lower: Column) -> Column:
-        return functools.reduce(operator.or_, map(lower.contains, rules.boilerplate_phrases), F.lit(False))
+    phrase = F.lit("|".join(map(re.escape, rules.boilerplate_phrases)))
 
-    return (line["length"] <= rules.max_boilerplate_chars) & let(F.lower(line["text"]), holds_phrase)
+    def is_notice(sentence: Column) -> Column:
+        return F.length(sentence) <= rules.max_boilerplate_chars * F.regexp_count(sentence, phrase).cast("long")
+
+    def are_mostly_notices(sentences: Column) -> Column:
+        in_notices = F.length(F.concat_ws("", F.filter(sentences, is_notice)))
+        return in_notices >= rules.min_boilerplate_share * F.length(F.concat_ws("", sentences))
+
+    def judge(lower: Column) -> Column:
+        holds_phrase = functools.reduce(operator.or_, map(lower.contains, rules.boilerplate_phrases), F.lit(False))
+        by_sentences = let(F.regexp_extract_all(lower, F.lit(SENTENCE), 0), are_mostly_notices)
+        return holds_phrase & ((line["length"] <= rules.max_boilerplate_chars) | by_sentences)
+
+    return let(F.lower(line["text"]), judge)
 
 
 def _is_badly_punctuated(line: Column, rules: QualityRules) -> Column:

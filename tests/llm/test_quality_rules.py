@@ -51,3 +51,23 @@ def test_failing_lines_go_and_documents_that_lose_too_much_are_rejected(spark):
     assert [mostly_good[f"n_{rule}_lines"] for rule in ("navigation", "boilerplate", "punctuation")] == [1, 1, 3]
     assert (mostly_bad.base_failed, mostly_bad.kept, mostly_bad.clean_text) == (False, False, "Just one line.")
     assert (clean.kept, clean.lost_share, clean.clean_text) == (True, 0, texts[2])
+
+
+def test_long_lines_are_boilerplate_if_their_sentences_mostly_are(spark):
+    # The notices are made up for the test.
+    notices = [
+        "We use cookies to improve your visit and to show you offers that suit your interests. By browsing on, you "
+        "agree to our Cookie Policy and to the storing of your choices. You can change your mind at any time.",
+        "This work is licensed under the Example Licence, which lets you copy and change it in any medium and for any "
+        "purpose as long as you name its authors, subject to the terms of use that come with every copy of it.",
+        "All rights reserved. " * 20_000,
+    ]
+    story = f"{prose(60, 1)}."
+    mentions = [f"{story} Click here.", f"{prose(15, 2)}. They read the privacy policy twice. {prose(15, 3)}."]
+    assert min(map(len, notices + mentions)) > 200
+
+    rows = sorted(apply_quality_rules(documents(spark, [f"{story}\n{line}" for line in notices + mentions])).collect())
+
+    assert [row.n_boilerplate_lines for row in rows] == [1, 1, 1, 0, 0]
+    assert [row.clean_text for row in rows] == [story] * 3 + [f"{story}\n{line}" for line in mentions]
+    assert [row.lost_share for row in rows] == [len(line) / len(story + line) for line in notices] + [0, 0]
