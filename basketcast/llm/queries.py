@@ -7,15 +7,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketcast.llm.bpe import encode, read_ranks
+from basketcast.llm.clustering import cluster_embeddings
 from basketcast.llm.embedding_dedup import embedding_duplicates
 from basketcast.llm.expressions import in_fold
 from basketcast.llm.html_extraction import extract_main_text
 from basketcast.llm.jaccard_join import jaccard_join
 from basketcast.llm.language_id import fit_language_model
+from basketcast.llm.lexical_search import rank_documents
 from basketcast.llm.mixing import cyclic_weights, plan_mix
+from basketcast.llm.packing import pack_sequences, pieces_of
 from basketcast.llm.pii import ALL_KINDS, pseudonymize
 from basketcast.llm.quality_classifier import fit_quality_model
 from basketcast.llm.quality_rules import apply_quality_rules
+from basketcast.llm.tokenizer_file import read_tokenizer_ranks
 from basketcast.llm.warc import read_records, write_warc
 from basketcast.queries.data_folder import load
 from basketcast.session import new_work_folder, spread
@@ -24,6 +28,7 @@ log = logging.getLogger(__name__)
 
 SOURCE_WEIGHTS = (5, 2, 1)
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
+PACKING_TOKENIZER_FILE = "byte_bpe_50k.json"
 GOOD_FROM_SCORE = 0.7
 
 KEY_OPTION = "spark.basketcast.pseudonymSecret"
@@ -43,6 +48,11 @@ def multilingual_ranks(folder: str | None = None) -> dict[bytes, int]:
     return read_ranks(os.path.join(folder or os.environ["TOKENIZER_DIR"], RANKS_FILE))
 
 
+def packing_ranks(folder: str | None = None) -> dict[bytes, int]:
+    """The vocabulary for packed sequences in ``folder``, by default the one that ``TOKENIZER_DIR`` names."""
+    return read_tokenizer_ranks(os.path.join(folder or os.environ["TOKENIZER_DIR"], PACKING_TOKENIZER_FILE))
+
+
 def pii_pseudonyms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's text with pseudonyms in place of personal data, and what was replaced."""
     return pseudonymize(load(spark, data_dir, "documents").select("doc_id", "text"), pseudonym_key(spark), ALL_KINDS)
@@ -110,5 +120,27 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "spans")
 
 
+def lexical_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best by BM25, which shows where the benchmark leaked."""
+    return rank_documents(_documents(spark, data_dir, "text"), load(spark, data_dir, "benchmark"), k=10)
+
+
+def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of a document lies in packed sequences of 1,024 ids, with a checksum of the ids found there."""
+    sequences = pack_sequences(encode(_documents(spark, data_dir, "text"), packing_ranks()), length=1024, end_id=0)
+    return pieces_of(sequences).select(
+        "doc_id", "start", "length", F.crc32("tokens").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
+    )
+
+
+def centroid_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector's cluster among eight after ten rounds, its distance, the inertias and its centroid's digest."""
+    clustering = cluster_embeddings(load(spark, data_dir, "embeddings"), n_clusters=8, rounds=10, seed=3)
+    digest = F.sha2(F.concat_ws(",", F.col("centroid").cast("array<string>")), 256)
+    clusters = clustering.clusters().select("cluster", "cluster_inertia", "inertia", digest.alias("centroid_sha256"))
+    described = clustering.assignments().join(F.broadcast(clusters), "cluster")
+    return described.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
 def _documents(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     return spread(load(spark, data_dir, "documents").select("doc_id", *columns), "doc_id")

@@ -23,6 +23,7 @@ QUERIES = [
     queries.html_extraction,
     queries.ngram_jaccard_join,
     queries.language_id,
+    queries.sequence_packing,
 ]
 
 
@@ -40,7 +41,9 @@ def test_tables_that_hold_nothing_but_ids(spark, tiny_data, tmp_path, query, n_r
     assert len(query(spark, str(tmp_path)).collect()) == n_rows
 
 
-@pytest.mark.parametrize("query", [queries.warc_round_trip, queries.ngram_jaccard_join])
+@pytest.mark.parametrize(
+    "query", [queries.warc_round_trip, queries.ngram_jaccard_join, queries.lexical_search, queries.centroid_clustering]
+)
 def test_query_matches_its_sql(spark, data, query):
     assert_matches_sql(query(spark, data), data, getattr(queries_sql, query.__name__.upper()))
 
