@@ -2,12 +2,12 @@
 
 import base64
 import pathlib
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketcast.llm.arrays import as_lists, byte_slices, flat_bytes, offsets_of
@@ -19,6 +19,8 @@ from basketcast.llm.pretokenize import Splitter
 # Every task holds the vocabulary, so its size is bounded. Published ones have at most a few hundred thousand tokens.
 MAX_RANK = 2_000_000
 
+Encoder = Callable[[pa.Array], pa.ListArray]
+
 
 def read_ranks(path: str) -> dict[bytes, int]:
     """A vocabulary from a file of lines with a token in Base64 and its rank, which is also its id.
@@ -73,6 +75,17 @@ def decode(encoded: DataFrame, ranks: dict[bytes, int], keep: Sequence[str] = ("
     return map_column(encoded, F.col("token_ids"), lambda: lambda ids: _decoded(ids, spellings.value), results, keep)
 
 
+def task_encoders(spark: SparkSession, ranks: dict[bytes, int]) -> Callable[[], Encoder]:
+    """For operators that go on with the ids where they arise: each task calls the result once to get its encoder."""
+    tables = spark.sparkContext.broadcast((_checked(ranks), pair_ranks(ranks), tuple(Splitter.build())))
+
+    def start_task() -> Encoder:
+        merger, splitter = Merger(*tables.value[:2]), Splitter(*tables.value[2])
+        return lambda texts: _token_ids(texts, splitter, merger)
+
+    return start_task
+
+
 def _checked(ranks: dict[bytes, int]) -> dict[bytes, int]:
     if any(bytes([byte]) not in ranks for byte in range(256)):
         raise ValueError("a byte-level vocabulary must hold every single byte")

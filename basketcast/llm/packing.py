@@ -6,6 +6,7 @@ the runs at the multiples of the sequence length. Only the windows that straddle
 """
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -14,117 +15,126 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketcast.llm.arrays import as_lists, byte_slices, offsets_of, run_offsets
-from basketcast.llm.batches import Batches, chunks
+from basketcast.llm.batches import Batches, chunks, readable
+from basketcast.llm.bpe import Encoder, task_encoders
 from basketcast.session import materialize
 
 # Sequences hold their ids as trainers map them into memory.
 TOKEN_TYPE = np.dtype("<u4")
-# A run holds at most this many ids beyond those of its first document.
-RUN_TOKENS = 1 << 16
+# The documents that start within this many sequence lengths form a run.
+RUN_SEQUENCES = 16
 
 
-def pack_sequences(encoded: DataFrame, length: int = 1024, end_id: int = 0, pad_id: int = 0) -> DataFrame:
-    """One row per sequence of ``length`` ids, cut from every row's ``token_ids`` followed by ``end_id``.
+@dataclass(frozen=True)
+class Packing:
+    """The ``length`` of a sequence, the id that follows every document, and the id that fills the last sequence."""
+
+    length: int = 1024
+    end_id: int = 0
+    pad_id: int = 0
+
+    def __post_init__(self):
+        if self.length < 1:
+            raise ValueError("sequences must hold at least one id")
+
+
+def pack_sequences(encoded: DataFrame, packing: Packing = Packing()) -> DataFrame:
+    """One row per sequence, cut from every row's ``token_ids`` followed by the end id.
 
     A sequence has its ``sequence_id``, from 0 without gaps, its ``n_tokens``, the ids as ``tokens`` of
     ``TOKEN_TYPE``, and its ``pieces``. These are its boundary records, in order: each says that the ``length`` ids at
     ``offset`` are those from ``start`` on of the ``doc_tokens`` ids of ``doc_id``. Only the last sequence can be
-    short. It is filled up with ``pad_id``, unless its length is a power of two.
+    short. It is padded, unless its length is a power of two.
 
     Documents follow each other as the table's partitions and rows do, so a sorted table is packed in its order. The
     runs are stored before they are cut; a lost executor therefore cannot shift any offset.
 
     Every row is packed whole, however long, and so are repeated rows and those with a null id. A null list is an
-    empty document, which still gets its ``end_id``, and null entries are skipped. Other columns are ignored, and an
+    empty document, which still gets its end id, and null entries are skipped. Other columns are ignored, and an
     empty table gives no sequences.
     """
-    if length < 1:
-        raise ValueError("sequences must hold at least one id")
-    id_type = encoded.schema["doc_id"].dataType.simpleString()
-    documents = encoded.select(F.spark_partition_id().alias("part"), "doc_id", "token_ids")
-    run_schema = f"part int, before long, size long, doc_ids array<{id_type}>, doc_tokens array<long>, tokens binary"
-    runs = materialize(documents.mapInArrow(lambda batches: _concatenate(batches, end_id), run_schema), "token-runs")
-    part_starts = encoded.sparkSession.sparkContext.broadcast(_partition_starts(runs))
-
-    def windows(whole: bool) -> Callable[[Batches], Batches]:
-        def cut(batches: Batches) -> Batches:
-            for batch in batches:
-                starts = part_starts.value[batch["part"].to_numpy()] + batch["before"].to_numpy()
-                for run_no, start in enumerate(starts):
-                    found = _cut(batch.slice(run_no, 1), start, length)
-                    yield found.filter((found["n_tokens"].to_numpy() == length) == whole)
-
-        return cut
-
-    pieces = f"array<struct<offset: long, doc_id: {id_type}, start: long, length: long, doc_tokens: long>>"
-    schema = f"sequence_id long, n_tokens long, tokens binary, pieces {pieces}"
-    stitched = _stitch(runs.mapInArrow(windows(whole=False), schema))
-    return runs.mapInArrow(windows(whole=True), schema).union(stitched.withColumn("tokens", _padded(length, pad_id)))
+    return _pack(encoded, F.col("token_ids"), lambda: lambda ids: ids, packing)
+
+
+def pack_texts(docs: DataFrame, ranks: dict[bytes, int], packing: Packing = Packing()) -> DataFrame:
+    """``pack_sequences(bpe.encode(docs, ranks))``, with the texts encoded in the first pass; a null text is empty."""
+    return _pack(docs, readable("text"), task_encoders(docs.sparkSession, ranks), packing)
 
 
 def pieces_of(sequences: DataFrame) -> DataFrame:
     """One row per boundary record of packed sequences, with its ``sequence_id`` and its own ``tokens``."""
-    first_byte, n_bytes = (F.col(name).cast("int") * TOKEN_TYPE.itemsize for name in ("offset", "length"))
     records = sequences.select("sequence_id", F.inline("pieces"), "tokens")
-    return records.withColumn("tokens", F.substring("tokens", first_byte + 1, n_bytes))
+    return records.withColumn("tokens", _ids_at(F.col("offset"), F.col("length")))
 
 
-def _concatenate(batches: Batches, end_id: int) -> Batches:
+def _pack(rows: DataFrame, content: Column, start_task: Callable[[], Encoder], packing: Packing) -> DataFrame:
+    id_type = rows.schema["doc_id"].dataType.simpleString()
+    schema = f"part int, before long, size long, docs array<struct<id: {id_type}, at: long, size: long>>, tokens binary"
+    documents = rows.select(F.spark_partition_id().alias("part"), "doc_id", content.alias("content"))
+    runs = documents.mapInArrow(lambda batches: _concatenate(batches, start_task(), packing), schema)
+    fragments = _cut(_with_corpus_offsets(materialize(runs, "token-runs")), packing.length)
+    is_whole = F.col("n_tokens") == packing.length
+    return fragments.where(is_whole).union(_stitch(fragments.where(~is_whole)).withColumn("tokens", _padded(packing)))
+
+
+def _concatenate(batches: Batches, encoder: Encoder, packing: Packing) -> Batches:
     """A partition's documents as runs, each with the number of ids ``before`` it in the partition."""
-    before = 0
-    for chunk in chunks(batches, "token_ids", RUN_TOKENS):
-        ids, lengths = chunk["token_ids"].flatten(), chunk["token_ids"].value_lengths().fill_null(0).to_numpy()
-        ends = np.cumsum(lengths, dtype=np.int64)
+    so_far = 0
+    for chunk in chunks(batches, "content"):
+        lists = encoder(chunk["content"])
+        ids, ends = lists.flatten(), np.cumsum(lists.value_lengths().fill_null(0).to_numpy(), dtype=np.int64)
         if ids.null_count:
             ends = offsets_of(np.asarray(ids.is_valid()))[ends]
-        tokens = np.insert(pc.drop_null(ids).to_numpy().astype(TOKEN_TYPE), ends, end_id)
-        whole = np.array([0, len(chunk)])
+        tokens = np.insert(pc.drop_null(ids).to_numpy().astype(TOKEN_TYPE), ends, packing.end_id)
+
+        sizes = np.diff(ends, prepend=0) + 1
+        starts = offsets_of(sizes)
+        first_docs = run_offsets(starts[:-1] // (RUN_SEQUENCES * packing.length))
+        edges = starts[first_docs]
+        in_run = starts[:-1] - np.repeat(edges[:-1], np.diff(first_docs))
+        docs = pa.StructArray.from_arrays([chunk["doc_id"], in_run, sizes], ["id", "at", "size"])
         yield pa.record_batch(
             {
-                "part": chunk["part"][:1],
-                "before": [before],
-                "size": [len(tokens)],
-                "doc_ids": as_lists(chunk["doc_id"], whole),
-                "doc_tokens": as_lists(np.diff(ends, prepend=0) + 1, whole),
-                "tokens": [tokens.tobytes()],
+                "part": chunk["part"][: len(edges) - 1],
+                "before": so_far + edges[:-1],
+                "size": np.diff(edges),
+                "docs": as_lists(docs, first_docs),
+                "tokens": byte_slices(tokens.view(np.uint8), edges * TOKEN_TYPE.itemsize).cast(pa.binary()),
             }
         )
-        before += len(tokens)
-
-
-def _partition_starts(runs: DataFrame) -> np.ndarray:
-    """The ids before each partition. That is one number per task, far less than Spark itself keeps for one."""
-    totals = runs.groupBy("part").agg(F.sum("size").alias("size")).toArrow()
-    parts = totals["part"].to_numpy()
-    sizes = np.zeros(parts.max(initial=0) + 1, np.int64)
-    sizes[parts] = totals["size"].to_numpy()
-    return offsets_of(sizes)
-
-
-def _cut(run: pa.RecordBatch, run_start: int, length: int) -> pa.RecordBatch:
-    """What one run, which begins ``run_start`` ids into the corpus, contributes to each window."""
-    doc_tokens = run["doc_tokens"].flatten().to_numpy()
-    doc_starts = run_start + offsets_of(doc_tokens)
-    cuts = np.union1d(doc_starts, np.arange(run_start + -run_start % length, doc_starts[-1], length))
-    doc_no = np.searchsorted(doc_starts, cuts[:-1], side="right") - 1
-    sequence_id, offset = np.divmod(cuts[:-1], length)
-    records = {
-        "offset": offset,
-        "doc_id": run["doc_ids"].flatten().take(doc_no),
-        "start": cuts[:-1] - doc_starts[doc_no],
-        "length": np.diff(cuts),
-        "doc_tokens": doc_tokens[doc_no],
-    }
-    first_pieces = run_offsets(sequence_id)
-    edges = cuts[first_pieces] - run_start
-    tokens = byte_slices(np.frombuffer(run["tokens"][0].as_buffer(), np.uint8), edges * TOKEN_TYPE.itemsize)
-    return pa.record_batch(
-        {
-            "sequence_id": sequence_id[first_pieces[:-1]],
-            "n_tokens": np.diff(edges),
-            "tokens": tokens.cast(pa.binary()),
-            "pieces": as_lists(pa.StructArray.from_arrays(list(records.values()), list(records)), first_pieces),
-        }
+        so_far += len(tokens)
+
+
+def _with_corpus_offsets(runs: DataFrame) -> DataFrame:
+    """Count earlier partitions into ``before``. That takes one number per task, less than Spark keeps for one."""
+    totals = runs.groupBy("part").agg(F.sum("size").alias("size")).toArrow().sort_by("part")
+    starts = pa.table({"part": totals["part"], "earlier": offsets_of(totals["size"].to_numpy())[:-1]})
+    placed = runs.join(F.broadcast(runs.sparkSession.createDataFrame(starts)), "part")
+    return placed.withColumn("before", F.col("earlier") + F.col("before"))
+
+
+def _cut(runs: DataFrame, length: int) -> DataFrame:
+    """What each run contributes to each window that it touches."""
+    windows = F.expr(f"sequence(before div {length}, (before + size - 1) div {length})")
+    window_at = F.col("sequence_id") * length - F.col("before")
+    first, end = F.greatest(window_at, F.lit(0)), F.least(window_at + length, "size")
+
+    def piece(doc: Column) -> Column:
+        begin = F.greatest(doc["at"], first)
+        return F.struct(
+            (begin - window_at).alias("offset"),
+            doc["id"].alias("doc_id"),
+            (begin - doc["at"]).alias("start"),
+            (F.least(doc["at"] + doc["size"], end) - begin).alias("length"),
+            doc["size"].alias("doc_tokens"),
+        )
+
+    inside = F.filter("docs", lambda doc: (doc["at"] < end) & (doc["at"] + doc["size"] > first))
+    return runs.withColumn("sequence_id", F.explode(windows)).select(
+        "sequence_id",
+        (end - first).alias("n_tokens"),
+        _ids_at(first, end - first).alias("tokens"),
+        F.transform(inside, piece).alias("pieces"),
     )
 
 
@@ -137,6 +147,11 @@ def _stitch(fragments: DataFrame) -> DataFrame:
     return windows.select("sequence_id", "n_tokens", tokens.alias("tokens"), pieces.alias("pieces"))
 
 
-def _padded(length: int, pad_id: int) -> Column:
-    filled = F.rpad("tokens", length * TOKEN_TYPE.itemsize, F.lit(np.array(pad_id, TOKEN_TYPE).tobytes()))
+def _ids_at(first: Column, count: Column) -> Column:
+    return F.substring("tokens", first.cast("int") * TOKEN_TYPE.itemsize + 1, count.cast("int") * TOKEN_TYPE.itemsize)
+
+
+def _padded(packing: Packing) -> Column:
+    pad = F.lit(np.array(packing.pad_id, TOKEN_TYPE).tobytes())
+    filled = F.rpad("tokens", packing.length * TOKEN_TYPE.itemsize, pad)
     return F.when(F.bit_count("n_tokens") == 1, F.col("tokens")).otherwise(filled)

@@ -15,7 +15,7 @@ from basketcast.llm.jaccard_join import jaccard_join
 from basketcast.llm.language_id import fit_language_model
 from basketcast.llm.lexical_search import rank_documents
 from basketcast.llm.mixing import cyclic_weights, plan_mix
-from basketcast.llm.packing import pack_sequences, pieces_of
+from basketcast.llm.packing import Packing, pack_texts, pieces_of
 from basketcast.llm.pii import ALL_KINDS, pseudonymize
 from basketcast.llm.quality_classifier import fit_quality_model
 from basketcast.llm.quality_rules import apply_quality_rules
@@ -127,7 +127,7 @@ def lexical_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of a document lies in packed sequences of 1,024 ids, with a checksum of the ids found there."""
-    sequences = pack_sequences(encode(_documents(spark, data_dir, "text"), packing_ranks()), length=1024, end_id=0)
+    sequences = pack_texts(_documents(spark, data_dir, "text"), packing_ranks(), Packing(length=1024, end_id=0))
     return pieces_of(sequences).select(
         "doc_id", "start", "length", F.crc32("tokens").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
     )

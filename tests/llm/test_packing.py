@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 
 from basketcast.llm import packing, queries
 from basketcast.llm.bpe import encode
-from basketcast.llm.packing import pack_sequences
+from basketcast.llm.packing import Packing, pack_sequences, pack_texts
 from basketcast.llm.tokenizer_file import read_tokenizer_ranks
 from basketcast.queries.data_folder import load
 from basketcast.session import small_table
@@ -53,19 +53,19 @@ def by_hand(docs, length, end_id, pad_id):
     return sequences
 
 
-@pytest.mark.parametrize(("length", "run_tokens"), [(16, 40), (64, 5), (1, 1000)])
-def test_sequences_equal_one_concatenation_cut_by_hand(spark, monkeypatch, length, run_tokens):
-    monkeypatch.setattr(packing, "RUN_TOKENS", run_tokens)
+@pytest.mark.parametrize(("length", "run_sequences"), [(16, 3), (500, 1), (1, 16)])
+def test_sequences_equal_one_concatenation_cut_by_hand(spark, monkeypatch, length, run_sequences):
+    monkeypatch.setattr(packing, "RUN_SEQUENCES", run_sequences)
     rng = random.Random(length)
     docs = [(no, [rng.randrange(2**31) for _ in range(rng.choice([0, 1, 15, 16, 31]))]) for no in range(60)]
     docs += [(60, None), (None, [1, 2]), (61, [None, 3, None]), (62, list(range(3_000))), docs[7], docs[7]]
-    sequences = pack_sequences(in_order(spark, docs), length, end_id=9, pad_id=7)
+    sequences = pack_sequences(in_order(spark, docs), Packing(length, end_id=9, pad_id=7))
     assert records(sequences.orderBy("sequence_id")) == by_hand(docs, length, 9, 7)
 
 
 @pytest.mark.parametrize(("n_ids", "stored"), [(0, 1), (7, 8), (8, 32), (31, 32)])
 def test_the_last_sequence_is_padded_unless_its_length_is_a_power_of_two(spark, n_ids, stored):
-    (sequence,) = pack_sequences(in_order(spark, [(1, [5] * n_ids)]), 32).collect()
+    (sequence,) = pack_sequences(in_order(spark, [(1, [5] * n_ids)]), Packing(32)).collect()
     assert (sequence.n_tokens, len(sequence.tokens)) == (n_ids + 1, 4 * stored)
 
 
@@ -73,6 +73,12 @@ def test_an_empty_table_gives_no_sequences(spark):
     assert pack_sequences(in_order(spark, [])).collect() == []
 
 
+def test_packing_texts_is_packing_their_ids(spark):
+    docs, ranks = documents(spark, [*ODD_TEXTS, "long " * 300_000], content=["?"] * 7), queries.packing_ranks()
+    packed = pack_texts(docs, ranks), pack_sequences(encode(docs, ranks))
+    assert records(packed[0].orderBy("sequence_id")) == records(packed[1].orderBy("sequence_id"))
+
+
 def test_a_tokenizer_file_gives_the_ids_of_its_own_library(spark, tokenizer):
     rng = random.Random(1)
     codes = [code for code in range(0x3400) if code % 3] + list(range(0x1F300, 0x1F700))
