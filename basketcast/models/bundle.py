@@ -6,6 +6,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from basketcast.models.habit import HabitModel
 from basketcast.models.linear import LinearModel
 from basketcast.models.network import Network
 from basketcast.operators.scaling import Scaler
@@ -14,14 +15,14 @@ from basketcast.operators.vocabulary import Vocabulary
 from basketcast.settings import DATA_DEFAULTS, DataSettings
 from basketcast.sources.tables import Versions
 
-_MODEL_CLASSES = {model.kind: model for model in (LinearModel, Network)}
+_MODEL_CLASSES = {model.kind: model for model in (HabitModel, LinearModel, Network)}
 
 
 @dataclass(frozen=True)
 class Bundle:
     """A model, its vocabulary and scaler, the settings it was made with, and its metric history."""
 
-    model: LinearModel | Network
+    model: HabitModel | LinearModel | Network
     vocabulary: Vocabulary
     scaler: Scaler | None = None
     settings: DataSettings = DATA_DEFAULTS

@@ -1,7 +1,7 @@
-"""A network with its weights: stored as a table, and applied to histories in parallel."""
+"""The attention network with its weights: stored as a table, and applied to histories in parallel."""
 
 import functools
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -11,10 +11,18 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketcast.columns import ESTIMATES, TOP_PRODUCTS
+from basketcast.columns import PAD_NO
 from basketcast.functions.baskets import pad_to
-from basketcast.models.architectures import ARCHITECTURES, Architecture
-from basketcast.models.layers import Layout, Pass, count_weights, split_weights
+from basketcast.models.attention import (
+    ESTIMATE_FLOOR,
+    HEADS,
+    ForwardPass,
+    Layout,
+    count_weights,
+    layout_of,
+    split_weights,
+)
+from basketcast.models.heads import FEATURE_TYPES, OUTPUT_SCHEMA, Heads, as_predictions
 from basketcast.models.partial_sums import as_lists, as_matrix
 from basketcast.operators.batching import SAMPLE_SORT
 from basketcast.operators.samples import SLOTS, visible_history
@@ -23,18 +31,17 @@ from basketcast.session import limit
 
 # Samples per forward pass, few enough for its intermediate arrays to stay in the processor's cache.
 SCORING_BATCH = 64
-
-OUTPUT_TYPES = {"logits": "array<double>", "top_products": "array<bigint>", **dict.fromkeys(ESTIMATES, "double")}
+# The biases of an untrained LSTM's input, forget, candidate and output gates: it keeps a slowly fading sum.
+FADING_SUM_GATES = (-2.0, 3.0, 0.0, 3.0)
 
 
 @dataclass(frozen=True)
 class Network:
-    """One of the ``ARCHITECTURES`` with all its weights in one flat vector.
+    """All weights in one flat vector.
 
     As a table it has one row of ``weights`` and a ``bias`` per ``layer_name`` and output ``row_no``.
     """
 
-    architecture: str
     layout: Layout
     weights: np.ndarray
 
@@ -49,15 +56,41 @@ class Network:
         matrices = {name: as_matrix(layer["weights"].combine_chunks()) for name, layer in layers.items()}
         found = {name: matrix.shape for name, matrix in matrices.items()}
 
-        architecture = "habit" if "recall" in found else "attention"
-        layout = ARCHITECTURES[architecture].layout(*found.get("embedding", (0, 0)), found.get("recall"))
+        layout = layout_of(*found.get("embedding", (0, 0)))
         if found != layout:
             odd = sorted(name for name in {*found, *layout} if found.get(name) != layout.get(name))
             raise ValueError(f"these layers are missing, surplus or of the wrong shape: {', '.join(odd)}")
         flat = np.empty(count_weights(layout), np.float32)
         for name, (matrix, bias) in split_weights(flat, layout).items():
             matrix[:], bias[:] = matrices[name], layers[name]["bias"].to_numpy()
-        return cls(architecture, layout, flat)
+        return cls(layout, flat)
+
+    @classmethod
+    def reservoir(cls, popularity: np.ndarray, width: int, seed: int) -> "Network":
+        """A network whose inner layers are set to remember a history, so that its output layers can learn alone.
+
+        Half of the units follow the products, one unit for each of the most popular, and half follow the totals.
+        """
+        rng, layout, half = np.random.default_rng(seed), layout_of(len(popularity), width), width // 2
+        check_model_size(SparkSession.active(), count_weights(layout))
+        flat = np.zeros(count_weights(layout), np.float32)
+        layers = split_weights(flat, layout)
+        for name, (matrix, _) in layers.items():
+            if name.endswith(".norm"):
+                matrix[:] = 1
+            elif name in ("fuse.skip", "products.hidden"):
+                np.fill_diagonal(matrix, 1)
+            elif name.endswith(".hidden"):
+                matrix[:] = rng.standard_normal(matrix.shape) / np.sqrt(width)
+
+        embedding, popular = layers["embedding"][0], np.argsort(-popularity, stable=True)[:half]
+        embedding[:, :half] = rng.standard_normal((len(embedding), half)) / np.sqrt(width)
+        embedding[popular] = np.eye(len(popular), width)
+        embedding[PAD_NO] = 0
+        layers["encoder"][0][half:, 0], layers["encoder"][1][half:] = rng.standard_normal((2, half))
+        np.fill_diagonal(layers["lstm.input"][0][2 * width :], 1)
+        layers["lstm.input"][1][:] = np.repeat(FADING_SUM_GATES, width)
+        return cls(layout, flat)
 
     def to_table(self, spark: SparkSession) -> DataFrame:
         """The inverse of ``from_table``."""
@@ -85,38 +118,67 @@ class Network:
 
     def predict(self, histories: DataFrame, vocabulary: Vocabulary, slots: int = SLOTS) -> DataFrame:
         """Add ``logits``, ``top_products`` and the three estimates, computed in double precision."""
-        n_products = self.layout["embedding"][0]
+        return self._apply(histories, vocabulary, slots, ForwardPass.outputs, as_predictions, OUTPUT_SCHEMA)
+
+    def describe(self, histories: DataFrame, vocabulary: Vocabulary, slots: int = SLOTS) -> DataFrame:
+        """Add what the four output layers read, as the features of ``Heads``."""
+
+        def as_features(context: np.ndarray, *sizes: np.ndarray) -> pa.Array:
+            lists = [as_lists(np.float32(values)) for values in (context, np.hstack(sizes))]
+            return pa.StructArray.from_arrays(lists, ["context", "sizes"])
+
+        schema = "context array<float>, sizes array<float>"
+        described = self._apply(histories, vocabulary, slots, ForwardPass.head_inputs, as_features, schema)
+        return described.withColumns({name: F.array().cast(FEATURE_TYPES[name]) for name in ("seen", "habits")})
+
+    def heads_for(self, examples: DataFrame, n_products: int) -> Heads:
+        """The output layers as heads to train."""
+        return Heads(n_products, self.layout["products.out"][1], 0, self.layout["qty.out"][1], ESTIMATE_FLOOR)
+
+    def with_heads(self, heads: Heads, weights: np.ndarray) -> "Network":
+        """The network with these weights in its output layers."""
+        flat, trained = self.weights.copy(), heads.split(weights)
+        layers = split_weights(flat, self.layout)
+        for name, rows in zip(HEADS, [trained.by_product, *trained.by_estimate[:, None]]):
+            matrix, bias = layers[f"{name}.out"]
+            matrix[:], bias[:] = rows[:, :-1], rows[:, -1]
+        return Network(self.layout, flat)
+
+    def _apply(
+        self,
+        histories: DataFrame,
+        vocabulary: Vocabulary,
+        slots: int,
+        run: Callable[[ForwardPass, np.ndarray, np.ndarray], list[np.ndarray]],
+        as_struct: Callable[..., pa.Array],
+        schema: str,
+    ) -> DataFrame:
+        n_products, layout, shipped = self.layout["embedding"][0], self.layout, self._shipped_weights
         if n_products != vocabulary.size:
             raise ValueError(f"the network knows {n_products} products but the vocabulary lists {vocabulary.size}")
-        architecture, layout, shipped = ARCHITECTURES[self.architecture], self.layout, self._shipped_weights
 
-        @F.arrow_udf(", ".join(f"{name} {kind}" for name, kind in OUTPUT_TYPES.items()))
+        @F.arrow_udf(schema)
         def score(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-            net = Pass(shipped.value.astype(np.float64), layout)
-            return (_scores(architecture, net, *batch) for batch in batches)
-
-        inputs = with_network_inputs(histories, vocabulary, slots)
+            net = ForwardPass(shipped.value.astype(np.float64), layout)
+            for product_slots, step_totals in batches:
+                totals = as_matrix(step_totals).astype(np.float64)
+                products = as_matrix(product_slots).reshape(*totals.shape, -1)
+                chunks = [slice(start, start + SCORING_BATCH) for start in range(0, len(totals), SCORING_BATCH)]
+                yield as_struct(*map(np.concatenate, zip(*(run(net, products[at], totals[at]) for at in chunks))))
+
+        encoded = vocabulary.encode(histories, product_slots=visible_history(histories, slots))
         if set(SAMPLE_SORT) <= set(histories.columns):
             # Overlapping windows are much cheaper to score when they meet in one batch.
-            inputs = inputs.sortWithinPartitions(*SAMPLE_SORT)
-        return inputs.withColumn("scored", score("product_slots", "step_totals")).select(*histories.columns, "scored.*")
+            encoded = encoded.sortWithinPartitions(*SAMPLE_SORT)
+        product_slots = F.flatten(F.transform("product_slots", lambda basket: pad_to(basket, slots, "int")))
+        scored = encoded.withColumn("scored", score(product_slots, F.col("hist_total_qty").cast("array<float>")))
+        return scored.select(*histories.columns, "scored.*")
 
     @functools.cached_property
     def _shipped_weights(self) -> Broadcast:
         return SparkSession.active().sparkContext.broadcast(self.weights)
 
 
-def with_network_inputs(histories: DataFrame, vocabulary: Vocabulary, slots: int = SLOTS) -> DataFrame:
-    """Add the two fixed-shape inputs that networks read, flat: ``product_slots`` and ``step_totals``."""
-    encoded = vocabulary.encode(histories, product_slots=visible_history(histories, slots))
-    return encoded.withColumns(
-        {
-            "product_slots": F.flatten(F.transform("product_slots", lambda basket: pad_to(basket, slots, "int"))),
-            "step_totals": F.col("hist_total_qty").cast("array<float>"),
-        }
-    )
-
-
 def check_model_size(spark: SparkSession, n_weights: int) -> None:
     """Refuse a model that is too large to be copied to every task."""
     most = limit(spark, "maxModelWeights")
@@ -125,13 +187,3 @@ def check_model_size(spark: SparkSession, n_weights: int) -> None:
             f"a model of {n_weights} weights exceeds spark.basketcast.maxModelWeights = {most}; "
             "use a vocabulary of the frequent products, or raise the limit"
         )
-
-
-def _scores(architecture: Architecture, net: Pass, product_slots: pa.Array, step_totals: pa.Array) -> pa.Array:
-    totals = as_matrix(step_totals).astype(np.float64)
-    products = as_matrix(product_slots).reshape(*totals.shape, -1)
-    chunks = [slice(start, start + SCORING_BATCH) for start in range(0, len(totals), SCORING_BATCH)]
-    output = np.concatenate([architecture.predict(net, products[chunk], totals[chunk]) for chunk in chunks])
-    logits, estimates = np.split(output, [-len(ESTIMATES)], axis=1)
-    best = np.argsort(-logits, stable=True)[:, :TOP_PRODUCTS]
-    return pa.StructArray.from_arrays([as_lists(logits), as_lists(best), *estimates.T], list(OUTPUT_TYPES))

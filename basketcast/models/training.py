@@ -1,43 +1,46 @@
-"""Data-parallel training of a network, with validation, checkpoints and early stopping.
+"""Training all four heads of a model together, epoch by epoch, with validation, checkpoints and early stopping.
 
-AdamW steps are taken on every shard separately, starting from the same weights, and the results are
-averaged after each portion of the feed (local SGD; Stich, 2019). A pass depends only on stored
-files and the shipped weights, so a lost executor costs no more than its tasks.
+An epoch is one quasi-Newton step. It takes one scan of the stored examples, and another if the step was too long:
+every partition adds up the loss and derivatives of its train samples and the metrics of its val samples, and Spark
+adds up the partitions. So the number of jobs does not grow with the data, the model does not depend on the cluster,
+and a lost executor costs no more than its tasks.
 """
 
 import dataclasses
 import logging
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass, field
-from typing import Any
+from typing import Any, NamedTuple
 
 import numpy as np
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from basketcast.columns import ESTIMATES
-from basketcast.functions.scores import LOSS_WEIGHTS
-from basketcast.models.architectures import ARCHITECTURES, initial_weights, predict_constant
-from basketcast.models.feed import Feed, read_blocks
-from basketcast.models.layers import Pass, count_weights
+from basketcast.columns import ESTIMATES, TRAIN, VAL
+from basketcast.models.habit import HabitModel
+from basketcast.models.heads import FEATURE_TYPES, Curvature, Heads
 from basketcast.models.network import Network, check_model_size
-from basketcast.models.partial_sums import Batches, Terms, pack, unpack
+from basketcast.models.partial_sums import Batches, PartialSums, Terms, pack, unpack
+from basketcast.models.quasi_newton import Memory
+from basketcast.operators.samples import with_label
+from basketcast.operators.vocabulary import Vocabulary
 from basketcast.settings import TrainSettings
 from basketcast.sources.tables import Versions
 
 log = logging.getLogger(__name__)
 
-ADAM_DECAYS = (0.9, 0.999)
-ADAM_EPSILON = 1e-8
 # A val loss must fall by this share to count as progress for the learning rate.
 PLATEAU_MARGIN = 1e-4
+# A step is taken if it brings this share of the gain that its slope promises. Otherwise a shorter one is tried.
+SUFFICIENT_GAIN = 1e-4
+STEP_LENGTHS = 0.3 ** np.arange(12)
+# Losses that differ by less than this share differ only by the rounding of their sums.
+ROUNDING = 1e-12
+# Gradients with more entries are added up completely on the executors.
+LARGE_GRADIENT = 1_000_000
 
-# For the estimates in their order: the loss weight, the curvature, and where the loss turns linear.
-_ESTIMATE_WEIGHTS = np.array([LOSS_WEIGHTS[name] for name in ("skus_loss", "quantity_loss", "days_loss")])
-_ESTIMATE_CURVATURE = np.array([2.0, 1.0, 2.0])
-_ESTIMATE_THRESHOLD = np.array([np.inf, 1.0, np.inf])
-
-# A tally adds up samples, their loss, and their hits at 5 and at 10.
-_TALLY_LEN = 4
+Trainable = HabitModel | Network
 
 
 @dataclass
@@ -46,7 +49,6 @@ class Progress:
 
     learning_rate: float
     history: list[dict[str, Any]] = field(default_factory=list)
-    steps: float = 0.0
     best_epoch: int | None = None
     best_val_top5: float = 0.0
     best_val_loss: float | None = None
@@ -78,153 +80,116 @@ class Progress:
         return self.stop_reason(settings) is not None
 
 
+class Position(NamedTuple):
+    """Weights with all that one scan found there. A tally adds up samples, their loss, and their hits at 5 and 10."""
+
+    weights: np.ndarray
+    val_tally: np.ndarray
+    train_tally: np.ndarray
+    loss: np.ndarray
+    gradient: np.ndarray
+    curvature: Curvature
+
+
+def as_examples(sequences: DataFrame, model: Trainable, vocabulary: Vocabulary, slots: int) -> DataFrame:
+    """The features, label and targets of the train and val sequences, to be stored once for all epochs."""
+    labelled = with_label(sequences.where(F.col("split").isin(TRAIN, VAL)), vocabulary)
+    return model.describe(labelled, vocabulary, slots).select(
+        (F.col("split") == TRAIN).alias("is_train"),
+        F.size("hist_total_qty").alias("history_len"),
+        "label_no",
+        F.array(*ESTIMATES.values()).cast("array<float>").alias("targets"),
+        *FEATURE_TYPES,
+    )
+
+
 class Trainer:
-    """One training run. Every epoch that raises the val top-5 hit rate leaves a checkpoint."""
+    """One training run on stored examples. Every epoch that raises the val top-5 hit rate leaves a checkpoint."""
 
     def __init__(
-        self, feed: Feed, n_products: int, settings: TrainSettings, checkpoint_path: str, basis: dict[str, Any]
+        self,
+        examples: DataFrame,
+        n_train: int,
+        heads: Heads,
+        log_shares: np.ndarray,
+        settings: TrainSettings,
+        checkpoints: Versions,
+        basis: dict[str, Any],
     ):
-        self._feed, self._architecture, self._settings = feed, ARCHITECTURES[settings.architecture], settings
-        self._layout = self._architecture.layout(n_products, settings.width, feed.history_shape)
-        check_model_size(feed.spark, count_weights(self._layout))
-        self._checkpoints = Versions(feed.spark, checkpoint_path)
+        check_model_size(examples.sparkSession, heads.n_weights)
+        self._context, self._sums = examples.sparkSession.sparkContext, PartialSums(examples)
+        self._heads, self._settings, self._checkpoints = heads, settings, checkpoints
         self._basis = basis | dataclasses.asdict(settings)
-        self._kept = initial_weights(self._layout, settings.seed)
-        # A network that first has to learn the averages tends to do so by ignoring its input for good.
-        predict_constant(self._kept, self._layout, _average_output(feed, n_products))
-        # The weights, and the running means of their gradients and squared gradients.
-        self._state = np.stack([self._kept, np.zeros_like(self._kept), np.zeros_like(self._kept)])
-        self.progress = Progress(settings.learning_rate)
 
-    @property
-    def network(self) -> Network:
-        """The earliest epoch's network with the best val top-5; the latest if there are no val samples."""
-        return Network(self._settings.architecture, self._layout, self._kept)
+        self._penalty = np.full(heads.n_weights, settings.weight_decay + 1 / n_train)
+        heads.split(self._penalty).by_product[:, :-1] += settings.shrinkage / n_train
+        heads.split(self._penalty).by_product[:, -1] = 1 / n_train
+        self.kept_weights = np.zeros(heads.n_weights)
+        heads.split(self.kept_weights).by_product[:, -1] = log_shares - log_shares.mean()
+
+        self._position: Position | None = None
+        self._memory = Memory.empty(heads.n_weights)
+        self.progress = Progress(settings.learning_rate)
 
     def restore(self) -> None:
         """Go on from the latest checkpoint, if it comes from the same inputs and settings."""
         manifest = self._checkpoints.latest()
         if manifest and manifest["basis"] == self._basis:
-            (self._state,) = unpack(self._checkpoints.files.read(self._state_path(manifest["version"])))
-            self._kept, self.progress = self._state[0], Progress(**manifest["progress"])
+            arrays = unpack(self._checkpoints.files.read(self._state_path(manifest["version"])))
+            self._memory, self._position = Memory(*arrays[:2]), Position(*arrays[2:7], Curvature(*arrays[7:]))
+            self.kept_weights, self.progress = self._position.weights, Progress(**manifest["progress"])
             log.info("resuming after epoch %d", len(self.progress.history))
 
     def epochs(self) -> Iterator[dict[str, Any]]:
-        """Train and validate until the run is finished, yielding each epoch's metrics."""
+        """Train and validate until the run is finished, yielding each epoch's metrics.
+
+        ``kept_weights`` are those of the earliest epoch with the best val top-5; the latest without val samples.
+        """
         while not self.progress.is_finished(self._settings):
-            metrics = _rates("train", self._train_epoch()) | _rates("val", self._validate())
+            self._position = reached = self._step(self._position or self._scan(self.kept_weights))
+            metrics = _rates(TRAIN, reached.train_tally) | _rates(VAL, reached.val_tally)
             gained = self.progress.record(metrics, self._settings)
-            if gained or len(self.progress.history) == 1 or not self._feed.n_val:
-                self._kept = self._state[0]
+            if gained or len(self.progress.history) == 1 or not reached.val_tally[0]:
+                self.kept_weights = reached.weights
             if gained:
                 self._save_checkpoint()
             yield self.progress.history[-1]
 
-    def _train_epoch(self) -> np.ndarray:
-        epoch_seed = (self._settings.seed, len(self.progress.history) + 1)
-        portion_nos = np.random.default_rng(epoch_seed).permutation(len(self._feed.train_portions))
-        return sum(self._train_portion(no, (*epoch_seed, no)) for no in portion_nos)
-
-    def _train_portion(self, portion_no: int, seed: tuple[int, ...]) -> np.ndarray:
-        architecture, layout, settings = self._architecture, self._layout, self._settings
-        steps_before, learning_rate = self.progress.steps, self.progress.learning_rate
-        shipped = self._feed.spark.sparkContext.broadcast(self._state)
-
-        def learn(batches: Batches) -> Iterator[Terms]:
-            for block in read_blocks(batches):
-                state, steps, tally = shipped.value.copy(), steps_before, np.zeros(_TALLY_LEN)
-                rng = np.random.default_rng((*seed, int(block["label"].sum())))
-                for batch in _in_batches(block[rng.permutation(len(block))], settings.batch_size):
-                    net = Pass(state[0], layout, settings.dropout, rng)
-                    output, back = architecture.run(net, batch["products"], batch["totals"])
-                    batch_tally, to_output = objective(output, batch["label"], batch["targets"])
-                    back(to_output)
-                    tally, steps = tally + batch_tally, steps + 1
-                    _adamw_step(state, net.gradient, steps, learning_rate, settings)
-                yield [tally, tally[0] * steps, np.float32(tally[0]) * state]
-
-        tally, steps, state = self._feed.train_portions[portion_no].total(learn, large=True)
-        shipped.destroy()
-        if not np.isfinite(state).all():
-            raise FloatingPointError("training diverged; check the samples or lower the learning rate")
-        self.progress.steps, self._state = float(steps / tally[0]), state / np.float32(tally[0])
-        return tally
-
-    def _validate(self) -> np.ndarray | None:
-        architecture, layout, batch_size = self._architecture, self._layout, self._settings.batch_size
-        shipped = self._feed.spark.sparkContext.broadcast(self._state[0])
-
-        def judge(batches: Batches) -> Iterator[Terms]:
-            net = Pass(shipped.value, layout)
-            for block in read_blocks(batches):
-                for batch in _in_batches(block, batch_size):
-                    output = architecture.predict(net, batch["products"], batch["totals"])
-                    yield [objective(output, batch["label"], batch["targets"])[0]]
-
-        total = self._feed.val.total(judge)
+    def _step(self, start: Position) -> Position:
+        step = self._memory.step(start.gradient, self._heads.preconditioner(start.curvature, self._penalty))
+        for length in self.progress.learning_rate * STEP_LENGTHS:
+            trial = self._scan(start.weights + length * step)
+            if trial.loss <= start.loss * (1 + ROUNDING) + SUFFICIENT_GAIN * length * (start.gradient @ step):
+                self._memory = self._memory.after(length * step, trial.gradient - start.gradient, self._settings.memory)
+                return trial
+        raise FloatingPointError("no step lowers the loss; check that the sequences hold only finite numbers")
+
+    def _scan(self, weights: np.ndarray) -> Position:
+        heads, shipped = self._heads, self._context.broadcast(weights)
+
+        def terms(batches: Batches) -> Iterator[Terms]:
+            for batch in batches:
+                for train in heads.portions(batch.filter(batch["is_train"])):
+                    yield [np.zeros(4), *heads.derive(shipped.value, train)]
+                for val in heads.portions(batch.filter(pc.invert(batch["is_train"]))):
+                    yield [heads.tally(shipped.value, val), *np.zeros(3 + len(Curvature._fields))]
+
+        val_tally, train_tally, *sums = self._sums.total(terms, large=heads.n_weights > LARGE_GRADIENT)
         shipped.destroy()
-        return total[0] if total else None
+        loss, gradient, *curvature = (total / train_tally[0] for total in sums)
+        pull = self._penalty * weights
+        penalised = loss + pull @ weights / 2
+        return Position(weights, val_tally, train_tally, penalised, gradient + pull, Curvature(*curvature))
 
     def _save_checkpoint(self) -> None:
-        version = self._checkpoints.unused()
-        self._checkpoints.files.create(self._state_path(version), pack([self._state]))
+        version, (*position, curvature) = self._checkpoints.unused(), self._position
+        self._checkpoints.files.create(self._state_path(version), pack([*self._memory, *position, *curvature]))
         self._checkpoints.finish(version, {"basis": self._basis, "progress": dataclasses.asdict(self.progress)})
 
     def _state_path(self, version: str) -> str:
         return f"{self._checkpoints.path}/{version}/state.npz"
 
 
-def objective(output: np.ndarray, labels: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A batch's tally by the rules of ``evaluation.judge``, and the gradient of its mean total loss."""
-    logits, estimates = np.split(output, [-len(ESTIMATES)], axis=1)
-    at_label = np.arange(len(labels)), labels
-    own = logits[at_label][:, None]
-    ahead = ((logits > own) | ((logits == own) & (np.arange(logits.shape[1]) < labels[:, None]))).sum(1)
-
-    shifted = logits - logits.max(1, keepdims=True)
-    shares = np.exp(shifted)
-    mass = shares.sum(1)
-    shares /= mass[:, None]
-    shares[at_label] -= 1
-    product_loss = LOSS_WEIGHTS["product_loss"] * (np.log(mass) - shifted[at_label]).sum(dtype=np.float64)
-
-    error = estimates - targets
-    clipped = np.clip(error, -_ESTIMATE_THRESHOLD, _ESTIMATE_THRESHOLD)
-    slope = _ESTIMATE_WEIGHTS * _ESTIMATE_CURVATURE * clipped
-    loss = product_loss + (slope * (error - clipped / 2)).sum()
-
-    gradient = np.concatenate([LOSS_WEIGHTS["product_loss"] * shares, slope], axis=1, dtype=output.dtype)
-    return np.array([len(labels), loss, (ahead < 5).sum(), (ahead < 10).sum()]), gradient / len(labels)
-
-
-def _average_output(feed: Feed, n_products: int) -> np.ndarray:
-    """The labels' log shares and the targets' means over all train samples, as a starting point."""
-
-    def count(batches: Batches) -> Iterator[Terms]:
-        for block in read_blocks(batches):
-            yield [np.bincount(block["label"], minlength=n_products), block["targets"].sum(0, dtype=np.float64)]
-
-    labels, targets = feed.train.total(count)
-    return np.concatenate([np.log((labels + 1) / (labels + 1).mean()), targets / labels.sum()])
-
-
-def _adamw_step(
-    state: np.ndarray, gradient: np.ndarray, steps: float, learning_rate: float, settings: TrainSettings
-) -> None:
-    """Clip the gradient by its norm and update ``state`` in place (Loshchilov and Hutter, 2019)."""
-    weights, mean, square = state
-    gradient *= min(1.0, settings.gradient_clip / (float(np.linalg.norm(gradient)) + 1e-6))
-    mean += (1 - ADAM_DECAYS[0]) * (gradient - mean)
-    square += (1 - ADAM_DECAYS[1]) * (gradient * gradient - square)
-    mean_bias, square_bias = (1 - decay**steps for decay in ADAM_DECAYS)
-    weights *= 1 - learning_rate * settings.weight_decay
-    weights -= learning_rate / mean_bias * mean / (np.sqrt(square) / math.sqrt(square_bias) + ADAM_EPSILON)
-
-
-def _in_batches(samples: np.ndarray, batch_size: int) -> list[np.ndarray]:
-    return np.array_split(samples, math.ceil(len(samples) / batch_size))
-
-
-def _rates(split: str, tally: np.ndarray | None) -> dict[str, float | None]:
-    values = [None] * 3 if tally is None else (tally[1:] / tally[0]).tolist()
+def _rates(split: str, tally: np.ndarray) -> dict[str, float | None]:
+    values = (tally[1:] / tally[0]).tolist() if tally[0] else [None] * 3
     return dict(zip((f"{split}_loss", f"{split}_top5", f"{split}_top10"), values))

@@ -31,13 +31,13 @@ def score_sequences(spark: SparkSession, bundle: Bundle, sequences_path: str, ou
     """Store the logits and scaled estimates of every sequence as ``predictions``."""
     sequences = read_table(spark, sequences_path)
     key = ["sample_id"] if "sample_id" in sequences.columns else within_split(sequences, "customer_id", "seq_no")
-    predictions = bundle.predict(_spread_in_runs(sequences)).select(*key, "logits", *ESTIMATES)
+    predictions = bundle.predict(spread_in_runs(sequences)).select(*key, "logits", *ESTIMATES)
     return Table(spark, f"{output}/predictions").replace(predictions)
 
 
 def evaluate_bundle(spark: SparkSession, bundle: Bundle, sequences_path: str) -> DataFrame:
     """A model's losses and hit rates on every split, without storing its predictions."""
-    sequences = with_label(_spread_in_runs(read_table(spark, sequences_path)), bundle.vocabulary)
+    sequences = with_label(spread_in_runs(read_table(spark, sequences_path)), bundle.vocabulary)
     return summarize(judge(bundle.predict(sequences)), within_split(sequences))
 
 
@@ -60,6 +60,6 @@ def check_forecasts(spark: SparkSession, bundle: Bundle, lines_path: str, export
     return Table(spark, f"{output}/forecast_outcomes").replace(with_outcomes(forecasts, new_orders, bundle.vocabulary))
 
 
-def _spread_in_runs(sequences: DataFrame) -> DataFrame:
+def spread_in_runs(sequences: DataFrame) -> DataFrame:
     """Spread sequences so that runs of 64 overlapping windows stay together."""
     return spread(sequences, "customer_id", F.shiftright("seq_no", 6))

@@ -1,23 +1,29 @@
-"""Jobs that train a network and store it as a bundle, from sequences or all the way from raw lines."""
+"""Jobs that train a model and store it as a bundle, from sequences or all the way from raw lines."""
 
 import dataclasses
 import itertools
 import logging
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketcast.columns import TRAIN
 from basketcast.models.bundle import Bundle
-from basketcast.models.feed import Feed
-from basketcast.models.training import Progress, Trainer
+from basketcast.models.choice import label_log_shares
+from basketcast.models.habit import HabitModel
+from basketcast.models.network import Network
+from basketcast.models.training import Progress, Trainable, Trainer, as_examples
 from basketcast.operators.run_history import METRICS, as_parallel_lists
+from basketcast.operators.samples import with_label
 from basketcast.operators.scaling import Scaler
 from basketcast.operators.vocabulary import Vocabulary
+from basketcast.plans.forecasting import spread_in_runs
 from basketcast.plans.preparation import Prepared, prepare_orders, prepare_sequences
-from basketcast.session import small_table
+from basketcast.session import small_table, temporary_tables
 from basketcast.settings import DATA_DEFAULTS, TRAIN_DEFAULTS, DataSettings, TrainSettings
-from basketcast.sources.tables import Table, edition_of, read_table
+from basketcast.sources.tables import Table, Versions, edition_of, read_table
 
 log = logging.getLogger(__name__)
 
@@ -30,7 +36,8 @@ class TrainingRun:
     bundle: Bundle | None
 
 
-def train_network(
+@temporary_tables()
+def train_model(
     spark: SparkSession,
     sequences_path: str,
     vocabulary_path: str,
@@ -40,36 +47,51 @@ def train_network(
     data_settings: DataSettings = DATA_DEFAULTS,
     resume: bool = False,
     pause_after: int | None = None,
+    weights_path: str | None = None,
 ) -> TrainingRun:
     """Train on the train sequences until the val top-5 hit rate stops rising; store ``history`` and ``bundle``.
 
+    Of an attention network only the four output layers are learned. Its other layers are those of the weight table at
+    ``weights_path``, or else those of ``Network.reservoir``.
+
     ``pause_after`` ends this call after that many epochs, for a run that must fit a time slot. With
     ``resume``, a paused or failed run goes on from its latest checkpoint.
     """
-    vocabulary = Vocabulary(read_table(spark, vocabulary_path))
+    sequences, vocabulary = read_table(spark, sequences_path), Vocabulary(read_table(spark, vocabulary_path))
     scaler = Scaler.from_table(read_table(spark, scaler_path)) if scaler_path else None
-    slots = data_settings.slots
-    basis = {"inputs": [edition_of(spark, path) for path in (sequences_path, vocabulary_path)], "slots": slots}
-    feed = Feed.store(read_table(spark, sequences_path), vocabulary, f"{output}/feed", settings, slots, basis, resume)
-    if not feed.n_train:
+    log_shares = label_log_shares(with_label(sequences.where(F.col("split") == TRAIN), vocabulary), vocabulary.size)
+    model = Network.from_table(read_table(spark, weights_path)) if weights_path else _untrained(settings, log_shares)
+
+    inputs = [edition_of(spark, path) for path in (sequences_path, vocabulary_path, weights_path) if path]
+    basis = {"inputs": inputs, "features": [settings.architecture, settings.width, settings.seed, data_settings.slots]}
+    examples = Table(spark, f"{output}/examples").ensure(
+        lambda: as_examples(spread_in_runs(sequences), model, vocabulary, data_settings.slots), basis, resume
+    )
+    n_train, n_val, lengths = examples.agg(
+        F.count_if("is_train"), F.count_if(~F.col("is_train")), F.collect_set("history_len")
+    ).first()
+    if len(lengths) > 1:
+        raise ValueError("histories of unequal length")
+    if not n_train:
         log.warning("there are no train sequences at %s, so nothing was trained", sequences_path)
-        return TrainingRun(_epoch_table(feed, Progress(settings.learning_rate)), None)
+        return TrainingRun(_epoch_table(spark, Progress(settings.learning_rate), n_train, n_val), None)
 
-    trainer = Trainer(feed, vocabulary.size, settings, f"{output}/checkpoints", basis)
+    heads = model.heads_for(examples, vocabulary.size)
+    trainer = Trainer(examples, n_train, heads, log_shares, settings, Versions(spark, f"{output}/checkpoints"), basis)
     if resume:
         trainer.restore()
     for epoch in itertools.islice(trainer.epochs(), pause_after):
         log.info("epoch %(epoch_no)d: train loss %(train_loss).4f, val loss %(val_loss)s, top-5 %(val_top5)s", epoch)
-    epochs = _epoch_table(feed, trainer.progress)
+    epochs = _epoch_table(spark, trainer.progress, n_train, n_val)
     if not trainer.progress.is_finished(settings):
         return TrainingRun(epochs, None)
 
     log.info("training ended after %s", trainer.progress.stop_reason(settings))
     history = as_parallel_lists(epochs.withColumn("run_id", F.lit(1))).drop("run_id")
     Table(spark, f"{output}/history", file_format="json").replace(history)
-    data_settings = dataclasses.replace(data_settings, history_len=feed.history_shape[0])
-    fit_settings = dataclasses.asdict(settings)
-    bundle = Bundle(trainer.network, vocabulary, scaler, data_settings, fit_settings, trainer.progress.history)
+    data_settings = dataclasses.replace(data_settings, history_len=lengths[0])
+    trained, fit_settings = model.with_heads(heads, trainer.kept_weights), dataclasses.asdict(settings)
+    bundle = Bundle(trained, vocabulary, scaler, data_settings, fit_settings, trainer.progress.history)
     bundle.save(spark, f"{output}/bundle")
     return TrainingRun(epochs, Bundle.load(spark, f"{output}/bundle"))
 
@@ -82,20 +104,26 @@ def train_from_lines(
     data_settings: DataSettings = DATA_DEFAULTS,
     resume: bool = False,
 ) -> TrainingRun:
-    """The whole way from raw lines: orders, scaler, sequences and vocabulary, then ``train_network``."""
+    """The whole way from raw lines: orders, scaler, sequences and vocabulary, then ``train_model``."""
     tables = Prepared(spark, output)
     prepare_orders(spark, lines_path, output, data_settings, resume)
     prepare_sequences(spark, tables.orders.path, output, data_settings, resume)
     paths = tables.sequences.path, tables.vocabulary.path, tables.scaler.path
-    return train_network(spark, *paths, output, settings, data_settings, resume)
+    return train_model(spark, *paths, output, settings, data_settings, resume)
+
+
+def _untrained(settings: TrainSettings, log_shares: np.ndarray) -> Trainable:
+    if settings.architecture == "attention":
+        return Network.reservoir(log_shares, settings.width, settings.seed)
+    return HabitModel(settings.width, settings.seed)
 
 
-def _epoch_table(feed: Feed, progress: Progress) -> DataFrame:
+def _epoch_table(spark: SparkSession, progress: Progress, n_train: int, n_val: int) -> DataFrame:
     schema = ", ".join(["epoch_no int", *(f"{name} double" for name in METRICS)])
-    return small_table(feed.spark, progress.history, schema).select(
+    return small_table(spark, progress.history, schema).select(
         "epoch_no",
-        F.lit(feed.n_train).cast("bigint").alias("n_train"),
-        F.lit(feed.n_val).cast("bigint").alias("n_val"),
+        F.lit(n_train).cast("bigint").alias("n_train"),
+        F.lit(n_val).cast("bigint").alias("n_val"),
         *METRICS,
         F.col("epoch_no").eqNullSafe(progress.best_epoch).alias("is_best"),
     )

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from basketcast.columns import ESTIMATES, TRAIN, VAL
 from basketcast.functions.scores import huber
 from basketcast.models.linear import Recipe
-from basketcast.models.network import OUTPUT_TYPES
+from basketcast.models.heads import OUTPUT_TYPES
 from basketcast.models.regression import fit_huber_line
 from basketcast.operators.predictions import FORECAST_SCHEMA, route_demand
 from basketcast.operators.samples import with_label
@@ -21,7 +21,7 @@ from basketcast.queries.data_folder import (
     table_path,
 )
 from basketcast.session import new_work_folder, small_table, spread
-from basketcast.settings import ATTENTION_SETTINGS, HABIT_SETTINGS
+from basketcast.settings import ATTENTION_SETTINGS
 
 _TARGETS_AND_ESTIMATES = ", ".join(f"{name} double" for name in (*ESTIMATES.values(), *ESTIMATES))
 
@@ -128,8 +128,8 @@ def train_with_early_stopping(spark: SparkSession, data_dir: str) -> DataFrame:
     """The epochs of the habit network's training, which is paused once and resumed from its checkpoint."""
     paths = [table_path(data_dir, name) for name in ("stored_sequences", "product_vocab", "scaler_state")]
     output = new_work_folder(spark, "training")
-    training.train_network(spark, *paths, output, HABIT_SETTINGS, pause_after=2)
-    run = training.train_network(spark, *paths, output, HABIT_SETTINGS, resume=True)
+    training.train_model(spark, *paths, output, pause_after=2)
+    run = training.train_model(spark, *paths, output, resume=True)
     return run.epochs.where(F.col("n_val") > 0).drop("learning_rate")
 
 
@@ -137,13 +137,13 @@ def train_attention_network(spark: SparkSession, data_dir: str) -> DataFrame:
     """The epochs of the recurrent attention network's training; its best weights are stored in a bundle."""
     paths = [table_path(data_dir, name) for name in ("stored_sequences", "product_vocab")]
     output = new_work_folder(spark, "training")
-    return training.train_network(spark, *paths, None, output, ATTENTION_SETTINGS).epochs
+    return training.train_model(spark, *paths, None, output, ATTENTION_SETTINGS).epochs
 
 
 def train_next_order_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """From the merged raw lines to a stored habit network, and its predictions for every sample."""
     output = new_work_folder(spark, "training")
-    bundle = training.train_from_lines(spark, table_path(data_dir, "order_lines"), output, HABIT_SETTINGS).bundle
+    bundle = training.train_from_lines(spark, table_path(data_dir, "order_lines"), output).bundle
     sequences = Prepared(spark, output).sequences.read()
     if bundle is None:
         nothing = {"label_no": "bigint", **OUTPUT_TYPES}

@@ -29,37 +29,34 @@ class DataSettings:
 
 @dataclass(frozen=True)
 class TrainSettings:
-    """Which network is trained, how it is optimised and when its training ends.
+    """Which model is trained, how it is optimised and when its training ends.
 
-    Up to ``shards`` tasks learn side by side, and their weights are averaged after about ``steps_per_round`` batches
-    each. Both shape the model, so they are settings; the size of the cluster only decides how long it takes.
+    The ``learning_rate`` is the share of the quasi-Newton step that is tried first, and ``memory`` is how many earlier
+    steps shape it. ``weight_decay`` penalises weights per sample. ``shrinkage`` penalises each product's own weights
+    once for all samples, so it protects a small data set and fades on a large one.
     """
 
-    architecture: str = "attention"
-    width: int = 128
+    architecture: str = "habit"
+    width: int = 16
     max_epochs: int = 100
     patience: int = 15
-    batch_size: int = 128
-    learning_rate: float = 6e-5
+    learning_rate: float = 1.0
     weight_decay: float = 1e-3
-    gradient_clip: float = 0.5
-    dropout: float = 0.3
+    shrinkage: float = 100.0
+    memory: int = 8
     plateau_patience: int = 5
     plateau_factor: float = 0.5
-    shards: int = 8
-    steps_per_round: int = 64
     seed: int = 2026
 
     def __post_init__(self):
-        if min(self.max_epochs, self.patience, self.batch_size, self.width, self.shards, self.steps_per_round) < 1:
-            raise ValueError("max_epochs, patience, batch_size, width, shards and steps_per_round must be at least 1")
-        if not 0 <= self.dropout < 1:
-            raise ValueError("dropout must lie in [0, 1)")
+        if self.architecture not in ("habit", "attention"):
+            raise ValueError("architecture must be 'habit' or 'attention'")
+        if min(self.max_epochs, self.patience, self.width, self.memory) < 1:
+            raise ValueError("max_epochs, patience, width and memory must be at least 1")
+        if self.learning_rate <= 0 or min(self.weight_decay, self.shrinkage) < 0:
+            raise ValueError("learning_rate must be above 0, and weight_decay and shrinkage not below")
 
 
 DATA_DEFAULTS = DataSettings()
 TRAIN_DEFAULTS = TrainSettings()
-# Averaged shards take fewer steps in a row than a single learner and are less noisy, so their steps can be larger.
-ATTENTION_SETTINGS = TrainSettings(learning_rate=3e-3, dropout=0.1)
-# The shallow network, whose epochs cost about a fiftieth as much.
-HABIT_SETTINGS = TrainSettings(architecture="habit", width=16, learning_rate=3e-2, dropout=0.0)
+ATTENTION_SETTINGS = TrainSettings(architecture="attention", width=128)

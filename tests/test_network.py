@@ -1,4 +1,4 @@
-"""The networks: scoring against a step-by-step version for one sample, and gradients against differences."""
+"""The attention network: scoring and forecasting against a step-by-step version for one sample."""
 
 import collections
 import datetime
@@ -9,11 +9,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from basketcast.models.architectures import ARCHITECTURES, initial_weights
-from basketcast.models.layers import Pass, split_weights
 from basketcast.models.network import Network
 from basketcast.models.partial_sums import FAN_IN, PartialSums
-from basketcast.models.training import objective
 from basketcast.queries import models
 from basketcast.queries.data_folder import load
 from basketcast.queries.exports_sql import MERGE_EXPORTS_INTO_ORDERS
@@ -140,32 +137,6 @@ def test_unusable_networks_are_refused(spark, tiny_data, set_limits):
         Network.from_table(weights)
 
 
-@pytest.mark.parametrize("name", ARCHITECTURES)
-def test_gradients_match_finite_differences_in_every_layer(name):
-    rng = np.random.default_rng(1)
-    architecture = ARCHITECTURES[name]
-    layout = architecture.layout(7, 8, (3, 2))
-    weights = initial_weights(layout, seed=1).astype(np.float64)
-    weights += rng.normal(0, 0.1, weights.shape)
-    products, totals = rng.integers(0, 7, (5, 3, 2)), rng.normal(size=(5, 3))
-    labels, targets = rng.integers(0, 7, 5), rng.normal(0, 2, (5, 3))
-
-    def loss_and_gradient(point):
-        net = Pass(point, layout, dropout=0.25, rng=np.random.default_rng(2))
-        output, back = architecture.run(net, products, totals)
-        tally, to_output = objective(output, labels, targets)
-        back(to_output)
-        return tally[1] / tally[0], net.gradient
-
-    gradient = loss_and_gradient(weights)[1]
-    for layer in layout:
-        nudge = np.zeros_like(weights)
-        for part in split_weights(nudge, layout)[layer]:
-            part[:] = rng.normal(0, 1e-6, part.shape)
-        difference = (loss_and_gradient(weights + nudge)[0] - loss_and_gradient(weights - nudge)[0]) / 2
-        assert gradient @ nudge == pytest.approx(difference, rel=1e-4, abs=1e-13), layer
-
-
 def test_partial_sums_of_many_partitions_are_merged_on_the_executors(spark):
     def terms(batches):
         return ([np.array(len(batch)), np.bincount(batch["id"].to_numpy() % 2, minlength=2)] for batch in batches)

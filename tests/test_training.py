@@ -1,31 +1,37 @@
-"""Training a network across tasks: it learns, stops by the rule, and resumes without a trace."""
+"""Training on sums over all partitions: it learns, stops by the rule, and resumes without a trace."""
 
 import dataclasses
 import logging
 import re
+from unittest import mock
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from basketcast import DataSettings, TrainSettings
-from basketcast.models import feed
-from basketcast.models.layers import split_weights
-from basketcast.models.training import Progress, Trainer
+from basketcast.models.attention import split_weights
+from basketcast.models.heads import Curvature, Heads
+from basketcast.models.network import Network
+from basketcast.models.partial_sums import PartialSums, as_lists
+from basketcast.models.quasi_newton import Memory
+from basketcast.models.training import Progress
 from basketcast.operators.run_history import select_best_epochs
 from basketcast.operators.scaling import Scaler
 from basketcast.operators.sequences import build_sequences
 from basketcast.plans.forecasting import evaluate_bundle
-from basketcast.plans.training import train_network
+from basketcast.plans.training import train_model
 from basketcast.queries import models
+from basketcast.queries.data_folder import table_path
 from basketcast.queries.samples_sql import LABELLED_SEQUENCES, PREPARE_TRAINING_SAMPLES
 from basketcast.session import small_table
-from basketcast.settings import ATTENTION_SETTINGS, HABIT_SETTINGS
+from basketcast.settings import ATTENTION_SETTINGS
 from basketcast.sources.tables import read_table
 from tests.support import ORDER_SCHEMA, assert_same_rows, day, hit_rate_of_commonest, run_sql, stored, vocabulary_of
 
 SHAPE = DataSettings(history_len=3, slots=2)
-QUICK = TrainSettings(width=16, max_epochs=4, batch_size=32, learning_rate=1e-2, dropout=0.1)
+QUICK = TrainSettings(width=16, max_epochs=4)
 
 
 @pytest.fixture(scope="module")
@@ -50,12 +56,9 @@ def planted(spark, tmp_path_factory):
 
 
 @pytest.mark.parametrize("architecture", ["attention", "habit"])
-def test_a_planted_pattern_is_learned_across_portions(spark, planted, tmp_path, monkeypatch, architecture):
-    monkeypatch.setattr(feed, "MIN_SHARD_SAMPLES", 100)
-    settings = dataclasses.replace(QUICK, architecture=architecture, batch_size=8, shards=4, steps_per_round=25)
-    run = train_network(spark, *planted, None, str(tmp_path), settings, SHAPE)
-    assert read_table(spark, f"{tmp_path}/feed").select("portion").distinct().count() == 2
-
+def test_a_planted_pattern_is_learned(spark, planted, tmp_path, architecture):
+    settings = dataclasses.replace(QUICK, architecture=architecture)
+    run = train_model(spark, *planted, None, str(tmp_path), settings, SHAPE)
     report = {row.split: row for row in evaluate_bundle(spark, run.bundle, planted[0]).collect()}
     best = run.epochs.where("is_best").first()
     assert report["test"].hit_rate_5 > 0.9
@@ -64,28 +67,58 @@ def test_a_planted_pattern_is_learned_across_portions(spark, planted, tmp_path,
     assert best.val_top5 == pytest.approx(report["val"].hit_rate_5)
 
 
-def test_the_model_does_not_depend_on_the_number_of_tasks(spark, planted, tmp_path, monkeypatch, set_options):
-    monkeypatch.setattr(feed, "MIN_SHARD_SAMPLES", 100)
-    settings, runs, n_tasks = dataclasses.replace(QUICK, max_epochs=2, shards=4, steps_per_round=5), [], []
+def test_the_model_does_not_depend_on_the_number_of_tasks(spark, planted, tmp_path, set_options):
+    runs, n_scans, n_tasks = [], [], []
     for parallelism in (1, 16):
-        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", parallelism)
         set_options({"spark.sql.files.minPartitionNum": parallelism})
         set_options({"spark.sql.execution.arrow.maxRecordsPerBatch": 50 * parallelism})
-        runs.append(train_network(spark, *planted, None, f"{tmp_path}/{parallelism}", settings, SHAPE))
-        blocks = read_table(spark, f"{tmp_path}/{parallelism}/feed")
-        n_tasks.append(blocks.where("split = 'train' AND portion = 0").rdd.getNumPartitions())
+        with mock.patch.object(PartialSums, "total", autospec=True, side_effect=PartialSums.total) as scans:
+            runs.append(train_model(spark, *planted, None, f"{tmp_path}/{parallelism}", QUICK, SHAPE))
+        n_scans.append(scans.call_count)
+        n_tasks.append(read_table(spark, f"{tmp_path}/{parallelism}/examples").rdd.getNumPartitions())
     assert n_tasks == [1, 4]
+    assert n_scans[0] == n_scans[1] <= 2 * QUICK.max_epochs
     assert_same_rows(runs[0].epochs, runs[1].epochs)
     assert np.allclose(runs[0].bundle.model.weights, runs[1].bundle.model.weights, atol=1e-6)
 
-    # Over both portions together, and in neither alone, all 30 products are equally frequent.
-    start = Trainer(feed.Feed(blocks), 32, settings, f"{tmp_path}/start", {}).network
-    assert len(set(split_weights(start.weights, start.layout)["products.out"][1][2:])) == 1
+
+def test_a_stored_network_learns_new_output_layers_and_keeps_the_others(spark, tiny_data, tmp_path):
+    *paths, weights = (table_path(tiny_data, name) for name in ("stored_sequences", "product_vocab", "network_weights"))
+    run = train_model(spark, *paths, None, str(tmp_path), QUICK, weights_path=weights)
+    old, new = Network.load(spark, weights), run.bundle.model
+    before, after = (split_weights(network.weights, network.layout) for network in (old, new))
+    changed = {name for name in before if not np.array_equal(before[name][0], after[name][0])}
+    assert changed == {"products.out", "skus.out", "qty.out", "days.out"}
+    former = models.evaluate_stored_network(spark, tiny_data).where("split = 'train'").first().total_loss
+    assert run.epochs.first().train_loss < former
+
+
+@pytest.mark.parametrize("n_size_sets", [1, 3])
+def test_the_gradient_matches_finite_differences_and_a_few_steps_reach_the_minimum(n_size_sets):
+    rng, heads = np.random.default_rng(1), Heads(n_products=7, n_context=3, n_habits=2, n_sizes=4)
+    shapes = {"context": 3, "habits": 3 * 2, "sizes": 4 * n_size_sets, "targets": 3}
+    columns = {name: as_lists(rng.normal(0, 2, (80, width))) for name, width in shapes.items()}
+    seen = as_lists(rng.random((80, 7)).argsort()[:, :3])
+    batch, penalty = pa.record_batch(columns | {"seen": seen, "label_no": rng.integers(0, 7, 80)}), np.full(45, 0.01)
+
+    def derive(weights):
+        tally, loss, gradient, *curvature = (total / 80 for total in heads.derive(weights, batch))
+        assert tally[1] == pytest.approx(loss)
+        return loss + penalty @ weights**2 / 2, gradient + penalty * weights, Curvature(*curvature)
+
+    weights, memory = rng.normal(0, 0.1, heads.n_weights), Memory.empty(heads.n_weights)
+    differences = [(derive(weights + nudge)[0] - derive(weights - nudge)[0]) / 2e-6 for nudge in 1e-6 * np.eye(45)]
+    assert derive(weights)[1] == pytest.approx(differences, rel=1e-4)
+    for _ in range(20):
+        _, gradient, curvature = derive(weights)
+        step = memory.step(gradient, heads.preconditioner(curvature, penalty))
+        weights, memory = weights + step, memory.after(step, derive(weights + step)[1] - gradient, 8)
+    assert np.abs(gradient).max() < 1e-6
 
 
 def test_a_resumed_run_equals_an_uninterrupted_one(spark, planted, tmp_path):
     def train(name, **options):
-        return train_network(spark, *planted, None, f"{tmp_path}/{name}", QUICK, SHAPE, **options)
+        return train_model(spark, *planted, None, f"{tmp_path}/{name}", QUICK, SHAPE, **options)
 
     straight, paused = train("straight"), train("resumed", pause_after=3)
     assert (paused.bundle, paused.epochs.count()) == (None, 3)
@@ -98,7 +131,7 @@ def test_a_resumed_run_equals_an_uninterrupted_one(spark, planted, tmp_path):
     assert resumed.bundle.fit_settings == dataclasses.asdict(QUICK)
 
 
-@pytest.mark.parametrize("settings", [TrainSettings(), ATTENTION_SETTINGS, HABIT_SETTINGS])
+@pytest.mark.parametrize("settings", [TrainSettings(), ATTENTION_SETTINGS])
 def test_the_learning_rate_halves_on_a_plateau_and_a_zero_rate_is_no_gain(settings):
     progress = Progress(learning_rate=1.0)
     while not progress.is_finished(settings):
