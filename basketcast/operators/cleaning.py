@@ -2,8 +2,9 @@
 
 import functools
 import logging
+from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from basketcast.columns import LINE_FIELDS, TEXT_FIELDS, UNKNOWN, require_columns
@@ -28,9 +29,25 @@ def select_required(raw: DataFrame) -> DataFrame:
     return raw.select(*(name for name in PROVENANCE if name in raw.columns), *LINE_FIELDS)
 
 
-def clean_lines(raw: DataFrame) -> DataFrame:
-    """The lines with a valid date and a quantity above 0, typed and cleaned. Repeats stay."""
-    return _usable(raw).withColumns(_cleaned_fields()).drop("_day", "_amount")
+def clean_lines(raw: DataFrame, audit: Observation | None = None) -> DataFrame:
+    """The lines with a valid date and a quantity above 0, typed and cleaned. Repeats stay.
+
+    An ``audit`` receives the figures of ``cleaning_audit`` from the first pass that uses the lines.
+    """
+    parsed = _with_numbers(select_required(raw))
+    watched = parsed if audit is None else parsed.observe(audit, *_audit_figures())
+    return watched.where(_is_usable()).withColumns(_cleaned_fields()).drop("_day", "_amount", "_declared")
+
+
+def audited(raw: DataFrame, audit: Observation) -> DataFrame:
+    """The raw lines as they are; the ``audit`` receives the figures of ``cleaning_audit`` when they are first used."""
+    return _with_numbers(raw).observe(audit, *_audit_figures()).select(*raw.columns)
+
+
+def log_audit(figures: Mapping[str, float]) -> None:
+    """Log the lines loaded and kept and both control sums."""
+    totals = (figures[name] for name in ("n_loaded", "n_kept", "quantity_sum", "declared_skus_sum"))
+    log.info("%d lines loaded, %d kept; quantities add up to %.2f and declared line counts to %.2f", *totals)
 
 
 def lost_lines(raw: DataFrame) -> DataFrame:
@@ -46,26 +63,10 @@ def lost_lines(raw: DataFrame) -> DataFrame:
 
 
 def count_by_day(raw: DataFrame) -> DataFrame:
-    """``n_loaded``, ``n_kept`` and both control sums per order day.
-
-    Each spelling of a date and quantity is parsed only once.
-    """
-    declared = F.sum(parse_number(F.col("declared_skus"))).alias("declared")
-    spellings = select_required(raw).groupBy("order_date", "quantity").agg(F.count("*").alias("count"), declared)
-    return _with_day_and_amount(spellings).groupBy(F.col("_day").alias("order_date")).agg(
-        F.sum("count").alias("n_loaded"),
-        _lines_where(_is_usable()).alias("n_kept"),
-        F.sum(F.col("_amount") * F.col("count")).alias("quantity_sum"),
-        F.sum("declared").alias("declared_skus_sum"),
-    )
-
-
-def report_load(raw: DataFrame) -> list[Row]:
-    """Log the lines loaded and kept and both control sums, and return ``count_by_day``, which the calendar bounds."""
-    days = count_by_day(raw).collect()
-    totals = (sum(day[name] for day in days) for name in ("n_loaded", "n_kept", "quantity_sum", "declared_skus_sum"))
-    log.info("%d lines loaded, %d kept; quantities add up to %.2f and declared line counts to %.2f", *totals)
-    return days
+    """``n_loaded`` and ``n_kept`` per order day. Each spelling of a date and quantity is parsed only once."""
+    spellings = select_required(raw).groupBy("order_date", "quantity").count()
+    days = _with_day_and_amount(spellings).groupBy(F.col("_day").alias("order_date"))
+    return days.agg(F.sum("count").alias("n_loaded"), _lines_where(_is_usable()).alias("n_kept"))
 
 
 def daily_audit(raw: DataFrame) -> DataFrame:
@@ -88,15 +89,7 @@ def daily_audit(raw: DataFrame) -> DataFrame:
 
 def cleaning_audit(raw: DataFrame) -> DataFrame:
     """One row of lines loaded, dropped and kept, with sums of both numbers before any is dropped."""
-    dated = F.col("_day").isNotNull()
-    return _with_day_and_amount(select_required(raw)).agg(
-        F.count("*").alias("n_loaded"),
-        F.count_if(~dated).alias("n_bad_date"),
-        F.count_if(dated & ~_is_usable()).alias("n_bad_quantity"),
-        F.count_if(_is_usable()).alias("n_kept"),
-        F.coalesce(F.sum("_amount"), F.lit(0.0)).alias("quantity_sum"),
-        F.coalesce(F.sum(parse_number(F.col("declared_skus"))), F.lit(0.0)).alias("declared_skus_sum"),
-    )
+    return _with_numbers(select_required(raw)).agg(*_audit_figures())
 
 
 def unknown_value_profile(raw: DataFrame) -> DataFrame:
@@ -132,6 +125,23 @@ def _with_day_and_amount(raw: DataFrame) -> DataFrame:
     return parsed.withColumn("_day", null_if_out_of_range(F.col("_day")))
 
 
+def _with_numbers(raw: DataFrame) -> DataFrame:
+    """The same, and the parsed line count as ``_declared``."""
+    return _with_day_and_amount(raw).withColumn("_declared", parse_number(F.col("declared_skus")))
+
+
+def _audit_figures() -> list[Column]:
+    dated = F.col("_day").isNotNull()
+    return [
+        F.count("*").alias("n_loaded"),
+        F.count_if(~dated).alias("n_bad_date"),
+        F.count_if(dated & ~_is_usable()).alias("n_bad_quantity"),
+        F.count_if(_is_usable()).alias("n_kept"),
+        F.coalesce(F.sum("_amount"), F.lit(0.0)).alias("quantity_sum"),
+        F.coalesce(F.sum("_declared"), F.lit(0.0)).alias("declared_skus_sum"),
+    ]
+
+
 def _is_usable() -> Column:
     return F.col("_day").isNotNull() & (F.col("_amount") > 0)
 
@@ -145,7 +155,7 @@ def _cleaned_fields() -> dict[str, Column]:
     typed = {
         "order_date": F.col("_day"),
         "quantity": F.col("_amount"),
-        "declared_skus": parse_number(F.col("declared_skus")),
+        "declared_skus": F.col("_declared"),
         **{name: clean_text(F.col(name)) for name in TEXT_FIELDS},
     }
     return typed | {name: null_if_missing(F.col(name)) for name in LINE_FIELDS if name not in typed}

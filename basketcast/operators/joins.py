@@ -1,15 +1,63 @@
-"""Joins on a key of which a few values may hold a large share of the rows."""
+"""Joins on a key of which a few values may hold a large share of the rows, or only a few are wanted."""
 
+import functools
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from basketcast.session import limit
+from basketcast.functions.constants import is_among
+from basketcast.session import limit, materialize
 
 MAX_HOT_GROUPS = 20_000
 # The rows of one key are dealt to at most this many tasks.
 SALTS = 1024
+# Up to this many keys are handed to a scan one by one.
+MAX_PUSHED_KEYS = 1_000
+# What a key takes in a broadcast hash table beyond its own text.
+BYTES_PER_KEY = 64
+
+
+class KeySet:
+    """The distinct rows of ``keys``, stored once, for picking from large tables. Null is a value like any other.
+
+    While they are within ``maxBroadcastBytes``, those tables are filtered where they are read and never shuffled.
+    """
+
+    def __init__(self, keys: DataFrame):
+        text = F.concat_ws("", *(F.col(name).cast("string") for name in keys.columns))
+        measures, sizes = Observation(), [F.count("*").alias("size"), F.sum(F.octet_length(text)).alias("n_bytes")]
+        self.rows = materialize(keys.distinct().observe(measures, *sizes), "keys")
+        self.size, n_bytes = measures.get["size"], measures.get["n_bytes"] or 0
+        self._is_small = n_bytes + BYTES_PER_KEY * self.size <= limit(keys.sparkSession, "maxBroadcastBytes")
+
+    def matching(self, rows: DataFrame) -> DataFrame:
+        """The rows that have one of the keys. Their scan is told enough to skip row groups that have none."""
+        return self._join(rows.where(self._scan_condition), "left_semi")
+
+    def others(self, rows: DataFrame) -> DataFrame:
+        """The rows that have none of the keys."""
+        return self._join(rows, "left_anti")
+
+    def _join(self, rows: DataFrame, how: str) -> DataFrame:
+        keys = self.rows.toDF(*(f"_key_{name}" for name in self.rows.columns))
+        equal = [F.equal_null(name, f"_key_{name}") for name in self.rows.columns]
+        return rows.join(F.broadcast(keys) if self._is_small else keys, equal, how)
+
+    @functools.cached_property
+    def _scan_condition(self) -> Column:
+        """Each text or integer column's values if they are few, and otherwise the range of each integer column."""
+        kinds, condition = dict(self.rows.dtypes), F.lit(True)
+        integers = [name for name in kinds if kinds[name] in ("int", "bigint")]
+        if self.size <= MAX_PUSHED_KEYS:
+            keys = self.rows.select(*integers, *(name for name in kinds if kinds[name] == "string")).toArrow()
+            for name in keys.column_names:
+                condition &= is_among(name, set(keys[name].to_pylist()))
+            return condition
+        for name in integers:
+            low, high = self.rows.agg(F.min(name), F.max(name)).first()
+            condition &= F.col(name).isNull() | F.col(name).between(low, high)
+        return condition
 
 
 def salt(spread_by: str, n_salts: Column | int = SALTS) -> Column:

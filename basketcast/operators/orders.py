@@ -4,7 +4,7 @@ An order is the lines that share ``ORDER_KEY`` and, where lines are split, ``spl
 without an order id belong to no order.
 """
 
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from basketcast.columns import ORDER_KEY, within_split
@@ -70,15 +70,21 @@ def order_totals(lines: DataFrame) -> DataFrame:
 
 def order_profile(orders: DataFrame) -> DataFrame:
     """Per split: orders, their mean sizes, and whether counted and declared lines disagree on average."""
+    return orders.groupBy("split").agg(*profile_figures(F.lit(True)))
+
+
+def profile_figures(among: Column) -> list[Column]:
+    """Aggregates: the figures of ``order_profile`` for the orders that meet a condition."""
+    counted, declared, quantity = (F.when(among, F.col(name)) for name in ("num_skus", "declared_skus", "total_qty"))
     # Comparing sums keeps a difference of exactly the tolerance from tipping over by rounding.
-    surplus = F.abs(F.sum("num_skus") - F.sum("declared_skus")) / F.count("*")
-    return orders.groupBy("split").agg(
-        F.count("*").alias("n_orders"),
-        F.avg("num_skus").alias("mean_num_skus"),
-        F.avg("declared_skus").alias("mean_declared_skus"),
-        F.avg("total_qty").alias("mean_total_qty"),
+    surplus = F.try_divide(F.abs(F.sum(counted) - F.sum(declared)), F.count_if(among))
+    return [
+        F.count_if(among).alias("n_orders"),
+        F.avg(counted).alias("mean_num_skus"),
+        F.avg(declared).alias("mean_declared_skus"),
+        F.avg(quantity).alias("mean_total_qty"),
         (surplus > SKU_TOLERANCE).alias("sku_mismatch"),
-    )
+    ]
 
 
 def mismatched_orders(orders: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 A series is one customer's orders, within one split where the orders are split.
 """
 
+import functools
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from basketcast.columns import MEASURES, ORDER_KEY, ORDER_SORT, require_columns, within_split
 from basketcast.functions.baskets import basket_measures
 from basketcast.functions.days import log_days
-from basketcast.operators.joins import join_group_summary
+from basketcast.operators.joins import KeySet, join_group_summary
 from basketcast.operators.orders import with_basket_measures
 from basketcast.operators.scaling import Scaler
 from basketcast.operators.windows import sliced_window
@@ -30,18 +31,24 @@ def select_series_columns(orders: DataFrame) -> DataFrame:
     return orders.select(*names)
 
 
-def build_sequences(orders: DataFrame, scaler: Scaler, history_len: int = HISTORY_LEN) -> DataFrame:
+def build_sequences(
+    orders: DataFrame, scaler: Scaler, history_len: int = HISTORY_LEN, longest_series: int | None = None
+) -> DataFrame:
     """One row per ``history_len`` consecutive orders of a series and the order that follows them.
 
-    A series of n orders gives max(n - history_len, 0) rows, numbered by ``seq_no`` from 0.
+    A series of n orders gives max(n - history_len, 0) rows, numbered by ``seq_no`` from 0. A known bound on the
+    ``longest_series`` saves the search for series that have to be sliced.
     """
-    return cut_windows(with_basket_measures(select_series_columns(orders)), scaler, history_len)
+    measured = with_basket_measures(select_series_columns(orders))
+    return cut_windows(measured, scaler, history_len, longest_series=longest_series)
 
 
-def cut_windows(orders: DataFrame, scaler: Scaler, history_len: int, carry: Sequence[str] = ()) -> DataFrame:
+def cut_windows(
+    orders: DataFrame, scaler: Scaler, history_len: int, carry: Sequence[str] = (), longest_series: int | None = None
+) -> DataFrame:
     """``build_sequences`` for orders that are measured already, so that their lists may be encoded or cut.
 
-    The columns in ``carry`` are copied from each sequence's target order.
+    The columns in ``carry`` are copied from each sequence's target order, and sort orders that are otherwise equal.
     """
 
     def with_history(rows: DataFrame, window: WindowSpec) -> DataFrame:
@@ -51,7 +58,8 @@ def cut_windows(orders: DataFrame, scaler: Scaler, history_len: int, carry: Sequ
     # An order is scaled here once, and not again in every window that it enters.
     step = _step({name: F.col(name) for name in _STEP}, scaler)
     steps = orders.select(*series, *ORDER_SORT, *carry, step.alias("step"))
-    windowed = sliced_window(steps, series, ORDER_SORT, "order_no", with_history, before=history_len)
+    order = [*ORDER_SORT, *carry]
+    windowed = sliced_window(steps, series, order, "order_no", with_history, before=history_len, n_rows=longest_series)
     last_date = _last_date(history_len)
     return windowed.where(F.col("order_no") >= history_len).select(
         *series,
@@ -68,6 +76,19 @@ def cut_windows(orders: DataFrame, scaler: Scaler, history_len: int, carry: Sequ
     )
 
 
+def rescale_sequences(sequences: DataFrame, scaler: Scaler) -> DataFrame:
+    """The sequences as they would have been cut with this scaler."""
+
+    def scaled(measure: str, products: Column, quantities: Column) -> Column:
+        return scaler.scale(measure, basket_measures(products, quantities)[measure])
+
+    for name in MEASURES:
+        history = F.zip_with("hist_products", "hist_quantities", functools.partial(scaled, name))
+        target = scaled(name, F.col("target_products"), F.col("target_quantities"))
+        sequences = sequences.withColumns({f"hist_{name}": history, f"target_{name}": target})
+    return sequences
+
+
 def rebuild_sequences(
     orders: DataFrame, changed: DataFrame, scaler: Scaler, history_len: int = HISTORY_LEN
 ) -> DataFrame:
@@ -75,8 +96,10 @@ def rebuild_sequences(
 
     Sequences that end before a series' first changed day stay as they are. So of its older orders
     only the last days, enough for one history, are windowed again, and the others are merely counted.
+    The orders of unchanged series are dropped where they are read.
     """
     series = within_split(orders, "customer_id")
+    orders = KeySet(changed.select(*series)).matching(orders)
     since = changed.groupBy(*series).agg(F.min("order_date").alias("since"))
     older = F.when(F.col("order_date") < F.col("since"), F.col("count")).otherwise(0)
     later_days = Window.partitionBy(*series).orderBy(F.desc("order_date")).rowsBetween(Window.unboundedPreceding, -1)
@@ -109,14 +132,6 @@ def recent_orders(orders: DataFrame, history_len: int = HISTORY_LEN) -> DataFram
     return newest.groupBy("customer_id").agg(F.sort_array(F.collect_list(order)).alias("recent"))
 
 
-def merge_recent_orders(parts: DataFrame, history_len: int = HISTORY_LEN) -> DataFrame:
-    """Combine the few rows of ``n_orders`` and ``recent`` that each customer has into one."""
-    newest_first = F.sort_array(F.flatten(F.collect_list("recent")), asc=False)
-    return parts.groupBy("customer_id").agg(
-        F.sum("n_orders").alias("n_orders"), F.reverse(F.slice(newest_first, 1, history_len)).alias("recent")
-    )
-
-
 def histories_from_recent(customers: DataFrame, scaler: Scaler, history_len: int = HISTORY_LEN) -> DataFrame:
     """Replace ``recent`` by the model inputs, for the customers who have a full history."""
 

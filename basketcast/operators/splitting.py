@@ -8,10 +8,10 @@ compares itself with the two keys found, so the split itself needs no shuffle.
 import datetime
 import functools
 import itertools
-import logging
 import math
 import operator
 from collections.abc import Mapping
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,13 +19,11 @@ from pyspark.sql import functions as F
 from basketcast.columns import TEST, TRAIN, VAL, require_columns
 from basketcast.functions.constants import json_constant
 from basketcast.functions.parsing import date_spellings
-from basketcast.operators.cleaning import clean_lines, report_load
+from basketcast.operators.cleaning import clean_lines, count_by_day
 from basketcast.operators.windows import number_rows
 from basketcast.session import small_table
 from basketcast.settings import DATA_DEFAULTS, DataSettings
 
-log = logging.getLogger(__name__)
-
 # A place in the sorted lines: a day and a position, from 0, among that day's lines.
 Cut = tuple[datetime.date, int]
 
@@ -37,21 +35,48 @@ def split_by_time(lines: DataFrame, settings: DataSettings = DATA_DEFAULTS) -> D
     return lines.withColumn("split", _split(_find_cuts(lines_per_day, settings), lines, lines_per_day))
 
 
+class RawSplit:
+    """The split of raw lines, found from one narrow scan and the lines of two days, without cleaning them all."""
+
+    def __init__(self, raw: DataFrame, settings: DataSettings = DATA_DEFAULTS):
+        self._raw, self._settings = raw, settings
+        days = count_by_day(raw).collect()
+        self.n_loaded = sum(day.n_loaded for day in days)
+        self.lines_per_day = {day.order_date: day.n_kept for day in days if day.n_kept}
+
+    @functools.cached_property
+    def column(self) -> Column:
+        """The split of a clean line."""
+        require_columns(self._raw, ["line_seq"], "order lines")
+        cuts = _find_cuts(self.lines_per_day, self._settings)
+        # A condition on the raw text reaches the scan, which then skips most of the table.
+        on_cut_days = F.col("order_date").isin([text for cut in cuts if cut for text in date_spellings(cut[0])])
+        return _split(cuts, clean_lines(self._raw.where(on_cut_days)), self.lines_per_day)
+
+    def spans(self) -> list[dict[str, Any]]:
+        """``split``, ``first_date``, ``last_date`` and ``n_lines`` of each split that has lines."""
+        n_lines = sum(self.lines_per_day.values())
+        ends = itertools.pairwise(math.floor(share * n_lines) for share in (0, *self._settings.split_ends, 1))
+        return [
+            {
+                "split": split,
+                "first_date": _locate(start, self.lines_per_day)[0],
+                "last_date": _locate(end - 1, self.lines_per_day)[0],
+                "n_lines": end - start,
+            }
+            for split, (start, end) in zip((TRAIN, VAL, TEST), ends)
+            if start < end
+        ]
+
+
 def clean_and_split(raw: DataFrame, settings: DataSettings = DATA_DEFAULTS) -> DataFrame:
     """``split_by_time(clean_lines(raw))``, finding the cuts without cleaning all lines twice more."""
-    require_columns(raw, ["line_seq"], "order lines")
-    lines_per_day = _usable_lines_per_day(raw)
-    cuts = _find_cuts(lines_per_day, settings)
-    _report_splits(lines_per_day, settings)
-    # A condition on the raw text reaches the scan, which then skips most of the table.
-    on_cut_days = F.col("order_date").isin([text for cut in cuts if cut for text in date_spellings(cut[0])])
-    split = _split(cuts, clean_lines(raw.where(on_cut_days)), lines_per_day)
-    return clean_lines(raw).withColumn("split", split)
+    return clean_lines(raw).withColumn("split", RawSplit(raw, settings).column)
 
 
 def split_end_dates(raw: DataFrame, settings: DataSettings = DATA_DEFAULTS) -> DataFrame:
     """The days on which the shares of train and val are reached, from one narrow scan of raw lines."""
-    lines_per_day = _usable_lines_per_day(raw)
+    lines_per_day = RawSplit(raw, settings).lines_per_day
     n_lines = sum(lines_per_day.values())
     ends = [
         {"split": split, "line_share": float(share), "n_lines": n_lines, "last_date": last[0]}
@@ -71,19 +96,6 @@ def split_profile(lines: DataFrame) -> DataFrame:
     )
 
 
-def _usable_lines_per_day(raw: DataFrame) -> dict[datetime.date, int]:
-    return {day.order_date: day.n_kept for day in report_load(raw) if day.n_kept}
-
-
-def _report_splits(lines_per_day: Mapping[datetime.date, int], settings: DataSettings) -> None:
-    n_lines = sum(lines_per_day.values())
-    ends = itertools.pairwise(math.floor(share * n_lines) for share in (0, *settings.split_ends, 1))
-    for split, (start, end) in zip((TRAIN, VAL, TEST), ends):
-        if start < end:
-            first_day, last_day = (_locate(position, lines_per_day)[0] for position in (start, end - 1))
-            log.info("%s: %s to %s, %d lines", split, first_day, last_day, end - start)
-
-
 def _find_cuts(lines_per_day: Mapping[datetime.date, int], settings: DataSettings) -> list[Cut | None]:
     """Where val and test begin."""
     n_lines = sum(lines_per_day.values())

@@ -12,16 +12,18 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketcast.columns import UNLISTED_NO, require_columns
-from basketcast.operators.orders import order_profile, roll_up, with_basket_measures
-from basketcast.operators.samples import check_history_length, samples_from_orders, to_fixed_shape
+from basketcast.columns import ESTIMATES, UNLISTED_NO, require_columns
+from basketcast.operators.orders import with_basket_measures
+from basketcast.operators.samples import check_history_length, samples_from_orders, to_fixed_shape, with_label
 from basketcast.operators.scaling import Scaler, fit_scaler
 from basketcast.operators.sequences import build_sequences, select_series_columns
-from basketcast.operators.splitting import clean_and_split
+from basketcast.operators.vectors import with_history_vector
 from basketcast.operators.vocabulary import Vocabulary, codes_in_orders, fit_vocabulary
+from basketcast.plans.load_report import WatchedLoad
 from basketcast.plans.loading import load_exports, read_raw_lines
 from basketcast.session import spread, temporary_tables
 from basketcast.settings import DATA_DEFAULTS, DataSettings
+from basketcast.sources.bucketed import BucketedOrders
 from basketcast.sources.tables import Table, edition_of, read_table
 
 log = logging.getLogger(__name__)
@@ -32,10 +34,12 @@ class Prepared:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.orders = Table(spark, f"{folder}/orders", partition_by=["split"])
+        self.load_report = Table(spark, f"{folder}/load_report")
         self.scaler = Table(spark, f"{folder}/scaler")
         self.sequences = Table(spark, f"{folder}/sequences", partition_by=["split"])
         self.vocabulary = Table(spark, f"{folder}/vocabulary")
         self.samples = Table(spark, f"{folder}/samples", partition_by=["split"])
+        self.features = Table(spark, f"{folder}/features", partition_by=["split"])
 
     def settings(self) -> DataSettings:
         """The settings that the stored sequences were made with."""
@@ -65,15 +69,13 @@ class Prepared:
 def prepare_orders(
     spark: SparkSession, lines_path: str, output: str, settings: DataSettings = DATA_DEFAULTS, resume: bool = False
 ) -> DataFrame:
-    """Clean raw lines, split them by time, roll them up and store them as ``orders``."""
-    table, basis = Prepared(spark, output).orders, _basis(spark, settings, lines_path)
-    if resume and table.is_made_from(basis):
-        return table.read()
-    lines = clean_and_split(read_raw_lines(spark, lines_path), settings)
-    orders = table.replace(roll_up(lines), basis=basis)
-    for split, n_customers in orders.groupBy("split").agg(F.count_distinct("customer_id")).collect():
-        log.info("%s: %d customers with orders", split, n_customers)
-    report_orders(orders)
+    """Clean raw lines, split them by time, roll them up and store them as ``orders``, with their ``load_report``."""
+    tables, basis = Prepared(spark, output), _basis(spark, settings, lines_path)
+    if resume and tables.orders.is_made_from(basis) and tables.load_report.is_made_from(basis):
+        return tables.orders.read()
+    load = WatchedLoad(read_raw_lines(spark, lines_path), settings)
+    orders = tables.orders.replace(load.orders(), basis=basis)
+    tables.load_report.replace(load.report(orders), basis=basis)
     return orders
 
 
@@ -85,15 +87,10 @@ def prepare_orders_from_exports(
     return prepare_orders(spark, f"{output}/raw_lines", output, settings)
 
 
-def report_orders(orders: DataFrame) -> DataFrame:
-    """Log the order profile, warn where counted and declared lines disagree, and return the profile."""
-    profile = order_profile(orders)
-    splits = profile.toArrow()
-    for split in splits.to_pylist():
-        log.info("%(split)s: %(n_orders)d orders of %(mean_num_skus).2f lines and %(mean_total_qty).2f units", split)
-        if split["sku_mismatch"]:
-            log.warning("%(split)s: orders have %(mean_num_skus).2f lines but declare %(mean_declared_skus).2f", split)
-    return orders.sparkSession.createDataFrame(splits, profile.schema)
+@temporary_tables()
+def bucket_orders(spark: SparkSession, orders_path: str, output: str, n_buckets: int | None = None) -> DataFrame:
+    """Store orders as ``bucketed_orders``, from which ``prepare_sequences`` cuts without shuffling them again."""
+    return BucketedOrders(spark, f"{output}/bucketed_orders", n_buckets).replace(read_table(spark, orders_path))
 
 
 @temporary_tables()
@@ -106,7 +103,15 @@ def prepare_sequences(
     require_columns(orders, ["split"], "orders")
     basis = _basis(spark, settings, orders_path)
     scaler = Scaler.from_table(tables.scaler.ensure(lambda: fit_scaler(with_basket_measures(orders)), basis, resume))
-    sequences = tables.sequences.ensure(lambda: build_sequences(orders, scaler, settings.history_len), basis, resume)
+
+    def cut() -> DataFrame:
+        bucketed = BucketedOrders(spark, orders_path)
+        if not bucketed.is_bucketed():
+            return build_sequences(orders, scaler, settings.history_len)
+        ordinary = build_sequences(bucketed.ordinary(), scaler, settings.history_len, bucketed.longest_ordinary())
+        return ordinary.union(build_sequences(bucketed.busy(), scaler, settings.history_len))
+
+    sequences = tables.sequences.ensure(cut, basis, resume)
     tables.vocabulary.ensure(lambda: fit_vocabulary(codes_in_orders(orders, settings.history_len)), basis, resume)
     return sequences
 
@@ -121,6 +126,19 @@ def prepare_samples(
     return _report_samples(Prepared(spark, output).samples.replace(samples), settings)
 
 
+@temporary_tables()
+def prepare_features(
+    spark: SparkSession, sequences_path: str, vocabulary_path: str, output: str, settings: DataSettings = DATA_DEFAULTS
+) -> DataFrame:
+    """Store every sequence as ``features``: one sparse vector and four targets, which MLlib's learners take as is."""
+    vocabulary = Vocabulary(read_table(spark, vocabulary_path))
+    sequences = spread(check_history_length(read_table(spark, sequences_path)))
+    key = ["sample_id"] if "sample_id" in sequences.columns else ["customer_id", "seq_no"]
+    vectors = with_history_vector(with_label(sequences, vocabulary), vocabulary, settings.slots)
+    columns = [*key, "split", "features", "label_no", *ESTIMATES.values()]
+    return Prepared(spark, output).features.replace(vectors.select(*columns))
+
+
 @temporary_tables()
 def prepare_training_data(
     spark: SparkSession, lines_path: str, output: str, settings: DataSettings = DATA_DEFAULTS, resume: bool = False

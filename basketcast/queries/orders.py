@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from basketcast.columns import MEASURES, ORDER_KEY
 from basketcast.operators import orders, scaling, sizing, sketches
 from basketcast.plans import preparation
+from basketcast.plans.load_report import report_orders
 from basketcast.queries.data_folder import load, split_lines, stored_scaler, table_path
 from basketcast.queries.lines import clean_order_lines
 from basketcast.session import new_work_folder
@@ -15,9 +16,16 @@ def prepare_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return preparation.prepare_orders(spark, table_path(data_dir, "order_lines"), new_work_folder(spark, "prepared"))
 
 
+def load_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What that job reports of each split, with the control sums of all lines, as it stores it beside the orders."""
+    output = new_work_folder(spark, "prepared")
+    preparation.prepare_orders(spark, table_path(data_dir, "order_lines"), output)
+    return preparation.Prepared(spark, output).load_report.read()
+
+
 def order_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each split's orders and mean sizes; warns when counted and declared lines disagree."""
-    return preparation.report_orders(_split_order_totals(spark, data_dir))
+    return report_orders(_split_order_totals(spark, data_dir))
 
 
 def sku_mismatch_orders(spark: SparkSession, data_dir: str) -> DataFrame:

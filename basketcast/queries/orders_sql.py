@@ -1,6 +1,6 @@
 """The results of ``orders`` in DuckDB SQL."""
 
-from basketcast.queries.lines_sql import CLEAN_ORDER_LINES, SPLIT_LINES
+from basketcast.queries.lines_sql import CLEAN_ORDER_LINES, CLEANING_AUDIT, SPLIT_LINES, SPLIT_PROFILE
 
 KEY = "order_id, customer_id, employee_id, route_id, order_date"
 BASKET = """
@@ -41,6 +41,10 @@ SELECT split, count(*) AS n_orders, avg(num_skus) AS mean_num_skus, avg(declared
        avg(total_qty) AS mean_total_qty, abs(avg(num_skus - declared_skus)) > 0.1 AS sku_mismatch
 FROM ({PREPARE_ORDERS}) GROUP BY split"""
 
+LOAD_REPORT = f"""
+SELECT * REPLACE (coalesce(n_orders, 0) AS n_orders)
+FROM ({SPLIT_PROFILE}) LEFT JOIN ({ORDER_PROFILE}) USING (split), ({CLEANING_AUDIT})"""
+
 SKU_MISMATCH_ORDERS = f"""
 SELECT split, {KEY}, num_skus, declared_skus, num_skus - declared_skus AS line_difference,
        CASE WHEN declared_skus <= 0 THEN 'undeclared'

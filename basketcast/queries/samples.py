@@ -3,9 +3,10 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketcast.columns import HISTORY_INPUTS, ORDER_KEY, TARGETS, TRAIN
+from basketcast.columns import ESTIMATES, HISTORY_INPUTS, ORDER_KEY, TARGETS, TRAIN
 from basketcast.operators import batching, samples, vocabulary
-from basketcast.plans.preparation import Prepared, prepare_samples, prepare_training_data
+from basketcast.operators.vectors import vector_parts
+from basketcast.plans.preparation import Prepared, prepare_features, prepare_samples, prepare_training_data
 from basketcast.queries.data_folder import load, stored_vocabulary, table_path
 from basketcast.queries.lines import clean_order_lines
 from basketcast.session import new_work_folder, spread
@@ -92,6 +93,13 @@ def history_product_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return samples.history_product_weights(sequences, stored_vocabulary(spark, data_dir))
 
 
+def build_sparse_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store every sample as one sparse vector with its four targets, for standard learners, and read them back."""
+    paths = [table_path(data_dir, name) for name in ("stored_sequences", "product_vocab")]
+    features = prepare_features(spark, *paths, new_work_folder(spark, "features"))
+    return features.select("sample_id", "split", *vector_parts("features"), "label_no", *ESTIMATES.values())
+
+
 def pooled_basket_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stored order as one vector, the mean of its ten slots' stored embeddings."""
     orders = spread(load(spark, data_dir, "stored_orders"), *ORDER_KEY)

@@ -119,6 +119,20 @@ SELECT sample_id, step_no::INT AS step_no, list_sort(list_distinct(slots)) AS pr
        total_qty_scaled
 FROM slotted"""
 
+BUILD_SPARSE_FEATURE_TABLE = f"""
+WITH weights AS (SELECT *, (SELECT count(*) FROM product_vocab) AS n_products FROM ({HISTORY_PRODUCT_WEIGHTS})),
+entries AS (
+    SELECT sample_id, step_no * n_products + unnest(product_nos) AS feature_no, unnest(product_weights) AS value
+    FROM weights
+    UNION ALL
+    SELECT sample_id, 15 * n_products + step_no, total_qty_scaled FROM weights WHERE total_qty_scaled <> 0),
+vectors AS (
+    SELECT sample_id, list(feature_no ORDER BY feature_no) AS nos, list(value ORDER BY feature_no) AS entry_values
+    FROM entries GROUP BY sample_id)
+SELECT sample_id, split, (SELECT 15 * count(*) + 15 FROM product_vocab) AS n_features, coalesce(nos, []) AS feature_nos,
+       coalesce(entry_values, []) AS feature_values, label_no, target_num_skus, target_total_qty, days_until_next
+FROM ({LABELLED_SEQUENCES}) LEFT JOIN vectors USING (sample_id)"""
+
 POOLED_BASKET_EMBEDDINGS = f"""
 WITH slots AS (SELECT split, {KEY}, unnest({encoded("products[:10]")}) AS row_no FROM {with_numbers("stored_orders")}),
 entries AS (

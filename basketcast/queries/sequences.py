@@ -6,7 +6,7 @@ from basketcast.operators import sequences
 from basketcast.operators.orders import roll_up
 from basketcast.operators.scaling import Scaler, fit_scaler
 from basketcast.operators.splitting import split_by_time
-from basketcast.plans.preparation import prepare_sequences
+from basketcast.plans.preparation import bucket_orders, prepare_sequences
 from basketcast.queries.data_folder import load, stored_scaler, table_path
 from basketcast.session import materialize, new_work_folder
 from basketcast.sources.warehouse import warehouse_lines
@@ -20,6 +20,13 @@ def build_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return prepare_sequences(spark, table_path(data_dir, "stored_orders"), new_work_folder(spark, "prepared"))
 
 
+def build_sequences_from_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same from orders that were first stored in buckets by customer, so that cutting them needs no shuffle."""
+    output = new_work_folder(spark, "prepared")
+    bucket_orders(spark, table_path(data_dir, "stored_orders"), output)
+    return prepare_sequences(spark, f"{output}/bucketed_orders", output)
+
+
 def eligible_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customers with enough orders in a split to yield a sequence."""
     return sequences.eligible_customers(load(spark, data_dir, "stored_orders"))

@@ -28,6 +28,7 @@ def sequences(orders: str, series: str, scaler: str, history_len: int = 15) -> s
 
 
 BUILD_SEQUENCES = sequences(MEASURED_ORDERS, "split, customer_id", fitted_scaler("FROM measured"))
+BUILD_SEQUENCES_FROM_BUCKETS = BUILD_SEQUENCES
 
 ELIGIBLE_CUSTOMERS = """
 SELECT split, customer_id, count(*) AS n_orders, count(*) - 15 AS n_samples,

@@ -24,8 +24,12 @@ LIMITS = {
     "maxInlineEntries": 20_000,
     # CSV files with more bytes are read in parallel blocks instead of by one task.
     "maxWholeFileBytes": 16 << 20,
-    # New tables that are looked up by customer or sample get this many buckets; allow one for every few GB.
-    "tableBuckets": 8,
+    # New tables that take late rows keep this many days in a folder. A change rewrites the folders that it touches.
+    "partitionDays": 28,
+    # A set of keys that takes more bytes is joined with a shuffle instead of being sent to every task.
+    "maxBroadcastBytes": 64 << 20,
+    # Tables for point look-ups have this many rows in a row group, which is what a look-up reads or skips.
+    "lookupGroupRows": 10_000,
     # Models with more weights are refused, because every task needs its own copy.
     "maxModelWeights": 20_000_000,
 }
@@ -65,13 +69,13 @@ def new_work_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
-    """Compute ``rows`` once into the shared folder and read them back.
+def materialize(rows: DataFrame, purpose: str, reader: SparkSession | None = None) -> DataFrame:
+    """Compute ``rows`` once into the shared folder and read them back, by default in their own session.
 
     The copy survives lost executors like a checkpoint, and being Parquet it lets later passes
     read only the columns they need.
     """
-    spark = rows.sparkSession
+    spark = reader or rows.sparkSession
     path = new_work_folder(spark, purpose)
     rows.write.parquet(path)
     if cleanup := _cleanup.get():

@@ -23,6 +23,10 @@ class Files:
         """Whether there is a file at ``path``."""
         return self._system.isFile(self._path(path))
 
+    def qualified(self, path: str) -> str:
+        """The path in full, with its scheme, so that it means the same to a catalog."""
+        return self._system.makeQualified(self._path(path)).toString()
+
     def mounted_path(self, path: str) -> str | None:
         """The absolute path for ``open``, or None when the storage is not a mounted file system."""
         uri = self._system.makeQualified(self._path(path)).toUri()

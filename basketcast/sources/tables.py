@@ -1,31 +1,24 @@
 """Job outputs that change atomically.
 
 Every write goes to a new numbered folder, ``<table>/v000007/``, and counts only once a manifest
-has been put beside its files. Readers follow the newest manifest. So a job that stops halfway
-leaves the previous output in force, a rerun replaces an output without disturbing its readers,
-and nothing is ever deleted; folders that the newest manifest does not name can be expired.
+has been put beside its files. The newest manifest names the folders whose rows, taken as they are, make up the table.
+So a job that stops halfway leaves the previous output in force, a rerun replaces an output without disturbing its
+readers, and nothing is ever deleted; folders that the newest manifest does not name can be expired.
 """
 
 import functools
 import itertools
 import json
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from basketcast.functions.constants import is_among
-from basketcast.session import limit
 from basketcast.sources.files import Files
 
 MANIFEST = "manifest.json"
-# The parts of a table, and its receipts, are folded together when there would otherwise be more than this.
-MAX_PARTS = 16
-# A look-up of up to this many values hands them to the scan. A larger one only names their buckets.
-MAX_PUSHED_VALUES = 1_000
 
 
 class Versions:
@@ -74,31 +67,22 @@ class Versions:
 
 
 class Table:
-    """A versioned table. With a ``key``, added rows supersede the stored rows of the same key.
-
-    With ``bucket_by``, a text or integer column that is part of any key, rows are stored in folders by
-    a hash of that column, and a look-up opens only the folders of the values that it asks for.
-
-    The layout arguments matter only for writing; a reader needs nothing but the path.
-    """
+    """A versioned table. The layout arguments matter only for writing; a reader needs nothing but the path."""
 
     def __init__(
         self,
         spark: SparkSession,
         path: str,
         *,
-        key: Sequence[str] = (),
         partition_by: Sequence[str] = (),
-        bucket_by: str | None = None,
-        sort_by: Sequence[str] = (),
         file_format: str = "parquet",
+        options: Mapping[str, Any] | None = None,
     ):
         self.spark = spark
         self._versions = Versions(spark, path)
         self.path = self._versions.path
-        self._layout = {"key": list(key), "partition_by": list(partition_by), "format": file_format}
-        self._buckets = bucket_by and [bucket_by, limit(spark, "tableBuckets")]
-        self._sort_by = sort_by
+        self._layout = {"partition_by": list(partition_by), "format": file_format}
+        self._options = options or {}
 
     def exists(self) -> bool:
         """Whether any write has finished."""
@@ -118,126 +102,81 @@ class Table:
 
     def folders(self) -> list[str]:
         """The folders that hold the current rows, oldest first."""
-        return [f"{self.path}/{part}/rows" for part in self._versions.require_latest()["parts"]]
+        return [f"{self.path}/{folder}" for folder in self._versions.require_latest()["folders"]]
 
-    def read(self, near: DataFrame | None = None) -> DataFrame:
-        """The current rows; given ``near``, at least those that share a value of ``bucket_by`` with its rows."""
-        manifest = self._versions.require_latest()
-        key, parts, wanted = manifest["key"], manifest["parts"], _near(manifest, near)
-        if not key or len(parts) < 2:
-            return self._scan(manifest, parts, wanted)
-        # Only the added rows are ranked; the first part, usually by far the largest, is just filtered.
-        added_keys = self._scan(manifest, parts[1:], wanted).select(*key)
-        untouched = _filter_by(self._scan(manifest, parts[:1], wanted), added_keys, "left_anti")
-        return _newest_per_key(self._tagged(manifest, parts[1:], wanted), key).unionByName(untouched)
-
-    def look_up(self, keys: DataFrame, where: Column | None = None) -> DataFrame:
-        """The current rows that match ``keys``, which holds some or all key columns.
-
-        ``where`` is a condition on key columns that all those rows meet; it lets the scan skip data.
-        """
-        manifest = self._versions.require_latest()
-        rows = self._tagged(manifest, manifest["parts"], _near(manifest, keys))
-        found = _filter_by(rows if where is None else rows.where(where), keys, "left_semi")
-        if manifest["key"] and len(manifest["parts"]) > 1:
-            return _newest_per_key(found, manifest["key"])
-        return found.drop("_part")
-
-    def last_written(self) -> DataFrame:
-        """The rows of the latest ``add`` or ``replace``."""
-        manifest = self._versions.require_latest()
-        return self._scan(manifest, manifest["parts"][-1:])
+    def read(self) -> DataFrame:
+        """The current rows."""
+        return self._scan(lambda folder: True)
 
     def written_after(self, version: str) -> DataFrame:
-        """The rows of all parts newer than ``version``: what changed since, and what was folded together with it."""
-        manifest = self._versions.require_latest()
-        return self._scan(manifest, [part for part in manifest["parts"] if int(part[1:]) > int(version[1:])])
+        """The current rows that lie in newer folders than those of ``version``."""
+        return self._scan(lambda folder: int(folder.partition("/")[0][1:]) > int(version[1:]))
 
     def receipts(self) -> DataFrame | None:
-        """All receipts given to ``add`` since the table was last replaced, or None without any."""
-        versions = (self._versions.latest() or {}).get("receipts")
-        return self._receipts_in(versions) if versions else None
+        """All receipts that came with rows since the table was last replaced, or None without any."""
+        folders = (self._versions.latest() or {}).get("receipts")
+        return self.spark.read.parquet(*(f"{self.path}/{folder}" for folder in folders)) if folders else None
 
     def create(self, schema: StructType) -> None:
         """Make an empty table unless there is one."""
         if not self.exists():
             self._finish(self._versions.unused(), schema, [], [], {})
 
-    def stage(self, rows: DataFrame) -> str:
-        """Write rows into a new version folder without putting them in force; returns its name."""
-        version, folders = self._versions.unused(), self._layout["partition_by"]
-        if self._buckets:
-            # Rebalancing gives a crowded bucket several tasks, and several small buckets one.
-            rows = rows.withColumn("_bucket", _bucket(*self._buckets)).hint("rebalance", "_bucket")
-            folders = [*folders, "_bucket"]
-        writer = (rows.sortWithinPartitions(*folders, *self._sort_by) if self._sort_by else rows).write
-        writer.partitionBy(*folders).save(f"{self.path}/{version}/rows", self._layout["format"])
-        return version
+    def stage(self, rows: DataFrame) -> tuple[str, list[str]]:
+        """Write rows as a new version without putting them in force; returns its name and its folders."""
+        version = self._versions.unused()
+        return version, self._write(rows, f"{version}/rows")
 
     def replace(self, rows: DataFrame, **notes: Any) -> DataFrame:
         """Make ``rows`` the whole content, and return them as read back."""
-        version = self.stage(rows)
-        self._finish(version, rows.schema, [version], [], notes)
+        version, folders = self.stage(rows)
+        self._finish(version, rows.schema, folders, [], notes)
         return self.read()
 
     def ensure(self, build: Callable[[], DataFrame], basis: dict[str, Any], reuse: bool) -> DataFrame:
         """The rows that ``build`` makes from ``basis``: the stored ones if ``reuse`` allows and they match."""
         return self.read() if reuse and self.is_made_from(basis) else self.replace(build(), basis=basis)
 
-    def add(self, rows: DataFrame, receipts: DataFrame | None = None, **notes: Any) -> None:
-        """Append rows, or upsert them if the table has a key, leaving the stored files as they are.
+    def append(self, rows: DataFrame, receipts: DataFrame | None = None, **notes: Any) -> None:
+        """Add rows, leaving the stored files as they are.
 
         ``receipts`` and ``notes`` say which input the rows came from. They take effect together
         with the rows, so a job that consults them applies no input twice.
         """
-        before = self._versions.latest() or {"parts": [], "receipts": [], "notes": {}}
-        parts, with_receipts = before["parts"], before["receipts"]
-        if parts:
-            if StructType.fromJson(before["schema"]).simpleString() != rows.schema.simpleString():
-                raise ValueError(f"rows of type {rows.schema.simpleString()} do not fit the table at {self.path}")
-            self._buckets = before.get("buckets")
-        if len(parts) >= MAX_PARTS:
-            parts, small = self._split_off_small(parts, "rows")
-            folded = self._tagged(before, small)
-            folded = _newest_per_key(folded, before["key"]) if before["key"] else folded.drop("_part").hint("rebalance")
-            parts = [*parts, self.stage(folded)]
-        version = self.stage(rows)
+        self._change(rows, lambda folder: True, receipts, notes)
+
+    def _write(self, rows: DataFrame, folder: str) -> list[str]:
+        writer = rows.write.options(**self._options).partitionBy(*self._layout["partition_by"])
+        writer.save(f"{self.path}/{folder}", self._layout["format"])
+        return [folder]
+
+    def _change(self, rows: DataFrame, stays: Callable[[str], bool], receipts: DataFrame | None, notes: dict) -> None:
+        """Put ``rows`` in force in place of the folders that do not stay."""
+        before = self._versions.latest() or {"folders": [], "receipts": [], "notes": {}}
+        if before["folders"] and StructType.fromJson(before["schema"]).simpleString() != rows.schema.simpleString():
+            raise ValueError(f"rows of type {rows.schema.simpleString()} do not fit the table at {self.path}")
+        version, written = self.stage(rows)
+        all_receipts = before["receipts"]
         if receipts is not None:
-            if len(with_receipts) >= MAX_PARTS:
-                with_receipts, small = self._split_off_small(with_receipts, "receipts")
-                receipts = receipts.unionByName(self._receipts_in(small)).hint("rebalance")
-            receipts.write.parquet(f"{self.path}/{version}/receipts")
-            with_receipts = [*with_receipts, version]
-        self._finish(version, rows.schema, [*parts, version], with_receipts, before["notes"] | notes)
-
-    def _split_off_small(self, versions: list[str], content: str) -> tuple[list[str], list[str]]:
-        """The old versions that stay because each outweighs all later ones, and at least two to fold together."""
-        sizes = [self._versions.files.size(f"{self.path}/{version}/{content}") for version in versions]
-        n_kept = 0
-        while n_kept < len(sizes) - 2 and sizes[n_kept] > sum(sizes[n_kept + 1 :]):
-            n_kept += 1
-        return versions[:n_kept], versions[n_kept:]
-
-    def _receipts_in(self, versions: list[str]) -> DataFrame:
-        return self.spark.read.parquet(*(f"{self.path}/{version}/receipts" for version in versions))
-
-    def _finish(self, version: str, schema: StructType, parts: list[str], receipts: list[str], notes: dict) -> None:
-        content = {"parts": parts, "receipts": receipts, "notes": notes, "schema": schema.jsonValue()}
-        self._versions.finish(version, self._layout | {"buckets": self._buckets} | content)
-
-    def _scan(self, manifest: dict, parts: list[str], wanted: Column | None = None) -> DataFrame:
-        if (manifest["partition_by"] or manifest.get("buckets")) and len(parts) > 1:
-            return functools.reduce(DataFrame.union, (self._scan(manifest, [part], wanted) for part in parts))
+            all_receipts = [*all_receipts, f"{version}/receipts"]
+            receipts.write.parquet(f"{self.path}/{all_receipts[-1]}")
+        folders = [*filter(stays, before["folders"]), *written]
+        self._finish(version, rows.schema, folders, all_receipts, before["notes"] | notes)
+
+    def _finish(self, version: str, schema: StructType, folders: list[str], receipts: list[str], notes: dict) -> None:
+        content = {"folders": folders, "receipts": receipts, "notes": notes, "schema": schema.jsonValue()}
+        self._versions.finish(version, self._layout | content)
+
+    def _scan(self, is_wanted: Callable[[str], bool]) -> DataFrame:
+        manifest = self._versions.require_latest()
         schema = StructType.fromJson(manifest["schema"])
-        if not parts:
+        paths = [f"{self.path}/{folder}" for folder in manifest["folders"] if is_wanted(folder)]
+        if not paths:
             return self.spark.createDataFrame([], schema).limit(0)
-        stored = StructType([*schema]).add("_bucket", "integer") if manifest.get("buckets") else schema
-        rows = self.spark.read.load([f"{self.path}/{part}/rows" for part in parts], manifest["format"], stored)
-        return (rows if wanted is None else rows.where(wanted)).select(*schema.names)
-
-    def _tagged(self, manifest: dict, parts: list[str], wanted: Column | None = None) -> DataFrame:
-        scans = [self._scan(manifest, [part], wanted) for part in parts] or [self._scan(manifest, [])]
-        return functools.reduce(DataFrame.union, (scan.withColumn("_part", F.lit(no)) for no, scan in enumerate(scans)))
+        # Spark discovers partition columns below one root at a time.
+        roots = [[path] for path in paths] if manifest["partition_by"] else [paths]
+        scans = (self.spark.read.load(root, manifest["format"], schema).select(*schema.names) for root in roots)
+        return functools.reduce(DataFrame.union, scans)
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
@@ -252,38 +191,5 @@ def edition_of(spark: SparkSession, path: str) -> str:
     return f"{versions.path}@{manifest['version'] if manifest else versions.files.fingerprint(path)}"
 
 
-def on_days_of(rows: DataFrame, column: str) -> Column:
-    """The condition that the date ``column`` has one of its values in ``rows``, for a scan to skip data by."""
-    days = [f"DATE'{day}'" for (day,) in rows.select(column).dropna().distinct().collect()]
-    return F.expr(f"{column} IN ({', '.join(days)})") if days else F.lit(False)
-
-
 def _version_name(number: int) -> str:
     return f"v{number:06d}"
-
-
-def _bucket(column: str, n_buckets: int) -> Column:
-    return F.pmod(F.xxhash64(F.col(column).cast("string")), F.lit(n_buckets)).cast("int")
-
-
-def _near(manifest: dict, rows: DataFrame | None) -> Column | None:
-    """A condition that skips the buckets, and for a few values also the rows, that ``rows`` cannot match."""
-    column, n_buckets = manifest.get("buckets") or (None, 0)
-    if rows is None or column not in rows.columns:
-        return None
-    placed = rows.select(column, _bucket(column, n_buckets).alias("_bucket"))
-    few = dict(placed.distinct().take(MAX_PUSHED_VALUES + 1))
-    if len(few) <= MAX_PUSHED_VALUES:
-        return is_among("_bucket", set(few.values())) & is_among(column, few.keys())
-    return is_among("_bucket", [bucket for (bucket,) in placed.select("_bucket").distinct().collect()])
-
-
-def _filter_by(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-    """A semi or anti join in which null is a key like any other."""
-    wanted = keys.toDF(*(f"_key_{name}" for name in keys.columns))
-    return rows.join(wanted, [F.equal_null(name, f"_key_{name}") for name in keys.columns], how)
-
-
-def _newest_per_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    age = F.row_number().over(Window.partitionBy(*key).orderBy(F.desc("_part")))
-    return rows.withColumn("_age", age).where(F.col("_age") == 1).drop("_age", "_part")

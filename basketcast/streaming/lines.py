@@ -1,12 +1,15 @@
 """Streaming jobs on raw order lines. None has a watermark: lines are keyed in months late and still count."""
 
+import functools
+from typing import Any
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from basketcast.columns import LINE_FIELDS
 from basketcast.operators.cleaning import clean_lines, daily_audit
-from basketcast.operators.orders import select_order_lines
+from basketcast.operators.orders import roll_up_extendable, select_order_lines
 from basketcast.plans.incremental import changed_orders, order_table
 from basketcast.plans.loading import MAX_FILES_PER_ROUND, unseen_exports
 from basketcast.sources.exports import numbered
@@ -32,7 +35,7 @@ def ingest_exports(spark: SparkSession, folder: str, output: str, interval: Inte
     def append(_: DataFrame, batch: MicroBatch) -> None:
         # The stream only says which files are new. The batch reader can then split the large ones.
         for exports in unseen_exports(numbered(batch.paths()), table):
-            table.add(clean_lines(exports.lines), exports.files)
+            table.append(clean_lines(exports.lines), exports.files)
 
     reader = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA).option("recursiveFileLookup", True)
     files = reader.option("maxFilesPerTrigger", MAX_FILES_PER_ROUND).option("maxFileAge", _ANY_AGE).load(folder)
@@ -41,23 +44,29 @@ def ingest_exports(spark: SparkSession, folder: str, output: str, interval: Inte
 
 def audit_days(raw_lines: DataFrame, output: str, interval: Interval = None) -> StreamingQuery:
     """Keep ``daily_audit`` current: loaded and kept lines per order day. The state is one row per day."""
-    table = Table(raw_lines.sparkSession, f"{output}/daily_audit", key=["order_date"])
+    table = Table(raw_lines.sparkSession, f"{output}/daily_audit")
 
-    def upsert(days: DataFrame, batch: MicroBatch) -> None:
-        # Each batch carries the days' running totals, so writing one twice changes nothing.
-        table.add(days, **batch.stamp_for(table))
+    def publish(days: DataFrame, batch: MicroBatch) -> None:
+        # Each batch carries the running totals of all days, so writing one twice changes nothing.
+        table.replace(days, **batch.stamp_for(table))
 
-    return start(daily_audit(raw_lines), output, upsert, interval, mode="update")
+    return start(daily_audit(raw_lines), output, publish, interval, mode="complete")
 
 
 def roll_up_orders(raw_lines: DataFrame, output: str, interval: Interval = None) -> StreamingQuery:
     """Keep ``orders`` current, extending baskets as late lines come.
 
-    An order never closes, so the table itself is the state and executors hold none.
+    An order never closes, so the table itself is the state, and a batch opens only the periods of its own lines.
     """
     table = order_table(raw_lines.sparkSession, output)
 
-    def upsert(lines: DataFrame, batch: MicroBatch) -> None:
-        batch.add_once(table, lambda: changed_orders(table, lines))
+    def merge(lines: DataFrame, **stamp: Any) -> None:
+        if table.exists():
+            table.upsert(*changed_orders(table, lines), **stamp)
+        else:
+            table.replace(roll_up_extendable(lines), **stamp)
+
+    def merge_once(lines: DataFrame, batch: MicroBatch) -> None:
+        batch.apply_once(table, functools.partial(merge, lines))
 
-    return start(select_order_lines(clean_lines(raw_lines)), output, upsert, interval)
+    return start(select_order_lines(clean_lines(raw_lines)), output, merge_once, interval)

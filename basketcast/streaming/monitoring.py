@@ -1,18 +1,24 @@
 """The streaming job that watches the quality of models in use."""
 
+import functools
+from typing import Any
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from basketcast.columns import ESTIMATES
 from basketcast.functions.days import week_start
-from basketcast.operators.evaluation import hit_rates, judge_labelled
-from basketcast.operators.predictions import SCORE_KEY
+from basketcast.operators.evaluation import hit_rates, judge
+from basketcast.operators.joins import KeySet
+from basketcast.operators.predictions import SCORE_KEY, drop_failed
 from basketcast.operators.samples import with_label
 from basketcast.operators.vocabulary import Vocabulary
 from basketcast.session import materialize
+from basketcast.sources.keyed import KeyedTable
 from basketcast.sources.tables import Table, edition_of, read_table
 from basketcast.streaming.running import Interval, MicroBatch, start
+from basketcast.streaming.state import first_per_key
 
 WEEK_KEY = ("model_name", "week_start")
 MEANS = ("total_loss", "hit_rate_5", "hit_rate_10")
@@ -24,16 +30,11 @@ def monitor_models(
     """Keep ``weekly_metrics`` current: each model's loss and hit rates by the week of the predicted order.
 
     The true values of the sequences are encoded once into ``labels``, and again only if the job starts with
-    other sequences or another vocabulary. A batch reads just the buckets of its own samples.
-
-    A retry can repeat a prediction at any later time, so ``judged`` keeps all that were counted.
-    Spark's streaming de-duplication would hold them on the executors for good, and would send all
-    copies of a prediction to one task.
+    other sequences or another vocabulary. A batch looks up those of its own samples, and no others are shuffled.
+    A retry can repeat a prediction at any later time, so the state store keeps the keys of all that were counted.
     """
     spark = scores.sparkSession
-    labels = Table(spark, f"{output}/labels", bucket_by="sample_id", sort_by=["sample_id"])
-    counted = Table(spark, f"{output}/judged", bucket_by="sample_id", sort_by=["sample_id"])
-    weekly = Table(spark, f"{output}/weekly_metrics", key=WEEK_KEY)
+    labels, weekly = KeyedTable(spark, f"{output}/labels", ["sample_id"]), Table(spark, f"{output}/weekly_metrics")
 
     def true_values() -> DataFrame:
         labelled = with_label(read_table(spark, sequences_path), Vocabulary(read_table(spark, vocabulary_path)))
@@ -41,26 +42,20 @@ def monitor_models(
         return labelled.select("sample_id", "label_no", *ESTIMATES.values(), week)
 
     inputs = [edition_of(spark, path) for path in (sequences_path, vocabulary_path)]
-    labels.ensure(true_values, {"inputs": inputs}, reuse=True)
-
-    def uncounted(rows: DataFrame) -> DataFrame:
-        judged = judge_labelled(rows, labels.read(near=rows))
-        judged = judged.select(*SCORE_KEY, "week_start", "label_rank", "total_loss")
-        if not counted.exists():
-            return judged
-        judged = materialize(judged, "judged")
-        return judged.join(counted.read(near=judged), list(SCORE_KEY), "left_anti")
+    truths = labels.ensure(true_values, {"inputs": inputs}, reuse=True)
 
-    def changed_weeks() -> DataFrame:
+    def count_in(predictions: DataFrame, **stamp: Any) -> None:
+        judged = judge(predictions.join(KeySet(predictions.select("sample_id")).matching(truths), "sample_id"))
         metrics = F.count("*").alias("n_samples"), F.avg("total_loss").alias("total_loss"), *hit_rates()
-        added = counted.last_written().groupBy(*WEEK_KEY).agg(*metrics)
-        return _pooled(added.unionByName(weekly.look_up(added.select(*WEEK_KEY)))) if weekly.exists() else added
+        added = judged.groupBy(*WEEK_KEY).agg(*metrics)
+        weekly.replace(_pooled(added.unionByName(weekly.read())) if weekly.exists() else added, **stamp)
 
-    def update(rows: DataFrame, batch: MicroBatch) -> None:
-        batch.add_once(counted, lambda: uncounted(rows))
-        batch.add_once(weekly, changed_weeks)
+    def update(predictions: DataFrame, batch: MicroBatch) -> None:
+        # The state advances only if its batch is computed, so that happens even when the table has the batch already.
+        batch.apply_once(weekly, functools.partial(count_in, materialize(predictions, "predictions", spark)))
 
-    return start(scores, output, update, interval)
+    successful = drop_failed(scores).select(*SCORE_KEY, "logits", *ESTIMATES)
+    return start(first_per_key(successful, SCORE_KEY), output, update, interval)
 
 
 def _pooled(weeks: DataFrame) -> DataFrame:

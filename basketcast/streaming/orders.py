@@ -1,24 +1,30 @@
 """Streaming jobs on orders. However late an order comes, it takes its place by date."""
 
+import functools
+from typing import Any
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from basketcast.columns import within_split
+from basketcast.columns import ORDER_SORT, within_split
 from basketcast.models.bundle import Bundle
+from basketcast.operators.joins import KeySet
 from basketcast.operators.predictions import as_forecasts
 from basketcast.operators.scaling import Scaler
 from basketcast.operators.sequences import (
     HISTORY_LEN,
     build_sequences,
     histories_from_recent,
-    merge_recent_orders,
     rebuild_sequences,
-    recent_orders,
     select_series_columns,
 )
+from basketcast.plans.incremental import sequence_table, upsert_sequences
+from basketcast.session import materialize
+from basketcast.sources.dated import DatedTable
 from basketcast.sources.tables import Table
 from basketcast.streaming.running import Interval, MicroBatch, start
+from basketcast.streaming.state import newest_per_key
 
 
 def maintain_sequences(
@@ -26,49 +32,46 @@ def maintain_sequences(
 ) -> StreamingQuery:
     """Keep ``sequences`` current, replacing those that a late order enters or shifts.
 
-    Series only grow, so every outdated row is superseded by a row of the same key.
+    That can reach back through a customer's whole history, which is too much for the state of a key. So the orders
+    are appended to ``orders``, and a batch picks those of its own customers from there.
     """
-    spark = orders.sparkSession
-    seen = Table(spark, f"{output}/orders", bucket_by="customer_id", sort_by=["customer_id"])
-    sequences = Table(spark, f"{output}/sequences", key=within_split(orders, "customer_id", "seq_no"))
+    seen, sequences = Table(orders.sparkSession, f"{output}/orders"), sequence_table(orders.sparkSession, output)
 
-    def touched_sequences() -> DataFrame:
-        if not sequences.exists():
-            return build_sequences(seen.read(), scaler, history_len)
-        arrived = seen.last_written()
-        return rebuild_sequences(seen.read(near=arrived), arrived, scaler, history_len)
+    def renew(arrived: DataFrame, **stamp: Any) -> None:
+        if sequences.exists():
+            upsert_sequences(sequences, rebuild_sequences(seen.read(), arrived, scaler, history_len), **stamp)
+        else:
+            sequences.replace(build_sequences(seen.read(), scaler, history_len), **stamp)
 
-    def upsert(rows: DataFrame, batch: MicroBatch) -> None:
-        batch.add_once(seen, lambda: rows)
-        batch.add_once(sequences, touched_sequences)
+    def update(arrived: DataFrame, batch: MicroBatch) -> None:
+        batch.apply_once(seen, functools.partial(seen.append, arrived))
+        batch.apply_once(sequences, functools.partial(renew, arrived))
 
-    return start(select_series_columns(orders), output, upsert, interval)
+    return start(select_series_columns(orders), output, update, interval)
 
 
 def maintain_forecasts(orders: DataFrame, bundle: Bundle, output: str, interval: Interval = None) -> StreamingQuery:
     """Renew the ``forecasts`` of the customers with new orders.
 
-    ``recent_orders`` remembers each customer's order count and no more than one history of orders.
-    A batch is cut down to that size before it meets this state, so a busy account is no hot spot.
+    The state store remembers each customer's order count and no more than one history of orders. It also tells in
+    which period a customer's former forecast lies, so the forecasts of long idle customers are never rewritten.
     """
     spark, history_len = orders.sparkSession, bundle.settings.history_len
-    key = ["customer_id"]
-    remembered = Table(spark, f"{output}/recent_orders", key=key, bucket_by="customer_id", sort_by=key)
-    forecasts = Table(spark, f"{output}/forecasts", key=key)
-
-    def touched_customers(batch: DataFrame) -> DataFrame:
-        counts = batch.groupBy("customer_id").agg(F.count("*").alias("n_orders"))
-        arrived = counts.join(recent_orders(batch, history_len), "customer_id")
-        if not remembered.exists():
-            return arrived
-        return merge_recent_orders(arrived.unionByName(remembered.look_up(counts.select("customer_id"))), history_len)
+    forecasts = DatedTable(spark, f"{output}/forecasts", "last_hist_date")
 
-    def renewed_forecasts() -> DataFrame:
-        histories = histories_from_recent(remembered.last_written(), bundle.scaler, history_len)
-        return as_forecasts(bundle.predict(histories), bundle.vocabulary, bundle.scaler, carry=["n_orders"])
+    def renew(customers: DataFrame, **stamp: Any) -> None:
+        histories = histories_from_recent(customers, bundle.scaler, history_len)
+        renewed = as_forecasts(bundle.predict(histories), bundle.vocabulary, bundle.scaler, carry=["n_orders"])
+        if forecasts.exists():
+            either_day = F.explode(F.array("newest_before", "last_hist_date")).alias("last_hist_date")
+            forecasts.upsert(renewed, KeySet(histories.select("customer_id", either_day)), **stamp)
+        else:
+            forecasts.replace(renewed, **stamp)
 
-    def upsert(rows: DataFrame, batch: MicroBatch) -> None:
-        batch.add_once(remembered, lambda: touched_customers(rows))
-        batch.add_once(forecasts, renewed_forecasts)
+    def update(customers: DataFrame, batch: MicroBatch) -> None:
+        # The state advances only if its batch is computed, so that happens even when the table has the batch already.
+        batch.apply_once(forecasts, functools.partial(renew, materialize(customers, "customers", spark)))
 
-    return start(select_series_columns(orders), output, upsert, interval)
+    in_order = [*ORDER_SORT, *within_split(orders)]
+    remembered = newest_per_key(select_series_columns(orders), "customer_id", in_order, history_len)
+    return start(remembered.withColumnRenamed("n_rows", "n_orders"), output, update, interval, mode="update")

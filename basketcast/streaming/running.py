@@ -29,7 +29,7 @@ class MicroBatch:
     batch_id: int
 
     def stamp_for(self, table: Table) -> dict[str, int | str]:
-        """The notes that tie an addition to this batch; fails if the table was filled from another checkpoint.
+        """The notes that tie a write to this batch; fails if the table was filled from another checkpoint.
 
         Batch ids start again in a new checkpoint, so there they would say nothing about what the table holds.
         """
@@ -38,11 +38,11 @@ class MicroBatch:
             raise RuntimeError(f"{table.path} was filled from another checkpoint; restore that or use a new output")
         return {"stream_id": stream_id, "batch_id": self.batch_id}
 
-    def add_once(self, table: Table, rows: Callable[[], DataFrame]) -> None:
-        """Add rows unless the table has this batch already, as it may when Spark repeats one after a failure."""
+    def apply_once(self, table: Table, write: Callable[..., object]) -> None:
+        """Call ``write`` with this batch's notes, unless the table has it already because Spark repeats a batch."""
         stamp = self.stamp_for(table)
         if table.notes().get("batch_id", -1) < self.batch_id:
-            table.add(rows(), **stamp)
+            write(**stamp)
 
     def paths(self) -> DataFrame:
         """The ``path`` of each file that a file stream logged for this batch. Empty files show up nowhere else."""

@@ -5,14 +5,15 @@ import csv
 import datetime
 import functools
 import io
+import json
 import math
 import pathlib
 import random
+import tempfile
 from unittest import mock
 
 import duckdb
 import pyarrow as pa
-import pyarrow.parquet as pq
 
 from basketcast.columns import LINE_FIELDS, REQUIRED_HEADERS
 from basketcast.operators.vocabulary import Vocabulary
@@ -111,11 +112,9 @@ def stop_before_finishing(path):
 
 
 @contextlib.contextmanager
-def other_buckets_unreadable(table_folder, column, value):
-    """Deliberately corrupt, for a while, the files of all buckets but that of one value, so that opening one fails."""
-    files = list(table_folder.glob("*/rows/_bucket=*/*.parquet"))
-    (own,) = {file.parent.name for file in files if value in pq.ParquetFile(file).read()[column].to_pylist()}
-    contents = {file: file.read_bytes() for file in files if file.parent.name != own}
+def unreadable(folders):
+    """Deliberately corrupt, for a while, the Parquet files in these folders, so that opening one fails."""
+    contents = {file: file.read_bytes() for folder in folders for file in pathlib.Path(folder).glob("*.parquet")}
     assert contents
     for file, content in contents.items():
         file.write_bytes(bytes(len(content)))
@@ -124,6 +123,30 @@ def other_buckets_unreadable(table_folder, column, value):
         file.write_bytes(content)
 
 
+@contextlib.contextmanager
+def work_done(spark, tmp_path):
+    """A dict that, once the block has ended, holds how many rows its tasks read and shuffled, by the event log."""
+    folder, context, java = pathlib.Path(tempfile.mkdtemp(dir=tmp_path)), spark.sparkContext._jsc.sc(), spark._jvm
+    options = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    event_log = java.org.apache.spark.scheduler.EventLoggingListener(
+        "events", java.scala.Option.empty(), java.java.net.URI(folder.as_uri()), options
+    )
+    context.listenerBus().waitUntilEmpty()
+    event_log.start()
+    context.addSparkListener(event_log)
+    work = {}
+    try:
+        yield work
+    finally:
+        context.listenerBus().waitUntilEmpty()
+        context.removeSparkListener(event_log)
+        event_log.stop()
+    events = map(json.loads, (folder / "events").read_bytes().splitlines())
+    tasks = [event["Task Metrics"] for event in events if "Task Metrics" in event]
+    work["rows_read"] = sum(task["Input Metrics"]["Records Read"] for task in tasks)
+    work["rows_shuffled"] = sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks)
+
+
 def hit_rate_of_commonest(samples, split):
     """How often a label of the split is among the five commonest train labels."""
     commonest = samples.label_no[samples.split == "train"].value_counts().index[:5]

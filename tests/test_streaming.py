@@ -1,6 +1,7 @@
 """Streaming jobs end where the batch operators end, even when they crash in the middle of a micro-batch."""
 
 import datetime
+import functools
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -18,18 +19,20 @@ from basketcast.sources.tables import Table, Versions, read_table
 from basketcast.streaming.lines import audit_days, ingest_exports, roll_up_orders
 from basketcast.streaming.monitoring import monitor_models
 from basketcast.streaming.orders import maintain_forecasts, maintain_sequences
-from basketcast.streaming.running import replay, watch_parquet
+from basketcast.streaming.running import replay, start, watch_parquet
+from basketcast.streaming.state import first_per_key, newest_per_key
 from tests.support import (
     ORDER_SCHEMA,
     assert_matches_sql,
     assert_same_rows,
+    day,
     export_text,
-    files_below,
-    other_buckets_unreadable,
     random_lines,
     random_orders,
     raw_lines,
     stored,
+    unreadable,
+    work_done,
 )
 
 
@@ -84,7 +87,8 @@ def test_forecasts(spark, tiny_data, tmp_path, with_crashes):
     counts = orders.groupBy("customer_id").agg(F.count("*").alias("n_orders"))
     expected = as_forecasts(bundle.predict_next(orders), bundle.vocabulary, bundle.scaler).join(counts, "customer_id")
     assert_same_rows(read_table(spark, f"{tmp_path}/forecasts"), expected)
-    assert read_table(spark, f"{tmp_path}/recent_orders").agg(F.max(F.size("recent"))).first()[0] == 15
+    state = spark.read.format("statestore").load(f"{tmp_path}/checkpoint").select("value.groupState.*")
+    assert state.agg(F.sum("n_rows"), F.max(F.size("recent"))).first() == (orders.count(), 15)
 
 
 def test_model_monitor(spark, tiny_data, tmp_path, with_crashes):
@@ -142,29 +146,73 @@ def test_a_table_refuses_the_batches_of_another_checkpoint(spark, tmp_path):
         replay(raw_lines(spark, [{"order_id": "O2"}]), lambda lines: roll_up_orders(lines, str(tmp_path)), deliveries=1)
 
 
-@pytest.mark.parametrize("state", ["orders", "recent_orders", "labels", "judged"])
-def test_a_batch_of_one_key_opens_one_bucket_of_the_state(spark, tiny_data, tmp_path, state):
-    source, key = ("stored_orders", "customer_id") if "orders" in state else ("model_scores", "sample_id")
-    rows, output = load(spark, tiny_data, source), tmp_path / "output"
-
-    def run(batch, name):
-        stored(batch, tmp_path / "inbox" / name)
-        stream = watch_parquet(spark, f"{tmp_path}/inbox", rows.schema)
-        if state == "orders":
-            return maintain_sequences(stream, Scaler.unfitted(), str(output))
-        if state == "recent_orders":
-            return maintain_forecasts(stream, stored_bundle(spark, tiny_data), str(output))
-        paths = [table_path(tiny_data, name) for name in ("stored_sequences", "product_vocab")]
-        return monitor_models(stream, *paths, str(output))
-
-    run(rows, "first").awaitTermination()
-    grown = Table(spark, str(output / state.replace("labels", "judged")))
-    value, labels = grown.read().first()[key], files_below(output / "labels")
-    renamed = rows.withColumn("order_id" if "orders" in state else "model_name", F.lit("new"))
-    with other_buckets_unreadable(output / state, key, value):
-        run(renamed.where(F.col(key) == value).limit(1), "second").awaitTermination()
-    assert grown.last_written().select(key).collect() == [(value,)]
-    assert files_below(output / "labels").keys() == labels.keys()
+def deliver_and_run(rows, tmp_path, start_job):
+    inbox = tmp_path / "inbox"
+    stored(rows, inbox / str(len(list(inbox.glob("*")))))
+    start_job(watch_parquet(rows.sparkSession, str(inbox), rows.schema)).awaitTermination()
+
+
+def test_a_batch_of_lines_opens_only_its_own_period(spark, tmp_path):
+    def run(*changes):
+        deliver_and_run(raw_lines(spark, changes), tmp_path, lambda lines: roll_up_orders(lines, str(tmp_path)))
+
+    run({"order_date": "1/1/2025"}, {"order_date": "1/6/2025"})
+    table = Table(spark, f"{tmp_path}/orders")
+    with unreadable(table.folders()[:1]):
+        run({"order_date": "1/6/2025", "product_code": "B"})
+    assert sorted(row.products for row in table.read().collect()) == [["A"], ["B", "A"]]
+
+
+def test_a_renewed_forecast_leaves_its_period_and_idle_customers_stay_untouched(spark, tiny_data, tmp_path):
+    bundle, plain = stored_bundle(spark, tiny_data), random_orders(1, seed=1)[0]
+
+    def run(*orders):
+        rows = [plain | {"customer_id": customer, "order_date": day(number)} for customer, number in orders]
+        job = functools.partial(maintain_forecasts, bundle=bundle, output=str(tmp_path))
+        deliver_and_run(small_table(spark, rows, ORDER_SCHEMA), tmp_path, job)
+
+    run(*((customer, last - age) for customer, last in (("idle", 20), ("active", 120)) for age in range(15)))
+    table = Table(spark, f"{tmp_path}/forecasts")
+    with unreadable(table.folders()[:1]):
+        run(("active", 220), ("active", 1), ("new", 220))
+    found = table.read().select("customer_id", "n_orders", "last_hist_date")
+    assert sorted(found.collect()) == [("active", 17, day(220)), ("idle", 15, day(20))]
+
+
+@pytest.mark.parametrize("provider", ["HDFSBackedStateStoreProvider", "RocksDBStateStoreProvider"])
+def test_the_newest_rows_of_a_busy_key_are_picked_before_the_shuffle(spark, tmp_path, set_options, provider):
+    provider = f"org.apache.spark.sql.execution.streaming.state.{provider}"
+    set_options({"spark.sql.streaming.stateStore.providerClass": provider})
+    seen = {}
+
+    def job(stream):
+        def note(rows, _):
+            seen.update({row.key: (row.n_rows, [*map(tuple, row.recent)], row.newest_before) for row in rows.collect()})
+
+        return start(newest_per_key(stream, "key", ["at"], 2), str(tmp_path), note, None, mode="update")
+
+    rows = spark.range(50_000).selectExpr("if(id < 3, NULL, 'busy') AS key", "nullif(id, 2) AS at", "array(id) AS more")
+    with work_done(spark, tmp_path) as work:
+        deliver_and_run(rows, tmp_path, job)
+    assert work["rows_shuffled"] < 50
+    deliver_and_run(rows.where("at = 7"), tmp_path, job)
+    assert seen == {
+        None: (3, [(0, [0]), (1, [1])], None),
+        "busy": (49_998, [(49_998, [49_998]), (49_999, [49_999])], 49_999),
+    }
+
+
+def test_copies_of_one_row_are_dropped_before_the_shuffle_and_in_later_batches(spark, tmp_path):
+    seen = []
+
+    def job(stream):
+        return start(first_per_key(stream, ["id"]), str(tmp_path), lambda rows, _: seen.extend(rows.collect()), None)
+
+    with work_done(spark, tmp_path) as work:
+        deliver_and_run(spark.range(50_000).selectExpr("least(id, 2) AS id"), tmp_path, job)
+    deliver_and_run(spark.range(4), tmp_path, job)
+    assert work["rows_shuffled"] < 50
+    assert sorted(seen) == [*zip(range(4))]
 
 
 @pytest.mark.parametrize("n_lines", [0, 9])

@@ -1,14 +1,14 @@
 """Versioned tables change atomically and never touch what is stored."""
 
-import re
-
 import pytest
 from pyspark.sql import functions as F
 
+from basketcast.operators.joins import KeySet
 from basketcast.session import small_table
 from basketcast.sources import tables
+from basketcast.sources.dated import DatedTable
 from basketcast.sources.tables import Table, edition_of, read_table
-from tests.support import files_below
+from tests.support import day, files_below, stop_before_finishing, unreadable
 
 
 def pairs(spark, *rows):
@@ -43,32 +43,46 @@ def test_an_unfinished_write_is_never_read(spark, tmp_path):
 def test_each_partition_is_plain_parquet(spark, tmp_path):
     table = Table(spark, str(tmp_path), partition_by=["key"])
     assert table.replace(pairs(spark)).collect() == []
-    table.add(pairs(spark, ("a", 1), ("b", 2)))
+    table.append(pairs(spark, ("a", 1), ("b", 2)))
     assert sorted(table.read().collect()) == [("a", 1), ("b", 2)]
     assert spark.read.parquet(f"{table.folders()[-1]}/key=b").collect() == [(2,)]
 
 
-def test_added_rows_supersede_those_of_the_same_key(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_PARTS", 3)
-    table, expected = Table(spark, str(tmp_path), key=["key"]), {}
-    for value, keys in enumerate([["a", "b", None], ["a"], [None, "c"], ["a", "d"], ["c"]]):
-        table.add(pairs(spark, *((key, value) for key in keys)))
-        expected |= dict.fromkeys(keys, value)
-        assert sorted(map(tuple, table.read().collect()), key=str) == sorted(expected.items(), key=str)
-        assert table.look_up(pairs(spark, (None, 0), ("z", 0)).select("key")).collect() == [(None, expected[None])]
-        assert len(table.folders()) <= 3
+def dated(spark, *rows):
+    values = [{"day": number and day(number), "key": key, "value": value} for number, key, value in rows]
+    return small_table(spark, values, "day date, key string, value int")
+
+
+def upsert(table, rows):
+    table.upsert(rows, KeySet(rows.select("day", "key")))
+
 
+@pytest.mark.parametrize("broadcast_bytes", [0, 10_000])
+def test_upserted_rows_supersede_those_of_the_same_key(spark, tmp_path, set_limits, broadcast_bytes):
+    set_limits(maxBroadcastBytes=broadcast_bytes)
+    table, expected = DatedTable(spark, str(tmp_path), "day"), {}
+    table.replace(dated(spark))
+    for value, keys in enumerate([[(1, "a"), (1, None), (None, "a"), (-40_000, "b")], [(1, None), (None, "a")], []]):
+        upsert(table, dated(spark, *((*key, value) for key in keys)))
+        expected |= {(number and day(number), key): value for number, key in keys}
+        for rows in (read_table(spark, table.path), spark.read.parquet(*table.folders())):
+            assert sorted(str((row[:2], row.value)) for row in rows.collect()) == sorted(map(str, expected.items()))
 
-def test_small_upserts_never_rewrite_a_large_first_part(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_PARTS", 3)
-    table = Table(spark, str(tmp_path), key=["key"])
-    table.replace(pairs(spark, *((str(number), 0) for number in range(5_000))))
-    (first,) = table.folders()
-    for value in (1, 2, 3):
-        table.add(pairs(spark, ("0", value), (str(value), value)))
-    assert table.folders()[:-2] == [first]
-    assert table.read().count() == 5_000
-    assert dict(table.read().where("value > 0").collect()) == {"0": 3, "1": 1, "2": 2, "3": 3}
+
+def test_an_upsert_opens_and_rewrites_only_its_periods_and_is_atomic(spark, tmp_path, set_limits):
+    set_limits(partitionDays=1)
+    DatedTable(spark, str(tmp_path), "day").replace(dated(spark, (1, "a", 0), (2, "a", 0), (3, "a", 0), (3, "b", 0)))
+    set_limits(partitionDays=100)
+    table = DatedTable(spark, str(tmp_path), "day")
+    *others, touched = table.folders()
+    with stop_before_finishing(table.path), pytest.raises(InterruptedError):
+        upsert(table, dated(spark, (3, "a", 9)))
+    assert table.folders() == [*others, touched]
+    with unreadable(others):
+        upsert(table, dated(spark, (3, "a", 1)))
+        assert table.look_up(KeySet(dated(spark, (3, "b", 0)).drop("value"))).collect() == [(day(3), "b", 0)]
+    assert table.folders()[:-1] == others
+    assert sorted(table.written_after("v000001").collect()) == [(day(3), "a", 1), (day(3), "b", 0)]
 
 
 def test_receipts_accumulate_until_the_table_is_replaced(spark, tmp_path):
@@ -76,38 +90,22 @@ def test_receipts_accumulate_until_the_table_is_replaced(spark, tmp_path):
     table.create(pairs(spark).schema)
     assert (table.read().collect(), table.receipts()) == ([], None)
     for number in (1, 2):
-        table.add(pairs(spark, ("a", 1)), receipts=spark.range(number, number + 1))
+        table.append(pairs(spark, ("a", 1)), receipts=spark.range(number, number + 1))
     assert (table.read().count(), sorted(table.receipts().collect())) == (2, [(1,), (2,)])
     table.replace(pairs(spark))
     assert table.receipts() is None
 
 
-def test_parts_and_receipts_stay_few_and_a_writer_stops_listing(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_PARTS", 3)
-    table = Table(spark, str(tmp_path), bucket_by="key")
-    for number in range(8):
-        table.add(pairs(spark, (str(number % 2), number)), receipts=spark.range(number, number + 1, numPartitions=1))
+def test_a_writer_stops_listing(spark, tmp_path, monkeypatch):
+    table = Table(spark, str(tmp_path))
+    for number in range(3):
+        table.append(pairs(spark, ("a", number)))
         monkeypatch.setattr(tables.Versions, "started", None)
-        assert table.last_written().collect() == [(str(number % 2), number)]
-        assert len(table.folders()) <= 3 and len(table.receipts().inputFiles()) <= 3
-    assert sorted(table.read().select("value").collect()) == sorted(table.receipts().collect()) == [*zip(range(8))]
-
-
-@pytest.mark.parametrize("n_pushed", [0, 10])
-def test_a_look_up_names_its_buckets_to_the_scan(spark, tmp_path, monkeypatch, set_limits, capsys, n_pushed):
-    monkeypatch.setattr(tables, "MAX_PUSHED_VALUES", n_pushed)
-    Table(spark, str(tmp_path), key=["key"], bucket_by="key").add(pairs(spark, *((f"k'{no}", 0) for no in range(99))))
-    set_limits(tableBuckets=3)
-    table = Table(spark, str(tmp_path), key=["key"], bucket_by="key")
-    table.add(pairs(spark, ("k'7", 1)))
-    found = table.look_up(pairs(spark, ("k'7", 0)).select("key"))
-    found.explain()
-    assert len(re.findall(r"PartitionFilters: \[[^]]*_bucket", capsys.readouterr().out)) == 2
-    assert found.collect() == [("k'7", 1)]
+    assert sorted(table.read().select("value").collect()) == [*zip(range(3))]
 
 
 def test_rows_of_another_shape_are_refused(spark, tmp_path):
     table = Table(spark, str(tmp_path))
-    table.add(pairs(spark, ("a", 1)))
+    table.append(pairs(spark, ("a", 1)))
     with pytest.raises(ValueError, match="do not fit"):
-        table.add(pairs(spark, ("a", 1)).drop("value"))
+        table.append(pairs(spark, ("a", 1)).drop("value"))
