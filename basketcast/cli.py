@@ -13,9 +13,10 @@ from basketcast.models.features import INPUT_SETS
 from basketcast.models.linear import Recipe
 from basketcast.operators.scaling import Scaler
 from basketcast.operators.vocabulary import Vocabulary
-from basketcast.plans import fitting, forecasting, incremental, loading, preparation, training
-from basketcast.session import build_session, temporary_tables
+from basketcast.plans import backtest, fitting, forecasting, incremental, inspection, loading, preparation, training
+from basketcast.session import build_session, small_table, temporary_tables
 from basketcast.settings import DataSettings, TrainSettings
+from basketcast.sources.tables import read_table
 from basketcast.streaming.lines import ingest_exports
 
 Arguments = argparse.Namespace
@@ -55,6 +56,14 @@ def _parser() -> argparse.ArgumentParser:
         job.add_argument("--resume", action="store_true", help="keep what an earlier run has finished")
     add(_prepare_sequences, "orders", "output", settings=[DataSettings])
     add(_prepare_samples, "sequences", "vocabulary", "output", settings=[DataSettings])
+    add(_prepare_features, "sequences", "vocabulary", "output", settings=[DataSettings])
+    add(_bucket, "orders", "output").add_argument("--buckets", type=int, help="default: by the number of orders")
+    add(_backtest, "orders", "output", settings=[DataSettings]).add_argument(
+        "--period", choices=backtest.PERIODS, default="quarter"
+    )
+    add(_judge, "scores", "sequences", "vocabulary", "output")
+    add(_index, "sequences", "output")
+    add(_fetch, "sequences", "vocabulary").add_argument("customers", nargs="+", metavar="CUSTOMER")
     add(_fit, "prepared", "bundle").add_argument("--inputs", choices=INPUT_SETS, default="full")
     add(_evaluate, "bundle", "sequences")
     add(_score, "bundle", "sequences", "output")
@@ -98,6 +107,42 @@ def _prepare_samples(spark: SparkSession, arguments: Arguments) -> None:
     preparation.prepare_samples(spark, arguments.sequences, arguments.vocabulary, arguments.output, settings)
 
 
+def _prepare_features(spark: SparkSession, arguments: Arguments) -> None:
+    """Store sequences as sparse vectors with their targets, for MLlib's learners."""
+    settings = _settings(DataSettings, arguments)
+    preparation.prepare_features(spark, arguments.sequences, arguments.vocabulary, arguments.output, settings)
+
+
+def _bucket(spark: SparkSession, arguments: Arguments) -> None:
+    """Store orders in buckets by customer, so that sequences are cut from them without a shuffle."""
+    preparation.bucket_orders(spark, arguments.orders, arguments.output, arguments.buckets)
+
+
+def _backtest(spark: SparkSession, arguments: Arguments) -> None:
+    """Show how models that are refitted before each period do in it."""
+    settings = _settings(DataSettings, arguments)
+    backtest.backtest_retraining(spark, arguments.orders, arguments.output, arguments.period, settings=settings).show()
+
+
+def _judge(spark: SparkSession, arguments: Arguments) -> None:
+    """Rank and judge predictions that come as one row per sample, model and product."""
+    inspection.judge_scores(spark, arguments.scores, arguments.sequences, arguments.vocabulary, arguments.output)
+
+
+def _index(spark: SparkSession, arguments: Arguments) -> None:
+    """Store sequences so that those of a customer or sample id are found without a full scan."""
+    inspection.index_sequences(spark, arguments.sequences, arguments.output)
+
+
+def _fetch(spark: SparkSession, arguments: Arguments) -> None:
+    """Print the samples of some customers as JSON lines."""
+    wanted = small_table(spark, [{"customer_id": customer} for customer in arguments.customers], "customer_id string")
+    vocabulary = Vocabulary(read_table(spark, arguments.vocabulary))
+    samples = inspection.fetch_samples(read_table(spark, arguments.sequences), wanted, vocabulary)
+    for (line,) in samples.selectExpr("to_json(struct(*))").toLocalIterator():
+        print(line)
+
+
 def _prepare(spark: SparkSession, arguments: Arguments) -> None:
     """Run all preparation, from raw lines to samples."""
     settings, lines_path = _settings(DataSettings, arguments), _lines_path(spark, arguments)
@@ -105,7 +150,7 @@ def _prepare(spark: SparkSession, arguments: Arguments) -> None:
 
 
 def _train(spark: SparkSession, arguments: Arguments) -> None:
-    """Go from raw lines to a trained network in OUTPUT/bundle."""
+    """Go from raw lines to a trained model in OUTPUT/bundle."""
     settings = _settings(TrainSettings, arguments), _settings(DataSettings, arguments)
     run = training.train_from_lines(spark, _lines_path(spark, arguments), arguments.output, *settings, arguments.resume)
     if run.bundle is None:

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketcast.columns import ESTIMATES
@@ -130,6 +130,12 @@ def missed_by_all(judged: DataFrame, k: int = 10) -> DataFrame:
     return ranks.where(F.col("best_rank") > k)
 
 
+def worst_ranked(judged: DataFrame, count: int) -> DataFrame:
+    """Each model's ``count`` predictions that rank the label lowest; ties go to the lower ``sample_id``."""
+    place = F.row_number().over(Window.partitionBy("model_name").orderBy(F.desc("label_rank"), "sample_id"))
+    return judged.withColumn("_place", place).where(F.col("_place") <= count).drop("_place")
+
+
 def compare_models(judged: DataFrame) -> DataFrame:
     """Top-5 hits and mean losses of each pair of models over the samples that both have scored.
 

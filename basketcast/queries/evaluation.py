@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from basketcast.columns import TRAIN
 from basketcast.operators import evaluation, predictions, run_history
 from basketcast.operators.samples import select_samples
-from basketcast.queries.data_folder import load, stored_scaler, stored_vocabulary
+from basketcast.plans.inspection import fetch_samples, index_sequences
+from basketcast.queries.data_folder import load, stored_scaler, stored_vocabulary, table_path
 from basketcast.queries.samples import SAMPLE_VALUES
 from basketcast.session import new_work_folder, spread
 from basketcast.sources.tables import Table
@@ -68,6 +69,14 @@ def lookup_missed_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     return samples.select("sample_id", "split", "customer_id", "n_models", "best_rank", *SAMPLE_VALUES)
 
 
+def fetch_worst_samples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The inputs and targets of each model's ten worst-ranked samples, fetched by key from indexed sequences."""
+    indexed = index_sequences(spark, table_path(data_dir, "stored_sequences"), new_work_folder(spark, "indexed"))
+    wanted = evaluation.worst_ranked(_judged(spark, data_dir), 10).select("sample_id")
+    samples = fetch_samples(indexed, wanted, stored_vocabulary(spark, data_dir))
+    return samples.select("sample_id", "split", "customer_id", "seq_no", *SAMPLE_VALUES)
+
+
 def history_baseline_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Losses and hit rates of forecasting more of the same: the bar that a model has to clear."""
     sequences = spread(load(spark, data_dir, "stored_sequences"), "sample_id")

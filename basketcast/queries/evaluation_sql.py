@@ -103,6 +103,12 @@ FROM {with_numbers("stored_sequences")}
 JOIN (SELECT sample_id, count(*) AS n_models, min(label_rank) AS best_rank FROM ({JUDGED_SCORES}) GROUP BY sample_id)
 USING (sample_id) WHERE best_rank > 10"""
 
+FETCH_WORST_SAMPLES = f"""
+SELECT sample_id, split, customer_id, seq_no, {FIXED_SHAPE}
+FROM {with_numbers("stored_sequences")}
+WHERE sample_id IN (SELECT sample_id FROM ({JUDGED_SCORES})
+                    QUALIFY row_number() OVER (PARTITION BY model_name ORDER BY label_rank DESC, sample_id) <= 10)"""
+
 BASELINE_PREDICTIONS = f"""
 SELECT *, list_transform(range(cardinality(numbers)::INT), lambda number: coalesce(seen[number], 0)::DOUBLE) AS logits,
        list_avg(hist_num_skus) AS pred_num_skus, list_avg(hist_total_qty) AS pred_total_qty,

@@ -1,16 +1,20 @@
 """Runs of the model jobs: scoring and forecasting with the stored network, and fitting new models."""
 
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketcast.columns import ESTIMATES, TRAIN, VAL
 from basketcast.functions.scores import huber
-from basketcast.models.linear import Recipe
 from basketcast.models.heads import OUTPUT_TYPES
+from basketcast.models.linear import Recipe
 from basketcast.models.regression import fit_huber_line
+from basketcast.models.stages import HistoryVectorizer, NextOrderLearner, SequenceCutter
 from basketcast.operators.predictions import FORECAST_SCHEMA, route_demand
 from basketcast.operators.samples import with_label
-from basketcast.plans import fitting, forecasting, training
+from basketcast.operators.sequences import eligible_customers
+from basketcast.plans import backtest, fitting, forecasting, training
 from basketcast.plans.preparation import Prepared
 from basketcast.queries.data_folder import (
     export_folder,
@@ -125,7 +129,7 @@ def forecast_with_fitted_bundle(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def train_with_early_stopping(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The epochs of the habit network's training, which is paused once and resumed from its checkpoint."""
+    """The epochs of the habit model's training, which is paused once and resumed from its checkpoint."""
     paths = [table_path(data_dir, name) for name in ("stored_sequences", "product_vocab", "scaler_state")]
     output = new_work_folder(spark, "training")
     training.train_model(spark, *paths, output, pause_after=2)
@@ -134,14 +138,14 @@ def train_with_early_stopping(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_attention_network(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The epochs of the recurrent attention network's training; its best weights are stored in a bundle."""
+    """The epochs of training the attention network's output layers; its best weights are stored in a bundle."""
     paths = [table_path(data_dir, name) for name in ("stored_sequences", "product_vocab")]
     output = new_work_folder(spark, "training")
     return training.train_model(spark, *paths, None, output, ATTENTION_SETTINGS).epochs
 
 
 def train_next_order_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
-    """From the merged raw lines to a stored habit network, and its predictions for every sample."""
+    """From the merged raw lines to a stored habit model, and its predictions for every sample."""
     output = new_work_folder(spark, "training")
     bundle = training.train_from_lines(spark, table_path(data_dir, "order_lines"), output).bundle
     sequences = Prepared(spark, output).sequences.read()
@@ -150,11 +154,30 @@ def train_next_order_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame
         predicted = sequences.limit(0).withColumns({name: F.lit(None).cast(kind) for name, kind in nothing.items()})
     else:
         predicted = bundle.predict(with_label(sequences, bundle.vocabulary))
-    # Samples hold their targets as 32-bit floats, and those are the values that the network learned.
+    # Samples hold their targets as 32-bit floats, and those are the values that the model learned.
     targets = [F.col(name).cast("float").cast("double") for name in ESTIMATES.values()]
     return predicted.select("split", "customer_id", "seq_no", "label_no", *targets, "top_products", *ESTIMATES)
 
 
+def backtest_quarterly_retraining(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How a scaler, vocabulary and model that are refitted before each quarter do on that quarter's orders."""
+    orders_path, output = table_path(data_dir, "stored_orders"), new_work_folder(spark, "backtest")
+    return backtest.backtest_retraining(spark, orders_path, output, "quarter")
+
+
+def predict_with_reloaded_pipeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit, store and reload an ML pipeline from orders to predictions, with MLlib's estimate of the wait as a rival."""
+    orders = load(spark, data_dir, "stored_orders")
+    schema = "split string, customer_id string, seq_no bigint, label_no bigint, top_products array<bigint>"
+    nothing = small_table(spark, [], f"{schema}, {_TARGETS_AND_ESTIMATES}, rival_days double")
+    if _lacks(eligible_customers(orders), TRAIN):
+        return nothing
+    rival = LinearRegression(labelCol="days_until_next", predictionCol="rival_days", regParam=1.0, solver="l-bfgs")
+    path = new_work_folder(spark, "pipeline")
+    Pipeline(stages=[SequenceCutter(), NextOrderLearner(), HistoryVectorizer(), rival]).fit(orders).save(path)
+    return PipelineModel.load(path).transform(orders).select(*nothing.columns)
+
+
 def _sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(load(spark, data_dir, "stored_sequences"), "sample_id")
 

@@ -24,6 +24,12 @@ def test_from_a_csv_file_to_forecasts(spark, tmp_path, capsys):
     assert read_table(spark, f"{output}/predictions").count() == read_table(spark, f"{output}/sequences").count()
     assert Bundle.load(spark, f"{output}/linear").settings == DataSettings(history_len=2, slots=3)
 
+    main(f"prepare-features {output}/sequences {output}/vocabulary {output}".split())
+    main(f"index {output}/sequences {output}".split())
+    main(f"fetch {output}/indexed_sequences {output}/vocabulary C1".split())
+    n_samples = read_table(spark, f"{output}/features").where("customer_id = 'C1'").count()
+    assert len(capsys.readouterr().out.splitlines()) == n_samples > 0
+
 
 @pytest.mark.usefixtures("spark")
 def test_an_unusable_file_ends_the_job_with_a_message(tmp_path):
