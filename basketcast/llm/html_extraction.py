@@ -7,16 +7,18 @@ from collections.abc import Callable, Iterable
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from basketcast.llm.batches import Batches, chunks, map_column, readable
 from basketcast.llm.html_tokens import parse_page
-from basketcast.llm.main_text import content_digest, main_text
+from basketcast.llm.main_text import TEMPLATE_SHARE, Wordings, content_digest, main_text, wording_checksums
 from basketcast.llm.wrappers import Term, layout_key
 from basketcast.operators.joins import salted_lookup
 from basketcast.operators.windows import number_rows
 from basketcast.session import materialize
 
-OUTLINES = "host string, digest binary, layout binary, page_terms long, wrapper binary"
+OUTLINES = "host string, digest binary, layout binary, page_terms long, wrapper binary, checksums array<long>"
 WRAPPERS = "host string, part long, n_pages long, page_terms long, wrapper binary"
 
 # A host is divided into parts once its wrapper has this many terms more than the largest page in it.
@@ -43,38 +45,43 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
     the partial wrappers are aligned with one another in two steps, so that no task gets all that a large host has.
 
     Most hosts have only part 0. One whose pages differ too much for one wrapper is divided by layout, and each of its
-    further parts lists the content ``digests`` of the pages that it serves. No term is ever dropped.
+    further parts lists the content ``digests`` of the pages that it serves. No term is ever dropped. All parts
+    have the same ``host_pages`` and ``wordings``, so what counts as template wording does not depend on the division.
     """
-    pages = _with_hosts(pages).where("host != ''")
-    wrappers = _aligned(_distinct_pages(pages).withColumn("part", F.lit(0)), "digest")
+    outlines = materialize(_distinct_pages(_with_hosts(pages).where("host != ''")), "outlines")
+    wordings, outlines = _common_wordings(outlines), outlines.drop("checksums")
+    wrappers = _aligned(outlines.withColumn("part", F.lit(0)), "digest")
     for keys in (["host", F.spark_partition_id() % MERGE_SALTS], ["host"]):
         wrappers = _aligned(wrappers.repartition(*keys), "wrapper")
     wrappers = wrappers.drop("page_terms").withColumn("digests", F.lit(None).cast("array<binary>"))
     wrappers = materialize(wrappers.where("n_pages > 1"), "wrappers")
 
     outgrown = wrappers.where(F.col("wrapper") == _OUTGROWN).select("host")
-    if outgrown.isEmpty():
-        return wrappers
-    parts = _wrappers_by_layout(pages.join(materialize(outgrown, "divided-hosts"), "host", "left_semi"))
-    return wrappers.where(F.col("wrapper") != _OUTGROWN).unionByName(parts)
+    if not outgrown.isEmpty():
+        parts = _wrappers_by_layout(outlines.join(materialize(outgrown, "divided-hosts"), "host", "left_semi"))
+        wrappers = wrappers.where(F.col("wrapper") != _OUTGROWN).unionByName(parts)
+    return materialize(salted_lookup(wrappers, wordings, "host", "part"), "worded-wrappers")
 
 
 def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> DataFrame:
     """``page_id``, ``url`` and the ``text`` of the article in each page's whole ``html``.
 
     Each page is matched against its part's wrapper, by default from ``infer_wrappers(pages)``. Template wording,
-    slots of links, lists of records outside the article, and elements marked as menus, headers, footers, sidebars,
-    notices, adverts, forms or comments are left out, as are scripts, styles and markup. References are decoded,
-    white space within a block becomes one space, and blocks are joined by a blank line.
+    links and lists of records outside the article, and elements marked as menus, headers, footers, sidebars,
+    notices, adverts, forms or comments are left out, as are scripts, styles and markup. Within the article, tables
+    stay whole, and so do sections of the page's own prose whose names only partly sound like furniture. References
+    are decoded, white space within a block becomes one space, and blocks are joined by a blank line.
 
     A page without a wrapper, such as one with a null URL or the only one of its host, is its own wrapper. Null or
     textless html gives an empty text, and broken markup is read as far as it goes. Every row gives one row, other
     columns are ignored, and an empty table gives no rows.
     """
     wrappers = infer_wrappers(pages) if wrappers is None else wrappers
-    size, last_part = wrappers.agg(F.sum(F.length("host") + F.length("wrapper")), F.max("part")).first()
+    n_bytes = F.length("host") + F.length("wrapper") + 16 * F.coalesce(F.size("wordings"), F.lit(0))
+    size, last_part = wrappers.agg(F.sum(n_bytes), F.max("part")).first()
     pages = _with_parts(_with_hosts(pages), wrappers) if last_part else _with_hosts(pages).withColumn("part", F.lit(0))
-    pages, wrappers = pages.withColumn("key", _key("part")), wrappers.select(_key("part").alias("key"), "wrapper")
+    pages = pages.withColumn("key", _key("part"))
+    wrappers = wrappers.select(_key("part").alias("key"), "wrapper", "host_pages", "wordings")
     if (size or 0) <= MAX_BROADCAST_BYTES:
         wrapped = pages.join(F.broadcast(wrappers), "key", "left")
     else:
@@ -82,9 +89,13 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
 
     def extract(batches: Batches) -> Batches:
         unpack = _cached_unpack()
+
+        def text_of(markup: str, packed: bytes | None, n_pages: int | None, holders: list | None) -> str:
+            return main_text(parse_page(markup), packed and unpack(packed), Wordings(n_pages or 1, dict(holders or ())))
+
         for chunk in chunks(batches, "html"):
-            rows = zip(chunk["html"].to_pylist(), chunk["wrapper"].to_pylist(), strict=True)
-            texts = [main_text(parse_page(markup), packed and unpack(packed)) for markup, packed in rows]
+            columns = (chunk[name].to_pylist() for name in ("html", "wrapper", "host_pages", "wordings"))
+            texts = list(map(text_of, *columns))
             yield chunk.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))
 
     return wrapped.mapInArrow(extract, "page_id long, url string, text string")
@@ -106,21 +117,34 @@ def _distinct_pages(pages: DataFrame) -> DataFrame:
     def outline(markup: str) -> dict:
         page = parse_page(markup)
         term, keys = Term.of(page), {"digest": content_digest(page), "layout": layout_key(page)}
-        return keys | {"page_terms": term.size(), "wrapper": term.pack()}
+        return keys | {"page_terms": term.size(), "wrapper": term.pack(), "checksums": wording_checksums(page)}
+
+    schema = to_arrow_schema(StructType.fromDDL(OUTLINES))
 
     def outline_all(batches: Batches) -> Batches:
         for chunk in chunks(batches, "html"):
             rows = [outline(markup) for markup in chunk["html"].to_pylist()]
-            yield pa.RecordBatch.from_pylist(rows).add_column(0, "host", chunk["host"])
+            yield pa.RecordBatch.from_pylist(rows, schema).set_column(0, "host", chunk["host"])
 
     outlines = pages.select("host", "html").mapInArrow(outline_all, OUTLINES)
-    chosen = outlines.groupBy("host", "digest").agg(F.min(F.struct("wrapper", "layout", "page_terms")).alias("page"))
+    page = F.struct("wrapper", "layout", "page_terms", "checksums")
+    chosen = outlines.groupBy("host", "digest").agg(F.min(page).alias("page"))
     return chosen.select("host", "digest", "page.*", F.lit(1).alias("n_pages"))
 
 
-def _wrappers_by_layout(pages: DataFrame) -> DataFrame:
+def _common_wordings(outlines: DataFrame) -> DataFrame:
+    """``host_pages``, and as ``wordings`` the holders of each checksum that most have: at most two pages' worth."""
+    hosts = outlines.groupBy("host").agg(F.count("*").alias("host_pages"))
+    held = outlines.select("host", F.explode("checksums").alias("checksum")).groupBy("host", "checksum").count()
+    recurring = salted_lookup(materialize(held.where("count > 1"), "recurring-wordings"), hosts, "host", "checksum")
+    common = recurring.where(F.col("count") > TEMPLATE_SHARE * F.col("host_pages"))
+    holders = F.map_from_entries(F.collect_list(F.struct("checksum", "count")))
+    return common.groupBy("host", "host_pages").agg(holders.alias("wordings"))
+
+
+def _wrappers_by_layout(outlines: DataFrame) -> DataFrame:
     """A wrapper for every ``PART_PAGES`` distinct pages of a host, taken in the order of their layouts."""
-    outlines = materialize(_distinct_pages(pages), "outlines")
+    outlines = materialize(outlines, "divided-outlines")
     numbered = number_rows(outlines, ["host"], ["layout", "digest"], "position")
 
     def part_at(shift: int) -> Column:

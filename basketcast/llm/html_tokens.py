@@ -1,5 +1,6 @@
 """A forgiving reader that turns HTML into a nested stream of block tags and text blocks."""
 
+import collections
 import html
 import re
 
@@ -19,6 +20,14 @@ FURNITURE_WORDS = frozenset(
     "header masthead menu modal nav navbar navigation newsletter notice pagination popup promo related replies share "
     "sharing sidebar social sponsor sponsored subscribe widget".split()
 )
+# These furniture words decide alone. The others can also name a subject, as in "market-share", so they decide only
+# beside words of layout.
+DECISIVE_WORDS = frozenset("ad ads advert advertisement adverts comment comments replies sponsored".split())
+LAYOUT_WORDS = frozenset(
+    "area article articles bar block bottom box button buttons container content entry global has inner item items "
+    "js left link links list main news page post posts right section site stories top wrap wrapper".split()
+)
+LANDMARKS = frozenset(("article", "main", "h1"))
 # The open elements that a start tag ends without their end tag. Every block also ends an open paragraph.
 IMPLIED_ENDS = {
     "li": {"li"},
@@ -30,8 +39,9 @@ IMPLIED_ENDS = {
     "tbody": {"td", "th", "tr", "thead"},
     "p": HEADINGS,
 }
-# As in browsers, elements below some depth no longer nest. Their text is kept.
-MAX_DEPTH = 96
+# An element around more levels than this, or twice as many if it marks something, is replaced by its content, which
+# inherits a mark as furniture. So trees stay shallow, and what lies near the text stays whole at any depth.
+MAX_HEIGHT = 64
 
 TEXT = "#text"
 
@@ -50,9 +60,12 @@ _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 class Node:
     """An element with its ``children``, or a block of ``text`` of which ``link_chars`` are within links.
 
-    ``label`` is what must agree for two nodes to play the same part in a template.
+    ``label`` is what must agree for two nodes to play the same part in a template. Furniture is ``doubtful`` if only
+    a part of its name says so. ``height`` counts the levels below an element as it was written.
     """
 
+    doubtful, height = False, 0
+
     def __init__(self, tag: str, label: str, furniture: bool = False, text: str = "", link_chars: int = 0):
         self.tag, self.label, self.furniture, self.text, self.link_chars = tag, label, furniture, text, link_chars
         self.children: list[Node] = []
@@ -72,22 +85,41 @@ def parse_page(markup: str) -> Node:
     return page.finish()
 
 
-def _describe(tag: str, attributes: str) -> tuple[str, bool]:
-    """An element's label, which is its tag and first class or id without numbers, and whether it is furniture."""
+def _describe(tag: str, attributes: str) -> Node:
+    """An element without content yet. Its label is its tag and its first class or id without numbers."""
     if not _TELLING_ATTRIBUTE.search(attributes):
-        return tag, tag in FURNITURE_TAGS
+        return Node(tag, tag, tag in FURNITURE_TAGS)
     values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
     # The id of a heading is usually made from its title, as in "related-work", and says nothing of its part.
     names = f"{values.get('class', '')} {'' if tag in HEADINGS else values.get('id', '')}".split()
     words = [[word.lower() for word in _NAME_WORD.findall(name)] for name in names]
-    furniture = (
+    telling = [set(name) for name in words if FURNITURE_WORDS.intersection(name)]
+    certain = (
         tag in FURNITURE_TAGS
-        or any(FURNITURE_WORDS.intersection(name) for name in words)
+        or any(name & DECISIVE_WORDS or name - FURNITURE_WORDS <= LAYOUT_WORDS for name in telling)
         or values.get("role") in FURNITURE_ROLES
         or "hidden" in values
         or "display:none" in values.get("style", "").replace(" ", "")
     )
-    return ".".join([tag, *words[0]]) if words else tag, furniture
+    element = Node(tag, ".".join([tag, *words[0]]) if words else tag, certain or bool(telling))
+    element.doubtful = element.furniture and not certain
+    return element
+
+
+def _unwrap_tall_elements(page: Node) -> None:
+    waiting = [page]
+    while waiting:
+        element = waiting.pop()
+        unread, element.children = element.children[::-1], []
+        while unread:
+            child = unread.pop()
+            if child.height > MAX_HEIGHT * (1 + (child.furniture or child.tag in LANDMARKS)):
+                for inner in reversed(child.children):
+                    inner.furniture |= child.furniture
+                    unread.append(inner)
+            else:
+                element.children.append(child)
+                waiting += [child] * (child.height > MAX_HEIGHT)
 
 
 class _PageBuilder:
@@ -95,6 +127,7 @@ class _PageBuilder:
 
     def __init__(self) -> None:
         self._open = [Node("", "")]
+        self._n_open: dict[str, int] = collections.defaultdict(int)
         self._pieces: list[str] = []
         self._link_chars, self._in_link = 0, False
         self._muted: list[str] = []
@@ -118,16 +151,16 @@ class _PageBuilder:
             implied = IMPLIED_ENDS.get(tag, ())
             while self._open[-1].tag == "p" or self._open[-1].tag in implied:
                 self._end_element()
-            node = Node(tag, *_describe(tag, attributes))
-            if tag not in VOID_TAGS and len(self._open) < MAX_DEPTH + node.furniture:
-                self._open.append(node)
+            if tag not in VOID_TAGS:
+                self._open.append(_describe(tag, attributes))
+                self._n_open[tag] += 1
 
     def end(self, tag: str) -> None:
         self._in_link &= tag != "a"
         if tag in self._muted:
             while self._muted.pop() != tag:
                 pass
-        elif tag not in INLINE_TAGS and any(node.tag == tag for node in reversed(self._open)):
+        elif self._n_open[tag]:
             self._end_block()
             while self._end_element() != tag:
                 pass
@@ -136,11 +169,15 @@ class _PageBuilder:
         self._end_block()
         while len(self._open) > 1:
             self._end_element()
+        _unwrap_tall_elements(self._open[0])
         return self._open[0]
 
     def _is_inline_furniture(self, tag: str, attributes: str) -> bool:
         """In preformatted text, names such as "comment" only colour source code."""
-        return self._open[-1].tag != "pre" and _describe(tag, attributes)[1]
+        if self._open[-1].tag == "pre" or not attributes:
+            return False
+        element = _describe(tag, attributes)
+        return element.furniture and not element.doubtful
 
     def _within_control(self, tag: str) -> bool:
         """Whether a tag belongs to an open control. A paragraph or heading shows that the control was left unclosed."""
@@ -158,5 +195,7 @@ class _PageBuilder:
             # Layout elements without a name are told apart by what they begin with.
             if node.label in ("div", "td", "tr"):
                 node.label += ">" + node.children[0].tag
-            self._open[-1].children.append(node)
+            parent = self._open[-1]
+            parent.children.append(node)
+            parent.height = max(parent.height, node.height + 1)
         return node.tag

@@ -1,18 +1,22 @@
 """Choosing the article among a page's text blocks, from what its wrapper knows about their slots."""
 
 import hashlib
-from collections.abc import Iterator
+import itertools
+import zlib
+from collections.abc import Iterator, Mapping
+from typing import NamedTuple
 
-from basketcast.llm.html_tokens import HEADINGS, TEXT, Node
+from basketcast.llm.html_tokens import HEADINGS, LANDMARKS, TEXT, Node
 from basketcast.llm.wrappers import Match, Term
 
 PROSE_TAGS = HEADINGS | {"blockquote", "p", "pre"}
-LANDMARKS = ("article", "main", "h1")
+# The cells of these stand or fall together.
+TABLE_TAGS = ("table", "dl")
 
 # Wording belongs to the template once it was the same this often. Prose can agree by chance and needs more evidence.
 CONSTANT_FROM = 2
 CONSTANT_PROSE_FROM = 5
-# Within the article it must also be on more than this share of the pages, among which copies count once.
+# Within the article it must also be on more than this share of the host's pages, among which copies count once.
 TEMPLATE_SHARE = 0.5
 # The share of its length with which constant wording, and a list of records such as comments, counts as article.
 CONSTANT_WEIGHT = 0.02
@@ -21,21 +25,30 @@ RECORD_WEIGHT = 0.1
 FIXED_ENTRIES = 20
 # An element that holds more than this share of its parent's weight is taken to hold the whole article.
 DOMINANT_SHARE = 0.6
-# If more of an article than this never varies, the host's pages are copies of one another rather than one template.
-COPIES_SHARE = 0.5
 # Text outside any landmark is no article if it has less than this share of the length of one found in furniture.
 STRAY_SHARE = 0.25
 
 
-def main_text(page: Node, wrapper: Term | None) -> str:
+class Wordings(NamedTuple):
+    """Of a host's ``n_pages``, how many hold each wording that more than ``TEMPLATE_SHARE`` of them do, by checksum."""
+
+    n_pages: int = 1
+    holders: Mapping[int, int] = {}
+
+    def pages_with(self, block: Node) -> int:
+        """The pages that are known to hold the wording of a block, its own included."""
+        return self.holders.get(zlib.crc32(block.text.encode()), 1) if self.holders else 1
+
+
+def main_text(page: Node, wrapper: Term | None, wordings: Wordings = Wordings()) -> str:
     """The blocks of the article in page order, with a blank line between them."""
     match = Match(page, wrapper or Term.of(page))
-    strict = _Selection(match, strict=True)
+    strict = _Selection(match, wordings, strict=True)
     text = "\n\n".join(strict.blocks(page))
     if text and strict.found_landmark():
         return text
     # A name such as "has-sidebar", or a form around the whole page, can make the article look like furniture.
-    lenient = "\n\n".join(_Selection(match, strict=False).blocks(page))
+    lenient = "\n\n".join(_Selection(match, wordings, strict=False).blocks(page))
     return lenient if len(text) < STRAY_SHARE * len(lenient) else text
 
 
@@ -44,21 +57,32 @@ def content_digest(page: Node) -> bytes:
     return hashlib.blake2b("\n".join(_content(page)).encode(), digest_size=16).digest()
 
 
+def wording_checksums(page: Node) -> list[int]:
+    """The distinct checksums of the blocks that could end up in the article, for counting them on the host."""
+    checksums, elements = set(), [page]
+    for element in elements:
+        for child in element.children:
+            if child.tag == TEXT:
+                checksums.add(zlib.crc32(child.text.encode()))
+            elif not child.furniture or child.doubtful or _holds_landmark(child):
+                elements.append(child)
+    return sorted(checksums)
+
+
 class _Selection:
     """Weighs each block by the mean length of its slot on the host, and descends to the element that holds most."""
 
-    def __init__(self, match: Match, strict: bool):
-        self._match, self._strict = match, strict
+    def __init__(self, match: Match, wordings: Wordings, strict: bool):
+        self._match, self._wordings, self._strict = match, wordings, strict
         self._weights: dict[Node, float] = {}
         self._landmarks: dict[str, list[Node]] = {"article": [], "main": []}
         self._parents: dict[Node, Node] = {}
 
     def blocks(self, page: Node) -> list[str]:
         self._weigh(page)
-        found = [(container, *pair) for container in self._containers(page) for pair in self._blocks_in(container)]
-        constant = sum(len(block.text) for *_, block in found if self._is_constant(block))
-        copies = constant > COPIES_SHARE * sum(len(block.text) for *_, block in found)
-        return [block.text for *around, block in found if copies or not self._is_template(*around, block)]
+        containers = self._containers(page)
+        n_copies = self._near_copies([block for container in containers for _, block in self._blocks_in(container)])
+        return [block.text for one in containers for block in self._kept(one, one.tag == "article", n_copies)]
 
     def found_landmark(self) -> bool:
         """Whether ``blocks`` met an element that marks an article."""
@@ -71,14 +95,14 @@ class _Selection:
         """Record the weights of everything in the element that is neither furniture nor a menu entry."""
         total = 0.0
         for child in element.children:
+            if self._is_furniture(child):
+                continue
             if child.tag == TEXT:
                 slot = self._slot(child)
                 if 2 * slot.link_chars > slot.chars and element.tag not in PROSE_TAGS:
                     continue
                 weight = (slot.chars - slot.link_chars + 1) / slot.count
                 weight *= CONSTANT_WEIGHT if self._is_constant(child) else 1
-            elif child.furniture and (self._strict or not _holds_landmark(child)):
-                continue
             else:
                 is_record = child in self._match.repeated and len(child.children) > 1 and child.tag != "section"
                 weight = self._weigh(child) * (RECORD_WEIGHT if is_record else 1)
@@ -111,9 +135,12 @@ class _Selection:
             element = best
         return [element]
 
-    def _is_constant(self, block: Node, evidence: int = CONSTANT_FROM) -> bool:
+    def _is_furniture(self, node: Node) -> bool:
+        return node.furniture and (self._strict or not _holds_landmark(node))
+
+    def _is_constant(self, block: Node) -> bool:
         slot = self._slot(block)
-        return slot.constant is not None and slot.count >= evidence
+        return slot.constant is not None and slot.count >= CONSTANT_FROM
 
     def _is_fixed(self, element: Node) -> bool:
         return element.tag != TEXT and all(self._is_constant(block) for _, block in self._blocks_in(element))
@@ -121,12 +148,48 @@ class _Selection:
     def _varies(self, element: Node) -> bool:
         return any(child.tag == TEXT and not self._is_constant(child) for child in element.children)
 
-    def _is_template(self, container: Node, parent: Node, block: Node) -> bool:
+    def _near_copies(self, blocks: list[Node]) -> int:
+        """The other pages that hold most of this article. What they share with it is no sign of a template."""
+        held = sorted((self._wordings.pages_with(block), len(block.text)) for block in blocks)
+        so_far = list(itertools.accumulate(length for _, length in held))
+        return next((n_pages - 1 for (n_pages, _), length in zip(held, so_far) if 2 * length >= so_far[-1]), 0)
+
+    def _is_template(self, parent: Node, block: Node, n_copies: int) -> bool:
         """Whether a block within the article is the template's. Headings always belong to the article."""
-        evidence = CONSTANT_PROSE_FROM if parent.tag in PROSE_TAGS else CONSTANT_FROM
-        if parent.tag in HEADINGS or not self._is_constant(block, evidence):
+        n_holders = self._wordings.pages_with(block) - n_copies
+        if parent.tag in HEADINGS or n_holders < (CONSTANT_PROSE_FROM if parent.tag in PROSE_TAGS else CONSTANT_FROM):
             return False
-        return self._slot(block).count > TEMPLATE_SHARE * self._slot(container).count
+        return n_holders > TEMPLATE_SHARE * (self._wordings.n_pages - n_copies)
+
+    def _kept(self, element: Node, is_marked: bool, n_copies: int) -> Iterator[Node]:
+        """The blocks of an article. If its tag ``is_marked`` as one, links and doubtful furniture can be part of it."""
+        for child in element.children:
+            if child.tag == TEXT:
+                is_offered = child in self._weights or (is_marked and not child.furniture)
+                if is_offered and not self._is_template(element, child, n_copies):
+                    yield child
+            elif self._is_furniture(child):
+                if child.doubtful and (is_marked or child.tag == "section") and self._has_own_prose(child, n_copies):
+                    yield from self._kept(child, True, n_copies)
+            elif child.tag in TABLE_TAGS and (is_marked or self._weights[child]):
+                cells = list(self._all_blocks_in(child))
+                if not all(self._is_template(*cell, n_copies) for cell in cells):
+                    yield from (block for _, block in cells)
+            else:
+                yield from self._kept(child, is_marked, n_copies)
+
+    def _has_own_prose(self, element: Node, n_copies: int) -> bool:
+        return any(
+            2 * block.link_chars <= len(block.text) and not self._is_template(parent, block, n_copies)
+            for parent, block in self._all_blocks_in(element)
+            if parent.tag in PROSE_TAGS - HEADINGS
+        )
+
+    def _all_blocks_in(self, element: Node) -> Iterator[tuple[Node, Node]]:
+        """Each block after its parent, links included, without the furniture inside the element."""
+        for child in element.children:
+            if not self._is_furniture(child):
+                yield from [(element, child)] if child.tag == TEXT else self._all_blocks_in(child)
 
     def _blocks_in(self, element: Node) -> Iterator[tuple[Node, Node]]:
         """Each weighed block after its parent."""

@@ -5,6 +5,7 @@ that differs becomes a slot, and tags that differ become a repeated group if the
 """
 
 import bisect
+import functools
 import json
 import math
 import zlib
@@ -12,9 +13,6 @@ from collections.abc import Callable, Sequence
 
 from basketcast.llm.html_tokens import TEXT, Node
 
-# The longest run of siblings that is tried as the body of a repeated group.
-MAX_PERIOD = 4
-
 Unit = tuple[str, ...]
 Pairs = list[tuple[int | None, int | None]]
 
@@ -157,16 +155,15 @@ def align(first: Sequence, second: Sequence, find_repeats: bool = True) -> tuple
     At a mismatch that a repetition explains, the walk stops and returns the unit that repeats. Otherwise it skips
     ahead in the list that meets the other again sooner.
     """
-    left, right = tuple(item.label for item in first), tuple(item.label for item in second)
-    ahead_left, ahead_right = _distances(left), _distances(right)
+    left, right = _Labels(item.label for item in first), _Labels(item.label for item in second)
     pairs, i, j = [], 0, 0
     while i < len(left) or j < len(right):
         if left[i : i + 1] == right[j : j + 1]:
             pairs.append((i, j))
             i, j = i + 1, j + 1
-        elif find_repeats and (unit := _repetition(left, i) or _repetition(right, j)):
+        elif find_repeats and (unit := left.repetition(i) or right.repetition(j)):
             return pairs, unit
-        elif j == len(right) or (i < len(left) and ahead_left(i, right[j]) <= ahead_right(j, left[i])):
+        elif j == len(right) or (i < len(left) and left.distance(i, right[j]) <= right.distance(j, left[i])):
             pairs.append((i, None))
             i += 1
         else:
@@ -175,28 +172,30 @@ def align(first: Sequence, second: Sequence, find_repeats: bool = True) -> tuple
     return pairs, None
 
 
-def _repetition(labels: Unit, place: int) -> Unit | None:
-    """The shortest unit at ``place`` that repeats what is just before it or is repeated just after it."""
-    for period in range(1, min(MAX_PERIOD, len(labels) - place) + 1):
-        unit = labels[place : place + period]
-        if unit in (labels[max(place - period, 0) : place], labels[place + period : place + 2 * period]):
-            return unit
-    return None
-
-
-def _distances(labels: Unit) -> Callable[[int, str], float]:
-    """A function that tells how far ahead of a place a label is. It indexes the labels when it is first asked."""
-    places: dict[str, list[int]] = {}
+class _Labels(tuple):
+    """The labels of siblings, which are indexed when they are first searched."""
 
-    def distance(place: int, wanted: str) -> float:
-        if not places:
-            for at, label in enumerate(labels):
-                places.setdefault(label, []).append(at)
-        found = places.get(wanted, ())
+    def distance(self, place: int, wanted: str) -> float:
+        """How far ahead of a place a label is."""
+        found = self._places.get(wanted, ())
         rank = bisect.bisect_left(found, place)
         return found[rank] - place if rank < len(found) else math.inf
 
-    return distance
+    def repetition(self, place: int) -> Unit | None:
+        """The shortest unit at ``place``, of any length, that repeats what is just before it or just after it."""
+        twins = self._places[self[place]] if place < len(self) else ()
+        for period, twin in sorted((abs(twin - place), twin) for twin in twins if twin != place):
+            fits = max(place, twin) + period <= len(self)
+            if fits and all(self[place + step] == self[twin + step] for step in range(period)):
+                return self[place : place + period]
+        return None
+
+    @functools.cached_property
+    def _places(self) -> dict[str, list[int]]:
+        places = {}
+        for at, label in enumerate(self):
+            places.setdefault(label, []).append(at)
+        return places
 
 
 def _joined(mine: list[Term], my_place: int | None, theirs: list[Term], their_place: int | None) -> Term:

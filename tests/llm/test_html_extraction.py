@@ -1,15 +1,19 @@
 """Wrappers generalise a host's pages, and extraction keeps the article and nothing else. All pages are made up."""
 
+import collections
+import html
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
-from basketcast.llm import html_extraction
+from basketcast.llm import html_extraction, queries
 from basketcast.llm.html_extraction import extract_main_text, infer_wrappers
 from basketcast.llm.html_tokens import parse_page
-from basketcast.llm.main_text import main_text
+from basketcast.llm.main_text import Wordings, main_text, wording_checksums
 from basketcast.llm.wrappers import Term
+from basketcast.queries.data_folder import load
 from basketcast.session import small_table
 from tests.llm.support import prose
 from tests.support import assert_same_rows
@@ -22,6 +26,12 @@ def wrapper_of(*pages):
     return Term.unpack(wrapper.pack())
 
 
+def evidence_of(*pages):
+    held = collections.Counter(checksum for page in pages for checksum in wording_checksums(parse_page(page)))
+    common = {checksum: count for checksum, count in held.items() if 2 * count > len(pages)}
+    return wrapper_of(*pages), Wordings(len(pages), common)
+
+
 def unmarked_page(seed):
     """A page whose names tell nothing, so that only its siblings can show what the article is, and that article."""
     rng = random.Random(seed)
@@ -77,12 +87,17 @@ def test_mismatches_become_slots_options_and_repeated_groups():
         ("<article><pre>x = 1 <span class=comment># one</span></pre></article>", "x = 1 # one"),
         ("<div>" * 5_000 + "deep", "deep"),
         ("<article>" + "<p>many" * 30_000, "\n\n".join(["many"] * 30_000)),
+        ("<div>" * 100 + "<article><p>a<div class=comments><div>b</div><p>c</div><p>d</article>e", "a\n\nd"),
+        ("<article><p>a<div class=comments>" + "<div>b" * 300 + "</div>" * 300 + "<p>c</div><p>d", "a\n\nd"),
+        ("<article><p>a<section id=market-share><h2>b</h2><p>c</section><div class=related-posts><p>d", "a\n\nb\n\nc"),
+        ("<article><p>a<div class=wp-block-comments><p>b</div><div class=my-share><a href=x>c</a></div>", "a"),
+        ("<article><table><tr><th>Name<th>Year<tr><td><a href=x>Ada</a><td>1815", "Name\n\nYear\n\nAda\n\n1815"),
     ],
-    ids=range(14),
+    ids=range(19),
 )
 def test_single_pages_and_copies_of_them(markup, expected):
     assert main_text(parse_page(markup), None) == expected
-    assert main_text(parse_page(markup), wrapper_of(*[markup] * 6)) == expected
+    assert main_text(parse_page(markup), *evidence_of(*[markup] * 6)) == expected
 
 
 def test_free_form_articles_lose_no_block():
@@ -99,8 +114,8 @@ def test_blocks_that_only_the_copies_of_one_page_have_are_not_template_wording()
         return f"<article><h1>{prose(4, seed)}</h1><div>Tell your friends.</div><p>{prose(60, -seed)}</p>{extra}"
 
     copied = page(1, "<ul><li>flour</ul><blockquote>so they say</blockquote>")
-    wrapper = wrapper_of(*map(page, range(2, 22)), *[copied] * 10)
-    assert main_text(parse_page(copied), wrapper).split("\n\n") == [prose(4, 1), prose(60, -1), "flour", "so they say"]
+    text = main_text(parse_page(copied), *evidence_of(*map(page, range(2, 22)), *[copied] * 10))
+    assert text.split("\n\n") == [prose(4, 1), prose(60, -1), "flour", "so they say"]
 
 
 @pytest.mark.parametrize("around", ["", "<!-- {0} --><div class=ad>offer {0}</div><ul><li><a href=x>see {0}</a></ul>"])
@@ -136,8 +151,8 @@ def test_wrappers_find_articles_that_no_markup_names(spark, monkeypatch, max_bro
 def test_a_large_fixed_menu_leaves_the_article_as_it_is(entry):
     menu = f"<ul class=m>{''.join(map(entry.format, range(1_500)))}</ul>"
     cases = [(menu + markup, text) for markup, text in map(unmarked_page, range(12))]
-    wrapper = wrapper_of(*(markup for markup, _ in cases))
-    assert [main_text(parse_page(markup), wrapper) for markup, _ in cases] == [text for _, text in cases]
+    evidence = evidence_of(*(markup for markup, _ in cases))
+    assert [main_text(parse_page(markup), *evidence) for markup, _ in cases] == [text for _, text in cases]
 
 
 def test_large_pages_of_one_layout_share_one_whole_wrapper(spark):
@@ -170,3 +185,53 @@ def test_a_host_of_many_layouts_is_divided_and_loses_none(spark, monkeypatch, se
 
     assert texts_of(pages, wrappers) == [*(text for _, text in cases), "no url"]
     assert sorted(row.part for row in wrappers.collect()) == [0, 1, 2, 3]
+
+
+def test_units_of_any_length_become_repeated_groups():
+    unit = "".join(f"<x{no}>a</x{no}>" for no in range(9))
+    assert wrapper_of(*(unit * n_units for n_units in range(1, 31))).size() == 2 + 2 * 9
+
+
+@pytest.mark.parametrize("tag", ["article", "div"])
+def test_shared_table_headers_linked_cells_and_sections_with_telling_names_stay(tag):
+    def page(seed):
+        blocks = [prose(30, seed), "Name", "Year", prose(2, seed), str(seed), "Related work", prose(20, -seed)]
+        layout = "<p>{}<table><tr><th>{}<th>{}<tr><td><a href=x>{}</a><td>{}</table>"
+        layout += "<section id=related-work><h2>{}<p>{}"
+        notice = "<section class=cookie-law><p>We like biscuits.</section>"
+        return f"<{tag}>{notice}{layout.format(*blocks)}", "\n\n".join(blocks)
+
+    markups, texts = zip(*map(page, range(1, 21)), strict=True)
+    evidence = evidence_of(*markups)
+    assert [main_text(parse_page(markup), *evidence) for markup in markups] == list(texts)
+
+
+def test_near_copies_are_no_evidence_of_a_template():
+    def page(seed, extra=""):
+        return f"<article><h1>{prose(4, seed)}</h1><div>Tell your friends.</div><p>{prose(60, -seed)}</p>{extra}"
+
+    copies = [f"<div>{prose(2, no)}</div>" + page(1, "<ul><li>flour</ul><blockquote>so they say") for no in range(21)]
+    text = main_text(parse_page(copies[0]), *evidence_of(*map(page, range(2, 22)), *copies))
+    assert text.split("\n\n") == [prose(4, 1), prose(60, -1), "flour", "so they say"]
+
+
+def test_a_divided_host_gives_the_text_of_an_undivided_one(spark, monkeypatch):
+    articles = [[prose(30, seed), "flour" if seed % 25 < 8 else prose(2, -seed)] for seed in range(200)]
+    layout = "<x{0}>menu</x{0}><article><div>Tell your friends.</div><p>{1}<ul><li>{2}"
+    pages = host_of(spark, [layout.format(no % 25 // 8, *blocks) for no, blocks in enumerate(articles)])
+    for max_terms, n_parts in ((2_000, 1), (2, 13)):
+        monkeypatch.setattr(html_extraction, "MAX_TERMS", max_terms)
+        monkeypatch.setattr(html_extraction, "PART_PAGES", 16)
+        wrappers = infer_wrappers(pages)
+        assert wrappers.count() == n_parts
+        assert texts_of(pages, wrappers) == ["\n\n".join(blocks) for blocks in articles]
+
+
+def test_the_test_pages_equal_a_rule_written_for_their_template(spark, data):
+    def by_rule(page):
+        blocks = re.split("</?(?:h1|p)>", re.search("(?s)<article>(.*)</article>", page.html)[1].replace("<br>", " "))
+        blocks = [" ".join(html.unescape(re.sub("<[^>]*>", "", block)).split()) for block in blocks]
+        text = "\n\n".join(filter(None, blocks))
+        return {"page_id": page.page_id, "url": page.url, "text": text, "n_chars": len(text)}
+
+    assert_same_rows(queries.html_extraction(spark, data), list(map(by_rule, load(spark, data, "pages").collect())))
