@@ -1,8 +1,7 @@
 """Line-first quality rules, in built-in Spark functions alone."""
 
 import dataclasses
-import functools
-import operator
+import itertools
 import re
 
 from pyspark.sql import Column, DataFrame
@@ -18,25 +17,25 @@ SENTENCE_END = r"""[.!?…؟।]["'”’»)\]]{0,3}(?!\S)|[。！？]|[:;]\s*+\
 SENTENCE = rf"(?s)\S.*?(?:{SENTENCE_END}|\z)"
 # What stands between the entries of a menu or of a breadcrumb trail.
 MENU_SEPARATOR = "[|¦·•›>]"
-# Phrases of legal notices, consent banners and calls to action.
+# Phrases of legal notices, consent banners and calls to action, by language.
 BOILERPLATE_PHRASES = (
-    "accept cookies",
-    "all rights reserved",
-    "click here",
-    "cookie policy",
-    "enable javascript",
-    "follow us on",
-    "licensed under",
-    "lorem ipsum",
-    "privacy policy",
-    "share this",
-    "sign up for",
-    "skip to content",
-    "subscribe to our",
-    "terms of service",
-    "terms of use",
-    "use cookies",
+    *("accept cookies", "all rights reserved", "click here", "cookie policy", "enable javascript", "follow us on"),
+    *("licensed under", "lorem ipsum", "privacy policy", "share this article", "share this page", "share this post"),
+    *("sign up for", "skip to content", "subscribe to our", "terms of service", "terms of use", "use cookies"),
     "uses cookies",
+    *("alle rechte vorbehalten", "datenschutzerklärung", "hier klicken", "verwenden cookies", "verwendet cookies"),
+    *("cliquez ici", "politique de confidentialité", "tous droits réservés", "utilisons des cookies"),
+    *("haga clic aquí", "política de privacidad", "todos los derechos reservados", "utilizamos cookies"),
+    *("clique aqui", "política de privacidade", "todos os direitos reservados"),
+    *("clicca qui", "informativa sulla privacy", "tutti i diritti riservati"),
+    *("все права защищены", "политика конфиденциальности", "файлы cookie"),
+    *("版权所有", "隐私政策"),
+)
+# What marks a notice in any language, in lower case: a copyright sign with a year, and the names of common licences.
+NOTICE_MARKS = (
+    r"(?:©|\(c\)|copyright) ?(?:19|20)[0-9]{2}",
+    r"cc[ -]by(?:-(?:nc|nd|sa))+",
+    r"(?:apache|bsd|mit|public) licen[cs]e",
 )
 LINE_RULES = ("navigation", "boilerplate", "punctuation")
 
@@ -47,8 +46,10 @@ class QualityRules:
 
     # Navigation: a line with two separators or more, and at most this many words per entry.
     max_menu_entry_words: int = 4
-    # Boilerplate: a line of at most this many characters that holds one of these lower-case phrases in any case.
-    max_boilerplate_chars: int = 200
+    # Boilerplate: a line of any length of which notices make up this share. A sentence is a notice if these lower-case
+    # phrases, as whole words in any case, and the ``NOTICE_MARKS`` make up that share of it.
+    min_boilerplate_share: float = 0.5
+    min_phrase_share: float = 0.1
     boilerplate_phrases: tuple[str, ...] = BOILERPLATE_PHRASES
     # Punctuation: a line that is mostly not finished sentences, or too much of which is symbols and doubled ! or ?.
     min_finished_share: float = 0.5
@@ -57,9 +58,6 @@ class QualityRules:
     min_words: int = 10
     max_repeat_percent: int = 20
     max_lost_share: float = 0.5
-    # A line beyond ``max_boilerplate_chars`` is boilerplate if such sentences make up this share of its length. They
-    # hold a phrase for every ``max_boilerplate_chars`` characters, which long prose that mentions one does not.
-    min_boilerplate_share: float = 0.5
 
 
 def apply_quality_rules(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
@@ -109,23 +107,28 @@ def _is_navigation(line: Column, rules: QualityRules) -> Column:
 
 
 def _is_boilerplate(line: Column, rules: QualityRules) -> Column:
-    phrase = F.lit("|".join(map(re.escape, rules.boilerplate_phrases)))
+    phrase = _phrase_pattern(rules.boilerplate_phrases)
 
     def is_notice(sentence: Column) -> Column:
-        return F.length(sentence) <= rules.max_boilerplate_chars * F.regexp_count(sentence, phrase).cast("long")
+        return F.length(F.regexp_replace(sentence, phrase, "")) <= (1 - rules.min_phrase_share) * F.length(sentence)
 
     def are_mostly_notices(sentences: Column) -> Column:
         in_notices = F.length(F.concat_ws("", F.filter(sentences, is_notice)))
         return in_notices >= rules.min_boilerplate_share * F.length(F.concat_ws("", sentences))
 
     def judge(lower: Column) -> Column:
-        holds_phrase = functools.reduce(operator.or_, map(lower.contains, rules.boilerplate_phrases), F.lit(False))
-        by_sentences = let(F.regexp_extract_all(lower, F.lit(SENTENCE), 0), are_mostly_notices)
-        return holds_phrase & ((line["length"] <= rules.max_boilerplate_chars) | by_sentences)
+        return lower.rlike(phrase) & let(F.regexp_extract_all(lower, F.lit(SENTENCE), 0), are_mostly_notices)
 
     return let(F.lower(line["text"]), judge)
 
 
+def _phrase_pattern(phrases: tuple[str, ...]) -> str:
+    """Phrases are grouped by their first letter, so that most places in a text are ruled out by a few comparisons."""
+    groups = itertools.groupby(sorted(phrases), lambda phrase: phrase[0])
+    choices = [f"{re.escape(first)}(?:{'|'.join(re.escape(one[1:]) for one in some)})" for first, some in groups]
+    return f"(?<![a-z])(?:{'|'.join([*choices, *NOTICE_MARKS])})(?![a-z])"
+
+
 def _is_badly_punctuated(line: Column, rules: QualityRules) -> Column:
     finished = F.length(F.regexp_extract(line["text"], f"(?s)^.*(?:{SENTENCE_END})", 0))
     noise = line["n_symbols"] + 2 * F.regexp_count(line["text"], F.lit("[!?][!?]"))

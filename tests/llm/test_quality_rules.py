@@ -71,3 +71,16 @@ def test_long_lines_are_boilerplate_if_their_sentences_mostly_are(spark):
     assert [row.n_boilerplate_lines for row in rows] == [1, 1, 1, 0, 0]
     assert [row.clean_text for row in rows] == [story] * 3 + [f"{story}\n{line}" for line in mentions]
     assert [row.lost_share for row in rows] == [len(line) / len(story + line) for line in notices] + [0, 0]
+
+
+def test_one_rule_judges_lines_of_every_length_and_language(spark):
+    # The lines are made up for the test.
+    notices = ["Diese Seite verwendet Cookies.", "Tous droits réservés.", "版权所有。", "© 2021 Công ty Ví dụ."]
+    notices += ["Released under the MIT License."]
+    mentions = [f"{prose(n_words, 1)}. Click here." for n_words in range(3, 40)]
+    mentions += ["We all share this planet.", "They abuse cookies.", "The terms of useful trade."]
+    assert min(map(len, mentions[:-3])) < 200 < max(map(len, mentions))
+
+    rows = sorted(apply_quality_rules(documents(spark, notices + mentions)).collect())
+
+    assert [row.n_boilerplate_lines for row in rows] == [1] * len(notices) + [0] * len(mentions)
