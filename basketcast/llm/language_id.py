@@ -26,8 +26,6 @@ GRAM_BITS = 16
 N_GRAMS = 1 << GRAM_BITS
 NO_GRAM = N_GRAMS
 N_COUNTS = N_GRAMS + N_SCRIPTS
-# Every task holds the model, which takes 0.25 MB per language.
-MAX_LANGUAGES = 256
 
 # A language is a candidate for the scripts that make up at least this share of its letters.
 MIN_SCRIPT_SHARE = 0.01
@@ -91,14 +89,15 @@ class LanguageModel:
         return pa.array(self.languages or [UNDETERMINED]), np.pad(scores.astype(np.float32), ((0, 0), (0, 1))), writes
 
 
-def fit_language_model(docs: DataFrame) -> LanguageModel:
+def fit_language_model(docs: DataFrame, max_languages: int = 2_048) -> LanguageModel:
     """Count the n-grams and scripts in the ``text`` of all rows with a ``lang``; each task sums up its rows first.
 
-    Repeated rows count again, null texts add nothing, and an empty table gives a model without languages.
+    Repeated rows count again, null texts add nothing, and an empty table gives a model without languages. Every task
+    holds the model, at 0.25 MB per language, so more labels than ``max_languages`` are refused with an error.
     """
     labelled = docs.where(F.col("lang").isNotNull()).select(F.col("lang").cast("string"), readable("text"))
-    if labelled.select("lang").distinct().count() > MAX_LANGUAGES:
-        raise ValueError(f"a model holds at most {MAX_LANGUAGES} languages")
+    if labelled.select("lang").distinct().count() > max_languages:
+        raise ValueError(f"there are more than {max_languages} languages; raise max_languages if tasks have the memory")
     tables = docs.sparkSession.sparkContext.broadcast((script_table(), letter_table()))
     schema = "lang string, cell long, count double"
     return LanguageModel.from_table(labelled.mapInArrow(lambda batches: _count(batches, *tables.value), schema))

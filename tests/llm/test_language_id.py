@@ -1,12 +1,15 @@
 """Language identification finds the best path exactly and labels made-up languages by span."""
 
+import collections
 import itertools
+import math
 
 import numpy as np
 import pytest
 
 from basketcast.llm.language_id import LanguageModel, fit_language_model, keep_identified
 from basketcast.llm.viterbi import best_labels
+from basketcast.llm.words import CHAIN
 from tests.llm.support import by_id, documents, prose
 
 SYLLABLES = {
@@ -78,3 +81,38 @@ def test_stored_models_add_up_to_the_model_of_all_their_texts(spark, tmp_path):
 
     assert stored.languages == whole.languages and stored.languages[0] == "bb"
     assert np.array_equal(stored.counts, whole.counts)
+
+
+def test_three_hundred_languages_can_be_fitted_and_the_bound_is_a_parameter(spark):
+    texts = ["".join(chr(0x4E00 + 3 * no + place) for place in range(3)) * 5 for no in range(300)]
+    docs = documents(spark, texts, lang=[f"l{no}" for no in range(1, 301)])
+    assert all(row.lang_pred == f"l{row.doc_id}" for row in fit_language_model(docs).identify(docs).collect())
+    with pytest.raises(ValueError, match="max_languages"):
+        fit_language_model(docs, max_languages=299)
+
+
+def test_equal_shares_go_to_the_commoner_language(spark, model):
+    found = model.identify(documents(spark, ["конастовли theingster", "theingster конастовли"])).collect()
+    assert [(row.lang_pred, row.score) for row in found] == [("aa", 0.5)] * 2
+
+
+def test_single_words_get_the_language_that_plain_counting_gives_them(spark):
+    corpus = {lang: say(lang, 300, seed) for seed, lang in enumerate(["aa", "bb", "cc"])}
+
+    def grams(text):
+        runs = (f" {word} "[at : at + n] for word in text.split() for n in (1, 2, 3) for at in range(len(word) + 3 - n))
+        hashes = (sum(ord(letter) * int(CHAIN) ** (len(run) - at) for at, letter in enumerate(run)) for run in runs)
+        return [value % 2**64 >> 48 for value in hashes]
+
+    counts = {lang: collections.Counter(grams(text)) for lang, text in corpus.items()}
+    pooled = sum(counts.values(), collections.Counter())
+
+    def likelihood(word, lang):
+        ratios = (counts[lang][gram] / counts[lang].total() / (pooled[gram] + 1) for gram in grams(word))
+        return sum(math.log(0.99 * ratio * (pooled.total() + 2**16) + 0.01) for ratio in ratios)
+
+    words = prose(300, 5, " ".join(SYLLABLES[lang] for lang in corpus)).split()
+    fitted = fit_language_model(documents(spark, corpus.values(), lang=list(corpus)))
+    found = by_id(fitted.identify(documents(spark, words)))
+    expected = [max(corpus, key=lambda lang: likelihood(word, lang)) for word in words]
+    assert [found[number]["lang_pred"] for number in sorted(found)] == expected
