@@ -10,7 +10,7 @@ from basketcast.llm.feistel import Feistel
 from basketcast.llm.pii_formats import FORMATS, Format, may_hold_any
 
 ALL_KINDS = tuple(known.name for known in FORMATS)
-KINDS = tuple(kind for kind in ALL_KINDS if kind != "card_like")
+KINDS = tuple(kind for kind in ALL_KINDS if not kind.endswith("_like"))
 
 
 def pseudonymize(docs: DataFrame, key: str, kinds: Collection[str] = KINDS) -> DataFrame:
@@ -23,12 +23,14 @@ def pseudonymize(docs: DataFrame, key: str, kinds: Collection[str] = KINDS) -> D
     get different ones. It takes one scan and no shuffle.
 
     ``ALL_KINDS`` adds ``card_like``: sixteen digits, unbroken or hyphenated, that are no valid card. A mistyped card
-    still gives away most of the real one, but order numbers of that length are replaced too.
+    still gives away most of the real one, but order numbers of that length are replaced too. It also adds
+    ``phone_like``: numbers that are punctuated like North American ones but have an impossible area or exchange.
 
     Whoever knows the key, or can read the query plan, can undo the pseudonyms.
 
-    Invalid values and all other text stay as they are, and a null text stays null. Every row gives one row, with
-    its other columns, unless those are named like the results. An empty table gives no rows.
+    Invalid values and all other text stay as they are, a null text stays null, and a text of any length is searched
+    to its end. Every row gives one row, with its other columns, unless those are named like the results. An empty
+    table gives no rows.
     """
     return with_fields(docs, _rewritten(F.col("text").cast("string"), Feistel(key), kinds))
 

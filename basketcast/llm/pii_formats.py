@@ -40,7 +40,13 @@ IBAN_COUNTRIES = {
 }
 
 # A character is replaced by one of the same alphabet and case. Secrets keep a-f apart so that hex stays hex.
-NAME_ALPHABETS = (string.digits, string.ascii_lowercase, "àáâãäåæçèéêëìíîïðñòóôõöøùúûüýþ")
+NAME_ALPHABETS = (
+    string.digits,
+    string.ascii_lowercase,
+    "àáâãäåæçèéêëìíîïðñòóôõöøùúûüýþ",
+    "αβγδεζηθικλμνξοπρστυφχψω",
+    "абвгдеёжзийклмнопрстуфхцчшщъыьэюя",
+)
 SECRET_ALPHABETS = (string.digits, string.ascii_lowercase[:6], string.ascii_lowercase[6:])
 IPV6_ALPHABETS = (string.digits[1:], string.ascii_lowercase[:6])
 
@@ -49,8 +55,19 @@ SECRET_LABEL = r"""(?i:passw(?:or)?d|pwd|secret|token|(?:api|access|secret)[_-]?
 KEY_PREFIX = r"A[KS]IA(?=[A-Z0-9]{16})|gh[opsu]_|[rs]k_(?:live|test)_|xox[abp]-"
 
 _NUMBER_START, _NUMBER_END = r"(?<![0-9][.-])", r"(?![.-]?[0-9])"
-_NAME_PART = r"[\p{IsLatin}0-9.%+_-]"
+_NAME_PART = r"[\p{IsLatin}\p{IsGreek}\p{IsCyrillic}0-9.%+_-]"
+# A labelled secret runs up to white space, a quote, a tag, or the next parameter of a list or address.
+_SECRET_VALUE = r"""(?=[^\s"'<>]{8})(?=[^\s"'<>0-9]*+[0-9])(?:[^\s"'<>&,;]++|[&,;](?!\w+=))++"""
+# A group of four digits after a space, a no-break space, a narrow one, a dot or a hyphen.
+_CARD_GROUP = r"(?:[   .-]\d{4})"
+_NORTH_AMERICAN_PREFIX = r"(?:\+1[ .-]?|1-)?"
 _MONTH, _YEAR = f"(?:{'|'.join(MONTHS + SHORT_MONTHS)})", "(?:19|20)[0-9]{2}"
+_DATE = (
+    rf"(?:{_YEAR}(?:-\d\d-|/\d\d/)\d\d"
+    rf"|\d\d?(?:\.\d\d?\.|/\d\d?/|-\d\d-){_YEAR}"
+    rf"|{_MONTH} \d\d?, {_YEAR}"
+    rf"|\d\d?(?: {_MONTH} |-{_MONTH}-|/{_MONTH}/){_YEAR})"
+)
 _FIELD = "[0-9A-Za-z]+"
 # Global and link-local IPv6 addresses, with all eight groups or with a double colon.
 _HEX_GROUP = r"(?::\p{XDigit}{1,4})"
@@ -145,17 +162,36 @@ def _with_luhn_digit(digits: Column) -> Column:
 
 
 def _card(value: Column, cipher: Feistel) -> Column:
+    """In a run of groups of four digits, every four in a row are tried from the left, unless they are all years."""
+
     def payload(number: Column) -> Column:
         return _digits(F.left(number, F.length(number) - 1))
 
-    def replace(number: Column) -> Column:
-        digits = _with_luhn_digit(_permuted_digits(payload(number), 1, cipher, "card"))
-        return F.when(number.isNotNull(), F.replace(value, number, _laid_out(digits, number)))
+    def is_valid(number: Column) -> Column:
+        return number.rlike(f"^(?!(?:{_YEAR}){{4}})[2-6]") & (_with_luhn_digit(payload(number)) == _digits(number))
+
+    def replace(groups: Column) -> Column:
+        def joined(start: Column, count: Column | int = 4) -> Column:
+            return F.array_join(F.slice(groups, start, count), "")
+
+        def respell(starts: Column) -> Column:
+            def up_to_card(start: Column, place: Column) -> Column:
+                since = F.coalesce(F.get(starts, place - 1) + 4, F.lit(1))
+                card = _with_luhn_digit(_permuted_digits(payload(joined(start)), 1, cipher, "card"))
+                return F.concat_ws("", joined(since, start - since), card.cast("array<string>"))
+
+            digits = F.overlay(F.array_join(groups, ""), F.array_join(F.transform(starts, up_to_card), ""), 1)
+            return F.when(F.size(starts) > 0, _laid_out(_characters(digits), value))
 
-    # Of five groups of four digits, the first or the last is something else, such as a year.
-    readings = F.array(F.left(value, F.lit(19)), F.right(value, F.lit(19)))
-    valid = F.filter(readings, lambda one: one.rlike("^[2-6]") & (_with_luhn_digit(payload(one)) == _digits(one)))
-    return let(F.get(valid, 0), replace)
+        def unless_overlapping(taken: Column, start: Column) -> Column:
+            return F.when(start < F.try_element_at(taken, F.lit(-1)) + 4, taken).otherwise(F.array_append(taken, start))
+
+        windows = F.sequence(F.lit(1), F.greatest(F.size(groups) - 3, F.lit(1)))
+        valid = F.filter(windows, lambda start: let(joined(start), is_valid))
+        return let(F.aggregate(valid, F.array().cast("array<int>"), unless_overlapping), respell)
+
+    in_fours = F.when(value.rlike(rf"^\d{{4}}{_CARD_GROUP}+$"), F.split(value, "[^0-9]"))
+    return let(in_fours.otherwise(F.array(F.regexp_replace(value, "[^0-9]", ""))), replace)
 
 
 def _card_like(value: Column, cipher: Feistel) -> Column:
@@ -207,10 +243,35 @@ def _ipv6_address(value: Column, cipher: Feistel) -> Column:
 
 
 def _phone(value: Column, cipher: Feistel) -> Column:
-    """The last ten digits move, but never a country code that is set apart, nor the digit after a plus."""
+    """In North America, area and exchange run from 200 to 999 without the service codes that end in 11.
+
+    Elsewhere the last ten digits move, but never a country code that is set apart, nor the digit after a plus.
+    """
+
+    def north_american(number: Column) -> Column:
+        def spell(moved: Column) -> Column:
+            codes = [(moved[at] + 2) * 100 + moved[at + 1] + (moved[at + 1] >= 11).cast("int") for at in (0, 2)]
+            return _digits(F.format_string("%s%d%d%04d", F.left(number, F.length(number) - 10), *codes, moved[4]))
+
+        def part(start: int, length: int) -> Column:
+            return F.substring(number, start - 10, length).cast("long")
+
+        ends = [part(start, 2) - (part(start, 2) > 11).cast("int") for start in (1, 4)]
+        places = F.array(part(0, 1) - 2, ends[0], part(3, 1) - 2, ends[1], part(6, 4))
+        moved = cipher.permute(places, F.lit([8, 99, 8, 99, 10_000]), "phone")
+        return F.when(number.rlike(r"^1?(?:[2-9](?!11)\d\d){2}\d{4}$"), let(moved, spell))
+
     digits = _digits(value)
     n_kept = F.greatest(F.size(digits) - 10, F.length(F.regexp_extract(value, r"^\+([0-9]{1,3}(?![0-9])|[0-9])", 1)))
-    return _laid_out(_permuted_digits(digits, n_kept, cipher, "phone"), value)
+    elsewhere = F.when(value.rlike(r"^\+[2-9]"), _permuted_digits(digits, n_kept, cipher, "phone"))
+    return _laid_out(elsewhere.otherwise(let(F.regexp_replace(value, "[^0-9]", ""), north_american)), value)
+
+
+def _phone_like(value: Column, cipher: Feistel) -> Column:
+    """The digits after the impossible area or exchange move. That code stays, so no valid number results."""
+    has_real_area = F.regexp_replace(value, "[^0-9]", "").rlike(r"[2-9](?!11)\d{9}$")
+    n_kept = F.size(_digits(value)) - F.when(has_real_area, 4).otherwise(7)
+    return _laid_out(_permuted_digits(_digits(value), n_kept, cipher, "phone"), value)
 
 
 def _is_date(date: Column) -> Column:
@@ -266,39 +327,41 @@ def _number(*layouts: str) -> str:
     return f"{_NUMBER_START}(?:{'|'.join(layouts)}){_NUMBER_END}"
 
 
+def _card_number(*layouts: str) -> str:
+    """Unlike other numbers, a card can be joined to a neighbour by a hyphen; it is only never part of a decimal."""
+    return rf"(?<![0-9]\.)(?:{'|'.join(layouts)})(?!\.?[0-9])"
+
+
 def _iban_layout(length: int, countries: str) -> str:
     return f"(?:{countries.replace(' ', '|')})[0-9]{{2}}(?: ?[A-Z0-9]){{{length - 4}}}"
 
 
 # Where several formats match at one place, the first of them counts.
 FORMATS = (
-    Format("email", f"(?<!{_NAME_PART}){_NAME_PART}++@" + r"(?:[\p{L}0-9-]{1,63}\.){1,8}[A-Za-z]{2,63}", _email),
-    Format("secret", rf"{SECRET_LABEL}(?=[A-Za-z_+/-]*+[0-9])[\w+/-]{{8,}}+|(?:{KEY_PREFIX})[\w-]{{16,}}+", _secret),
+    Format("email", f"(?<!{_NAME_PART}){_NAME_PART}++@" + r"(?:[\p{L}0-9-]{1,63}\.){1,8}\p{L}{2,63}", _email),
+    Format("secret", rf"{SECRET_LABEL}{_SECRET_VALUE}|(?:{KEY_PREFIX})[\w-]{{16,}}+", _secret),
     Format("iban", f"(?=[A-Z]{{2}}[0-9]){_number(*(_iban_layout(*row) for row in IBAN_COUNTRIES.items()))}", _iban),
     Format(
         "card",
-        _number(r"\d{13,19}", r"\d{4}(?:[ -]\d{4}){3}(?: \d{4}(?![ -]\d{4}|/))?", r"\d{4}[ -]\d{6}[ -]\d{4,5}"),
+        _card_number(
+            r"\d{13,19}", rf"\d{{4}}{_CARD_GROUP}{{3}}(?:{_CARD_GROUP}+(?![/-]\d))?", r"\d{4}[ -]\d{6}[ -]\d{4,5}"
+        ),
         _card,
     ),
-    Format("card_like", _number(r"\d{16}", r"\d{4}(?:-\d{4}){3}"), _card_like),
+    Format("card_like", _card_number(r"\d{16}", r"\d{4}(?:-\d{4}){3}"), _card_like),
     Format("ssn", _number(r"\d{3}-\d{2}-\d{4}"), _social_security_number),
     Format("ip", r"(?<![0-9]\.)\d{1,3}(?:\.\d{1,3}){3}(?!\.?[0-9])", _ip_address),
     Format("ipv6", rf"{_IPV6}(?![0-9A-Za-z]|\.[0-9])", _ipv6_address),
+    # A hyphen joins a date only to another date, as in a range.
+    Format("date", rf"(?=[0-9A-Z])(?:{_NUMBER_START}|(?<=-)(?<={_DATE}-)){_DATE}(?:{_NUMBER_END}|(?=-{_DATE}))", _date),
     Format(
-        "date",
+        "phone",
         _number(
-            rf"{_YEAR}(?:-\d\d-|/\d\d/)\d\d",
-            rf"\d\d?(?:\.\d\d?\.|/\d\d?/|-\d\d-){_YEAR}",
-            rf"{_MONTH} \d\d?, {_YEAR}",
-            rf"\d\d?(?: {_MONTH} |-{_MONTH}-|/{_MONTH}/){_YEAR}",
+            _NORTH_AMERICAN_PREFIX + r"(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}", r"\+[1-9](?:\)?[ .-]?\(?\d){7,14}"
         ),
-        _date,
-    ),
-    Format(
-        "phone",
-        _number(r"(?:\+1[ .-]?|1-)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}", r"\+[1-9](?:\)?[ .-]?\(?\d){7,14}"),
         _phone,
     ),
+    Format("phone_like", _number(_NORTH_AMERICAN_PREFIX + r"(?:\(\d{3}\) ?|\d{3}-)\d{3}-\d{4}"), _phone_like),
 )
 
 
