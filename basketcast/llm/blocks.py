@@ -4,15 +4,17 @@ Both similarity operators first merge items that they cannot tell apart into cla
 some blocks so that similar classes share one. This module compares the classes within each block. Small blocks are
 packed together and large ones are cut into tiles that meet two at a time, so every comparison has a bounded size.
 What leaves a comparison is one row per linked class: its number of links and an edge of a spanning forest.
+Where only components are wanted, the tiles of classes that are already known to be connected do not meet.
 """
 
+import functools
 import itertools
 import math
 from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketcast.llm.arrays import flat_values, owners_of, run_offsets
@@ -24,6 +26,8 @@ from basketcast.session import materialize
 # Blocks that fill less than this share of a tile are packed together with others.
 PACKED_BELOW = 1 / 8
 MEMBERS_PER_SALT = 16
+# A block of more tiles than this is first searched for a component that holds many of its classes.
+CROWDED_FROM = 2
 
 # Given classes and two runs of their rows, which are equal or apart, a matrix of the pairs that are similar.
 # Where the runs are equal, only the part above the diagonal is read.
@@ -39,47 +43,108 @@ def link_members(members: DataFrame, classes: DataFrame, compare: Compare, *orde
     ``classes``, a stored table, has ``class_id``, ``copies``, its distinct ``blocks``, the share of a tile that it
     fills as ``load``, and what ``compare`` needs. ``compare`` gets the rows of a block in the given ``order``.
     """
-
-    def link_tiles(rows: pa.Table) -> pa.Table:
-        return _link_tiles(rows.sort_by([(name, "ascending") for name in ("tile", "block", *order)]), compare)
-
-    meetings = _deal_to_tiles(classes).groupBy("pack", "first_tile", "second_tile")
-    found = materialize(meetings.applyInArrow(link_tiles, "class_id long, copies long, links long, root long"), "links")
+    found = _compared(_deal_to_tiles(_seats(classes), classes), classes, compare, order, count_once=True)
     components = connected_components(found, "class_id", "root").withColumnRenamed("node", "class_id")
     linked = found.groupBy("class_id").agg(F.max("copies").alias("copies"), F.sum("links").alias("links"))
+    joined = _with_class_values(members, linked.join(components, "class_id", "left"))
+    n_links = F.coalesce("links", F.lit(0)) + F.when(F.col("copies_link"), F.col("copies") - 1).otherwise(0)
+    return joined.select(*members.columns, n_links.alias("n_links"), _component(n_links > 0))
 
+
+def group_members(members: DataFrame, classes: DataFrame, compare: Compare, *order: str) -> DataFrame:
+    """Add the ``component_id`` of ``link_members``, at a cost that grows linearly with a family of similar classes.
+
+    Crowded blocks are first compared within the tiles of two different cuts, which connects most of such a family.
+    The largest component of each is then settled: its classes still meet all others, but no longer one another.
+    """
+    seats = materialize(_seats(classes), "seats")
+    is_crowded, found = F.col("n_open") > CROWDED_FROM, []
+    if not seats.where(is_crowded).isEmpty():
+        found.append(_compared(_cut_twice(seats.where(is_crowded)), classes, compare, order, count_once=False))
+        settled = _settle(seats.where(is_crowded), connected_components(found[0], "class_id", "root"))
+        seats = seats.where(~is_crowded).unionByName(settled)
+    found.append(_compared(_deal_to_tiles(seats, classes), classes, compare, order, count_once=False))
+
+    edges = functools.reduce(DataFrame.union, found)
+    components = connected_components(edges, "class_id", "root").withColumnRenamed("node", "class_id")
+    linked = edges.groupBy("class_id").agg(F.max("copies").alias("copies"), F.max("links").alias("links"))
+    joined = _with_class_values(members, linked.join(components, "class_id", "left"))
+    return joined.select(*members.columns, _component(F.col("copies_link") | (F.col("links") > 0)))
+
+
+def _with_class_values(members: DataFrame, classes: DataFrame) -> DataFrame:
     n_salts = F.least(F.ceil(F.col("copies") / MEMBERS_PER_SALT), F.lit(SALTS)).cast("int")
-    every_salt = F.explode(F.sequence(F.lit(0), n_salts - 1))
-    linked = linked.join(components, "class_id", "left").withColumn("salt", every_salt)
-    joined = members.withColumn("salt", salt("id", n_salts)).join(linked.drop("copies"), ["class_id", "salt"], "left")
-    n_links = F.coalesce("links", F.lit(0)) + F.when(F.col("copies_link"), F.col("copies") - 1).otherwise(0)
-    component = F.when(n_links > 0, F.coalesce("component_id", "class_id")).otherwise(F.col("id"))
-    return joined.select(*members.columns, n_links.alias("n_links"), component.alias("component_id"))
+    salted = classes.withColumn("salt", F.explode(F.sequence(F.lit(0), n_salts - 1))).drop("copies")
+    return members.withColumn("salt", salt("id", n_salts)).join(salted, ["class_id", "salt"], "left")
 
 
-def _deal_to_tiles(classes: DataFrame) -> DataFrame:
-    """One row per class and comparison that it takes part in."""
-    n_packs = math.ceil(classes.agg(F.sum(F.col("load") * F.size("blocks"))).first()[0] or 1)
+def _component(is_linked: Column) -> Column:
+    return F.when(is_linked, F.coalesce("component_id", "class_id")).otherwise(F.col("id")).alias("component_id")
+
+
+def _seats(classes: DataFrame) -> DataFrame:
+    """One row per class and block that it shares. A block has ``n_open`` tiles that meet all, then ``n_settled``."""
     seats = classes.select("class_id", "load", F.explode("blocks").alias("block"))
     seats = with_group_values(seats, ["block"], "class_id", n_classes=F.count("*"), block_load=F.sum("load"))
-    n_tiles, packed = F.ceil("block_load").cast("int"), F.col("block_load") < PACKED_BELOW
-    seats = seats.where("n_classes > 1").select(
+    tiles = {"n_open": F.ceil("block_load").cast("int"), "n_settled": F.lit(0), "is_settled": F.lit(False)}
+    return seats.where("n_classes > 1").drop("n_classes").withColumns(tiles)
+
+
+def _cut_twice(seats: DataFrame) -> DataFrame:
+    """Meetings of each tile with itself alone, for two independent cuts of the blocks."""
+    tile = F.pmod(F.xxhash64("class_id", "cut"), "n_open")
+    alone = {"tile": F.lit(0), "n_met": F.lit(1)}
+    cuts = seats.withColumn("cut", F.explode(F.lit([1, 2])))
+    return cuts.select("class_id", "block", F.xxhash64("block", "cut", tile).alias("pack")).withColumns(alone)
+
+
+def _settle(seats: DataFrame, components: DataFrame) -> DataFrame:
+    """Give the classes of each block's largest known component tiles of their own."""
+    labelled = seats.join(components.withColumnRenamed("node", "class_id"), "class_id", "left")
+    labelled = materialize(labelled.withColumn("component_id", F.coalesce("component_id", "class_id")), "known-seats")
+    sized = with_group_values(labelled, ["block", "component_id"], "class_id", size=F.count("*"))
+    marked = with_group_values(sized, ["block"], "class_id", largest=F.max(F.struct("size", "component_id")))
+    marked = materialize(marked.withColumn("is_settled", F.expr("component_id = largest.component_id")), "marked-seats")
+
+    def n_tiles(among: Column) -> Column:
+        return F.ceil(F.sum(F.when(among, F.col("load")).otherwise(0))).cast("int")
+
+    tiles = {"n_open": n_tiles(~F.col("is_settled")), "n_settled": n_tiles(F.col("is_settled"))}
+    return with_group_values(marked.drop(*tiles), ["block"], "class_id", **tiles).select(*seats.columns)
+
+
+def _deal_to_tiles(seats: DataFrame, classes: DataFrame) -> DataFrame:
+    """The ``pack`` and ``tile`` of each seat, and how many tiles it meets."""
+    n_packs = math.ceil(classes.agg(F.sum(F.col("load") * F.size("blocks"))).first()[0] or 1)
+    n_open, n_settled, is_settled = F.col("n_open"), F.col("n_settled"), F.col("is_settled")
+    return seats.where(n_open > 0).select(
         "class_id",
         "block",
-        F.when(packed, salt("block", n_packs)).otherwise(F.xxhash64("block")).alias("pack"),
-        salt("class_id", n_tiles).alias("tile"),
-        n_tiles.alias("n_tiles"),
+        F.when(F.col("block_load") < PACKED_BELOW, salt("block", n_packs)).otherwise(F.xxhash64("block")).alias("pack"),
+        F.when(is_settled, n_open + salt("class_id", n_settled)).otherwise(salt("class_id", n_open)).alias("tile"),
+        (n_open + F.when(is_settled, 0).otherwise(n_settled)).alias("n_met"),
     )
-    return (
+
+
+def _compared(seats: DataFrame, classes: DataFrame, compare: Compare, order: tuple, count_once: bool) -> DataFrame:
+    """Let each seat's ``tile`` meet the first ``n_met`` tiles of its ``pack``, and store what the meetings find."""
+
+    def link_tiles(rows: pa.Table) -> pa.Table:
+        in_order = rows.sort_by([(name, "ascending") for name in ("tile", "block", *order)])
+        return _link_tiles(in_order, compare, count_once)
+
+    meetings = (
         seats.join(classes, "class_id")
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_tiles") - 1)))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_met") - 1)))
         .withColumns({"first_tile": F.least("tile", "other"), "second_tile": F.greatest("tile", "other")})
-        .drop("load", "n_tiles", "other")
+        .drop("load", "n_met", "other")
+        .groupBy("pack", "first_tile", "second_tile")
     )
+    return materialize(meetings.applyInArrow(link_tiles, "class_id long, copies long, links long, root long"), "links")
 
 
-def _link_tiles(rows: pa.Table, compare: Compare) -> pa.Table:
-    """The links within one tile or between two; a pair counts only in the first block that holds both."""
+def _link_tiles(rows: pa.Table, compare: Compare, count_once: bool) -> pa.Table:
+    """The links within one tile or between two; to ``count_once``, only in the first block that holds both ends."""
     first_tile, second_tile = rows["first_tile"][0].as_py(), rows["second_tile"][0].as_py()
     if first_tile == second_tile:
         left, right = np.nonzero(np.triu(compare(rows, slice(0, len(rows)), slice(0, len(rows))), 1))
@@ -87,8 +152,9 @@ def _link_tiles(rows: pa.Table, compare: Compare) -> pa.Table:
         cut = int(np.searchsorted(rows["tile"].to_numpy(), second_tile))
         left, right = np.nonzero(compare(rows, slice(0, cut), slice(cut, len(rows))))
         right = right + cut
-    counted = _meet_first_here(rows, left, right)
-    left, right = left[counted], right[counted]
+    if count_once:
+        counted = _meet_first_here(rows, left, right)
+        left, right = left[counted], right[counted]
 
     ids, first_rows, nodes = np.unique(rows["class_id"].to_numpy(), return_index=True, return_inverse=True)
     copies, left, right = rows["copies"].to_numpy()[first_rows], nodes[left], nodes[right]

@@ -1,5 +1,6 @@
 """An exact self-join of documents by the Jaccard similarity of their word shingles."""
 
+from collections.abc import Callable
 from fractions import Fraction
 
 import numpy as np
@@ -7,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketcast.llm.blocks import link_members
+from basketcast.llm.blocks import group_members, link_members
 from basketcast.llm.expressions import total
 from basketcast.llm.groups import one_row_per_id, with_group_values
 from basketcast.llm.shingles import shingle_sets
@@ -29,10 +30,30 @@ def jaccard_join(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> Dat
     in the same trees when they share one of their rarest shingles, which all similar sets do. Copies are merged
     beforehand, so a group of them costs no more than one document.
 
-    A text of fewer than ``width`` words has one shingle. A null text, or one without words, has none and links
-    with nothing. Rows with a null ``doc_id`` are left out; of rows that share one, the greatest text counts.
-    Other columns are ignored, and an empty table gives no rows.
+    A text of any length is shingled whole, and one of fewer than ``width`` words has one shingle. A null text, or one
+    without words, has none and links with nothing. Rows with a null ``doc_id`` are left out; of rows that share one,
+    the greatest text counts. Other columns are ignored, and an empty table gives no rows.
     """
+    return _joined(docs, width, threshold, link_members).select("doc_id", "n_shingles", "component_id", "n_links")
+
+
+def jaccard_components(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
+    """``jaccard_join`` without ``n_links``: the same components, with the same treatment of odd rows and long texts.
+
+    Counting links takes every pair of a family of different near copies. This skips the pairs that are connected.
+    """
+    return _joined(docs, width, threshold, group_members).select("doc_id", "n_shingles", "component_id")
+
+
+def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
+    """The rows of ``docs`` that have the smallest id in their ``jaccard_components``, each once."""
+    docs = one_row_per_id(docs, "doc_id", "text")
+    surplus = jaccard_components(docs, width, threshold).where("doc_id != component_id").select("doc_id")
+    surplus = materialize(surplus, "near-duplicates")
+    return docs.join(surplus, docs["doc_id"] == surplus["doc_id"], "left_anti")
+
+
+def _joined(docs: DataFrame, width: int, threshold: float, link: Callable[..., DataFrame]) -> DataFrame:
     if width < 1 or not 0 < threshold <= 1:
         raise ValueError("width must be positive, and threshold above 0 and at most 1")
     ratio = Fraction(threshold).limit_denominator(1_000_000)
@@ -50,16 +71,7 @@ def jaccard_join(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> Dat
     def compare(rows: pa.Table, left: slice, right: slice) -> np.ndarray:
         return SignatureForest(rows, ratio).similar(left, right)
 
-    linked = link_members(members, classes, compare, "n_shingles")
-    return linked.select(F.col("id").alias("doc_id"), "n_shingles", "component_id", "n_links")
-
-
-def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
-    """The rows of ``docs`` that have the smallest id in their component of ``jaccard_join``, each once."""
-    docs = one_row_per_id(docs, "doc_id", "text")
-    surplus = jaccard_join(docs, width, threshold).where("doc_id != component_id").select("doc_id")
-    surplus = materialize(surplus, "near-duplicates")
-    return docs.join(surplus, docs["doc_id"] == surplus["doc_id"], "left_anti")
+    return link(members, classes, compare, "n_shingles").withColumnRenamed("id", "doc_id")
 
 
 def _with_profiles(sets: DataFrame, ratio: Fraction) -> DataFrame:

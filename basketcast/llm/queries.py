@@ -11,7 +11,7 @@ from basketcast.llm.clustering import cluster_embeddings
 from basketcast.llm.embedding_dedup import embedding_duplicates
 from basketcast.llm.expressions import in_fold
 from basketcast.llm.html_extraction import extract_main_text
-from basketcast.llm.jaccard_join import jaccard_join
+from basketcast.llm.jaccard_join import jaccard_components
 from basketcast.llm.language_id import fit_language_model
 from basketcast.llm.lexical_search import rank_documents
 from basketcast.llm.mixing import cyclic_weights, plan_mix
@@ -108,8 +108,8 @@ def html_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ngram_jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's component and links at a Jaccard similarity of 0.85 or more over four-word shingles."""
-    return jaccard_join(load(spark, data_dir, "documents"), width=4, threshold=0.85)
+    """Every document's set size and component at a Jaccard similarity of 0.85 or more over four-word shingles."""
+    return jaccard_components(load(spark, data_dir, "documents"), width=4, threshold=0.85)
 
 
 def language_id(spark: SparkSession, data_dir: str) -> DataFrame:

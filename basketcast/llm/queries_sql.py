@@ -37,7 +37,7 @@ WITH RECURSIVE texts AS (
     UNION
     SELECT doc_id, other FROM reached JOIN links ON one = target
 )
-SELECT doc_id, n_shingles, min(target) AS component_id, (SELECT count(*) FROM links WHERE one = doc_id) AS n_links
+SELECT doc_id, n_shingles, min(target) AS component_id
 FROM sizes JOIN reached USING (doc_id)
 GROUP BY doc_id, n_shingles
 """
@@ -99,7 +99,8 @@ WITH usable AS MATERIALIZED (
     FROM embeddings
     WHERE len(embedding) = 64 AND len(list_filter(embedding, lambda x: isfinite(x))) = 64
 ), points AS MATERIALIZED (
-    SELECT vec_id, draw, unnest(range(64)) AS place, floor(1024 * unnest(embedding)::DOUBLE)::BIGINT AS value FROM usable
+    SELECT vec_id, draw, unnest(range(64)) AS place, floor(1024 * unnest(embedding)::DOUBLE)::BIGINT AS value
+    FROM usable
 ), centroids_0 AS MATERIALIZED (
     SELECT draw AS cluster, place, value FROM points WHERE draw < 8
 ), {", ".join(f"{_ASSIGNED}, {_MOVED}".format(no=no, next_no=no + 1) for no in range(10))}, {_ASSIGNED.format(no=10)}

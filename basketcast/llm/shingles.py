@@ -72,7 +72,7 @@ def shingle_sets(docs: DataFrame, width: int) -> DataFrame:
         texts.mapInArrow(post, POSTINGS)
         .groupBy("bucket")
         .applyInArrow(merge, SHARED)
-        .repartition("doc_id")
+        .repartition(n_buckets, "doc_id")
         .groupBy("doc_id", "frequency", "token")
         .agg(F.sum("weight").cast("int").alias("weight"))
         .groupBy("doc_id")

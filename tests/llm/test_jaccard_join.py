@@ -2,14 +2,15 @@
 
 import random
 from fractions import Fraction
+from unittest import mock
 
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from basketcast.llm import blocks, shingles
 from basketcast.llm import jaccard_join as join_module
-from basketcast.llm import shingles
-from basketcast.llm.jaccard_join import drop_near_duplicates, jaccard_join
+from basketcast.llm.jaccard_join import drop_near_duplicates, jaccard_components, jaccard_join
 from basketcast.llm.signature_tree import LEAF_SETS, SignatureForest
 from tests.llm.support import ODD_TEXTS, components_of, documents, prose, words_of
 from tests.support import assert_same_rows
@@ -57,6 +58,31 @@ def test_tiles_and_common_shingles_change_nothing(spark, monkeypatch):
     assert_same_rows(jaccard_join(documents(spark, corpus()), 4, 0.85), brute_force(corpus(), 4, 85))
 
 
+def test_components_without_counts_equal_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(join_module, "TREE_SETS", 6)
+    expected = [{name: row[name] for name in row if name != "n_links"} for row in brute_force(corpus(), 4, 85)]
+    assert_same_rows(jaccard_components(documents(spark, corpus()), 4, 0.85), expected)
+
+
+def test_a_family_four_times_as_large_meets_about_four_times_as_often(spark, monkeypatch):
+    monkeypatch.setattr(blocks, "_compared", mock.Mock(wraps=blocks._compared))
+
+    def compare(rows, left, right):
+        """All classes from 3 on are alike. Class 0 resembles only class 77, and 1 and 2 only each other."""
+        one, other = rows["class_id"].to_numpy()[left, None], rows["class_id"].to_numpy()[right]
+        return ((one > 2) & (other > 2)) | ((one * other == 0) & (one + other == 77)) | (one * other == 2)
+
+    n_rows = []
+    for size in (500, 2_000):
+        members = spark.range(size).selectExpr("id", "id AS class_id", "1L AS copies", "true AS copies_link")
+        classes = members.selectExpr("class_id", "copies", "array(5L) AS blocks", "0.02d AS load")
+        grouped = blocks.group_members(members, classes, compare)
+        assert dict(grouped.groupBy("component_id").count().collect()) == {0: size - 2, 1: 2}
+        n_rows.append(sum(call.args[0].agg(F.sum("n_met")).first()[0] for call in blocks._compared.call_args_list))
+        blocks._compared.reset_mock()
+    assert n_rows[1] < 4.1 * n_rows[0] < 4.1 * 4 * 500
+
+
 def test_one_row_of_each_group_stays_whatever_its_ids_and_columns(spark):
     words = [f"w{number}" for number in range(20)]
     texts = [" ".join(words), " ".join(words[:17]), " ".join(words[4:]), None, None]
