@@ -1,6 +1,7 @@
 """Mixing the sources of a corpus to target weights by weighted fair queueing."""
 
 import dataclasses
+import math
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
@@ -11,6 +12,9 @@ from basketcast.llm.groups import one_row_per_id, with_running_total
 from basketcast.operators.joins import salted_lookup
 from basketcast.session import materialize
 
+# A partition of a mix holds at most about this many words.
+STRETCH_WORDS = 8_000_000
+
 # Adds a ``weight`` to a table with one row per ``source``, which the column ``queue`` sorts by code point, null last.
 Weights = Callable[[DataFrame], DataFrame]
 
@@ -54,6 +58,7 @@ def plan_mix(docs: DataFrame, weights: Weights, budget_share: float = 1.0, max_e
     words queued up to its end divided by the source's target. All queues are sorted together by that time and cut
     at the budget. The plan depends on ``seed`` and the rows alone, not on their order or partitioning.
 
+    Documents are taken whole, however long, so a source can miss its target by as much as its largest document.
     A null ``source`` is a source of its own. Documents without words are never scheduled. Ties go to the earlier
     source. Rows with a null ``doc_id`` are left out; of rows that share one, the greatest text counts. Other
     columns are ignored, and an empty table gives an empty plan.
@@ -84,10 +89,19 @@ def plan_mix(docs: DataFrame, weights: Weights, budget_share: float = 1.0, max_e
 def mix_sources(
     docs: DataFrame, weights: Weights, budget_share: float = 1.0, max_epochs: int = 3, seed: int = 0
 ) -> DataFrame:
-    """The rows of ``docs``, with all their columns, as often as ``plan_mix`` schedules them, in no fixed order."""
+    """The rows of ``docs``, with all their columns, as often as ``plan_mix`` schedules them and in that order.
+
+    Each partition is one stretch of the mix, so the files of a written result hold it in the order of their names.
+    """
     docs = one_row_per_id(docs, "doc_id", "text", "source")
-    uses = plan_mix(docs, weights, budget_share, max_epochs, seed).schedule.select("doc_id")
-    return docs.join(uses, "doc_id").select(*columns_except(docs.columns, ()))
+    uses = plan_mix(docs, weights, budget_share, max_epochs, seed).schedule.select("doc_id", "position")
+    uses = materialize(uses, "uses")
+    end = (uses.agg(F.max("position")).first()[0] or 0) + 1
+    n_stretches = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), math.ceil(end / STRETCH_WORDS))
+    # Positions count words, so equal ranges of them are equal shares of the text and need no sampling.
+    stretch = F.expr(f"position div {math.ceil(end / n_stretches)}").cast("int")
+    rows = docs.select("doc_id", F.struct(*columns_except(docs.columns, ())).alias("row")).join(uses, "doc_id")
+    return rows.repartitionById(n_stretches, stretch).sortWithinPartitions("position").select("row.*")
 
 
 def _with_targets(sources: DataFrame, budget: float, max_epochs: int) -> DataFrame:

@@ -1,7 +1,7 @@
 """From raw documents to token ids: identify, deduplicate, pseudonymise, mix and encode.
 
 Every stage takes ``(spark, docs, sf_dir)`` and works on ``docs`` alone. All but the last return the columns that they
-were given, extra ones included, and an empty table passes through every stage.
+were given, extra ones included. Every stage takes texts of any length whole, and an empty table passes through it.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,35 +15,55 @@ from basketcast.llm.mixing import cyclic_weights, mix_sources
 from basketcast.llm.pii import ALL_KINDS, pseudonymize
 from basketcast.llm.queries import SOURCE_WEIGHTS, multilingual_ranks, pseudonym_key
 from basketcast.queries.data_folder import load
-from basketcast.session import materialize
+from basketcast.session import materialize, new_work_folder, temporary_tables
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the labelled languages, and drop texts that are null, have no letter or are not at least half in one."""
+    """Learn the labelled languages, and drop texts that are null, have no letter or are not at least half in one.
+
+    Repeated rows are judged alike and stay repeated.
+    """
     return keep_identified(docs, fit_language_model(docs))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id among texts linked at a similarity of 0.8 over five-word shingles; null ids go."""
+    """Keep the smallest id among texts linked at a similarity of 0.8 over five-word shingles.
+
+    Rows with a null id go, and of rows that share an id one stays, the one with the greatest text.
+    """
     return drop_near_duplicates(docs, width=5, threshold=0.8)
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put pseudonyms in place of personal data and bring ``n_chars`` up to date; every row stays."""
+    """Put pseudonyms in place of personal data and bring ``n_chars``, if there is one, up to date; every row stays."""
     rows = docs.select(F.struct(*columns_except(docs.columns, ())).alias("row"), "text")
-    n_chars = F.when(F.col("n_replaced") > 0, F.length("text")).otherwise(F.col("row.n_chars"))
-    changed = F.col("row").withField("text", F.col("text")).withField("n_chars", n_chars)
+    changed = F.col("row").withField("text", F.col("text"))
+    if "n_chars" in docs.columns:
+        n_chars = F.when(F.col("n_replaced") > 0, F.length("text")).otherwise(F.col("row.n_chars"))
+        changed = changed.withField("n_chars", n_chars)
     return pseudonymize(rows, pseudonym_key(spark), ALL_KINDS).select(changed.alias("row")).select("row.*")
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each document zero to three times, so that the sources meet their weights; null ids and empty texts go."""
+    """Give each document zero to three times, in an order in which every stretch meets the sources' weights.
+
+    Rows with a null id or without words go, and rows that share an id count once.
+    """
     return mix_sources(docs, cyclic_weights(*SOURCE_WEIGHTS))
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The token ids of every row, repeats included, with the digest of what they decode to; a null text has none."""
-    encoded = encode(docs, multilingual_ranks(), keep=("doc_id", "lang", "source"), round_trip=True)
+    """The token ids of every row, repeats included, with the digest of what they decode to; a null text has none.
+
+    ``mix_order`` says where the row was stored. Sorting by it restores the mix and tells a document's repeats apart.
+    """
+    place = F.struct(
+        F.substring_index(F.input_file_name(), "/", -1).alias("file"),
+        F.input_file_block_start().alias("block"),
+        F.monotonically_increasing_id().alias("row"),
+    )
+    keep = ("doc_id", "lang", "source", "mix_order")
+    encoded = encode(docs.withColumn("mix_order", place), multilingual_ranks(), keep, round_trip=True)
     return encoded.withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded")
 
 
@@ -57,8 +77,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's ``documents``; each result is stored as Parquet and read by the next stage."""
-    docs = load(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), f"corpus-{name}")
-    return docs
+    """Apply all stages to the folder's ``documents``; each result is stored as Parquet and read by the next stage.
+
+    Only the last result is kept.
+    """
+    output = new_work_folder(spark, "corpus")
+    with temporary_tables():
+        docs = STAGES[0][1](spark, load(spark, sf_dir, "documents"), sf_dir)
+        for name, stage in STAGES[1:]:
+            docs = stage(spark, materialize(docs, f"before-{name}"), sf_dir)
+        docs.write.parquet(output)
+    return spark.read.parquet(output)

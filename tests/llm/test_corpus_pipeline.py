@@ -1,6 +1,8 @@
 """Each stage's decisions reach the end of the pipeline."""
 
 import hashlib
+import itertools
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,7 +10,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from basketcast.llm.bpe import decode
 from basketcast.llm.queries import multilingual_ranks
-from basketcast.session import materialize
+from basketcast.session import materialize, shared_folder
 from tests.llm.support import documents, prose
 
 # A made-up card number.
@@ -49,3 +51,19 @@ def test_stages_pass_on_clashing_columns_of_odd_and_empty_tables(spark, docs, em
         assert docs.dtypes == columns
         assert all(set(row[-len(clashes) :]) == {"mine"} for row in docs.collect())
     assert len(corpus_pipeline.encode_tokens(spark, docs, "").collect()) == (0 if empty else 7)
+
+
+def test_the_mix_order_and_a_long_text_reach_the_end_and_nothing_else_is_left(spark, tmp_path):
+    texts = [f"{prose(30_000, 0)} {CARD}", *(prose(100, seed) for seed in range(1, 701))]
+    rows = documents(spark, texts, lang=["aa"] * 701, source=["a"] + ["b"] * 200 + ["c"] * 500)
+    rows.write.parquet(str(tmp_path / "documents.parquet"))
+    before = set(os.listdir(shared_folder(spark)))
+
+    encoded = corpus_pipeline.run(spark, str(tmp_path))
+
+    assert len(set(os.listdir(shared_folder(spark))) - before) == 1
+    long = decode(encoded.where("doc_id = 1"), multilingual_ranks()).first().decoded.decode()
+    assert long[:-16] == texts[0][:-16] and CARD not in long
+    sources = [row.source for row in encoded.where("source != 'a'").orderBy("mix_order").select("source").collect()]
+    assert len(sources) > 300
+    assert all(stretch.count("c") in (9, 10, 11) for stretch in itertools.batched(sources[:300], 30))
