@@ -99,7 +99,8 @@ def _search_block(docs: DataFrame, block: pa.Table, k: int, scoring: Bm25, nothi
         offsets = offsets_of(counts.lengths)
         return {"size": sizes, "terms": as_lists(counts.terms, offsets), "counts": as_lists(counts.values, offsets)}
 
-    counted = map_column(docs, F.col("text"), lambda: count, "size long, terms array<int>, counts array<int>", ["doc_id"])
+    results = "size long, terms array<int>, counts array<int>"
+    counted = map_column(docs, F.col("text"), lambda: count, results, ["doc_id"])
     counted = materialize(counted.where("size > 0"), "term-counts")
     shipped_terms.destroy()
     n_documents, total_size = counted.agg(F.count("*"), F.sum("size")).first()

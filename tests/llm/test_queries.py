@@ -1,7 +1,9 @@
 """The corpus queries on the test tables, on tables of nulls and on empty ones."""
 
+import hashlib
 import pathlib
 import re
+import zlib
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -9,8 +11,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from basketcast.llm import queries, queries_sql
+from basketcast.llm.bpe import encode
 from basketcast.queries.data_folder import load
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, assert_same_rows
 
 QUERIES = [
     queries.pii_pseudonyms,
@@ -67,3 +70,37 @@ def test_held_out_quality(spark, data):
 def test_held_out_languages(spark, data):
     identified = queries.language_id(spark, data).join(load(spark, data, "documents"), "doc_id")
     assert share(identified.where("held_out"), "lang_pred = lang") >= 0.98
+
+
+@pytest.mark.parametrize(
+    ("query", "table", "column", "fold", "n_folds"),
+    [(queries.quality_classifier, "labels", "quality", 2, 4), (queries.language_id, "documents", "lang", 0, 5)],
+)
+def test_held_out_labels_change_nothing(spark, tiny_data, tmp_path, query, table, column, fold, n_folds):
+    def is_held_out(doc_id):
+        return zlib.crc32(str(doc_id).encode()) % n_folds == fold
+
+    for name in ("documents", "labels"):
+        stored = pq.read_table(pathlib.Path(tiny_data, f"{name}.parquet"))
+        rows = stored.to_pylist()
+        for row in rows:
+            if name == table and is_held_out(row["doc_id"]):
+                row[column] = "xx" if column == "lang" else 1 - row[column]
+        pq.write_table(pa.Table.from_pylist(rows, stored.schema), tmp_path / f"{name}.parquet")
+    result = query(spark, tiny_data)
+    assert all(row.held_out == is_held_out(row.doc_id) for row in result.collect())
+    assert_same_rows(query(spark, str(tmp_path)), result)
+
+
+def test_the_digests_of_ids_and_decoded_texts(spark, tiny_data):
+    encoded = encode(load(spark, tiny_data, "documents"), queries.multilingual_ranks(), keep=["doc_id", "text"])
+    expected = [
+        {
+            "doc_id": row.doc_id,
+            "n_tokens": len(row.token_ids),
+            "ids_sha256": hashlib.sha256(",".join(map(str, row.token_ids)).encode()).hexdigest(),
+            "decoded_sha256": hashlib.sha256((row.text or "").encode()).hexdigest(),
+        }
+        for row in encoded.collect()
+    ]
+    assert_same_rows(queries.bpe_round_trip(spark, tiny_data), expected)
