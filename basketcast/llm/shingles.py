@@ -70,6 +70,7 @@ def shingle_sets(docs: DataFrame, width: int) -> DataFrame:
 
     shared = (
         texts.mapInArrow(post, POSTINGS)
+        .repartitionById(n_buckets, "bucket")
         .groupBy("bucket")
         .applyInArrow(merge, SHARED)
         .repartition(n_buckets, "doc_id")
