@@ -81,3 +81,8 @@ def test_odd_vectors_and_rows(spark):
 
     expected = [(3, 0)] * 4 + [(0, number) for number in range(4, 17)]
     assert [(found[number]["n_links"], found[number]["component_id"]) for number in sorted(found)] == expected
+
+
+def test_a_pair_exactly_at_the_threshold_links(spark):
+    rows = embeddings(spark, [[1.0, 0.0, 0.0, 0.0], [1.0, 1.0, 1.0, 1.0], [0.9999, -1.0, -1.0, -1.0]])
+    assert [row.n_links for row in sorted(embedding_duplicates(rows, threshold=0.5).collect())] == [1, 1, 0]

@@ -1,6 +1,9 @@
 """The classifier follows the FTRL recurrence, generalises, and does not depend on partitioning."""
 
+import collections
+import itertools
 import math
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -56,3 +59,31 @@ def test_held_out_accuracy_with_several_shards_and_odd_rows(spark, monkeypatch):
     assert scores[401] < 0.5
     assert all(0 <= score <= 1 for score in scores.values()) and scores[402] == scores[403] == scores[404]
     assert np.allclose(fit_quality_model(docs.union(docs).repartition(7), labels).weights, model.weights)
+
+
+def test_features_and_scores_equal_plain_counting(spark):
+    def shape(word, is_repeat):
+        kinds = re.sub("[0-9]", "0", re.sub("[A-Z]", "A", re.sub("[a-z]", "a", word)))
+        return is_repeat, kinds[0], kinds[max(len(word) - 2, 0)], kinds[-1]
+
+    text = "The cat the CAT cat sat, on 2 mats. The cat"
+    words, lowered = text.split(), text.lower().split()
+    shapes = [shape(word, place > 0 and lowered[place] == lowered[place - 1]) for place, word in enumerate(words)]
+    grams = collections.Counter([*lowered, *itertools.pairwise(lowered), *shapes, *itertools.pairwise(shapes)])
+    row = features_of(pa.array([text]))
+    assert sorted(row.values) == pytest.approx(sorted([1, *(math.sqrt(n / len(words)) for n in grams.values())]))
+
+    weights = np.random.default_rng(1).normal(size=quality_classifier.N_FEATURES)
+    margin = sum(weights[feature] * value for feature, value in zip(row.features, row.values))
+    (scored,) = QualityModel(weights).score(documents(spark, [text])).collect()
+    assert scored.score == pytest.approx(1 / (1 + math.exp(-margin)))
+
+
+def test_a_fit_reads_no_more_examples_than_its_bound_and_equals_a_plain_loop_over_them(spark, monkeypatch):
+    monkeypatch.setattr(quality_classifier, "SHARD_EXAMPLES", 5)
+    docs, ftrl = documents(spark, list(map(text_of, range(30)))), Ftrl(max_examples=5, rounds=2)
+    labelled = docs.selectExpr("*", "int(doc_id % 3 != 1) AS quality", "xxhash64(doc_id, 0) AS lot")
+    state = np.zeros((2, quality_classifier.N_FEATURES))
+    for example in labelled.orderBy("lot").take(5) * 2:
+        ftrl.update(state, *features_of(pa.array([example.text]))[:2], example.quality)
+    assert np.allclose(fit_quality_model(docs, labelled, ftrl=ftrl).weights, ftrl.weights(*state))
