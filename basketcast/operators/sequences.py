@@ -115,7 +115,10 @@ def rebuild_sequences(
             F.sum("count").alias("n_orders"),
         )
     )
-    touched = join_group_summary(select_series_columns(orders), materialize(restarts, "restarts"), series, "n_orders")
+    restarts = materialize(restarts, "restarts")
+    # As a constant, the earliest of those days lets the scan skip the baskets of all older periods.
+    recent = orders.where(F.col("order_date") >= restarts.agg(F.min("first_needed")).first()[0])
+    touched = join_group_summary(select_series_columns(recent), restarts, series, "n_orders")
     needed = materialize(touched.where(F.col("order_date") >= F.col("first_needed")), "needed-orders")
     return (
         cut_windows(with_basket_measures(needed), scaler, history_len, carry=["since", "skipped"])

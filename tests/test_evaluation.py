@@ -4,11 +4,13 @@ import math
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from basketcast.columns import ESTIMATES
-from basketcast.models.training import objective
+from basketcast.models.heads import Heads
+from basketcast.models.partial_sums import as_lists
 from basketcast.operators import evaluation, predictions
 from basketcast.operators.run_history import METRICS, as_parallel_lists, select_best_epochs
 from basketcast.operators.scaling import Scaler
@@ -62,7 +64,11 @@ def test_training_judges_by_the_same_rules(spark):
     logits, labels, numbers = rng.integers(-3, 3, (60, 20)), rng.integers(0, 20, 60), rng.normal(0, 2, (60, 6))
     table = prediction_table(spark, zip(logits.tolist(), labels.tolist(), numbers.tolist()))
     summary = evaluation.summarize(evaluation.judge(table)).first()
-    tally, _ = objective(np.column_stack([logits, numbers[:, :3]]), labels, numbers[:, 3:])
+    columns = {"context": logits, "seen": logits[:, :0], "habits": logits[:, :0], "sizes": numbers[:, :3]}
+    columns = {name: as_lists(values) for name, values in columns.items()}
+    batch = pa.record_batch(columns | {"label_no": labels, "targets": as_lists(numbers[:, 3:])})
+    passing_on = np.concatenate([np.eye(20, 21), [[1, 0]] * 3], axis=None)
+    tally = Heads(n_products=20, n_context=20, n_habits=0, n_sizes=1).tally(passing_on, batch)
     assert tally[1:] / tally[0] == pytest.approx([summary.total_loss, summary.hit_rate_5, summary.hit_rate_10])
 
 
