@@ -191,6 +191,7 @@ class _PageBuilder:
 
     def _end_element(self) -> str:
         node = self._open.pop()
+        self._n_open[node.tag] -= 1
         if node.children:
             # Layout elements without a name are told apart by what they begin with.
             if node.label in ("div", "td", "tr"):

@@ -235,3 +235,14 @@ def test_the_test_pages_equal_a_rule_written_for_their_template(spark, data):
         return {"page_id": page.page_id, "url": page.url, "text": text, "n_chars": len(text)}
 
     assert_same_rows(queries.html_extraction(spark, data), list(map(by_rule, load(spark, data, "pages").collect())))
+
+
+def test_surplus_end_tags_close_nothing_and_tag_soup_loses_no_word():
+    assert main_text(parse_page("<article><p>a<div>b</div></p></div><p>c</article>d"), None) == "a\n\nb\n\nc"
+    rng, tags = random.Random(2), "p div li ul td tr table h2 b section dl dt".split()
+    parts = [*(f"<{tag}>" for tag in tags * 2), *(f"</{tag}>" for tag in tags), *[" {} "] * 12]
+    layouts = ["<article>" + "".join(rng.choices(parts, k=rng.choice([10, 60, 600]))) for _ in range(60)]
+    words = [[f"w{no}x{place}" for place in range(layout.count("{}"))] for no, layout in enumerate(layouts)]
+    pages = [layout.format(*own) for layout, own in zip(layouts, words)]
+    evidence = evidence_of(*pages)
+    assert [main_text(parse_page(page), *evidence).split() for page in pages] == words
