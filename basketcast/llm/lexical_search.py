@@ -115,18 +115,19 @@ def _search_block(docs: DataFrame, block: pa.Table, k: int, scoring: Bm25, nothi
     per_tree = max(TREE_CELLS // max(n_terms, len(block)), DOCUMENT_FAN)
 
     def search(rows: DataFrame, floors: np.ndarray) -> DataFrame:
-        shipped = context.broadcast((item_ids, items, floors))
+        # Executors need not have this package, so a broadcast must hold none of its classes.
+        shipped = context.broadcast((item_ids, list(map(tuple, items)), floors))
 
         def descend(batches: Batches) -> Batches:
-            found = Search(shipped.value[1], k, shipped.value[2])
+            ids, levels, known_floors = shipped.value
+            found = Search([Vectors(*level) for level in levels], k, known_floors)
             for some in (batch.slice(at, per_tree) for batch in batches for at in range(0, len(batch), per_tree)):
                 (terms, lengths), sizes = flat_values(some["terms"]), some["size"].to_numpy()
                 counts = Vectors(lengths, terms, flat_values(some["counts"])[0])
                 alike = _alike_together(counts, sizes)
                 impacts = scoring.impacts(counts, sizes, n_documents, total_size).take(alike)
                 found.visit(document_tree(impacts, n_terms), some["doc_id"].to_numpy()[alike])
-            ids = shipped.value[0].take(found.item_nos)
-            yield pa.record_batch({"item_id": ids, "doc_id": found.doc_ids, "score": found.scores})
+            yield pa.record_batch({"item_id": ids.take(found.item_nos), "doc_id": found.doc_ids, "score": found.scores})
 
         best = materialize(_best(rows.where(F.size("terms") > 0).mapInArrow(descend, nothing.schema), k), "hits")
         shipped.destroy()

@@ -2,8 +2,10 @@
 
 import collections
 import math
+import pickle
 import random
 import re
+from unittest import mock
 
 import numpy as np
 import pytest
@@ -77,6 +79,12 @@ def test_nothing_to_find(spark, texts, questions):
     assert found.collect() == []
 
 
+def test_what_is_broadcast_can_be_read_without_the_package(spark):
+    with mock.patch.object(spark.sparkContext, "broadcast", wraps=spark.sparkContext.broadcast) as broadcast:
+        assert len(ranking(documents(spark, ["one", "two"]), items(spark, ["one"]))) == 1
+    assert broadcast.called and b"basketcast" not in pickle.dumps([call.args for call in broadcast.call_args_list])
+
+
 @pytest.mark.parametrize("seed", range(20))
 def test_the_descent_loses_no_pair_and_breaks_ties_by_id(seed, monkeypatch):
     monkeypatch.setattr(dual_tree, "ENTRIES_AT_ONCE", 50)
