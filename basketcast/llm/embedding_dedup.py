@@ -1,55 +1,21 @@
 """Near-duplicate embeddings, found by a forest of random-projection trees with spill."""
 
-import dataclasses
 import math
-from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketcast.llm.arrays import as_lists, byte_slices, flat_values, offsets_of, scramble
+from basketcast.llm.arrays import as_lists, byte_slices, offsets_of
 from basketcast.llm.batches import map_column
 from basketcast.llm.blocks import link_members
 from basketcast.llm.groups import one_row_per_id, with_group_values
-from basketcast.llm.leaf_screening import SKETCH_BYTES, promising_leaves, sign_sketches
+from basketcast.llm.leaf_screening import promising_groups, sketch_rows
+from basketcast.llm.projection_forest import Cloud, Forest, offsets_from, unit_rows, units_by_length
 from basketcast.session import materialize
 
 TILE_VECTORS = 320
-# The nodes of one level of a tree draw their direction from this many, so a tree needs no storage.
-DIRECTIONS_PER_LEVEL = 16
-# However alike the vectors are, a level is expected to part at least a fifth of the pairs.
-MAX_SHARE_TOGETHER = 0.8
-
-
-@dataclasses.dataclass(frozen=True)
-class Forest:
-    """Trees whose nodes split by the sign of a random projection; within ``spill`` of 0 a vector goes both ways.
-
-    Projections of unit vectors have a standard deviation of 1.
-    """
-
-    n_trees: int
-    depth: int
-    spill: float
-    seed: int
-
-    def leaves(self, units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """A row number and a leaf number for every leaf that a row of unit vectors reaches."""
-        n_rows, n_dimensions = units.shape
-        reached = []
-        for tree in range(self.n_trees):
-            random = np.random.default_rng([self.seed, tree, n_dimensions])
-            rows, nodes = np.arange(n_rows), np.full(n_rows, random.integers(1 << 63), np.uint64)
-            for _ in range(self.depth):
-                projections = units @ random.standard_normal((n_dimensions, DIRECTIONS_PER_LEVEL))
-                side = projections[rows, nodes % np.uint64(DIRECTIONS_PER_LEVEL)]
-                low, high = side < self.spill, side >= -self.spill
-                rows, nodes = np.append(rows[low], rows[high]), scramble(np.append(nodes[low], ~nodes[high]))
-            reached.append((rows, nodes.view(np.int64)))
-        rows, leaves = zip(*reached, strict=True)
-        return np.concatenate(rows), np.concatenate(leaves)
 
 
 def embedding_duplicates(
@@ -64,10 +30,10 @@ def embedding_duplicates(
 
     Returns ``vec_id``, ``n_links`` (the other vectors linked directly), ``component_id`` (the smallest id that
     links lead to) and ``kept`` (whether that is the row's own id). Every vector enters every tree. The trees are
-    deep enough for leaves of about ``leaf_size``, and so many that a pair right at the threshold shares a leaf with
-    probability ``recall``; closer pairs are missed far less often. Leaves are first compared on 32-byte sketches, and
-    a whole vector is shuffled only to those where it may have a partner. Crowded leaves are compared in full, tile by
-    tile, and equal vectors are merged beforehand.
+    so many that pairs right at the threshold share a leaf at the rate ``recall``; closer pairs are missed far less
+    often. Leaves hold about ``leaf_size`` vectors, or more where the vectors share a direction. They are first compared
+    on short sketches, and a whole vector is shuffled only to its groups of likely partners. Crowded leaves and groups
+    are compared in full, tile by tile, and equal vectors are merged beforehand.
 
     Vectors that are null, empty or zero, or hold a null or non-finite component, link with nothing. Vectors of
     different lengths never link. Rows with a null ``vec_id`` are left out; of rows that share one, the greatest
@@ -84,11 +50,10 @@ def embedding_duplicates(
     members = materialize(merged.unionByName(alone, allowMissingColumns=True), "vector-members")
 
     firsts = members.where(F.col("embedding").isNotNull()).select("class_id", "copies", "embedding")
-    depth = _depth_for(firsts, leaf_size, spill)
-    forest = Forest(trees_for(recall, threshold, depth, spill), depth, spill, seed)
+    forest = Cloud.of(firsts, threshold).forest(threshold, recall, leaf_size, spill, seed)
     results = "leaves array<long>, sketch binary"
     planted = map_column(firsts, F.col("embedding"), lambda: lambda some: _planted(forest, some), results, ["class_id"])
-    classes = firsts.join(promising_leaves(materialize(planted, "vector-leaves"), threshold), "class_id")
+    classes = firsts.join(promising_groups(materialize(planted, "vector-leaves"), threshold), "class_id")
     classes = materialize(classes.withColumn("load", F.lit(1 / TILE_VECTORS)), "vector-candidates")
 
     def compare(tile: pa.Table, left: slice, right: slice) -> np.ndarray:
@@ -99,54 +64,18 @@ def embedding_duplicates(
     return linked.selectExpr("id AS vec_id", "n_links", "component_id", "id = component_id AS kept")
 
 
-def trees_for(recall: float, cosine: float, depth: int, spill: float) -> int:
-    """The number of trees in which two vectors of this cosine share a leaf with probability ``recall``."""
-    normal, gap = NormalDist(), math.sqrt(2 - 2 * cosine)
-    # A split parts two projections if it falls into what the spill on both sides leaves of the gap between them.
-    margin = 2 * spill / gap
-    open_gap = 2 * gap * (normal.pdf(margin) - margin * normal.cdf(-margin))
-    parted = min(open_gap * normal.pdf(0) / math.sqrt((1 + cosine) / 2), 0.5)
-    missed = 1 - (1 - parted) ** depth
-    return math.ceil(math.log(1 - recall) / math.log(missed)) if missed > 0 else 1
-
-
-def unit_rows(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """Finite vectors other than zero as rows of length 1, in double precision; shorter ones end in zeros."""
-    values, lengths = flat_values(vectors)
-    rows = np.zeros((len(lengths), lengths.max()))
-    rows[np.arange(rows.shape[1]) < lengths[:, None]] = values
-    rows /= np.abs(rows).max(axis=1, keepdims=True)
-    return rows / np.linalg.norm(rows, axis=1, keepdims=True)
-
-
-def _depth_for(vectors: DataFrame, leaf_size: int, spill: float) -> int:
-    """The levels that leave about ``leaf_size`` vectors together; more if the vectors crowd in one direction."""
-    n_vectors = vectors.count()
-    if n_vectors <= leaf_size:
-        return 0
-    sums = vectors.select("embedding").mapInArrow(
-        lambda batches: (pa.record_batch({"sums": [unit_rows(batch["embedding"]).sum(axis=0)]}) for batch in batches),
-        "sums array<double>",
-    )
-    centre = sums.select(F.posexplode("sums")).groupBy("pos").agg((F.sum("col") / n_vectors).alias("mean"))
-    mean_cosine = min(centre.agg(F.sum(F.col("mean") ** 2)).first()[0], 1)
-    together = 1 - math.acos(mean_cosine) / math.pi + NormalDist().cdf(spill) - 0.5
-    return math.ceil(math.log(leaf_size / n_vectors) / math.log(min(together, MAX_SHARE_TOGETHER)))
-
-
 def _planted(forest: Forest, vectors: pa.Array) -> dict:
     """The leaves and the sketch of each vector; vectors of each length have trees of their own."""
-    lengths = vectors.value_lengths().to_numpy()
-    owners, leaves, sketches = [], [], np.empty((len(vectors), SKETCH_BYTES), np.uint8)
-    for length in np.unique(lengths):
-        chosen = np.flatnonzero(lengths == length)
-        units = unit_rows(vectors.take(chosen))
+    owners, leaves, sketched, sketches = [], [], [], []
+    for chosen, units in units_by_length(vectors):
         rows, reached = forest.leaves(units)
         owners.append(chosen[rows])
         leaves.append(reached)
-        sketches[chosen] = sign_sketches(units, forest.seed)
+        packed = sketch_rows(offsets_from(forest.pivot, units), forest.seed)
+        sketched.append(chosen)
+        sketches.append(byte_slices(packed.ravel(), packed.shape[1] * np.arange(len(packed) + 1)))
     owners, leaves = np.concatenate(owners), np.concatenate(leaves)
     return {
         "leaves": as_lists(leaves[np.argsort(owners, kind="stable")], offsets_of(np.bincount(owners))),
-        "sketch": byte_slices(sketches.ravel(), SKETCH_BYTES * np.arange(len(vectors) + 1)),
+        "sketch": pa.concat_arrays(sketches).take(np.argsort(np.concatenate(sketched))),
     }

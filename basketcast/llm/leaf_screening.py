@@ -1,11 +1,14 @@
 """A first comparison within leaves on short sketches, so that only vectors with a likely partner travel in full.
 
-A sketch holds the signs of random projections, of which two vectors differ in about the share angle / pi (Charikar,
-2002). It has the same size for vectors of any length.
+A sketch holds a vector's offset from the pivot at four bits a component, and how far that rounding moved it. By the
+triangle inequality, two vectors cannot link if their sketches are farther apart than a link and both those errors.
+Likely partners are grouped within each leaf, and a group is named after its smallest id. So however many trees find
+the same group, its vectors travel once.
 """
 
 import itertools
 import math
+from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
@@ -13,35 +16,42 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketcast.llm.arrays import flat_bytes, run_offsets
+from basketcast.llm.components import smallest_reachable
 from basketcast.operators.joins import SALTS, salt
 from basketcast.session import materialize
 
-SKETCH_BYTES = 32
-SKETCH_BITS = 8 * SKETCH_BYTES
-# The chance that the sketches of a pair right at the threshold look too different.
+# Longer vectors are first projected onto this many random directions.
+SKETCH_COMPONENTS = 256
+# The chance that such a projection stretches a pair right at the threshold by more than is allowed for.
 MISS_CHANCE = 1e-9
+# Squared distances of sketches are off by less than this in single precision.
+ROUNDING = 1e-4
 # A leaf with more vectors is not screened: all of them go on to the full comparison, which is cut into tiles.
-MAX_SCREENED = 2_048
+MAX_SCREENED = 131_072
 SEATS_PER_PACK = 16_384
+PAIRS_AT_ONCE = 1 << 21
 
+# A sketch starts with two floats, the width of a level and the error. The middle of its 16 levels stands for 0.
+_HEADER_BYTES, _MIDDLE = 8, 7.5
 
-def sign_sketches(units: np.ndarray, seed: int) -> np.ndarray:
-    """``SKETCH_BYTES`` bytes for each row of unit vectors."""
-    directions = np.random.default_rng(seed).standard_normal((units.shape[1], SKETCH_BITS))
-    return np.packbits(units @ directions >= 0, axis=1)
 
+def sketch_rows(offsets: np.ndarray, seed: int) -> np.ndarray:
+    """The bytes of each row's sketch."""
+    if offsets.shape[1] > SKETCH_COMPONENTS:
+        directions = np.random.default_rng(seed).standard_normal((offsets.shape[1], SKETCH_COMPONENTS))
+        offsets = offsets @ directions / math.sqrt(_most_stretch())
+    offsets = np.pad(offsets, ((0, 0), (0, offsets.shape[1] % 2)))
+    width = np.abs(offsets).max(axis=1, keepdims=True) / _MIDDLE
+    levels = np.rint(offsets / width + _MIDDLE).astype(np.uint8)
+    error = np.linalg.norm(offsets - (levels - _MIDDLE) * width, axis=1, keepdims=True)
+    return np.hstack([np.hstack([width, error]).astype("<f4").view(np.uint8), levels[:, ::2] << 4 | levels[:, 1::2]])
 
-def max_differing_bits(cosine: float) -> int:
-    """The number of bits that the sketches of a pair of this cosine differ in at most, but for ``MISS_CHANCE``."""
-    share = math.acos(cosine) / math.pi
-    chances = (math.comb(SKETCH_BITS, n) * share**n * (1 - share) ** (SKETCH_BITS - n) for n in range(SKETCH_BITS))
-    return sum(within < 1 - MISS_CHANCE for within in itertools.accumulate(chances))
 
+def promising_groups(planted: DataFrame, threshold: float) -> DataFrame:
+    """``class_id`` and, as ``blocks``, the groups in which that vector may have a partner; no row if there are none.
 
-def promising_leaves(planted: DataFrame, threshold: float) -> DataFrame:
-    """``class_id`` and, as ``blocks``, the leaves in which that vector may have a partner; no row if there are none.
-
-    ``planted``, a stored table, has ``class_id``, its distinct ``leaves`` and its ``sketch``.
+    ``planted``, a stored table, has ``class_id``, its distinct ``leaves`` and its ``sketch``. The sketches of a leaf
+    must be of one size.
     """
     seats = planted.select("class_id", "sketch", F.explode("leaves").alias("leaf"), salt("class_id").alias("salt"))
     crowded = seats.groupBy("leaf").count().where(F.col("count") > MAX_SCREENED)
@@ -50,23 +60,47 @@ def promising_leaves(planted: DataFrame, threshold: float) -> DataFrame:
 
     n_packs = math.ceil((planted.agg(F.sum(F.size("leaves"))).first()[0] or 1) / SEATS_PER_PACK)
     packs = seats.join(crowded, ["leaf", "salt"], "left_anti").drop("salt").withColumn("pack", salt("leaf", n_packs))
-    max_bits = max_differing_bits(threshold)
 
     def screen(pack: pa.Table) -> pa.Table:
-        return _seats_with_partners(pack.sort_by("leaf"), max_bits)
+        in_order = pack.sort_by([("leaf", "ascending"), ("class_id", "ascending")])
+        return _seats_with_partners(in_order, math.sqrt(2 - 2 * threshold))
+
+    screened = packs.repartition(n_packs, "pack").groupBy("pack").applyInArrow(screen, "class_id long, block long")
+    unscreened = seats.join(crowded, ["leaf", "salt"], "left_semi").select("class_id", F.col("leaf").alias("block"))
+    return screened.unionByName(unscreened).groupBy("class_id").agg(F.collect_set("block").alias("blocks"))
+
 
-    screened = packs.groupBy("pack").applyInArrow(screen, "class_id long, leaf long")
-    unscreened = seats.join(crowded, ["leaf", "salt"], "left_semi").select("class_id", "leaf")
-    return screened.unionByName(unscreened).groupBy("class_id").agg(F.collect_list("leaf").alias("blocks"))
+def _most_stretch() -> float:
+    """The chi-squared quantile that bounds a projected squared distance (Wilson and Hilferty, 1931)."""
+    variance = 2 / (9 * SKETCH_COMPONENTS)
+    return SKETCH_COMPONENTS * (1 - variance - NormalDist().inv_cdf(MISS_CHANCE) * math.sqrt(variance)) ** 3
 
 
-def _seats_with_partners(seats: pa.Table, max_bits: int) -> pa.Table:
-    """Of seats sorted by leaf, those whose sketch is within ``max_bits`` of another one in their leaf."""
-    sketches = flat_bytes(seats["sketch"].combine_chunks())[0].reshape(-1, SKETCH_BYTES)
-    promising = np.zeros(len(seats), bool)
+def _seats_with_partners(seats: pa.Table, reach: float) -> pa.Table:
+    """Of seats sorted by leaf and id, those that may be within ``reach`` of another in their leaf, with their group."""
+    (data, offsets), ids = flat_bytes(seats["sketch"].combine_chunks()), seats["class_id"].to_numpy()
+    firsts = np.arange(len(seats))
     for start, end in itertools.pairwise(run_offsets(seats["leaf"].to_numpy())):
-        signs = np.unpackbits(sketches[start:end], axis=1) * np.float32(2) - 1
-        close = signs @ signs.T >= SKETCH_BITS - 2 * max_bits
-        np.fill_diagonal(close, False)
-        promising[start:end] = close.any(axis=1)
-    return seats.select(["class_id", "leaf"]).filter(promising)
+        if end - start > 1:
+            firsts[start:end] = start + _groups(data[offsets[start] : offsets[end]].reshape(end - start, -1), reach)
+    return pa.table({"class_id": ids, "block": ids[firsts]}).filter(np.bincount(firsts)[firsts] > 1)
+
+
+def _groups(sketches: np.ndarray, reach: float) -> np.ndarray:
+    """For each sketch, the first one that a chain of possible partners leads to."""
+    width, error = np.hsplit(sketches[:, :_HEADER_BYTES].copy().view("<f4"), 2)
+    packed = sketches[:, _HEADER_BYTES:]
+    points, radius = (np.hstack([packed >> 4, packed & 15]) - np.float32(_MIDDLE)) * width, error + reach / 2
+    # Balls around two points touch if |p - q|^2 <= (r + s)^2, which is where the product of these rows is not negative.
+    slack, one = (radius**2 - (points**2).sum(axis=1, keepdims=True) + ROUNDING) / 2, np.ones_like(radius)
+    left, right = np.hstack([points, radius, slack, one]), np.hstack([points, radius, one, slack])
+
+    firsts, n_rows = np.arange(len(points)), math.ceil(PAIRS_AT_ONCE / len(points))
+    for start in range(0, len(points), n_rows):
+        touching = left[start : start + n_rows] @ right[start:].T >= 0
+        np.fill_diagonal(touching, False)
+        rows = start + np.flatnonzero(touching.any(axis=1))
+        row_nos, others = np.nonzero(touching[rows - start] & (firsts[rows, None] != firsts[start:]))
+        if len(others):
+            firsts = smallest_reachable(len(points), firsts[rows[row_nos]], firsts[start + others])[firsts]
+    return firsts

@@ -1,5 +1,6 @@
 """The projection forest links what comparing all pairs links, and nothing else."""
 
+import dataclasses
 import math
 
 import numpy as np
@@ -7,8 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from basketcast.llm import embedding_dedup, leaf_screening
-from basketcast.llm.embedding_dedup import Forest, embedding_duplicates, trees_for
-from basketcast.llm.leaf_screening import promising_leaves, sign_sketches
+from basketcast.llm.embedding_dedup import embedding_duplicates
+from basketcast.llm.leaf_screening import promising_groups, sketch_rows
+from basketcast.llm.projection_forest import Cloud, Forest, trees_for
 from basketcast.session import small_table
 from tests.llm.support import by_id, components_of
 
@@ -28,6 +30,11 @@ def at_cosine(units, cosine, random):
     return cosine * units + math.sqrt(1 - cosine**2) * across
 
 
+def around_one_direction(n_rows, n_dimensions, mean_cosine, random):
+    axis = unit(random.standard_normal((1, n_dimensions)))
+    return at_cosine(np.repeat(axis, n_rows, axis=0), math.sqrt(mean_cosine), random)
+
+
 @pytest.mark.parametrize("max_screened", [200, 2_000], ids=["crowd passed on", "crowd screened"])
 def test_recall_against_brute_force_with_a_crowd_that_spans_tiles(spark, monkeypatch, max_screened):
     monkeypatch.setattr(leaf_screening, "MAX_SCREENED", max_screened)
@@ -60,15 +67,51 @@ def test_deep_forests_reach_the_recall_that_they_are_sized_for():
     assert len({row for row, _ in first & second}) >= 0.93 * len(units)
 
 
-def test_screening_passes_all_pairs_at_the_threshold_and_no_unrelated_vector(spark):
+@pytest.mark.parametrize("n_dimensions, mean_cosine", [(128, 0.0), (127, 0.8), (768, 0.7)])
+def test_screening_passes_all_pairs_at_the_threshold_once_and_no_unrelated_vector(spark, n_dimensions, mean_cosine):
     random = np.random.default_rng(3)
-    units = unit(random.standard_normal((1_000, 128)))
-    sketches = sign_sketches(np.concatenate([units, at_cosine(units[:500], 0.95, random)]), seed=0)
-    rows = [{"class_id": row, "leaves": [-1, row], "sketch": sketch.tobytes()} for row, sketch in enumerate(sketches)]
+    units = around_one_direction(1_000, n_dimensions, mean_cosine, random)
+    sketches = sketch_rows(np.concatenate([units, at_cosine(units[:500], 0.95, random)]) - units.mean(axis=0), seed=0)
+    rows = [{"class_id": row, "leaves": [-2, -1, row], "sketch": bytes(sketch)} for row, sketch in enumerate(sketches)]
+
+    found = promising_groups(small_table(spark, rows, "class_id long, leaves array<long>, sketch binary"), 0.95)
+
+    assert dict(found.collect()) == {row: [row % 1_000] for row in [*range(500), *range(1_000, 1_500)]}
+
+
+def leaves_and_recall(spark, n_rows, mean_cosine):
+    """Leaves per vector and the share of pairs at the threshold that meet, in a forest for so many such vectors."""
+    random = np.random.default_rng(4)
+    units = around_one_direction(2_000, 64, mean_cosine, random)
+    cloud = Cloud.of(embeddings(spark, units.tolist()), 0.95)
+    grown = {radius: count * n_rows // len(units) for radius, count in cloud.radii.items()}
+    forest = dataclasses.replace(cloud, radii=grown).forest(0.95, recall=0.999, leaf_size=256, spill=0.05, seed=0)
+    own, partners = (set(zip(*forest.leaves(side))) for side in (units, at_cosine(units, 0.95, random)))
+    return len(own) / len(units), len({row for row, _ in own & partners}) / len(units)
+
 
-    found = promising_leaves(small_table(spark, rows, "class_id long, leaves array<long>, sketch binary"), 0.95)
+@pytest.mark.parametrize("n_rows", [50_000, 5_000_000])
+def test_vectors_that_share_a_direction_enter_at_most_twice_the_leaves(spark, n_rows):
+    n_leaves, recalls = zip(*(leaves_and_recall(spark, n_rows, mean_cosine) for mean_cosine in (0.0, 0.8)))
+    assert n_leaves[1] <= 2 * n_leaves[0]
+    assert min(recalls) >= 0.99
 
-    assert dict(found.collect()) == {row: [-1] for row in [*range(500), *range(1_000, 1_500)]}
+
+def test_recall_holds_where_leaves_can_grow_no_further(spark):
+    assert leaves_and_recall(spark, 100_000_000, 0.8)[1] >= 0.99
+
+
+@pytest.mark.parametrize("mean_cosine", [0.8, 0.92, 0.999])
+def test_recall_against_brute_force_on_vectors_that_share_a_direction(spark, mean_cosine):
+    vectors = around_one_direction(1_200, 16, mean_cosine, np.random.default_rng(5)).astype(np.float32)
+    units = unit(vectors.astype(np.float64))
+    expected = (units @ units.T >= 0.95).sum(axis=1) - 1
+
+    found = sorted(embedding_duplicates(embeddings(spark, vectors.tolist()), leaf_size=8).collect())
+
+    n_links = np.array([row.n_links for row in found])
+    assert (n_links <= expected).all()
+    assert n_links.sum() >= 0.99 * expected.sum() > 0
 
 
 def test_odd_vectors_and_rows(spark):
