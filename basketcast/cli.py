@@ -14,6 +14,7 @@ from basketcast.models.linear import Recipe
 from basketcast.operators.scaling import Scaler
 from basketcast.operators.vocabulary import Vocabulary
 from basketcast.plans import backtest, fitting, forecasting, incremental, inspection, loading, preparation, training
+from basketcast.plans.retraining import retrain_bundle
 from basketcast.session import build_session, small_table, temporary_tables
 from basketcast.settings import DataSettings, TrainSettings
 from basketcast.sources.tables import read_table
@@ -65,6 +66,9 @@ def _parser() -> argparse.ArgumentParser:
     add(_index, "sequences", "output")
     add(_fetch, "sequences", "vocabulary").add_argument("customers", nargs="+", metavar="CUSTOMER")
     add(_fit, "prepared", "bundle").add_argument("--inputs", choices=INPUT_SETS, default="full")
+    add(_retrain, "bundle", "orders", "output").add_argument(
+        "--resume", action="store_true", help="keep what an earlier run has finished"
+    )
     add(_evaluate, "bundle", "sequences")
     add(_score, "bundle", "sequences", "output")
     add(_forecast, "bundle", "orders", "output")
@@ -165,6 +169,11 @@ def _fit(spark: SparkSession, arguments: Arguments) -> None:
     fitting.fit_bundle(tables.sequences.read(), vocabulary, scaler, arguments.bundle, recipe, settings)
 
 
+def _retrain(spark: SparkSession, arguments: Arguments) -> None:
+    """Train a bundle's model on with newer orders, and replace it if that wins on their val split."""
+    retrain_bundle(spark, arguments.bundle, arguments.orders, arguments.output, arguments.resume).show()
+
+
 def _evaluate(spark: SparkSession, arguments: Arguments) -> None:
     """Show a bundle's losses and hit rates per split."""
     forecasting.evaluate_bundle(spark, Bundle.load(spark, arguments.bundle), arguments.sequences).show()

@@ -15,7 +15,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from basketcast.columns import ESTIMATES, TOP_PRODUCTS
+from basketcast.columns import ESTIMATES, TOP_PRODUCTS, UNLISTED_NO
 from basketcast.functions.scores import LOSS_WEIGHTS
 from basketcast.models.partial_sums import as_lists, as_matrix
 
@@ -78,6 +78,23 @@ class Heads:
         by_product, by_habit, by_estimate = np.split(flat, [first, first + self.n_habits])
         return Weights(by_product.reshape(self.n_products, -1), by_habit, by_estimate.reshape(len(ESTIMATES), -1))
 
+    def untrained(self, log_shares: np.ndarray) -> np.ndarray:
+        """Weights that predict every product at its share of the labels."""
+        flat = np.zeros(self.n_weights)
+        self.split(flat).by_product[:, -1] = log_shares - log_shares.mean()
+        return flat
+
+    def grown(self, flat: np.ndarray, log_shares: np.ndarray) -> np.ndarray:
+        """The weights for a catalogue with further products at its end, given every product's share of the labels.
+
+        So far those were predicted as '<UNK>', so they start from its weights and share out its probability.
+        """
+        by_product, *others = self.split(flat)
+        heirs = [UNLISTED_NO, *range(self.n_products, len(log_shares))]
+        by_product = np.vstack([by_product, by_product[[UNLISTED_NO] * (len(heirs) - 1)]])
+        by_product[heirs, -1] += log_shares[heirs] - np.logaddexp.reduce(log_shares[heirs])
+        return np.concatenate([by_product, *others], axis=None)
+
     def portions(self, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         """A batch in runs of rows whose logits stay in the processor's cache."""
         n_rows = math.ceil(LOGITS_AT_ONCE / self.n_products)

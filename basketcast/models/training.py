@@ -111,7 +111,7 @@ class Trainer:
         examples: DataFrame,
         n_train: int,
         heads: Heads,
-        log_shares: np.ndarray,
+        first_weights: np.ndarray,
         settings: TrainSettings,
         checkpoints: Versions,
         basis: dict[str, Any],
@@ -124,8 +124,7 @@ class Trainer:
         self._penalty = np.full(heads.n_weights, settings.weight_decay + 1 / n_train)
         heads.split(self._penalty).by_product[:, :-1] += settings.shrinkage / n_train
         heads.split(self._penalty).by_product[:, -1] = 1 / n_train
-        self.kept_weights = np.zeros(heads.n_weights)
-        heads.split(self.kept_weights).by_product[:, -1] = log_shares - log_shares.mean()
+        self.kept_weights = first_weights
 
         self._position: Position | None = None
         self._memory = Memory.empty(heads.n_weights)

@@ -48,21 +48,29 @@ def train_model(
     resume: bool = False,
     pause_after: int | None = None,
     weights_path: str | None = None,
+    bundle_path: str | None = None,
 ) -> TrainingRun:
     """Train on the train sequences until the val top-5 hit rate stops rising; store ``history`` and ``bundle``.
 
     Of an attention network only the four output layers are learned. Its other layers are those of the weight table at
-    ``weights_path``, or else those of ``Network.reservoir``.
+    ``weights_path``, or else those of ``Network.reservoir``. With a ``bundle_path``, the habit model that is stored
+    there is trained on, with its own scaler; the vocabulary may have grown since.
 
     ``pause_after`` ends this call after that many epochs, for a run that must fit a time slot. With
     ``resume``, a paused or failed run goes on from its latest checkpoint.
     """
     sequences, vocabulary = read_table(spark, sequences_path), Vocabulary(read_table(spark, vocabulary_path))
+    former = _continuable(Bundle.load(spark, bundle_path), vocabulary) if bundle_path else None
     scaler = Scaler.from_table(read_table(spark, scaler_path)) if scaler_path else None
     log_shares = label_log_shares(with_label(sequences.where(F.col("split") == TRAIN), vocabulary), vocabulary.size)
-    model = Network.from_table(read_table(spark, weights_path)) if weights_path else _untrained(settings, log_shares)
-
-    inputs = [edition_of(spark, path) for path in (sequences_path, vocabulary_path, weights_path) if path]
+    if former:
+        model, scaler = former.model, former.scaler
+    elif weights_path:
+        model = Network.from_table(read_table(spark, weights_path))
+    else:
+        model = _untrained(settings, log_shares)
+
+    inputs = [edition_of(spark, path) for path in (sequences_path, vocabulary_path, weights_path, bundle_path) if path]
     basis = {"inputs": inputs, "features": [settings.architecture, settings.width, settings.seed, data_settings.slots]}
     examples = Table(spark, f"{output}/examples").ensure(
         lambda: as_examples(spread_in_runs(sequences), model, vocabulary, data_settings.slots), basis, resume
@@ -77,7 +85,8 @@ def train_model(
         return TrainingRun(_epoch_table(spark, Progress(settings.learning_rate), n_train, n_val), None)
 
     heads = model.heads_for(examples, vocabulary.size)
-    trainer = Trainer(examples, n_train, heads, log_shares, settings, Versions(spark, f"{output}/checkpoints"), basis)
+    weights = model.heads.grown(model.weights, log_shares) if former else heads.untrained(log_shares)
+    trainer = Trainer(examples, n_train, heads, weights, settings, Versions(spark, f"{output}/checkpoints"), basis)
     if resume:
         trainer.restore()
     for epoch in itertools.islice(trainer.epochs(), pause_after):
@@ -112,6 +121,14 @@ def train_from_lines(
     return train_model(spark, *paths, output, settings, data_settings, resume)
 
 
+def _continuable(bundle: Bundle, vocabulary: Vocabulary) -> Bundle:
+    if not isinstance(bundle.model, HabitModel):
+        raise ValueError("only a habit model can be trained on")
+    if not bundle.vocabulary.table.exceptAll(vocabulary.table).isEmpty():
+        raise ValueError("the vocabulary must keep the numbers of all products that the model knows")
+    return bundle
+
+
 def _untrained(settings: TrainSettings, log_shares: np.ndarray) -> Trainable:
     if settings.architecture == "attention":
         return Network.reservoir(log_shares, settings.width, settings.seed)

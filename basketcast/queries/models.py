@@ -14,7 +14,7 @@ from basketcast.models.stages import HistoryVectorizer, NextOrderLearner, Sequen
 from basketcast.operators.predictions import FORECAST_SCHEMA, route_demand
 from basketcast.operators.samples import with_label
 from basketcast.operators.sequences import eligible_customers
-from basketcast.plans import backtest, fitting, forecasting, training
+from basketcast.plans import backtest, fitting, forecasting, retraining, training
 from basketcast.plans.preparation import Prepared
 from basketcast.queries.data_folder import (
     export_folder,
@@ -159,6 +159,15 @@ def train_next_order_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame
     return predicted.select("split", "customer_id", "seq_no", "label_no", *targets, "top_products", *ESTIMATES)
 
 
+def retrain_on_later_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How a model of the stored sequences does on a later year's orders, before and after it is trained on them."""
+    paths = [table_path(data_dir, name) for name in ("stored_sequences", "product_vocab", "scaler_state")]
+    first, output = new_work_folder(spark, "training"), new_work_folder(spark, "retraining")
+    if training.train_model(spark, *paths, first).bundle is None:
+        return small_table(spark, [], retraining.CONTEST_SCHEMA)
+    return retraining.retrain_bundle(spark, f"{first}/bundle", table_path(data_dir, "stored_orders"), output)
+
+
 def backtest_quarterly_retraining(spark: SparkSession, data_dir: str) -> DataFrame:
     """How a scaler, vocabulary and model that are refitted before each quarter do on that quarter's orders."""
     orders_path, output = table_path(data_dir, "stored_orders"), new_work_folder(spark, "backtest")
