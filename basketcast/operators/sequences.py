@@ -128,6 +128,29 @@ def rebuild_sequences(
     )
 
 
+def continue_sequences(
+    known: DataFrame, arrived: DataFrame, scaler: Scaler, history_len: int = HISTORY_LEN
+) -> tuple[DataFrame, DataFrame]:
+    """The sequences that ``arrived`` orders add without changing any other, and the series where that is not so.
+
+    For each of their series, ``known`` has the ``n_orders`` that came before, and the last ``history_len`` of those as
+    ``recent``. A series goes on from there if it had no sequence yet, or if all its new orders follow the known ones.
+    The others are returned with their first changed ``order_date``, as ``rebuild_sequences`` takes them.
+    """
+    series, newest = within_split(arrived, "customer_id"), F.try_element_at("recent", F.lit(-1))
+    firsts = arrived.groupBy(*series).agg(F.min(F.struct(*ORDER_SORT)).alias("first"), F.count("*").alias("n_new"))
+    follows = F.col("first") > F.struct(*(newest[name].alias(name) for name in ORDER_SORT))
+    verdict = {"goes_on": (F.col("n_orders") <= history_len) | follows, "skipped": F.col("n_orders") - F.size("recent")}
+    judged = materialize(firsts.join(known, series).withColumns(verdict), "known-series")
+
+    going_on = judged.where("goes_on")
+    new = join_group_summary(arrived, going_on.select(*series, "skipped", "n_new"), series, "n_new").drop("n_new")
+    orders = materialize(new.unionByName(going_on.select(*series, "skipped", F.inline("recent"))), "continued-orders")
+    added = cut_windows(with_basket_measures(orders), scaler, history_len, carry=["skipped"])
+    renumbered = added.withColumn("seq_no", F.col("seq_no") + F.col("skipped")).drop("skipped")
+    return renumbered, judged.where("NOT goes_on").select(*series, "first.order_date")
+
+
 def recent_orders(orders: DataFrame, history_len: int = HISTORY_LEN) -> DataFrame:
     """Per customer: ``recent``, the newest ``history_len`` orders over all splits, oldest first."""
     order = F.struct(*ORDER_SORT, *within_split(orders), "products", "quantities")

@@ -11,7 +11,7 @@ from basketcast.sources.exports import unpack_exports
 from basketcast.sources.tables import read_table
 from basketcast.streaming.lines import audit_days, ingest_exports, roll_up_orders
 from basketcast.streaming.monitoring import monitor_models
-from basketcast.streaming.orders import maintain_forecasts, maintain_sequences
+from basketcast.streaming.orders import follow_sequences, maintain_forecasts, maintain_sequences
 from basketcast.streaming.running import DELIVERIES, replay
 
 
@@ -48,6 +48,13 @@ def stream_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, f"{output}/sequences")
 
 
+def stream_sequences_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same table from orders that arrive period by period, cut from what the stream remembers of each series."""
+    scaler, output = stored_scaler(spark, data_dir), new_work_folder(spark, "sequences")
+    replay(_orders(spark, data_dir), lambda orders: follow_sequences(orders, scaler, output), dated_by="order_date")
+    return read_table(spark, f"{output}/sequences")
+
+
 def stream_next_order_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored network's forecast for each customer after all stored orders have streamed in."""
     bundle, output = stored_bundle(spark, data_dir), new_work_folder(spark, "forecasts")

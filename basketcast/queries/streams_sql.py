@@ -9,6 +9,7 @@ from basketcast.queries.sequences_sql import sequences
 STREAM_INGEST_EXPORTS = usable(LOAD_ORDER_EXPORTS)
 STREAM_ORDER_ROLLUP = UNSPLIT_ORDERS
 STREAM_SEQUENCES = sequences(MEASURED_ORDERS, "split, customer_id", "FROM scaler_state")
+STREAM_SEQUENCES_BY_DATE = STREAM_SEQUENCES
 
 STREAM_DAILY_LINE_AUDIT = f"""
 SELECT order_date, count(*) AS n_loaded, count(*) FILTER (kept) AS n_kept,

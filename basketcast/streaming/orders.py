@@ -15,6 +15,7 @@ from basketcast.operators.scaling import Scaler
 from basketcast.operators.sequences import (
     HISTORY_LEN,
     build_sequences,
+    continue_sequences,
     histories_from_recent,
     rebuild_sequences,
     select_series_columns,
@@ -50,6 +51,39 @@ def maintain_sequences(
     return start(select_series_columns(orders), output, update, interval)
 
 
+def follow_sequences(
+    orders: DataFrame, scaler: Scaler, output: str, history_len: int = HISTORY_LEN, interval: Interval = None
+) -> StreamingQuery:
+    """Keep the tables of ``maintain_sequences`` current for a feed in which most orders come on time.
+
+    The state store remembers the length and the last history of each series. Orders that follow those are cut into
+    sequences and appended without opening any stored file. Only a series with a late order is rebuilt from ``orders``.
+    """
+    spark, orders = orders.sparkSession, select_series_columns(orders)
+    seen, sequences = Table(spark, f"{output}/orders"), sequence_table(spark, output)
+    if seen.exists() and seen.notes().get("remembered") != history_len:
+        raise ValueError(f"the stream in {output} does not remember histories of {history_len}; use a new output")
+    series = within_split(orders, "customer_id")
+
+    def renew(known: DataFrame, arrived: DataFrame, **stamp: Any) -> None:
+        added, late = continue_sequences(known, arrived, scaler, history_len)
+        if late.isEmpty():
+            sequences.append(added, **stamp)
+        else:
+            upsert_sequences(sequences, rebuild_sequences(seen.read(), late, scaler, history_len), added, **stamp)
+
+    def update(rows: DataFrame, batch: MicroBatch) -> None:
+        # The state advances only if its batch is computed, so that happens even when the tables have the batch already.
+        rows = materialize(rows, "orders-and-series", spark)
+        arrived = rows.where("n_rows IS NULL").select(*orders.columns)
+        known = rows.where("n_rows IS NOT NULL").select(*series, F.col("n_rows").alias("n_orders"), "recent")
+        batch.apply_once(seen, functools.partial(seen.append, arrived, remembered=history_len))
+        batch.apply_once(sequences, functools.partial(renew, known, arrived))
+
+    remembered = newest_per_key(orders, series, ORDER_SORT, history_len, before_batch=True)
+    return start(remembered.unionByName(orders, allowMissingColumns=True), output, update, interval, mode="update")
+
+
 def maintain_forecasts(orders: DataFrame, bundle: Bundle, output: str, interval: Interval = None) -> StreamingQuery:
     """Renew the ``forecasts`` of the customers with new orders.
 

@@ -5,7 +5,7 @@ import json
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -89,20 +89,33 @@ def start(
     )
 
 
-def replay(rows: DataFrame, start_job: Callable[[DataFrame], StreamingQuery], deliveries: int = DELIVERIES) -> None:
+def replay(
+    rows: DataFrame,
+    start_job: Callable[[DataFrame], StreamingQuery],
+    deliveries: int = DELIVERIES,
+    dated_by: str | None = None,
+) -> None:
     """Backfill a streaming job from a table at rest.
 
-    The rows arrive in ``deliveries`` random parts. As under a scheduler, the job is started for
-    each part, stops when it has worked that off, and resumes from its checkpoint for the next.
+    The rows arrive in ``deliveries`` parts: random ones, or consecutive periods of the date column ``dated_by``. As
+    under a scheduler, the job is started for each part, stops when it has worked that off, and resumes from its
+    checkpoint for the next.
     """
     spark = rows.sparkSession
     folder = new_work_folder(spark, "replay")
     files = Files(spark, folder)
-    delivery = F.floor(F.rand(seed=0) * deliveries)
+    delivery = _period_no(rows, dated_by, deliveries) if dated_by else F.floor(F.rand(seed=0) * deliveries)
     rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(f"{folder}/waiting")
     if not files.names(f"{folder}/waiting"):
         rows.write.parquet(f"{folder}/waiting/empty")
     files.make_folder(f"{folder}/arrived")
-    for number, name in enumerate(files.names(f"{folder}/waiting")):
+    for number, name in enumerate(sorted(files.names(f"{folder}/waiting"), key=lambda name: (len(name), name))):
         files.move(f"{folder}/waiting/{name}", f"{folder}/arrived/{number}")
         start_job(watch_parquet(spark, f"{folder}/arrived", rows.schema)).awaitTermination()
+
+
+def _period_no(rows: DataFrame, dated_by: str, n_periods: int) -> Column:
+    """Numbers periods that hold about as many rows each, oldest first."""
+    day, shares = F.unix_date(dated_by), [(no + 1) / n_periods for no in range(n_periods)]
+    last_days = rows.agg(F.percentile_approx(day, shares)).first()[0] or [0]
+    return F.size(F.filter(F.lit(last_days), lambda last_day: last_day < day))

@@ -16,21 +16,28 @@ from pyspark.sql.types import ArrayType, StructType
 Batches = Iterator[pa.RecordBatch]
 
 
-def newest_per_key(stream: DataFrame, key: str, order: Sequence[str], count: int) -> DataFrame:
+def newest_per_key(
+    stream: DataFrame, key: str | Sequence[str], order: Sequence[str], count: int, before_batch: bool = False
+) -> DataFrame:
     """For each key with new rows: ``n_rows`` so far, and as ``recent`` its last ``count`` by ``order``, oldest first.
 
     ``newest_before`` is what the first column of ``order`` was in its last row before this batch. The state of a key
     is just the number and those rows, and it never expires. Use the output mode 'update'.
+
+    With ``before_batch``, ``n_rows`` and ``recent`` are what was remembered when the batch came.
     """
-    names = [*order, *(name for name in stream.columns if name not in (key, *order))]
+    keys = [key] if isinstance(key, str) else list(key)
+    names = [*order, *(name for name in stream.columns if name not in (*keys, *order))]
     state_schema = StructType().add("n_rows", "long").add("recent", ArrayType(stream.select(*names).schema))
-    output = StructType([stream.schema[key], *state_schema]).add("newest_before", stream.schema[order[0]].dataType)
+    output = StructType([*stream.select(*keys).schema, *state_schema])
+    output.add("newest_before", stream.schema[order[0]].dataType)
 
     def thin_out(batches: Batches) -> Batches:
         """The first row that a key keeps stands for all its rows in the batch."""
         for batch in batches:
-            rows = batch.sort_by([(name, "descending") for name in (key, *order)])
-            sizes = np.bincount(rows[key].dictionary_encode("encode").indices)
+            rows = batch.sort_by([(name, "descending") for name in (*keys, *order)])
+            codes = [rows[name].dictionary_encode("encode").indices.to_numpy() for name in keys]
+            sizes = np.diff(np.flatnonzero(np.diff(codes, prepend=-1).any(axis=0)), append=len(rows))
             age = np.arange(len(rows)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
             yield rows.append_column("n_rows", pa.array(np.repeat(sizes, sizes) * (age == 0))).filter(age < count)
 
@@ -38,17 +45,19 @@ def newest_per_key(stream: DataFrame, key: str, order: Sequence[str], count: int
         return [(value is not None, value) for value in row[: len(order)]]
 
     def remember(group: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        n_rows, recent = state.get if state.exists else (0, [])
+        n_rows, recent = before = state.get if state.exists else (0, [])
         newest_before = recent[-1][0] if recent else None
         for frame in frames:
             arrived = zip(*([_plain(value) for value in frame[name].tolist()] for name in names))
             n_rows += int(frame["n_rows"].sum())
             recent = sorted([*map(tuple, recent), *arrived], key=nulls_first)[-count:]
         state.update((n_rows, recent))
+        if before_batch:
+            n_rows, recent = before
         row = (*group, n_rows, [dict(zip(names, values)) for values in recent], newest_before)
         yield pd.DataFrame([row], columns=output.names)
 
-    thinned = stream.mapInArrow(thin_out, StructType([*stream.schema]).add("n_rows", "long")).groupBy(key)
+    thinned = stream.mapInArrow(thin_out, StructType([*stream.schema]).add("n_rows", "long")).groupBy(*keys)
     return thinned.applyInPandasWithState(remember, output, state_schema, "update", GroupStateTimeout.NoTimeout)
 
 

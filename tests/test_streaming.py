@@ -18,7 +18,7 @@ from basketcast.session import small_table
 from basketcast.sources.tables import Table, Versions, read_table
 from basketcast.streaming.lines import audit_days, ingest_exports, roll_up_orders
 from basketcast.streaming.monitoring import monitor_models
-from basketcast.streaming.orders import maintain_forecasts, maintain_sequences
+from basketcast.streaming.orders import follow_sequences, maintain_forecasts, maintain_sequences
 from basketcast.streaming.running import replay, start, watch_parquet
 from basketcast.streaming.state import first_per_key, newest_per_key
 from tests.support import (
@@ -163,6 +163,25 @@ def test_a_batch_of_lines_opens_only_its_own_period(spark, tmp_path):
     assert sorted(row.products for row in table.read().collect()) == [["A"], ["B", "A"]]
 
 
+def test_followed_sequences_open_stored_files_only_for_late_orders(spark, tmp_path, with_crashes, set_limits):
+    set_limits(minSliceRows=20)
+    orders, scaler = small_table(spark, random_orders(200, seed=4), ORDER_SCHEMA), Scaler.unfitted()
+    job = functools.partial(follow_sequences, scaler=scaler, output=str(tmp_path), history_len=4)
+    seen, sequences = (Table(spark, f"{tmp_path}/{name}") for name in ("orders", "sequences"))
+    is_late = F.col("customer_id").isin("WALK-IN", "C1") & F.col("order_id").endswith("7")
+    date = F.col("order_date")
+    delivery = F.when(is_late | (date > day(45)), 3).when(date > day(15), 2).otherwise(1)
+
+    deliver_and_run(orders.where(delivery == 1), tmp_path, job)
+    with unreadable(seen.folders() + sequences.folders()):
+        deliver_and_run(orders.where(delivery == 2), tmp_path, with_crashes(job))
+    assert_same_rows(sequences.read(), build_sequences(orders.where(delivery < 3), scaler, 4))
+    deliver_and_run(orders.where(delivery == 3), tmp_path, job)
+    assert_same_rows(sequences.read(), build_sequences(orders, scaler, 4))
+    with pytest.raises(ValueError, match="does not remember histories of 5"):
+        deliver_and_run(orders, tmp_path, functools.partial(job, history_len=5))
+
+
 def test_a_renewed_forecast_leaves_its_period_and_idle_customers_stay_untouched(spark, tiny_data, tmp_path):
     bundle, plain = stored_bundle(spark, tiny_data), random_orders(1, seed=1)[0]
 
