@@ -32,6 +32,12 @@ class Vectors(NamedTuple):
         entries = np.repeat(offsets_of(self.lengths)[numbers], lengths) + places_in(lengths)
         return Vectors(lengths, self.terms[entries], self.values[entries])
 
+    def renumbered(self, numbers: np.ndarray) -> "Vectors":
+        """Every term replaced by its entry in ``numbers``, or left out where that is negative."""
+        terms = numbers[self.terms]
+        kept = np.flatnonzero(terms >= 0)
+        return Vectors(np.diff(np.searchsorted(kept, offsets_of(self.lengths))), terms[kept], self.values[kept])
+
     def leading_terms(self) -> np.ndarray:
         """The term with the highest value in each vector, none of which may be empty."""
         keyed = self.values.astype(np.int64) << 32 | self.terms

@@ -1,7 +1,7 @@
 """Ranking all documents for each of many items by BM25, exactly, for example to find a benchmark in a corpus.
 
-Items are taken in blocks of bounded size. For a block, one scan reduces every text to its counts of the block's
-terms, which are stored and give the corpus statistics. Tasks then search those counts with ``dual_tree``. No text
+Items are taken in blocks of bounded size. One scan reduces every text to its counts of the terms of many blocks; these
+are stored and give the corpus statistics. For each block, tasks then search those counts with ``dual_tree``. No text
 and no count is shuffled, only the frequencies of terms and each task's best documents.
 """
 
@@ -10,6 +10,7 @@ import math
 import re
 import string
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +30,8 @@ TERM = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 # A block holds at most this many distinct terms and results of items, beyond those of its last item.
 BLOCK_ENTRIES = 100_000
+# This many blocks share a scan of the texts, which bounds the terms that are sent to every task.
+BLOCKS_PER_SCAN = 16
 # The documents of one tree times the terms of the block come to about this.
 TREE_CELLS = 1 << 22
 # One document in this many is searched first, so that all other tasks start with good kth scores.
@@ -58,6 +61,16 @@ class Bm25:
         return counts._replace(values=(10**9 * repeats // (1000 * repeats + damping)).astype(np.int32))
 
 
+class _Counted(NamedTuple):
+    """Stored ``rows`` with each document's counts of the terms in a ``vocabulary``, and the corpus statistics."""
+
+    rows: DataFrame
+    vocabulary: pa.Array
+    frequencies: np.ndarray
+    n_documents: int
+    total_size: int
+
+
 def rank_documents(docs: DataFrame, items: DataFrame, k: int = 10, scoring: Bm25 = Bm25()) -> DataFrame:
     """``item_id``, ``rank``, ``doc_id`` and ``score`` of each item's ``k`` best documents with a score above 0.
 
@@ -74,8 +87,12 @@ def rank_documents(docs: DataFrame, items: DataFrame, k: int = 10, scoring: Bm25
     items = _in_blocks(one_row_per_id(items.select("item_id", readable("text")), "item_id", "text"), k)
     n_blocks = items.agg(F.max("block") + 1).first()[0] or 0
     nothing = items.select("item_id", *(F.lit(0).cast("long").alias(name) for name in ("doc_id", "score"))).limit(0)
-    blocks = (items.where(F.col("block") == block).toArrow() for block in range(n_blocks))
-    found = [_search_block(docs, block, k, scoring, nothing) for block in blocks if len(block)]
+    found = []
+    for first in range(0, n_blocks, BLOCKS_PER_SCAN):
+        if some := items.where(F.col("block").between(first, first + BLOCKS_PER_SCAN - 1)).toArrow():
+            counted = _count_corpus(docs, _vocabulary(some))
+            blocks = (some.filter(pc.equal(some["block"], number)) for number in pc.unique(some["block"]))
+            found += [_search_block(counted, block, k, scoring, nothing) for block in blocks]
     return _best(functools.reduce(DataFrame.union, found, nothing), k).select("item_id", "rank", "doc_id", "score")
 
 
@@ -88,11 +105,12 @@ def _in_blocks(items: DataFrame, k: int) -> DataFrame:
     return materialize(counted.withColumn("block", F.floor((F.col("so_far") - entries) / BLOCK_ENTRIES)), "items")
 
 
-def _search_block(docs: DataFrame, block: pa.Table, k: int, scoring: Bm25, nothing: DataFrame) -> DataFrame:
-    """Rows like those of ``nothing`` among which are the best ``k`` of every item in the block."""
-    context = docs.sparkSession.sparkContext
-    vocabulary = pc.unique(pc.list_flatten(block["terms"])).cast(pa.large_binary())
-    n_terms, shipped_terms = len(vocabulary), context.broadcast(vocabulary)
+def _vocabulary(items: pa.Table) -> pa.Array:
+    return pc.unique(pc.list_flatten(items["terms"])).cast(pa.large_binary())
+
+
+def _count_corpus(docs: DataFrame, vocabulary: pa.Array) -> _Counted:
+    shipped_terms = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def count(texts: pa.Array) -> dict:
         sizes, counts = count_terms(texts, shipped_terms.value)
@@ -105,8 +123,17 @@ def _search_block(docs: DataFrame, block: pa.Table, k: int, scoring: Bm25, nothi
     shipped_terms.destroy()
     n_documents, total_size = counted.agg(F.count("*"), F.sum("size")).first()
     held = counted.select(F.explode("terms").alias("term")).groupBy("term").count().toArrow()
-    weights = np.zeros(n_terms, np.int64)
-    weights[held["term"].to_numpy()] = scoring.weights(held["count"].to_numpy(), n_documents)
+    frequencies = np.zeros(len(vocabulary), np.int64)
+    frequencies[held["term"].to_numpy()] = held["count"].to_numpy()
+    return _Counted(counted.where(F.size("terms") > 0), vocabulary, frequencies, n_documents, total_size)
+
+
+def _search_block(counted: _Counted, block: pa.Table, k: int, scoring: Bm25, nothing: DataFrame) -> DataFrame:
+    """Rows like those of ``nothing`` among which are the best ``k`` of every item in the block."""
+    context, vocabulary = nothing.sparkSession.sparkContext, _vocabulary(block)
+    n_terms, n_documents, total_size = len(vocabulary), counted.n_documents, counted.total_size
+    in_block = pc.index_in(counted.vocabulary, vocabulary).fill_null(-1).to_numpy()
+    weights = scoring.weights(counted.frequencies[pc.index_in(vocabulary, counted.vocabulary).to_numpy()], n_documents)
 
     item_sizes, repeats = count_terms(block["text"].combine_chunks(), vocabulary)
     order = _alike_together(repeats, item_sizes)
@@ -116,29 +143,29 @@ def _search_block(docs: DataFrame, block: pa.Table, k: int, scoring: Bm25, nothi
 
     def search(rows: DataFrame, floors: np.ndarray) -> DataFrame:
         # Executors need not have this package, so a broadcast must hold none of its classes.
-        shipped = context.broadcast((item_ids, list(map(tuple, items)), floors))
+        shipped = context.broadcast((item_ids, list(map(tuple, items)), floors, in_block))
 
         def descend(batches: Batches) -> Batches:
-            ids, levels, known_floors = shipped.value
+            ids, levels, known_floors, term_nos = shipped.value
             found = Search([Vectors(*level) for level in levels], k, known_floors)
             for some in (batch.slice(at, per_tree) for batch in batches for at in range(0, len(batch), per_tree)):
                 (terms, lengths), sizes = flat_values(some["terms"]), some["size"].to_numpy()
-                counts = Vectors(lengths, terms, flat_values(some["counts"])[0])
-                alike = _alike_together(counts, sizes)
-                impacts = scoring.impacts(counts, sizes, n_documents, total_size).take(alike)
-                found.visit(document_tree(impacts, n_terms), some["doc_id"].to_numpy()[alike])
+                counts = Vectors(lengths, terms, flat_values(some["counts"])[0]).renumbered(term_nos)
+                if len(alike := _alike_together(counts, sizes)):
+                    impacts = scoring.impacts(counts, sizes, n_documents, total_size).take(alike)
+                    found.visit(document_tree(impacts, n_terms), some["doc_id"].to_numpy()[alike])
             yield pa.record_batch({"item_id": ids.take(found.item_nos), "doc_id": found.doc_ids, "score": found.scores})
 
-        best = materialize(_best(rows.where(F.size("terms") > 0).mapInArrow(descend, nothing.schema), k), "hits")
+        best = materialize(_best(rows.mapInArrow(descend, nothing.schema), k), "hits")
         shipped.destroy()
         return best
 
     in_pilot = salt("doc_id", PILOT_ONE_IN) == 0
     floors = np.ones(len(block), np.int64)
-    pilot = search(counted.where(in_pilot), floors)
+    pilot = search(counted.rows.where(in_pilot), floors)
     kth = pilot.where(F.col("rank") == k).toArrow()
     floors[pc.index_in(kth["item_id"], item_ids).to_numpy()] = kth["score"].to_numpy()
-    return pilot.union(search(counted.where(~in_pilot), floors)).drop("rank")
+    return pilot.union(search(counted.rows.where(~in_pilot), floors)).drop("rank")
 
 
 def count_terms(texts: pa.Array, vocabulary: pa.Array) -> tuple[np.ndarray, Vectors]:
@@ -158,8 +185,9 @@ def count_terms(texts: pa.Array, vocabulary: pa.Array) -> tuple[np.ndarray, Vect
 
 
 def _alike_together(counts: Vectors, sizes: np.ndarray) -> np.ndarray:
-    """An order that keeps maxima tight: by the most repeated term, which tells language and topic, then by size."""
-    return np.lexsort((sizes, counts.leading_terms()))
+    """The vectors that have terms, in an order that keeps maxima tight: by the most repeated term, then by size."""
+    held = np.flatnonzero(counts.lengths)
+    return held[np.lexsort((sizes[held], counts._replace(lengths=counts.lengths[held]).leading_terms()))]
 
 
 def _best(hits: DataFrame, k: int) -> DataFrame:

@@ -61,6 +61,15 @@ def test_blocks_of_items_and_many_trees_give_the_ranking_of_brute_force(spark, m
     assert ranking(documents(spark, texts), items(spark, questions), 4) == brute_force(texts, questions, 4)
 
 
+def test_blocks_share_a_scan_of_the_texts_and_see_only_their_own_terms(spark, monkeypatch):
+    monkeypatch.setattr(lexical_search, "BLOCK_ENTRIES", 4)
+    monkeypatch.setattr(lexical_search, "BLOCKS_PER_SCAN", 3)
+    texts, questions = ["a a b", "c", "d c c", "e a", "f", "b"], ["a b", "d c", "x y", "e a"]
+    with mock.patch.object(lexical_search, "map_column", wraps=lexical_search.map_column) as scans:
+        assert ranking(documents(spark, texts), items(spark, questions), 2) == brute_force(texts, questions, 2)
+    assert scans.call_count == 2
+
+
 def test_odd_texts_and_other_parameters(spark):
     long = prose(200_000, 2) + " needle"
     texts = [*ODD_TEXTS, "ONE, one; One_two", "Été ÉTÉ été", "x" * 50_000, "a1-b2 … 宽", long, "one", "?!"]
