@@ -67,6 +67,31 @@ def pieces_of(sequences: DataFrame) -> DataFrame:
     return records.withColumn("tokens", _ids_at(F.col("offset"), F.col("length")))
 
 
+def with_positions(sequences: DataFrame) -> DataFrame:
+    """Add what a trainer needs to keep attention within each piece; padding belongs to none.
+
+    ``boundaries`` are the offsets of the pieces followed by ``n_tokens``. ``position_ids`` count from 0 in every piece.
+    """
+    positions = F.transform("pieces.length", lambda length: F.sequence(F.lit(0), length.cast("int") - 1))
+    boundaries = F.array_append("pieces.offset", F.col("n_tokens")).cast("array<int>")
+    return sequences.withColumns({"boundaries": boundaries, "position_ids": F.flatten(positions)})
+
+
+def unpack_sequences(sequences: DataFrame, packing: Packing = Packing()) -> DataFrame:
+    """The inverse of packing: each packed row's ``corpus_offset``, ``doc_id`` and ``tokens``, without its end id.
+
+    Repeated rows stay apart, because their offsets differ. Of a selection of sequences, only the documents that lie
+    wholly in it are returned. Those that were never cut are not shuffled.
+    """
+    corpus_offset = F.col("sequence_id") * packing.length + F.col("offset") - F.col("start")
+    pieces, key = pieces_of(sequences).withColumn("corpus_offset", corpus_offset), ["corpus_offset", "doc_id"]
+    gathered = pieces.where("length < doc_tokens").groupBy(*key, "doc_tokens")
+    joined = gathered.agg(F.expr("listagg(tokens) WITHIN GROUP (ORDER BY start) AS tokens"))
+    candidates = joined.unionByName(pieces.select(*joined.columns))
+    whole = candidates.where(F.length("tokens") == F.col("doc_tokens") * TOKEN_TYPE.itemsize)
+    return whole.select(*key, _ids_at(F.lit(0), F.col("doc_tokens") - 1).alias("tokens"))
+
+
 def _pack(rows: DataFrame, content: Column, start_task: Callable[[], Encoder], packing: Packing) -> DataFrame:
     id_type = rows.schema["doc_id"].dataType.simpleString()
     schema = f"part int, before long, size long, docs array<struct<id: {id_type}, at: long, size: long>>, tokens binary"

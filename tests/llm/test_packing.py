@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 
 from basketcast.llm import packing, queries
 from basketcast.llm.bpe import encode
-from basketcast.llm.packing import Packing, pack_sequences, pack_texts
+from basketcast.llm.packing import Packing, pack_sequences, pack_texts, unpack_sequences, with_positions
 from basketcast.llm.tokenizer_file import read_tokenizer_ranks
 from basketcast.queries.data_folder import load
 from basketcast.session import small_table
@@ -114,3 +114,15 @@ def test_the_pieces_of_the_corpus_hold_every_id_once_and_fill_the_sequences(spar
         filled[piece.sequence_id] += piece.length
     assert placed == {doc_id: len(own) for doc_id, own in ids.items()}
     assert [filled[number] for number in range(len(filled) - 1)] == [1024] * (len(filled) - 1)
+
+
+def test_boundary_records_give_back_every_row_and_the_positions_within_pieces(spark):
+    docs = [(1, [7, 0]), (1, [7, 0]), (None, None), (2, list(range(255, 306))), (3, [])]
+    sequences = pack_sequences(in_order(spark, docs), Packing(length=4))
+
+    unpacked = [(doc_id, struct.pack(f"<{len(ids or [])}I", *ids or [])) for doc_id, ids in docs]
+    assert [row[1:] for row in sorted(unpack_sequences(sequences, Packing(length=4)).collect())] == unpacked
+    selected = unpack_sequences(sequences.where("sequence_id IN (1, 2)"), Packing(length=4))
+    assert selected.collect() == [(6, None, b"")]
+    rows = with_positions(sequences).orderBy("sequence_id").select("boundaries", "position_ids").collect()
+    assert [*rows[:2], rows[-1]] == [([0, 3, 4], [0, 1, 2, 0]), ([0, 2, 3, 4], [0, 1, 0, 0]), ([0, 3, 4], [0, 1, 2, 0])]
