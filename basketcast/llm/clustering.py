@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from basketcast.functions.scores import all_finite
 from basketcast.llm import hadamard
-from basketcast.llm.arrays import as_lists, flat_values
+from basketcast.llm.arrays import as_lists, flat_values, run_offsets
 from basketcast.llm.batches import Batches
 from basketcast.llm.groups import one_row_per_id
 from basketcast.session import limit, materialize, small_table
@@ -24,6 +24,8 @@ from basketcast.session import limit, materialize, small_table
 # A task searches for about this many pairs of a vector and a centroid at a time.
 PAIRS_AT_ONCE = 1 << 16
 
+_CARRY = 1 << 20
+
 
 @dataclass(frozen=True)
 class Grid:
@@ -42,6 +44,10 @@ class Grid:
         """The largest integer component for which 64 bits are sure to hold all sums of a search."""
         return math.isqrt(2**61 // (self.width * self.dimensions)) - 1
 
+    def filled_up(self, components: np.ndarray) -> np.ndarray:
+        """The components of consecutive vectors as rows of the full ``width``."""
+        return np.pad(components.reshape(-1, self.dimensions), ((0, 0), (0, self.width - self.dimensions)))
+
     def coefficients(self, embeddings: DataFrame) -> DataFrame:
         """``vec_id`` and the Walsh-Hadamard ``coefficients`` of every usable embedding."""
         rows = embeddings.select("vec_id", F.col("embedding").cast("array<double>").alias("embedding"))
@@ -49,10 +55,10 @@ class Grid:
 
         @F.arrow_udf("array<long>")
         def transformed(embedding: pa.Array) -> pa.Array:
-            components = np.floor(self.scale * flat_values(embedding)[0]).reshape(-1, self.dimensions)
+            components = np.floor(self.scale * flat_values(embedding)[0])
             if np.abs(components).max(initial=0) > self.reach:
                 raise OverflowError(f"components beyond {self.reach / self.scale:g} need a lower scale")
-            return _as_rows(hadamard.transform(np.pad(components, ((0, 0), (0, self.width - self.dimensions)))))
+            return _as_rows(hadamard.transform(self.filled_up(components)))
 
         distinct = one_row_per_id(usable, "vec_id", "embedding")
         return distinct.select("vec_id", transformed("embedding").alias("coefficients"))
@@ -66,6 +72,15 @@ class Clustering:
     centroids: np.ndarray
     members: DataFrame
 
+    @classmethod
+    def from_table(cls, clusters: DataFrame, embeddings: DataFrame, grid: Grid = Grid()) -> "Clustering":
+        """The centroids of stored ``clusters()`` with these members, to assign them or to go on with further rounds."""
+        most = _most_clusters(clusters, grid)
+        values, lengths = flat_values(clusters.orderBy("cluster").limit(most + 1).toArrow()["centroid"])
+        if len(lengths) > most or (lengths != grid.dimensions).any():
+            raise ValueError(f"expected at most {most} centroids of {grid.dimensions} components")
+        return cls(grid, grid.filled_up(values), materialize(grid.coefficients(embeddings), "coefficients"))
+
     def assignments(self, embeddings: DataFrame | None = None) -> DataFrame:
         """``vec_id``, nearest ``cluster`` and squared ``distance`` of the members, or else of other embeddings."""
         vectors = self.members if embeddings is None else self.grid.coefficients(embeddings)
@@ -81,12 +96,14 @@ class Clustering:
     def clusters(self) -> DataFrame:
         """Per ``cluster``: its ``centroid``, ``size`` and ``cluster_inertia``, and the ``inertia`` of all."""
         sizes, inertias, _ = self._totals
+        if sum(inertias) >= 2**63:
+            raise OverflowError("the inertia does not fit into 64 bits; it needs a lower scale")
         rows = [
             {"cluster": number, "centroid": centroid, "size": sizes[number], "cluster_inertia": inertias[number]}
             for number, centroid in enumerate(self.centroids[:, : self.grid.dimensions].tolist())
         ]
         schema = "cluster int, centroid array<long>, size long, cluster_inertia long"
-        inertia = F.lit(sum(inertias.tolist())).cast("long")
+        inertia = F.lit(sum(inertias)).cast("long")
         return small_table(self.members.sparkSession, rows, schema).withColumn("inertia", inertia)
 
     def improved(self) -> "Clustering":
@@ -95,25 +112,40 @@ class Clustering:
         moved = np.where(sizes[:, None] > 0, sums // np.maximum(sizes, 1)[:, None], self.centroids)
         return Clustering(self.grid, moved, self.members)
 
+    def after(self, rounds: int) -> "Clustering":
+        """So many rounds later. Once a round moves nothing, the others, which could only repeat it, are skipped."""
+        clustering = self
+        for _ in range(rounds):
+            improved = clustering.improved()
+            if np.array_equal(improved.centroids, clustering.centroids):
+                break
+            clustering = improved
+        return clustering
+
     @functools.cached_property
     def _totals(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Each cluster's number of members, the sum of their distances, and the sums of their components."""
-        shape = len(self.centroids), 2 + self.grid.width
+        shape = len(self.centroids), 3 + self.grid.width
         shipped = self.members.sparkSession.sparkContext.broadcast(hadamard.transform(self.centroids))
 
         def add_up(batches: Batches) -> Batches:
             totals = np.zeros(shape, np.int64)
             for _, vectors, cluster, distance in _search(batches, shipped.value):
-                np.add.at(totals, cluster, np.column_stack([np.ones_like(distance), distance, vectors]))
-            totals[:, 2:] = hadamard.inverse(totals[:, 2:])
+                order = np.argsort(cluster)
+                starts = run_offsets(cluster[order])[:-1]
+                # Distances are added up in two parts, because their sum could wrap around unnoticed.
+                terms = np.column_stack([np.ones_like(distance), *np.divmod(distance, _CARRY), vectors])
+                totals[cluster[order[starts]]] += np.add.reduceat(terms[order], starts)
+            totals[:, 3:] = hadamard.inverse(totals[:, 3:])
             yield pa.record_batch({"cell": np.flatnonzero(totals), "value": totals[totals != 0]})
 
-        partial = self.members.select("coefficients").mapInArrow(add_up, "cell long, value long")
+        members = self.members.where(F.lit(len(self.centroids) > 0))
+        partial = members.select("coefficients").mapInArrow(add_up, "cell long, value long")
         cells = partial.groupBy("cell").agg(F.sum("value").alias("value")).toArrow()
         shipped.destroy()
         totals = np.zeros(shape, np.int64)
         totals.flat[cells["cell"].to_numpy()] = cells["value"].to_numpy()
-        return totals[:, 0], totals[:, 1], totals[:, 2:]
+        return totals[:, 0], totals[:, 1].astype(object) * _CARRY + totals[:, 2].astype(object), totals[:, 3:]
 
 
 def cluster_embeddings(
@@ -131,19 +163,17 @@ def cluster_embeddings(
     none. Other columns are ignored. A component beyond ``grid.reach``, by default over 23,000 before scaling, raises
     an error, because its distances would not fit into 64 bits.
     """
-    most = limit(embeddings.sparkSession, "maxModelWeights") // grid.width
+    most = _most_clusters(embeddings, grid)
     if not 1 <= n_clusters <= most:
         raise ValueError(f"every task holds all centroids, so spark.basketcast.maxModelWeights allows 1 to {most}")
     members = materialize(grid.coefficients(embeddings), "coefficients")
     draw = F.sha2(F.concat(F.lit(f"{seed}:"), F.col("vec_id").cast("string")), 256)
     first = flat_values(members.orderBy(draw).limit(n_clusters).toArrow()["coefficients"])[0]
-    clustering = Clustering(grid, hadamard.inverse(first.reshape(-1, grid.width)), members)
-    for _ in range(rounds):
-        improved = clustering.improved()
-        if np.array_equal(improved.centroids, clustering.centroids):
-            break
-        clustering = improved
-    return clustering
+    return Clustering(grid, hadamard.inverse(first.reshape(-1, grid.width)), members).after(rounds)
+
+
+def _most_clusters(rows: DataFrame, grid: Grid) -> int:
+    return limit(rows.sparkSession, "maxModelWeights") // grid.width
 
 
 def _search(

@@ -9,7 +9,7 @@ from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from basketcast.llm import hadamard
-from basketcast.llm.clustering import Grid, cluster_embeddings
+from basketcast.llm.clustering import Clustering, Grid, cluster_embeddings
 from basketcast.session import small_table
 
 
@@ -72,6 +72,26 @@ def test_components_are_exact_up_to_the_reach_of_the_grid(spark):
         cluster_embeddings(embeddings(spark, [(1, [1e30] * 64)]))
 
 
+def test_an_inertia_beyond_64_bits_is_refused_instead_of_wrapping_around(spark):
+    edge = Grid().reach / 1024
+    far_apart = embeddings(spark, enumerate([[edge] * 64, [-edge] * 64] * 128)).coalesce(1)
+    with pytest.raises(OverflowError, match="inertia does not fit"):
+        cluster_embeddings(far_apart, 1, rounds=0).clusters()
+
+
+def test_rounds_go_on_from_stored_centroids(spark, tmp_path):
+    vectors = list(enumerate(np.random.default_rng(2).normal(0, 0.3, (90, 5)).tolist()))
+    table = embeddings(spark, vectors)
+    cluster_embeddings(table, 4, rounds=1, grid=Grid(5)).clusters().write.parquet(f"{tmp_path}/clusters")
+    clusters = spark.read.parquet(f"{tmp_path}/clusters")
+
+    resumed = Clustering.from_table(clusters, table, Grid(5)).after(2)
+
+    assert sorted(map(tuple, resumed.assignments().collect())) == by_hand(vectors, 4, 3, 0)[0]
+    with pytest.raises(ValueError, match="of 64 components"):
+        Clustering.from_table(clusters, table)
+
+
 def test_the_transform_is_orthogonal_and_runs_from_coarse_to_fine():
     basis = hadamard.transform(np.eye(64, dtype=np.int64))
     assert np.array_equal(basis @ basis.T, 64 * np.eye(64))
