@@ -45,8 +45,8 @@ def retrain_bundle(
     require_columns(orders, ["split"], "orders")
 
     basis = {"inputs": [edition_of(spark, path) for path in (bundle_path, orders_path)]}
-    codes = codes_in_orders(orders, shape.history_len)
-    sequences = tables.sequences.ensure(lambda: build_sequences(orders, former.scaler, shape.history_len), basis, resume)
+    scaler, codes = former.scaler, codes_in_orders(orders, shape.history_len)
+    sequences = tables.sequences.ensure(lambda: build_sequences(orders, scaler, shape.history_len), basis, resume)
     tables.vocabulary.ensure(lambda: extend_vocabulary(former.vocabulary.table, codes), basis, resume)
     paths, settings = (tables.sequences.path, tables.vocabulary.path), TrainSettings(**former.fit_settings)
     retrained = train_model(spark, *paths, None, output, settings, shape, resume, bundle_path=bundle_path).bundle
