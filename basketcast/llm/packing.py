@@ -11,6 +11,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -95,7 +96,7 @@ def unpack_sequences(sequences: DataFrame, packing: Packing = Packing()) -> Data
 def _pack(rows: DataFrame, content: Column, start_task: Callable[[], Encoder], packing: Packing) -> DataFrame:
     id_type = rows.schema["doc_id"].dataType.simpleString()
     schema = f"part int, before long, size long, docs array<struct<id: {id_type}, at: long, size: long>>, tokens binary"
-    documents = rows.select(F.spark_partition_id().alias("part"), "doc_id", content.alias("content"))
+    documents = rows.select("doc_id", content.alias("content"))
     runs = documents.mapInArrow(lambda batches: _concatenate(batches, start_task(), packing), schema)
     fragments = _cut(_with_corpus_offsets(materialize(runs, "token-runs")), packing.length)
     is_whole = F.col("n_tokens") == packing.length
@@ -104,7 +105,8 @@ def _pack(rows: DataFrame, content: Column, start_task: Callable[[], Encoder], p
 
 def _concatenate(batches: Batches, encoder: Encoder, packing: Packing) -> Batches:
     """A partition's documents as runs, each with the number of ids ``before`` it in the partition."""
-    so_far = 0
+    # The task is asked, because Spark folds spark_partition_id() to 0 for all partitions of a table in memory.
+    part, so_far = TaskContext.get().partitionId(), 0
     for chunk in chunks(batches, "content"):
         lists = encoder(chunk["content"])
         ids, ends = lists.flatten(), np.cumsum(lists.value_lengths().fill_null(0).to_numpy(), dtype=np.int64)
@@ -120,7 +122,7 @@ def _concatenate(batches: Batches, encoder: Encoder, packing: Packing) -> Batche
         docs = pa.StructArray.from_arrays([chunk["doc_id"], in_run, sizes], ["id", "at", "size"])
         yield pa.record_batch(
             {
-                "part": chunk["part"][: len(edges) - 1],
+                "part": np.full(len(edges) - 1, part, np.int32),
                 "before": so_far + edges[:-1],
                 "size": np.diff(edges),
                 "docs": as_lists(docs, first_docs),

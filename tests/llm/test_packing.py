@@ -126,3 +126,11 @@ def test_boundary_records_give_back_every_row_and_the_positions_within_pieces(sp
     assert selected.collect() == [(6, None, b"")]
     rows = with_positions(sequences).orderBy("sequence_id").select("boundaries", "position_ids").collect()
     assert [*rows[:2], rows[-1]] == [([0, 3, 4], [0, 1, 2, 0]), ([0, 2, 3, 4], [0, 1, 0, 0]), ([0, 3, 4], [0, 1, 2, 0])]
+
+
+def test_the_partitions_of_a_table_in_memory_follow_each_other(spark):
+    docs = [(no, [no + 1] * (no % 4)) for no in range(12)]
+    rows = [{"doc_id": doc_id, "token_ids": ids} for doc_id, ids in docs]
+    table = small_table(spark, rows, "doc_id long, token_ids array<int>")
+    assert table.rdd.getNumPartitions() > 1
+    assert records(pack_sequences(table, Packing(5)).orderBy("sequence_id")) == by_hand(docs, 5, 0, 0)
