@@ -23,8 +23,10 @@ from basketcast.session import limit, materialize, small_table
 
 # A task searches for about this many pairs of a vector and a centroid at a time.
 PAIRS_AT_ONCE = 1 << 16
+# A larger integer component has a square beyond 64 bits.
+MAX_COMPONENT = 1 << 32
 
-_CARRY = 1 << 20
+_CARRY = 1 << 32
 
 
 @dataclass(frozen=True)
@@ -39,11 +41,6 @@ class Grid:
         """The number of coefficients; vectors are filled up with zeros to a power of two."""
         return 1 << (self.dimensions - 1).bit_length()
 
-    @property
-    def reach(self) -> int:
-        """The largest integer component for which 64 bits are sure to hold all sums of a search."""
-        return math.isqrt(2**61 // (self.width * self.dimensions)) - 1
-
     def filled_up(self, components: np.ndarray) -> np.ndarray:
         """The components of consecutive vectors as rows of the full ``width``."""
         return np.pad(components.reshape(-1, self.dimensions), ((0, 0), (0, self.width - self.dimensions)))
@@ -56,8 +53,8 @@ class Grid:
         @F.arrow_udf("array<long>")
         def transformed(embedding: pa.Array) -> pa.Array:
             components = np.floor(self.scale * flat_values(embedding)[0])
-            if np.abs(components).max(initial=0) > self.reach:
-                raise OverflowError(f"components beyond {self.reach / self.scale:g} need a lower scale")
+            if np.abs(components).max(initial=0) > MAX_COMPONENT:
+                raise OverflowError(f"components beyond {MAX_COMPONENT / self.scale:g} need a lower scale")
             return _as_rows(hadamard.transform(self.filled_up(components)))
 
         distinct = one_row_per_id(usable, "vec_id", "embedding")
@@ -135,8 +132,11 @@ class Clustering:
                 starts = run_offsets(cluster[order])[:-1]
                 # Distances are added up in two parts, because their sum could wrap around unnoticed.
                 terms = np.column_stack([np.ones_like(distance), *np.divmod(distance, _CARRY), vectors])
-                totals[cluster[order[starts]]] += np.add.reduceat(terms[order], starts)
-            totals[:, 3:] = hadamard.inverse(totals[:, 3:])
+                sums = np.add.reduceat(terms[order], starts)
+                sums[:, 3:] = hadamard.inverse(sums[:, 3:])
+                totals[cluster[order[starts]]] += sums
+            carried, totals[:, 2] = np.divmod(totals[:, 2], _CARRY)
+            totals[:, 1] += carried
             yield pa.record_batch({"cell": np.flatnonzero(totals), "value": totals[totals != 0]})
 
         members = self.members.where(F.lit(len(self.centroids) > 0))
@@ -160,8 +160,8 @@ def cluster_embeddings(
     Embeddings that are null, of another length, or hold null or non-finite components are left out, and so are null
     ids. Usable rows that share an id count once, with their greatest embedding; equal vectors under different ids
     all count. With fewer vectors than ``n_clusters`` there are as many clusters as vectors, so an empty table has
-    none. Other columns are ignored. A component beyond ``grid.reach``, by default over 23,000 before scaling, raises
-    an error, because its distances would not fit into 64 bits.
+    none. Other columns are ignored. Outliers are exact too. It is an error only if a component's square (by default
+    from 4.2 million before scaling) or a distance to the nearest centroid does not fit into 64 bits.
     """
     most = _most_clusters(embeddings, grid)
     if not 1 <= n_clusters <= most:

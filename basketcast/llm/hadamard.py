@@ -5,6 +5,7 @@ squared differences of the first few coefficients are an exact lower bound, and
 """
 
 import itertools
+import math
 
 import numpy as np
 
@@ -31,12 +32,20 @@ def inverse(coefficients: np.ndarray) -> np.ndarray:
 
 
 def nearest(vectors: np.ndarray, centroids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Given coefficients, each vector's nearest centroid, the first of equals, and its squared distance."""
-    width, everyone = vectors.shape[1], np.arange(len(vectors))
-    vector_no, centroid_no, sums = finalists(vectors, centroids)
-    order = np.lexsort((centroid_no, sums, vector_no))
-    winners = order[np.searchsorted(vector_no[order], everyone)]
-    return centroid_no[winners], sums[winners] // width
+    """Given coefficients, each vector's nearest centroid, the first of equals, and its squared distance.
+
+    In 64 bits huge differences are clipped, which keeps their sums lower bounds. A vector whose best sum may hold such
+    a difference is searched again in unbounded integers, so an outlier slows down no other vector.
+    """
+    width = vectors.shape[1]
+    numbers, sums = _winners(vectors, centroids)
+    distances = sums // width
+    if len(far := np.flatnonzero(sums >= _largest_difference(width) ** 2)):
+        numbers[far], exact = _winners(vectors[far].astype(object), centroids.astype(object))
+        if exact.max() // width >= 2**63:
+            raise OverflowError("distances beyond 64 bits need a lower scale")
+        distances[far] = exact // width
+    return numbers, distances
 
 
 def finalists(vectors: np.ndarray, centroids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -46,15 +55,22 @@ def finalists(vectors: np.ndarray, centroids: np.ndarray) -> tuple[np.ndarray, n
     soon as its sum is strictly above that, so all that tie with the best stay in.
     """
     width = vectors.shape[1]
+    largest = _largest_difference(width)
+
+    def squares(differences: np.ndarray) -> np.ndarray:
+        if differences.dtype != object:
+            differences.clip(-largest, largest, out=differences)
+        return np.einsum("ij,ij->i", differences, differences)
+
     ends = [end for end in (1 << power for power in range(width.bit_length())) if end >= min(FIRST_STAGE, width)]
-    coarse = np.stack([_squares(vectors[:, : ends[0]] - centroid[: ends[0]]) for centroid in centroids], 1)
+    coarse = np.stack([squares(vectors[:, : ends[0]] - centroid[: ends[0]]) for centroid in centroids], 1)
     leaders = coarse.argmin(1)
-    bar = _squares(vectors - centroids[leaders])
+    bar = squares(vectors - centroids[leaders])
 
     vector_no, centroid_no = np.nonzero((coarse <= bar[:, None]) & (np.arange(len(centroids)) != leaders[:, None]))
     sums = coarse[vector_no, centroid_no]
     for start, end in itertools.pairwise(ends):
-        sums = sums + _squares(vectors[vector_no, start:end] - centroids[centroid_no, start:end])
+        sums = sums + squares(vectors[vector_no, start:end] - centroids[centroid_no, start:end])
         alive = sums <= bar[vector_no]
         vector_no, centroid_no, sums = vector_no[alive], centroid_no[alive], sums[alive]
     return np.append(np.arange(len(vectors)), vector_no), np.append(leaders, centroid_no), np.append(bar, sums)
@@ -66,5 +82,14 @@ def _by_sign_changes(width: int) -> list[int]:
     return [int(f"{changes ^ changes >> 1:0{n_bits}b}"[::-1], 2) for changes in range(width)]
 
 
-def _squares(differences: np.ndarray) -> np.ndarray:
-    return np.einsum("ij,ij->i", differences, differences)
+def _largest_difference(width: int) -> int:
+    return math.isqrt(2**62 // width)
+
+
+def _winners(vectors: np.ndarray, centroids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    vector_no, centroid_no, sums = finalists(vectors, centroids)
+    lowest, first = sums[: len(vectors)].copy(), np.full(len(vectors), len(centroids))
+    np.minimum.at(lowest, vector_no, sums)
+    best = sums == lowest[vector_no]
+    np.minimum.at(first, vector_no[best], centroid_no[best])
+    return first, lowest

@@ -12,6 +12,9 @@ from basketcast.llm import hadamard
 from basketcast.llm.clustering import Clustering, Grid, cluster_embeddings
 from basketcast.session import small_table
 
+# Vectors of all this and of all its negative are as far apart as 64 bits can say.
+EDGE = math.isqrt(2**61 // 64) / 1024
+
 
 def embeddings(spark, vectors):
     rows = [{"vec_id": vec_id, "embedding": vector} for vec_id, vector in vectors]
@@ -63,18 +66,29 @@ def test_an_empty_table_has_no_clusters(spark):
     assert clustering.assignments(embeddings(spark, [(1, [0.5] * 64)])).collect() == []
 
 
-def test_components_are_exact_up_to_the_reach_of_the_grid(spark):
-    edge = Grid().reach / 1024
-    far_apart = [(1, [edge] * 64), (2, [-edge] * 64)]
+def test_distances_are_exact_as_long_as_they_fit_into_64_bits(spark):
+    far_apart = [(1, [EDGE] * 64), (2, [-EDGE] * 64)]
     found = cluster_embeddings(embeddings(spark, far_apart), 1, rounds=0).assignments()
     assert sorted(map(tuple, found.collect())) == by_hand(far_apart, 1, 0, 0)[0]
     with pytest.raises(PythonException, match="need a lower scale"):
         cluster_embeddings(embeddings(spark, [(1, [1e30] * 64)]))
+    with pytest.raises(OverflowError, match="need a lower scale"):
+        hadamard.nearest(hadamard.transform(np.full((1, 64), 2**29)), np.zeros((1, 64), np.int64))
+
+
+def test_outliers_among_ordinary_vectors_are_clustered_exactly(spark):
+    points = np.random.default_rng(4).normal(0, 0.3, (50, 64))
+    points[7, 3], points[8, 60], points[9] = 2e6, -1e6, 1e5
+    vectors = list(enumerate(points.tolist()))
+    clustering = cluster_embeddings(embeddings(spark, vectors), 4, rounds=0)
+    for rounds in (0, 2):
+        found, (assigned, _) = clustering.after(rounds), by_hand(vectors, 4, rounds, 0)
+        assert sorted(map(tuple, found.assignments().collect())) == assigned
+        assert found.clusters().first().inertia == sum(distance for *_, distance in assigned)
 
 
 def test_an_inertia_beyond_64_bits_is_refused_instead_of_wrapping_around(spark):
-    edge = Grid().reach / 1024
-    far_apart = embeddings(spark, enumerate([[edge] * 64, [-edge] * 64] * 128)).coalesce(1)
+    far_apart = embeddings(spark, enumerate([[EDGE] * 64, [-EDGE] * 64] * 128)).coalesce(1)
     with pytest.raises(OverflowError, match="inertia does not fit"):
         cluster_embeddings(far_apart, 1, rounds=0).clusters()
 
