@@ -39,7 +39,7 @@ def restore(docs: DataFrame, key: str, kinds: Collection[str] = KINDS) -> DataFr
     """Undo ``pseudonymize`` with the same key.
 
     Values return as they were written, with two exceptions: a short month name whose pseudonym is May returns in
-    full, and a card in groups of four that directly follows a fifth group can be misread.
+    full, and a card in groups of four can be misread where a fifth group, other than a year, adjoins it.
     """
     return with_fields(docs, _rewritten(F.col("text").cast("string"), Feistel(key, inverse=True), kinds))
 

@@ -162,7 +162,11 @@ def _with_luhn_digit(digits: Column) -> Column:
 
 
 def _card(value: Column, cipher: Feistel) -> Column:
-    """In a run of groups of four digits, every four in a row are tried from the left, unless they are all years."""
+    """In a run of groups of four digits, every four in a row are tried from the left, unless they are all years.
+
+    Overlapping ones can both be valid by chance. Then one that starts with a year gives way. Otherwise the first is
+    taken for the card, and what is left of the other is permuted as well, unless that is just a year.
+    """
 
     def payload(number: Column) -> Column:
         return _digits(F.left(number, F.length(number) - 1))
@@ -170,25 +174,37 @@ def _card(value: Column, cipher: Feistel) -> Column:
     def is_valid(number: Column) -> Column:
         return number.rlike(f"^(?!(?:{_YEAR}){{4}})[2-6]") & (_with_luhn_digit(payload(number)) == _digits(number))
 
+    def with_rest_hidden(gap: Column, n_groups: Column) -> Column:
+        rest = F.left(gap, 4 * n_groups)
+        moved = F.array_join(_permuted_digits(_digits(rest), 0, cipher, "card rest").cast("array<string>"), "")
+        return gap if cipher.inverse else F.when(rest.rlike(f"^(?:{_YEAR})?$"), gap).otherwise(F.overlay(gap, moved, 1))
+
     def replace(groups: Column) -> Column:
         def joined(start: Column, count: Column | int = 4) -> Column:
             return F.array_join(F.slice(groups, start, count), "")
 
-        def respell(starts: Column) -> Column:
-            def up_to_card(start: Column, place: Column) -> Column:
-                since = F.coalesce(F.get(starts, place - 1) + 4, F.lit(1))
-                card = _with_luhn_digit(_permuted_digits(payload(joined(start)), 1, cipher, "card"))
-                return F.concat_ws("", joined(since, start - since), card.cast("array<string>"))
+        def respell(cards: Column) -> Column:
+            def up_to_next(card: Column, place: Column) -> Column:
+                after, until = card["start"] + 4, F.coalesce(F.get(cards, place + 1)["start"], F.size(groups) + 4)
+                number = _with_luhn_digit(_permuted_digits(payload(joined(card["start"])), 1, cipher, "card"))
+                gap = let(joined(after, until - after), lambda digits: with_rest_hidden(digits, card["rest"]))
+                return F.concat_ws("", number.cast("array<string>"), gap)
+
+            digits = F.concat_ws("", joined(F.lit(1), cards[0]["start"] - 1), F.transform(cards, up_to_next))
+            return F.when(F.size(cards) > 0, _laid_out(_characters(digits), value))
 
-            digits = F.overlay(F.array_join(groups, ""), F.array_join(F.transform(starts, up_to_card), ""), 1)
-            return F.when(F.size(starts) > 0, _laid_out(_characters(digits), value))
+        def take(cards: Column, start: Column) -> Column:
+            def with_card(earlier: Column, first: Column) -> Column:
+                return F.array_append(earlier, F.struct(first.alias("start"), (start - first).alias("rest")))
 
-        def unless_overlapping(taken: Column, start: Column) -> Column:
-            return F.when(start < F.try_element_at(taken, F.lit(-1)) + 4, taken).otherwise(F.array_append(taken, start))
+            last = F.try_element_at(cards, F.lit(-1))["start"]
+            winner = F.when((start == last + 1) & F.get(groups, last - 1).rlike(_YEAR), start).otherwise(last)
+            merged = with_card(F.slice(cards, 1, F.size(cards) - 1), winner)
+            return F.when(start < last + 4, merged).otherwise(with_card(cards, start))
 
         windows = F.sequence(F.lit(1), F.greatest(F.size(groups) - 3, F.lit(1)))
         valid = F.filter(windows, lambda start: let(joined(start), is_valid))
-        return let(F.aggregate(valid, F.array().cast("array<int>"), unless_overlapping), respell)
+        return let(F.aggregate(valid, F.array().cast("array<struct<start: int, rest: int>>"), take), respell)
 
     in_fours = F.when(value.rlike(rf"^\d{{4}}{_CARD_GROUP}+$"), F.split(value, "[^0-9]"))
     return let(in_fours.otherwise(F.array(F.regexp_replace(value, "[^0-9]", ""))), replace)
