@@ -8,6 +8,7 @@ and a lost executor costs no more than its tasks.
 
 import dataclasses
 import logging
+import operator
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from typing import Any, NamedTuple
@@ -39,6 +40,8 @@ STEP_LENGTHS = 0.3 ** np.arange(12)
 ROUNDING = 1e-12
 # Gradients with more entries are added up completely on the executors.
 LARGE_GRADIENT = 1_000_000
+# These settings decide only where a run ends, so with higher values it can be taken further.
+STOP_RULE = ("max_epochs", "patience")
 
 Trainable = HabitModel | Network
 
@@ -120,6 +123,7 @@ class Trainer:
         self._context, self._sums = examples.sparkSession.sparkContext, PartialSums(examples)
         self._heads, self._settings, self._checkpoints = heads, settings, checkpoints
         self._basis = basis | dataclasses.asdict(settings)
+        self._stop_rule = [self._basis.pop(name) for name in STOP_RULE]
 
         self._penalty = np.full(heads.n_weights, settings.weight_decay + 1 / n_train)
         heads.split(self._penalty).by_product[:, :-1] += settings.shrinkage / n_train
@@ -129,15 +133,27 @@ class Trainer:
         self._position: Position | None = None
         self._memory = Memory.empty(heads.n_weights)
         self.progress = Progress(settings.learning_rate)
+        self._n_stored_epochs = 0
 
     def restore(self) -> None:
-        """Go on from the latest checkpoint, if it comes from the same inputs and settings."""
-        manifest = self._checkpoints.latest()
-        if manifest and manifest["basis"] == self._basis:
-            arrays = unpack(self._checkpoints.files.read(self._state_path(manifest["version"])))
+        """Go on from the latest checkpoint, if it comes from the same inputs and settings, or a stricter stop rule."""
+        manifest = self._checkpoints.latest() or {}
+        if manifest.get("basis") == self._basis and all(map(operator.le, manifest["stop_rule"], self._stop_rule)):
+            self.kept_weights, *arrays = unpack(self._checkpoints.files.read(self._state_path(manifest["version"])))
             self._memory, self._position = Memory(*arrays[:2]), Position(*arrays[2:7], Curvature(*arrays[7:]))
-            self.kept_weights, self.progress = self._position.weights, Progress(**manifest["progress"])
-            log.info("resuming after epoch %d", len(self.progress.history))
+            self.progress = Progress(**manifest["progress"])
+            self._n_stored_epochs = len(self.progress.history)
+            log.info("resuming after epoch %d", self._n_stored_epochs)
+
+    def save_checkpoint(self) -> None:
+        """Store the run as it stands, with the weights to keep, unless its last epoch is stored already."""
+        if len(self.progress.history) > self._n_stored_epochs:
+            version, (*position, curvature) = self._checkpoints.unused(), self._position
+            state = pack([self.kept_weights, *self._memory, *position, *curvature])
+            self._checkpoints.files.create(self._state_path(version), state)
+            origin = {"basis": self._basis, "stop_rule": self._stop_rule}
+            self._checkpoints.finish(version, origin | {"progress": dataclasses.asdict(self.progress)})
+            self._n_stored_epochs = len(self.progress.history)
 
     def epochs(self) -> Iterator[dict[str, Any]]:
         """Train and validate until the run is finished, yielding each epoch's metrics.
@@ -151,7 +167,7 @@ class Trainer:
             if gained or len(self.progress.history) == 1 or not reached.val_tally[0]:
                 self.kept_weights = reached.weights
             if gained:
-                self._save_checkpoint()
+                self.save_checkpoint()
             yield self.progress.history[-1]
 
     def _step(self, start: Position) -> Position:
@@ -180,11 +196,6 @@ class Trainer:
         penalised = loss + pull @ weights / 2
         return Position(weights, val_tally, train_tally, penalised, gradient + pull, Curvature(*curvature))
 
-    def _save_checkpoint(self) -> None:
-        version, (*position, curvature) = self._checkpoints.unused(), self._position
-        self._checkpoints.files.create(self._state_path(version), pack([*self._memory, *position, *curvature]))
-        self._checkpoints.finish(version, {"basis": self._basis, "progress": dataclasses.asdict(self.progress)})
-
     def _state_path(self, version: str) -> str:
         return f"{self._checkpoints.path}/{version}/state.npz"
 

@@ -56,8 +56,9 @@ def train_model(
     ``weights_path``, or else those of ``Network.reservoir``. With a ``bundle_path``, the habit model that is stored
     there is trained on, with its own scaler; the vocabulary may have grown since.
 
-    ``pause_after`` ends this call after that many epochs, for a run that must fit a time slot. With
-    ``resume``, a paused or failed run goes on from its latest checkpoint.
+    ``pause_after`` ends this call after that many epochs, for a run that must fit a time slot. With ``resume``, a
+    paused run goes on where it stood, and a failed one from its latest gain. A finished run is taken further if
+    ``max_epochs`` or ``patience`` have been raised.
     """
     sequences, vocabulary = read_table(spark, sequences_path), Vocabulary(read_table(spark, vocabulary_path))
     former = _continuable(Bundle.load(spark, bundle_path), vocabulary) if bundle_path else None
@@ -91,6 +92,7 @@ def train_model(
         trainer.restore()
     for epoch in itertools.islice(trainer.epochs(), pause_after):
         log.info("epoch %(epoch_no)d: train loss %(train_loss).4f, val loss %(val_loss)s, top-5 %(val_top5)s", epoch)
+    trainer.save_checkpoint()
     epochs = _epoch_table(spark, trainer.progress, n_train, n_val)
     if not trainer.progress.is_finished(settings):
         return TrainingRun(epochs, None)
@@ -112,13 +114,14 @@ def train_from_lines(
     settings: TrainSettings = TRAIN_DEFAULTS,
     data_settings: DataSettings = DATA_DEFAULTS,
     resume: bool = False,
+    pause_after: int | None = None,
 ) -> TrainingRun:
     """The whole way from raw lines: orders, scaler, sequences and vocabulary, then ``train_model``."""
     tables = Prepared(spark, output)
     prepare_orders(spark, lines_path, output, data_settings, resume)
     prepare_sequences(spark, tables.orders.path, output, data_settings, resume)
     paths = tables.sequences.path, tables.vocabulary.path, tables.scaler.path
-    return train_model(spark, *paths, output, settings, data_settings, resume)
+    return train_model(spark, *paths, output, settings, data_settings, resume, pause_after)
 
 
 def _continuable(bundle: Bundle, vocabulary: Vocabulary) -> Bundle:

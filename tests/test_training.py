@@ -16,7 +16,7 @@ from basketcast.models.heads import Curvature, Heads
 from basketcast.models.network import Network
 from basketcast.models.partial_sums import PartialSums, as_lists
 from basketcast.models.quasi_newton import Memory
-from basketcast.models.training import Progress
+from basketcast.models.training import Progress, Trainer
 from basketcast.operators.run_history import select_best_epochs
 from basketcast.operators.scaling import Scaler
 from basketcast.operators.sequences import build_sequences
@@ -120,8 +120,15 @@ def test_a_resumed_run_equals_an_uninterrupted_one(spark, planted, tmp_path):
     def train(name, **options):
         return train_model(spark, *planted, None, f"{tmp_path}/{name}", QUICK, SHAPE, **options)
 
-    straight, paused = train("straight"), train("resumed", pause_after=3)
+    def step_or_fail(trainer, start):
+        if len(trainer.progress.history) == 3:
+            raise InterruptedError("made-up failure")
+        return step(trainer, start)
+
+    straight, paused, step = train("straight"), train("paused", pause_after=3), Trainer._step
     assert (paused.bundle, paused.epochs.count()) == (None, 3)
+    with mock.patch.object(Trainer, "_step", step_or_fail), pytest.raises(InterruptedError):
+        train("resumed")
     restored = train("resumed", resume=True, pause_after=0)
     assert restored.epochs.count() == paused.epochs.where("is_best").first().epoch_no
     resumed = train("resumed", resume=True)
@@ -131,6 +138,23 @@ def test_a_resumed_run_equals_an_uninterrupted_one(spark, planted, tmp_path):
     assert resumed.bundle.fit_settings == dataclasses.asdict(QUICK)
 
 
+def test_time_slots_shorter_than_the_patience_reach_the_end_and_a_run_can_be_taken_further(spark, planted, tmp_path):
+    def train(name, patience, **options):
+        settings = dataclasses.replace(QUICK, max_epochs=20, patience=patience)
+        with mock.patch.object(Trainer, "_step", autospec=True, side_effect=Trainer._step) as steps:
+            run = train_model(spark, *planted, None, f"{tmp_path}/{name}", settings, SHAPE, resume=True, **options)
+        return run, steps.call_count
+
+    straight, n_epochs = train("straight", 3)
+    finished = [train("slots", 2, pause_after=1)[0].bundle is not None for _ in range(n_epochs - 1)]
+    assert finished == [False] * (n_epochs - 2) + [True]
+    extended, n_steps = train("slots", 3)
+    assert n_steps == 1
+    assert_same_rows(extended.epochs, straight.epochs)
+    assert np.array_equal(extended.bundle.model.weights, straight.bundle.model.weights)
+    assert train("slots", 1)[1] == n_epochs - 2
+
+
 @pytest.mark.parametrize("settings", [TrainSettings(), ATTENTION_SETTINGS])
 def test_the_learning_rate_halves_on_a_plateau_and_a_zero_rate_is_no_gain(settings):
     progress = Progress(learning_rate=1.0)
