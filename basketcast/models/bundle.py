@@ -1,14 +1,20 @@
 """A model together with everything that is needed to use it, stored and replaced as one unit."""
 
 import dataclasses
+import uuid
 from dataclasses import dataclass, field
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from basketcast.columns import PAD_NO
 from basketcast.models.habit import HabitModel
 from basketcast.models.linear import LinearModel
 from basketcast.models.network import Network
+from basketcast.models.rankings import LABEL_TYPES
+from basketcast.operators.evaluation import with_other_losses
+from basketcast.operators.samples import with_label
 from basketcast.operators.scaling import Scaler
 from basketcast.operators.sequences import latest_histories
 from basketcast.operators.vocabulary import Vocabulary
@@ -20,7 +26,10 @@ _MODEL_CLASSES = {model.kind: model for model in (HabitModel, LinearModel, Netwo
 
 @dataclass(frozen=True)
 class Bundle:
-    """A model, its vocabulary and scaler, the settings it was made with, and its metric history."""
+    """A model, its vocabulary and scaler, the settings it was made with, and its metric history.
+
+    Its ``edition`` is the same only when the same stored model is loaded again.
+    """
 
     model: HabitModel | LinearModel | Network
     vocabulary: Vocabulary
@@ -28,16 +37,30 @@ class Bundle:
     settings: DataSettings = DATA_DEFAULTS
     fit_settings: dict[str, Any] = field(default_factory=dict)
     history: list[dict[str, Any]] = field(default_factory=list)
+    edition: str = field(default_factory=lambda: uuid.uuid4().hex)
 
     def predict(self, histories: DataFrame) -> DataFrame:
         """Add the model's ``logits``, ``top_products`` and scaled estimates to sequences or latest histories."""
         return self.model.predict(histories, self.vocabulary, self.settings.slots)
 
+    def rank(self, histories: DataFrame) -> DataFrame:
+        """``predict`` without the logits, so that nothing grows as wide as the catalogue."""
+        return self.model.rank(histories, F.lit(PAD_NO), self.vocabulary, self.settings.slots).drop(*LABEL_TYPES)
+
+    def judge(self, sequences: DataFrame) -> DataFrame:
+        """``rank``, with the ``label_no``, ``label_rank`` and losses of ``evaluation.judge``."""
+        labelled = with_label(sequences, self.vocabulary)
+        return with_other_losses(self.model.rank(labelled, F.col("label_no"), self.vocabulary, self.settings.slots))
+
     def predict_next(self, orders: DataFrame) -> DataFrame:
-        """``predict`` for the newest history of every customer who has a full one."""
+        """``predict`` for the ``latest_histories``."""
+        return self.predict(self.latest_histories(orders))
+
+    def latest_histories(self, orders: DataFrame) -> DataFrame:
+        """The newest history of every customer who has a full one, as the model reads it."""
         if self.scaler is None:
             raise ValueError("this bundle has no scaler, so it can only score sequences that are scaled already")
-        return self.predict(latest_histories(orders, self.scaler, self.settings.history_len))
+        return latest_histories(orders, self.scaler, self.settings.history_len)
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Store the bundle as the newest version at ``path``."""
@@ -67,4 +90,5 @@ class Bundle:
             DataSettings(**manifest["settings"]),
             manifest["fit_settings"],
             manifest["history"],
+            folder,
         )

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from basketcast.models.network import check_model_size
 from basketcast.models.newton import Problem
 from basketcast.models.partial_sums import as_lists, as_matrix
+from basketcast.models.rankings import LABEL_TYPES
 
 TOLERANCE = 1e-3
 
@@ -49,6 +50,32 @@ class Chooser:
 
         return all_logits(seen, habits)
 
+    def judged(self, seen: Column, habits: Column, label: Column) -> dict[str, Column]:
+        """The ``label_rank`` and ``product_loss`` that the logits would give, worked out from the history alone."""
+        catalogue, weights = self._catalogue, (self.share_weight, self.habit_weights)
+
+        def order(logits: np.ndarray, numbers: np.ndarray) -> np.ndarray:
+            """Complex numbers compare by their real part first, so these run by falling logit and then by number."""
+            return -logits + 1j * numbers
+
+        @F.arrow_udf("label_rank int, product_loss double")
+        def judge(seen: pa.Array, habits: pa.Array, label: pa.Array) -> pa.Array:
+            (log_shares, commonest_first, _), labels = catalogue.value, label.to_numpy()
+            rows, products, raised = _seen_logits(seen, habits, log_shares, *weights)
+            per_row = functools.partial(np.bincount, rows, minlength=len(labels))
+            logit, is_label = log_shares[labels], products == labels[rows]
+            logit[rows[is_label]] = raised[is_label]
+            mass = np.maximum(1 - per_row(np.exp(log_shares[products])), 0) + per_row(np.exp(raised))
+
+            own = order(logit, labels)
+            by_share = np.searchsorted(order(log_shares[commonest_first], commonest_first), own)
+            were_ahead, are_ahead = (per_row(order(at, products) < own[rows]) for at in (log_shares[products], raised))
+            ranks = np.int32(1 + by_share - were_ahead + are_ahead)
+            return pa.StructArray.from_arrays([ranks, np.log(mass) - logit], list(LABEL_TYPES))
+
+        verdict = judge(seen, habits, label)
+        return {name: verdict[name] for name in LABEL_TYPES}
+
     def best(self, seen: Column, habits: Column, k: int) -> Column:
         """The ``k`` likeliest products as an array of ``(product_no, probability)``, ties to the lower number.
 

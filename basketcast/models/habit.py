@@ -7,6 +7,7 @@ follow. The last basket enters as a short random projection, so the weights grow
 import dataclasses
 import functools
 import json
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,6 +20,7 @@ from basketcast.functions.baskets import array_sum
 from basketcast.models.features import with_features
 from basketcast.models.heads import FEATURE_TYPES, OUTPUT_SCHEMA, Heads, as_predictions
 from basketcast.models.partial_sums import pack, unpack
+from basketcast.models.rankings import RANKING_SCHEMA
 from basketcast.operators.projection import with_column_once
 from basketcast.operators.samples import SLOTS, visible_history
 from basketcast.operators.vocabulary import Vocabulary
@@ -61,14 +63,15 @@ class HabitModel:
 
     def predict(self, histories: DataFrame, vocabulary: Vocabulary, slots: int = SLOTS) -> DataFrame:
         """Add ``logits``, ``top_products`` and the three estimates."""
-        heads, shipped = self.heads, self._shipped_weights
 
-        @F.arrow_udf(OUTPUT_SCHEMA)
-        def score(features: pa.Array) -> pa.Array:
-            return as_predictions(*heads.predict(shipped.value, pa.RecordBatch.from_struct_array(features)))
+        def in_full(heads: Heads, weights: np.ndarray, batch: pa.RecordBatch) -> pa.Array:
+            return as_predictions(*heads.predict(weights, batch))
 
-        described = with_column_once(self.describe(histories, vocabulary, slots), "scored", F.struct(*FEATURE_TYPES))
-        return described.withColumn("scored", score("scored")).select(*histories.columns, "scored.*")
+        return self._apply(histories, vocabulary, slots, in_full, OUTPUT_SCHEMA)
+
+    def rank(self, histories: DataFrame, label: Column, vocabulary: Vocabulary, slots: int = SLOTS) -> DataFrame:
+        """``predict`` with the rank and loss of ``label`` in place of the logits."""
+        return self._apply(histories, vocabulary, slots, Heads.rank, RANKING_SCHEMA, label.alias("label_no"))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "HabitModel":
@@ -85,6 +88,25 @@ class HabitModel:
         files.create(f"{path}/shape.json", json.dumps(shape).encode())
         files.create(f"{path}/weights.npz", pack([self.weights]))
 
+    def _apply(
+        self,
+        histories: DataFrame,
+        vocabulary: Vocabulary,
+        slots: int,
+        run: Callable[[Heads, np.ndarray, pa.RecordBatch], pa.Array],
+        schema: str,
+        *more: Column,
+    ) -> DataFrame:
+        heads, shipped = self.heads, self._shipped_weights
+
+        @F.arrow_udf(schema)
+        def score(features: pa.Array) -> pa.Array:
+            return run(heads, shipped.value, pa.RecordBatch.from_struct_array(features))
+
+        inputs = F.struct(*FEATURE_TYPES, *more)
+        described = with_column_once(self.describe(histories, vocabulary, slots), "scored", inputs)
+        return described.withColumn("scored", score("scored")).select(*histories.columns, "scored.*")
+
     @functools.cached_property
     def _shipped_weights(self) -> Broadcast:
         return SparkSession.active().sparkContext.broadcast(self.weights)

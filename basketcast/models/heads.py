@@ -15,9 +15,10 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from basketcast.columns import ESTIMATES, TOP_PRODUCTS, UNLISTED_NO
+from basketcast.columns import ESTIMATES, UNLISTED_NO
 from basketcast.functions.scores import LOSS_WEIGHTS
 from basketcast.models.partial_sums import as_lists, as_matrix
+from basketcast.models.rankings import as_rankings, best_products, reduce_logits
 
 FEATURE_TYPES = {"context": "array<float>", "seen": "array<int>", "habits": "array<float>", "sizes": "array<float>"}
 OUTPUT_TYPES = {"logits": "array<double>", "top_products": "array<bigint>", **dict.fromkeys(ESTIMATES, "double")}
@@ -105,6 +106,11 @@ class Heads:
         logits, estimates = self._outputs(flat, self._features(batch))
         return logits, np.maximum(estimates, self.floor)
 
+    def rank(self, flat: np.ndarray, batch: pa.RecordBatch) -> pa.StructArray:
+        """The rankings of a batch of features with ``label_no``, portion by portion."""
+        parts = [reduce_logits(*self.predict(flat, some), some["label_no"].to_numpy()) for some in self.portions(batch)]
+        return as_rankings(*map(np.concatenate, zip(*parts)))
+
     def tally(self, flat: np.ndarray, batch: pa.RecordBatch) -> np.ndarray:
         """The samples of a batch with ``label_no`` and ``targets``, their summed loss and their hits at 5 and 10."""
         return _judge(*self.predict(flat, batch), batch)[0]
@@ -175,7 +181,7 @@ class Heads:
 
 def as_predictions(logits: np.ndarray, estimates: np.ndarray) -> pa.StructArray:
     """A batch's outputs in the ``OUTPUT_TYPES``; equal logits rank by product number."""
-    best = np.argsort(-logits, stable=True)[:, :TOP_PRODUCTS]
+    best = best_products(logits)
     return pa.StructArray.from_arrays([as_lists(logits), as_lists(best), *estimates.T], list(OUTPUT_TYPES))
 
 

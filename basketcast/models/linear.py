@@ -69,10 +69,11 @@ class LinearModel:
     def outputs(self) -> dict[str, Column]:
         """``logits`` and the estimates, as far as the model has them, computed from its features."""
         outputs = {"logits": self.chooser.logits(F.col("seen"), F.col(self.recipe.habits))} if self.chooser else {}
-        for name, line in self.lines.items():
-            low, high = map(F.lit, self.ranges[name])
-            outputs[name] = F.least(F.greatest(line.estimate(F.col(self.recipe.sizes)), low), high)
-        return outputs
+        return outputs | self._estimates()
+
+    def judged(self, label: Column) -> dict[str, Column]:
+        """``outputs`` with the rank and loss of ``label`` in place of the logits."""
+        return self._estimates() | self.chooser.judged(F.col("seen"), F.col(self.recipe.habits), label)
 
     def best(self) -> Column:
         """The likeliest products with their probabilities, computed from its features."""
@@ -90,6 +91,14 @@ class LinearModel:
         """``apply`` for sequences or latest histories."""
         return self.apply(with_features(histories, vocabulary, [self.recipe.input_set], slots))
 
+    def rank(self, histories: DataFrame, label: Column, vocabulary: Vocabulary, slots: int = SLOTS) -> DataFrame:
+        """``predict`` with the rank and loss of ``label`` in place of logits and probabilities."""
+        if self.chooser is None:
+            raise ValueError("this model has only estimates, so it ranks no products")
+        outputs = {"top_products": self.best()["product_no"], **self.judged(label)}
+        described = with_features(histories, vocabulary, [self.recipe.input_set], slots)
+        return described.withColumns(outputs).select(*histories.columns, *outputs)
+
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "LinearModel":
         """Read what ``save`` wrote."""
@@ -102,6 +111,13 @@ class LinearModel:
         """Write the model to a new folder."""
         Files(spark, path).create(f"{path}/weights.json", json.dumps(dataclasses.asdict(self)).encode())
 
+    def _estimates(self) -> dict[str, Column]:
+        estimates = {}
+        for name, line in self.lines.items():
+            low, high = map(F.lit, self.ranges[name])
+            estimates[name] = F.least(F.greatest(line.estimate(F.col(self.recipe.sizes)), low), high)
+        return estimates
+
 
 def store_examples(
     sequences: DataFrame, vocabulary: Vocabulary, recipes: Sequence[Recipe], slots: int = SLOTS

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketcast.columns import PAD_NO
@@ -24,6 +24,7 @@ from basketcast.models.attention import (
 )
 from basketcast.models.heads import FEATURE_TYPES, OUTPUT_SCHEMA, Heads, as_predictions
 from basketcast.models.partial_sums import as_lists, as_matrix
+from basketcast.models.rankings import RANKING_SCHEMA, as_rankings, reduce_logits
 from basketcast.operators.batching import SAMPLE_SORT
 from basketcast.operators.samples import SLOTS, visible_history
 from basketcast.operators.vocabulary import Vocabulary
@@ -120,6 +121,14 @@ class Network:
         """Add ``logits``, ``top_products`` and the three estimates, computed in double precision."""
         return self._apply(histories, vocabulary, slots, ForwardPass.outputs, as_predictions, OUTPUT_SCHEMA)
 
+    def rank(self, histories: DataFrame, label: Column, vocabulary: Vocabulary, slots: int = SLOTS) -> DataFrame:
+        """``predict`` with the rank and loss of ``label`` in place of the logits."""
+
+        def reduced(net: ForwardPass, products: np.ndarray, totals: np.ndarray, labels: np.ndarray) -> list[np.ndarray]:
+            return reduce_logits(*net.outputs(products, totals), labels)
+
+        return self._apply(histories, vocabulary, slots, reduced, as_rankings, RANKING_SCHEMA, label)
+
     def describe(self, histories: DataFrame, vocabulary: Vocabulary, slots: int = SLOTS) -> DataFrame:
         """Add what the four output layers read, as the features of ``Heads``."""
 
@@ -149,29 +158,31 @@ class Network:
         histories: DataFrame,
         vocabulary: Vocabulary,
         slots: int,
-        run: Callable[[ForwardPass, np.ndarray, np.ndarray], list[np.ndarray]],
+        run: Callable[..., list[np.ndarray]],
         as_struct: Callable[..., pa.Array],
         schema: str,
+        *more: Column,
     ) -> DataFrame:
         n_products, layout, shipped = self.layout["embedding"][0], self.layout, self._shipped_weights
         if n_products != vocabulary.size:
             raise ValueError(f"the network knows {n_products} products but the vocabulary lists {vocabulary.size}")
 
         @F.arrow_udf(schema)
-        def score(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        def score(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
             net = ForwardPass(shipped.value.astype(np.float64), layout)
-            for product_slots, step_totals in batches:
+            for product_slots, step_totals, *others in batches:
                 totals = as_matrix(step_totals).astype(np.float64)
                 products = as_matrix(product_slots).reshape(*totals.shape, -1)
-                chunks = [slice(start, start + SCORING_BATCH) for start in range(0, len(totals), SCORING_BATCH)]
-                yield as_struct(*map(np.concatenate, zip(*(run(net, products[at], totals[at]) for at in chunks))))
+                cuts = range(SCORING_BATCH, len(totals), SCORING_BATCH)
+                chunks = zip(*(np.split(np.asarray(values), cuts) for values in (products, totals, *others)))
+                yield as_struct(*map(np.concatenate, zip(*(run(net, *chunk) for chunk in chunks))))
 
         encoded = vocabulary.encode(histories, product_slots=visible_history(histories, slots))
         if set(SAMPLE_SORT) <= set(histories.columns):
             # Overlapping windows are much cheaper to score when they meet in one batch.
             encoded = encoded.sortWithinPartitions(*SAMPLE_SORT)
         product_slots = F.flatten(F.transform("product_slots", lambda basket: pad_to(basket, slots, "int")))
-        scored = encoded.withColumn("scored", score(product_slots, F.col("hist_total_qty").cast("array<float>")))
+        scored = encoded.withColumn("scored", score(product_slots, F.col("hist_total_qty").cast("array<float>"), *more))
         return scored.select(*histories.columns, "scored.*")
 
     @functools.cached_property

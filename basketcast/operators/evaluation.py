@@ -23,7 +23,20 @@ def judge(predictions: DataFrame) -> DataFrame:
     """Add ``label_rank`` and the ``LOSSES`` to predictions that carry ``label_no`` and their targets."""
     logits, label = F.col("logits"), F.col("label_no")
     ranked = {"label_rank": label_rank(logits, label), "product_loss": cross_entropy(logits, label)}
-    return _with_other_losses(predictions.withColumns(ranked))
+    return with_other_losses(predictions.withColumns(ranked))
+
+
+def with_other_losses(predictions: DataFrame) -> DataFrame:
+    """Add the rest of the ``LOSSES`` to predictions that have their ``product_loss`` and their targets."""
+    error = {name: F.col(name).cast("double") - F.col(target) for name, target in ESTIMATES.items()}
+    parts = predictions.withColumns(
+        {
+            "quantity_loss": huber(error["pred_total_qty"]),
+            "skus_loss": squared(error["pred_num_skus"]),
+            "days_loss": squared(error["pred_days"]),
+        }
+    )
+    return parts.withColumn("total_loss", sum(weight * F.col(name) for name, weight in LOSS_WEIGHTS.items()))
 
 
 def judge_logged(scores: DataFrame, sequences: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -204,7 +217,7 @@ def judge_history_baseline(sequences: DataFrame, vocabulary: Vocabulary, slots:
             "pred_days": array_mean(gaps),
         }
     )
-    return _with_other_losses(predicted.drop("own", "seen"))
+    return with_other_losses(predicted.drop("own", "seen"))
 
 
 def _n_samples() -> Column:
@@ -213,15 +226,3 @@ def _n_samples() -> Column:
 
 def _hits() -> list[Column]:
     return [F.count_if(F.col("label_rank") <= k).alias(f"hits_{k}") for k in (5, 10)]
-
-
-def _with_other_losses(predictions: DataFrame) -> DataFrame:
-    error = {name: F.col(name).cast("double") - F.col(target) for name, target in ESTIMATES.items()}
-    parts = predictions.withColumns(
-        {
-            "quantity_loss": huber(error["pred_total_qty"]),
-            "skus_loss": squared(error["pred_num_skus"]),
-            "days_loss": squared(error["pred_days"]),
-        }
-    )
-    return parts.withColumn("total_loss", sum(weight * F.col(name) for name, weight in LOSS_WEIGHTS.items()))

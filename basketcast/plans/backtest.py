@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from basketcast.columns import TEST, TRAIN, UNLISTED_NO, within_split
 from basketcast.models.bundle import Bundle
 from basketcast.models.linear import Recipe, fit_linear_models, store_examples
-from basketcast.operators.evaluation import hit_rates, judge
+from basketcast.operators.evaluation import hit_rates, with_other_losses
 from basketcast.operators.orders import with_basket_measures
 from basketcast.operators.scaling import Scaler, fit_scaler
 from basketcast.operators.sequences import cut_windows, rescale_sequences, select_series_columns
@@ -75,7 +75,7 @@ def _retrain_and_judge(
 
     train, test = (examples.where(F.col("split") == split) for split in (TRAIN, TEST))
     commonest = train.groupBy("label_no").count().orderBy(F.desc("count"), "label_no").take(5)
-    figures = judge(test.withColumns(model.outputs())).agg(
+    figures = with_other_losses(test.withColumns(model.judged(F.col("label_no")))).agg(
         F.count_if(F.col("label_no") == UNLISTED_NO).alias("n_unknown_labels"),
         F.avg(F.col("label_no").isin([row.label_no for row in commonest]).cast("int")).alias("baseline_rate_5"),
         F.avg("total_loss").alias("total_loss"),

@@ -10,7 +10,7 @@ from basketcast.columns import TEST, TOP_PRODUCTS, TRAIN, VAL
 from basketcast.models.bundle import Bundle
 from basketcast.models.features import INPUT_SETS
 from basketcast.models.linear import LinearModel, Recipe, fit_linear_models, store_examples
-from basketcast.operators.evaluation import LOSSES, hit_rates, judge, summarize
+from basketcast.operators.evaluation import LOSSES, hit_rates, summarize, with_other_losses
 from basketcast.operators.scaling import Scaler
 from basketcast.operators.vocabulary import Vocabulary
 from basketcast.session import small_table, temporary_tables
@@ -87,7 +87,8 @@ def compare_input_sets(
     recipes = [Recipe(input_set) for input_set in INPUT_SETS]
     examples = store_examples(sequences.where(F.col("split").isin(TRAIN, VAL)), vocabulary, recipes, settings.slots)
     models = fit_linear_models(examples, vocabulary.size, recipes)
-    judged = judge(_with_each(examples.where(F.col("split") == VAL), [model.outputs() for model in models]))
+    outputs = [model.judged(F.col("label_no")) for model in models]
+    judged = with_other_losses(_with_each(examples.where(F.col("split") == VAL), outputs))
     return summarize(judged, ["model_no"]).select(
         F.get(F.lit(list(INPUT_SETS)), "model_no").alias("input_set"),
         examples.where(F.col("split") == TRAIN).agg(F.count("*")).scalar().alias("n_train"),

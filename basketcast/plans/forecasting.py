@@ -6,14 +6,13 @@ from pyspark.sql import functions as F
 from basketcast.columns import ESTIMATES, within_split
 from basketcast.models.bundle import Bundle
 from basketcast.models.network import Network
-from basketcast.operators.evaluation import judge, summarize
+from basketcast.operators.evaluation import summarize
 from basketcast.operators.predictions import as_forecasts, with_outcomes
-from basketcast.operators.samples import with_label
 from basketcast.operators.scaling import Scaler
 from basketcast.operators.vocabulary import Vocabulary
 from basketcast.plans.incremental import merge_exports, order_table, start_order_table
 from basketcast.session import spread
-from basketcast.sources.tables import Table, read_table
+from basketcast.sources.tables import Table, edition_of, read_table
 
 
 def bundle_from_tables(
@@ -24,6 +23,7 @@ def bundle_from_tables(
         Network.from_table(read_table(spark, weights_path)),
         Vocabulary(read_table(spark, vocabulary_path)),
         Scaler.from_table(read_table(spark, scaler_path)) if scaler_path else None,
+        edition=" ".join(edition_of(spark, path) for path in (weights_path, vocabulary_path, scaler_path) if path),
     )
 
 
@@ -37,13 +37,13 @@ def score_sequences(spark: SparkSession, bundle: Bundle, sequences_path: str, ou
 
 def evaluate_bundle(spark: SparkSession, bundle: Bundle, sequences_path: str) -> DataFrame:
     """A model's losses and hit rates on every split, without storing its predictions."""
-    sequences = with_label(spread_in_runs(read_table(spark, sequences_path)), bundle.vocabulary)
-    return summarize(judge(bundle.predict(sequences)), within_split(sequences))
+    sequences = spread_in_runs(read_table(spark, sequences_path))
+    return summarize(bundle.judge(sequences), within_split(sequences))
 
 
 def forecast_orders(spark: SparkSession, bundle: Bundle, orders_path: str, output: str) -> DataFrame:
     """Store every current customer's expected next order, in real units, as ``forecasts``."""
-    predictions = bundle.predict_next(read_table(spark, orders_path))
+    predictions = bundle.rank(bundle.latest_histories(read_table(spark, orders_path)))
     return Table(spark, f"{output}/forecasts").replace(as_forecasts(predictions, bundle.vocabulary, bundle.scaler))
 
 

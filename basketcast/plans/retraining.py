@@ -67,14 +67,14 @@ def contest(sequences: DataFrame, former: Bundle, retrained: Bundle) -> DataFram
     Naming '<UNK>' is no hit here, because that would favour the model that knows fewer products.
     """
     labelled, label = with_label(sequences, retrained.vocabulary), F.col("label_no")
-    first = former.predict(labelled).select(*labelled.columns, F.col("top_products").alias("former_products"))
+    first = former.rank(labelled).select(*labelled.columns, F.col("top_products").alias("former_products"))
 
     def hits(products: str) -> Column:
         return (label != UNLISTED_NO) & F.array_contains(F.slice(products, 1, 5), label)
 
     before, after = hits("former_products"), hits("top_products")
     return (
-        retrained.predict(first)
+        retrained.rank(first)
         .groupBy("split")
         .agg(
             F.count("*").alias("n_samples"),
