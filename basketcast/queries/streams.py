@@ -3,15 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketcast.columns import TRAIN
+from basketcast.models.bundle import Bundle
+from basketcast.models.linear import Recipe
 from basketcast.operators.cleaning import select_required
 from basketcast.operators.sequences import select_series_columns
+from basketcast.plans.fitting import fit_bundle
 from basketcast.queries.data_folder import load, stored_bundle, stored_scaler, table_path
-from basketcast.session import new_work_folder
+from basketcast.session import new_work_folder, spread
 from basketcast.sources.exports import unpack_exports
 from basketcast.sources.tables import read_table
 from basketcast.streaming.lines import audit_days, ingest_exports, roll_up_orders
 from basketcast.streaming.monitoring import monitor_models
-from basketcast.streaming.orders import follow_sequences, maintain_forecasts, maintain_sequences
+from basketcast.streaming.orders import follow_sequences, maintain_forecasts, maintain_sequences, renew_forecasts
 from basketcast.streaming.running import DELIVERIES, replay
 
 
@@ -62,6 +66,17 @@ def stream_next_order_forecasts(spark: SparkSession, data_dir: str) -> DataFrame
     return read_table(spark, f"{output}/forecasts")
 
 
+def stream_forecasts_after_model_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Those forecasts once linear models, if there are train sequences to fit, have taken over the stream's state."""
+    network, output = stored_bundle(spark, data_dir), new_work_folder(spark, "forecasts")
+    replay(_orders(spark, data_dir), lambda orders: maintain_forecasts(orders, network, output))
+    sequences = spread(load(spark, data_dir, "stored_sequences").where(F.col("split") == TRAIN), "sample_id")
+    if not sequences.isEmpty():
+        fit_bundle(sequences, network.vocabulary, network.scaler, f"{output}/bundle", Recipe())
+        renew_forecasts(spark, Bundle.load(spark, f"{output}/bundle"), output)
+    return read_table(spark, f"{output}/forecasts")
+
+
 def stream_model_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's weekly loss and hit rates after all its predictions have streamed in."""
     paths = [table_path(data_dir, name) for name in ("stored_sequences", "product_vocab")]

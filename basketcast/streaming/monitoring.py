@@ -1,5 +1,6 @@
 """The streaming job that watches the quality of models in use."""
 
+import datetime
 import functools
 from typing import Any
 
@@ -25,13 +26,19 @@ MEANS = ("total_loss", "hit_rate_5", "hit_rate_10")
 
 
 def monitor_models(
-    scores: DataFrame, sequences_path: str, vocabulary_path: str, output: str, interval: Interval = None
+    scores: DataFrame,
+    sequences_path: str,
+    vocabulary_path: str,
+    output: str,
+    interval: Interval = None,
+    retries_within: datetime.timedelta | None = None,
 ) -> StreamingQuery:
     """Keep ``weekly_metrics`` current: each model's loss and hit rates by the week of the predicted order.
 
     The true values of the sequences are encoded once into ``labels``, and again only if the job starts with
     other sequences or another vocabulary. A batch looks up those of its own samples, and no others are shuffled.
     A retry can repeat a prediction at any later time, so the state store keeps the keys of all that were counted.
+    A stream that is first started with ``retries_within`` keeps only the recent ones, and then always needs that limit.
     """
     spark = scores.sparkSession
     labels, weekly = KeyedTable(spark, f"{output}/labels", ["sample_id"]), Table(spark, f"{output}/weekly_metrics")
@@ -55,7 +62,7 @@ def monitor_models(
         batch.apply_once(weekly, functools.partial(count_in, materialize(predictions, "predictions", spark)))
 
     successful = drop_failed(scores).select(*SCORE_KEY, "logits", *ESTIMATES)
-    return start(first_per_key(successful, SCORE_KEY), output, update, interval)
+    return start(first_per_key(successful, SCORE_KEY, retries_within), output, update, interval)
 
 
 def _pooled(weeks: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 import functools
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -25,7 +25,7 @@ from basketcast.session import materialize
 from basketcast.sources.dated import DatedTable
 from basketcast.sources.tables import Table
 from basketcast.streaming.running import Interval, MicroBatch, start
-from basketcast.streaming.state import newest_per_key
+from basketcast.streaming.state import newest_per_key, remembered_after
 
 
 def maintain_sequences(
@@ -89,18 +89,20 @@ def maintain_forecasts(orders: DataFrame, bundle: Bundle, output: str, interval:
 
     The state store remembers each customer's order count and no more than one history of orders. It also tells in
     which period a customer's former forecast lies, so the forecasts of long idle customers are never rewritten.
+    Only when the job is restarted with another model does it first ``renew_forecasts`` for all of them.
     """
     spark, history_len = orders.sparkSession, bundle.settings.history_len
-    forecasts = DatedTable(spark, f"{output}/forecasts", "last_hist_date")
+    renew_forecasts(spark, bundle, output)
+    forecasts = _forecast_table(spark, output)
 
     def renew(customers: DataFrame, **stamp: Any) -> None:
         histories = histories_from_recent(customers, bundle.scaler, history_len)
-        renewed = as_forecasts(bundle.predict(histories), bundle.vocabulary, bundle.scaler, carry=["n_orders"])
+        renewed = _forecast(histories, bundle)
         if forecasts.exists():
             either_day = F.explode(F.array("newest_before", "last_hist_date")).alias("last_hist_date")
             forecasts.upsert(renewed, KeySet(histories.select("customer_id", either_day)), **stamp)
         else:
-            forecasts.replace(renewed, **stamp)
+            forecasts.replace(renewed, model=bundle.edition, remembered=history_len, **stamp)
 
     def update(customers: DataFrame, batch: MicroBatch) -> None:
         # The state advances only if its batch is computed, so that happens even when the table has the batch already.
@@ -109,3 +111,32 @@ def maintain_forecasts(orders: DataFrame, bundle: Bundle, output: str, interval:
     in_order = [*ORDER_SORT, *within_split(orders)]
     remembered = newest_per_key(select_series_columns(orders), "customer_id", in_order, history_len)
     return start(remembered.withColumnRenamed("n_rows", "n_orders"), output, update, interval, mode="update")
+
+
+def renew_forecasts(spark: SparkSession, bundle: Bundle, output: str) -> bool:
+    """Replace all ``forecasts`` of a stopped ``maintain_forecasts`` if another model made them, and tell whether so.
+
+    The histories are read from the stream's state, so no order is opened. If the stream broke off within a batch,
+    the table is set back to before that batch together with the state, and the restart applies it again.
+    """
+    forecasts, history_len = _forecast_table(spark, output), bundle.settings.history_len
+    if forecasts.notes().get("remembered", history_len) != history_len:
+        raise ValueError(f"the stream in {output} does not remember histories of {history_len}; use a new output")
+    if not forecasts.exists() or forecasts.notes().get("model") == bundle.edition:
+        return False
+    batch = MicroBatch.last_finished(spark, output)
+    if batch.batch_id < 0:
+        renewed = forecasts.read().limit(0)
+    else:
+        customers = remembered_after(batch).withColumnRenamed("n_rows", "n_orders")
+        renewed = _forecast(histories_from_recent(customers, bundle.scaler, history_len), bundle)
+    forecasts.replace(renewed, model=bundle.edition, remembered=history_len, **batch.stamp_for(forecasts))
+    return True
+
+
+def _forecast_table(spark: SparkSession, output: str) -> DatedTable:
+    return DatedTable(spark, f"{output}/forecasts", "last_hist_date")
+
+
+def _forecast(histories: DataFrame, bundle: Bundle) -> DataFrame:
+    return as_forecasts(bundle.rank(histories), bundle.vocabulary, bundle.scaler, carry=["n_orders"])

@@ -28,6 +28,13 @@ class MicroBatch:
     checkpoint: str
     batch_id: int
 
+    @classmethod
+    def last_finished(cls, spark: SparkSession, output: str) -> "MicroBatch":
+        """The batch after which the stopped job in ``output``, which keeps state, will go on; -1 before the first."""
+        checkpoint = _checkpoint_of(output)
+        operators = spark.read.format("state-metadata").load(checkpoint)
+        return cls(spark, checkpoint, max((row.maxBatchId for row in operators.collect()), default=-1))
+
     def stamp_for(self, table: Table) -> dict[str, int | str]:
         """The notes that tie a write to this batch; fails if the table was filled from another checkpoint.
 
@@ -60,8 +67,9 @@ class MicroBatch:
         return Files(self.spark, self.checkpoint).read(f"{self.checkpoint}/{name}")
 
 
-def watch_parquet(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
-    """The rows of the Parquet files that arrive anywhere below ``folder``."""
+def watch_parquet(spark: SparkSession, folder: str, schema: StructType | str | None = None) -> DataFrame:
+    """The rows of the Parquet files that arrive anywhere below ``folder``; without a ``schema``, one must be there."""
+    schema = schema or spark.read.option("recursiveFileLookup", True).parquet(folder).schema
     return spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(folder)
 
 
@@ -74,7 +82,7 @@ def start(
 ) -> StreamingQuery:
     """Start a job or restart it where it stopped. Its checkpoint lives beside the tables it belongs to."""
     trigger = {"availableNow": True} if interval is None else {"processingTime": f"{interval.total_seconds()} seconds"}
-    checkpoint = f"{output}/checkpoint"
+    checkpoint = _checkpoint_of(output)
 
     @temporary_tables()
     def apply(rows: DataFrame, batch_id: int) -> None:
@@ -114,6 +122,10 @@ def replay(
         start_job(watch_parquet(spark, f"{folder}/arrived", rows.schema)).awaitTermination()
 
 
+def _checkpoint_of(output: str) -> str:
+    return f"{output}/checkpoint"
+
+
 def _period_no(rows: DataFrame, dated_by: str, n_periods: int) -> Column:
     """Numbers periods that hold about as many rows each, oldest first."""
     day, shares = F.unix_date(dated_by), [(no + 1) / n_periods for no in range(n_periods)]

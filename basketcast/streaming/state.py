@@ -4,15 +4,19 @@ A stateful operator sends all rows of a key to one task and combines nothing bef
 thin out each Arrow batch where it is read, so that a key with a large share of the rows is no hot spot.
 """
 
+import datetime
 from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import ArrayType, StructType
 
+from basketcast.streaming.running import MicroBatch
+
 Batches = Iterator[pa.RecordBatch]
 
 
@@ -61,15 +65,30 @@ def newest_per_key(
     return thinned.applyInPandasWithState(remember, output, state_schema, "update", GroupStateTimeout.NoTimeout)
 
 
-def first_per_key(stream: DataFrame, key: Sequence[str]) -> DataFrame:
-    """One row of each key, however much later it recurs. The state holds the keys and nothing else."""
+def remembered_after(batch: MicroBatch) -> DataFrame:
+    """As a table, every key's ``n_rows`` and ``recent`` rows after a finished batch of ``newest_per_key``."""
+    state = batch.spark.read.format("statestore").option("batchId", batch.batch_id).load(batch.checkpoint)
+    return state.select("key.*", "value.groupState.*")
+
+
+def first_per_key(stream: DataFrame, key: Sequence[str], within: datetime.timedelta | None = None) -> DataFrame:
+    """One row of each key, however much later it recurs. The state holds the keys and nothing else.
+
+    If keys are known to recur only ``within`` some time of their first arrival, they are forgotten after about twice
+    that, and the state stops growing. The time is that of the batches and not of the data, so no row is ever too late.
+    """
 
     def thin_out(batches: Batches) -> Batches:
         for batch in batches:
             places = pa.table(batch.select(key)).append_column("place", pa.array(np.arange(len(batch))))
             yield batch.take(places.group_by(key, use_threads=False).aggregate([("place", "min")])[-1].to_numpy())
 
-    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates(list(key))
+    thinned = stream.mapInArrow(thin_out, stream.schema)
+    if within is None:
+        return thinned.dropDuplicates(list(key))
+    delay = f"{within // datetime.timedelta(milliseconds=1)} milliseconds"
+    timed = thinned.withColumn("_arrived_at", F.current_timestamp()).withWatermark("_arrived_at", delay)
+    return timed.dropDuplicatesWithinWatermark(list(key)).drop("_arrived_at")
 
 
 def _plain(value: object) -> object:
