@@ -7,14 +7,16 @@ ordinary parameters, so grids can tune them, and are saved and loaded with the p
 from typing import Any, Self
 
 from pyspark.ml import Estimator, Model
+from pyspark.ml.evaluation import Evaluator
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsReader, DefaultParamsWritable, DefaultParamsWriter
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketcast.columns import TRAIN
+from basketcast.columns import TRAIN, VAL
 from basketcast.models.bundle import Bundle
 from basketcast.models.linear import Recipe, fit_linear_models, store_examples
+from basketcast.operators.evaluation import LOSSES, summarize
 from basketcast.operators.orders import with_basket_measures
 from basketcast.operators.samples import with_label
 from basketcast.operators.scaling import Scaler, fit_scaler
@@ -31,6 +33,8 @@ _DEFAULTS = {
     "outputCol": "features",
     "inputSet": Recipe().input_set,
     "weightDecay": Recipe().weight_decay,
+    "ranked": False,
+    "metricName": "hit_rate_5",
 }
 
 
@@ -133,8 +137,15 @@ class HistoryVectorizer(_VectorizerParams, Estimator):
         return model
 
 
-class NextOrderModel(_Stage, Model):
-    """Adds a bundle's ``logits``, ``top_products`` and scaled estimates to sequences or latest histories."""
+class _NextOrderParams(_Stage):
+    ranked = Param(Params._dummy(), "ranked", "give ranks and losses instead of logits", TypeConverters.toBoolean)
+
+
+class NextOrderModel(_NextOrderParams, Model):
+    """Adds a bundle's ``logits``, ``top_products`` and scaled estimates to sequences or latest histories.
+
+    If ``ranked``, it leaves out the logits, and adds the label's rank and the losses where the next order is known.
+    """
 
     bundle: Bundle
 
@@ -152,10 +163,12 @@ class NextOrderModel(_Stage, Model):
         self.bundle = Bundle.load(spark, path)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        return self.bundle.predict(dataset)
+        if not self.getOrDefault("ranked"):
+            return self.bundle.predict(dataset)
+        return self.bundle.judge(dataset) if "target_products" in dataset.columns else self.bundle.rank(dataset)
 
 
-class NextOrderLearner(_Stage, Estimator):
+class NextOrderLearner(_NextOrderParams, Estimator):
     """Fits the vocabulary and the linear models of all four targets on sequences."""
 
     slots = Param(Params._dummy(), "slots", "lines of a basket that are read", TypeConverters.toInt)
@@ -167,7 +180,23 @@ class NextOrderLearner(_Stage, Estimator):
         recipe, vocabulary = Recipe(*map(self.getOrDefault, ("inputSet", "weightDecay"))), _vocabulary_of(train)
         with temporary_tables():
             (model,) = fit_linear_models(store_examples(train, vocabulary, [recipe], slots), vocabulary.size, [recipe])
-        return NextOrderModel.of(Bundle(model, vocabulary, settings=DataSettings(slots=slots)))
+        return self._copyValues(NextOrderModel.of(Bundle(model, vocabulary, settings=DataSettings(slots=slots))))
+
+
+class NextOrderEvaluator(_Stage, Evaluator):
+    """Lets MLlib's validators choose by a figure of ``ranked`` predictions: of the val rows, or of all if unsplit."""
+
+    metricName = Param(Params._dummy(), "metricName", "'hit_rate_5', 'hit_rate_10' or a loss", TypeConverters.toString)
+
+    def isLargerBetter(self) -> bool:
+        return self.getOrDefault("metricName") not in LOSSES
+
+    def _evaluate(self, dataset: DataFrame) -> float:
+        rows = dataset.where(F.col("split") == VAL) if "split" in dataset.columns else dataset
+        (value,) = summarize(rows, []).select(self.getOrDefault("metricName")).first()
+        if value is None:
+            raise ValueError("there are no val sequences to judge a model by")
+        return value
 
 
 def stages_of(bundle: Bundle) -> list[Model]:

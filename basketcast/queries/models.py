@@ -14,7 +14,7 @@ from basketcast.models.stages import HistoryVectorizer, NextOrderLearner, Sequen
 from basketcast.operators.predictions import FORECAST_SCHEMA, route_demand
 from basketcast.operators.samples import with_label
 from basketcast.operators.sequences import eligible_customers
-from basketcast.plans import backtest, fitting, forecasting, retraining, training
+from basketcast.plans import backtest, cross_validation, fitting, forecasting, retraining, training
 from basketcast.plans.preparation import Prepared
 from basketcast.queries.data_folder import (
     export_folder,
@@ -51,7 +51,7 @@ def forecast_next_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 def route_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Those forecasts added up per sales route and week, for planning visits and stock."""
     bundle = stored_bundle(spark, data_dir)
-    return route_demand(bundle.predict_next(load(spark, data_dir, "stored_orders")), bundle.scaler)
+    return route_demand(bundle.rank(bundle.latest_histories(load(spark, data_dir, "stored_orders"))), bundle.scaler)
 
 
 def check_forecasts_against_new_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -153,7 +153,7 @@ def train_next_order_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame
         nothing = {"label_no": "bigint", **OUTPUT_TYPES}
         predicted = sequences.limit(0).withColumns({name: F.lit(None).cast(kind) for name, kind in nothing.items()})
     else:
-        predicted = bundle.predict(with_label(sequences, bundle.vocabulary))
+        predicted = bundle.rank(with_label(sequences, bundle.vocabulary))
     # Samples hold their targets as 32-bit floats, and those are the values that the model learned.
     targets = [F.col(name).cast("float").cast("double") for name in ESTIMATES.values()]
     return predicted.select("split", "customer_id", "seq_no", "label_no", *targets, "top_products", *ESTIMATES)
@@ -187,6 +187,12 @@ def predict_with_reloaded_pipeline(spark: SparkSession, data_dir: str) -> DataFr
     return PipelineModel.load(path).transform(orders).select(*nothing.columns)
 
 
+def cross_validate_slots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether three or ten lines of each basket predict better for customers that the model never saw."""
+    paths = [table_path(data_dir, name) for name in ("stored_sequences", "scaler_state")]
+    return cross_validation.cross_validate_slots(spark, *paths, new_work_folder(spark, "validated"))
+
+
 def _sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(load(spark, data_dir, "stored_sequences"), "sample_id")
 
