@@ -14,11 +14,15 @@ from basketcast.models.linear import Recipe
 from basketcast.operators.scaling import Scaler
 from basketcast.operators.vocabulary import Vocabulary
 from basketcast.plans import backtest, fitting, forecasting, incremental, inspection, loading, preparation, training
+from basketcast.plans.cross_validation import N_FOLDS, SLOT_COUNTS, cross_validate_slots
 from basketcast.plans.retraining import retrain_bundle
 from basketcast.session import build_session, small_table, temporary_tables
 from basketcast.settings import DataSettings, TrainSettings
 from basketcast.sources.tables import read_table
 from basketcast.streaming.lines import ingest_exports
+from basketcast.streaming.monitoring import monitor_models
+from basketcast.streaming.orders import follow_sequences, maintain_forecasts
+from basketcast.streaming.running import watch_parquet
 
 Arguments = argparse.Namespace
 
@@ -48,10 +52,12 @@ def _parser() -> argparse.ArgumentParser:
             job.add_argument(option, type=field.type, default=field.default, help=f"default: {field.default}")
         return job
 
+    train = add(_train, "lines", "output", settings=[DataSettings, TrainSettings])
+    train.add_argument("--pause-after", type=int, metavar="EPOCHS", help="stop early; go on later with --resume")
     for job in (
         add(_prepare_orders, "lines", "output", settings=[DataSettings]),
         add(_prepare, "lines", "output", settings=[DataSettings]),
-        add(_train, "lines", "output", settings=[DataSettings, TrainSettings]),
+        train,
     ):
         job.add_argument("--csv", action="store_true", help="the lines are one CSV export or a folder of them")
         job.add_argument("--resume", action="store_true", help="keep what an earlier run has finished")
@@ -66,6 +72,9 @@ def _parser() -> argparse.ArgumentParser:
     add(_index, "sequences", "output")
     add(_fetch, "sequences", "vocabulary").add_argument("customers", nargs="+", metavar="CUSTOMER")
     add(_fit, "prepared", "bundle").add_argument("--inputs", choices=INPUT_SETS, default="full")
+    validate = add(_cross_validate, "sequences", "scaler", "output")
+    validate.add_argument("--slots", type=int, nargs="+", default=SLOT_COUNTS)
+    validate.add_argument("--folds", type=int, default=N_FOLDS)
     add(_retrain, "bundle", "orders", "output").add_argument(
         "--resume", action="store_true", help="keep what an earlier run has finished"
     )
@@ -78,10 +87,22 @@ def _parser() -> argparse.ArgumentParser:
     for job in (add(_append, "exports", "output"), add(_merge, "exports", "output")):
         job.add_argument("--start-from", metavar="LINES", help="first replace the table by one made from these lines")
     add(_refresh, "scaler", "output", settings=[DataSettings])
-    add(_ingest, "exports", "output").add_argument("--every", type=float, metavar="SECONDS", help="keep watching")
+    monitor = add(_monitor, "scores", "sequences", "vocabulary", "output")
+    monitor.add_argument("--retries-within", type=_seconds, metavar="SECONDS", help="forget older predictions' keys")
+    for job in (
+        add(_ingest, "exports", "output"),
+        add(_follow_sequences, "scaler", "orders", "output", settings=[DataSettings]),
+        add(_follow_forecasts, "bundle", "orders", "output"),
+        monitor,
+    ):
+        job.add_argument("--every", type=_seconds, metavar="SECONDS", help="keep watching")
     return parser
 
 
+def _seconds(text: str) -> datetime.timedelta:
+    return datetime.timedelta(seconds=float(text))
+
+
 def _settings[T](kind: type[T], arguments: Arguments) -> T:
     return kind(**{field.name: getattr(arguments, field.name) for field in dataclasses.fields(kind)})
 
@@ -156,8 +177,9 @@ def _prepare(spark: SparkSession, arguments: Arguments) -> None:
 def _train(spark: SparkSession, arguments: Arguments) -> None:
     """Go from raw lines to a trained model in OUTPUT/bundle."""
     settings = _settings(TrainSettings, arguments), _settings(DataSettings, arguments)
-    run = training.train_from_lines(spark, _lines_path(spark, arguments), arguments.output, *settings, arguments.resume)
-    if run.bundle is None:
+    paths = _lines_path(spark, arguments), arguments.output
+    run = training.train_from_lines(spark, *paths, *settings, arguments.resume, arguments.pause_after)
+    if run.epochs.isEmpty() and arguments.pause_after != 0:
         raise SystemExit("no customer has enough train orders for a sequence; try a lower --history-len")
 
 
@@ -169,6 +191,12 @@ def _fit(spark: SparkSession, arguments: Arguments) -> None:
     fitting.fit_bundle(tables.sequences.read(), vocabulary, scaler, arguments.bundle, recipe, settings)
 
 
+def _cross_validate(spark: SparkSession, arguments: Arguments) -> None:
+    """Choose how many lines of a basket the linear models read, by customers that they never saw."""
+    paths = arguments.sequences, arguments.scaler, arguments.output
+    cross_validate_slots(spark, *paths, arguments.slots, arguments.folds).show()
+
+
 def _retrain(spark: SparkSession, arguments: Arguments) -> None:
     """Train a bundle's model on with newer orders, and replace it if that wins on their val split."""
     retrain_bundle(spark, arguments.bundle, arguments.orders, arguments.output, arguments.resume).show()
@@ -226,5 +254,22 @@ def _refresh(spark: SparkSession, arguments: Arguments) -> None:
 
 def _ingest(spark: SparkSession, arguments: Arguments) -> None:
     """Append the clean lines of the exports that have arrived in a folder."""
-    interval = None if arguments.every is None else datetime.timedelta(seconds=arguments.every)
-    ingest_exports(spark, arguments.exports, arguments.output, interval).awaitTermination()
+    ingest_exports(spark, arguments.exports, arguments.output, arguments.every).awaitTermination()
+
+
+def _follow_sequences(spark: SparkSession, arguments: Arguments) -> None:
+    """Cut the orders that have arrived in a folder of Parquet files into sequences."""
+    orders, scaler = watch_parquet(spark, arguments.orders), Scaler.from_table(read_table(spark, arguments.scaler))
+    follow_sequences(orders, scaler, arguments.output, arguments.history_len, arguments.every).awaitTermination()
+
+
+def _follow_forecasts(spark: SparkSession, arguments: Arguments) -> None:
+    """Renew the forecasts of the customers whose orders have arrived in a folder; of all, if the bundle is new."""
+    orders, bundle = watch_parquet(spark, arguments.orders), Bundle.load(spark, arguments.bundle)
+    maintain_forecasts(orders, bundle, arguments.output, arguments.every).awaitTermination()
+
+
+def _monitor(spark: SparkSession, arguments: Arguments) -> None:
+    """Count the predictions that have arrived in a folder into each model's weekly loss and hit rates."""
+    scores, paths = watch_parquet(spark, arguments.scores), (arguments.sequences, arguments.vocabulary)
+    monitor_models(scores, *paths, arguments.output, arguments.every, arguments.retries_within).awaitTermination()

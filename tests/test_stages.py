@@ -1,12 +1,17 @@
 """The library's steps as stages of an ML pipeline: fitted, tuned, saved and loaded like MLlib's own."""
 
 import math
+import random
 
+import pytest
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 
+from basketcast import DataSettings
+from basketcast.cli import main
+from basketcast.models.bundle import Bundle
 from basketcast.models.linear import Recipe
-from basketcast.models.stages import HistoryVectorizer, SequenceCutter, stages_of
+from basketcast.models.stages import HistoryVectorizer, NextOrderEvaluator, NextOrderModel, SequenceCutter, stages_of
 from basketcast.operators.scaling import Scaler
 from basketcast.operators.sequences import build_sequences
 from basketcast.operators.vocabulary import Vocabulary
@@ -15,7 +20,8 @@ from basketcast.plans.preparation import Prepared, prepare_sequences
 from basketcast.queries import models
 from basketcast.queries.data_folder import load, stored_bundle, table_path
 from basketcast.session import small_table
-from tests.support import ORDER_SCHEMA, assert_same_rows, random_orders, records
+from basketcast.sources.tables import read_table
+from tests.support import ORDER_SCHEMA, assert_same_rows, day, random_orders, records, stored
 
 
 def test_a_reloaded_pipeline_predicts_like_a_bundle_fitted_by_the_jobs(spark, tiny_data, tmp_path):
@@ -50,3 +56,32 @@ def test_parameters_are_stored_and_can_be_varied_and_only_train_rows_are_learned
     alone = SequenceCutter().fit(small_table(spark, train, ORDER_SCHEMA).drop("split")).scaler
     assert math.isclose(cutter.scaler.statistics["total_qty"][0], alone.statistics["total_qty"][0])
     assert cutter.scaler != Scaler.unfitted()
+
+
+def test_a_reloaded_evaluator_gives_the_val_figures_of_the_evaluation_job(spark, tiny_data, tmp_path):
+    model = NextOrderModel.of(stored_bundle(spark, tiny_data)).setParams(ranked=True)
+    judged = model.transform(load(spark, tiny_data, "stored_sequences"))
+    NextOrderEvaluator(metricName="total_loss").save(f"{tmp_path}/evaluator")
+    by_loss, by_hits = NextOrderEvaluator.load(f"{tmp_path}/evaluator"), NextOrderEvaluator()
+    expected = models.evaluate_stored_network(spark, tiny_data).where("split = 'val'").first()
+    assert (by_loss.evaluate(judged), by_loss.isLargerBetter()) == (pytest.approx(expected.total_loss), False)
+    assert (by_hits.evaluate(judged), by_hits.isLargerBetter()) == (pytest.approx(expected.hit_rate_5), True)
+    with pytest.raises(ValueError, match="no val sequences"):
+        by_hits.evaluate(judged.where("split = 'train'"))
+
+
+def test_cross_validation_finds_that_a_later_line_tells_the_next_product(spark, tiny_data, tmp_path):
+    rng, plain, orders = random.Random(1), random_orders(1, seed=1)[0], []
+    for customer in range(40):
+        codes = [f"P{rng.randrange(40)}" for _ in range(25)]
+        for week in range(24):
+            basket = {"products": codes[week : week + 2], "quantities": [1.0, 1.0], "order_date": day(1 + 7 * week)}
+            orders.append(plain | basket | {"customer_id": f"C{customer}", "split": "train" if week < 16 else "val"})
+    sequences = stored(build_sequences(small_table(spark, orders, ORDER_SCHEMA), Scaler.unfitted(), 2), tmp_path / "in")
+
+    main(f"cross-validate {sequences} {table_path(tiny_data, 'scaler_state')} {tmp_path} --slots 1 2 --folds 2".split())
+
+    blind, seeing = sorted(read_table(spark, f"{tmp_path}/candidates").collect())
+    assert (blind.chosen, seeing.chosen) == (False, True)
+    assert blind.mean_top5 < 0.3 and seeing.mean_top5 > 0.9
+    assert Bundle.load(spark, f"{tmp_path}/bundle").settings == DataSettings(history_len=2, slots=2)
