@@ -23,7 +23,7 @@ from basketcast.operators.sequences import (
 from basketcast.plans.incremental import sequence_table, upsert_sequences
 from basketcast.session import materialize
 from basketcast.sources.dated import DatedTable
-from basketcast.sources.tables import Table
+from basketcast.sources.keyed import KeyedTable
 from basketcast.streaming.running import Interval, MicroBatch, start
 from basketcast.streaming.state import newest_per_key, remembered_after
 
@@ -36,7 +36,7 @@ def maintain_sequences(
     That can reach back through a customer's whole history, which is too much for the state of a key. So the orders
     are appended to ``orders``, and a batch picks those of its own customers from there.
     """
-    seen, sequences = Table(orders.sparkSession, f"{output}/orders"), sequence_table(orders.sparkSession, output)
+    seen, sequences = _seen_orders(orders.sparkSession, output), sequence_table(orders.sparkSession, output)
 
     def renew(arrived: DataFrame, **stamp: Any) -> None:
         if sequences.exists():
@@ -60,7 +60,7 @@ def follow_sequences(
     sequences and appended without opening any stored file. Only a series with a late order is rebuilt from ``orders``.
     """
     spark, orders = orders.sparkSession, select_series_columns(orders)
-    seen, sequences = Table(spark, f"{output}/orders"), sequence_table(spark, output)
+    seen, sequences = _seen_orders(spark, output), sequence_table(spark, output)
     if seen.exists() and seen.notes().get("remembered") != history_len:
         raise ValueError(f"the stream in {output} does not remember histories of {history_len}; use a new output")
     series = within_split(orders, "customer_id")
@@ -134,6 +134,11 @@ def renew_forecasts(spark: SparkSession, bundle: Bundle, output: str) -> bool:
     return True
 
 
+def _seen_orders(spark: SparkSession, output: str) -> KeyedTable:
+    """Each batch is stored by customer, so that rebuilding a few series reads a few of its row groups."""
+    return KeyedTable(spark, f"{output}/orders", ["customer_id", *ORDER_SORT], ["customer_id"])
+
+
 def _forecast_table(spark: SparkSession, output: str) -> DatedTable:
     return DatedTable(spark, f"{output}/forecasts", "last_hist_date")
 

@@ -13,17 +13,27 @@ from basketcast.cli import main
 from basketcast.models.bundle import Bundle
 from basketcast.operators.predictions import as_forecasts
 from basketcast.operators.scaling import Scaler
-from basketcast.operators.sequences import histories_from_recent
+from basketcast.operators.sequences import build_sequences, histories_from_recent
 from basketcast.queries import models, streams
 from basketcast.queries.data_folder import load, stored_bundle, table_path
 from basketcast.queries.sequences_sql import LATEST_CUSTOMER_HISTORIES
 from basketcast.queries.streams_sql import STREAM_MODEL_MONITOR, STREAM_SEQUENCES
 from basketcast.session import small_table
 from basketcast.sources.tables import read_table
-from basketcast.streaming.orders import maintain_forecasts, renew_forecasts
+from basketcast.streaming.orders import follow_sequences, maintain_forecasts, maintain_sequences, renew_forecasts
 from basketcast.streaming.running import MicroBatch, start, watch_parquet
 from basketcast.streaming.state import first_per_key, remembered_after
-from tests.support import ORDER_SCHEMA, assert_matches_sql, assert_same_rows, random_orders, records, stored, unreadable
+from tests.support import (
+    ORDER_SCHEMA,
+    assert_matches_sql,
+    assert_same_rows,
+    day,
+    random_orders,
+    records,
+    stored,
+    unreadable,
+    work_done,
+)
 
 
 def deliver(rows, tmp_path):
@@ -108,3 +118,23 @@ def test_sequences_are_followed_from_the_command_line(spark, tiny_data, tmp_path
     deliver(load(spark, tiny_data, "stored_orders"), tmp_path)
     main(f"follow-sequences {table_path(tiny_data, 'scaler_state')} {tmp_path}/inbox {tmp_path}".split())
     assert_matches_sql(read_table(spark, f"{tmp_path}/sequences"), tiny_data, STREAM_SEQUENCES)
+
+
+@pytest.mark.parametrize("job", [maintain_sequences, follow_sequences])
+def test_a_few_late_series_read_a_few_row_groups_of_the_stored_orders(spark, tmp_path, set_limits, job):
+    set_limits(lookupGroupRows=100)
+    plain, scaler, late = random_orders(1, seed=1)[0], Scaler.unfitted(), range(0, 60_000, 5_000)
+
+    def orders_of(customers, *days):
+        rows = [plain | {"customer_id": f"C{no}", "order_date": day(number)} for no in customers for number in days]
+        return small_table(spark, rows, ORDER_SCHEMA)
+
+    on_time = orders_of(range(60_000), 5).union(orders_of(late, 6, 7))
+    job(deliver(on_time, tmp_path), scaler, str(tmp_path), 2).awaitTermination()
+    stream = deliver(orders_of(late, 1), tmp_path)
+    with work_done(spark, tmp_path) as work:
+        job(stream, scaler, str(tmp_path), 2).awaitTermination()
+
+    assert work["rows_read"] < 10_000
+    expected = build_sequences(orders_of(late, 1, 5, 6, 7), scaler, 2)
+    assert_same_rows(read_table(spark, f"{tmp_path}/sequences"), expected)
