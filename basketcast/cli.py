@@ -79,7 +79,9 @@ def _parser() -> argparse.ArgumentParser:
         "--resume", action="store_true", help="keep what an earlier run has finished"
     )
     add(_evaluate, "bundle", "sequences")
-    add(_score, "bundle", "sequences", "output")
+    add(_score, "bundle", "sequences", "output").add_argument(
+        "--ranked", action="store_true", help="store the ten best products instead of all logits"
+    )
     add(_forecast, "bundle", "orders", "output")
     add(_check_forecasts, "bundle", "lines", "exports", "output")
     add(_load, "file", "output")
@@ -209,7 +211,8 @@ def _evaluate(spark: SparkSession, arguments: Arguments) -> None:
 
 def _score(spark: SparkSession, arguments: Arguments) -> None:
     """Store a bundle's predictions for every sequence."""
-    forecasting.score_sequences(spark, Bundle.load(spark, arguments.bundle), arguments.sequences, arguments.output)
+    bundle = Bundle.load(spark, arguments.bundle)
+    forecasting.score_sequences(spark, bundle, arguments.sequences, arguments.output, arguments.ranked)
 
 
 def _forecast(spark: SparkSession, arguments: Arguments) -> None:

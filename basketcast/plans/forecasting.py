@@ -27,11 +27,14 @@ def bundle_from_tables(
     )
 
 
-def score_sequences(spark: SparkSession, bundle: Bundle, sequences_path: str, output: str) -> DataFrame:
-    """Store the logits and scaled estimates of every sequence as ``predictions``."""
+def score_sequences(
+    spark: SparkSession, bundle: Bundle, sequences_path: str, output: str, ranked: bool = False
+) -> DataFrame:
+    """Store as ``predictions`` every sequence's scaled estimates and logits or, if ``ranked``, its best products."""
     sequences = read_table(spark, sequences_path)
     key = ["sample_id"] if "sample_id" in sequences.columns else within_split(sequences, "customer_id", "seq_no")
-    predictions = bundle.predict(spread_in_runs(sequences)).select(*key, "logits", *ESTIMATES)
+    score, products = (bundle.rank, "top_products") if ranked else (bundle.predict, "logits")
+    predictions = score(spread_in_runs(sequences)).select(*key, products, *ESTIMATES)
     return Table(spark, f"{output}/predictions").replace(predictions)
 
 

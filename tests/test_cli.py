@@ -12,7 +12,10 @@ from tests.support import export_text, random_lines
 def test_from_a_csv_file_to_forecasts(spark, tmp_path, capsys):
     (tmp_path / "merged.csv").write_text(export_text(random_lines(400, seed=1)), encoding="utf-8-sig")
     output = tmp_path / "output"
-    main(f"train {tmp_path}/merged.csv {output} --csv --history-len 2 --slots 3 --width 8 --max-epochs 2".split())
+    train = f"train {tmp_path}/merged.csv {output} --csv --history-len 2 --slots 3 --width 8 --max-epochs 2"
+    main(f"{train} --pause-after 1".split())
+    assert not (output / "bundle").exists()
+    main(f"{train} --resume".split())
     main(f"evaluate {output}/bundle {output}/sequences".split())
     assert "hit_rate_5" in capsys.readouterr().out
     main(f"forecast {output}/bundle {output}/orders {output}".split())
@@ -23,6 +26,8 @@ def test_from_a_csv_file_to_forecasts(spark, tmp_path, capsys):
     main(f"score {output}/linear {output}/sequences {output}".split())
     assert read_table(spark, f"{output}/predictions").count() == read_table(spark, f"{output}/sequences").count()
     assert Bundle.load(spark, f"{output}/linear").settings == DataSettings(history_len=2, slots=3)
+    main(f"score {output}/bundle {output}/sequences {output} --ranked".split())
+    assert read_table(spark, f"{output}/predictions").columns[3] == "top_products"
 
     main(f"prepare-features {output}/sequences {output}/vocabulary {output}".split())
     main(f"index {output}/sequences {output}".split())
