@@ -5,11 +5,13 @@ from pyspark.sql import functions as F
 
 from basketcast.columns import HISTORY_INPUTS, PAD_NO, TARGETS, UNLISTED_NO, require_columns
 from basketcast.functions.baskets import as_basket, count_of, first_lines, pad_to
+from basketcast.operators.joins import KeySet
 from basketcast.operators.lookup import Lookup
 from basketcast.operators.orders import with_basket_measures
 from basketcast.operators.scaling import Scaler
 from basketcast.operators.sequences import cut_windows, select_series_columns
 from basketcast.operators.vocabulary import Vocabulary
+from basketcast.session import materialize
 from basketcast.settings import DATA_DEFAULTS, DataSettings
 
 SLOTS = DATA_DEFAULTS.slots
@@ -58,7 +60,10 @@ def samples_from_orders(
 
 def select_samples(sequences: DataFrame, wanted: DataFrame, vocabulary: Vocabulary, slots: int = SLOTS) -> DataFrame:
     """The fixed-shape samples for the ``sample_id`` values in ``wanted``, beside that table's columns."""
-    return to_fixed_shape(sequences.join(wanted, "sample_id"), vocabulary, slots)
+    wanted = materialize(wanted, "wanted-samples")
+    picked = KeySet(wanted.select("sample_id")).matching(sequences)
+    # Sequences compress so well that Spark, going by their files, would broadcast far more of them than fit in memory.
+    return to_fixed_shape(picked.join(wanted.hint("merge"), "sample_id"), vocabulary, slots)
 
 
 def encode_basket(

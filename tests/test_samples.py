@@ -7,13 +7,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from basketcast.operators.batching import shuffle_batches
-from basketcast.operators.samples import check_history_length, to_fixed_shape
+from basketcast.operators.samples import check_history_length, select_samples, to_fixed_shape
 from basketcast.operators.scaling import Scaler
 from basketcast.operators.sequences import build_sequences
 from basketcast.operators.vocabulary import codes_in_sequences, extend_vocabulary, fit_vocabulary
 from basketcast.queries.samples import shuffle_train_batches
 from basketcast.session import small_table
-from tests.support import ORDER_SCHEMA, assert_same_rows, random_orders, run_sql, vocabulary_of
+from tests.support import ORDER_SCHEMA, assert_same_rows, random_orders, run_sql, stored, vocabulary_of
 
 
 def codes(spark, *values):
@@ -96,3 +96,15 @@ def test_the_shuffle_depends_on_the_seed_and_not_on_the_layout(spark, set_limits
 def test_a_bare_code_enters_the_vocabulary_like_a_basket_of_one(spark, history, target):
     sequences = spark.sql(f"SELECT 'train' AS split, {history} AS hist_products, {target} AS target_products")
     assert dict(fit_vocabulary(codes_in_sequences(sequences)).collect()) == {"<PAD>": 0, "<UNK>": 1, "C": 2, "b": 3}
+
+
+def test_selecting_samples_never_broadcasts_the_sequences(spark, sequences, tmp_path, capsys):
+    numbered = sequences.withColumn("sample_id", F.xxhash64("split", "customer_id", "seq_no"))
+    numbered, vocabulary = spark.read.parquet(stored(numbered, tmp_path / "sequences")), vocabulary_of(spark, "A")
+    first = numbered.first().sample_id
+    notes = [{"sample_id": sample_id, "note": no} for no, sample_id in enumerate([first, first, None, first + 1])]
+    selected = select_samples(numbered, small_table(spark, notes, "sample_id long, note int"), vocabulary)
+    selected.explain()
+    assert "Inner, Build" not in capsys.readouterr().out
+    sample = to_fixed_shape(numbered.where(F.col("sample_id") == first), vocabulary)
+    assert_same_rows(selected, sample.withColumn("note", F.explode(F.lit([0, 1]))))
