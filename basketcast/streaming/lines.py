@@ -12,9 +12,9 @@ from basketcast.operators.cleaning import clean_lines, daily_audit
 from basketcast.operators.orders import roll_up_extendable, select_order_lines
 from basketcast.plans.incremental import changed_orders, order_table
 from basketcast.plans.loading import MAX_FILES_PER_ROUND, unseen_exports
-from basketcast.sources.exports import numbered
+from basketcast.sources.exports import for_many_files, numbered
 from basketcast.sources.tables import Table
-from basketcast.streaming.running import Interval, MicroBatch, start
+from basketcast.streaming.running import Interval, MicroBatch, in_session, start
 
 # By default a file stream passes over a file that is moved in with a time more than a week behind the newest.
 _ANY_AGE = "36500d"
@@ -37,9 +37,9 @@ def ingest_exports(spark: SparkSession, folder: str, output: str, interval: Inte
         for exports in unseen_exports(numbered(batch.paths()), table):
             table.append(clean_lines(exports.lines), exports.files)
 
-    reader = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA).option("recursiveFileLookup", True)
-    files = reader.option("maxFilesPerTrigger", MAX_FILES_PER_ROUND).option("maxFileAge", _ANY_AGE).load(folder)
-    return start(files.select("path"), output, append, interval)
+    reader = for_many_files(spark).readStream.format("binaryFile").schema(_FILE_SCHEMA)
+    files = reader.load(folder, recursiveFileLookup=True, maxFilesPerTrigger=MAX_FILES_PER_ROUND, maxFileAge=_ANY_AGE)
+    return start(in_session(files.select("path"), spark), output, append, interval)
 
 
 def audit_days(raw_lines: DataFrame, output: str, interval: Interval = None) -> StreamingQuery:

@@ -2,6 +2,7 @@
 
 import datetime
 import json
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -73,6 +74,16 @@ def watch_parquet(spark: SparkSession, folder: str, schema: StructType | str | N
     return spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(folder)
 
 
+def in_session(stream: DataFrame, spark: SparkSession) -> DataFrame:
+    """The stream as one of ``spark``, whose listeners then see its job. Its source keeps the options it was given."""
+    view = f"stream_{uuid.uuid4().hex}"
+    stream.createGlobalTempView(view)
+    try:
+        return spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+
+
 def start(
     stream: DataFrame,
     output: str,

@@ -125,7 +125,7 @@ def unreadable(folders):
 
 @contextlib.contextmanager
 def work_done(spark, tmp_path):
-    """A dict that, once the block has ended, holds how many rows its tasks read and shuffled, by the event log."""
+    """A dict that, once the block has ended, holds its tasks and how much they read and shuffled, by the event log."""
     folder, context, java = pathlib.Path(tempfile.mkdtemp(dir=tmp_path)), spark.sparkContext._jsc.sc(), spark._jvm
     options = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
     event_log = java.org.apache.spark.scheduler.EventLoggingListener(
@@ -143,6 +143,8 @@ def work_done(spark, tmp_path):
         event_log.stop()
     events = map(json.loads, (folder / "events").read_bytes().splitlines())
     tasks = [event["Task Metrics"] for event in events if "Task Metrics" in event]
+    work["tasks"] = len(tasks)
+    work["bytes_shuffled"] = sum(task["Shuffle Write Metrics"]["Shuffle Bytes Written"] for task in tasks)
     work["rows_read"] = sum(task["Input Metrics"]["Records Read"] for task in tasks)
     work["rows_shuffled"] = sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks)
 

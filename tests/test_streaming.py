@@ -238,3 +238,16 @@ def test_copies_of_one_row_are_dropped_before_the_shuffle_and_in_later_batches(s
 def test_input_without_usable_lines_leaves_an_empty_table(spark, tmp_path, n_lines):
     replay(raw_lines(spark, [{"order_id": None}] * n_lines), lambda lines: roll_up_orders(lines, str(tmp_path)))
     assert read_table(spark, f"{tmp_path}/orders").isEmpty()
+
+
+def test_ingesting_many_small_exports_starts_no_task_per_file(spark, tmp_path):
+    inbox, n_files = tmp_path / "inbox", 300
+    inbox.mkdir()
+    for file_id in range(n_files):
+        (inbox / f"{file_id}.csv").write_text(export_text([{}]))
+    with work_done(spark, tmp_path) as work:
+        job = ingest_exports(spark, str(inbox), f"{tmp_path}/output")
+        assert job.id in [active.id for active in spark.streams.active]
+        job.awaitTermination()
+    assert work["tasks"] < n_files / 3
+    assert sorted(row.file_id for row in read_table(spark, f"{tmp_path}/output/clean_lines").collect()) == [*range(300)]
