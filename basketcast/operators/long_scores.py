@@ -1,24 +1,30 @@
 """Ranking and judging predictions that come as one row per sample and product, for a catalogue of any size.
 
-The score rows are shuffled once, into pages of neighbouring product numbers, which also drops their repeats. Each page
-is reduced to a summary: its count, best products, log-sum-exp, and how many of its products beat the label. Summaries
-merge into summaries of the same form, so no row and no task ever holds the scores of a whole catalogue.
+The score rows are packed into lists where they are read and shuffled into pages of neighbouring product numbers, which
+also drops their repeats. Each page is reduced to a summary: its count, best products, log-sum-exp, and how many of its
+products beat the label. Only pages without the label are shuffled again, to meet its score. Summaries merge into
+summaries of the same form, so no row and no task ever holds the scores of a whole catalogue.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketcast.columns import TOP_PRODUCTS, require_columns
 from basketcast.functions.baskets import array_sum
+from basketcast.functions.constants import let
 from basketcast.functions.scores import all_finite
 from basketcast.operators.predictions import SCORE_KEY
+from basketcast.operators.projection import with_column_once
 from basketcast.session import materialize
 
 # A page spans 2 ** PAGE_BITS product numbers, and 2 ** MERGE_BITS summaries are merged at a time.
 PAGE_BITS = 12
 MERGE_BITS = 8
+# A task packs about this many score rows at a time.
+PACKED_ROWS = 250_000
 
 
 def judge_score_rows(scores: DataFrame, labels: DataFrame, k: int = TOP_PRODUCTS) -> DataFrame:
@@ -30,8 +36,8 @@ def judge_score_rows(scores: DataFrame, labels: DataFrame, k: int = TOP_PRODUCTS
     with a null or negative product number, or with a null, NaN or infinite logit, has failed and is left out.
     """
     require_columns(scores, [*SCORE_KEY, "product_no", "logit"], "score rows")
-    pages = materialize(_in_pages(scores), "score-pages")
-    summaries = _summarize(pages.join(_label_scores(pages, labels), [*SCORE_KEY, "page"], "left"), k)
+    pages = materialize(_in_pages(scores, labels), "score-pages")
+    summaries = _summarize(_with_label_scores(pages), k)
     last_page = pages.agg(F.max("page")).first()[0] or 0
     while (last_page := last_page >> MERGE_BITS) > 0:
         summaries = _merge(summaries.withColumn("page", F.shiftright("page", MERGE_BITS)), [*SCORE_KEY, "page"], k)
@@ -47,22 +53,68 @@ def judge_score_rows(scores: DataFrame, labels: DataFrame, k: int = TOP_PRODUCTS
     )
 
 
-def _in_pages(scores: DataFrame) -> DataFrame:
-    """Each page's distinct ``entries``, best first: a cost, which is the negated logit, and a product number."""
+def _in_pages(scores: DataFrame, labels: DataFrame) -> DataFrame:
+    """Each page's distinct ``entries``, best first, and as ``own`` the label's entry if that is among them."""
+    packed = _packed(scores).repartition("sample_id", "page")
+    pages = packed.groupBy(*SCORE_KEY, "page").agg(F.collect_set(F.struct("places", "logits")).alias("parts"))
+    wanted = labels.select("sample_id", "label_no", F.shiftright("label_no", PAGE_BITS).alias("page"))
+    labelled = with_column_once(pages.join(wanted, ["sample_id", "page"], "left"), "entries", _entries())
+    place = F.nullif(F.array_position("entries.product_no", F.col("label_no")), F.lit(0)).cast("int")
+    return labelled.select(*SCORE_KEY, "page", "entries", F.get("entries", place - 1).alias("own"))
+
+
+def _packed(scores: DataFrame) -> DataFrame:
+    """Parts of pages: ``logits`` and their ``places`` in the page, which are null for invalid product numbers.
+
+    Spark's own list aggregates would first sort, and so spill, all score rows of a task.
+    """
     product_no = F.col("product_no").cast("bigint")
-    # Subtracting from zero, unlike negating, leaves only one kind of zero.
-    cost = F.when(product_no >= 0, 0.0 - F.col("logit").cast("double"))
-    entries = F.sort_array(F.collect_set(F.struct(cost.alias("cost"), product_no.alias("product_no"))))
-    page = F.shiftright(F.greatest(product_no, F.lit(0)), PAGE_BITS)
-    return scores.groupBy(*SCORE_KEY, page.alias("page")).agg(entries.alias("entries"))
+    rows = scores.select(
+        *SCORE_KEY,
+        F.shiftright(F.greatest(product_no, F.lit(0)), PAGE_BITS).alias("page"),
+        F.when(product_no >= 0, product_no % (1 << PAGE_BITS)).cast("smallint").alias("places"),
+        F.col("logit").cast("float" if dict(scores.dtypes)["logit"] == "float" else "double").alias("logits"),
+    )
+    key, listed = [*SCORE_KEY, "page"], ["places", "logits"]
+    schema = ", ".join(f"{name} array<{kind}>" if name in listed else f"{name} {kind}" for name, kind in rows.dtypes)
 
+    def as_lists(batches: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
+        distinct = pa.Table.from_batches(batches).group_by(key + listed, use_threads=False).aggregate([])
+        lists = distinct.group_by(key, use_threads=False).aggregate([(name, "list") for name in listed])
+        return lists.rename_columns(key + listed).to_batches()
 
-def _label_scores(pages: DataFrame, labels: DataFrame) -> DataFrame:
-    """The label's entry as ``own``, once for every page of its prediction, so that those pages stay apart."""
-    wanted = labels.select("sample_id", "label_no", F.shiftright("label_no", PAGE_BITS).alias("page"))
-    place = F.nullif(F.array_position("entries.product_no", F.col("label_no")), F.lit(0)).cast("int")
-    own = pages.join(wanted, ["sample_id", "page"]).select(*SCORE_KEY, F.get("entries", place - 1).alias("own"))
-    return pages.select(*SCORE_KEY, "page").join(own, list(SCORE_KEY))
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, n_held = [], 0
+        for batch in batches:
+            held.append(batch)
+            if (n_held := n_held + len(batch)) >= PACKED_ROWS:
+                yield from as_lists(held)
+                held, n_held = [], 0
+        if held:
+            yield from as_lists(held)
+
+    return rows.mapInArrow(pack, schema)
+
+
+def _entries() -> Column:
+    """The distinct entries of a page's ``parts``, sorted: a cost, which is the negated logit, and a product number."""
+
+    def entry(place: Column, logit: Column) -> Column:
+        # Subtracting from zero, unlike negating, leaves only one kind of zero.
+        cost = F.when(place.isNotNull(), 0.0 - logit.cast("double"))
+        return F.struct(cost.alias("cost"), (F.shiftleft("page", PAGE_BITS) + place).alias("product_no"))
+
+    def without_repeats(entries: Column) -> Column:
+        return F.filter(entries, lambda entry, at: ~entry.eqNullSafe(F.get(entries, at - 1)))
+
+    return let(F.sort_array(F.zip_with(F.flatten("parts.places"), F.flatten("parts.logits"), entry)), without_repeats)
+
+
+def _with_label_scores(pages: DataFrame) -> DataFrame:
+    """Hand ``own`` to the other pages of its prediction, in a copy for each, so that those pages stay apart."""
+    with_label, others = pages.where("own IS NOT NULL"), pages.where("own IS NULL").drop("own")
+    copies = others.select(*SCORE_KEY, "page").join(with_label.select(*SCORE_KEY, "own"), list(SCORE_KEY))
+    return with_label.unionByName(others.join(copies, [*SCORE_KEY, "page"], "left"))
 
 
 def _summarize(pages: DataFrame, k: int) -> DataFrame:

@@ -12,7 +12,7 @@ from basketcast.operators import long_scores
 from basketcast.operators.long_scores import judge_score_rows
 from basketcast.operators.predictions import with_top_k
 from basketcast.session import small_table
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, work_done
 
 
 def score_rows(spark, rows):
@@ -62,3 +62,13 @@ def test_one_prediction_over_a_large_catalogue_is_never_one_row(spark, monkeypat
     assert judged[2:] == (300_000, list(range(10)), 123_456, 123_457, pytest.approx(math.log(300_000)))
     pages, _ = long_scores.materialize.call_args.args
     assert pages.agg(F.max(F.size("entries"))).first()[0] == 2**long_scores.PAGE_BITS
+
+
+def test_scores_beside_their_label_are_shuffled_once_in_a_few_bytes_each(spark, tmp_path, set_options):
+    set_options({"spark.sql.autoBroadcastJoinThreshold": -1})
+    columns = ["id div 500 AS sample_id", "'m' AS model_name", "id % 500 AS product_no", "float(sin(id)) AS logit"]
+    scores = spark.range(200_000).selectExpr(*columns)
+    with work_done(spark, tmp_path) as work:
+        judged = judge_score_rows(scores, labels(spark, *range(400))).collect()
+    assert [row.n_products for row in judged] == [500] * 400
+    assert work["bytes_shuffled"] < 8 * 200_000
