@@ -10,8 +10,9 @@ from pyspark.sql.types import StructType
 from basketcast.columns import LINE_FIELDS
 from basketcast.operators.cleaning import clean_lines, daily_audit
 from basketcast.operators.orders import roll_up_extendable, select_order_lines
-from basketcast.plans.incremental import changed_orders, order_table
+from basketcast.plans.incremental import merge_lines, order_table
 from basketcast.plans.loading import MAX_FILES_PER_ROUND, unseen_exports
+from basketcast.session import materialize
 from basketcast.sources.exports import for_many_files, numbered
 from basketcast.sources.tables import Table
 from basketcast.streaming.running import Interval, MicroBatch, in_session, start
@@ -62,7 +63,7 @@ def roll_up_orders(raw_lines: DataFrame, output: str, interval: Interval = None)
 
     def merge(lines: DataFrame, **stamp: Any) -> None:
         if table.exists():
-            table.upsert(*changed_orders(table, lines), **stamp)
+            merge_lines(table, materialize(lines, "new-lines", table.spark), **stamp)
         else:
             table.replace(roll_up_extendable(lines), **stamp)
 

@@ -23,6 +23,7 @@ from basketcast.streaming.running import replay, start, watch_parquet
 from basketcast.streaming.state import first_per_key, newest_per_key
 from tests.support import (
     ORDER_SCHEMA,
+    PLAIN_LINE,
     assert_matches_sql,
     assert_same_rows,
     day,
@@ -251,3 +252,19 @@ def test_ingesting_many_small_exports_starts_no_task_per_file(spark, tmp_path):
         job.awaitTermination()
     assert work["tasks"] < n_files / 3
     assert sorted(row.file_id for row in read_table(spark, f"{tmp_path}/output/clean_lines").collect()) == [*range(300)]
+
+
+def test_a_batch_too_large_to_broadcast_shuffles_every_line_once(spark, tmp_path, set_limits, set_options):
+    set_limits(maxBroadcastBytes=1_000)
+    set_options({"spark.sql.autoBroadcastJoinThreshold": -1})
+    varying = {"line_seq": "id", "order_id": "'O' || id % 9000", "order_date": "'1/' || (id % 3 + 1) || '/2025'"}
+    fields = {name: F.lit(value) for name, value in PLAIN_LINE.items()}
+    raw = spark.range(10_000).withColumns(fields | {name: F.expr(value) for name, value in varying.items()})
+    inbox, output = tmp_path / "inbox", f"{tmp_path}/output"
+    stored(raw.where("id >= 5000"), inbox / "first")
+    roll_up_orders(watch_parquet(spark, str(inbox)), output).awaitTermination()
+    stored(raw.where("id < 5000"), inbox / "late")
+    with work_done(spark, tmp_path) as work:
+        roll_up_orders(watch_parquet(spark, str(inbox)), output).awaitTermination()
+    assert work["rows_shuffled"] < 10_100
+    assert_same_rows(read_table(spark, f"{output}/orders").drop("line_seqs"), roll_up(clean_lines(raw)))
