@@ -98,7 +98,7 @@ def _pack(rows: DataFrame, content: Column, start_task: Callable[[], Encoder], p
     schema = f"part int, before long, size long, docs array<struct<id: {id_type}, at: long, size: long>>, tokens binary"
     documents = rows.select("doc_id", content.alias("content"))
     runs = documents.mapInArrow(lambda batches: _concatenate(batches, start_task(), packing), schema)
-    fragments = _cut(_with_corpus_offsets(materialize(runs, "token-runs")), packing.length)
+    fragments = _cut(_with_corpus_offsets(materialize(runs, "token-runs", large_rows=True)), packing.length)
     is_whole = F.col("n_tokens") == packing.length
     return fragments.where(is_whole).union(_stitch(fragments.where(~is_whole)).withColumn("tokens", _padded(packing)))
 

@@ -8,6 +8,7 @@ import random
 import struct
 import zlib
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -134,3 +135,12 @@ def test_the_partitions_of_a_table_in_memory_follow_each_other(spark):
     table = small_table(spark, rows, "doc_id long, token_ids array<int>")
     assert table.rdd.getNumPartitions() > 1
     assert records(pack_sequences(table, Packing(5)).orderBy("sequence_id")) == by_hand(docs, 5, 0, 0)
+
+
+def test_a_large_partition_is_stored_and_read_a_few_megabytes_at_a_time(spark):
+    docs = spark.range(2_000, numPartitions=1).selectExpr("id AS doc_id", "sequence(1, 4095) AS token_ids")
+    sequences = pack_sequences(docs)
+    files = [pq.ParquetFile(path.removeprefix("file:")) for path in sequences.inputFiles()]
+    decoded = [file.read_row_group(no).nbytes for file in files for no in range(file.num_row_groups)]
+    assert max(decoded) < 5 << 20 < 30 << 20 < sum(decoded)
+    assert sequences.agg(F.count("*"), F.sum("n_tokens")).first() == (8_000, 2_000 * 4096)
