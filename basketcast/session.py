@@ -28,6 +28,8 @@ LIMITS = {
     "partitionDays": 28,
     # A set of keys that takes more bytes is joined with a shuffle instead of being sent to every task.
     "maxBroadcastBytes": 64 << 20,
+    # Warehouse items are joined with their orders and sorted in tasks of about this many.
+    "joinedRowsPerTask": 250_000,
     # Tables for point look-ups have this many rows in a row group, which is what a look-up reads or skips.
     "lookupGroupRows": 10_000,
     # Models with more weights are refused, because every task needs its own copy.

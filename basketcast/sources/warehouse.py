@@ -1,10 +1,16 @@
 """Order lines from normalised warehouse tables instead of a flat export."""
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketcast.columns import UNKNOWN
 from basketcast.functions.scores import is_finite
+from basketcast.session import limit
+
+# What one part takes in a broadcast hash table.
+BYTES_PER_PART = 128
 
 
 def warehouse_lines(lineitem: DataFrame, orders: DataFrame, part: DataFrame) -> DataFrame:
@@ -12,9 +18,15 @@ def warehouse_lines(lineitem: DataFrame, orders: DataFrame, part: DataFrame) ->
 
     A product is a brand and type. The warehouse knows no employees, routes or units and states no
     line counts. Line numbers repeat there, so ``line_seq`` numbers the lines of each order afresh.
+
+    The joins are sized by row counts, because compressed files say little about the memory that their rows take.
     """
+    spark = lineitem.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    n_tasks = max(math.ceil(lineitem.count() / limit(spark, "joinedRowsPerTask")), cores)
+    few_parts = part.count() * BYTES_PER_PART <= limit(spark, "maxBroadcastBytes")
     code = F.coalesce(F.concat("p_brand", F.lit("/"), "p_type"), F.lit(UNKNOWN))
-    products = part.select(F.col("p_partkey").alias("l_partkey"), code.alias("product_code"))
+    products = part.select(F.col("p_partkey").alias("l_partkey"), "p_brand", "p_type")
     headers = orders.where(F.col("o_orderdate").isNotNull()).select(
         F.col("o_orderkey").alias("l_orderkey"),
         F.coalesce(F.col("o_custkey").cast("string"), F.lit(UNKNOWN)).alias("customer_id"),
@@ -23,8 +35,11 @@ def warehouse_lines(lineitem: DataFrame, orders: DataFrame, part: DataFrame) ->
     items = lineitem.where((F.col("l_quantity") > 0) & is_finite(F.col("l_quantity")))
     line_no = F.row_number().over(Window.partitionBy("l_orderkey").orderBy("l_linenumber", "l_partkey", "l_quantity"))
     return (
-        items.join(products, "l_partkey")
-        .join(headers, "l_orderkey")
+        items.join(products.hint("broadcast" if few_parts else "merge"), "l_partkey")
+        .repartition(n_tasks, "l_orderkey")
+        # A join right after the shuffle would raise a small number of tasks to the session's.
+        .withColumn("product_code", code)
+        .join(headers.hint("merge"), "l_orderkey")
         .select(
             F.struct("l_orderkey", line_no.alias("line_no")).alias("line_seq"),
             F.col("l_orderkey").alias("order_id"),
