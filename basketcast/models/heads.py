@@ -51,9 +51,11 @@ class Curvature(NamedTuple):
 
 
 class _Features(NamedTuple):
+    """``places`` says where each row of ``habits`` lies in the flattened logits; a sample's rows begin at ``firsts``."""
+
     context: np.ndarray
-    owners: np.ndarray
-    seen: np.ndarray
+    firsts: np.ndarray
+    places: np.ndarray
     habits: np.ndarray
     sizes: np.ndarray
 
@@ -122,11 +124,10 @@ class Heads:
         tally, product_loss, shares = _judge(logits, np.maximum(estimates, self.floor), batch)
         estimate_loss, slope, bend = _estimate_terms(estimates - as_matrix(batch["targets"]))
 
-        weighted = x.habits * shares[x.owners, x.seen][:, None]
-        expected = np.zeros((len(batch), self.n_habits))
-        np.add.at(expected, x.owners, weighted)
+        weighted = x.habits * shares.take(x.places)[:, None]
+        expected = np.add.reduceat(weighted, x.firsts)
         curvature = Curvature(
-            _PRODUCT_WEIGHT * (shares * (1 - shares)).sum(0),
+            _PRODUCT_WEIGHT * (shares.sum(0) - np.einsum("sp,sp->p", shares, shares)),
             x.context.T @ x.context,
             _PRODUCT_WEIGHT * (weighted.T @ x.habits - expected.T @ expected),
             (x.sizes * bend.T[..., None]).mT @ x.sizes,
@@ -134,7 +135,7 @@ class Heads:
         shares[np.arange(len(batch)), batch["label_no"].to_numpy()] -= 1
         gradient = (
             _PRODUCT_WEIGHT * (shares.T @ x.context),
-            _PRODUCT_WEIGHT * (shares[x.owners, x.seen] @ x.habits),
+            _PRODUCT_WEIGHT * (shares.take(x.places) @ x.habits),
             slope.T[:, None] @ x.sizes,
         )
         return [tally, np.array(product_loss + estimate_loss), np.concatenate(gradient, axis=None), *curvature]
@@ -162,12 +163,12 @@ class Heads:
         return solve
 
     def _features(self, batch: pa.RecordBatch) -> _Features:
-        seen = batch["seen"].flatten().to_numpy()
+        seen, n_seen = batch["seen"].flatten().to_numpy(), batch["seen"].value_lengths().to_numpy()
         sizes = as_matrix(batch["sizes"]).reshape(len(batch), -1, self.n_sizes).swapaxes(0, 1)
         return _Features(
             _with_ones(as_matrix(batch["context"])),
-            np.repeat(np.arange(len(batch)), batch["seen"].value_lengths()),
-            seen,
+            (n_seen.cumsum() - n_seen)[n_seen > 0],
+            np.ravel_multi_index((np.repeat(np.arange(len(batch)), n_seen), seen), (len(batch), self.n_products)),
             batch["habits"].flatten().to_numpy().reshape(len(seen), self.n_habits).astype(np.float64),
             _with_ones(sizes),
         )
@@ -175,7 +176,7 @@ class Heads:
     def _outputs(self, flat: np.ndarray, x: _Features) -> tuple[np.ndarray, np.ndarray]:
         weights = self.split(flat)
         logits = x.context @ weights.by_product.T
-        logits[x.owners, x.seen] += x.habits @ weights.by_habit
+        logits.reshape(-1)[x.places] += x.habits @ weights.by_habit
         return logits, (x.sizes @ weights.by_estimate[..., None])[..., 0].T
 
 
@@ -190,15 +191,20 @@ def _with_ones(x: np.ndarray) -> np.ndarray:
 
 
 def _judge(logits: np.ndarray, estimates: np.ndarray, batch: pa.RecordBatch) -> tuple[np.ndarray, float, np.ndarray]:
-    """The tally by the rules of ``evaluation.judge``, its weighted product loss, and the products' probabilities."""
+    """The tally by the rules of ``evaluation.judge``, its weighted product loss, and the products' probabilities.
+
+    The probabilities overwrite the ``logits``.
+    """
     labels = batch["label_no"].to_numpy()[:, None]
     own, top = np.take_along_axis(logits, labels, 1), logits.max(1, keepdims=True)
-    ahead = ((logits > own) | ((logits == own) & (np.arange(logits.shape[1]) < labels))).sum(1)
-    shares = np.exp(logits - top)
+    tied, products = np.divmod(np.flatnonzero(logits == own), logits.shape[1])
+    ahead = (logits > own).sum(1, np.int32) + np.bincount(tied[products < labels[tied, 0]], minlength=len(batch))
+    shares = np.exp(np.subtract(logits, top, out=logits), out=logits)
     mass = shares.sum(1, keepdims=True)
     product_loss = _PRODUCT_WEIGHT * (np.log(mass) + top - own).sum()
     loss = product_loss + _estimate_terms(estimates - as_matrix(batch["targets"]))[0]
-    return np.array([len(batch), loss, (ahead < 5).sum(), (ahead < 10).sum()]), product_loss, shares / mass
+    shares *= 1 / mass
+    return np.array([len(batch), loss, (ahead < 5).sum(), (ahead < 10).sum()]), product_loss, shares
 
 
 def _estimate_terms(error: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:

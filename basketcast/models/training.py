@@ -19,10 +19,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketcast.columns import ESTIMATES, TRAIN, VAL
+from basketcast.models.blocks import Blocks, as_blocks
 from basketcast.models.habit import HabitModel
 from basketcast.models.heads import FEATURE_TYPES, Curvature, Heads
 from basketcast.models.network import Network, check_model_size
-from basketcast.models.partial_sums import Batches, PartialSums, Terms, pack, unpack
+from basketcast.models.partial_sums import Batches, Terms, pack, unpack
 from basketcast.models.quasi_newton import Memory
 from basketcast.operators.samples import with_label
 from basketcast.operators.vocabulary import Vocabulary
@@ -95,15 +96,16 @@ class Position(NamedTuple):
 
 
 def as_examples(sequences: DataFrame, model: Trainable, vocabulary: Vocabulary, slots: int) -> DataFrame:
-    """The features, label and targets of the train and val sequences, to be stored once for all epochs."""
+    """The features, label and targets of the train and val sequences, as blocks to store once for all epochs."""
     labelled = with_label(sequences.where(F.col("split").isin(TRAIN, VAL)), vocabulary)
-    return model.describe(labelled, vocabulary, slots).select(
+    examples = model.describe(labelled, vocabulary, slots).select(
         (F.col("split") == TRAIN).alias("is_train"),
         F.size("hist_total_qty").alias("history_len"),
         "label_no",
         F.array(*ESTIMATES.values()).cast("array<float>").alias("targets"),
         *FEATURE_TYPES,
     )
+    return as_blocks(examples, ["is_train", "history_len"])
 
 
 class Trainer:
@@ -111,7 +113,7 @@ class Trainer:
 
     def __init__(
         self,
-        examples: DataFrame,
+        examples: Blocks,
         n_train: int,
         heads: Heads,
         first_weights: np.ndarray,
@@ -119,8 +121,9 @@ class Trainer:
         checkpoints: Versions,
         basis: dict[str, Any],
     ):
-        check_model_size(examples.sparkSession, heads.n_weights)
-        self._context, self._sums = examples.sparkSession.sparkContext, PartialSums(examples)
+        spark = examples.outline.sparkSession
+        check_model_size(spark, heads.n_weights)
+        self._context, self._sums = spark.sparkContext, examples
         self._heads, self._settings, self._checkpoints = heads, settings, checkpoints
         self._basis = basis | dataclasses.asdict(settings)
         self._stop_rule = [self._basis.pop(name) for name in STOP_RULE]

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketcast.columns import TRAIN
+from basketcast.models.blocks import Blocks
 from basketcast.models.bundle import Bundle
 from basketcast.models.choice import label_log_shares
 from basketcast.models.habit import HabitModel
@@ -21,7 +22,7 @@ from basketcast.operators.scaling import Scaler
 from basketcast.operators.vocabulary import Vocabulary
 from basketcast.plans.forecasting import spread_in_runs
 from basketcast.plans.preparation import Prepared, prepare_orders, prepare_sequences
-from basketcast.session import small_table, temporary_tables
+from basketcast.session import SMALL_ROW_GROUPS, small_table, temporary_tables
 from basketcast.settings import DATA_DEFAULTS, TRAIN_DEFAULTS, DataSettings, TrainSettings
 from basketcast.sources.tables import Table, Versions, edition_of, read_table
 
@@ -73,10 +74,13 @@ def train_model(
 
     inputs = [edition_of(spark, path) for path in (sequences_path, vocabulary_path, weights_path, bundle_path) if path]
     basis = {"inputs": inputs, "features": [settings.architecture, settings.width, settings.seed, data_settings.slots]}
-    examples = Table(spark, f"{output}/examples").ensure(
-        lambda: as_examples(spread_in_runs(sequences), model, vocabulary, data_settings.slots), basis, resume
+    stored = Table(spark, f"{output}/examples", options=SMALL_ROW_GROUPS).ensure(
+        lambda: as_examples(spread_in_runs(sequences), model, vocabulary, data_settings.slots),
+        basis | {"layout": "blocks"},
+        resume,
     )
-    n_train, n_val, lengths = examples.agg(
+    examples = Blocks(stored)
+    n_train, n_val, lengths = examples.outline.agg(
         F.count_if("is_train"), F.count_if(~F.col("is_train")), F.collect_set("history_len")
     ).first()
     if len(lengths) > 1:
@@ -85,7 +89,7 @@ def train_model(
         log.warning("there are no train sequences at %s, so nothing was trained", sequences_path)
         return TrainingRun(_epoch_table(spark, Progress(settings.learning_rate), n_train, n_val), None)
 
-    heads = model.heads_for(examples, vocabulary.size)
+    heads = model.heads_for(spark.createDataFrame(examples.first()), vocabulary.size)
     weights = model.heads.grown(model.weights, log_shares) if former else heads.untrained(log_shares)
     trainer = Trainer(examples, n_train, heads, weights, settings, Versions(spark, f"{output}/checkpoints"), basis)
     if resume:

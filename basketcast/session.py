@@ -37,7 +37,7 @@ LIMITS = {
 }
 
 # A task holds a whole row group while it writes or reads one, and decodes thousands of its rows at a time.
-_SMALL_ROW_GROUPS = {
+SMALL_ROW_GROUPS = {
     "parquet.block.size": 4 << 20,
     "parquet.block.row.count.limit": 64,
     "parquet.page.size.row.check.min": 1,
@@ -88,7 +88,7 @@ def materialize(
     """
     spark = reader or rows.sparkSession
     path = new_work_folder(spark, purpose)
-    rows.write.options(**(_SMALL_ROW_GROUPS if large_rows else {})).parquet(path)
+    rows.write.options(**(SMALL_ROW_GROUPS if large_rows else {})).parquet(path)
     if cleanup := _cleanup.get():
         cleanup.callback(_drop_intermediate, spark, path)
     return spark.read.schema(rows.schema).parquet(path)

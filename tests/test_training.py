@@ -28,7 +28,16 @@ from basketcast.queries.samples_sql import LABELLED_SEQUENCES, PREPARE_TRAINING_
 from basketcast.session import small_table
 from basketcast.settings import ATTENTION_SETTINGS
 from basketcast.sources.tables import read_table
-from tests.support import ORDER_SCHEMA, assert_same_rows, day, hit_rate_of_commonest, run_sql, stored, vocabulary_of
+from tests.support import (
+    ORDER_SCHEMA,
+    assert_same_rows,
+    day,
+    hit_rate_of_commonest,
+    run_sql,
+    stored,
+    vocabulary_of,
+    work_done,
+)
 
 SHAPE = DataSettings(history_len=3, slots=2)
 QUICK = TrainSettings(width=16, max_epochs=4)
@@ -196,3 +205,14 @@ def test_the_whole_way_from_raw_lines(spark, data):
     assert_same_rows(predicted.select(true_values).to_pylist(), expected.to_pylist())
     hits = [row["label_no"] in row["top_products"][:5] for row in predicted.to_pylist() if row["split"] == "val"]
     assert np.mean(hits) >= hit_rate_of_commonest(predicted.to_pandas(), "val") + 0.05
+
+
+def test_further_epochs_scan_a_few_blocks_and_still_count_every_sample(spark, planted, tmp_path):
+    rows_read = []
+    for n_epochs in (1, 4):
+        settings = dataclasses.replace(QUICK, max_epochs=n_epochs)
+        with work_done(spark, tmp_path) as work:
+            run = train_model(spark, *planted, None, f"{tmp_path}/{n_epochs}", settings, SHAPE)
+        rows_read.append(work["rows_read"])
+        assert run.epochs.select("n_train", "n_val").collect() == [(60 * 21, 60 * 5)] * n_epochs
+    assert rows_read[1] - rows_read[0] < 100
