@@ -2,10 +2,14 @@
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketcast.functions.baskets import array_mean, count_of, first_lines
+from basketcast.functions.baskets import array_mean, first_lines
+from basketcast.functions.lists import entry_places, grouped
+from basketcast.models.partial_sums import as_lists
 from basketcast.operators.samples import SLOTS, visible_history
 from basketcast.operators.vocabulary import Vocabulary
 
@@ -22,45 +26,58 @@ def with_features(
     ``<input_set>_sizes`` has one for the history as a whole.
     """
     visible_quantities = F.transform("hist_quantities", lambda basket: first_lines(basket, slots))
-    flat = vocabulary.encode(histories, baskets=visible_history(histories, slots)).withColumns(
+    basic = with_purchases(histories, vocabulary, slots).withColumns(
         {
-            "lines": F.reverse(F.flatten("baskets")),
+            "basic_habits": F.arrow_udf(count_habits, "array<array<double>>")("purchases"),
             "line_quantities": F.reverse(F.flatten(visible_quantities)),
-            "openers": F.reverse(F.transform("baskets", lambda basket: F.get(basket, 0))),
         }
     )
-    counted = flat.withColumns({"seen": F.array_distinct("lines"), "n_openers": F.size(F.array_distinct("openers"))})
-    basic = counted.withColumns({"basic_habits": _habits(), "basic_sizes": _sizes()})
     full = basic.withColumns({"full_habits": _habits_with_other_inputs(), "full_sizes": _sizes_with_other_inputs()})
     features = [f"{input_set}_{kind}" for input_set in input_sets for kind in ("habits", "sizes")]
-    return full.select(*histories.columns, F.col("seen").cast("array<int>"), *features)
-
-
-def _habits() -> Column:
-    """How often and how lately a product was ordered and opened an order; lines run newest first."""
-
-    def counts(product: Column) -> Column:
-        return F.struct(
-            count_of("lines", product).alias("ordered"),
-            F.log1p(count_of("openers", product)).alias("opened"),
-            F.array_position("lines", product).alias("lines_since"),
-            (F.get("openers", 0) == product).alias("opened_last"),
-        )
-
-    def features(count: Column) -> Column:
-        opened = count["opened"]
-        return F.array(
-            F.lit(1.0),
-            F.log(count["ordered"]),
-            F.log(count["lines_since"]),
-            opened,
-            F.signum(opened),
-            # Repeats say less about an account that many buyers share, whose openers vary widely.
-            opened * F.col("n_openers") / F.size("openers"),
-            count["opened_last"].cast("double"),
-        )
-
-    return F.transform(F.transform("seen", counts), features)
+    return full.select(*histories.columns, "seen", *features)
+
+
+def with_purchases(histories: DataFrame, vocabulary: Vocabulary, slots: int = SLOTS) -> DataFrame:
+    """Add ``seen``, ``basic_sizes``, and the ``purchases`` that ``count_habits`` reads, also field by field."""
+    flat = vocabulary.encode(histories, baskets=visible_history(histories, slots)).withColumns(
+        {
+            "lines": F.reverse(F.flatten("baskets")).cast("array<int>"),
+            "openers": F.reverse(F.transform("baskets", lambda basket: F.get(basket, 0))),
+        }
+    )
+    counted = flat.withColumns({"seen": F.array_distinct("lines"), "n_openers": F.size(F.array_distinct("openers"))})
+    return counted.withColumns({"purchases": F.struct("lines", "openers", "n_openers"), "basic_sizes": _sizes()})
+
+
+def count_habits(purchases: pa.Array) -> pa.Array:
+    """How often and how lately each product in ``seen`` was ordered and opened an order; lines run newest first.
+
+    One sort counts the lines of a whole batch. Array expressions would search a history anew for each of its products.
+    """
+    lines, openers, n_openers = purchases.flatten()
+    owners, line_nos = entry_places(lines)
+    keys = owners << 32 | lines.flatten().to_numpy()
+    distinct, newest, ordered = np.unique(keys, return_index=True, return_counts=True)
+
+    # An empty basket has no opener, and a history with a null basket has no lines.
+    (rows, order_nos), products = entry_places(openers), openers.flatten().fill_null(-1).to_numpy()
+    known = (products >= 0) & np.asarray(lines.is_valid())[rows]
+    opening = np.searchsorted(distinct, rows[known] << 32 | products[known])
+    n_opened, opened_last = (np.bincount(opening, by, len(distinct)) for by in (None, order_nos[known] == 0))
+
+    as_seen, owners = np.argsort(newest), owners[newest]
+    opened = np.log1p(n_opened[as_seen])
+    habits = [
+        np.ones(len(distinct)),
+        np.log(ordered[as_seen]),
+        np.log(line_nos[newest[as_seen]] + 1),
+        opened,
+        np.sign(opened),
+        # Repeats say less about an account that many buyers share, whose openers vary widely.
+        opened * np.asarray(n_openers)[owners] / np.asarray(openers.value_lengths())[owners],
+        opened_last[as_seen],
+    ]
+    return grouped(as_lists(np.column_stack(habits)), owners, np.asarray(lines.is_null()))
 
 
 def _sizes() -> Column:

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketcast.functions.baskets import array_sum
-from basketcast.models.features import with_features
+from basketcast.models.features import count_habits, with_purchases
 from basketcast.models.heads import FEATURE_TYPES, OUTPUT_SCHEMA, Heads, as_predictions
 from basketcast.models.partial_sums import pack, unpack
 from basketcast.models.rankings import RANKING_SCHEMA
@@ -40,17 +40,8 @@ class HabitModel:
 
     def describe(self, histories: DataFrame, vocabulary: Vocabulary, slots: int = SLOTS) -> DataFrame:
         """Add the features that the heads read."""
-        last = F.element_at(visible_history(histories, slots), -1)
-        described = with_features(vocabulary.encode(histories, last_basket=last), vocabulary, ["basic"], slots)
-        features = {
-            "context": self._projected(F.col("last_basket")),
-            "seen": F.col("seen"),
-            "habits": F.flatten("basic_habits"),
-            # One bulk order must not throw an estimate far off.
-            "sizes": F.transform("basic_sizes", lambda size: F.asinh(size)),
-        }
-        typed = {name: value.cast(FEATURE_TYPES[name]) for name, value in features.items()}
-        return described.withColumns(typed).drop("last_basket", "basic_habits", "basic_sizes")
+        habits = F.arrow_udf(_flat_habits, FEATURE_TYPES["habits"])("purchases")
+        return self._with_inputs(histories, vocabulary, slots).withColumn("habits", habits).drop("purchases")
 
     def heads_for(self, examples: DataFrame, n_products: int) -> Heads:
         """The heads that fit these described examples."""
@@ -100,13 +91,27 @@ class HabitModel:
         heads, shipped = self.heads, self._shipped_weights
 
         @F.arrow_udf(schema)
-        def score(features: pa.Array) -> pa.Array:
-            return run(heads, shipped.value, pa.RecordBatch.from_struct_array(features))
+        def score(inputs: pa.Array) -> pa.Array:
+            batch = pa.RecordBatch.from_struct_array(inputs)
+            return run(heads, shipped.value, batch.append_column("habits", _flat_habits(batch["purchases"])))
 
-        inputs = F.struct(*FEATURE_TYPES, *more)
-        described = with_column_once(self.describe(histories, vocabulary, slots), "scored", inputs)
+        inputs = F.struct("context", "seen", "sizes", "purchases", *more)
+        described = with_column_once(self._with_inputs(histories, vocabulary, slots), "scored", inputs)
         return described.withColumn("scored", score("scored")).select(*histories.columns, "scored.*")
 
+    def _with_inputs(self, histories: DataFrame, vocabulary: Vocabulary, slots: int) -> DataFrame:
+        """Add the features, with the ``purchases`` in place of the habits that are counted from them."""
+        last = F.element_at(visible_history(histories, slots), -1)
+        described = with_purchases(vocabulary.encode(histories, last_basket=last), vocabulary, slots)
+        features = {
+            "context": self._projected(F.col("last_basket")),
+            "seen": F.col("seen"),
+            # One bulk order must not throw an estimate far off.
+            "sizes": F.transform("basic_sizes", lambda size: F.asinh(size)),
+        }
+        typed = (value.cast(FEATURE_TYPES[name]).alias(name) for name, value in features.items())
+        return described.select(*histories.columns, *typed, "purchases")
+
     @functools.cached_property
     def _shipped_weights(self) -> Broadcast:
         return SparkSession.active().sparkContext.broadcast(self.weights)
@@ -119,3 +124,10 @@ class HabitModel:
             return array_sum(signs) / F.sqrt(self.width * F.greatest(F.size(basket), F.lit(1)))
 
         return F.transform(F.sequence(F.lit(1), F.lit(self.width)), coordinate)
+
+
+def _flat_habits(purchases: pa.Array) -> pa.Array:
+    """The habits of all products of a history in one list of 32-bit floats."""
+    habits = count_habits(purchases)
+    offsets = habits.values.offsets.take(habits.offsets.to_numpy(zero_copy_only=False))
+    return pa.ListArray.from_arrays(offsets, habits.values.values.cast(pa.float32()))
