@@ -13,13 +13,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketcast.columns import ESTIMATES, TOP_PRODUCTS, TRAIN
+from basketcast.models.blocks import Blocks, as_blocks
 from basketcast.models.choice import Chooser, choice_problem, label_log_shares
 from basketcast.models.features import with_features
-from basketcast.models.newton import minimize
+from basketcast.models.newton import minimize_sums
 from basketcast.models.regression import Line, huber_problem
 from basketcast.operators.samples import SLOTS, with_label
 from basketcast.operators.vocabulary import Vocabulary
-from basketcast.session import materialize
+from basketcast.session import materialize, temporary_tables
 from basketcast.settings import TRAIN_DEFAULTS
 from basketcast.sources.files import Files
 
@@ -119,25 +120,35 @@ class LinearModel:
         return estimates
 
 
-def store_examples(
+def describe_examples(
     sequences: DataFrame, vocabulary: Vocabulary, recipes: Sequence[Recipe], slots: int = SLOTS
 ) -> DataFrame:
-    """The keys, label, targets and features of all sequences, computed once for the passes of a fit."""
+    """The keys, label, targets and features of all sequences."""
     keys = [name for name in _SAMPLE_KEYS if name in sequences.columns]
     input_sets = sorted({recipe.input_set for recipe in recipes})
     features = sorted({name for recipe in recipes for name in recipe.features})
     examples = with_features(with_label(sequences, vocabulary), vocabulary, input_sets, slots)
-    return materialize(examples.select(*keys, "label_no", *ESTIMATES.values(), *features), "examples")
+    return examples.select(*keys, "label_no", *ESTIMATES.values(), *features)
+
+
+def store_examples(
+    sequences: DataFrame, vocabulary: Vocabulary, recipes: Sequence[Recipe], slots: int = SLOTS
+) -> DataFrame:
+    """``describe_examples``, computed once for a job that also predicts the examples that it fits on."""
+    return materialize(describe_examples(sequences, vocabulary, recipes, slots), "examples")
 
 
+@temporary_tables()
 def fit_linear_models(examples: DataFrame, n_products: int, recipes: Sequence[Recipe]) -> list[LinearModel]:
-    """One model per recipe, all fitted in the same scans of the train examples."""
-    train = examples.where(F.col("split") == TRAIN)
-    first = train.first()
-    if first is None:
+    """One model per recipe. The train examples are read once, into blocks, and all models share the scans of those."""
+    targets, features = ["label_no", *ESTIMATES.values()], {name for recipe in recipes for name in recipe.features}
+    rows = examples.where(F.col("split") == TRAIN).select(*targets, *sorted(features))
+    train = Blocks(materialize(as_blocks(rows, targets), "example-blocks", large_rows=True))
+    if (example := train.first()) is None:
         raise ValueError("there are no train sequences to fit a model on")
-    log_shares = label_log_shares(train, n_products) if any(recipe.products for recipe in recipes) else None
-    ranges = _target_ranges(train) if any(recipe.estimates for recipe in recipes) else {}
+    (first,) = example.to_pylist()
+    log_shares = label_log_shares(train.outline, n_products) if any(recipe.products for recipe in recipes) else None
+    ranges = _target_ranges(train.outline) if any(recipe.estimates for recipe in recipes) else {}
 
     problems = {}
     for recipe in recipes:
@@ -147,7 +158,7 @@ def fit_linear_models(examples: DataFrame, n_products: int, recipes: Sequence[Re
         for name, target in ESTIMATES.items() if recipe.estimates else ():
             n_sizes = len(first[sizes])
             problems[recipe, name] = huber_problem(sizes, n_sizes, target, THRESHOLDS[name], decay, LINE_TOLERANCE)
-    weights = dict(zip(problems, minimize(train, list(problems.values()))))
+    weights = dict(zip(problems, minimize_sums(train, list(problems.values()))))
     return [
         LinearModel(
             recipe,

@@ -59,7 +59,12 @@ class _Search:
 
 def minimize(rows: DataFrame, problems: Sequence[Problem]) -> list[np.ndarray]:
     """The best weights of each problem, or an error. ``rows`` must not be empty and should be stored."""
-    sums = PartialSums(rows.select(*dict.fromkeys(name for problem in problems for name in problem.columns)))
+    columns = dict.fromkeys(name for problem in problems for name in problem.columns)
+    return minimize_sums(PartialSums(rows.select(*columns)), problems)
+
+
+def minimize_sums(sums: PartialSums, problems: Sequence[Problem]) -> list[np.ndarray]:
+    """``minimize`` by passes over rows that hold the columns of all problems."""
     searches = [_Search(problem) for problem in problems]
     for _ in range(MAX_PASSES):
         unfinished = [search for search in searches if search.steps]

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from basketcast.columns import TRAIN, VAL
 from basketcast.models.bundle import Bundle
-from basketcast.models.linear import Recipe, fit_linear_models, store_examples
+from basketcast.models.linear import Recipe, describe_examples, fit_linear_models
 from basketcast.operators.evaluation import LOSSES, summarize
 from basketcast.operators.orders import with_basket_measures
 from basketcast.operators.samples import with_label
@@ -23,7 +23,7 @@ from basketcast.operators.scaling import Scaler, fit_scaler
 from basketcast.operators.sequences import build_sequences, latest_histories
 from basketcast.operators.vectors import with_history_vector
 from basketcast.operators.vocabulary import Vocabulary, codes_in_sequences, fit_vocabulary
-from basketcast.session import materialize, temporary_tables
+from basketcast.session import materialize
 from basketcast.settings import DATA_DEFAULTS, DataSettings
 
 _DEFAULTS = {
@@ -178,8 +178,7 @@ class NextOrderLearner(_NextOrderParams, Estimator):
     def _fit(self, dataset: DataFrame) -> NextOrderModel:
         train, slots = _train_rows(dataset), self.getOrDefault("slots")
         recipe, vocabulary = Recipe(*map(self.getOrDefault, ("inputSet", "weightDecay"))), _vocabulary_of(train)
-        with temporary_tables():
-            (model,) = fit_linear_models(store_examples(train, vocabulary, [recipe], slots), vocabulary.size, [recipe])
+        (model,) = fit_linear_models(describe_examples(train, vocabulary, [recipe], slots), vocabulary.size, [recipe])
         return self._copyValues(NextOrderModel.of(Bundle(model, vocabulary, settings=DataSettings(slots=slots))))
 
 

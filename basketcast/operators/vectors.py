@@ -1,13 +1,13 @@
 """A history as one sparse vector of ``pyspark.ml``, which stays small however large the catalogue is."""
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from basketcast.columns import PAD_NO
-from basketcast.functions.baskets import tally
-from basketcast.operators.projection import with_column_once
+from basketcast.functions.lists import entry_places, grouped
 from basketcast.operators.samples import SLOTS, visible_history
 from basketcast.operators.vocabulary import Vocabulary
 
@@ -20,28 +20,25 @@ def with_history_vector(
     Position ``step_no * V + product_no`` holds the product's share of that step's slots, as in
     ``history_product_weights``, and position ``H * V + step_no`` the step's scaled total. Zeros are not stored.
     """
-    n_products, n_steps = vocabulary.size, F.size("hist_total_qty")
-
-    def positions(basket: Column, step_no: Column) -> Column:
-        return F.transform(F.array_remove(basket, PAD_NO), lambda product_no: step_no * n_products + product_no)
+    n_products = vocabulary.size
+
+    @F.arrow_udf(VectorUDT())
+    def vectors(histories: pa.Array, totals: pa.Array) -> pa.Array:
+        baskets, n_steps = histories.flatten(), totals.value_lengths().fill_null(0).to_numpy().astype(np.int64)
+        (rows, step_nos), products = entry_places(histories), baskets.flatten().to_numpy()
+        lines = (rows << 32 | step_nos * n_products)[entry_places(baskets)[0]] + products
+        filled, counts = np.unique(lines[products != PAD_NO], return_counts=True)
+        no_totals = np.asarray(totals.is_null())
+        incomplete = no_totals | np.asarray(histories.is_null())
+        incomplete[rows[np.asarray(baskets.is_null())]] = True
+
+        (rows, step_nos), amounts = entry_places(totals), totals.flatten().fill_null(0).to_numpy()
+        keys = np.append(filled, (rows << 32 | n_steps[rows] * n_products + step_nos)[amounts != 0])
+        sizes = pa.array(n_steps * (n_products + 1), pa.int32(), no_totals)
+        return _sparse_vectors(sizes, keys, np.append(counts / slots, amounts[amounts != 0]), incomplete)
 
     encoded = vocabulary.encode(histories, _baskets=visible_history(histories, slots))
-    counted = with_column_once(encoded, "_counts", tally(F.flatten(F.transform("_baskets", positions))))
-    totals = F.transform("hist_total_qty", lambda total, step_no: F.when(total != 0, n_steps * n_products + step_no))
-    shares = F.transform("_counts", lambda entry: entry["count"] / slots)
-    vector = sparse_vector(
-        n_steps * (n_products + 1),
-        F.concat(F.col("_counts.value"), F.array_compact(totals)),
-        F.concat(shares, F.filter("hist_total_qty", lambda total: total != 0)),
-    )
-    return counted.withColumn(output, vector).drop("_baskets", "_counts")
-
-
-def sparse_vector(size: Column, positions: Column, values: Column) -> Column:
-    """A sparse vector from ascending positions. No cast leads to Spark's vector type, but its JSON reader does."""
-    fields = {"type": F.lit(0), "size": size, "indices": positions, "values": values}
-    wrapped = F.struct(F.struct(*(value.alias(name) for name, value in fields.items())).alias("vector"))
-    return F.from_json(F.to_json(wrapped), StructType().add("vector", VectorUDT()), {"mode": "FAILFAST"})["vector"]
+    return encoded.withColumn(output, vectors("_baskets", "hist_total_qty")).drop("_baskets")
 
 
 def vector_parts(vector: str) -> list[Column]:
@@ -52,3 +49,11 @@ def vector_parts(vector: str) -> list[Column]:
         parts["indices"].cast("array<bigint>").alias("feature_nos"),
         parts["values"].alias("feature_values"),
     ]
+
+
+def _sparse_vectors(sizes: pa.Array, keys: np.ndarray, values: np.ndarray, incomplete: np.ndarray) -> pa.Array:
+    """A batch of vectors. Each value's key holds its row in the upper 32 bits and its position in the lower."""
+    ascending = np.argsort(keys, stable=True)
+    rows, positions = keys[ascending] >> 32, keys[ascending].astype(np.int32)
+    lists = (grouped(pa.array(entries), rows, incomplete) for entries in (positions, values[ascending]))
+    return pa.StructArray.from_arrays([np.zeros(len(sizes), np.int8), sizes, *lists], VectorUDT.sqlType().names)

@@ -41,3 +41,13 @@ def test_a_stock_classifier_learns_from_one_split_read_as_plain_parquet(spark, t
     train, test = (spark.read.parquet(f"{folder}/split={split}") for split in ("train", "test"))
     model = LogisticRegression(labelCol="label_no", maxIter=10).fit(train)
     assert model.transform(test).where("prediction = label_no").count() == 28
+
+
+def test_vectors_keep_every_number_without_a_detour_through_text(spark, capsys):
+    totals = [1e-310, 0.1 + 0.2, float("inf")]
+    rows = [{"hist_products": [["A"], [], ["A", "A"]], "hist_total_qty": totals}]
+    histories = small_table(spark, rows, "hist_products array<array<string>>, hist_total_qty array<double>")
+    vectors = with_history_vector(histories, vocabulary_of(spark, "A"), slots=3)
+    assert vectors.first().features == SparseVector(12, [2, 8, 9, 10, 11], [1 / 3, 2 / 3, *totals])
+    vectors.explain("extended")
+    assert "to_json" not in capsys.readouterr().out
