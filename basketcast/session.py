@@ -32,6 +32,8 @@ LIMITS = {
     "joinedRowsPerTask": 250_000,
     # Tables for point look-ups have this many rows in a row group, which is what a look-up reads or skips.
     "lookupGroupRows": 10_000,
+    # New sequence streams deal their series into this many entries of state. Raise it beyond some 20 million series.
+    "stateEntries": 32_768,
     # Models with more weights are refused, because every task needs its own copy.
     "maxModelWeights": 20_000_000,
 }

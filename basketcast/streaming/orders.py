@@ -21,7 +21,7 @@ from basketcast.operators.sequences import (
     select_series_columns,
 )
 from basketcast.plans.incremental import sequence_table, upsert_sequences
-from basketcast.session import materialize
+from basketcast.session import limit, materialize
 from basketcast.sources.dated import DatedTable
 from basketcast.sources.keyed import KeyedTable
 from basketcast.streaming.running import Interval, MicroBatch, start
@@ -64,6 +64,8 @@ def follow_sequences(
     if seen.exists() and seen.notes().get("remembered") != history_len:
         raise ValueError(f"the stream in {output} does not remember histories of {history_len}; use a new output")
     series = within_split(orders, "customer_id")
+    # A stream keeps the layout that its state began with; without a note, that is one entry per series.
+    n_entries = seen.notes().get("state_entries") if seen.exists() else limit(spark, "stateEntries")
 
     def renew(known: DataFrame, arrived: DataFrame, **stamp: Any) -> None:
         added, late = continue_sequences(known, arrived, scaler, history_len)
@@ -77,10 +79,10 @@ def follow_sequences(
         rows = materialize(rows, "orders-and-series", spark)
         arrived = rows.where("n_rows IS NULL").select(*orders.columns)
         known = rows.where("n_rows IS NOT NULL").select(*series, F.col("n_rows").alias("n_orders"), "recent")
-        batch.apply_once(seen, functools.partial(seen.append, arrived, remembered=history_len))
+        batch.apply_once(seen, functools.partial(seen.append, arrived, remembered=history_len, state_entries=n_entries))
         batch.apply_once(sequences, functools.partial(renew, known, arrived))
 
-    remembered = newest_per_key(orders, series, ORDER_SORT, history_len, before_batch=True)
+    remembered = newest_per_key(orders, series, ORDER_SORT, history_len, before_batch=True, n_entries=n_entries)
     return start(remembered.unionByName(orders, allowMissingColumns=True), output, update, interval, mode="update")
 
 

@@ -5,7 +5,9 @@ thin out each Arrow batch where it is read, so that a key with a large share of
 """
 
 import datetime
-from collections.abc import Iterator, Sequence
+import itertools
+import pickle
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -18,10 +20,16 @@ from pyspark.sql.types import ArrayType, StructType
 from basketcast.streaming.running import MicroBatch
 
 Batches = Iterator[pa.RecordBatch]
+Frames = Iterator[pd.DataFrame]
 
 
 def newest_per_key(
-    stream: DataFrame, key: str | Sequence[str], order: Sequence[str], count: int, before_batch: bool = False
+    stream: DataFrame,
+    key: str | Sequence[str],
+    order: Sequence[str],
+    count: int,
+    before_batch: bool = False,
+    n_entries: int | None = None,
 ) -> DataFrame:
     """For each key with new rows: ``n_rows`` so far, and as ``recent`` its last ``count`` by ``order``, oldest first.
 
@@ -29,40 +37,70 @@ def newest_per_key(
     is just the number and those rows, and it never expires. Use the output mode 'update'.
 
     With ``before_batch``, ``n_rows`` and ``recent`` are what was remembered when the batch came.
+
+    Spark spends far longer on handing an entry of state to Python than it takes to update a key. With ``n_entries``,
+    keys share that many entries by their hash, which bounds that cost however many keys a batch has. The number must
+    stay the same over restarts, and ``remembered_after`` cannot read such a state.
     """
     keys = [key] if isinstance(key, str) else list(key)
     names = [*order, *(name for name in stream.columns if name not in (*keys, *order))]
     state_schema = StructType().add("n_rows", "long").add("recent", ArrayType(stream.select(*names).schema))
     output = StructType([*stream.select(*keys).schema, *state_schema])
     output.add("newest_before", stream.schema[order[0]].dataType)
+    labels = pd.Index(output.names)
 
     def thin_out(batches: Batches) -> Batches:
-        """The first row that a key keeps stands for all its rows in the batch."""
+        """One value per key holds the key, its number of rows and its last ones."""
         for batch in batches:
             rows = batch.sort_by([(name, "descending") for name in (*keys, *order)])
             codes = [rows[name].dictionary_encode("encode").indices.to_numpy() for name in keys]
-            sizes = np.diff(np.flatnonzero(np.diff(codes, prepend=-1).any(axis=0)), append=len(rows))
-            age = np.arange(len(rows)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-            yield rows.append_column("n_rows", pa.array(np.repeat(sizes, sizes) * (age == 0))).filter(age < count)
+            starts = np.flatnonzero(np.diff(codes, prepend=-1).any(axis=0))
+            sizes = np.diff(starts, append=len(rows))
+            newest = rows.filter(np.arange(len(rows)) - np.repeat(starts, sizes) < count)
+            kept, found = zip(*(newest[name].to_pylist() for name in names)), rows.select(keys).take(starts)
+            news = [
+                pickle.dumps((key, size, [*itertools.islice(kept, min(size, count))]))
+                for key, size in zip(zip(*found.to_pydict().values()), sizes.tolist())
+            ]
+            yield found.append_column("news", pa.array(news, pa.binary()))
 
     def nulls_first(row: tuple) -> list[tuple]:
         return [(value is not None, value) for value in row[: len(order)]]
 
-    def remember(group: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        n_rows, recent = before = state.get if state.exists else (0, [])
-        newest_before = recent[-1][0] if recent else None
+    def advance(frames: Frames, recall: Callable[[tuple], tuple]) -> tuple[dict[tuple, tuple], pd.DataFrame]:
+        """What is to be remembered of the keys with news, and their rows of the output."""
+        changed = {}
         for frame in frames:
-            arrived = zip(*([_plain(value) for value in frame[name].tolist()] for name in names))
-            n_rows += int(frame["n_rows"].sum())
-            recent = sorted([*map(tuple, recent), *arrived], key=nulls_first)[-count:]
-        state.update((n_rows, recent))
-        if before_batch:
-            n_rows, recent = before
-        row = (*group, n_rows, [dict(zip(names, values)) for values in recent], newest_before)
-        yield pd.DataFrame([row], columns=output.names)
-
-    thinned = stream.mapInArrow(thin_out, StructType([*stream.schema]).add("n_rows", "long")).groupBy(*keys)
-    return thinned.applyInPandasWithState(remember, output, state_schema, "update", GroupStateTimeout.NoTimeout)
+            for key, n_arrived, arrived in map(pickle.loads, frame["news"].tolist()):
+                n_rows, recent = changed.get(key) or recall(key)
+                changed[key] = n_rows + n_arrived, sorted([*map(tuple, recent), *arrived], key=nulls_first)[-count:]
+        rows = np.empty((len(changed), len(labels)), object)
+        for row, (key, after) in zip(rows, changed.items()):
+            _, former = before = recall(key)
+            n_rows, recent = before if before_batch else after
+            named = [dict(zip(names, values)) for values in recent]
+            row[:] = np.fromiter((*key, n_rows, named, former[-1][0] if former else None), object)
+        # From plain objects and ready labels, pandas builds a frame without inferring a type for every column.
+        return changed, pd.DataFrame(rows, columns=labels, dtype=object, copy=False)
+
+    def remember(_: tuple, frames: Frames, state: GroupState) -> Frames:
+        before = state.get if state.exists else (0, [])
+        changed, rows = advance(frames, lambda _: before)
+        state.update(*changed.values())
+        yield rows
+
+    def remember_many(_: tuple, frames: Frames, state: GroupState) -> Frames:
+        members = pickle.loads(state.get[0]) if state.exists else {}
+        changed, rows = advance(frames, lambda key: members.get(key, (0, [])))
+        state.update((pickle.dumps(members | changed),))
+        yield rows
+
+    thinned = stream.mapInArrow(thin_out, StructType([*stream.select(*keys).schema]).add("news", "binary"))
+    mode = "update", GroupStateTimeout.NoTimeout
+    if n_entries is None:
+        return thinned.groupBy(*keys).applyInPandasWithState(remember, output, state_schema, *mode)
+    dealt = thinned.select(F.pmod(F.xxhash64(*keys), F.lit(n_entries)).alias("entry"), "news")
+    return dealt.groupBy("entry").applyInPandasWithState(remember_many, output, "members binary", *mode)
 
 
 def remembered_after(batch: MicroBatch) -> DataFrame:
@@ -89,7 +127,3 @@ def first_per_key(stream: DataFrame, key: Sequence[str], within: datetime.timede
     delay = f"{within // datetime.timedelta(milliseconds=1)} milliseconds"
     timed = thinned.withColumn("_arrived_at", F.current_timestamp()).withWatermark("_arrived_at", delay)
     return timed.dropDuplicatesWithinWatermark(list(key)).drop("_arrived_at")
-
-
-def _plain(value: object) -> object:
-    return value.tolist() if isinstance(value, np.ndarray) else value

@@ -138,3 +138,14 @@ def test_a_few_late_series_read_a_few_row_groups_of_the_stored_orders(spark, tmp
     assert work["rows_read"] < 10_000
     expected = build_sequences(orders_of(late, 1, 5, 6, 7), scaler, 2)
     assert_same_rows(read_table(spark, f"{tmp_path}/sequences"), expected)
+
+
+def test_many_series_share_a_few_entries_of_state_whose_number_outlasts_a_restart(spark, tmp_path, set_limits):
+    plain, scaler = random_orders(1, seed=1)[0], Scaler.unfitted()
+    rows = [plain | {"customer_id": f"C{no}", "order_date": day(at)} for no in range(40) for at in range(1, 3 + no % 5)]
+    orders = small_table(spark, rows, ORDER_SCHEMA)
+    for n_entries, is_due in ((3, F.col("order_date") < day(4)), (7, F.col("order_date") >= day(4))):
+        set_limits(stateEntries=n_entries)
+        follow_sequences(deliver(orders.where(is_due), tmp_path), scaler, str(tmp_path), 2).awaitTermination()
+    assert_same_rows(read_table(spark, f"{tmp_path}/sequences"), build_sequences(orders, scaler, 2))
+    assert spark.read.format("statestore").load(f"{tmp_path}/checkpoint").count() == 3
