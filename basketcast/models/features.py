@@ -25,16 +25,15 @@ def with_features(
     ``<input_set>_habits`` has an array of numbers for each product in ``seen``, and
     ``<input_set>_sizes`` has one for the history as a whole.
     """
-    visible_quantities = F.transform("hist_quantities", lambda basket: first_lines(basket, slots))
-    basic = with_purchases(histories, vocabulary, slots).withColumns(
-        {
-            "basic_habits": F.arrow_udf(count_habits, "array<array<double>>")("purchases"),
-            "line_quantities": F.reverse(F.flatten(visible_quantities)),
-        }
-    )
-    full = basic.withColumns({"full_habits": _habits_with_other_inputs(), "full_sizes": _sizes_with_other_inputs()})
+    habits = F.arrow_udf(count_habits, "array<array<double>>")("purchases")
+    described = with_purchases(histories, vocabulary, slots).withColumn("basic_habits", habits)
+    if "full" in input_sets:
+        visible_quantities = F.transform("hist_quantities", lambda basket: first_lines(basket, slots))
+        described = described.withColumn("line_quantities", F.reverse(F.flatten(visible_quantities))).withColumns(
+            {"full_habits": _habits_with_other_inputs(), "full_sizes": _sizes_with_other_inputs()}
+        )
     features = [f"{input_set}_{kind}" for input_set in input_sets for kind in ("habits", "sizes")]
-    return full.select(*histories.columns, "seen", *features)
+    return described.select(*histories.columns, "seen", *features)
 
 
 def with_purchases(histories: DataFrame, vocabulary: Vocabulary, slots: int = SLOTS) -> DataFrame:

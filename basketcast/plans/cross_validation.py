@@ -7,7 +7,7 @@ from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketcast.columns import TRAIN, VAL
+from basketcast.columns import ESTIMATES, TRAIN, VAL
 from basketcast.models.stages import NextOrderEvaluator, NextOrderLearner
 from basketcast.operators.scaling import Scaler
 from basketcast.session import small_table, temporary_tables
@@ -17,6 +17,9 @@ SLOT_COUNTS = (3, 10)
 N_FOLDS = 3
 CANDIDATE_SCHEMA = "slots int, mean_top5 double, std_top5 double, chosen boolean"
 
+# The validator caches every column that it is given, once per fold.
+_READ_COLUMNS = ("fold", "split", "hist_products", "hist_total_qty", "target_products", *ESTIMATES.values())
+
 
 @temporary_tables()
 def cross_validate_slots(
@@ -44,7 +47,7 @@ def cross_validate_slots(
     grid = ParamGridBuilder().addGrid(learner.slots, slot_counts).build()
     validated = CrossValidator(
         estimator=learner, estimatorParamMaps=grid, evaluator=NextOrderEvaluator(), numFolds=n_folds, foldCol="fold"
-    ).fit(sequences)
+    ).fit(sequences.select(*_READ_COLUMNS))
 
     bundle, scaler = validated.bestModel.bundle, Scaler.from_table(read_table(spark, scaler_path))
     shape = dataclasses.replace(bundle.settings, history_len=sequences.select(F.size("hist_total_qty")).first()[0])

@@ -11,7 +11,14 @@ from basketcast import DataSettings
 from basketcast.cli import main
 from basketcast.models.bundle import Bundle
 from basketcast.models.linear import Recipe
-from basketcast.models.stages import HistoryVectorizer, NextOrderEvaluator, NextOrderModel, SequenceCutter, stages_of
+from basketcast.models.stages import (
+    HistoryVectorizer,
+    NextOrderEvaluator,
+    NextOrderLearner,
+    NextOrderModel,
+    SequenceCutter,
+    stages_of,
+)
 from basketcast.operators.scaling import Scaler
 from basketcast.operators.sequences import build_sequences
 from basketcast.operators.vocabulary import Vocabulary
@@ -85,3 +92,10 @@ def test_cross_validation_finds_that_a_later_line_tells_the_next_product(spark,
     assert (blind.chosen, seeing.chosen) == (False, True)
     assert blind.mean_top5 < 0.3 and seeing.mean_top5 > 0.9
     assert Bundle.load(spark, f"{tmp_path}/bundle").settings == DataSettings(history_len=2, slots=2)
+
+
+def test_the_basic_learner_needs_only_the_inputs_that_it_reads(spark):
+    sequences = build_sequences(small_table(spark, random_orders(80, seed=1), ORDER_SCHEMA), Scaler.unfitted(), 2)
+    narrow = sequences.drop("hist_quantities", "hist_num_skus", "hist_days_between")
+    found, expected = (NextOrderLearner(ranked=True).fit(rows).transform(rows) for rows in (narrow, sequences))
+    assert_same_rows(found, expected.select(*found.columns))
