@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from basketcast.columns import TEST, TRAIN, UNLISTED_NO, within_split
 from basketcast.models.bundle import Bundle
-from basketcast.models.linear import Recipe, fit_linear_models, store_examples
+from basketcast.models.linear import Recipe, describe_examples, fit_linear_models
 from basketcast.operators.evaluation import hit_rates, with_other_losses
 from basketcast.operators.orders import with_basket_measures
 from basketcast.operators.scaling import Scaler, fit_scaler
@@ -69,7 +69,8 @@ def _retrain_and_judge(
     scaler = Scaler.from_table(fit_scaler(known))
     vocabulary = Vocabulary(materialize(fit_vocabulary(codes_in_orders(known, settings.history_len)), "vocabulary"))
     due = spread(sequences.where(F.col("period_start") <= start)).withColumn("split", split_by("target_date"))
-    examples = store_examples(rescale_sequences(due, scaler), vocabulary, [recipe], settings.slots)
+    # The fit reads the train features once and the verdict the test features, so storing them would save nothing.
+    examples = describe_examples(rescale_sequences(due, scaler), vocabulary, [recipe], settings.slots)
     (model,) = fit_linear_models(examples, vocabulary.size, [recipe])
     Bundle(model, vocabulary, scaler, settings).save(orders.sparkSession, path)
 

@@ -1,10 +1,12 @@
 """Replayed retraining counts its samples exactly, beats the baseline, and never looks ahead."""
 
 import datetime
+from unittest import mock
 
 import pytest
 
 from basketcast import DataSettings
+from basketcast.models import linear
 from basketcast.models.bundle import Bundle
 from basketcast.operators.scaling import Scaler
 from basketcast.operators.sequences import build_sequences, rescale_sequences
@@ -42,3 +44,10 @@ def test_rescaling_equals_cutting_with_the_other_scaler(spark):
     scaler = Scaler({"num_skus": (2.0, 3.0), "total_qty": (5.0, 7.0)})
     rescaled = rescale_sequences(build_sequences(orders, Scaler.unfitted(), 3), scaler)
     assert_same_rows(rescaled, build_sequences(orders, scaler, 3))
+
+
+def test_a_period_stores_its_features_only_as_the_blocks_of_its_fit(spark, tmp_path):
+    path = stored(small_table(spark, random_orders(120, seed=3), ORDER_SCHEMA), tmp_path / "orders")
+    with mock.patch.object(linear, "materialize", wraps=linear.materialize) as writes:
+        backtest_retraining(spark, path, str(tmp_path), "month", settings=DataSettings(history_len=3))
+    assert [call.args[0].columns for call in writes.call_args_list] == [["block", "outline"]]
