@@ -1,7 +1,11 @@
-"""Lenient readers for the text, number and date fields of an order line."""
+"""Lenient readers for the text, number and date fields of an order line.
+
+Each tells the usual spelling by a few comparisons, so that only the other fields pay for a regular expression.
+"""
 
 import datetime
 import math
+import string
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -37,6 +41,9 @@ MISSING_WHEN_STRIPPED = ("", "nan", "None")
 FIRST_VALID_DATE = datetime.date(1677, 9, 22)
 LAST_VALID_DATE = datetime.date(2262, 4, 11)
 
+# A double holds every whole number of this many digits exactly.
+_EXACT_DIGITS = 15
+
 # Under (?U), \s is all Unicode white space: tabs and no-break spaces, but not zero-width spaces.
 _WITHOUT_PADDING = r"(?sU)\S(?:.*\S)?"
 _DECIMAL = r"(?U)\A\s*+([+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?)\s*+\z"
@@ -51,9 +58,10 @@ def null_if_missing(field: Column) -> Column:
 def clean_text(field: Column) -> Column:
     """The field without surrounding white space, or 'UNKNOWN' when it has no value."""
     stripped = F.regexp_extract(field, _WITHOUT_PADDING, 0)
+    has_plain_ends = field.between("!", "~") & field.substr(-1, 1).between("!", "~")
     return (
         F.when(field.isNull() | field.isin(*MISSING_MARKERS), UNKNOWN)
-        .when(field.rlike(rf"\A{_WITHOUT_PADDING}\z"), field)
+        .when(has_plain_ends | field.rlike(rf"\A{_WITHOUT_PADDING}\z"), field)
         .when(stripped.isin(*MISSING_WHEN_STRIPPED), UNKNOWN)
         .otherwise(stripped)
     )
@@ -65,13 +73,20 @@ def parse_number(field: Column) -> Column:
     A plain cast is too generous: it reads '5d' as 5 and 'nan' as a value above every number.
     """
     value = F.regexp_extract(F.replace(field, F.lit(",")), _DECIMAL, 1).try_cast("double")
+    is_plain = F.octet_length(field).between(1, _EXACT_DIGITS) & (F.ltrim(field, F.lit(string.digits)) == "")
+    whole_number = F.when(is_plain, field.try_cast("bigint").cast("double"))
     # The remainder keeps finite values and makes NaN of an overflow, without parsing twice.
-    return F.coalesce(F.nanvl(value % math.inf, F.lit(0.0)), F.lit(0.0))
+    return F.coalesce(whole_number, F.nanvl(value % math.inf, F.lit(0.0)), F.lit(0.0))
 
 
 def parse_date(field: Column) -> Column:
     """The real day that is written as day/month/year with nothing around it, else null."""
-    return F.regexp_replace(field, _DAY_MONTH_YEAR_OR_OTHER, "$3-$2-$1").try_cast("date")
+    has_slashes = (F.octet_length(field) == 10) & (field.substr(3, 1) == "/") & (field.substr(6, 1) == "/")
+    # The cast checks all digits but the day's second, in whose place it would accept a blank or a 'T'.
+    is_plain = has_slashes & field.substr(2, 1).between("0", "9")
+    turned = F.concat_ws("-", field.substr(7, 4), field.substr(4, 2), field.substr(1, 2))
+    matched = F.regexp_replace(field, _DAY_MONTH_YEAR_OR_OTHER, "$3-$2-$1")
+    return F.when(is_plain, turned).otherwise(matched).try_cast("date")
 
 
 def date_spellings(day: datetime.date) -> set[str]:

@@ -1,12 +1,14 @@
 """Cleaning of raw lines. The garbled fields are made up for these tests."""
 
 import datetime
+import itertools
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from basketcast.columns import TEXT_FIELDS, MissingColumnsError
-from basketcast.functions.parsing import date_spellings
+from basketcast.functions.parsing import date_spellings, parse_date
 from basketcast.operators import cleaning
 from tests.support import raw_lines
 
@@ -77,3 +79,26 @@ def test_profiles_of_no_lines_are_zero(spark):
     raw = raw_lines(spark, [])
     assert cleaning.cleaning_audit(raw).first() == (0, 0, 0, 0, 0.0, 0.0)
     assert sorted(cleaning.unknown_value_profile(raw).collect()) == [(name, 0, 0, 0, 0) for name in sorted(TEXT_FIELDS)]
+
+
+def test_dates_in_the_usual_shape_skip_the_pattern_and_are_read_as_strictly(spark, capsys):
+    def strictly(text):
+        try:
+            return datetime.date(*map(int, re.fullmatch("([0-9]{2})/([0-9]{2})/([0-9]{4})", text).group(3, 2, 1)))
+        except (AttributeError, ValueError):
+            return None
+
+    texts = {
+        "".join(dict(zip(places, marks)).get(at, usual) for at, usual in enumerate("12/11/2125"))
+        for places in itertools.combinations(range(10), 2)
+        for marks in itertools.product("013 \t\0T+-/:é", repeat=2)
+    }
+    parsed = spark.createDataFrame([*zip(texts)], "text string").select("text", parse_date(F.col("text")).alias("day"))
+    assert dict(parsed.collect()) == {text: strictly(text) for text in texts}
+    parsed.explain("formatted")
+    assert "ELSE regexp_replace(" in re.sub(r"(try_)?cast\(", "", capsys.readouterr().out)
+
+
+def test_whole_numbers_of_any_length_are_read_like_decimals(spark):
+    values = ["007", "9" * 15, "9" * 16, "9" * 25]
+    assert cleaned(spark, "quantity", values) == {value: float(value) for value in values}
